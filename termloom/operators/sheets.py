@@ -145,7 +145,10 @@ def booked_slot_pivots(cells: DataFrame, n_columns: int) -> DataFrame:
 
 
 def unpivot_booked_slots(pivots: DataFrame) -> DataFrame:
-    """The inverse of ``booked_slot_pivots``: one row per booked cell, with its slot key."""
+    """The inverse of ``booked_slot_pivots``: one row per booked cell, with its slot key.
+
+    CSV readers turn empty text into null. A booked cell is therefore told by its hours, which are never empty.
+    """
     first_field, start, width = F.get("cells", 0), F.col("start"), columns_per_resource()
     headers = pivots.where(first_field == SLOT_KEY_HEADER).select(*PANEL, F.col("cells").alias("headers"))
     day, session = split_slot_key(first_field)
@@ -156,10 +159,10 @@ def unpivot_booked_slots(pivots: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("headers") - 1, width)))
         .select(
             *SHEET,
-            F.get("headers", start).alias("resource"),
+            F.coalesce(F.get("headers", start), F.lit("")).alias("resource"),
             *SLOT,
             "slot_key",
-            F.get("cells", start).alias("detail"),
+            F.coalesce(F.get("cells", start), F.lit("")).alias("detail"),
             F.get("cells", start + 1).try_cast("decimal(8,2)").alias("hours"),
             F.when(width == 3, F.get("cells", start + 2).try_cast("int")).alias("students"),
         )

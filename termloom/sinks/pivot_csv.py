@@ -26,10 +26,7 @@ def _quoted(field: Column) -> Column:
 
 
 def write_pivots(pivots: DataFrame, folder: str) -> DataFrame:
-    """Write the result of ``sheets.booked_slot_pivots`` when the returned list of files is computed.
-
-    Every value is quoted, so an empty name and an unbooked cell stay apart.
-    """
+    """Write the result of ``sheets.booked_slot_pivots`` when the returned list of files is computed."""
 
     def write(lines: Iterator[Any]) -> Iterator[tuple[str, int]]:
         for file_name, own_lines in groupby(lines, lambda row: row.file_name):
