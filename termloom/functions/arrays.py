@@ -1,9 +1,20 @@
-"""Array helpers for turning sparse rows into dense ones after the last shuffle."""
+"""Array helpers, mostly for turning sparse rows into dense ones after the last shuffle."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def pick(choices: Iterable[str], index: Column) -> Column:
+    """The choice at a zero-based index, or null. No choice may contain a space.
+
+    The list travels as one constant, which keeps long lists cheap to plan. A lookup is also several times
+    faster than formatting a number or a date anew for every row.
+    """
+    return F.get(F.split(F.lit(" ".join(choices)), " "), index.cast("int"))
+
+
 def ascending(first: Column, last: Column) -> Column:
     """The numbers or dates from first through last. Where ``sequence`` would count down, this is empty."""
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())

@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import pick
+
 NOON = 12 * 60
 
 _CLOCK_TIME = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
@@ -22,9 +24,14 @@ def minutes_of_day(text: Column) -> Column:
     return hour.try_cast("int") * 60 + minute.try_cast("int")
 
 
+def two_digits(number: Column) -> Column:
+    """The whole part of a number below 60, with a leading zero."""
+    return pick((f"{value:02d}" for value in range(60)), number)
+
+
 def clock_text(minutes: Column) -> Column:
     """Minutes since midnight as HH:MM."""
-    return F.concat(F.lpad(F.floor(minutes / 60), 2, "0"), F.lit(":"), F.lpad(minutes % 60, 2, "0"))
+    return F.concat(two_digits(minutes / 60), F.lit(":"), two_digits(minutes % 60))
 
 
 def session_of(start_min: Column) -> Column:

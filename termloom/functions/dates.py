@@ -6,22 +6,24 @@ A slot is a date and a session. Within a calendar, slots are numbered from 0 in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import pick
+from termloom.functions.clock import two_digits
 from termloom.settings import DAY_NAMES, MONTH_NAMES
 
-# How dates are written on a sheet (01-Sep-2023) and in a slot key (2023-09-01 00:00:00|AM).
-DATE_LABEL_FORMAT = "dd-MMM-yyyy"
+# How a slot key is written: 2023-09-01 00:00:00|AM.
 SLOT_KEY_FORMAT = "yyyy-MM-dd '00:00:00'"
 SLOT_KEY_SEPARATOR = "|"
 
 
 def day_name(day: Column) -> Column:
     """The three-letter English name of a date's weekday."""
-    return F.get(F.lit(list(DAY_NAMES)), F.weekday(day))
+    return pick(DAY_NAMES, F.weekday(day))
 
 
 def date_label(day: Column) -> Column:
     """A date as sheets show it, like 01-Sep-2023."""
-    return F.date_format(day, DATE_LABEL_FORMAT)
+    month = pick((f"-{name[:3]}-" for name in MONTH_NAMES), F.month(day) - 1)
+    return F.concat(two_digits(F.dayofmonth(day)), month, F.year(day))
 
 
 def parse_date_label(text: Column) -> Column:
@@ -36,8 +38,8 @@ def parse_date_label(text: Column) -> Column:
 
 def month_number(name: Column) -> Column:
     """1 to 12 for a text that starts with the first three letters of a month in any case, else null."""
-    position = F.array_position(F.lit([month[:3].lower() for month in MONTH_NAMES]), F.lower(F.left(name, F.lit(3))))
-    return F.nullif(position, F.lit(0)).cast("int")
+    months = F.lit(",".join(month[:3].lower() for month in MONTH_NAMES))
+    return F.nullif(F.find_in_set(F.lower(F.substring(name, 1, 3)), months), F.lit(0))
 
 
 def real_date(year: Column, month: Column, day: Column) -> Column:

@@ -1,10 +1,9 @@
-"""Likely typing mistakes, judged against what each school usually books.
+"""Likely typing mistakes, measured against what each school usually books.
 
 Nothing is assumed about term dates, teaching hours or room names; all of it is learned from the school's
 own bookings. Quantiles and majorities are used throughout, so the mistakes do not bend what counts as usual.
 """
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,8 @@ from termloom.operators.bookings import ROW, minutes
 from termloom.operators.skew import lookup_join
 from termloom.session import materialize
 
+SERIES = ["school_id", "subject", "task", "gp"]
+
 # A context with fewer bookings than this has no usual pattern.
 MIN_BOOKINGS = 6
 
@@ -55,79 +56,77 @@ def unusual_values(current: DataFrame) -> DataFrame:
 
     A ``score`` of 1 is just suspect, and higher is more so. The bookings must carry ``week_day``.
     """
-    derived = {"minutes": minutes(), "day_name": day_name(F.col("class_date")), "venue_key": name_key(F.col("venue"))}
+    derived = {"minutes": minutes(), "day_name": day_name(F.col("class_date"))}
     bookings = materialize(current.withColumns(derived).drop("end_min", "session", "hours", "module_code", "staff"))
-    backwards = bookings.where(F.col("minutes") <= 0)
-    findings = [
-        *[_out_of_range(bookings, check) for check in RANGES],
-        _finding(backwards, "minutes", F.lit(None), F.lit(IMPOSSIBLE_SCORE), "does not end after it starts"),
-        _strays(bookings.where(F.col("week_day") != ""), "week_day", ["day_name"], "weekday and date disagree"),
-        _strays(bookings, "venue", ["venue_key"], "room usually spelt differently"),
-        _unknown_rooms(bookings),
+    weekdays = bookings.where(F.col("week_day") != "").groupBy("school_id", "day_name", "week_day").count()
+    uses = materialize(bookings.dropna(subset="venue").groupBy(*SERIES, "venue").count())
+    rooms = uses.groupBy("school_id", "venue").agg(F.sum("count").alias("count"))
+    spellings = rooms.withColumn("name_key", name_key(F.col("venue")))
+    named_once = rooms.where(F.col("count") == 1)
+    detours = lookup_join(_strays(uses, SERIES, "venue"), named_once, ["school_id", "venue"], "left_semi")
+
+    # Each habit is a small table; the bookings meet them all in one pass.
+    habits = [(f"{check.field}_range", ["school_id", *check.context], _ranges(bookings, check)) for check in RANGES] + [
+        ("weekday", ["school_id", "day_name", "week_day"], _strays(weekdays, ["school_id", "day_name"], "week_day")),
+        ("spelling", ["school_id", "venue"], _strays(spellings, ["school_id", "name_key"], "venue")),
+        ("detour", [*SERIES, "venue"], detours),
     ]
-    return (
-        reduce(DataFrame.union, findings)
-        .groupBy(*ROW, "school_id", "field")
-        .agg(F.max(F.struct("score", "observed", "usual", "reason")).alias("strongest"))
-        .select(*ROW, "school_id", "field", "strongest.*")
+    for name, key, habit in habits:
+        bookings = lookup_join(bookings, habit.select(*key, F.col("habit").alias(name)), key, "left")
+
+    def stray(field: str, habit: str, reason: str) -> Column:
+        return _finding(field, F.col(habit).usual, F.col(habit).score, reason)
+
+    backwards = F.when(F.col("minutes") <= 0, IMPOSSIBLE_SCORE)
+    findings = {check.field: _out_of_range(check) for check in RANGES}
+    findings["minutes"] = F.coalesce(
+        _finding("minutes", F.col("minutes_range")[1], backwards, "does not end after it starts"), findings["minutes"]
     )
+    findings["week_day"] = stray("week_day", "weekday", "weekday and date disagree")
+    findings["venue"] = F.coalesce(
+        stray("venue", "spelling", "room usually spelt differently"), stray("venue", "detour", "room named only here")
+    )
+    return bookings.select(*ROW, "school_id", F.inline(F.array_compact(F.array(*findings.values()))))
+
 
+def _finding(field: str, usual: Column, score: Column, reason: str) -> Column:
+    """The finding for a field, or null unless the score reaches 1."""
 
-def _finding(rows: DataFrame, field: str, usual: Column, score: Column, reason: str) -> DataFrame:
     def printed(value: Column) -> Column:
         return clock_text(value) if field == "start_min" else value.cast("string")
 
-    return rows.select(
-        *ROW,
-        "school_id",
+    finding = F.struct(
         F.lit(field).alias("field"),
         printed(F.col(field)).alias("observed"),
         printed(usual).alias("usual"),
         F.round(score.cast("double"), 2).alias("score"),
         F.lit(reason).alias("reason"),
     )
+    return F.when(score >= 1, finding)
+
 
+def _ranges(bookings: DataFrame, check: Range) -> DataFrame:
+    """For each context, the ``habit`` [low, median, high] of a field."""
+    quantiles = F.percentile_approx(check.field, [check.tail, 0.5, 1 - check.tail])
+    habit = F.when(F.count(check.field) >= MIN_BOOKINGS, quantiles)
+    return bookings.groupBy("school_id", *check.context).agg(habit.alias("habit"))
 
-def _out_of_range(bookings: DataFrame, check: Range) -> DataFrame:
+
+def _out_of_range(check: Range) -> Column:
     def number(value: Column) -> Column:
         return (F.unix_date(value) if check.field == "class_date" else value).cast("double")
 
-    context, quantiles = ["school_id", *check.context], F.col("quantiles")
-    stated = bookings.dropna(subset=check.field)
-    usual = (
-        stated.groupBy(*context)
-        .agg(
-            F.percentile_approx(check.field, [check.tail, 0.5, 1 - check.tail]).alias("quantiles"),
-            F.count("*").alias("n"),
-        )
-        .where(F.col("n") >= MIN_BOOKINGS)
-    )
-    value, low, high = number(F.col(check.field)), number(quantiles[0]), number(quantiles[2])
+    habit = F.col(f"{check.field}_range")
+    value, low, high = number(F.col(check.field)), number(habit[0]), number(habit[2])
     score = F.greatest(low - value, value - high) / F.greatest((high - low) * check.spreads, F.lit(check.slack))
-    outliers = lookup_join(stated, usual, context).where(score > 1)
-    return _finding(outliers, check.field, quantiles[1], score, check.reason)
+    return _finding(check.field, habit[1], score, check.reason)
 
 
-def _with_usual(bookings: DataFrame, field: str, context: list[str]) -> DataFrame:
-    """Each value of a context with its count ``n``, and the context's commonest, ``usual``, with ``n_usual``."""
-    counts = bookings.dropna(subset=field).groupBy(*context, field).agg(F.count("*").alias("n"))
+def _strays(counts: DataFrame, context: list[str], field: str) -> DataFrame:
+    """The counted values that are far rarer than the commonest of their context, with a ``habit`` (usual, score)."""
     commonest = counts.groupBy(*context).agg(
-        F.max_by(field, F.struct("n", field)).alias("usual"), F.max("n").alias("n_usual")
+        F.max_by(field, F.struct("count", field)).alias("usual"), F.max("count").alias("n_usual")
     )
-    return lookup_join(counts, commonest, context)
-
-
-def _strays(bookings: DataFrame, field: str, context: list[str], reason: str) -> DataFrame:
-    context = ["school_id", *context]
-    score = F.col("n_usual") / F.col("n") / STRAY_RATIO
-    strays = _with_usual(bookings, field, context).where(score >= 1)
-    return _finding(lookup_join(bookings, strays, [*context, field]), field, F.col("usual"), score, reason)
-
-
-def _unknown_rooms(bookings: DataFrame) -> DataFrame:
-    """Rooms that a school names just once, for a class that otherwise keeps to one room."""
-    series = ["school_id", "subject", "task", "gp"]
-    named_once = bookings.groupBy("school_id", "venue").count().where(F.col("count") == 1).drop("count")
-    suspects = _with_usual(bookings, "venue", series).where((F.col("n") == 1) & (F.col("n_usual") >= MIN_BOOKINGS))
-    found = lookup_join(bookings, lookup_join(suspects, named_once, ["school_id", "venue"]), [*series, "venue"])
-    return _finding(found, "venue", F.col("usual"), F.col("n_usual") / MIN_BOOKINGS, "room named nowhere else")
+    score = F.col("n_usual") / F.col("count") / STRAY_RATIO
+    strays = lookup_join(counts, commonest, context).where(score >= 1)
+    return strays.withColumn("habit", F.struct("usual", score.alias("score")))

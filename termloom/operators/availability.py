@@ -6,30 +6,35 @@ array of slot numbers, which the calendar bounds.
 
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import ascending
-from termloom.functions.dates import slot_date, slot_session
+from termloom.functions.dates import slot_date, slot_number, slot_session
 from termloom.operators.bookings import ROW, by_target
 from termloom.operators.calendars import is_closed, with_calendar
 from termloom.operators.cells import RESOURCE
 from termloom.operators.skew import lookup_join, value_standings
 from termloom.operators.timetable import shown_slot
 from termloom.session import materialize
-from termloom.settings import DEFAULTS, SLOTS_PER_WEEK, Settings
+from termloom.settings import DEFAULTS, SESSIONS, SLOTS_PER_WEEK, Settings
 
 
-def _open_slots() -> Column:
-    """The slots that are not closed, in order, by the row's calendar columns."""
-    slots = ascending(F.lit(0), F.col("n_slots") - 1)
-    return F.filter(slots, lambda slot: ~is_closed(slot_date(slot, F.col("first_day"))))
+def _open_slots(settings: Settings) -> Column:
+    """The slots that are neither a weekend nor among the row's ``holidays``, in order."""
+    first_day = F.lit(settings.first_day)
+    working = F.lit(np.array(settings.working_slots(), dtype="int32"))
+    on_holidays = [
+        F.transform("holidays", lambda day: slot_number(day, F.lit(session), first_day)) for session in SESSIONS
+    ]
+    return F.array_except(working, F.concat(*on_holidays))
 
 
 def _with_free_slots(rows: DataFrame, holidays: DataFrame, settings: Settings) -> DataFrame:
     return (
         with_calendar(rows, holidays, settings)
-        .select(*rows.columns, _open_slots().alias("open_slots"))
+        .select(*rows.columns, _open_slots(settings).alias("open_slots"))
         .withColumn("free_slots", F.array_except("open_slots", "booked_slots"))
     )
 
@@ -88,11 +93,11 @@ def meeting_slots(bookings: DataFrame, holidays: DataFrame, settings: Settings =
 
     members = teaching.where(F.col("module_code") != "").drop("booked_slots")
     teams = united(lookup_join(members, united(teaching, teacher), teacher), team)
-    week_start = (F.col("week_no") - 1) * SLOTS_PER_WEEK
+    week_slots = F.sequence((F.col("week_no") - 1) * SLOTS_PER_WEEK, F.col("week_no") * SLOTS_PER_WEEK - 1)
     return (
         _with_free_slots(teams, holidays, settings)
         .withColumn("week_no", F.explode(ascending(F.lit(1), F.lit(settings.n_weeks))))
-        .withColumn("suitable", F.array_intersect("free_slots", F.sequence(week_start, week_start + SLOTS_PER_WEEK - 1)))
+        .withColumn("suitable", F.array_intersect("free_slots", week_slots))
         .select(
             *team,
             "week_no",
@@ -122,9 +127,10 @@ def makeup_proposals(
         )
         hidden = lookup_join(hidden, slots, ["school_id", name], "left")
     later = F.filter(F.array_intersect("staff_slots", "venue_slots"), lambda slot: slot > F.col("slot"))
+    proposal = _named_slot(F.col("makeup_slot"), "makeup", settings)
     return (
         hidden.withColumn("makeup_slot", F.array_min(later))
-        .select(*ROW, "school_id", "class_date", "staff", "venue", *_named_slot(F.col("makeup_slot"), "makeup", settings))
+        .select(*ROW, "school_id", "class_date", "staff", "venue", *proposal)
         .withColumn("wait_days", F.datediff("makeup_date", "class_date"))
     )
 
@@ -145,7 +151,7 @@ def utilisation(venue_cells: DataFrame, holidays: DataFrame, settings: Settings
             F.max(F.when(shown, F.col("students"))).alias("max_students"),
         )
     )
-    open_slots = F.size(_open_slots()).cast("bigint").alias("open_slots")
+    open_slots = F.size(_open_slots(settings)).cast("bigint").alias("open_slots")
     venues = materialize(with_calendar(venues, holidays, settings).select(*venues.columns, open_slots))
     ranks = value_standings(venues, ["school_id"], "booked_slots").select(
         "school_id", "booked_slots", (F.col("n_above") + 1).cast("int").alias("usage_rank")

@@ -16,6 +16,12 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules["termloom"])
 
 
+def _values(column: pa.Array) -> list:
+    """Going through NumPy is many times faster, but would turn null numbers into NaN and lists into arrays."""
+    is_plain = pa.types.is_string(column.type) or (pa.types.is_primitive(column.type) and not column.null_count)
+    return column.to_numpy(zero_copy_only=False).tolist() if is_plain else column.to_pylist()
+
+
 def map_records(
     rows: DataFrame, convert: Callable[[Iterator[Any]], Iterable[tuple]], columns: str, batch_rows: int = 5_000
 ) -> DataFrame:
@@ -28,7 +34,7 @@ def map_records(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         record = namedtuple("Record", names)
-        records = (row for batch in batches for row in map(record, *[column.to_pylist() for column in batch.columns]))
+        records = (row for batch in batches for row in map(record, *map(_values, batch.columns)))
         for chunk in batched(convert(records), batch_rows):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 

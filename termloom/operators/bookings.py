@@ -13,6 +13,7 @@ from termloom.functions.dates import day_name
 from termloom.functions.labels import per_target
 from termloom.functions.text import class_size
 from termloom.operators.skew import lookup_join
+from termloom.session import materialize
 from termloom.settings import HEADING_COLUMNS
 
 ROW = ["export_id", "row_no"]
@@ -67,8 +68,13 @@ def valid_bookings(raw: DataFrame) -> DataFrame:
 
 
 def valid_bookings_of(raw: DataFrame, exports: DataFrame) -> DataFrame:
-    """The valid bookings of the given exports, with the exports' columns. The bookings are joined once."""
-    extents = _last_rows(raw, "last_row_no").join(exports, "export_id")
+    """The valid bookings of the given exports, with any further columns of theirs. Bookings are joined once."""
+    extents = _last_rows(raw, "last_row_no")
+    # The planner takes the result of an inner join to be huge, and would then move the bookings instead.
+    if exports.columns == ["export_id"]:
+        extents = extents.join(exports, "export_id", "left_semi")
+    else:
+        extents = materialize(extents.join(exports, "export_id"))
     rows = lookup_join(raw, extents, ["export_id"])
     return typed_bookings(rows.where(F.col("row_no") < F.col("last_row_no")).drop("last_row_no"))
 

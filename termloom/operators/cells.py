@@ -94,7 +94,7 @@ def overwritten(labelled: DataFrame) -> DataFrame:
     overlaps = (F.col("start_min") < winner.end_min) & (winner.start_min < F.col("end_min"))
     loss_kind = F.when(F.col("detail") == winner.detail, "copy").when(overlaps, "overlap").otherwise("separate")
     return (
-        lookup_join(labelled, winners, CELL)
+        lookup_join(labelled, winners.hint("shuffle_hash"), CELL)
         .where((F.col("export_id") != winner.export_id) | (F.col("row_no") != winner.row_no))
         .withColumns({"winner_export_id": winner.export_id, "winner_row_no": winner.row_no, "loss_kind": loss_kind})
         .drop("winner")

@@ -81,7 +81,7 @@ def _wide_conflicts(narrow: DataFrame, wide: DataFrame, memberships: DataFrame)
     in_largest = wide.where(is_largest)
     wide_per_group = in_largest.groupBy(*GROUP).agg(F.count("*").alias("term"))
 
-    searches = wide.where(~is_largest).select(*GROUP, F.col("subject").alias("seeker"), F.col("largest_gp").alias("home"))
+    searches = wide.where(~is_largest).select(*GROUP, "subject", "largest_gp").toDF(*GROUP, "seeker", "home")
     met = lookup_join(memberships, searches, GROUP).select(*SUBJECT, "is_narrow", "seeker", F.col("home").alias("gp"))
     beyond_largest = met.distinct().join(memberships, [*SUBJECT, "gp"], "left_anti")
     sides = F.array_compact(F.array("seeker", F.when(F.col("is_narrow"), F.col("subject"))))

@@ -60,12 +60,10 @@ def lesson_changes(raw: DataFrame, exports: DataFrame) -> DataFrame:
     A lesson's placements are its distinct times, venue and staff. Sets of placements are compared member
     by member through grouping and are never collected, so a lesson may have any number of them.
     """
-    sides = materialize(
-        successive_exports(exports).select(
-            F.col("export_id").alias("after_id"),
-            F.col("previous_export_id"),
-            F.explode(F.array("previous_export_id", "export_id")).alias("export_id"),
-        )
+    sides = successive_exports(exports).select(
+        F.col("export_id").alias("after_id"),
+        "previous_export_id",
+        F.explode(F.array("previous_export_id", "export_id")).alias("export_id"),
     )
     lesson = ["after_id", "previous_export_id", *LESSON]
     is_after = F.col("export_id") == F.col("after_id")

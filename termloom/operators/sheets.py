@@ -128,7 +128,25 @@ def sheet_view(sheets: DataFrame, school_id: int, target: str, panel_no: int = 1
     return panel.where(F.col("row_no") > 1).orderBy("row_no").select(columns).toDF(*header.cells)
 
 
-def booked_slot_pivots(cells: DataFrame, n_columns: int) -> DataFrame:
+def summarise_saved_sheets(rows: DataFrame) -> DataFrame:
+    """The extent of each sheet in ``sinks.workbooks.read_workbooks``, its filled cells and its header totals."""
+    text, number, is_header = F.col("cell.texts"), F.col("cell.numbers"), F.col("row_no") == 1
+    in_grid = ~is_header & (F.col("index") >= len(CALENDAR_HEADERS))
+    return (
+        rows.select("*", F.posexplode(F.arrays_zip("texts", "numbers")).alias("index", "cell"))
+        .where(text.isNotNull() | number.isNotNull())
+        .groupBy("file_name", "sheet_name")
+        .agg(
+            F.max("row_no").alias("n_rows"),
+            (F.max("index") + 1).alias("n_columns"),
+            F.count_if(in_grid & (text == CLOSED_MARK)).alias("n_holiday_cells"),
+            F.count_if(in_grid & ~text.eqNullSafe(CLOSED_MARK)).alias("n_booking_cells"),
+            F.zeroifnull(F.sum(F.when(is_header, number.cast("bigint")))).alias("header_sum"),
+        )
+    )
+
+
+def booked_slot_pivots(cells: DataFrame, n_columns: int = SHEET_COLUMNS) -> DataFrame:
     """The cells pivoted with no calendar or masking, as (school_id, target, panel_no, cells) in order.
 
     A panel is its header and then one row per booked slot, led by the slot key. ``cells`` is read twice.
@@ -144,27 +162,27 @@ def booked_slot_pivots(cells: DataFrame, n_columns: int) -> DataFrame:
     return rows.select(*PANEL, F.coalesce(header_row, slot_row).alias("cells"))
 
 
-def unpivot_booked_slots(pivots: DataFrame) -> DataFrame:
+def unpivot_booked_slots(headers: DataFrame, records: DataFrame) -> DataFrame:
     """The inverse of ``booked_slot_pivots``: one row per booked cell, with its slot key.
 
-    CSV readers turn empty text into null. A booked cell is therefore told by its hours, which are never empty.
+    A booked cell is told by its hours, since a label may be empty.
     """
-    first_field, start, width = F.get("cells", 0), F.col("start"), columns_per_resource()
-    headers = pivots.where(first_field == SLOT_KEY_HEADER).select(*PANEL, F.col("cells").alias("headers"))
-    day, session = split_slot_key(first_field)
-    return (
-        pivots.where(first_field != SLOT_KEY_HEADER)
-        .withColumns({"class_date": day, "session": session, "slot_key": first_field})
-        .join(headers, PANEL)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("headers") - 1, width)))
+    start, width = F.col("start"), columns_per_resource()
+    starts = F.explode(F.sequence(F.lit(1), F.size("cells") - 1, width))
+    names = headers.withColumn("start", starts).select(*PANEL, start, F.get("cells", start).alias("resource"))
+    day, session = split_slot_key(F.get("cells", 0))
+    booked = (
+        records.withColumns({"class_date": day, "session": session, "slot_key": F.get("cells", 0)})
+        .withColumn("start", starts)
+        .where(F.get("cells", start + 1) != "")
         .select(
-            *SHEET,
-            F.coalesce(F.get("headers", start), F.lit("")).alias("resource"),
+            *PANEL,
+            start,
             *SLOT,
             "slot_key",
-            F.coalesce(F.get("cells", start), F.lit("")).alias("detail"),
+            F.get("cells", start).alias("detail"),
             F.get("cells", start + 1).try_cast("decimal(8,2)").alias("hours"),
-            F.when(width == 3, F.get("cells", start + 2).try_cast("int")).alias("students"),
+            F.when(width == 3, F.nullif(F.get("cells", start + 2), F.lit("")).try_cast("int")).alias("students"),
         )
-        .dropna(subset="hours")
     )
+    return lookup_join(booked, materialize(names), [*PANEL, "start"], "left").drop("panel_no", "start")

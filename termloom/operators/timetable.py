@@ -106,20 +106,24 @@ def by_week(schedules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def count_changes(schedules: DataFrame, earlier: DataFrame) -> DataFrame:
     """Per sheet, how many timetable rows are new or show something other than in the earlier schedules.
 
-    Both must start on the same day. Slots are compared side by side, so no dense rows are joined.
+    Both must start on the same day. Only schedules that differ are unfolded, and no dense rows are joined.
     """
-    before = earlier.select(*RESOURCE, F.struct("booked", "n_slots", "weekends", "holidays").alias("before"))
-    old, slot = F.col("before"), F.col("slot")
+    state, old, slot = F.struct("booked", "n_slots", "weekends", "holidays"), F.col("before"), F.col("slot")
     day = slot_date(slot, F.col("first_day"))
-    now = F.struct(*[value.alias(name) for name, value in _shown(F.col("cell"), is_closed(day)).items()])
-    shown_before = _shown(F.get("old_cells", slot), is_closed(day, old))
-    then = F.when(slot < old.n_slots, F.struct(*[value.alias(name) for name, value in shown_before.items()]))
+
+    def shown(cell: Column, closed: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in _shown(cell, closed).items()])
+
+    now = shown(F.col("cell"), is_closed(day))
+    then = F.when(slot < old.n_slots, shown(F.get("old_cells", slot), is_closed(day, old)))
+    n_changed = F.when(old.isNull(), F.col("n_slots")).otherwise((slot.isNotNull() & ~now.eqNullSafe(then)).cast("int"))
+    cells = F.when(state != old, fill_gaps(F.col("booked"), F.col("n_slots")))
     return (
-        schedules.join(before.hint("merge"), RESOURCE, "left")
-        .withColumn("old_cells", fill_gaps(old.booked, old.n_slots))
-        .select("*", F.posexplode(fill_gaps(F.col("booked"), F.col("n_slots"))).alias("slot", "cell"))
+        schedules.join(earlier.select(*RESOURCE, state.alias("before")).hint("merge"), RESOURCE, "left")
+        .withColumn("old_cells", F.when(state != old, fill_gaps(old.booked, old.n_slots)))
+        .select("*", F.posexplode_outer(cells).alias("slot", "cell"))
         .groupBy(*SHEET)
-        .agg(F.count_if(~now.eqNullSafe(then)).alias("n_changed"))
+        .agg(F.sum(n_changed).alias("n_changed"))
     )
 
 

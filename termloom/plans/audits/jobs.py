@@ -8,9 +8,12 @@ from termloom.operators.cells import cell_versions, cells_of, labelled_bookings,
 from termloom.operators.exports import lesson_changes, missing_headings
 from termloom.operators.resources import name_variants
 from termloom.operators.saved_sheets import classified_cells, header_totals
+from termloom.operators.schools import days_without_teaching, settings_problems
+from termloom.operators.skew import lookup_join
 from termloom.operators.timetable import reconcile_hours
+from termloom.plans.inputs import read_bookings_and_holidays, read_bookings_in_force
 from termloom.plans.results import result
-from termloom.plans.timetables.jobs import read_bookings_and_holidays
+from termloom.session import materialize
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output
 from termloom.sources.tables import Inputs, read_table, read_tables
@@ -35,6 +38,22 @@ def export_quality_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def school_settings_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Name every problem in the schools' settings; a fatal one leaves its school without a timetable."""
+    problems = settings_problems(read_table(spark, inputs, "schools"))
+    return result(problems, "school_id bigint, problem string, is_fatal boolean")
+
+
+def suspension_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List the bookings on days when classes are suspended, which timetables show as taking place."""
+    suspended = days_without_teaching(*read_tables(spark, inputs, "schools", "calendar_pages")).where("is_suspended")
+    return result(
+        lookup_join(read_bookings_in_force(spark, inputs), materialize(suspended), ["school_id", "class_date"]),
+        """export_id bigint, row_no bigint, school_id bigint, class_date date, start_min int, end_min int,
+           subject string, gp string, venue string, staff string, descriptions string""",
+    )
+
+
 def resource_name_variants(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the teachers and venues that get several columns only because their name is typed in several ways."""
     return result(

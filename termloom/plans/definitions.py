@@ -7,7 +7,7 @@ compare the two. Each ``NAME.sql`` file holds one SELECT, which may use other fi
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parents[1].rglob("*.sql")}
+DEFINED = {path.stem: path for path in Path(__file__).parents[1].rglob("*.sql")}
 
 
 def definition_of(name: str) -> str:
@@ -15,9 +15,9 @@ def definition_of(name: str) -> str:
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
-        text = _FILES[step].read_text(encoding="utf-8")
+        text = DEFINED[step].read_text(encoding="utf-8")
         for table in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
-            if table in _FILES and table not in steps:
+            if table in DEFINED and table not in steps:
                 add(table)
         steps[step] = text
 

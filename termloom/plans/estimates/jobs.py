@@ -9,7 +9,7 @@ from termloom.operators.anomalies import unusual_values
 from termloom.operators.bookings import valid_bookings
 from termloom.operators.cells import cells_of
 from termloom.operators.exports import bookings_in_force
-from termloom.plans.intake.jobs import read_bookings_in_force
+from termloom.plans.inputs import read_bookings_in_force
 from termloom.plans.results import result
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output

@@ -13,15 +13,15 @@ from termloom.operators.bookings import (
     valid_bookings,
     valid_bookings_of,
 )
-from termloom.operators.exports import LIST, bookings_in_force, newest_exports
+from termloom.operators.exports import LIST, newest_exports
 from termloom.operators.schools import labelled_by_school
 from termloom.operators.skew import lookup_join
 from termloom.operators.workbooks import rejected_uploads, workbook_bookings
+from termloom.plans.inputs import read_sheet_rows
 from termloom.plans.results import result
 from termloom.session import materialize
 from termloom.sinks.output import Output, Release
 from termloom.sources.tables import Inputs, read_table, read_tables
-from termloom.sources.uploads import first_sheet_rows, read_workbook_folder, spread_out
 
 _BOOKING_COLUMNS = """
     export_id bigint, row_no bigint, school_id bigint, class_date date, session string, start_min int,
@@ -29,17 +29,6 @@ _BOOKING_COLUMNS = """
     staff string, students int"""
 
 
-def read_bookings_in_force(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The rows of ``current_bookings``, computed from the input tables without storing them."""
-    return bookings_in_force(*read_tables(spark, inputs, "bookings", "booking_exports"))
-
-
-def read_sheet_rows(spark: SparkSession, inputs: Inputs, folder: str | None) -> DataFrame:
-    """Decode the workbooks in a folder, or else those in the workbooks table, once for all later steps."""
-    workbooks = read_workbook_folder(spark, folder) if folder else read_table(spark, inputs, "workbooks")
-    return materialize(first_sheet_rows(spread_out(workbooks)))
-
-
 def booking_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Load raw booking lists into one typed table.
 

@@ -1,9 +1,23 @@
-"""The last step of every job."""
+"""The last step of every job, and the result columns that several jobs share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BY_TARGET = ["target"]
+
+CELL_COLUMNS = """
+    school_id bigint, target string, resource string, class_date date, session string,
+    export_id bigint, row_no bigint, detail string, hours double, students int"""
+TIMETABLE_COLUMNS = """
+    school_id bigint, target string, resource string, class_date date, session string, date_label string,
+    week_no int, day_name string, status string, detail string, hours double, students int"""
+TOTALS_COLUMNS = """
+    school_id bigint, target string, resource string, n_cells bigint, exact_hours double, total_hours bigint,
+    total_students bigint"""
+SAVED_SHEET_COLUMNS = """
+    sheet_name string, n_rows int, n_columns int, n_holiday_cells bigint, n_booking_cells bigint, header_sum bigint"""
+
 
 def result(rows: DataFrame, columns: str) -> DataFrame:
     """Select a job's declared columns, in order and with their declared types.

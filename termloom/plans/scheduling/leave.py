@@ -7,8 +7,8 @@ from termloom.operators import leave
 from termloom.operators.bookings import valid_bookings
 from termloom.operators.cells import CELL, CELL_VALUES, cells_of
 from termloom.operators.timetable import schedules_of, unfold
-from termloom.plans.results import result
-from termloom.plans.timetables.jobs import TIMETABLE_COLUMNS, read_bookings_and_holidays
+from termloom.plans.inputs import read_bookings_and_holidays
+from termloom.plans.results import TIMETABLE_COLUMNS, result
 from termloom.session import materialize
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output

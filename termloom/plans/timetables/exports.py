@@ -1,17 +1,22 @@
 """Timetables in the wide form that people read: as a table of sheets, as workbooks and as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termloom.operators.cells import CELL, CELL_VALUES, cells_of
-from termloom.operators.sheets import booked_slot_pivots, filled_sheet_cells, unpivot_booked_slots, wide_sheets
-from termloom.plans.results import result
-from termloom.plans.timetables.jobs import BY_TARGET, read_bookings_and_holidays
+from termloom.operators.sheets import (
+    booked_slot_pivots,
+    filled_sheet_cells,
+    summarise_saved_sheets,
+    unpivot_booked_slots,
+    wide_sheets,
+)
+from termloom.plans.inputs import read_bookings_and_holidays
+from termloom.plans.results import BY_TARGET, SAVED_SHEET_COLUMNS, result
 from termloom.session import materialize
-from termloom.settings import CALENDAR_HEADERS, CLOSED_MARK, DEFAULTS, Settings
+from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output
-from termloom.sinks.pivot_csv import CSV_COLUMNS, read_pivots, write_pivots
-from termloom.sinks.workbook_style import WorkbookStyle
+from termloom.sinks.pivot_csv import read_pivots, write_pivots
+from termloom.sinks.workbook_style import DEFAULT_STYLE, WorkbookStyle
 from termloom.sinks.workbooks import read_workbooks, write_workbooks
 from termloom.sources.tables import Inputs, read_table
 from termloom.sources.uploads import spread_out
@@ -44,7 +49,7 @@ def timetable_workbook_export(
     inputs: Inputs,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    style: WorkbookStyle = WorkbookStyle(),
+    style: WorkbookStyle = DEFAULT_STYLE,
 ) -> DataFrame:
     """Publish each school's timetable as a styled XLSX workbook with a sheet per target.
 
@@ -55,27 +60,8 @@ def timetable_workbook_export(
     with Output(spark, output_dir).release() as release:
         folder = release.files("workbooks")
         saved = release.write("sheets", write_workbooks(sheets, folder, style))
-    return result(
-        _summarise_sheets(read_workbooks(spread_out(saved), folder)),
-        """school_id bigint, sheet_name string, n_rows int, n_columns int, n_holiday_cells bigint,
-           n_booking_cells bigint, header_sum bigint""",
-    )
-
-
-def _summarise_sheets(rows: DataFrame) -> DataFrame:
-    text, number, is_header = F.col("cell.texts"), F.col("cell.numbers"), F.col("row_no") == 1
-    in_grid = ~is_header & (F.col("index") >= len(CALENDAR_HEADERS))
-    return (
-        rows.select("*", F.posexplode(F.arrays_zip("texts", "numbers")).alias("index", "cell"))
-        .groupBy("school_id", "sheet_name")
-        .agg(
-            F.max("row_no").alias("n_rows"),
-            (F.max("index") + 1).alias("n_columns"),
-            F.count_if(in_grid & (text == CLOSED_MARK)).alias("n_holiday_cells"),
-            F.count_if(in_grid & ((text != CLOSED_MARK) | number.isNotNull())).alias("n_booking_cells"),
-            F.zeroifnull(F.sum(F.when(is_header, number.cast("bigint")))).alias("header_sum"),
-        )
-    )
+    summary = summarise_saved_sheets(read_workbooks(spread_out(saved), folder)).join(saved, ["file_name", "sheet_name"])
+    return result(summary, f"school_id bigint, {SAVED_SHEET_COLUMNS}")
 
 
 def pivot_csv_export(
@@ -86,12 +72,12 @@ def pivot_csv_export(
     Publishes the files as ``pivots``, with a folder per target, and their list as ``files``. Returns the booked
     cells as read back from the files.
     """
-    pivots = booked_slot_pivots(_stored_cells(read_table(spark, inputs, "bookings"), settings), CSV_COLUMNS)
+    pivots = booked_slot_pivots(_stored_cells(read_table(spark, inputs, "bookings"), settings))
     with Output(spark, output_dir).release() as release:
         folder = release.files("pivots")
-        release.write("files", write_pivots(pivots, folder))
+        files = release.write("files", write_pivots(pivots, folder))
     return result(
-        unpivot_booked_slots(read_pivots(spark, folder)),
+        unpivot_booked_slots(*read_pivots(spread_out(files), folder)),
         """school_id bigint, target string, resource string, class_date date, session string, slot_key string,
            detail string, hours double, students int""",
     )

@@ -7,10 +7,12 @@ WITH members AS (
 ), meetings AS (
     SELECT *, class_date - 7 * CAST(row_number() OVER (PARTITION BY series ORDER BY class_date) AS INT) AS run
     FROM (SELECT DISTINCT series, class_date FROM members)
+), runs AS (
+    SELECT series, run, count(*) AS n, min(class_date) AS opens, max(class_date) AS closes FROM meetings GROUP BY ALL
 ), spans AS (
     SELECT series, CAST(sum(n) AS INT) AS n_meetings, min(opens) AS first_date, max(closes) AS last_date,
            CAST((last_date - first_date) // 7 + 1 - n_meetings AS INT) AS n_skipped, CAST(max(n) AS INT) AS longest_run
-    FROM (SELECT series, run, count(*) AS n, min(class_date) AS opens, max(class_date) AS closes FROM meetings GROUP BY ALL)
+    FROM runs
     GROUP BY series
 ), venues AS (
     SELECT series, venue AS usual_venue FROM members WHERE venue IS NOT NULL GROUP BY series, venue

@@ -8,9 +8,8 @@ from termloom.operators.calendars import school_holidays
 from termloom.operators.cells import cells_of
 from termloom.operators.clashes import daily_peaks
 from termloom.operators.resources import busiest, totals_of
-from termloom.plans.intake.jobs import read_bookings_in_force
+from termloom.plans.inputs import read_bookings_and_holidays, read_bookings_in_force
 from termloom.plans.results import result
-from termloom.plans.timetables.jobs import read_bookings_and_holidays
 from termloom.settings import DEFAULTS, Settings
 from termloom.sources.tables import Inputs, read_table, read_tables
 

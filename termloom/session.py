@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Outputs have one folder per target; keeping those few files open saves sorting by target.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Jobs share most of their stages, and compiled code that is kept stays warm.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -105,6 +105,11 @@ class Settings:
         """The number of teaching weeks that the timetable shows, the last perhaps in part."""
         return -(-self.n_slots // SLOTS_PER_WEEK)
 
+    def working_slots(self) -> list[int]:
+        """The numbers of the shown slots that do not fall on a weekend."""
+        weekdays = ((self.first_day.weekday() + slot // len(SESSIONS)) % 7 for slot in range(self.n_slots))
+        return [slot for slot, weekday in enumerate(weekdays) if DAY_NAMES[weekday] not in self.weekends]
+
     def only(self, target: str) -> "Settings":
         """The same settings for just the Staff or the Venue timetable."""
         return replace(self, targets={target: self.targets.get(target, LABEL_FORMATS[target])})

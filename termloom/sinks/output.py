@@ -24,8 +24,8 @@ from termloom.sinks.filesystem import Folder
 
 _MANIFESTS = "_manifests"
 
-# An upsert writes only its own rows. After this many, the table is rewritten whole to keep reads cheap.
-MAX_UPSERTS = 32
+# An upsert writes only its own rows, as a new part. Past this many parts, they are merged to keep reads cheap.
+MAX_PARTS = 32
 
 
 class Output:
@@ -80,7 +80,6 @@ class Release:
     def __init__(self, output: Output, number: int, tables: dict[str, dict]):
         self._spark = output.spark
         self._folder = output.folder
-        self._root = output.folder.uri
         self.number = number
         self.name = f"release-{number:09d}-{uuid.uuid4().hex[:8]}"
         self.tables = tables
@@ -90,7 +89,7 @@ class Release:
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table or set of files, oldest first."""
-        return [f"{self._root}/{part['rows']}" for part in self.tables[name]["parts"]]
+        return [f"{self._folder.uri}/{part['rows']}" for part in self.tables[name]["parts"]]
 
     def files(self, name: str) -> str:
         """A new folder that the caller fills with files. It replaces the earlier one of this name."""
@@ -100,14 +99,14 @@ class Release:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, and return a scan of what was written."""
-        part = {"rows": self._save(name, rows, partition_by)}
-        self.tables[name] = {"schema": rows.schema.json(), "partition_by": list(partition_by), "parts": [part]}
+        self.tables[name] = {"schema": rows.schema.json(), "parts": [{"rows": self._save(name, rows, partition_by)}]}
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table that only grows."""
-        table = self.tables.setdefault(name, {"schema": rows.schema.json(), "partition_by": [], "parts": []})
-        table["parts"].append({"rows": self._save(name, rows)})
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to an unpartitioned table that only grows, and return a scan of them."""
+        saved = self._save(name, rows)
+        self.tables.setdefault(name, {"schema": rows.schema.json(), "parts": []})["parts"].append({"rows": saved})
+        return self._scan(name, saved)
 
     def upsert(
         self,
@@ -116,43 +115,41 @@ class Release:
         key: Sequence[str],
         replaced: DataFrame | None = None,
         partition_by: Sequence[str] = (),
-    ) -> None:
-        """Put ``rows`` in place of the stored rows with the same key, without rewriting the others.
+    ) -> DataFrame:
+        """Put ``rows`` in place of the stored rows with the same key, and return a scan of them.
 
         Where a key stands for a group of rows, ``replaced`` lists the distinct keys to replace, so that a
         group can also become empty. Keys are never null, and a table always uses the same key columns.
         """
         if name not in self:
-            self.write(name, rows, partition_by)
-        elif len(self.tables[name]["parts"]) > MAX_UPSERTS:
-            kept = self.read(name).join(rows if replaced is None else replaced, list(key), "left_anti")
-            self.write(name, rows.unionByName(kept), partition_by)
-        else:
-            saved = self._save(name, rows, partition_by)
-            keys = saved if replaced is None else self._save(f"{name}.replaced", replaced.select(*key))
-            self.tables[name]["key"] = list(key)
-            self.tables[name]["parts"].append({"rows": saved, "replaces": keys})
+            return self.write(name, rows, partition_by)
+        table, saved = self.tables[name], self._save(name, rows, partition_by)
+        keys = saved if replaced is None else self._save(f"{name}.replaced", replaced.select(*key))
+        table["key"] = list(key)
+        table["parts"].append({"rows": saved, "replaces": keys})
+        if len(table["parts"]) > MAX_PARTS:
+            table["parts"] = [{"rows": self._save(f"{name}.whole", self.read(name), partition_by)}]
+        return self._scan(name, saved)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table, without those that a later upsert replaced."""
-        table = self.tables[name]
-        schema, parts = StructType.fromJson(json.loads(table["schema"])), table["parts"]
+        parts, key = self.tables[name]["parts"], self.tables[name].get("key")
+        if key is None or len(parts) == 1:
+            return self._scan(name, *[part["rows"] for part in parts])
 
-        def scan(*folders: str) -> DataFrame:
-            paths = [f"{self._root}/{folder}" for folder in folders]
-            return self._spark.read.schema(schema).parquet(*paths).select(schema.names)
+        def stacked(kind: str, numbers: range) -> DataFrame:
+            scans = [self._scan(name, parts[number][kind]).withColumn("part_no", F.lit(number)) for number in numbers]
+            return reduce(DataFrame.union, scans)
 
-        def stacked(folders: list[str]) -> DataFrame:
-            return reduce(DataFrame.union, [scan(path).withColumn("age", F.lit(-n)) for n, path in enumerate(folders)])
+        older, newer = stacked("rows", range(len(parts) - 1)), stacked("replaces", range(1, len(parts)))
+        is_replaced = [*(older[column] == newer[column] for column in key), older.part_no < newer.part_no]
+        return older.join(newer, is_replaced, "left_anti").drop("part_no").union(self._scan(name, parts[-1]["rows"]))
 
-        if "key" not in table:
-            return scan(*[part["rows"] for part in parts])
-        # The keys of part N+1 get the same age as the rows of part N, the youngest that they can replace.
-        older = stacked([part["rows"] for part in parts[:-1]])
-        replacing = stacked([part["replaces"] for part in parts[1:]])
-        is_replaced = [older[column] == replacing[column] for column in table["key"]] + [older.age >= replacing.age]
-        return older.join(replacing, is_replaced, "left_anti").drop("age").union(scan(parts[-1]["rows"]))
+    def _scan(self, name: str, *folders: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self.tables[name]["schema"]))
+        paths = [f"{self._folder.uri}/{folder}" for folder in folders]
+        return self._spark.read.schema(schema).parquet(*paths).select(schema.names)
 
     def _save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        rows.write.parquet(f"{self._root}/{self.name}/{name}", partitionBy=list(partition_by) or None)
+        rows.write.parquet(f"{self._folder.uri}/{self.name}/{name}", partitionBy=list(partition_by) or None)
         return f"{self.name}/{name}"

@@ -1,61 +1,55 @@
 """Pivots as CSV files: ``TARGET/school-ID-PANEL.csv``, each with its own header.
 
-Spark's CSV writer gives all files one header, but here every file has different columns. So Spark words the
-lines, and the tasks only put them in files.
+Spark's CSV source has one header and one width for all files, but here every file has columns of its own.
+So Spark words the lines, and tasks put them in files and read them back.
 """
 
+import csv
+import io
+import sys
 from collections.abc import Iterator
-from itertools import groupby
+from functools import partial
+from itertools import groupby, islice
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.batches import map_records
-from termloom.sinks.task_files import create_file
+from termloom.operators.sheets import PANEL
+from termloom.sinks.task_files import create_file, open_file
 
-# The slot key and 48 teachers or 32 venues. Spark generates no code for rows of over a hundred columns.
-CSV_COLUMNS = 97
-
-_FILE_NAME = "%s/school-%d-%d.csv"
-_FILE_NAME_PARTS = r"/([A-Za-z]+)/school-(-?[0-9]+)-([0-9]+)\.csv\z"
+_PANEL_COLUMNS = "school_id bigint, target string, panel_no int"
 
 
 def _quoted(field: Column) -> Column:
-    return F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.isNotNull(), F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"')))
 
 
 def write_pivots(pivots: DataFrame, folder: str) -> DataFrame:
     """Write the result of ``sheets.booked_slot_pivots`` when the returned list of files is computed."""
 
-    def write(lines: Iterator[Any]) -> Iterator[tuple[str, int]]:
-        for file_name, own_lines in groupby(lines, lambda row: row.file_name):
+    def write(lines: Iterator[Any]) -> Iterator[tuple]:
+        for (school_id, target, panel_no), own_lines in groupby(lines, lambda row: row[:-1]):
+            file_name = f"{target}/school-{school_id}-{panel_no}.csv"
             with create_file(f"{folder}/{file_name}") as file:
-                n_bytes = sum(file.write(row.line) for row in own_lines)
-            yield file_name, n_bytes
-
-    lines = pivots.select(
-        F.format_string(_FILE_NAME, "target", "school_id", "panel_no").alias("file_name"),
-        F.concat(F.array_join(F.transform("cells", _quoted), ",", ""), F.lit("\n")).cast("binary").alias("line"),
-    )
-    return map_records(lines, write, "file_name string, n_bytes bigint")
-
-
-def read_pivots(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the files that ``write_pivots`` wrote, headers included, in the shape it was given."""
-    fields = [f"field_{index}" for index in range(CSV_COLUMNS)]
-    records = spark.read.csv(
-        folder,
-        schema=", ".join(f"{field} string" for field in fields),
-        multiLine=True,
-        escape='"',
-        lineSep="\n",
-        recursiveFileLookup=True,
-    )
-    target, school_id, panel_no = (F.regexp_extract("_metadata.file_path", _FILE_NAME_PARTS, n) for n in (1, 2, 3))
-    return records.select(
-        school_id.cast("bigint").alias("school_id"),
-        target.alias("target"),
-        panel_no.cast("int").alias("panel_no"),
-        F.array(*fields).alias("cells"),
-    )
+                file.writelines(row.line for row in own_lines)
+            yield school_id, target, panel_no, file_name
+
+    line = F.concat(F.array_join(F.transform("cells", _quoted), ",", ""), F.lit("\n"))
+    lines = pivots.select(*PANEL, line.cast("binary").alias("line"))
+    return map_records(lines, write, f"{_PANEL_COLUMNS}, file_name string")
+
+
+def read_pivots(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The headers and the records of the files that ``write_pivots`` listed. Unbooked cells read as empty text."""
+
+    def read(first: int, stop: int | None, listed: Iterator[Any]) -> Iterator[tuple]:
+        csv.field_size_limit(sys.maxsize)
+        for *panel, file_name in listed:
+            with io.TextIOWrapper(open_file(f"{folder}/{file_name}"), encoding="utf-8", newline="") as file:
+                yield from ((*panel, fields) for fields in islice(csv.reader(file), first, stop))
+
+    columns = f"{_PANEL_COLUMNS}, cells array<string>"
+    headers = map_records(files, partial(read, 0, 1), columns, batch_rows=500)
+    return headers, map_records(files, partial(read, 1, None), columns, batch_rows=500)

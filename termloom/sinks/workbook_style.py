@@ -93,3 +93,6 @@ class WorkbookStyle:
             f' topLeftCell="{column_letters(self.frozen_columns)}{self.frozen_rows + 1}" state="frozen"/>'
         )
         return f'<sheetViews><sheetView workbookViewId="0">{pane}</sheetView></sheetViews><cols>{columns}</cols>'
+
+
+DEFAULT_STYLE = WorkbookStyle()

@@ -1,4 +1,4 @@
-"""Timetable sheets as styled XLSX workbooks, one ``school-ID.xlsx`` per school.
+"""Timetable sheets as styled XLSX workbooks, one per school.
 
 The work is split so that a very large school stays parallel. Spark words the XML of each row. Each sheet,
 whose size is bounded, is compressed on its own. What is left for a school's one task is to copy its
@@ -16,12 +16,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import pick
 from termloom.functions.labels import parse_statistic_header
 from termloom.operators.batches import map_records
 from termloom.operators.sheets import PANEL, SHEET_COLUMNS, columns_per_resource
 from termloom.settings import CALENDAR_HEADERS, CLOSED_MARK, LEAVE_MARK
 from termloom.sinks.task_files import create_file, open_file
-from termloom.sinks.workbook_style import SPREADSHEET_NAMESPACE, CellStyle, WorkbookStyle, column_letters
+from termloom.sinks.workbook_style import DEFAULT_STYLE, SPREADSHEET_NAMESPACE, CellStyle, WorkbookStyle, column_letters
 from termloom.sources.xlsx import Workbook
 
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
@@ -32,7 +33,9 @@ _CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.{}+
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
 
 
-def write_workbooks(sheets: DataFrame, folder: str, style: WorkbookStyle = WorkbookStyle()) -> DataFrame:
+def write_workbooks(
+    sheets: DataFrame, folder: str, style: WorkbookStyle = DEFAULT_STYLE, name_format: str = "school-{}.xlsx"
+) -> DataFrame:
     """Write the result of ``sheets.wide_sheets`` when the returned list of saved sheets is computed.
 
     A target's first panel is the sheet ``Staff``, and the next ones are ``Staff 2``, ``Staff 3`` and so on.
@@ -48,13 +51,13 @@ def write_workbooks(sheets: DataFrame, folder: str, style: WorkbookStyle = Workb
     )
     return map_records(
         compressed.repartition("school_id").sortWithinPartitions(*PANEL),
-        partial(_save_workbooks, folder, style),
+        partial(_save_workbooks, folder, name_format, style),
         "school_id bigint, file_name string, sheet_name string",
     )
 
 
 def read_workbooks(saved_sheets: DataFrame, folder: str) -> DataFrame:
-    """Read the sheets that ``write_workbooks`` listed, as (school_id, sheet_name, row_no, texts, numbers).
+    """Read the sheets that ``write_workbooks`` listed, as (file_name, sheet_name, row_no, texts, numbers).
 
     Both arrays run from the first column to the row's last value; a value is in one or the other.
     """
@@ -65,12 +68,12 @@ def read_workbooks(saved_sheets: DataFrame, folder: str) -> DataFrame:
                 for row_no, values in Workbook(file).rows(sheet.sheet_name):
                     texts = [None if isinstance(value, float) else value for value in values]
                     numbers = [value if isinstance(value, float) else None for value in values]
-                    yield sheet.school_id, sheet.sheet_name, row_no, texts, numbers
+                    yield sheet.file_name, sheet.sheet_name, row_no, texts, numbers
 
     return map_records(
         saved_sheets,
         read,
-        "school_id bigint, sheet_name string, row_no int, texts array<string>, numbers array<double>",
+        "file_name string, sheet_name string, row_no int, texts array<string>, numbers array<double>",
         batch_rows=500,
     )
 
@@ -78,7 +81,6 @@ def read_workbooks(saved_sheets: DataFrame, folder: str) -> DataFrame:
 def _row_xml() -> Column:
     row_no = F.col("row_no")
     is_header, is_banded = row_no == 1, row_no % 2 == 0
-    letters = F.split(F.lit(" ".join(map(column_letters, range(SHEET_COLUMNS)))), " ")
 
     def cell_xml(text: Column, index: Column) -> Column:
         is_calendar = index < len(CALENDAR_HEADERS)
@@ -108,7 +110,8 @@ def _row_xml() -> Column:
             .when(role == 1, number(CellStyle.BOOKED_HOURS))
             .otherwise(number(CellStyle.BOOKING))
         )
-        return F.when(text.isNotNull(), F.concat(F.lit('<c r="'), F.get(letters, index), row_no, rest))
+        letters = pick(map(column_letters, range(SHEET_COLUMNS)), index)
+        return F.when(text.isNotNull(), F.concat(F.lit('<c r="'), letters, row_no, rest))
 
     # Free cells are not written at all; they take their band from the row.
     opening = F.when(is_banded, f'" s="{CellStyle.BAND:d}" customFormat="1">').otherwise('">')
@@ -127,9 +130,9 @@ def _compress_sheets(style: WorkbookStyle, rows: Iterator[Any]) -> Iterator[tupl
         yield *panel, crc, size, bytes(deflated + compressor.flush())
 
 
-def _save_workbooks(folder: str, style: WorkbookStyle, sheets: Iterator[Any]) -> Iterator[tuple[int, str, str]]:
+def _save_workbooks(folder: str, name_format: str, style: WorkbookStyle, sheets: Iterator[Any]) -> Iterator[tuple]:
     for school_id, own_sheets in groupby(sheets, lambda sheet: sheet.school_id):
-        file_name, entries, names = f"school-{school_id}.xlsx", [], []
+        file_name, entries, names = name_format.format(school_id), [], []
         with create_file(f"{folder}/{file_name}") as file:
             # ZipFile cannot take data that is already compressed, so those entries are written first and it
             # is only told about them, for its directory.

@@ -22,7 +22,8 @@ SCHEMAS = {
         end_month int, cutoff_date date, weekends array<string>, pdf_pages array<int>,
         targets array<struct<heading: string, label_format: string>>, required_columns array<string>,
         student_column string""",
-    "workbooks": "workbook_id bigint, school_id bigint, file_name string, received_at timestamp_ntz, file_bytes binary",
+    "workbooks": """
+        workbook_id bigint, school_id bigint, file_name string, received_at timestamp_ntz, file_bytes binary""",
     "calendar_pages": "doc_id bigint, page_no int, page_text string",
     "calendar_files": "file_id bigint, file_name string, file_bytes binary",
     "saved_sheets": "sheet_id bigint, row_no bigint, school_id bigint, sheet_name string, cells array<string>",
@@ -32,7 +33,11 @@ SCHEMAS = {
 OPTIONAL_COLUMNS = ("students", "school_name")
 
 
-class MissingColumnsError(ValueError):
+class InputError(ValueError):
+    """A job cannot run on the input it was given. It has published nothing."""
+
+
+class MissingColumnsError(InputError):
     """Input tables lack required columns. ``missing`` lists every one as ``table.column``."""
 
     def __init__(self, missing: list[str]):
@@ -48,7 +53,9 @@ def read_tables(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFr
     """
     tables, missing = [], []
     for name in names:
-        path = inputs[name] if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
+        path = inputs.get(name) if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
+        if path is None:
+            raise InputError(f"No path is given for the table {name}")
         schema = StructType.fromDDL(SCHEMAS[name])
         read = _read_csv if path.rstrip("/").endswith(".csv") else _read_parquet
         table, stored = read(spark, path, schema)

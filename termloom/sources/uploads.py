@@ -73,19 +73,22 @@ def first_sheet_rows(workbooks: DataFrame) -> DataFrame:
 
 
 def _decode_workbooks(uploads: Iterator[Any]) -> Iterator[tuple]:
-    def texts(values: list[xlsx.Value]) -> list[str | None]:
-        return [np.format_float_positional(value, trim="-") if isinstance(value, float) else value for value in values]
+    def text(value: xlsx.Value) -> str | None:
+        return np.format_float_positional(value, trim="-") if isinstance(value, float) else value or None
 
     for *upload, file_bytes in uploads:
+        # A file that breaks halfway must give no rows at all, so its rows are held back until the end.
+        rows = {1: ([], [])}
         try:
             book = xlsx.Workbook(io.BytesIO(file_bytes))
-            rows = {1: [], **dict(book.rows(book.sheet_names[0]))}
+            for row_no, values in book.rows(book.sheet_names[0]):
+                if any(texts := list(map(text, values))):
+                    rows[row_no] = texts, [isinstance(value, float) for value in values]
         except xlsx.UNREADABLE as error:
             yield *upload, _describe(error), None, None, None, 1, None, None
             continue
-        sheet = texts(rows[1]), max(rows), book.is_1904
-        for row_no, values in rows.items():
-            yield *upload, None, *sheet, row_no, texts(values), [isinstance(value, float) for value in values]
+        sheet = rows[1][0], max(rows), book.is_1904
+        yield from ((*upload, None, *sheet, row_no, *row) for row_no, row in rows.items())
 
 
 def pdf_pieces(files: DataFrame, pages: Sequence[int] | None) -> DataFrame:

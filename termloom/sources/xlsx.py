@@ -56,10 +56,11 @@ class Workbook:
         for cell in row:
             address, kind = cell.get("r"), cell.get("t", "n")
             index = self._column_index(address.rstrip("0123456789")) if address else index + 1
-            stored = "".join(map(self._text_of, cell)) if kind == "inlineStr" else cell.findtext(value_tag)
-            if not stored:
+            if kind == "inlineStr":
+                value = "".join(map(self._text_of, cell))
+            elif not (stored := cell.findtext(value_tag)):
                 continue
-            if kind == "s":
+            elif kind == "s":
                 value = self._strings[int(stored)]
             elif kind == "n":
                 value = float(stored)
@@ -67,9 +68,8 @@ class Workbook:
                 value = "TRUE" if stored == "1" else "FALSE"
             else:
                 value = stored
-            if value != "":
-                values += [None] * (index + 1 - len(values))
-                values[index] = value
+            values += [None] * (index + 1 - len(values))
+            values[index] = value
         return values
 
     def _column_index(self, letters: str) -> int:

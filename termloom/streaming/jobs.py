@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from termloom.operators.calendars import school_holidays
-from termloom.plans.results import result
-from termloom.plans.timetables.jobs import CELL_COLUMNS, TOTALS_COLUMNS
+from termloom.plans.results import CELL_COLUMNS, TOTALS_COLUMNS, result
 from termloom.session import materialize
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output
@@ -35,17 +34,21 @@ def _backfill(
     deliveries: int,
 ) -> Output:
     """Deal all rows of a table into deliveries, and run the query to a stop after each one arrives."""
-    output, staged = Output(spark, output_dir), f"backfill-{uuid.uuid4().hex[:8]}"
-    folder = output.folder
-    rows = read_table(spark, inputs, table).withColumn("delivery", F.pmod(F.xxhash64(*_ROW_KEYS[table]), deliveries))
-    rows.write.parquet(f"{folder.uri}/{staged}", partitionBy="delivery")
+    rows, output = read_table(spark, inputs, table), Output(spark, output_dir)
+    folder, staged = output.folder, f"backfill-{uuid.uuid4().hex[:8]}"
+    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*_ROW_KEYS[table]), deliveries))
+    dealt.write.parquet(f"{folder.uri}/{staged}", partitionBy="delivery")
+    names = [name for name in folder.names_in(staged) if name.startswith("delivery=")]
+    if not names:
+        # An empty table still makes one delivery, so that the output's tables exist.
+        names = ["delivery=0"]
+        rows.write.parquet(f"{folder.uri}/{staged}/{names[0]}")
 
     folder.make("arrivals")
     writer = query(read_stream(spark, f"{folder.uri}/arrivals", table), output=output).trigger(availableNow=True)
-    for name in folder.names_in(staged):
-        if name.startswith("delivery="):
-            folder.move(f"{staged}/{name}", f"arrivals/{staged}-{name.removeprefix('delivery=')}")
-            writer.start().awaitTermination()
+    for number, name in enumerate(names):
+        folder.move(f"{staged}/{name}", f"arrivals/{staged}-{number}")
+        writer.start().awaitTermination()
     return output
 
 
