@@ -86,7 +86,7 @@ def unusual_values(current: DataFrame) -> DataFrame:
     findings["venue"] = F.coalesce(
         stray("venue", "spelling", "room usually spelt differently"), stray("venue", "detour", "room named only here")
     )
-    return bookings.select(*ROW, "school_id", F.inline(F.array_compact(F.array(*findings.values()))))
+    return bookings.select(*ROW, "school_id", F.inline(F.array(*findings.values()))).dropna(subset="field")
 
 
 def _finding(field: str, usual: Column, score: Column, reason: str) -> Column:

@@ -30,11 +30,6 @@ def _last_rows(raw: DataFrame, name: str) -> DataFrame:
     return raw.groupBy("export_id").agg(F.max("row_no").alias(name))
 
 
-def drop_trailers(raw: DataFrame) -> DataFrame:
-    """Drop each export's last row, which is meant to be a footer, whatever it holds."""
-    return raw.join(_last_rows(raw, "row_no"), ROW, "left_anti")
-
-
 def with_measures(bookings: DataFrame) -> DataFrame:
     """Add session and hours to rows with start_min and end_min, and turn students into a number."""
     start, end = F.col("start_min"), F.col("end_min")
@@ -63,18 +58,19 @@ def typed_bookings(raw: DataFrame) -> DataFrame:
 
 
 def valid_bookings(raw: DataFrame) -> DataFrame:
-    """The typed bookings of complete exports, so without their trailers."""
-    return typed_bookings(drop_trailers(raw))
+    """The typed bookings without each export's last row, which is meant to be a footer, whatever it holds.
+
+    Real footers have no date and drop out anyway, so only the few dated trailers take part in the join. They
+    are stored first: knowing their true size, Spark can broadcast them and need not shuffle the bookings.
+    """
+    is_dated = F.max_by(F.col("class_date").isNotNull(), "row_no").alias("is_dated")
+    trailers = raw.groupBy("export_id").agg(is_dated, F.max("row_no").alias("row_no")).where("is_dated")
+    return typed_bookings(raw.join(materialize(trailers.select(*ROW)), ROW, "left_anti"))
 
 
 def valid_bookings_of(raw: DataFrame, exports: DataFrame) -> DataFrame:
     """The valid bookings of the given exports, with any further columns of theirs. Bookings are joined once."""
-    extents = _last_rows(raw, "last_row_no")
-    # The planner takes the result of an inner join to be huge, and would then move the bookings instead.
-    if exports.columns == ["export_id"]:
-        extents = extents.join(exports, "export_id", "left_semi")
-    else:
-        extents = materialize(extents.join(exports, "export_id"))
+    extents = materialize(_last_rows(raw, "last_row_no").join(exports, "export_id"))
     rows = lookup_join(raw, extents, ["export_id"])
     return typed_bookings(rows.where(F.col("row_no") < F.col("last_row_no")).drop("last_row_no"))
 
@@ -109,7 +105,7 @@ def by_target(bookings: DataFrame, targets: Iterable[str]) -> DataFrame:
 
 def rejected_bookings(raw: DataFrame) -> DataFrame:
     """The raw rows that ``valid_bookings`` leaves out, with the reason: trailer, no_date or bad_time."""
-    trailers = _last_rows(raw, "row_no").withColumn("is_trailer", F.lit(True))
+    trailers = materialize(_last_rows(raw, "row_no")).withColumn("is_trailer", F.lit(True))
     reason = (
         F.when(F.col("is_trailer"), "trailer")
         .when(F.col("class_date").isNull(), "no_date")

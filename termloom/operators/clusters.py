@@ -22,8 +22,8 @@ def member_id(target: str) -> Column:
 
 
 def member_ids() -> Column:
-    """The array of a booking's members."""
-    return F.array_compact(F.array(*map(member_id, EXCLUSIVE_HEADINGS)))
+    """The array of a booking's three member ids."""
+    return F.array(*map(member_id, EXCLUSIVE_HEADINGS))
 
 
 def member_name(member: Column) -> Column:
@@ -34,10 +34,10 @@ def member_name(member: Column) -> Column:
 def independent_clusters(bookings: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """One row per member, with the lowest member and the size of the cluster that bookings link it to."""
     links = (
-        bookings.select(*SCHOOL, "staff", "venue", "gp")
+        bookings.select(*SCHOOL, member_ids().alias("members"))
+        .select(*SCHOOL, F.array_min("members").alias("one"), F.explode("members").alias("other"))
+        .dropna(subset="other")
         .distinct()
-        .select(*SCHOOL, member_ids().alias("members"))
-        .select(*SCHOOL, F.get("members", 0).alias("one"), F.explode("members").alias("other"))
     )
     members = connected_components(links, piece_rows)
     clusters = members.groupBy(*SCHOOL, "component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.operators.availability import availability_of
+from termloom.operators.bookings import ROW, fill_blanks
 from termloom.operators.calendars import is_closed, with_calendar
 from termloom.operators.cells import CELL, CELL_VALUES, RESOURCE, SLOT
 from termloom.operators.saved_sheets import classified_cells
@@ -24,7 +24,8 @@ LANE_ROWS = 100_000
 
 def leave_marks(sheets: DataFrame) -> DataFrame:
     """The distinct staff cells that any saved sheet marks as leave."""
-    marked = classified_cells(sheets).where((F.col("sheet_name") == "Staff") & (F.col("status") == "leave"))
+    relevant = sheets.where((F.col("row_no") == 1) | F.array_contains("cells", LEAVE_MARK))
+    marked = classified_cells(relevant).where((F.col("sheet_name") == "Staff") & (F.col("status") == "leave"))
     return marked.withColumnRenamed("sheet_name", "target").select(*CELL).distinct()
 
 
@@ -57,46 +58,49 @@ def cells_with_leave(cells: DataFrame, applied: DataFrame) -> DataFrame:
     return kept.unionByName(leave, allowMissingColumns=True)
 
 
-def vacancies_of(applied: DataFrame) -> DataFrame:
-    """The classes whose teacher is on leave. The marks must have been matched with cells that carry subject."""
-    return applied.where("was_booked").select(
-        "school_id", F.col("resource").alias("staff"), *SLOT, "slot", F.coalesce("subject", F.lit("")).alias("subject")
-    )
-
-
-def cover_offers(
-    applied: DataFrame, bookings: DataFrame, holidays: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """One row per need and ``candidate``: a teacher of the subject who is free and not on leave in the slot.
+def vacancies_and_offers(
+    marks: DataFrame, bookings: DataFrame, holidays: DataFrame, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """The classes whose teacher is on leave, and for each need its candidates with their ``days_taught``.
 
-    Vacancies are never paired with teachers. A teacher meets the set of slots in which their subject needs
-    cover, so the rows grow with the teachers and the calendar alone. The absent teacher is never free.
+    A candidate teaches the subject, and is free and not on leave in the slot; the absent teacher is never free.
+    Vacancies are not paired with teachers. A teacher meets the set of slots in which their subject needs cover,
+    so the offers grow with the teachers and the calendar alone.
     """
     teacher, taught = ["school_id", "staff"], ["school_id", "subject"]
-    wanted = (
-        vacancies_of(applied)
-        .where(F.col("subject") != "")
-        .groupBy(*taught)
-        .agg(F.collect_set("slot").alias("wanted_slots"))
+    absences = materialize(
+        with_calendar(marks.where(F.col("session").isin(*SESSIONS)), holidays, settings)
+        .where(~is_closed(F.col("class_date")))
+        .select("school_id", F.col("resource").alias("staff"), *SLOT, shown_slot(settings).alias("slot"))
+        .dropna(subset="slot")
+    )
+    affected = lookup_join(bookings, absences.select("school_id").distinct(), ["school_id"], "left_semi")
+    lessons = materialize(fill_blanks(affected.dropna(subset="staff")).select(*ROW, *teacher, "subject", *SLOT))
+    vacancies = materialize(
+        lookup_join(lessons, absences, [*teacher, *SLOT])
+        .groupBy(*teacher, *SLOT, "slot")
+        .agg(F.max_by("subject", F.struct(*ROW)).alias("subject"))
+    )
+
+    wanted = vacancies.where(F.col("subject") != "").groupBy(*taught).agg(F.collect_set("slot").alias("wanted_slots"))
+    taken = (
+        lessons.select(*teacher, shown_slot(settings).alias("slot"))
+        .union(absences.select(*teacher, "slot"))
+        .groupBy(*teacher)
+        .agg(F.collect_set("slot").alias("taken_slots"))
     )
-    named = bookings.where(~F.col("staff").isin("", UNASSIGNED_STAFF))
-    named = lookup_join(named, wanted.select("school_id").distinct(), ["school_id"], "left_semi")
-    named = materialize(named.select(*teacher, "subject", *SLOT).distinct())
-
-    experience = named.groupBy(*taught, "staff").agg(F.size(F.collect_set("class_date")).alias("days_taught"))
-    free = availability_of(named, ["Staff"], holidays, settings)
-    away = applied.groupBy(*RESOURCE).agg(F.collect_set("slot").alias("leave_slots"))
-    present = free.join(away, RESOURCE, "left").select(
-        "school_id",
-        F.col("resource").alias("staff"),
-        F.array_except("free_slots", F.coalesce("leave_slots", F.array())).alias("free_slots"),
+    experience = (
+        lessons.where(~F.col("staff").isin("", UNASSIGNED_STAFF))
+        .groupBy(*taught, "staff")
+        .agg(F.size(F.collect_set("class_date")).alias("days_taught"))
     )
-    return lookup_join(lookup_join(experience, wanted, taught), present, teacher).select(
+    offers = lookup_join(lookup_join(experience, wanted, taught), taken, teacher).select(
         *taught,
-        F.explode(F.array_intersect("wanted_slots", "free_slots")).alias("slot"),
+        F.explode(F.array_except("wanted_slots", "taken_slots")).alias("slot"),
         F.col("staff").alias("candidate"),
         "days_taught",
     )
+    return vacancies, offers
 
 
 def best_candidates(vacancies: DataFrame, offers: DataFrame, top: int) -> DataFrame:

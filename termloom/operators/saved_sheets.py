@@ -9,6 +9,7 @@ from termloom.functions.dates import parse_date_label
 from termloom.functions.labels import cell_status, is_statistic_header, parse_statistic_header
 from termloom.functions.text import plain_decimal
 from termloom.operators.skew import lookup_join
+from termloom.session import materialize
 from termloom.settings import CALENDAR_HEADERS
 
 
@@ -16,7 +17,7 @@ def _unpivot(rows: DataFrame, sheets: DataFrame, is_wanted: Callable[[Column], C
     """Repeat each row for every column past the calendar whose header is wanted, with its ``cell_text``."""
     numbered = F.transform("cells", lambda text, index: F.struct((index + 1).alias("col_no"), text.alias("header")))
     wanted = F.filter(numbered, lambda column: (column.col_no > len(CALENDAR_HEADERS)) & is_wanted(column.header))
-    headers = sheets.where(F.col("row_no") == 1).select("sheet_id", wanted.alias("columns"))
+    headers = materialize(sheets.where(F.col("row_no") == 1).select("sheet_id", wanted.alias("columns")))
     return (
         lookup_join(rows, headers, ["sheet_id"])
         .select("*", F.inline("columns"))

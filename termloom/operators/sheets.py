@@ -128,21 +128,16 @@ def sheet_view(sheets: DataFrame, school_id: int, target: str, panel_no: int = 1
     return panel.where(F.col("row_no") > 1).orderBy("row_no").select(columns).toDF(*header.cells)
 
 
-def summarise_saved_sheets(rows: DataFrame) -> DataFrame:
+def summarise_saved_sheets(cells: DataFrame) -> DataFrame:
     """The extent of each sheet in ``sinks.workbooks.read_workbooks``, its filled cells and its header totals."""
-    text, number, is_header = F.col("cell.texts"), F.col("cell.numbers"), F.col("row_no") == 1
+    is_header, is_closed_cell = F.col("row_no") == 1, F.col("text").eqNullSafe(CLOSED_MARK)
     in_grid = ~is_header & (F.col("index") >= len(CALENDAR_HEADERS))
-    return (
-        rows.select("*", F.posexplode(F.arrays_zip("texts", "numbers")).alias("index", "cell"))
-        .where(text.isNotNull() | number.isNotNull())
-        .groupBy("file_name", "sheet_name")
-        .agg(
-            F.max("row_no").alias("n_rows"),
-            (F.max("index") + 1).alias("n_columns"),
-            F.count_if(in_grid & (text == CLOSED_MARK)).alias("n_holiday_cells"),
-            F.count_if(in_grid & ~text.eqNullSafe(CLOSED_MARK)).alias("n_booking_cells"),
-            F.zeroifnull(F.sum(F.when(is_header, number.cast("bigint")))).alias("header_sum"),
-        )
+    return cells.groupBy("file_name", "sheet_name").agg(
+        F.max("row_no").alias("n_rows"),
+        (F.max("index") + 1).alias("n_columns"),
+        F.count_if(in_grid & is_closed_cell).alias("n_holiday_cells"),
+        F.count_if(in_grid & ~is_closed_cell).alias("n_booking_cells"),
+        F.zeroifnull(F.sum(F.when(is_header, F.col("number").cast("bigint")))).alias("header_sum"),
     )
 
 

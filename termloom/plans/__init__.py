@@ -1,7 +1,7 @@
 """The batch jobs. Each is a function of (spark, inputs) that reads tables, applies operators and returns rows.
 
 ``inputs`` is a folder of Parquet tables, or a mapping from table names to paths. A job that publishes output
-also takes ``output_dir`` and writes when it is called. All other jobs only return a DataFrame.
+also takes ``output_dir``. Calling a job runs it up to its last stored step; the rest is the returned DataFrame.
 
 The ``.sql`` files beside the jobs state the same results in plain DuckDB SQL; see ``definitions``.
 """

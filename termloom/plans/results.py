@@ -1,7 +1,6 @@
 """The last step of every job, and the result columns that several jobs share."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BY_TARGET = ["target"]
@@ -24,4 +23,4 @@ def result(rows: DataFrame, columns: str) -> DataFrame:
 
     Hours are exact decimals inside the jobs, and become doubles only here.
     """
-    return rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(columns)])
+    return rows.to(StructType.fromDDL(columns))

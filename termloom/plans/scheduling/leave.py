@@ -15,10 +15,6 @@ from termloom.sinks.output import Output
 from termloom.sources.tables import Inputs, read_table
 
 
-def _staff_cells(raw: DataFrame, settings: Settings, values: list[str]) -> DataFrame:
-    return materialize(cells_of(raw, settings.only("Staff"), values).select(*CELL, *values))
-
-
 def leave_overlay(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -28,7 +24,7 @@ def leave_overlay(
     """
     raw, holidays = read_bookings_and_holidays(spark, inputs, settings)
     marks = leave.leave_marks(read_table(spark, inputs, "saved_sheets"))
-    cells = _staff_cells(raw, settings, CELL_VALUES)
+    cells = materialize(cells_of(raw, settings.only("Staff")).select(*CELL, *CELL_VALUES))
     matched = materialize(leave.match_marks(marks, cells, holidays, settings))
     applied = matched.where(F.col("problem").isNull())
     timetable = unfold(schedules_of(leave.cells_with_leave(cells, applied), holidays, settings))
@@ -47,9 +43,7 @@ def leave_overlay(
 def _vacancies_and_offers(spark: SparkSession, inputs: Inputs, settings: Settings) -> tuple[DataFrame, DataFrame]:
     raw, holidays = read_bookings_and_holidays(spark, inputs, settings)
     marks = leave.leave_marks(read_table(spark, inputs, "saved_sheets"))
-    matched = leave.match_marks(marks, _staff_cells(raw, settings, ["subject"]), holidays, settings)
-    applied = materialize(matched.where(F.col("problem").isNull()))
-    return leave.vacancies_of(applied), leave.cover_offers(applied, valid_bookings(raw), holidays, settings)
+    return leave.vacancies_and_offers(marks, valid_bookings(raw), holidays, settings)
 
 
 def cover_candidates(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS, top: int = 3) -> DataFrame:

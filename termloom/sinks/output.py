@@ -148,7 +148,7 @@ class Release:
     def _scan(self, name: str, *folders: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(self.tables[name]["schema"]))
         paths = [f"{self._folder.uri}/{folder}" for folder in folders]
-        return self._spark.read.schema(schema).parquet(*paths).select(schema.names)
+        return self._spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
     def _save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         rows.write.parquet(f"{self._folder.uri}/{self.name}/{name}", partitionBy=list(partition_by) or None)

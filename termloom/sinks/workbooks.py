@@ -31,6 +31,7 @@ _CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.{}+
 
 # Characters that XML cannot carry are written as _xHHHH_, and so is the start of text that looks like that.
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_HARMLESS_BYTES = bytes(byte for byte in [*b"\t\n", *range(0x20, 0x100)] if byte not in b"_\xef")
 
 
 def write_workbooks(
@@ -40,11 +41,9 @@ def write_workbooks(
 
     A target's first panel is the sheet ``Staff``, and the next ones are ``Staff 2``, ``Staff 3`` and so on.
     """
-    rows = sheets.select(
-        *PANEL, F.size("cells").alias("n_columns"), columns_per_resource().alias("step"), _row_xml().alias("xml")
-    )
+    layout = F.size("cells").alias("n_columns"), columns_per_resource().alias("step")
     compressed = map_records(
-        rows,
+        sheets.select(*PANEL, *layout, _row_xml().cast("binary").alias("xml")),
         partial(_compress_sheets, style),
         "school_id bigint, target string, panel_no int, crc bigint, size bigint, deflated binary",
         batch_rows=16,
@@ -57,25 +56,23 @@ def write_workbooks(
 
 
 def read_workbooks(saved_sheets: DataFrame, folder: str) -> DataFrame:
-    """Read the sheets that ``write_workbooks`` listed, as (file_name, sheet_name, row_no, texts, numbers).
-
-    Both arrays run from the first column to the row's last value; a value is in one or the other.
-    """
+    """The filled cells of the sheets that ``write_workbooks`` listed, each with a ``text`` or a ``number``."""
 
     def read(sheets: Iterator[Any]) -> Iterator[tuple]:
         for sheet in sheets:
             with open_file(f"{folder}/{sheet.file_name}") as file:
-                for row_no, values in Workbook(file).rows(sheet.sheet_name):
-                    texts = [None if isinstance(value, float) else value for value in values]
-                    numbers = [value if isinstance(value, float) else None for value in values]
-                    yield sheet.file_name, sheet.sheet_name, row_no, texts, numbers
+                for row_no, filled in Workbook(file).rows(sheet.sheet_name):
+                    texts = [None if isinstance(value, float) else value for value in filled.values()]
+                    numbers = [value if isinstance(value, float) else None for value in filled.values()]
+                    yield sheet.file_name, sheet.sheet_name, row_no, list(filled), texts, numbers
 
-    return map_records(
+    rows = map_records(
         saved_sheets,
         read,
-        "file_name string, sheet_name string, row_no int, texts array<string>, numbers array<double>",
+        "file_name string, sheet_name string, row_no int, index array<int>, text array<string>, number array<double>",
         batch_rows=500,
     )
+    return rows.select("file_name", "sheet_name", "row_no", F.inline(F.arrays_zip("index", "text", "number")))
 
 
 def _row_xml() -> Column:
@@ -119,12 +116,18 @@ def _row_xml() -> Column:
     return F.concat(F.lit('<row r="'), row_no, opening, cells, F.lit("</row>"))
 
 
+def _escaped(xml: bytes) -> bytes:
+    """Hardly any row has a byte that could start something to escape, and looking for one is cheap."""
+    if not xml.translate(None, _HARMLESS_BYTES):
+        return xml
+    return _NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", xml.decode()).encode()
+
+
 def _compress_sheets(style: WorkbookStyle, rows: Iterator[Any]) -> Iterator[tuple]:
     for (*panel, n_columns, step), own_rows in groupby(rows, lambda row: row[:-1]):
         opening = f'<worksheet xmlns="{SPREADSHEET_NAMESPACE}">{style.sheet_layout(n_columns, step)}<sheetData>'
-        body = (_NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", row.xml) for row in own_rows)
         compressor, crc, size, deflated = zlib.compressobj(level=2, wbits=-zlib.MAX_WBITS), 0, 0, bytearray()
-        for chunk in map(str.encode, chain([opening], body, ["</sheetData></worksheet>"])):
+        for chunk in chain([opening.encode()], (_escaped(row.xml) for row in own_rows), [b"</sheetData></worksheet>"]):
             crc, size = zlib.crc32(chunk, crc), size + len(chunk)
             deflated += compressor.compress(chunk)
         yield *panel, crc, size, bytes(deflated + compressor.flush())

@@ -73,7 +73,7 @@ def first_sheet_rows(workbooks: DataFrame) -> DataFrame:
 
 
 def _decode_workbooks(uploads: Iterator[Any]) -> Iterator[tuple]:
-    def text(value: xlsx.Value) -> str | None:
+    def text(value: xlsx.Value | None) -> str | None:
         return np.format_float_positional(value, trim="-") if isinstance(value, float) else value or None
 
     for *upload, file_bytes in uploads:
@@ -81,7 +81,8 @@ def _decode_workbooks(uploads: Iterator[Any]) -> Iterator[tuple]:
         rows = {1: ([], [])}
         try:
             book = xlsx.Workbook(io.BytesIO(file_bytes))
-            for row_no, values in book.rows(book.sheet_names[0]):
+            for row_no, filled in book.rows(book.sheet_names[0]):
+                values = list(map(filled.get, range(max(filled) + 1)))
                 if any(texts := list(map(text, values))):
                     rows[row_no] = texts, [isinstance(value, float) for value in values]
         except xlsx.UNREADABLE as error:

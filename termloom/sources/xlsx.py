@@ -13,8 +13,12 @@ UNREADABLE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError
 )
 
-Value = str | float | None
+Value = str | float
 
+# The most rows that a sheet can hold.
+MAX_ROWS = 1_048_576
+
+_CHUNK_BYTES = 16_384
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
@@ -39,37 +43,47 @@ class Workbook:
         self.sheet_names = list(self._sheet_parts)
         self.is_1904 = any(flags.get("date1904") in ("1", "true") for flags in book.iterfind("{*}workbookPr"))
 
-    def rows(self, sheet_name: str) -> Iterator[tuple[int, list[Value]]]:
-        """The number and the values, from column A on, of each row that holds a value."""
-        row_tag, row_no = f"{self._namespace}row", 0
-        with self._archive.open(self._sheet_parts[sheet_name]) as sheet:
-            for _, element in ElementTree.iterparse(sheet):
-                if element.tag == row_tag:
-                    row_no = int(element.get("r", row_no + 1))
-                    if values := self._values_of(element):
-                        yield row_no, values
-                    element.clear()
-
-    def _values_of(self, row: ElementTree.Element) -> list[Value]:
-        values: list[Value] = []
-        index, value_tag = -1, f"{self._namespace}v"
+    def rows(self, sheet_name: str) -> Iterator[tuple[int, dict[int, Value]]]:
+        """The number of each row that holds a value, and its values by zero-based column."""
+        row_no = 0
+        for row in self._row_elements(self._sheet_parts[sheet_name]):
+            row_no = int(row.get("r", row_no + 1))
+            if not 1 <= row_no <= MAX_ROWS:
+                raise ValueError(f"no such row: {row_no}")
+            if values := self._values_of(row):
+                yield row_no, values
+
+    def _row_elements(self, part: str) -> Iterator[ElementTree.Element]:
+        """Parse a sheet chunk by chunk, taking the finished rows out of the tree as it grows."""
+        builder = ElementTree.TreeBuilder()
+        holder, parser = builder.start("holder", {}), ElementTree.XMLParser(target=builder)
+        sheet_data = f"*/{self._namespace}sheetData"
+        with self._archive.open(part) as sheet:
+            while chunk := sheet.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for rows in holder.findall(sheet_data):
+                    yield from rows[:-1]
+                    del rows[:-1]
+        parser.close()
+        yield from holder.findall(f"{sheet_data}/*")
+
+    def _values_of(self, row: ElementTree.Element) -> dict[int, Value]:
+        values: dict[int, Value] = {}
+        index, value_tag, inline_tag = -1, f"{self._namespace}v", f"{self._namespace}is"
         for cell in row:
-            address, kind = cell.get("r"), cell.get("t", "n")
+            address, kind, stored = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
             index = self._column_index(address.rstrip("0123456789")) if address else index + 1
-            if kind == "inlineStr":
-                value = "".join(map(self._text_of, cell))
-            elif not (stored := cell.findtext(value_tag)):
-                continue
+            if not stored:
+                if (inline := cell.find(inline_tag)) is not None:
+                    values[index] = self._text_of(inline)
             elif kind == "s":
-                value = self._strings[int(stored)]
+                values[index] = self._strings[int(stored)]
             elif kind == "n":
-                value = float(stored)
+                values[index] = float(stored)
             elif kind == "b":
-                value = "TRUE" if stored == "1" else "FALSE"
+                values[index] = "TRUE" if stored == "1" else "FALSE"
             else:
-                value = stored
-            values += [None] * (index + 1 - len(values))
-            values[index] = value
+                values[index] = stored
         return values
 
     def _column_index(self, letters: str) -> int:

@@ -3,7 +3,6 @@
 import csv
 import zipfile
 from datetime import date
-from itertools import zip_longest
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -84,9 +83,11 @@ def test_every_text_survives_the_workbook(spark, awkward, tmp_path):
 
     for row in sheets.collect():
         values = saved[row.school_id, f"{row.target} {row.panel_no}".removesuffix(" 1")].pop(row.row_no)
-        for text, value in zip_longest(row.cells, values):
-            is_number = isinstance(value, float)
-            assert value == (float(text.rpartition(":")[2].rstrip(")")) if is_number else text)
+        assert values == {
+            index: float(text.rpartition(":")[2].rstrip(")")) if isinstance(values.get(index), float) else text
+            for index, text in enumerate(row.cells)
+            if text is not None
+        }
     assert len(saved) > 8 and not any(saved.values())
 
 
@@ -131,7 +132,7 @@ def test_the_command_line_goes_from_a_workbook_and_a_pdf_to_a_timetable_workbook
 
     (saved,) = published_folder(spark, output_dir, "workbooks").iterdir()
     with open(saved, "rb") as file:
-        rows = dict(Workbook(file).rows("Venue"))
+        rows = {row_no: list(values.values()) for row_no, values in Workbook(file).rows("Venue")}
     assert len(rows) == 11
     assert rows[1] == ["Date", "Session", "Week", "Day", "R1", 3, 40]
     assert rows[6] == ["03-Sep-2023", "AM", 1, "Sun"]
