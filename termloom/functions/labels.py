@@ -36,6 +36,11 @@ def label(label_format: str) -> Column:
     return F.concat(*[_printed(part) if position % 2 else F.lit(part) for position, part in enumerate(parts)])
 
 
+def label_by_target(label_formats: Mapping[str, str]) -> Column:
+    """A typed booking's label in the format of the row's ``target``."""
+    return per_target({target: label(label_format) for target, label_format in label_formats.items()})
+
+
 def printf_pattern(label_format: Column) -> Column:
     """Prepare a column of label formats for ``label_from_pattern``. Do this once per format, not per booking."""
     pattern = F.replace(F.coalesce(label_format, F.lit("")), F.lit("%"), F.lit("%%"))

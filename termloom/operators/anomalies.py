@@ -17,6 +17,7 @@ from termloom.operators.skew import lookup_join
 from termloom.session import materialize
 
 SERIES = ["school_id", "subject", "task", "gp"]
+_SCHOOL, _KIND_OF_CLASS, _CLASS = ("school_id",), ("school_id", "task"), (*SERIES, "minutes")
 
 # A context with fewer bookings than this has no usual pattern.
 MIN_BOOKINGS = 6
@@ -44,10 +45,10 @@ class Range(NamedTuple):
 
 
 RANGES = (
-    Range("class_date", (), 0.05, 0.5, 120, "date far outside the school's terms"),
-    Range("start_min", (), 0.02, 0.0, 120, "start far outside the school's teaching hours"),
-    Range("minutes", ("task",), 0.05, 1.0, 60, "length unusual for this kind of class"),
-    Range("students", ("subject", "task", "gp", "minutes"), 0.25, 6.0, 15, "size unusual for this class"),
+    Range("class_date", _SCHOOL, 0.05, 0.5, 120, "date far outside the school's terms"),
+    Range("start_min", _SCHOOL, 0.02, 0.0, 120, "start far outside the school's teaching hours"),
+    Range("minutes", _KIND_OF_CLASS, 0.05, 1.0, 60, "length unusual for this kind of class"),
+    Range("students", _CLASS, 0.25, 6.0, 15, "size unusual for this class"),
 )
 
 
@@ -66,23 +67,26 @@ def unusual_values(current: DataFrame) -> DataFrame:
     detours = lookup_join(_strays(uses, SERIES, "venue"), named_once, ["school_id", "venue"], "left_semi")
 
     # Each habit is a small table; the bookings meet them all in one pass.
-    habits = [(f"{check.field}_range", ["school_id", *check.context], _ranges(bookings, check)) for check in RANGES] + [
-        ("weekday", ["school_id", "day_name", "week_day"], _strays(weekdays, ["school_id", "day_name"], "week_day")),
-        ("spelling", ["school_id", "venue"], _strays(spellings, ["school_id", "name_key"], "venue")),
-        ("detour", [*SERIES, "venue"], detours),
-    ]
-    for name, key, habit in habits:
-        bookings = lookup_join(bookings, habit.select(*key, F.col("habit").alias(name)), key, "left")
-
-    def stray(field: str, habit: str, reason: str) -> Column:
-        return _finding(field, F.col(habit).usual, F.col(habit).score, reason)
+    strays = {
+        "weekday": (["school_id", "day_name", "week_day"], _strays(weekdays, ["school_id", "day_name"], "week_day")),
+        "spelling": (["school_id", "venue"], _strays(spellings, ["school_id", "name_key"], "venue")),
+        "detour": ([*SERIES, "venue"], detours),
+    }
+    habits = [(key, found.select(*key, F.col("stray").alias(name))) for name, (key, found) in strays.items()]
+    habits += [(context, _ranges(bookings, context)) for context in dict.fromkeys(check.context for check in RANGES)]
+    for key, habit in habits:
+        bookings = lookup_join(bookings, habit, key, "left")
+
+    def stray(field: str, name: str, reason: str) -> Column:
+        return _finding(field, F.col(name).usual, F.col(name).score, reason)
 
-    backwards = F.when(F.col("minutes") <= 0, IMPOSSIBLE_SCORE)
     findings = {check.field: _out_of_range(check) for check in RANGES}
-    findings["minutes"] = F.coalesce(
-        _finding("minutes", F.col("minutes_range")[1], backwards, "does not end after it starts"), findings["minutes"]
-    )
-    findings["week_day"] = stray("week_day", "weekday", "weekday and date disagree")
+    # A start or a length that a class keeps week after week is meant, however rare it is in the school.
+    findings["start_min"] = F.when(~F.col("regular_start").eqNullSafe(F.col("start_min")), findings["start_min"])
+    backwards = _finding("minutes", F.col("minutes_range")[1], F.lit(IMPOSSIBLE_SCORE), "does not end after it starts")
+    is_irregular = F.col("regular_start").isNull()
+    findings["minutes"] = F.when(F.col("minutes") <= 0, backwards).when(is_irregular, findings["minutes"])
+    findings["week_day"] = stray("week_day", "weekday", "not what the school usually types for this day of the week")
     findings["venue"] = F.coalesce(
         stray("venue", "spelling", "room usually spelt differently"), stray("venue", "detour", "room named only here")
     )
@@ -105,11 +109,20 @@ def _finding(field: str, usual: Column, score: Column, reason: str) -> Column:
     return F.when(score >= 1, finding)
 
 
-def _ranges(bookings: DataFrame, check: Range) -> DataFrame:
-    """For each context, the ``habit`` [low, median, high] of a field."""
-    quantiles = F.percentile_approx(check.field, [check.tail, 0.5, 1 - check.tail])
-    habit = F.when(F.count(check.field) >= MIN_BOOKINGS, quantiles)
-    return bookings.groupBy("school_id", *check.context).agg(habit.alias("habit"))
+def _ranges(bookings: DataFrame, context: tuple[str, ...]) -> DataFrame:
+    """For each context, ``FIELD_range`` as [low, median, high] of the fields that are checked in it."""
+
+    def if_known(field: str, habit: Column) -> Column:
+        return F.when(F.count(field) >= MIN_BOOKINGS, habit)
+
+    habits = [
+        if_known(field, F.percentile_approx(field, [tail, 0.5, 1 - tail])).alias(f"{field}_range")
+        for field, own_context, tail, *_ in RANGES
+        if own_context == context
+    ]
+    if context == _CLASS:
+        habits.append(if_known("start_min", F.mode("start_min", deterministic=True)).alias("regular_start"))
+    return bookings.groupBy(*context).agg(*habits)
 
 
 def _out_of_range(check: Range) -> Column:
@@ -123,10 +136,10 @@ def _out_of_range(check: Range) -> Column:
 
 
 def _strays(counts: DataFrame, context: list[str], field: str) -> DataFrame:
-    """The counted values that are far rarer than the commonest of their context, with a ``habit`` (usual, score)."""
+    """The counted values that are far rarer than the commonest of their context, with ``stray`` (usual, score)."""
     commonest = counts.groupBy(*context).agg(
         F.max_by(field, F.struct("count", field)).alias("usual"), F.max("count").alias("n_usual")
     )
     score = F.col("n_usual") / F.col("count") / STRAY_RATIO
     strays = lookup_join(counts, commonest, context).where(score >= 1)
-    return strays.withColumn("habit", F.struct("usual", score.alias("score")))
+    return strays.withColumn("stray", F.struct("usual", score.alias("score")))

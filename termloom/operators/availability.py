@@ -6,7 +6,6 @@ array of slot numbers, which the calendar bounds.
 
 from collections.abc import Iterable
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from termloom.settings import DEFAULTS, SESSIONS, SLOTS_PER_WEEK, Settings
 def _open_slots(settings: Settings) -> Column:
     """The slots that are neither a weekend nor among the row's ``holidays``, in order."""
     first_day = F.lit(settings.first_day)
-    working = F.lit(np.array(settings.working_slots(), dtype="int32"))
+    working = F.expr(f"array({', '.join(map(str, settings.working_slots()))})").cast("array<int>")
     on_holidays = [
         F.transform("holidays", lambda day: slot_number(day, F.lit(session), first_day)) for session in SESSIONS
     ]

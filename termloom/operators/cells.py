@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.labels import label, per_target
+from termloom.functions.labels import label_by_target
 from termloom.operators.bookings import ROW, by_target, valid_bookings, valid_bookings_of
 from termloom.operators.skew import lookup_join, number_rows
 from termloom.session import materialize
@@ -33,7 +33,7 @@ def labelled_bookings(bookings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     """Fan typed bookings out to the targets, each row with the values that its cell would show."""
     return by_target(bookings, settings.targets).withColumns(
         {
-            "detail": per_target({target: label(text) for target, text in settings.targets.items()}),
+            "detail": label_by_target(settings.targets),
             "students": venue_students(F.lit(settings.count_students)),
         }
     )

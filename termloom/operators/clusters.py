@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.pieces import PIECE_ROWS, piece_counts, solve_pieces, with_piece
+from termloom.operators.pieces import PIECE_ROWS, oversized_scopes, solve_pieces, with_piece
 from termloom.operators.skew import lookup_join
 from termloom.session import materialize
 from termloom.settings import EXCLUSIVE_HEADINGS, HEADING_COLUMNS, PLACEHOLDER_NAMES
@@ -62,7 +62,7 @@ def connected_components(links: DataFrame, piece_rows: int = PIECE_ROWS) -> Data
     links, steps = materialize(links), []
     for pass_no in count():
         seed = F.lit(pass_no)
-        ranked = with_piece(links, piece_counts(links, SCHOOL, piece_rows), SCHOOL, "one", "other").withColumns(
+        ranked = with_piece(links, oversized_scopes(links, SCHOOL, piece_rows), SCHOOL, "one", "other").withColumns(
             {"one_rank": F.xxhash64("one", seed), "other_rank": F.xxhash64("other", seed)}
         )
         roots = materialize(solve_pieces(ranked, SCHOOL, _find_roots, "node string, root string"))

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.pieces import PIECE_ROWS, piece_counts, settle, solve_pieces, with_piece
+from termloom.operators.pieces import PIECE_ROWS, oversized_scopes, settle, solve_pieces
 from termloom.operators.skew import lookup_join, number_rows
 from termloom.session import materialize
 
@@ -121,8 +121,8 @@ def _first_fit(memberships: DataFrame, piece_rows: int) -> DataFrame:
             rows = rows.unionByName(taken, allowMissingColumns=True)
         return solve_pieces(rows, SCHOOL, _fit_piece, "subject string, period_no int")
 
-    claims = materialize(with_piece(claims, piece_counts(claims, SCHOOL, piece_rows), SCHOOL, "subject"))
-    return reduce(DataFrame.unionByName, fixed, settle(claims, SCHOOL, "subject", "gp", decide))
+    fitted = settle(claims, oversized_scopes(claims, SCHOOL, piece_rows), SCHOOL, "subject", "gp", decide)
+    return reduce(DataFrame.unionByName, fixed, fitted)
 
 
 def _taken_periods(memberships: DataFrame, periods: DataFrame, cohorts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.batches import map_records
@@ -17,17 +17,19 @@ from termloom.operators.skew import lookup_join
 from termloom.session import materialize
 
 # About how many rows a piece holds.
-PIECE_ROWS = 200_000
+PIECE_ROWS = 100_000
 
 
-def piece_counts(rows: DataFrame, scope: Sequence[str], piece_rows: int) -> DataFrame:
-    """For each scope, the ``n_pieces`` that its rows need."""
-    return rows.groupBy(*scope).agg(F.ceil(F.count("*") / piece_rows).alias("n_pieces"))
+def oversized_scopes(rows: DataFrame, scope: Sequence[str], piece_rows: int) -> DataFrame:
+    """The scopes whose rows do not fit in one piece, with the ``n_pieces`` that they need."""
+    counts = rows.groupBy(*scope).agg(F.ceil(F.count("*") / piece_rows).alias("n_pieces"))
+    return materialize(counts.where(F.col("n_pieces") > 1))
 
 
-def with_piece(rows: DataFrame, counts: DataFrame, scope: Sequence[str], *by: str | Column) -> DataFrame:
+def with_piece(rows: DataFrame, oversized: DataFrame, scope: Sequence[str], *by: str) -> DataFrame:
     """Deal each scope's rows into pieces numbered from 0. Rows that agree in ``by`` stay together."""
-    return lookup_join(rows, counts, scope).withColumn("piece", F.pmod(F.xxhash64(*by), "n_pieces")).drop("n_pieces")
+    piece = F.zeroifnull(F.pmod(F.xxhash64(*by), "n_pieces"))
+    return lookup_join(rows, oversized, scope, "left").withColumn("piece", piece).drop("n_pieces")
 
 
 def solve_pieces(
@@ -53,6 +55,7 @@ def solve_pieces(
 
 def settle(
     claims: DataFrame,
+    oversized: DataFrame,
     scope: Sequence[str],
     item: str,
     resource: str,
@@ -60,16 +63,16 @@ def settle(
 ) -> DataFrame:
     """Decide every item, where items compete for the resources they claim, and return all decisions.
 
-    ``claims`` is a stored table with one row per item and resource, and all of an item's rows in one piece.
-    In each pass a resource belongs to the lowest piece that still claims it, so pieces cannot contradict
-    each other. ``decide`` gets the open claims, marked ``is_owned``, and the earlier decisions if any. It must
-    return a row for at least every item that owns all its resources, which the lowest piece's items do.
+    ``claims`` has one row per item and resource, and its items are dealt into pieces. In each pass a resource
+    belongs to the lowest piece that still claims it, so pieces cannot contradict each other. ``decide`` gets
+    the open claims, marked ``is_owned``, and the earlier decisions if any. It must return a row for at least
+    every item that owns all its resources, which the lowest piece's items do.
     """
-    if claims.where(F.col("piece") > 0).isEmpty():
-        return materialize(decide(claims.withColumn("is_owned", F.lit(True)), None))
+    if oversized.isEmpty():
+        return materialize(decide(claims.withColumns({"piece": F.lit(0), "is_owned": F.lit(True)}), None))
 
-    decided = None
-    while not claims.isEmpty():
+    claims, decided = materialize(with_piece(claims, oversized, scope, item)), None
+    while decided is None or not claims.isEmpty():
         owners = claims.groupBy(*scope, resource).agg(F.min("piece").alias("owner"))
         marked = lookup_join(claims, owners, [*scope, resource], "left")
         marked = marked.withColumn("is_owned", F.coalesce("owner", "piece") == F.col("piece")).drop("owner")

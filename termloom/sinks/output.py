@@ -38,6 +38,11 @@ class Output:
     def __contains__(self, name: str) -> bool:
         return name in self._next_release()
 
+    @property
+    def n_releases(self) -> int:
+        """How many releases have been published, which is also the number of the latest."""
+        return self._next_release().number - 1
+
     def read(self, name: str) -> DataFrame:
         """The table as last published."""
         return self._next_release().read(name)

@@ -1,10 +1,10 @@
 """Backfills: running a stored table through a streaming query in several deliveries.
 
 A backfill leaves the output and the checkpoint that the live query carries on from, reading the output's
-``arrivals`` folder. The rows are those of the table, all of them and unchanged.
+``arrivals`` folder. The rows are those of the table, all of them and unchanged. An output is backfilled once:
+running the job on it again only finishes the deliveries that a stop left over.
 """
 
-import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -20,6 +20,7 @@ from termloom.sinks.output import Output
 from termloom.sources.tables import Inputs, read_stream, read_table, read_tables
 from termloom.streaming import streams
 
+ARRIVALS = "arrivals"
 DELIVERIES = 3
 
 _ROW_KEYS = {"bookings": ["export_id", "row_no"], "booking_exports": ["export_id"], "workbooks": ["workbook_id"]}
@@ -35,19 +36,22 @@ def _backfill(
 ) -> Output:
     """Deal all rows of a table into deliveries, and run the query to a stop after each one arrives."""
     rows, output = read_table(spark, inputs, table), Output(spark, output_dir)
-    folder, staged = output.folder, f"backfill-{uuid.uuid4().hex[:8]}"
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*_ROW_KEYS[table]), deliveries))
-    dealt.write.parquet(f"{folder.uri}/{staged}", partitionBy="delivery")
-    names = [name for name in folder.names_in(staged) if name.startswith("delivery=")]
-    if not names:
-        # An empty table still makes one delivery, so that the output's tables exist.
-        names = ["delivery=0"]
-        rows.write.parquet(f"{folder.uri}/{staged}/{names[0]}")
-
-    folder.make("arrivals")
-    writer = query(read_stream(spark, f"{folder.uri}/arrivals", table), output=output).trigger(availableNow=True)
-    for number, name in enumerate(names):
-        folder.move(f"{staged}/{name}", f"arrivals/{staged}-{number}")
+    folder, staging = output.folder, Output(spark, f"{output.folder.uri}/backfill")
+    if table not in staging:
+        with staging.release() as release:
+            delivery = F.pmod(F.xxhash64(*_ROW_KEYS[table]), deliveries)
+            release.write(table, rows.withColumn("delivery", delivery), ["delivery"])
+    staged = staging.paths(table)[0].removeprefix(f"{folder.uri}/")
+    waiting = [name for name in folder.names_in(staged) if name.startswith("delivery=")]
+
+    folder.make(ARRIVALS)
+    writer = query(read_stream(spark, f"{folder.uri}/{ARRIVALS}", table), output=output).trigger(availableNow=True)
+    for name in waiting:
+        folder.move(f"{staged}/{name}", f"{ARRIVALS}/{name.replace('=', '-')}")
+        writer.start().awaitTermination()
+    if not waiting:
+        # An empty delivery finishes a batch that a stop cut short, and creates the tables if there are no rows.
+        rows.where(F.lit(False)).write.parquet(f"{folder.uri}/{ARRIVALS}", mode="append")
         writer.start().awaitTermination()
     return output
 

@@ -6,7 +6,8 @@ can be stopped at any moment and restarted from its checkpoint, which is kept in
 No query has a watermark. Exports arrive weeks late and must still count, so no row is ever too late.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from termloom.operators.resources import adjust_totals
 from termloom.operators.skew import lookup_join
 from termloom.operators.workbooks import is_usable, rejected_uploads, upload_outcomes, workbook_bookings
 from termloom.plans.timetables.updates import compare_with_stored
-from termloom.session import materialize
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output, Release
 from termloom.sources.uploads import first_sheet_rows, spread_out
@@ -38,6 +38,15 @@ def _publishing(stream: DataFrame, output: Output, apply: Callable[[Release, Dat
     return stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{output.folder.uri}/_checkpoint")
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for one batch. Stored steps, as batch jobs use them, would pile up in a query that never ends."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def workbook_intake(uploads: DataFrame, output: Output) -> DataStreamWriter:
     """Append the rows of arriving workbooks to ``workbook_rows``, and what became of each file to ``ledger``.
 
@@ -48,15 +57,14 @@ def workbook_intake(uploads: DataFrame, output: Output) -> DataStreamWriter:
         fresh = spread_out(batch, "workbook_id").dropDuplicates(["workbook_id"])
         if "ledger" in release:
             fresh = fresh.join(release.read("ledger"), "workbook_id", "left_anti")
-        sheet_rows = materialize(first_sheet_rows(fresh))
-        rows = workbook_bookings(sheet_rows)
-        counts = rows.groupBy("workbook_id").agg(
-            F.count("*").alias("n_rows"), F.count_if(is_usable()).alias("n_usable")
-        )
-        ledger = upload_outcomes(sheet_rows).join(counts, "workbook_id", "left").fillna(0, ["n_rows", "n_usable"])
-        release.append("workbook_rows", rows)
-        release.append("quarantine", rejected_uploads(sheet_rows))
-        release.append("ledger", ledger)
+        with _cached(first_sheet_rows(fresh)) as sheet_rows:
+            rows = release.append("workbook_rows", workbook_bookings(sheet_rows))
+            counts = rows.groupBy("workbook_id").agg(
+                F.count("*").alias("n_rows"), F.count_if(is_usable()).alias("n_usable")
+            )
+            ledger = upload_outcomes(sheet_rows).join(counts, "workbook_id", "left")
+            release.append("ledger", ledger.fillna(0, ["n_rows", "n_usable"]))
+            release.append("quarantine", rejected_uploads(sheet_rows))
 
     return _publishing(uploads, output, apply)
 
@@ -80,10 +88,10 @@ def live_totals(raw: DataFrame, output: Output, settings: Settings = DEFAULTS) -
     """Keep ``cells`` as ``live_cells`` does, and move each resource's ``totals`` by what its cells gain and lose."""
 
     def apply(release: Release, batch: DataFrame) -> None:
-        changes = materialize(_changed_cells(release, batch, settings))
         stored = release.read("totals") if "totals" in release else None
-        release.upsert("totals", adjust_totals(stored, changes), RESOURCE)
-        release.upsert("cells", changes.drop("previous"), CELL)
+        with _cached(_changed_cells(release, batch, settings)) as changes:
+            release.upsert("cells", changes.drop("previous"), CELL)
+            release.upsert("totals", adjust_totals(stored, changes), RESOURCE)
 
     return _publishing(raw, output, apply)
 

@@ -77,7 +77,8 @@ def _bookings(random: Random, entry: dict) -> list[dict]:
         # Half the rows repeat an earlier one with a single change, as co-teachers and weekly series do.
         changed = choose(["staff", "gp", "class_date", "students", "venue"])
         row = choose(rows) | {changed: fresh[changed]} if rows and random.random() < 0.5 else fresh
-        rows.append(row | {"export_id": entry["export_id"], "school_id": entry["school_id"], "row_no": row_no})
+        school_id = choose([1, 2, 3, 4]) if random.random() < 0.05 else entry["school_id"]
+        rows.append(row | {"export_id": entry["export_id"], "school_id": school_id, "row_no": row_no})
     return rows
 
 

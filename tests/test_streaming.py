@@ -14,7 +14,7 @@ from termloom.session import materialize
 from termloom.sources.tables import read_stream, read_tables
 from termloom.sources.uploads import read_workbook_folder
 from termloom.streaming import streams
-from termloom.streaming.jobs import stream_workbook_intake
+from termloom.streaming.jobs import stream_export_activity, stream_workbook_intake
 from tests.builders import HEADINGS, sheet_row, upload, xlsx
 from tests.comparing import assert_matches_definition, rows_of
 from tests.stopping import stop_after_publishing, stop_before_publishing
@@ -89,3 +89,10 @@ def test_workbook_files_can_be_streamed_straight_from_a_folder(spark, tmp_path):
     uploads, output = read_workbook_folder(spark, str(tmp_path / "in"), streaming=True), Output(spark)
     streams.workbook_intake(uploads, output).trigger(availableNow=True).start().awaitTermination()
     assert rows_of(output.read("ledger"), "file_name", "outcome", "n_rows") == [("list.xlsx", "loaded", 1)]
+
+
+@pytest.mark.parametrize("release_no", [2, 3])
+def test_a_stopped_backfill_resumes_without_delivering_anything_twice(spark, awkward, tmp_path, release_no):
+    with stop_before_publishing(release_no), pytest.raises(StreamingQueryException):
+        stream_export_activity(spark, awkward, str(tmp_path))
+    assert_matches_definition(stream_export_activity(spark, awkward, str(tmp_path)), awkward, "stream_export_activity")

@@ -6,9 +6,8 @@ import pytest
 
 from termloom import Output, Settings
 from termloom.plans.intake.jobs import current_bookings
-from termloom.plans.timetables.updates import cell_store_upsert, merge_load, timetable_refresh
+from termloom.plans.timetables.updates import cell_store_upsert, timetable_refresh
 from termloom.sinks import output as output_module
-from termloom.sources.tables import read_table
 from tests.builders import booking, export, export_rows
 from tests.comparing import assert_matches_definition, rows_of
 from tests.stopping import Stop, stop_before_publishing
@@ -74,14 +73,21 @@ def test_a_stopped_merge_leaves_the_store_readable_and_can_run_again(spark, awkw
     store = Output(spark, str(tmp_path))
     with stop_before_publishing(release_no=2), pytest.raises(Stop):
         cell_store_upsert(spark, awkward, str(tmp_path))
-    assert set(rows_of(store.read("cells"), "load_name")) == {("before 2023-10-15",)}
+    assert set(rows_of(store.read("cells"), "merged_in")) == {(1,)}
 
     for _ in range(2):
         assert_matches_definition(cell_store_upsert(spark, awkward, str(tmp_path)), awkward, "cell_store_upsert")
 
-    before = rows_of(store.read("cells").drop("outcome", "load_name"))
-    merge_load(store, read_table(spark, awkward, "bookings"), "everything again")
-    assert rows_of(store.read("cells").drop("outcome", "load_name")) == before
+
+def test_a_store_takes_further_deliveries_without_the_earlier_ones(spark, tables, tmp_path):
+    def deliver(export_id: int, *teachers: str) -> list[tuple]:
+        rows = export_rows(*[booking(staff=name, venue=None) for name in teachers], export_id=export_id)
+        stored = cell_store_upsert(spark, tables(bookings=rows, booking_exports=[export(export_id)]), str(tmp_path))
+        return rows_of(stored, "resource", "export_id", "outcome")
+
+    assert deliver(5, "A", "B") == [("A", 5, "untouched"), ("B", 5, "untouched")]
+    assert deliver(3, "B", "C") == [("A", 5, "untouched"), ("B", 5, "stale"), ("C", 3, "inserted")]
+    assert deliver(4, "C") == [("A", 5, "untouched"), ("B", 5, "untouched"), ("C", 4, "updated")]
 
 
 def test_a_stopped_refresh_resumes_and_ends_as_a_full_build(spark, awkward, tmp_path):
