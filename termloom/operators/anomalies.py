@@ -4,22 +4,19 @@ Nothing is assumed about term dates, teaching hours or room names; all of it is
 own bookings. Quantiles and majorities are used throughout, so the mistakes do not bend what counts as usual.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.clock import clock_text
 from termloom.functions.dates import day_name
 from termloom.functions.text import name_key
-from termloom.operators.bookings import ROW, minutes
+from termloom.operators.bookings import ROW, SCHOOL, minutes
 from termloom.operators.skew import lookup_join
 from termloom.session import materialize
 
-SERIES = ["school_id", "subject", "task", "gp"]
-_SCHOOL, _KIND_OF_CLASS, _CLASS = ("school_id",), ("school_id", "task"), (*SERIES, "minutes")
+CLASS = [*SCHOOL, "subject", "task", "gp"]
 
-# A context with fewer bookings than this has no usual pattern.
+# Fewer bookings than this show no habit.
 MIN_BOOKINGS = 6
 
 # A value is a stray if another is this many times as common in the same context.
@@ -29,117 +26,107 @@ STRAY_RATIO = 10
 IMPOSSIBLE_SCORE = 1000
 
 
-class Range(NamedTuple):
-    """A number is unusual if it lies too far outside the range of the others in its context.
-
-    The range leaves out the ``tail`` share at either end. Too far is more than ``spreads`` times the width
-    of that range, and at least ``slack``.
-    """
-
-    field: str
-    context: tuple[str, ...]
-    tail: float
-    spreads: float
-    slack: int
-    reason: str
-
-
-RANGES = (
-    Range("class_date", _SCHOOL, 0.05, 0.5, 120, "date far outside the school's terms"),
-    Range("start_min", _SCHOOL, 0.02, 0.0, 120, "start far outside the school's teaching hours"),
-    Range("minutes", _KIND_OF_CLASS, 0.05, 1.0, 60, "length unusual for this kind of class"),
-    Range("students", _CLASS, 0.25, 6.0, 15, "size unusual for this class"),
-)
-
-
 def unusual_values(current: DataFrame) -> DataFrame:
     """One row per booking and suspect ``field``, with the observed and the usual value and the reason.
 
     A ``score`` of 1 is just suspect, and higher is more so. The bookings must carry ``week_day``.
     """
-    derived = {"minutes": minutes(), "day_name": day_name(F.col("class_date"))}
+    derived = {"day": F.unix_date("class_date"), "day_name": day_name(F.col("class_date")), "minutes": minutes()}
     bookings = materialize(current.withColumns(derived).drop("end_min", "session", "hours", "module_code", "staff"))
-    weekdays = bookings.where(F.col("week_day") != "").groupBy("school_id", "day_name", "week_day").count()
-    uses = materialize(bookings.dropna(subset="venue").groupBy(*SERIES, "venue").count())
-    rooms = uses.groupBy("school_id", "venue").agg(F.sum("count").alias("count"))
-    spellings = rooms.withColumn("name_key", name_key(F.col("venue")))
-    named_once = rooms.where(F.col("count") == 1)
-    detours = lookup_join(_strays(uses, SERIES, "venue"), named_once, ["school_id", "venue"], "left_semi")
-
-    # Each habit is a small table; the bookings meet them all in one pass.
-    strays = {
-        "weekday": (["school_id", "day_name", "week_day"], _strays(weekdays, ["school_id", "day_name"], "week_day")),
-        "spelling": (["school_id", "venue"], _strays(spellings, ["school_id", "name_key"], "venue")),
-        "detour": ([*SERIES, "venue"], detours),
-    }
-    habits = [(key, found.select(*key, F.col("stray").alias(name))) for name, (key, found) in strays.items()]
-    habits += [(context, _ranges(bookings, context)) for context in dict.fromkeys(check.context for check in RANGES)]
-    for key, habit in habits:
+    for key, habit in [*_numeric_habits(bookings), *_stray_texts(bookings)]:
         bookings = lookup_join(bookings, habit, key, "left")
+    return bookings.select(*ROW, *SCHOOL, F.inline(F.array(*_findings()))).dropna(subset="field")
 
-    def stray(field: str, name: str, reason: str) -> Column:
-        return _finding(field, F.col(name).usual, F.col(name).score, reason)
 
-    findings = {check.field: _out_of_range(check) for check in RANGES}
+def _findings() -> list[Column]:
+    """For each field, the finding on a booking that has met the habits, or null."""
+    days, starts, lengths, sizes = (F.col(f"usual_{name}") for name in ("days", "starts", "lengths", "sizes"))
+    start, length, regular_start = F.col("start_min"), F.col("minutes"), F.col("regular_start")
+
     # A start or a length that a class keeps week after week is meant, however rare it is in the school.
-    findings["start_min"] = F.when(~F.col("regular_start").eqNullSafe(F.col("start_min")), findings["start_min"])
-    backwards = _finding("minutes", F.col("minutes_range")[1], F.lit(IMPOSSIBLE_SCORE), "does not end after it starts")
-    is_irregular = F.col("regular_start").isNull()
-    findings["minutes"] = F.when(F.col("minutes") <= 0, backwards).when(is_irregular, findings["minutes"])
-    findings["week_day"] = stray("week_day", "weekday", "not what the school usually types for this day of the week")
-    findings["venue"] = F.coalesce(
-        stray("venue", "spelling", "room usually spelt differently"), stray("venue", "detour", "room named only here")
-    )
-    return bookings.select(*ROW, "school_id", F.inline(F.array(*findings.values()))).dropna(subset="field")
+    day_score = _excess(F.col("day"), days, widths=0.5, slack=120)
+    start_score = F.when(~start.eqNullSafe(regular_start), _excess(start, starts, widths=0, slack=120))
+    length_score = F.when(regular_start.isNull(), _excess(length, lengths, widths=1, slack=60))
+    size_score = _excess(F.col("students"), sizes, widths=6, slack=15)
 
+    def stray(field: str, name: str, reason: str) -> Column:
+        return _finding(field, F.col(name).usual, F.col(name).score, reason)
 
-def _finding(field: str, usual: Column, score: Column, reason: str) -> Column:
-    """The finding for a field, or null unless the score reaches 1."""
+    return [
+        _finding("class_date", F.date_from_unix_date(days[1]), day_score, "far outside the school's terms"),
+        _finding("start_min", clock_text(starts[1]), start_score, "far outside teaching hours", clock_text(start)),
+        F.coalesce(
+            _finding("minutes", lengths[1], F.when(length <= 0, IMPOSSIBLE_SCORE), "does not end after it starts"),
+            _finding("minutes", lengths[1], length_score, "unusual length for this kind of class"),
+        ),
+        _finding("students", sizes[1], size_score, "unusual size for this class"),
+        stray("week_day", "stray_weekday", "not what the school usually types for this day of the week"),
+        F.coalesce(
+            stray("venue", "stray_spelling", "room usually spelt differently"),
+            stray("venue", "stray_room", "room named only here"),
+        ),
+    ]
 
-    def printed(value: Column) -> Column:
-        return clock_text(value) if field == "start_min" else value.cast("string")
 
+def _finding(field: str, usual: Column, score: Column, reason: str, observed: Column | None = None) -> Column:
     finding = F.struct(
         F.lit(field).alias("field"),
-        printed(F.col(field)).alias("observed"),
-        printed(usual).alias("usual"),
+        (F.col(field) if observed is None else observed).cast("string").alias("observed"),
+        usual.cast("string").alias("usual"),
         F.round(score.cast("double"), 2).alias("score"),
         F.lit(reason).alias("reason"),
     )
     return F.when(score >= 1, finding)
 
 
-def _ranges(bookings: DataFrame, context: tuple[str, ...]) -> DataFrame:
-    """For each context, ``FIELD_range`` as [low, median, high] of the fields that are checked in it."""
+def _excess(value: Column, usual: Column, widths: float, slack: int) -> Column:
+    """How far a value lies outside [low, median, high], where 1 is so many widths of that range, or the slack."""
+    low, high = usual[0], usual[2]
+    return F.greatest(low - value, value - high) / F.greatest((high - low) * float(widths), F.lit(slack))
+
+
+def _numeric_habits(bookings: DataFrame) -> list[tuple[list[str], DataFrame]]:
+    """Tables of usual ranges, each with its key."""
 
     def if_known(field: str, habit: Column) -> Column:
         return F.when(F.count(field) >= MIN_BOOKINGS, habit)
 
-    habits = [
-        if_known(field, F.percentile_approx(field, [tail, 0.5, 1 - tail])).alias(f"{field}_range")
-        for field, own_context, tail, *_ in RANGES
-        if own_context == context
+    def usual(field: str, tail: float) -> Column:
+        return if_known(field, F.percentile_approx(field, [tail, 0.5, 1 - tail]))
+
+    def by(key: list[str], **habits: Column) -> tuple[list[str], DataFrame]:
+        return key, bookings.groupBy(*key).agg(*[habit.alias(name) for name, habit in habits.items()])
+
+    regular_start = if_known("start_min", F.mode("start_min", deterministic=True))
+    return [
+        by(SCHOOL, usual_days=usual("day", 0.05), usual_starts=usual("start_min", 0.02)),
+        by([*SCHOOL, "task"], usual_lengths=usual("minutes", 0.05)),
+        by([*CLASS, "minutes"], usual_sizes=usual("students", 0.25), regular_start=regular_start),
     ]
-    if context == _CLASS:
-        habits.append(if_known("start_min", F.mode("start_min", deterministic=True)).alias("regular_start"))
-    return bookings.groupBy(*context).agg(*habits)
 
 
-def _out_of_range(check: Range) -> Column:
-    def number(value: Column) -> Column:
-        return (F.unix_date(value) if check.field == "class_date" else value).cast("double")
+def _stray_texts(bookings: DataFrame) -> list[tuple[list[str], DataFrame]]:
+    """Tables of rare weekday names and room names, each with its key."""
+    day, room = [*SCHOOL, "day_name"], [*SCHOOL, "venue"]
+    weekdays = bookings.where(F.col("week_day") != "").groupBy(*day, "week_day").count()
+    uses = materialize(bookings.dropna(subset="venue").groupBy(*CLASS, "venue").count())
+    rooms = uses.groupBy(*room).agg(F.sum("count").alias("count")).withColumn("name_key", name_key(F.col("venue")))
+    one_offs = lookup_join(_strays(uses, CLASS, "venue"), rooms.where(F.col("count") == 1), room, "left_semi")
 
-    habit = F.col(f"{check.field}_range")
-    value, low, high = number(F.col(check.field)), number(habit[0]), number(habit[2])
-    score = F.greatest(low - value, value - high) / F.greatest((high - low) * check.spreads, F.lit(check.slack))
-    return _finding(check.field, habit[1], score, check.reason)
+    def by(key: list[str], strays: DataFrame, name: str) -> tuple[list[str], DataFrame]:
+        return key, strays.select(*key, F.struct("usual", "score").alias(name))
+
+    return [
+        by([*day, "week_day"], _strays(weekdays, day, "week_day"), "stray_weekday"),
+        by(room, _strays(rooms, [*SCHOOL, "name_key"], "venue"), "stray_spelling"),
+        by([*CLASS, "venue"], one_offs, "stray_room"),
+    ]
 
 
 def _strays(counts: DataFrame, context: list[str], field: str) -> DataFrame:
-    """The counted values that are far rarer than the commonest of their context, with ``stray`` (usual, score)."""
+    """The counted values that are far rarer than ``usual``, the commonest of their context, with a ``score``."""
     commonest = counts.groupBy(*context).agg(
         F.max_by(field, F.struct("count", field)).alias("usual"), F.max("count").alias("n_usual")
     )
     score = F.col("n_usual") / F.col("count") / STRAY_RATIO
-    strays = lookup_join(counts, commonest, context).where(score >= 1)
-    return strays.withColumn("stray", F.struct("usual", score.alias("score")))
+    return lookup_join(counts, commonest, context).withColumn("score", score).where(F.col("score") >= 1)

@@ -5,13 +5,12 @@ When several bookings fall in a cell, the one listed last takes it, even if thei
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.labels import label_by_target
-from termloom.operators.bookings import ROW, by_target, valid_bookings, valid_bookings_of
-from termloom.operators.skew import lookup_join, number_rows
-from termloom.session import materialize
+from termloom.operators.bookings import ROW, by_target, valid_bookings
+from termloom.operators.skew import lookup_join
 from termloom.settings import DEFAULTS, Settings
 
 SHEET = ["school_id", "target"]
@@ -20,9 +19,6 @@ SLOT = ["class_date", "session"]
 CELL = [*RESOURCE, *SLOT]
 CELL_VALUES = ["detail", "hours", "students"]
 
-# The most exports of one school that a window over a cell's history takes at once.
-EXPORTS_PER_ERA = 50_000
-
 
 def venue_students(count_students: Column) -> Column:
     """The class size that a cell carries: only venues have one, and it is 0 where sizes are not counted."""
@@ -62,16 +58,17 @@ def cells_of(raw: DataFrame, settings: Settings = DEFAULTS, values: Sequence[str
     return last_per_cell(labelled_bookings(valid_bookings(raw), settings), values)
 
 
-def merge_cells(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """For every incoming cell, the values that hold after meeting the stored cells.
+def merge_cells(incoming: DataFrame, stored: DataFrame | None, values: Sequence[str] = CELL_VALUES) -> DataFrame:
+    """For every incoming cell, the values that hold after meeting the stored cells, if there are any yet.
 
     ``outcome`` is inserted, updated, or stale where the stored booking is the same or a later one.
-    ``previous`` holds the stored values, if any. Merging is idempotent, and the order of loads is immaterial.
+    ``previous`` holds the stored values. Merging is idempotent, and the order of loads is immaterial.
     """
-    fields = [*ROW, *CELL_VALUES]
-    previous = F.col("previous")
+    fields, previous = [*ROW, *values], F.col("previous")
+    stored = incoming.where(F.lit(False)) if stored is None else stored
+    before = stored.select(*CELL, F.struct(*fields).alias("previous"))
     is_stale = F.struct(*[previous[column].alias(column) for column in ROW]) >= F.struct(*ROW)
-    return incoming.join(stored.select(*CELL, F.struct(*fields).alias("previous")).hint("merge"), CELL, "left").select(
+    return incoming.join(before.hint("merge"), CELL, "left").select(
         *CELL,
         *[F.when(is_stale, previous[column]).otherwise(F.col(column)).alias(column) for column in fields],
         F.when(previous.isNull(), "inserted").when(is_stale, "stale").otherwise("updated").alias("outcome"),
@@ -99,80 +96,3 @@ def overwritten(labelled: DataFrame) -> DataFrame:
         .withColumns({"winner_export_id": winner.export_id, "winner_row_no": winner.row_no, "loss_kind": loss_kind})
         .drop("winner")
     )
-
-
-def cell_versions(raw: DataFrame, settings: Settings = DEFAULTS, exports_per_era: int = EXPORTS_PER_ERA) -> DataFrame:
-    """The history of every cell: one row for each run of exports that give it the same label.
-
-    A cell has one value per export of its school at most. A school with very many exports has them cut into
-    eras, so that no window grows with the history; versions that span eras are joined up afterwards.
-    """
-    exports = materialize(raw.select("school_id", "export_id").distinct())
-    long_lived = exports.groupBy("school_id").count().where(F.col("count") > exports_per_era).select("school_id")
-    if long_lived.isEmpty():
-        return _versions_in_era(valid_bookings(raw).withColumn("era", F.lit(0)), settings).drop("era")
-
-    eras = number_rows(exports, ["school_id"], ["export_id"], "export_no").select(
-        "export_id",
-        F.col("school_id").alias("sender"),
-        F.floor((F.col("export_no") - 1) / exports_per_era).alias("era"),
-    )
-    bookings = valid_bookings_of(raw, eras).where(F.col("school_id") == F.col("sender"))
-    versions = materialize(_versions_in_era(bookings, settings))
-    whole = lookup_join(versions, long_lived, ["school_id"], "left_anti").drop("era")
-    return whole.unionByName(_join_eras(lookup_join(versions, long_lived, ["school_id"], "left_semi")))
-
-
-def _versions_in_era(bookings: DataFrame, settings: Settings) -> DataFrame:
-    history = Window.partitionBy(*CELL, "era").orderBy("export_id")
-    whole_era = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        labelled_bookings(bookings, settings)
-        .groupBy(*CELL, "era", "export_id")
-        .agg(F.max_by("detail", "row_no").alias("detail"))
-        .withColumns(
-            {
-                "starts_version": ~F.col("detail").eqNullSafe(F.lag("detail").over(history)),
-                "exports_left": F.count("*").over(whole_era) - F.row_number().over(history) + 1,
-            }
-        )
-        .where("starts_version")
-        .select(
-            *CELL,
-            "era",
-            F.row_number().over(history).alias("version_no"),
-            "detail",
-            F.col("export_id").alias("from_export_id"),
-            F.lead("export_id").over(history).alias("to_export_id"),
-            (F.col("exports_left") - F.lead("exports_left", default=0).over(history)).alias("n_exports"),
-        )
-    )
-
-
-def _join_eras(versions: DataFrame) -> DataFrame:
-    eras = Window.partitionBy(*CELL).orderBy("era")
-    seams = (
-        versions.groupBy(*CELL, "era")
-        .agg(
-            F.count("*").alias("n_versions"),
-            F.min("from_export_id").alias("first_export_id"),
-            F.min_by("detail", "version_no").alias("first_detail"),
-            F.max_by("detail", "version_no").alias("last_detail"),
-        )
-        .withColumn("continues", F.col("first_detail").eqNullSafe(F.lag("last_detail").over(eras)).cast("int"))
-        .select(
-            *CELL,
-            "era",
-            (F.sum(F.col("n_versions") - F.col("continues")).over(eras) - F.col("n_versions")).alias("offset"),
-            F.lead("first_export_id").over(eras).alias("next_export_id"),
-        )
-    )
-    return (
-        versions.join(seams, [*CELL, "era"])
-        .groupBy(*CELL, (F.col("version_no") + F.col("offset")).cast("int").alias("version_no"), "detail")
-        .agg(
-            F.min("from_export_id").alias("from_export_id"),
-            F.max_by(F.coalesce("to_export_id", "next_export_id"), "era").alias("to_export_id"),
-            F.sum("n_exports").alias("n_exports"),
-        )
-    )

@@ -4,31 +4,14 @@ from collections.abc import Iterator
 from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.members import member_ids, member_name, member_target
+from termloom.operators.bookings import SCHOOL
 from termloom.operators.pieces import PIECE_ROWS, oversized_scopes, solve_pieces, with_piece
 from termloom.operators.skew import lookup_join
 from termloom.session import materialize
-from termloom.settings import EXCLUSIVE_HEADINGS, HEADING_COLUMNS, PLACEHOLDER_NAMES
-
-SCHOOL = ["school_id"]
-
-
-def member_id(target: str) -> Column:
-    """A booking's teacher, venue or group as ``Target:name``; null for a blank or a placeholder."""
-    name = F.col(HEADING_COLUMNS[target])
-    return F.when(~name.isin("", *PLACEHOLDER_NAMES), F.concat(F.lit(f"{target}:"), name))
-
-
-def member_ids() -> Column:
-    """The array of a booking's three member ids."""
-    return F.array(*map(member_id, EXCLUSIVE_HEADINGS))
-
-
-def member_name(member: Column) -> Column:
-    """The name in a member id."""
-    return F.substr(member, F.instr(member, ":") + 1)
 
 
 def independent_clusters(bookings: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
@@ -41,12 +24,11 @@ def independent_clusters(bookings: DataFrame, piece_rows: int = PIECE_ROWS) -> D
     )
     members = connected_components(links, piece_rows)
     clusters = members.groupBy(*SCHOOL, "component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    # No target is a prefix of another, so member ids sort by target and then by name.
     return lookup_join(members, clusters, [*SCHOOL, "component"]).select(
         *SCHOOL,
-        F.substring_index("node", ":", 1).alias("target"),
+        member_target(F.col("node")).alias("target"),
         member_name(F.col("node")).alias("resource"),
-        F.substring_index("lowest", ":", 1).alias("cluster_target"),
+        member_target(F.col("lowest")).alias("cluster_target"),
         member_name(F.col("lowest")).alias("cluster_resource"),
         F.col("size").alias("cluster_size"),
     )

@@ -12,11 +12,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.operators.bookings import SCHOOL
 from termloom.operators.pieces import PIECE_ROWS, oversized_scopes, settle, solve_pieces
 from termloom.operators.skew import lookup_join, number_rows
 from termloom.session import materialize
 
-SCHOOL = ["school_id"]
 SUBJECT = [*SCHOOL, "subject"]
 GROUP = [*SCHOOL, "gp"]
 

@@ -31,16 +31,20 @@ def adjust_totals(totals: DataFrame | None, changes: DataFrame) -> DataFrame:
     previous = F.col("previous")
     steps = changes.groupBy(*RESOURCE).agg(
         F.count_if(previous.isNull()).alias("n_cells"),
-        F.sum(F.col("hours") - F.zeroifnull(previous.hours)).cast("decimal(18,2)").alias("exact_hours"),
+        F.sum(F.col("hours") - F.zeroifnull(previous.hours)).alias("exact_hours"),
         F.sum(F.zeroifnull("students") - F.zeroifnull(previous.students)).alias("total_students"),
     )
-    if totals is not None:
-        steps = steps.unionByName(totals.join(steps, RESOURCE, "left_semi").drop("total_hours"))
-    return steps.groupBy(*RESOURCE).agg(
-        F.sum("n_cells").alias("n_cells"),
-        F.sum("exact_hours").cast("decimal(18,2)").alias("exact_hours"),
-        F.sum("exact_hours").cast("bigint").alias("total_hours"),
-        F.when(F.col("target") == "Venue", F.sum("total_students")).alias("total_students"),
+    stored = (steps.where(F.lit(False)) if totals is None else totals).select(*RESOURCE, F.struct("*").alias("stored"))
+
+    def adjusted(name: str) -> Column:
+        return F.col(name) + F.zeroifnull(F.col("stored")[name])
+
+    return steps.join(stored, RESOURCE, "left").select(
+        *RESOURCE,
+        adjusted("n_cells").alias("n_cells"),
+        adjusted("exact_hours").cast("decimal(18,2)").alias("exact_hours"),
+        adjusted("exact_hours").cast("bigint").alias("total_hours"),
+        F.when(F.col("target") == "Venue", adjusted("total_students")).alias("total_students"),
     )
 
 

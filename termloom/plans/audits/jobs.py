@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.bookings import by_target, export_quality, valid_bookings
 from termloom.operators.calendars import slot_coverage
-from termloom.operators.cells import cell_versions, cells_of, labelled_bookings, overwritten
+from termloom.operators.cells import cells_of, labelled_bookings, overwritten
 from termloom.operators.exports import lesson_changes, missing_headings
+from termloom.operators.history import cell_versions
 from termloom.operators.resources import name_variants
 from termloom.operators.saved_sheets import classified_cells, header_totals
 from termloom.operators.schools import days_without_teaching, settings_problems

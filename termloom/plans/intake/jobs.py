@@ -83,7 +83,7 @@ def _apply_exports(release: Release, raw: DataFrame, exports: DataFrame) -> None
     newer = materialize(newest_exports(exports).join(stored, LIST, "left").where(is_newer))
     retired = newer.select(F.col("stored_id").alias("export_id")).dropna()
     arrived = materialize(listed_in(newer))
-    departed = lookup_join(release.read("listed_bookings"), retired, ["export_id"], "left_semi")
+    departed = release.read("listed_bookings", among=retired)
     schools = materialize(arrived.select("school_id").union(departed.select("school_id")).distinct())
 
     release.upsert("lists", newer.drop("stored_id"), LIST)

@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Outputs have one folder per target; keeping those few files open saves sorting by target.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Streaming state holds a row per cell, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state"
+    ".RocksDBStateStoreProvider",
     # Jobs share most of their stages, and compiled code that is kept stays warm.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down the building of large plans.
@@ -58,3 +61,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def task_count(scan: DataFrame) -> int:
+    """How many tasks suit the work on a scan: one per input split, and no fewer than the cluster has cores."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)

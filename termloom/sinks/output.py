@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termloom.operators.skew import lookup_join
 from termloom.session import scratch_folder
 from termloom.sinks.filesystem import Folder
 
@@ -43,9 +44,9 @@ class Output:
         """How many releases have been published, which is also the number of the latest."""
         return self._next_release().number - 1
 
-    def read(self, name: str) -> DataFrame:
-        """The table as last published."""
-        return self._next_release().read(name)
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The table as last published; see ``Release.read``."""
+        return self._next_release().read(name, among)
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a published table or set of files, oldest first."""
@@ -136,19 +137,26 @@ class Release:
             table["parts"] = [{"rows": self._save(f"{name}.whole", self.read(name), partition_by)}]
         return self._scan(name, saved)
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table, without those that a later upsert replaced."""
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The rows of a table, without those that a later upsert replaced.
+
+        ``among`` holds values of some key columns, and keeps only the rows that match one. It applies to each
+        part as it is scanned, so an update that looks up a few schools never shuffles the rest of the table.
+        """
         parts, key = self.tables[name]["parts"], self.tables[name].get("key")
-        if key is None or len(parts) == 1:
-            return self._scan(name, *[part["rows"] for part in parts])
+
+        def scan(*folders: str) -> DataFrame:
+            rows = self._scan(name, *folders)
+            return rows if among is None else lookup_join(rows, among, among.columns, "left_semi").select(rows.columns)
 
         def stacked(kind: str, numbers: range) -> DataFrame:
-            scans = [self._scan(name, parts[number][kind]).withColumn("part_no", F.lit(number)) for number in numbers]
-            return reduce(DataFrame.union, scans)
+            return reduce(DataFrame.union, [scan(parts[n][kind]).withColumn("part_no", F.lit(n)) for n in numbers])
 
+        if key is None or len(parts) == 1:
+            return scan(*[part["rows"] for part in parts])
         older, newer = stacked("rows", range(len(parts) - 1)), stacked("replaces", range(1, len(parts)))
         is_replaced = [*(older[column] == newer[column] for column in key), older.part_no < newer.part_no]
-        return older.join(newer, is_replaced, "left_anti").drop("part_no").union(self._scan(name, parts[-1]["rows"]))
+        return older.join(newer, is_replaced, "left_anti").drop("part_no").union(scan(parts[-1]["rows"]))
 
     def _scan(self, name: str, *folders: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(self.tables[name]["schema"]))

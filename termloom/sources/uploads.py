@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators.batches import map_records
+from termloom.session import task_count
 from termloom.sources import pdf, xlsx
 
 UPLOAD = ["workbook_id", "school_id", "file_name"]
@@ -54,8 +55,7 @@ def read_calendar_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def spread_out(files: DataFrame, *by: str) -> DataFrame:
     """Deal a scan of files over the whole cluster. Decoding a file costs far more than moving it."""
-    n_tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    return files.repartition(n_tasks, *by)
+    return files.repartition(task_count(files), *by)
 
 
 def first_sheet_rows(workbooks: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from termloom.operators.calendars import school_holidays
 from termloom.plans.results import CELL_COLUMNS, TOTALS_COLUMNS, result
-from termloom.session import materialize
+from termloom.session import materialize, task_count
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output
 from termloom.sources.tables import Inputs, read_stream, read_table, read_tables
@@ -26,6 +26,20 @@ DELIVERIES = 3
 _ROW_KEYS = {"bookings": ["export_id", "row_no"], "booking_exports": ["export_id"], "workbooks": ["workbook_id"]}
 
 
+def _session_sized_for(rows: DataFrame) -> SparkSession:
+    """A copy of the session with as many shuffle partitions as these rows need.
+
+    Adaptive execution cannot size a stream's state, and its first batch fixes the number for good.
+    """
+    spark = rows.sparkSession
+    sized = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            sized.conf.set(name, value)
+    sized.conf.set("spark.sql.shuffle.partitions", task_count(rows))
+    return sized
+
+
 def _backfill(
     spark: SparkSession,
     inputs: Inputs,
@@ -45,7 +59,8 @@ def _backfill(
     waiting = [name for name in folder.names_in(staged) if name.startswith("delivery=")]
 
     folder.make(ARRIVALS)
-    writer = query(read_stream(spark, f"{folder.uri}/{ARRIVALS}", table), output=output).trigger(availableNow=True)
+    arriving = read_stream(_session_sized_for(rows), f"{folder.uri}/{ARRIVALS}", table)
+    writer = query(arriving, output=output).trigger(availableNow=True)
     for name in waiting:
         folder.move(f"{staged}/{name}", f"{ARRIVALS}/{name.replace('=', '-')}")
         writer.start().awaitTermination()

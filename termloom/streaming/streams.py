@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from termloom.functions.dates import day_name
-from termloom.operators.bookings import fill_blanks, typed_bookings
-from termloom.operators.cells import CELL, RESOURCE, labelled_bookings, last_per_cell
+from termloom.operators.bookings import ROW, fill_blanks, typed_bookings
+from termloom.operators.cells import CELL, CELL_VALUES, RESOURCE, labelled_bookings, last_per_cell, merge_cells
 from termloom.operators.resources import adjust_totals
 from termloom.operators.skew import lookup_join
 from termloom.operators.workbooks import is_usable, rejected_uploads, upload_outcomes, workbook_bookings
-from termloom.plans.timetables.updates import compare_with_stored
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output, Release
 from termloom.sources.uploads import first_sheet_rows, spread_out
@@ -69,29 +68,35 @@ def workbook_intake(uploads: DataFrame, output: Output) -> DataStreamWriter:
     return _publishing(uploads, output, apply)
 
 
-def _changed_cells(release: Release, raw: DataFrame, settings: Settings) -> DataFrame:
-    # A stream cannot know which row is an export's last, so no trailer is dropped.
-    incoming = last_per_cell(labelled_bookings(typed_bookings(raw), settings))
-    return compare_with_stored(release, incoming).where(F.col("outcome") != "stale").drop("outcome")
-
-
 def live_cells(raw: DataFrame, output: Output, settings: Settings = DEFAULTS) -> DataStreamWriter:
-    """Upsert the cells that arriving bookings change into ``cells``. The order of arrival is immaterial."""
+    """Upsert the cells that arriving bookings touch into ``cells``. The order of arrival is immaterial.
 
-    def apply(release: Release, batch: DataFrame) -> None:
-        release.upsert("cells", _changed_cells(release, batch, settings).drop("previous"), CELL)
+    Each cell's winner so far is streaming state, so a batch costs what it holds and never scans the table.
+    A stream cannot know which row is an export's last, so no trailer is dropped.
+    """
+    cells = last_per_cell(labelled_bookings(typed_bookings(raw), settings)).select(*CELL, *ROW, *CELL_VALUES)
 
-    return _publishing(raw, output, apply)
+    def apply(release: Release, touched: DataFrame) -> None:
+        release.upsert("cells", touched, CELL)
+
+    return _publishing(cells, output, apply).outputMode("update")
 
 
 def live_totals(raw: DataFrame, output: Output, settings: Settings = DEFAULTS) -> DataStreamWriter:
-    """Keep ``cells`` as ``live_cells`` does, and move each resource's ``totals`` by what its cells gain and lose."""
+    """Move each resource's ``totals`` by what its cells gain and lose. No trailer is dropped.
+
+    Taking back an overwritten booking needs a cell's value before the batch, which a streaming aggregate does
+    not tell. So the numbers of each cell are kept in the table ``counted``, published along with the totals.
+    """
+    numbers = ["hours", "students"]
 
     def apply(release: Release, batch: DataFrame) -> None:
-        stored = release.read("totals") if "totals" in release else None
-        with _cached(_changed_cells(release, batch, settings)) as changes:
-            release.upsert("cells", changes.drop("previous"), CELL)
-            release.upsert("totals", adjust_totals(stored, changes), RESOURCE)
+        schools = batch.select("school_id").distinct()
+        counted, totals = (release.read(name, schools) if name in release else None for name in ("counted", "totals"))
+        incoming = last_per_cell(labelled_bookings(typed_bookings(batch), settings), numbers)
+        merged = merge_cells(incoming, counted, numbers)
+        changes = release.upsert("counted", merged.where(F.col("outcome") != "stale").drop("outcome"), CELL)
+        release.upsert("totals", adjust_totals(totals, changes), RESOURCE)
 
     return _publishing(raw, output, apply)
 
@@ -115,7 +120,8 @@ def closed_day_alerts(
             .distinct()
         )
         if "alerts" in release:
-            alerts = alerts.join(release.read("alerts"), ALERT, "left_anti")
+            reported = release.read("alerts", among=batch.select("school_id").distinct())
+            alerts = alerts.join(reported, ALERT, "left_anti")
         release.append("alerts", alerts)
 
     return _publishing(raw, output, apply)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from termloom import Settings
 from termloom.catalog import JOBS
-from termloom.operators.cells import cell_versions, cells_of
+from termloom.operators.cells import cells_of
+from termloom.operators.history import cell_versions
 from termloom.operators.skew import lookup_join, number_rows, with_range_part
 from termloom.operators.timetable import schedules_of, unfold
 from termloom.plans.inputs import read_bookings_and_holidays
