@@ -6,7 +6,7 @@ array of slot numbers, which the calendar bounds.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import ascending
@@ -55,24 +55,24 @@ def availability_of(
 
 def free_runs(availability: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The unbroken stretches in which each resource is free. Closed days neither break nor lengthen one."""
-    # Counted along the open slots from 1, a run lies between two fences: bookings or the ends of the timetable.
-    places = F.transform("booked_slots", lambda slot: F.array_position("open_slots", slot).cast("int"))
-    fences = F.sort_array(F.array_union(places, F.array(F.lit(0), F.size("open_slots") + 1)))
-    gaps = F.transform(
-        "fences",
-        lambda fence, index: F.struct(fence.alias("offset"), (F.get("fences", index + 1) - fence - 1).alias("length")),
-    )
-    offset, length = F.col("run.offset"), F.col("run.length")
+    # A run lies between two fences: bookings, or the ends of the timetable. Places count the open slots from 1.
+    fences = F.array_prepend(F.array_intersect("open_slots", "booked_slots"), -1)
+    place = F.array_position("open_slots", F.col("fence"))
+    next_place = F.array_position("open_slots", F.get("fences", F.col("index") + 1))
+    length = F.coalesce(next_place, F.size("open_slots") + 1) - place - 1
     return (
         availability.withColumn("fences", fences)
-        .select("*", F.posexplode(F.filter(gaps, lambda gap: gap.length > 0)).alias("index", "run"))
+        .select("*", F.posexplode("fences").alias("index", "fence"))
+        .where(length > 0)
         .select(
             *RESOURCE,
-            (F.col("index") + 1).alias("run_no"),
-            *_named_slot(F.get("open_slots", offset), "first", settings),
-            *_named_slot(F.get("open_slots", offset + length - 1), "last", settings),
-            length.alias("n_slots"),
+            "fence",
+            *_named_slot(F.get("open_slots", place), "first", settings),
+            *_named_slot(F.get("open_slots", place + length - 1), "last", settings),
+            length.cast("int").alias("n_slots"),
         )
+        .withColumn("run_no", F.row_number().over(Window.partitionBy(*RESOURCE).orderBy("fence")))
+        .drop("fence")
     )
 
 

@@ -13,7 +13,7 @@ from termloom.operators.timetable import schedules_of, unfold
 from termloom.operators.workbooks import is_usable, rejected_uploads, upload_outcomes, workbook_bookings
 from termloom.plans.inputs import read_sheet_rows
 from termloom.plans.results import BY_TARGET, SAVED_SHEET_COLUMNS, result
-from termloom.session import materialize
+from termloom.session import materialize, task_count
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output
 from termloom.sinks.workbook_style import DEFAULT_STYLE, WorkbookStyle
@@ -39,6 +39,8 @@ def workbook_timetable(
     sheet_rows = read_sheet_rows(spark, inputs, folder)
     holidays = _holidays_by_workbook(sheet_rows, inputs, settings, calendar_pdf)
     schedules = schedules_of(_cells_by_workbook(sheet_rows, settings), holidays, settings)
+    # These schedules are nearly empty, so their size in bytes would give the unfolding far too few tasks.
+    schedules = schedules.repartition(task_count(sheet_rows), *RESOURCE)
     timetable = result(
         unfold(schedules, [*RESOURCE, "total_hours"]).withColumnRenamed("school_id", "workbook_id"),
         """workbook_id bigint, target string, resource string, class_date date, session string, status string,

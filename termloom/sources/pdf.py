@@ -45,8 +45,9 @@ def text_pieces(data: bytes, wanted: Container[int] | None) -> Iterator[tuple[in
     def follow(value: Any) -> Any:
         return objects[value.object_no] if isinstance(value, _Link) else value
 
-    def pages_below(link: Any) -> list[dict]:
-        node = follow(link)
+    def pages_below(link: _Link) -> list[dict]:
+        # Taking the node out makes a page tree that loops, or repeats a branch, an error.
+        node = objects.pop(link.object_no)
         return [page for kid in follow(node["/Kids"]) for page in pages_below(kid)] if "/Kids" in node else [node]
 
     for page_no, page in enumerate(pages_below(follow(trailer["/Root"])["/Pages"])):

@@ -91,6 +91,15 @@ def test_every_text_survives_the_workbook(spark, awkward, tmp_path):
     assert len(saved) > 8 and not any(saved.values())
 
 
+def test_tasks_that_run_twice_leave_each_workbook_once(spark, awkward, tmp_path):
+    raw, holidays = read_bookings_and_holidays(spark, awkward, Settings())
+    saved = write_workbooks(wide_sheets(cells_of(raw), holidays), tmp_path.as_uri())
+    listed = rows_of(saved, "file_name")
+    assert rows_of(saved, "file_name") == listed
+    assert {(path.name,) for path in tmp_path.iterdir()} == set(listed)
+    assert all(zipfile.ZipFile(path).testzip() is None for path in tmp_path.iterdir())
+
+
 def test_a_file_has_no_name_until_it_is_complete(tmp_path):
     with pytest.raises(OSError, match="lost"), create_file(f"file:{tmp_path}/a.xlsx") as file:
         file.write(b"half")

@@ -12,9 +12,12 @@ from termloom.operators.cells import cells_of
 from termloom.operators.sheets import filled_sheet_cells, sheet_view, wide_sheets
 from termloom.plans.calendars.jobs import academic_calendar, class_suspensions, holiday_table, holiday_year_rollover
 from termloom.plans.inputs import read_bookings_and_holidays
+from termloom.plans.scheduling.jobs import free_venue_runs, team_free_slots
 from termloom.plans.scheduling.leave import leave_overlay
 from termloom.plans.timetables.exports import timetable_wide_sheets
 from termloom.plans.timetables.jobs import configured_timetable, resource_totals, timetable_build, weekly_grid
+from termloom.plans.usage.jobs import venue_utilisation
+from termloom.settings import DAY_NAMES
 from tests.builders import booking, export_rows, pages, school
 from tests.comparing import assert_matches_definition, rows_of
 
@@ -233,3 +236,13 @@ def test_leave_is_merged_into_the_timetable_and_stray_marks_are_reported(spark,
         ("unknown_staff",),
         ("unreadable_date",),
     ]
+
+
+@pytest.mark.parametrize("job", [free_venue_runs, team_free_slots, weekly_grid])
+def test_reports_on_a_timetable_without_slots_are_empty(spark, inputs, job):
+    assert job(spark, inputs, Settings(cutoff=date(2023, 1, 1))).collect() == []
+
+
+def test_a_venue_that_is_never_open_has_no_utilisation(spark, inputs):
+    usage = venue_utilisation(spark, inputs, Settings(weekends=DAY_NAMES))
+    assert rows_of(usage, "open_slots", "utilisation", "usage_rank") == [(0, None, 1)] * 2
