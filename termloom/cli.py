@@ -1,4 +1,4 @@
-"""Run one job from the command line."""
+"""Run one job from the command line. @FILE stands for the arguments in that file, one to a line."""
 
 import argparse
 import dataclasses
@@ -10,6 +10,7 @@ from termloom.catalog import JOBS
 from termloom.session import build_session
 from termloom.settings import DEFAULTS, LABEL_FORMATS, Settings
 from termloom.sinks.output import Output
+from termloom.sinks.workbook_style import DEFAULT_STYLE, WorkbookStyle
 from termloom.sources.tables import SCHEMAS, InputError
 
 _PATH_OPTIONS = {
@@ -44,11 +45,21 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     add("--targets", nargs="+", type=_target, metavar="HEADING[=FORMAT]", help="the timetables wanted (Staff Venue)")
     add("--no-students", dest="count_students", action="store_false", help="count every class size as 0")
     add("--close-on-suspensions", action="store_true", help="also close the days on which classes are suspended")
+    add("--required-headings", nargs="*", metavar="HEADING", help="what a workbook must have (the ten usual ones)")
+    add("--size-heading", help="the heading of the class sizes in a workbook (%(default)s)")
+    add("--hours-title", help="the word in the header of an hours column (%(default)s)")
+    add("--students-title", help="the words in the header of a students column (%(default)s)")
     parser.set_defaults(**dataclasses.asdict(DEFAULTS))
 
 
+def _add_style(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("style", inspect.getdoc(WorkbookStyle))
+    for name, default in dataclasses.asdict(DEFAULT_STYLE).items():
+        group.add_argument("--" + name.replace("_", "-"), type=type(default), default=default, help="(%(default)s)")
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="termloom", description=__doc__)
+    parser = argparse.ArgumentParser(prog="termloom", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
@@ -61,6 +72,8 @@ def _parser() -> argparse.ArgumentParser:
             flag, default = "--" + option.replace("_", "-"), parameter.default
             if option == "settings":
                 _add_settings(command)
+            elif option == "style":
+                _add_style(command)
             elif option in _PATH_OPTIONS:
                 add(flag, help=_PATH_OPTIONS[option])
             elif isinstance(default, (int, float, date)):
@@ -82,6 +95,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[given.job]
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in (vars(given) | {"output_dir": given.output}).items() if name in accepted}
+    if "style" in accepted:
+        options["style"] = WorkbookStyle(**{name: getattr(given, name) for name in dataclasses.asdict(DEFAULT_STYLE)})
     if "settings" in accepted:
         try:
             options["settings"] = _settings(vars(given))
@@ -97,6 +112,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     if not given.output:
         rows.show(truncate=40)
-    elif "output_dir" not in accepted:
-        with Output(spark, given.output).release() as release:
+        return
+    output = Output(spark, given.output)
+    if "output_dir" not in accepted:
+        with output.release() as release:
             release.write(given.job, rows)
+    for name in output:
+        print(f"{name}:", *output.paths(name))

@@ -10,7 +10,7 @@ from termloom.functions.clock import clock_text
 from termloom.settings import CLOSED_MARK, HEADING_COLUMNS, HOURS_STATISTIC, LEAVE_MARK, STUDENTS_STATISTIC
 
 _PLACEHOLDER = re.compile(rf"\[({'|'.join(HEADING_COLUMNS)})\]")
-_TOTAL_ENDING = rf"\(({HOURS_STATISTIC}|{STUDENTS_STATISTIC}):(-?[0-9]{{1,18}})\)\z"
+_TOTAL_ENDING = rf"\(({HOURS_STATISTIC}|{STUDENTS_STATISTIC}):-?[0-9]{{1,18}}\)\z"
 
 
 def per_target(choices: Mapping[str, Column]) -> Column:
@@ -66,12 +66,17 @@ def is_statistic_header(header: Column) -> Column:
     return header.rlike(_TOTAL_ENDING)
 
 
+def header_total(header: Column) -> Column:
+    """The total at the end of a statistic header, whatever the statistic is called."""
+    return F.btrim(F.substring_index(header, ":", -1), F.lit(")")).try_cast("bigint")
+
+
 def parse_statistic_header(header: Column) -> Column:
     """The (resource, statistic, header_total) of a header that passes ``is_statistic_header``."""
     return F.struct(
         F.regexp_replace(header, _TOTAL_ENDING, "").alias("resource"),
         F.regexp_extract(header, _TOTAL_ENDING, 1).alias("statistic"),
-        F.regexp_extract(header, _TOTAL_ENDING, 2).try_cast("bigint").alias("header_total"),
+        header_total(header).alias("header_total"),
     )
 
 

@@ -37,7 +37,7 @@ def independent_clusters(bookings: DataFrame, piece_rows: int = PIECE_ROWS) -> D
 def connected_components(links: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Turn links (school_id, one, other) into (school_id, node, component). A lone node links to itself.
 
-    Each pass joins up what every piece can see, and contracts each node into one of the roots it got. Roots
+    Each pass joins up what every piece can see, and folds each node into one of the roots it got. Roots
     are chosen by a hash that changes with the pass, so even a long chain shrinks by a steady share each
     time. A school that fits in one piece is done after the first pass.
     """

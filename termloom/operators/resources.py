@@ -8,7 +8,7 @@ from termloom.functions.text import name_key
 from termloom.operators.cells import RESOURCE, SHEET, SLOT
 from termloom.operators.skew import lookup_join, number_rows, value_standings
 from termloom.session import materialize
-from termloom.settings import HOURS_STATISTIC, STUDENTS_STATISTIC
+from termloom.settings import DEFAULTS, Settings
 
 
 def total_aggregates() -> list[Column]:
@@ -48,13 +48,13 @@ def adjust_totals(totals: DataFrame | None, changes: DataFrame) -> DataFrame:
     )
 
 
-def with_headers(totals: DataFrame) -> DataFrame:
+def with_headers(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the headers of each resource's statistic columns, like ``R1(Hours:4)``."""
     resource = F.col("resource")
     return totals.withColumns(
         {
-            "hours_header": statistic_header(resource, HOURS_STATISTIC, F.col("total_hours")),
-            "students_header": statistic_header(resource, STUDENTS_STATISTIC, F.col("total_students")),
+            "hours_header": statistic_header(resource, settings.hours_title, F.col("total_hours")),
+            "students_header": statistic_header(resource, settings.students_title, F.col("total_students")),
         }
     )
 

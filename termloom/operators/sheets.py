@@ -17,7 +17,7 @@ from termloom.operators.resources import in_column_order, total_aggregates, with
 from termloom.operators.skew import lookup_join
 from termloom.operators.timetable import shown_slot
 from termloom.session import materialize
-from termloom.settings import CALENDAR_HEADERS, CLOSED_MARK, DEFAULTS, HOURS_STATISTIC, STUDENTS_STATISTIC, Settings
+from termloom.settings import CALENDAR_HEADERS, CLOSED_MARK, DEFAULTS, Settings
 
 PANEL = [*SHEET, "panel_no"]
 
@@ -79,7 +79,7 @@ def wide_sheets(
     Row 1 is the header, which carries the totals. Every panel starts with the calendar columns and has at
     most ``n_columns`` columns. ``cells`` is read twice, so pass a stored table.
     """
-    resources = with_headers(_place_resources(cells, n_columns - len(CALENDAR_HEADERS)))
+    resources = with_headers(_place_resources(cells, n_columns - len(CALENDAR_HEADERS)), settings)
     headers = _side_by_side(F.col("resource"), F.col("hours_header"), F.col("students_header"))
     shown = cells.withColumn("slot", shown_slot(settings)).dropna(subset="slot")
 
@@ -141,15 +141,14 @@ def summarise_saved_sheets(cells: DataFrame) -> DataFrame:
     )
 
 
-def booked_slot_pivots(cells: DataFrame, n_columns: int = SHEET_COLUMNS) -> DataFrame:
+def booked_slot_pivots(cells: DataFrame, settings: Settings = DEFAULTS, n_columns: int = SHEET_COLUMNS) -> DataFrame:
     """The cells pivoted with no calendar or masking, as (school_id, target, panel_no, cells) in order.
 
     A panel is its header and then one row per booked slot, led by the slot key. ``cells`` is read twice.
     """
     resources = _place_resources(cells, n_columns - 1)
-    name = F.col("resource")
-    headers = _side_by_side(name, statistic_header(name, HOURS_STATISTIC), statistic_header(name, STUDENTS_STATISTIC))
-    panels = _panels(resources, headers)
+    name, titles = F.col("resource"), (settings.hours_title, settings.students_title)
+    panels = _panels(resources, _side_by_side(name, *[statistic_header(name, title) for title in titles]))
     body = _booked_rows(cells, resources, SLOT).join(panels.drop("headers"), PANEL)
     rows = _in_reading_order(body.unionByName(panels, allowMissingColumns=True), *SLOT)
     header_row = F.array_prepend("headers", SLOT_KEY_HEADER)

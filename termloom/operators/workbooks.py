@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.settings import HEADING_COLUMNS, REQUIRED_HEADINGS
+from termloom.settings import DEFAULTS, HEADING_COLUMNS, Settings
 
 _DAY_SECONDS = 24 * 60 * 60
 
@@ -16,8 +16,8 @@ _EPOCH_1900, _EPOCH_1904 = date(1899, 12, 31), date(1904, 1, 1)
 _PHANTOM_SERIAL = 60
 
 
-def _missing_headings() -> Column:
-    return F.array_except(F.lit(list(REQUIRED_HEADINGS)), "headings")
+def _missing_headings(settings: Settings) -> Column:
+    return F.array_except(F.lit([*settings.required_headings, *settings.targets]), "headings")
 
 
 def _under(heading: str, values: str = "texts") -> Column:
@@ -45,9 +45,9 @@ def _fraction_minutes(fraction: Column) -> Column:
     return F.when((fraction >= 0) & (fraction < 1), F.floor(F.round(fraction * _DAY_SECONDS) / 60).try_cast("int"))
 
 
-def upload_outcomes(sheet_rows: DataFrame) -> DataFrame:
+def upload_outcomes(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per workbook with its ``outcome``, loaded, unreadable or missing_headings, and the ``reason``."""
-    problem, missing = F.col("problem"), _missing_headings()
+    problem, missing = F.col("problem"), _missing_headings(settings)
     outcome = F.when(problem.isNotNull(), "unreadable").when(F.size(missing) > 0, "missing_headings")
     reason = F.coalesce(problem, F.nullif(F.array_join(missing, ", "), F.lit("")))
     return sheet_rows.where(F.col("row_no") == 1).select(
@@ -55,26 +55,27 @@ def upload_outcomes(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def rejected_uploads(sheet_rows: DataFrame) -> DataFrame:
+def rejected_uploads(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The workbooks that give no rows because they are unreadable or lack headings."""
-    return upload_outcomes(sheet_rows).where(F.col("outcome") != "loaded")
+    return upload_outcomes(sheet_rows, settings).where(F.col("outcome") != "loaded")
 
 
-def workbook_bookings(sheet_rows: DataFrame) -> DataFrame:
+def workbook_bookings(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows between the header and the trailer of every workbook that has the required headings.
 
     Dates and times count only where the cell holds a number; typed text there gives null.
     """
-    texts = {heading: name for heading, name in HEADING_COLUMNS.items() if heading not in ("Date", "Start", "End")}
+    texts = {name: heading for heading, name in HEADING_COLUMNS.items() if heading not in ("Date", "Start", "End")}
+    texts["students"] = settings.size_heading
     is_listed = (F.col("row_no") > 1) & (F.col("row_no") < F.col("last_row_no"))
-    return sheet_rows.where(is_listed & (F.size(_missing_headings()) == 0)).select(
+    return sheet_rows.where(is_listed & (F.size(_missing_headings(settings)) == 0)).select(
         "workbook_id",
         "row_no",
         "school_id",
         _serial_date(_number_under("Date")).alias("class_date"),
         _fraction_minutes(_number_under("Start")).alias("start_min"),
         _fraction_minutes(_number_under("End")).alias("end_min"),
-        *[_under(heading).alias(name) for heading, name in texts.items()],
+        *[_under(heading).alias(name) for name, heading in texts.items()],
     )
 
 

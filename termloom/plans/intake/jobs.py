@@ -20,6 +20,7 @@ from termloom.operators.workbooks import rejected_uploads, workbook_bookings
 from termloom.plans.inputs import read_sheet_rows
 from termloom.plans.results import result
 from termloom.session import materialize
+from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output, Release
 from termloom.sources.tables import Inputs, read_table, read_tables
 
@@ -42,7 +43,11 @@ def booking_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | None =
 
 
 def workbook_ingest(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    folder: str | None = None,
 ) -> DataFrame:
     """Decode uploaded booking workbooks into one table that keeps each file's row numbers.
 
@@ -51,8 +56,8 @@ def workbook_ingest(
     """
     sheet_rows = read_sheet_rows(spark, inputs, folder)
     with Output(spark, output_dir).release() as release:
-        release.write("quarantine", rejected_uploads(sheet_rows))
-        return release.write("workbook_rows", workbook_bookings(sheet_rows))
+        release.write("quarantine", rejected_uploads(sheet_rows, settings))
+        return release.write("workbook_rows", workbook_bookings(sheet_rows, settings))
 
 
 def current_bookings(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:

@@ -72,7 +72,7 @@ def pivot_csv_export(
     Publishes the files as ``pivots``, with a folder per target, and their list as ``files``. Returns the booked
     cells as read back from the files.
     """
-    pivots = booked_slot_pivots(_stored_cells(read_table(spark, inputs, "bookings"), settings))
+    pivots = booked_slot_pivots(_stored_cells(read_table(spark, inputs, "bookings"), settings), settings)
     with Output(spark, output_dir).release() as release:
         folder = release.files("pivots")
         files = release.write("files", write_pivots(pivots, folder))

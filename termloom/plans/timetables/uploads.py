@@ -47,7 +47,7 @@ def workbook_timetable(
            detail string, hours double, students int, total_hours bigint""",
     )
     with Output(spark, output_dir).release() as release:
-        release.write("quarantine", rejected_uploads(sheet_rows))
+        release.write("quarantine", rejected_uploads(sheet_rows, settings))
         return release.write("timetable", timetable, BY_TARGET)
 
 
@@ -70,7 +70,7 @@ def workbook_timetable_export(
     holidays = _holidays_by_workbook(sheet_rows, inputs, settings, calendar_pdf)
     sheets = wide_sheets(materialize(_cells_by_workbook(sheet_rows, settings)), holidays, settings)
     with Output(spark, output_dir).release() as release:
-        release.write("uploads", upload_outcomes(sheet_rows))
+        release.write("uploads", upload_outcomes(sheet_rows, settings))
         files = release.files("workbooks")
         written = write_workbooks(sheets, files, style, "workbook-{}.xlsx")
         saved = release.write("sheets", written.withColumnRenamed("school_id", "workbook_id"))
@@ -80,7 +80,7 @@ def workbook_timetable_export(
 
 def _cells_by_workbook(sheet_rows: DataFrame, settings: Settings) -> DataFrame:
     """The cells of every workbook. To the timetable operators each is a school of its own with a single export."""
-    rows = workbook_bookings(sheet_rows).where(is_usable())
+    rows = workbook_bookings(sheet_rows, settings).where(is_usable())
     bookings = with_measures(rows.withColumns({"school_id": rows.workbook_id, "export_id": rows.workbook_id}))
     return last_per_cell(labelled_bookings(bookings, settings))
 
@@ -88,7 +88,7 @@ def _cells_by_workbook(sheet_rows: DataFrame, settings: Settings) -> DataFrame:
 def _holidays_by_workbook(
     sheet_rows: DataFrame, inputs: Inputs, settings: Settings, calendar_pdf: str | None
 ) -> DataFrame:
-    spark, uploads = sheet_rows.sparkSession, upload_outcomes(sheet_rows)
+    spark, uploads = sheet_rows.sparkSession, upload_outcomes(sheet_rows, settings)
     if calendar_pdf:
         dated = uploads.withColumn("holidays", _pdf_holidays(spark, calendar_pdf, settings).scalar())
     else:

@@ -66,6 +66,9 @@ class Settings:
         targets: The timetables wanted: a heading, and the label format of its cells.
         count_students: Whether venues carry class sizes. If not, every size is 0.
         close_on_suspensions: Whether days with suspended classes are closed like general holidays.
+        required_headings: The headings that an uploaded workbook must have, besides those of the targets.
+        size_heading: The heading under which an uploaded workbook lists class sizes.
+        hours_title, students_title: The words in the headers of the statistic columns.
     """
 
     first_day: date = date(2023, 9, 1)
@@ -76,6 +79,10 @@ class Settings:
     targets: Mapping[str, str] = field(default_factory=LABEL_FORMATS.copy)
     count_students: bool = True
     close_on_suspensions: bool = False
+    required_headings: tuple[str, ...] = REQUIRED_HEADINGS
+    size_heading: str = "Students"
+    hours_title: str = HOURS_STATISTIC
+    students_title: str = STUDENTS_STATISTIC
 
     def __post_init__(self) -> None:
         problems = [f"unknown weekend day {day!r}" for day in self.weekends if day not in DAY_NAMES]

@@ -36,8 +36,9 @@ class Output:
         self.spark = spark
         self.folder = Folder(spark, path or scratch_folder(spark, "output"))
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._next_release()
+    def __iter__(self) -> Iterator[str]:
+        """The names of what is published."""
+        return iter(self._next_release().tables)
 
     @property
     def n_releases(self) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import pick
-from termloom.functions.labels import parse_statistic_header
+from termloom.functions.labels import header_total
 from termloom.operators.batches import map_records
 from termloom.operators.sheets import PANEL, SHEET_COLUMNS, columns_per_resource
 from termloom.settings import CALENDAR_HEADERS, CLOSED_MARK, LEAVE_MARK
@@ -99,7 +99,7 @@ def _row_xml() -> Column:
 
         rest = (
             F.when(is_header & (is_calendar | (role == 0)), string(CellStyle.HEADER))
-            .when(is_header, number(CellStyle.HEADER, parse_statistic_header(text).header_total))
+            .when(is_header, number(CellStyle.HEADER, header_total(text)))
             .when(is_calendar, F.when(is_banded, calendar(CellStyle.BAND)).otherwise(calendar(CellStyle.PLAIN)))
             .when(text == CLOSED_MARK, f'" s="{CellStyle.HOLIDAY:d}" t="s"><v>0</v></c>')
             .when(text == LEAVE_MARK, string(CellStyle.LEAVE))

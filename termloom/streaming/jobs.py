@@ -72,12 +72,17 @@ def _backfill(
 
 
 def stream_workbook_intake(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Load workbooks as they arrive, each exactly once, and return the ledger of what became of them."""
-    output = _backfill(spark, inputs, "workbooks", streams.workbook_intake, output_dir, deliveries)
+    query = partial(streams.workbook_intake, settings=settings)
     return result(
-        output.read("ledger"), "workbook_id bigint, school_id bigint, outcome string, n_rows bigint, n_usable bigint"
+        _backfill(spark, inputs, "workbooks", query, output_dir, deliveries).read("ledger"),
+        "workbook_id bigint, school_id bigint, outcome string, n_rows bigint, n_usable bigint",
     )
 
 

@@ -46,7 +46,7 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def workbook_intake(uploads: DataFrame, output: Output) -> DataStreamWriter:
+def workbook_intake(uploads: DataFrame, output: Output, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Append the rows of arriving workbooks to ``workbook_rows``, and what became of each file to ``ledger``.
 
     Rejected files also go to ``quarantine``. A workbook that is in the ledger is never loaded again.
@@ -57,13 +57,13 @@ def workbook_intake(uploads: DataFrame, output: Output) -> DataStreamWriter:
         if "ledger" in release:
             fresh = fresh.join(release.read("ledger"), "workbook_id", "left_anti")
         with _cached(first_sheet_rows(fresh)) as sheet_rows:
-            rows = release.append("workbook_rows", workbook_bookings(sheet_rows))
+            rows = release.append("workbook_rows", workbook_bookings(sheet_rows, settings))
             counts = rows.groupBy("workbook_id").agg(
                 F.count("*").alias("n_rows"), F.count_if(is_usable()).alias("n_usable")
             )
-            ledger = upload_outcomes(sheet_rows).join(counts, "workbook_id", "left")
+            ledger = upload_outcomes(sheet_rows, settings).join(counts, "workbook_id", "left")
             release.append("ledger", ledger.fillna(0, ["n_rows", "n_usable"]))
-            release.append("quarantine", rejected_uploads(sheet_rows))
+            release.append("quarantine", rejected_uploads(sheet_rows, settings))
 
     return _publishing(uploads, output, apply)
 

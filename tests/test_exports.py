@@ -131,15 +131,20 @@ def test_a_pivot_split_over_several_files_reads_back_whole(spark, awkward, tmp_p
     assert rows_of(cells, *columns) == expected
 
 
-def test_the_command_line_goes_from_a_workbook_and_a_pdf_to_a_timetable_workbook(spark, tmp_path):
+def test_the_command_line_goes_from_a_workbook_and_a_pdf_to_a_timetable_workbook(spark, tmp_path, capsys):
     listing, calendar, output_dir = tmp_path / "list.xlsx", tmp_path / "calendar.pdf", tmp_path / "out"
-    listing.write_bytes(xlsx([HEADINGS, sheet_row(), sheet_row(Date=45174), ["End"]]))
+    headings = [{"Weekday": None, "Students": "Size"}.get(heading, heading) for heading in HEADINGS]
+    listing.write_bytes(xlsx([headings, sheet_row(), sheet_row(Date=45174), ["End"]]))
     calendar.write_bytes(pdf(pdf_text("2023\nSeptember\n5 General holiday (Oak Day)")))
     files = ["--folder", str(listing), "--calendar-pdf", str(calendar), "--output", str(output_dir)]
     wishes = ["--all-pages", "--cutoff", "2023-09-05", "--weekends", "--targets", "Venue=[Subject]\\n[Staff]"]
-    main(["workbook_timetable_export", *files, *wishes])
+    wishes += ["--required-headings", "Date", "--size-heading", "Size", "--hours-title", "h", "--font-size", "14"]
+    (tmp_path / "wishes").write_text("\n".join(wishes))
+    main(["workbook_timetable_export", *files, f"@{tmp_path}/wishes"])
 
     (saved,) = published_folder(spark, output_dir, "workbooks").iterdir()
+    assert str(saved.parent) in capsys.readouterr().out
+    assert b'<sz val="14"/>' in zipfile.ZipFile(saved).read("xl/styles.xml")
     with open(saved, "rb") as file:
         rows = {row_no: list(values.values()) for row_no, values in Workbook(file).rows("Venue")}
     assert len(rows) == 11
