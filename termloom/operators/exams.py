@@ -36,10 +36,7 @@ def assign_periods(bookings: DataFrame, piece_rows: int = PIECE_ROWS, narrow_gro
         .where(F.col("n_subjects") > 1)
     )
     memberships = lookup_join(taught, shared_groups, GROUP)
-    widths = memberships.groupBy(*SUBJECT).agg(
-        (F.count("*") <= narrow_groups).alias("is_narrow"),
-        F.max_by("gp", F.struct("n_subjects", "gp")).alias("largest_gp"),
-    )
+    widths = memberships.groupBy(*SUBJECT).agg((F.count("*") <= narrow_groups).alias("is_narrow"))
     memberships = materialize(lookup_join(memberships, widths, SUBJECT))
     return (
         taught.select(*SUBJECT)
@@ -51,10 +48,15 @@ def assign_periods(bookings: DataFrame, piece_rows: int = PIECE_ROWS, narrow_gro
 
 
 def _count_conflicts(memberships: DataFrame) -> DataFrame:
-    narrow, wide = memberships.where("is_narrow"), memberships.where(~F.col("is_narrow"))
+    is_narrow = F.col("is_narrow")
+    narrow, wide = memberships.where(is_narrow), memberships.where(~is_narrow)
     terms = [_narrow_conflicts(narrow)]
     if not wide.isEmpty():
-        terms += _wide_conflicts(narrow, wide, memberships)
+        involved = lookup_join(memberships, wide.select(*GROUP).distinct(), GROUP, "left_semi")
+        numbers = number_rows(involved.select(*SUBJECT).distinct(), SCHOOL, ["subject"], "number")
+        numbered = materialize(lookup_join(involved, numbers, SUBJECT))
+        terms.append(_count_met(narrow, numbered.where(~is_narrow)))
+        terms.append(_count_met(wide, numbered).withColumn("term", F.col("term") - 1))
     return reduce(DataFrame.union, terms).groupBy(*SUBJECT).agg(F.sum("term").alias("n_conflicts"))
 
 
@@ -72,24 +74,16 @@ def _narrow_conflicts(narrow: DataFrame) -> DataFrame:
     return counted.select(*SUBJECT, (sign * F.col("n_others")).alias("term"))
 
 
-def _wide_conflicts(narrow: DataFrame, wide: DataFrame, memberships: DataFrame) -> list[DataFrame]:
-    """Conflicts that involve a wide subject, as terms for both sides.
+def _count_met(memberships: DataFrame, numbered: DataFrame) -> DataFrame:
+    """How many of the numbered subjects each subject shares a group with, itself included if it is one of them.
 
-    A wide subject's largest group counts by its size. Only its other groups are searched for more subjects.
+    Each group is a bitmap of its subjects, 32768 to a row, and a subject unites the bitmaps of its groups.
     """
-    is_largest = F.col("gp") == F.col("largest_gp")
-    in_largest = wide.where(is_largest)
-    wide_per_group = in_largest.groupBy(*GROUP).agg(F.count("*").alias("term"))
-
-    searches = wide.where(~is_largest).select(*GROUP, "subject", "largest_gp").toDF(*GROUP, "seeker", "home")
-    met = lookup_join(memberships, searches, GROUP).select(*SUBJECT, "is_narrow", "seeker", F.col("home").alias("gp"))
-    beyond_largest = met.distinct().join(memberships, [*SUBJECT, "gp"], "left_anti")
-    sides = F.array_compact(F.array("seeker", F.when(F.col("is_narrow"), F.col("subject"))))
-    return [
-        in_largest.select(*SUBJECT, F.col("n_subjects") - 1),
-        lookup_join(narrow, wide_per_group, GROUP).select(*SUBJECT, "term"),
-        beyond_largest.select(*SCHOOL, F.explode(sides), F.lit(1)),
-    ]
+    bitmaps = numbered.groupBy(*GROUP, F.bitmap_bucket_number("number").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap")
+    )
+    united = lookup_join(memberships, bitmaps.hint("merge"), GROUP).groupBy(*SUBJECT, "bucket")
+    return united.agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("term")).drop("bucket")
 
 
 def _first_fit(memberships: DataFrame, piece_rows: int) -> DataFrame:

@@ -14,9 +14,13 @@ class Folder:
     def _at(self, name: str):
         return self._path_type(f"{self.uri}/{name}")
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
+        return self._fs.exists(self._at(name))
+
     def names_in(self, name: str) -> list[str]:
         """The sorted names of the entries of a subfolder; none if it does not exist."""
-        if not self._fs.exists(self._at(name)):
+        if not self.exists(name):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
@@ -26,7 +30,7 @@ class Folder:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or subfolder. An existing target is an error."""
-        if self._fs.exists(self._at(target)) or not self._fs.rename(self._at(source), self._at(target)):
+        if self.exists(target) or not self._fs.rename(self._at(source), self._at(target)):
             raise OSError(f"Cannot move {source} to {target} in {self.uri}; is another run writing there?")
 
     def read_text(self, name: str) -> str:

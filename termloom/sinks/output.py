@@ -11,9 +11,11 @@ folders that a retention job can expire. An output takes one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,13 @@ from termloom.sinks.filesystem import Folder
 
 _MANIFESTS = "_manifests"
 
-# An upsert writes only its own rows, as a new part. Past this many parts, they are merged to keep reads cheap.
-MAX_PARTS = 32
+# An append or upsert adds only its own rows, as a new part. This many parts of like age are merged into one,
+# so that a table keeps few parts and each row is rewritten only a few times in its life.
+PARTS_TO_MERGE = 8
+
+
+def _manifest(number: int) -> str:
+    return f"{_MANIFESTS}/{number:09d}.json"
 
 
 class Output:
@@ -42,8 +49,13 @@ class Output:
 
     @property
     def n_releases(self) -> int:
-        """How many releases have been published, which is also the number of the latest."""
-        return self._next_release().number - 1
+        """The number of the latest release. Numbers have no gaps, so it is found without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(_manifest(number))
+
+        limit = next(filter(is_free, (2**power for power in count())))
+        return bisect_left(range(1, limit), True, key=is_free)
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """The table as last published; see ``Release.read``."""
@@ -61,28 +73,29 @@ class Output:
         draft = f"{release.name}/_manifest.json"
         self.folder.write_text(draft, json.dumps(release.tables, indent=1))
         self.folder.make(_MANIFESTS)
-        self.folder.move(draft, f"{_MANIFESTS}/{release.number:09d}.json")
+        self.folder.move(draft, _manifest(release.number))
 
     def superseded(self) -> list[str]:
-        """The release folders that no published table uses: replaced output, and what stopped runs left."""
+        """The folders that no published table uses any more: replaced output, and what stopped runs left."""
         upcoming = self._next_release()
-        used = {part["rows"].split("/")[0] for table in upcoming.tables.values() for part in table["parts"]}
-        return [
-            f"{self.folder.uri}/{name}"
-            for name in self.folder.names_in(".")
-            if name.startswith("release-") and name not in used and int(name.split("-")[1]) < upcoming.number
-        ]
+        parts = [part for table in upcoming.tables.values() for part in table["parts"]]
+        used = {part.get(kind) for part in parts for kind in ("rows", "replaces")}
+        releases = [name for name in self.folder.names_in(".") if name.startswith("release-")]
+        finished = [name for name in releases if int(name.split("-")[1]) < upcoming.number]
+        written = [f"{release}/{name}" for release in finished for name in self.folder.names_in(release)]
+        return [f"{self.folder.uri}/{path}" for path in written if path not in used]
 
     def _next_release(self) -> "Release":
-        manifests = self.folder.names_in(_MANIFESTS)
-        if not manifests:
-            return Release(self, 1, {})
-        tables = json.loads(self.folder.read_text(f"{_MANIFESTS}/{manifests[-1]}"))
-        return Release(self, int(manifests[-1].removesuffix(".json")) + 1, tables)
+        latest = self.n_releases
+        return Release(self, latest + 1, json.loads(self.folder.read_text(_manifest(latest))) if latest else {})
 
 
 class Release:
-    """The tables of an output as they will be once this release is published."""
+    """The tables of an output as they will be once this release is published.
+
+    In the manifest a table has a ``schema`` and ``parts``, and a ``key`` if it takes upserts. A part names the
+    folder of its ``rows``, the folder of the keys that it ``replaces`` in older parts, and its merge ``level``.
+    """
 
     def __init__(self, output: Output, number: int, tables: dict[str, dict]):
         self._spark = output.spark
@@ -96,7 +109,15 @@ class Release:
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table or set of files, oldest first."""
-        return [f"{self._folder.uri}/{part['rows']}" for part in self.tables[name]["parts"]]
+        return [f"{self._folder.uri}/{part['rows']}" for part in self._parts(name)]
+
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The rows of a table, without those that a later upsert replaced.
+
+        ``among`` holds values of some key columns, and keeps only the rows that match one. It applies to each
+        part as it is scanned, so an update that looks up a few schools never shuffles the rest of the table.
+        """
+        return self._rows_of(name, self._parts(name), among)
 
     def files(self, name: str) -> str:
         """A new folder that the caller fills with files. It replaces the earlier one of this name."""
@@ -106,14 +127,12 @@ class Release:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, and return a scan of what was written."""
-        self.tables[name] = {"schema": rows.schema.json(), "parts": [{"rows": self._save(name, rows, partition_by)}]}
-        return self.read(name)
+        self.tables[name] = {"schema": rows.schema.json(), "parts": []}
+        return self._add(name, {"rows": self._save(name, rows, partition_by)}, partition_by)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to an unpartitioned table that only grows, and return a scan of them."""
-        saved = self._save(name, rows)
-        self.tables.setdefault(name, {"schema": rows.schema.json(), "parts": []})["parts"].append({"rows": saved})
-        return self._scan(name, saved)
+        return self._add(name, {"rows": self._save(name, rows)}) if name in self else self.write(name, rows)
 
     def upsert(
         self,
@@ -130,22 +149,29 @@ class Release:
         """
         if name not in self:
             return self.write(name, rows, partition_by)
-        table, saved = self.tables[name], self._save(name, rows, partition_by)
-        keys = saved if replaced is None else self._save(f"{name}.replaced", replaced.select(*key))
-        table["key"] = list(key)
-        table["parts"].append({"rows": saved, "replaces": keys})
-        if len(table["parts"]) > MAX_PARTS:
-            table["parts"] = [{"rows": self._save(f"{name}.whole", self.read(name), partition_by)}]
-        return self._scan(name, saved)
-
-    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
-        """The rows of a table, without those that a later upsert replaced.
-
-        ``among`` holds values of some key columns, and keeps only the rows that match one. It applies to each
-        part as it is scanned, so an update that looks up a few schools never shuffles the rest of the table.
-        """
-        parts, key = self.tables[name]["parts"], self.tables[name].get("key")
+        self.tables[name]["key"] = list(key)
+        saved = self._save(name, rows, partition_by)
+        keys = saved if replaced is None else self._save(f"{name}.keys", replaced.select(*key))
+        return self._add(name, {"rows": saved, "replaces": keys}, partition_by)
 
+    def _parts(self, name: str) -> list[dict]:
+        if name not in self:
+            raise LookupError(f"Nothing is published as {name} in {self._folder.uri}")
+        return self.tables[name]["parts"]
+
+    def _add(self, name: str, part: dict, partition_by: Sequence[str] = ()) -> DataFrame:
+        parts, key = self._parts(name), self.tables[name].get("key")
+        parts.append(part | {"level": 0})
+        while len(alike := [old for old in parts if old["level"] == parts[-1]["level"]]) >= PARTS_TO_MERGE:
+            level = parts[-1]["level"] + 1
+            merged = {"rows": self._save(f"{name}.{level}", self._rows_of(name, alike), partition_by), "level": level}
+            if key and len(alike) < len(parts):
+                keys = reduce(DataFrame.union, [self._scan(name, old["replaces"]).select(key) for old in alike])
+                merged["replaces"] = self._save(f"{name}.{level}.keys", keys.distinct())
+            parts[-len(alike) :] = [merged]
+        return self._scan(name, part["rows"])
+
+    def _rows_of(self, name: str, parts: list[dict], among: DataFrame | None = None) -> DataFrame:
         def scan(*folders: str) -> DataFrame:
             rows = self._scan(name, *folders)
             return rows if among is None else lookup_join(rows, among, among.columns, "left_semi").select(rows.columns)
@@ -153,6 +179,7 @@ class Release:
         def stacked(kind: str, numbers: range) -> DataFrame:
             return reduce(DataFrame.union, [scan(parts[n][kind]).withColumn("part_no", F.lit(n)) for n in numbers])
 
+        key = self.tables[name].get("key")
         if key is None or len(parts) == 1:
             return scan(*[part["rows"] for part in parts])
         older, newer = stacked("rows", range(len(parts) - 1)), stacked("replaces", range(1, len(parts)))

@@ -31,7 +31,11 @@ def test_readers_see_the_old_output_until_the_new_one_is_complete(spark, tmp_pat
     with output.release() as second:
         second.write("a", pairs(spark, (2, "new")))
     assert rows_of(output.read("a")) == [(2, "new")]
-    assert [path.rpartition("/")[2] for path in output.superseded()] == [first.name, stopped.name]
+    assert [path.split("/")[-2:] for path in output.superseded()] == [
+        [first.name, "a"],
+        [stopped.name, "a"],
+        [stopped.name, "b"],
+    ]
 
 
 def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
@@ -44,15 +48,23 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
 
 
 def test_upserts_replace_whole_groups_and_are_merged_from_time_to_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(output_module, "MAX_PARTS", 3)
-    output, expected = Output(spark, str(tmp_path)), {}
-    for groups in ({1: "ab", 2: "c"}, {1: "d", 3: "e"}, {1: "", 3: "fg"}, {1: "h"}, {2: ""}):
-        rows = pairs(spark, *[(key, value) for key, values in groups.items() for value in values])
+    monkeypatch.setattr(output_module, "PARTS_TO_MERGE", 2)
+    output, expected, everything = Output(spark, str(tmp_path)), {}, []
+    upserts = [{1: "ab", 2: "c"}, {1: "d", 3: "e"}, {1: "", 3: "fg"}, {1: "h"}, {2: "", 4: "i"}, {4: "j"}, {3: "k"}]
+    for number, groups in enumerate(upserts, start=1):
+        rows = [(key, value) for key, values in groups.items() for value in values]
         with output.release() as release:
-            release.upsert("a", rows, ["key"], pairs(spark, *groups.items()), partition_by=["value"])
+            release.upsert("a", pairs(spark, *rows), ["key"], pairs(spark, *groups.items()), partition_by=["value"])
+            release.append("log", pairs(spark, *rows))
         expected |= groups
+        everything += rows
         assert rows_of(output.read("a")) == [(key, value) for key in sorted(expected) for value in expected[key]]
-        assert len(output.paths("a")) <= 3
+        assert len(output.paths("a")) == len(output.paths("log")) == number.bit_count()
+    assert rows_of(output.read("log")) == sorted(everything)
+    assert rows_of(output.read("a", among=pairs(spark, (3, "")).select("key"))) == [(3, "k")]
+
+    expired = [path.removeprefix("file:") + "/" for path in output.superseded()]
+    assert expired and not any(path in file for file in output.read("a").inputFiles() for path in expired)
 
 
 def test_a_newer_export_replaces_its_list_and_an_older_one_does_not(spark, tables, tmp_path):
