@@ -31,7 +31,12 @@ def unusual_values(current: DataFrame) -> DataFrame:
 
     A ``score`` of 1 is just suspect, and higher is more so. The bookings must carry ``week_day``.
     """
-    derived = {"day": F.unix_date("class_date"), "day_name": day_name(F.col("class_date")), "minutes": minutes()}
+    derived = {
+        "day": F.unix_date("class_date"),
+        "day_name": day_name(F.col("class_date")),
+        "week_day": F.initcap(F.substring(F.trim("week_day"), 1, 3)),
+        "minutes": minutes(),
+    }
     bookings = materialize(current.withColumns(derived).drop("end_min", "session", "hours", "module_code", "staff"))
     for key, habit in [*_numeric_habits(bookings), *_stray_texts(bookings)]:
         bookings = lookup_join(bookings, habit, key, "left")
@@ -60,7 +65,7 @@ def _findings() -> list[Column]:
             _finding("minutes", lengths[1], length_score, "unusual length for this kind of class"),
         ),
         _finding("students", sizes[1], size_score, "unusual size for this class"),
-        stray("week_day", "stray_weekday", "not what the school usually types for this day of the week"),
+        stray("week_day", "stray_weekday", "weekday and date disagree"),
         F.coalesce(
             stray("venue", "stray_spelling", "room usually spelt differently"),
             stray("venue", "stray_room", "room named only here"),

@@ -84,14 +84,15 @@ def meeting_slots(bookings: DataFrame, holidays: DataFrame, settings: Settings =
         .groupBy(*teacher, "module_code")
         .agg(F.collect_set(shown_slot(settings)).alias("booked_slots"))
     )
-
-    def united(rows: DataFrame, key: list[str]) -> DataFrame:
-        slots = rows.select(*key, F.posexplode_outer("booked_slots").alias("index", "slot"))
-        n_rows = F.count_if(F.zeroifnull("index") == 0)
-        return slots.groupBy(*key).agg(F.collect_set("slot").alias("booked_slots"), n_rows.alias("n_rows"))
-
+    slots, united = F.explode_outer("booked_slots"), F.collect_set("slot").alias("booked_slots")
+    teachers = teaching.withColumn("slot", slots).groupBy(*teacher).agg(united)
     members = teaching.where(F.col("module_code") != "").drop("booked_slots")
-    teams = united(lookup_join(members, united(teaching, teacher), teacher), team)
+    teams = (
+        lookup_join(members, teachers, teacher)
+        .withColumn("slot", slots)
+        .groupBy(*team)
+        .agg(united, F.count_distinct("staff").alias("n_staff"))
+    )
     week_slots = F.sequence((F.col("week_no") - 1) * SLOTS_PER_WEEK, F.col("week_no") * SLOTS_PER_WEEK - 1)
     return (
         _with_free_slots(teams, holidays, settings)
@@ -100,7 +101,7 @@ def meeting_slots(bookings: DataFrame, holidays: DataFrame, settings: Settings =
         .select(
             *team,
             "week_no",
-            F.col("n_rows").alias("n_staff"),
+            "n_staff",
             F.size("suitable").alias("n_slots"),
             *_named_slot(F.array_min("suitable"), "first", settings),
         )
