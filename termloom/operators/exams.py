@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.bookings import SCHOOL
@@ -23,6 +23,7 @@ GROUP = [*SCHOOL, "gp"]
 # A subject with up to this many groups is narrow: all subsets of its groups can be listed.
 NARROW_GROUPS = 8
 
+# The bits of a bigint without its sign.
 _WORD_BITS = 63
 
 
@@ -36,7 +37,9 @@ def assign_periods(bookings: DataFrame, piece_rows: int = PIECE_ROWS, narrow_gro
         .where(F.col("n_subjects") > 1)
     )
     memberships = lookup_join(taught, shared_groups, GROUP)
-    widths = memberships.groupBy(*SUBJECT).agg((F.count("*") <= narrow_groups).alias("is_narrow"))
+    # Subjects share a piece with the rest of their largest group, where it fits, and so do not wait for each other.
+    home = F.when(F.max("n_subjects") * F.count("*") <= piece_rows, _largest_group()).otherwise(F.col("subject"))
+    widths = memberships.groupBy(*SUBJECT).agg((F.count("*") <= narrow_groups).alias("is_narrow"), home.alias("home"))
     memberships = materialize(lookup_join(memberships, widths, SUBJECT))
     return (
         taught.select(*SUBJECT)
@@ -47,6 +50,10 @@ def assign_periods(bookings: DataFrame, piece_rows: int = PIECE_ROWS, narrow_gro
     )
 
 
+def _largest_group() -> Column:
+    return F.max_by("gp", F.struct("n_subjects", "gp"))
+
+
 def _count_conflicts(memberships: DataFrame) -> DataFrame:
     is_narrow = F.col("is_narrow")
     narrow, wide = memberships.where(is_narrow), memberships.where(~is_narrow)
@@ -88,13 +95,13 @@ def _count_met(memberships: DataFrame, numbered: DataFrame) -> DataFrame:
 
 def _first_fit(memberships: DataFrame, piece_rows: int) -> DataFrame:
     """Give every subject the lowest period that its groups have free."""
-    claims, fixed = memberships.select(*SUBJECT, "gp"), []
+    claims, fixed = memberships.select(*SUBJECT, "gp", "home"), []
 
     # A group too large for a piece would be worked off one piece per pass. All its subjects conflict, so
     # numbering them is already a first fit.
     oversized = memberships.where(F.col("n_subjects") > piece_rows)
     if not oversized.isEmpty():
-        largest = oversized.groupBy(*SCHOOL).agg(F.max_by("gp", F.struct("n_subjects", "gp")).alias("gp"))
+        largest = oversized.groupBy(*SCHOOL).agg(_largest_group().alias("gp"))
         subjects = lookup_join(claims, largest, GROUP).select(*SUBJECT)
         fixed = [materialize(number_rows(subjects, SCHOOL, ["subject"], "period_no"))]
         claims = lookup_join(claims, fixed[0], SUBJECT, "left_anti")
@@ -115,7 +122,8 @@ def _first_fit(memberships: DataFrame, piece_rows: int) -> DataFrame:
             rows = rows.unionByName(taken, allowMissingColumns=True)
         return solve_pieces(rows, SCHOOL, _fit_piece, "subject string, period_no int")
 
-    fitted = settle(claims, oversized_scopes(claims, SCHOOL, piece_rows), SCHOOL, "subject", "gp", decide)
+    large_schools = oversized_scopes(claims, SCHOOL, piece_rows)
+    fitted = settle(claims, large_schools, SCHOOL, "subject", "gp", decide, deal_by="home")
     return reduce(DataFrame.unionByName, fixed, fitted)
 
 
