@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,7 +59,10 @@ def read_tables(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFr
             raise InputError(f"No path is given for the table {name}")
         schema = StructType.fromDDL(SCHEMAS[name])
         read = _read_csv if path.rstrip("/").endswith(".csv") else _read_parquet
-        table, stored = read(spark, path, schema)
+        try:
+            table, stored = read(spark, path, schema)
+        except AnalysisException as error:
+            raise InputError(f"Cannot read the table {name}: {error}") from error
         accepted = {column.lower() for column in stored}.union(OPTIONAL_COLUMNS)
         missing += [f"{name}.{column}" for column in schema.names if column not in accepted]
         tables.append(table)

@@ -163,6 +163,7 @@ def test_the_command_line_publishes_a_report_under_the_name_of_its_job(spark, aw
     ("arguments", "message"),
     [
         (["timetable_build"], "No path is given for the table bookings"),
+        (["timetable_build", "--input", "no-such-folder"], "Cannot read the table bookings"),
         (["timetable_build", "--weekends", "Sunday"], "unknown weekend day"),
         (["timetable_build", "--targets", "Gp"], "Gp needs a label format"),
     ],
