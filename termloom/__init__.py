@@ -1,7 +1,14 @@
 """Half-day class timetables, and the analyses around them, for many schools at once on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from termloom.session import build_session
 from termloom.settings import Settings
 from termloom.sinks.output import Output
 
 __all__ = ["Output", "Settings", "build_session"]
+
+# The package's code travels with the tasks that call it, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,20 +1,15 @@
 """The one bridge to Python in tasks, for file formats and sequential rules that expressions cannot state."""
 
-import sys
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The package's code travels with the tasks that call it, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules["termloom"])
-
 
 def _values(column: pa.Array) -> list:
     """Going through NumPy is many times faster, but would turn null numbers into NaN and lists into arrays."""
