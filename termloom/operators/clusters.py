@@ -1,17 +1,13 @@
 """Sets of teachers, venues and groups that share no booking with the rest of their school."""
 
-from collections.abc import Iterator
-from itertools import count
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.members import member_ids, member_name, member_target
 from termloom.operators.bookings import SCHOOL
-from termloom.operators.pieces import PIECE_ROWS, oversized_scopes, solve_pieces, with_piece
+from termloom.operators.graphs import connected_components
+from termloom.operators.pieces import PIECE_ROWS
 from termloom.operators.skew import lookup_join
-from termloom.session import materialize
 
 
 def independent_clusters(bookings: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
@@ -22,7 +18,7 @@ def independent_clusters(bookings: DataFrame, piece_rows: int = PIECE_ROWS) -> D
         .dropna(subset="other")
         .distinct()
     )
-    members = connected_components(links, piece_rows)
+    members = connected_components(links, SCHOOL, piece_rows)
     clusters = members.groupBy(*SCHOOL, "component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     return lookup_join(members, clusters, [*SCHOOL, "component"]).select(
         *SCHOOL,
@@ -32,59 +28,3 @@ def independent_clusters(bookings: DataFrame, piece_rows: int = PIECE_ROWS) -> D
         member_name(F.col("lowest")).alias("cluster_resource"),
         F.col("size").alias("cluster_size"),
     )
-
-
-def connected_components(links: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
-    """Turn links (school_id, one, other) into (school_id, node, component). A lone node links to itself.
-
-    Each pass joins up what every piece can see, and folds each node into one of the roots it got. Roots
-    are chosen by a hash that changes with the pass, so even a long chain shrinks by a steady share each
-    time. A school that fits in one piece is done after the first pass.
-    """
-    links, steps = materialize(links), []
-    for pass_no in count():
-        seed = F.lit(pass_no)
-        ranked = with_piece(links, oversized_scopes(links, SCHOOL, piece_rows), SCHOOL, "one", "other").withColumns(
-            {"one_rank": F.xxhash64("one", seed), "other_rank": F.xxhash64("other", seed)}
-        )
-        roots = materialize(solve_pieces(ranked, SCHOOL, _find_roots, "node string, root string"))
-        step = materialize(
-            roots.groupBy(*SCHOOL, "node").agg(
-                F.min_by("root", F.xxhash64("root", seed)).alias("component"),
-                (F.min("root") != F.max("root")).alias("is_bridge"),
-            )
-        )
-        steps.append(step.drop("is_bridge"))
-        if step.where("is_bridge").isEmpty():
-            break
-        ends = _relabel(_relabel(roots.toDF(*SCHOOL, "one", "other"), steps[-1], "one"), steps[-1], "other")
-        links = materialize(ends.where(F.col("one") != F.col("other")).distinct())
-
-    # Later steps are smaller, so composing from the last keeps the total work linear.
-    components = steps.pop()
-    while steps:
-        components = materialize(_relabel(steps.pop(), components, "component"))
-    return components
-
-
-def _relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in a column by their components, where they have one."""
-    renaming = components.select(*SCHOOL, F.col("node").alias(column), F.col("component").alias("renamed"))
-    joined = lookup_join(rows, renaming, [*SCHOOL, column], "left")
-    return joined.withColumn(column, F.coalesce("renamed", column)).select(rows.columns)
-
-
-def _find_roots(links: list[Any]) -> Iterator[tuple[str, str]]:
-    """Union-find over one piece. A node is (rank, name), and the lowest in a set is its root."""
-    parent: dict[tuple[int, str], tuple[int, str]] = {}
-
-    def find(node: tuple[int, str]) -> tuple[int, str]:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for link in links:
-        low, high = sorted((find((link.one_rank, link.one)), find((link.other_rank, link.other))))
-        parent[high] = low
-    return ((node[1], find(node)[1]) for node in parent)

@@ -9,10 +9,15 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
 
+def local_path(uri: str) -> str | None:
+    """The path of a ``file:`` location, which is on storage that every machine has mounted; otherwise None."""
+    return "/" + uri.removeprefix("file:").lstrip("/") if uri.startswith("file:") else None
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
     """Resolve a location as Spark writes it: ``file:``, ``hdfs://``, ``s3a://``, ``gs://`` and so on."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    if path := local_path(uri):
+        return LocalFileSystem(), path
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 

@@ -11,8 +11,9 @@ from random import Random
 import pytest
 
 from termloom import Settings
-from termloom.operators.clusters import connected_components, independent_clusters
+from termloom.operators.clusters import independent_clusters
 from termloom.operators.exams import assign_periods
+from termloom.operators.graphs import connected_components
 from termloom.operators.leave import LANE_ROWS, assign_cover
 from termloom.operators.pieces import PIECE_ROWS
 from termloom.operators.repair import repair
@@ -30,7 +31,7 @@ def test_components_of_a_chain_a_star_and_a_loner_across_many_pieces(spark):
         [*chain, *star, (1, "alone", "alone"), (2, "c000", "s0")], "school_id bigint, one string, other string"
     )
     components = defaultdict(list)
-    for school_id, node, component in rows_of(connected_components(links, piece_rows=40)):
+    for school_id, node, component in rows_of(connected_components(links, ["school_id"], piece_rows=40)):
         components[school_id, component].append(node)
     assert sorted((nodes[0], len(nodes)) for nodes in components.values()) == [
         ("alone", 1),
