@@ -1,5 +1,7 @@
 """NumPy and Arrow building blocks for the work inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,6 +16,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Numbers that are not negative, in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive pieces starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -40,9 +47,34 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def order_of(values: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned values. Sorting their top bits with the index packed in beats ``argsort``."""
+    index_bits = len(values).bit_length()
+    spare_bits = max(0, int(values.max(initial=0)).bit_length() + index_bits - 64)
+    packed = values.astype(np.uint64) >> spare_bits << index_bits | np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = (packed & np.uint64((1 << index_bits) - 1)).view(np.int64)
+    return order[np.argsort(values[order], kind="stable")] if spare_bits else order
+
+
+def pieces_up_to(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a sequence into consecutive pieces whose sizes add up to at most ``limit``, unless an item alone is more."""
+    bounds, first = bounds_of(sizes), 0
+    while first < len(sizes):
+        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
+        yield slice(first, end)
+        first = end
+
+
+def distinct_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, found by hashing, and the index of each value among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
 def is_repeated(values: np.ndarray) -> np.ndarray:
-    """Which values occur more than once."""
-    order = np.argsort(values)
+    """Which of some unsigned values occur more than once."""
+    order = order_of(values)
     ordered = values[order]
     twins = np.flatnonzero(ordered[1:] == ordered[:-1])
     repeated = np.zeros(len(values), bool)
@@ -69,3 +101,8 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Cut values into one Arrow list for each piece of ``bounds``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def flattened(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The values of an Arrow list column, and the bounds of each list among them. A null list is empty."""
+    return lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())

@@ -1,15 +1,22 @@
 """Each corpus operator as a job over a folder of tables, with the settings that production runs use."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.corpus import spread
+from termloom.llm.decontamination import find_leaks
+from termloom.llm.language_model import score_texts, train_language_model
 from termloom.llm.mixing import plan_mix
+from termloom.llm.passages import find_repeated_passages
 from termloom.llm.quality import assess_quality
+from termloom.llm.simhash import near_copy_groups
+from termloom.llm.suffixes import remove_repeated_bytes
 from termloom.llm.token_counts import count_tokens
-from termloom.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
+from termloom.llm.toxicity import score_toxicity, train_toxicity
+from termloom.llm.urls import ALLOW, BLOCK, UNWANTED, UrlRule, judge_urls
 
 # The sources weigh 3, 1 and 2 in turn and share 150 percent of all words; none is read more than twice.
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_epochs": 2}
@@ -21,6 +28,36 @@ SITE_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 
+_RULE_ROWS = ", ".join(
+    f"({tier}, '{rule.verdict}', '{rule.host}', '{rule.path}')"
+    for tier, rules in enumerate([SITE_RULES, UNWANTED])
+    for rule in rules
+)
+
+# What url_verdicts returns, as DuckDB SQL that tries each rule on each page.
+URL_VERDICTS_SQL = f"""
+WITH rules (tier, verdict, host, path) AS (VALUES {_RULE_ROWS}),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, u.host, u.path, CASE WHEN tier = 0 THEN r.host || r.path END AS rule,
+       coalesce(r.verdict, 'allow') AS verdict, CASE WHEN tier = 1 THEN r.host || r.path END AS pattern
+FROM urls u LEFT JOIN rules r ON ('.' || u.host) GLOB ('*.' || r.host) AND u.path GLOB (r.path || '*')
+QUALIFY row_number() OVER (
+    PARTITION BY page_id ORDER BY tier, length(r.host || r.path) DESC, r.verdict DESC, r.host || r.path
+) = 1
+"""
+
+NEAR_COPIES = {"shingle_words": 4, "max_distance": 4}
+
+REPEAT_BYTES = 200
+
+TOXIC_FROM = 0.7
+
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
@@ -38,6 +75,10 @@ def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Decide how many words of each document the training mix takes, so that each source meets its target."""
     return plan_mix(_documents(spark, folder), **MIX)
@@ -48,12 +89,75 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_corpus_table(spark, folder, "pages"), SITE_RULES)
 
 
+def perplexity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a trigram model on nine folds of the documents and score all ten, to tell prose from noise."""
+    docs, held_out = _documents(spark, folder), _fold(10) == 0
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Measure each document, and tell which lines cleaning removes and whether the document is kept."""
     return assess_quality(_documents(spark, folder)).drop("clean_text")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document its SimHash fingerprint and the smallest id in its group of near copies."""
+    groups = near_copy_groups(_documents(spark, folder), **NEAR_COPIES)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def token_counts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Count each document's tokens. The default vocabulary lies in the folder that ``TOKENIZER_DIR`` names."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return count_tokens(_documents(spark, folder), model_path)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List each document that holds a benchmark item, with the item and how much of it."""
+    return find_leaks(_documents(spark, folder), read_corpus_table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document's text without the passages that earlier documents have, and tell which those are."""
+    return find_repeated_passages(_documents(spark, folder)).select(
+        "doc_id",
+        (F.size("spans") > 0).alias("has_repeats"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _bytes_in("spans").alias("n_removed"),
+        F.array_sort(F.array_distinct("spans.source_id")).alias("source_doc_ids"),
+        "text",
+    )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell how much of each document lies in long byte strings that occur twice, with a digest of the rest."""
+    return remove_repeated_bytes(_documents(spark, folder), REPEAT_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        _bytes_in("spans").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn toxicity from the labels of two folds out of three, and score every document."""
+    docs, held_out = _documents(spark, folder), _fold(3) == 1
+    model = train_toxicity(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("passages").cast("long").alias("n_passages"),
+    )

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from termloom.llm.arrays import GOLDEN, bounds_of, ranges, scramble
+from termloom.llm.arrays import GOLDEN, bounds_of, pieces_up_to, ranges, scramble
 
 BLOCK_BYTES = 1 << 20
 
@@ -100,9 +100,5 @@ def _hash_slices(padded: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.n
 
 def blocks_of(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[slice, Texts]]:
     """Cut a binary column into blocks of whole texts, with their rows. Only a lone text may exceed the size."""
-    bounds = bounds_of(pc.binary_length(column).to_numpy())
-    first = 0
-    while first < len(column):
-        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + block_bytes, "right")) - 1)
-        yield slice(first, end), Texts.of(column[first:end])
-        first = end
+    for rows in pieces_up_to(pc.binary_length(column).to_numpy(), block_bytes):
+        yield rows, Texts.of(column[rows])
