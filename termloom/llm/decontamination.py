@@ -59,7 +59,7 @@ class ItemIndex:
     def __init__(self, items: pa.Table, search: Containment):
         self.search, self.ids = search, items["item_id"].combine_chunks()
         shingles, self.bounds = flattened(items["shingles"].combine_chunks())
-        self.shingles, self.sizes = shingles.to_numpy(), np.diff(self.bounds)
+        self.shingles, self.sizes = shingles.to_numpy().view(np.uint64), np.diff(self.bounds)
         signatures = items["signature"].combine_chunks().flatten().to_numpy().view(np.uint32).reshape(len(items), -1)
         partition_of = np.minimum(np.log2(self.sizes).astype(np.uint64), _LARGEST_PARTITION)
         self.partitions = set(partition_of.tolist())
