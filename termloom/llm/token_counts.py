@@ -42,7 +42,7 @@ class UnigramCounter(dict[str, int]):
         self._byte_fallback = any(map(source.is_byte, ids))
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._alphabet = {piece for piece in scores if len(piece) == 1}
-        self._splits_at_spaces = all(SPACE not in piece.lstrip(SPACE) for piece in scores)
+        self._splits_at_spaces = SPACE in scores and all(SPACE not in piece.lstrip(SPACE) for piece in scores)
         self._pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._pieces.add_word(piece, (len(piece), score, 1))
