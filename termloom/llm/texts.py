@@ -73,8 +73,8 @@ class Texts:
         bounds = self.bounds.tolist()
         return (self.data[start:end] for start, end in zip(bounds, bounds[1:]))
 
-    def words(self, alphabet: bytes) -> Words:
-        """Find all words and give each a 64-bit hash."""
+    def words(self, alphabet: bytes, stem_bytes: int | None = None) -> Words:
+        """Find all words and give each a 64-bit hash: of the whole word, or of its first ``stem_bytes``."""
         size = len(self.data)
         padded = self.data.translate(alphabet) + b" " * 8
         inside = np.frombuffer(padded, np.uint8, size + 1) != ord(" ")
@@ -83,7 +83,8 @@ class Texts:
         continues[self.bounds] = False
         starts = np.flatnonzero(inside & ~continues)
         ends = np.flatnonzero(inside[:-1] & ~continues[1:]) + 1
-        return Words(_hash_slices(padded, starts, ends - starts), starts, ends, np.searchsorted(starts, self.bounds))
+        hashes = _hash_slices(padded, starts, np.minimum(ends - starts, stem_bytes or size))
+        return Words(hashes, starts, ends, np.searchsorted(starts, self.bounds))
 
 
 def _hash_slices(padded: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Toxicity as the maximal-scoring segments of a text, so that one abusive passage counts however long the rest is.
 
 1. Each word scores its log-odds of coming from a toxic document, under a mixture of two Dirichlet priors: most
-   words are as common there as anywhere, and a few may be far more common. Every word also pays a small toll.
+   words are as common there as anywhere, and a few may be far more common. A word takes the score of its stem if
+   that is higher, which covers rare inflections. Every word also pays a small toll.
 2. One linear scan finds all maximal-scoring segments.
 3. In clean text, segments above a score are Poisson events whose rate falls exponentially with it. That extreme-value
    law, fitted on the clean training documents, gives each passage an E-value and all of a document's one p-value.
@@ -26,14 +27,14 @@ from termloom.llm.arrays import distinct_of, run_starts, scramble, struct_of, su
 from termloom.llm.corpus import map_texts, store, text_bytes
 from termloom.llm.counting import MESSAGES, Tally, add_up_totals, reduce_counts, send_counts, send_totals
 from termloom.llm.hash_arrays import HashArray
-from termloom.llm.texts import BARE, Texts, blocks_of
+from termloom.llm.texts import BARE, Texts, Words, blocks_of
 from termloom.session import scratch_folder
 from termloom.sinks.filesystem import Folder
 
 # Up to this many labels are broadcast to the documents; more are joined by a shuffle.
 BROADCAST_LABELS = 2_000_000
 
-_SHARD_BYTES, _COUNTING_BYTES = 32 << 20, 4 << 20
+_SHARD_BYTES, _COUNTING_BYTES = 32 << 20, 2 << 20
 _N_MARKS = 3
 _SEGMENT = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
 _SCAN = "n_words long, segments array<struct<start: int, end: int, score: double>>"
@@ -46,17 +47,18 @@ class Scoring:
     A priori ``marker_share`` of all words mark toxicity, with ``marker_prior`` as their pseudo-counts of toxic and
     clean documents. The others stay near the corpus's rate, held by ``neutral_strength`` pseudo-counts. Each word pays
     ``toll``. Segments that score under ``floor`` are noise, and those with an E-value up to ``max_e_value`` are
-    significant. About ``max_copies`` near copies of a text are learned from, so that no group of copies can pass off
-    its ordinary words as markers.
+    significant. Of a text and its near copies about ``max_copies`` are learned from, so that no group of copies can
+    pass off its ordinary words as markers.
     """
 
     marker_share: float = 0.005
     marker_prior: tuple[float, float] = (2.0, 1.0)
     neutral_strength: float = 100.0
-    toll: float = 0.04
+    stem_bytes: int = 6
+    toll: float = 0.02
     floor: float = 0.5
     max_e_value: float = 0.05
-    max_copies: int = 4
+    max_copies: int = 1
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, scoring: Scoring = Scorin
     examples = _labelled_texts(docs, chosen)
 
     words = HashArray(Folder(spark, scratch_folder(spark, "toxicity")).uri, n_bytes // _SHARD_BYTES + 1, 2)
-    counts = examples.mapInArrow(partial(_count_words, words.n_shards), MESSAGES)
+    counts = examples.mapInArrow(partial(_count_words, scoring, words.n_shards), MESSAGES)
     in_toxic, in_clean = add_up_totals(reduce_counts(counts, words.n_shards, (1, 2), partial(_store, words)))["words"]
     model = ToxicityModel(scoring, words, (in_toxic + 1) / (in_toxic + in_clean + 2))
 
@@ -161,10 +163,8 @@ def _without_most_copies(labelled: DataFrame, max_copies: int) -> tuple[DataFram
             lowest[number, owners[starts]] = np.minimum.reduceat(scramble(shingles + number).view(np.int64), starts)
         return pa.array(lowest.T.tolist(), pa.list_(pa.int64()))
 
-    marked = labelled.select(
-        "doc_id", "toxic", F.length("text").alias("n_bytes"), map_texts(marks, "array<long>", F.col("text")).alias("marks")
-    )
-    marked = store(marked)
+    own_marks = map_texts(marks, "array<long>", F.col("text")).alias("marks")
+    marked = store(labelled.select("doc_id", "toxic", F.length("text").alias("n_bytes"), own_marks))
     lane = F.pmod(F.xxhash64("doc_id"), F.lit(max_copies)).alias("lane")
     firsts = (
         marked.select("doc_id", "toxic", lane, F.posexplode("marks"))
@@ -175,14 +175,20 @@ def _without_most_copies(labelled: DataFrame, max_copies: int) -> tuple[DataFram
     return chosen, marked.agg(F.sum("n_bytes")).first()[0] or 0
 
 
-def _count_words(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(scoring: Scoring, texts: Texts) -> tuple[Words, np.ndarray]:
+    """The words, and the hashes of all of them followed by the hashes of all their stems."""
+    words = texts.words(BARE)
+    return words, np.concatenate([words.hashes, ~texts.words(BARE, scoring.stem_bytes).hashes])
+
+
+def _count_words(scoring: Scoring, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A word counts once for each document, however often a rant repeats it."""
     for batch in batches:
         labels = batch["toxic"].to_numpy(zero_copy_only=False)
         for rows, texts in blocks_of(batch["text"], _COUNTING_BYTES):
-            words = texts.words(BARE)
-            distinct, places = distinct_of(words.hashes)
-            pairs = np.sort(places.astype(np.int64) * len(texts) + words.owners())
+            words, features = _features(scoring, texts)
+            distinct, places = distinct_of(features)
+            pairs = np.sort(places.astype(np.int64) * len(texts) + np.tile(words.owners(), 2))
             places, owners = np.divmod(pairs[run_starts(pairs)], len(texts))
             is_toxic = labels[rows][owners]
             counts = [np.bincount(places[chosen], minlength=len(distinct)) for chosen in (is_toxic, ~is_toxic)]
@@ -214,14 +220,14 @@ def _log_odds(model: ToxicityModel, in_toxic: int, in_clean: int) -> float:
 
 def _scan(model: ToxicityModel, texts: Texts, own_labels: pa.Array | None = None) -> pa.Array:
     """Each text's segments above the floor. Given the texts' ``own_labels``, their own counts are left out."""
-    words = texts.words(BARE)
-    in_toxic, in_clean = model.words.find_words(words.hashes)
+    words, features = _features(model.scoring, texts)
+    in_toxic, in_clean = model.words.find_words(features)
     if own_labels is not None:
-        is_toxic = np.repeat(own_labels.to_numpy(zero_copy_only=False), words.counts)
+        is_toxic = np.tile(np.repeat(own_labels.to_numpy(zero_copy_only=False), words.counts), 2)
         in_toxic, in_clean = in_toxic - is_toxic, in_clean - ~is_toxic
     pairs, places = distinct_of(in_toxic << 32 | in_clean)
     odds = np.array([_log_odds(model, *divmod(pair, 1 << 32)) for pair in pairs.tolist()])
-    scores = odds[places] - model.scoring.toll
+    scores = odds[places].reshape(2, -1).max(axis=0) - model.scoring.toll
 
     segments = []
     for base, offset, end in zip(texts.bounds, words.bounds, words.bounds[1:]):
@@ -236,7 +242,7 @@ def _scan(model: ToxicityModel, texts: Texts, own_labels: pa.Array | None = None
 
 
 def _with_evidence(scans: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the significant ``passages``, and ``evidence``: log(1 - log p), for the chance p that clean text does as well.
+    """Add the significant ``passages``, and ``evidence``: log(1 - log p), where clean text does as well by chance p.
 
     ``r`` passages whose surprises, minus the logs of their E-values, add up to ``t`` have p = exp(-t) * t^(r-1) /
     (r! (r-1)!). The best segment alone gives p = 1 - exp(-E), also if it is not significant. The smaller counts.
@@ -252,7 +258,8 @@ def _with_evidence(scans: DataFrame, model: ToxicityModel) -> DataFrame:
     of_all = together - (F.size("passages") - 1) * F.log(together) + F.aggregate(ranks, F.lit(0.0), lambda a, b: a + b)
     best = surprise(F.array_max("segments.score"))
     of_best = F.greatest(best, -F.log(-F.expm1(-F.exp(-best))))
-    return scans.withColumn("passages", passages).withColumn("evidence", F.log1p(F.greatest(of_all, of_best, F.lit(0.0))))
+    evidence = F.log1p(F.greatest(of_all, of_best, F.lit(0.0)))
+    return scans.withColumn("passages", passages).withColumn("evidence", evidence)
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
