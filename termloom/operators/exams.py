@@ -9,12 +9,13 @@ from collections.abc import Iterator
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.bookings import SCHOOL
-from termloom.operators.pieces import PIECE_ROWS, oversized_scopes, settle, solve_pieces
+from termloom.operators.pieces import PIECE_ROWS, solve_pieces
 from termloom.operators.skew import lookup_join, number_rows
+from termloom.operators.turns import settle, with_turn
 from termloom.session import materialize
 
 SUBJECT = [*SCHOOL, "subject"]
@@ -28,7 +29,11 @@ _WORD_BITS = 63
 
 
 def assign_periods(bookings: DataFrame, piece_rows: int = PIECE_ROWS, narrow_groups: int = NARROW_GROUPS) -> DataFrame:
-    """One row per subject with ``n_conflicts`` and ``period_no``, the first period that no conflict holds."""
+    """One row per subject with ``n_conflicts`` and ``period_no``, the first period that no conflict holds.
+
+    A school's largest group chooses first, and the most entangled subjects before the others, which tends to need
+    few periods. Neither ``piece_rows`` nor ``narrow_groups`` changes the result.
+    """
     taught = materialize(bookings.where(F.col("subject") != "").select(*SUBJECT, "gp").distinct())
     shared_groups = (
         taught.where(F.col("gp") != "")
@@ -37,9 +42,7 @@ def assign_periods(bookings: DataFrame, piece_rows: int = PIECE_ROWS, narrow_gro
         .where(F.col("n_subjects") > 1)
     )
     memberships = lookup_join(taught, shared_groups, GROUP)
-    # Subjects share a piece with the rest of their largest group, where it fits, and so do not wait for each other.
-    home = F.when(F.max("n_subjects") * F.count("*") <= piece_rows, _largest_group()).otherwise(F.col("subject"))
-    widths = memberships.groupBy(*SUBJECT).agg((F.count("*") <= narrow_groups).alias("is_narrow"), home.alias("home"))
+    widths = memberships.groupBy(*SUBJECT).agg((F.count("*") <= narrow_groups).alias("is_narrow"))
     memberships = materialize(lookup_join(memberships, widths, SUBJECT))
     return (
         taught.select(*SUBJECT)
@@ -50,10 +53,6 @@ def assign_periods(bookings: DataFrame, piece_rows: int = PIECE_ROWS, narrow_gro
     )
 
 
-def _largest_group() -> Column:
-    return F.max_by("gp", F.struct("n_subjects", "gp"))
-
-
 def _count_conflicts(memberships: DataFrame) -> DataFrame:
     is_narrow = F.col("is_narrow")
     narrow, wide = memberships.where(is_narrow), memberships.where(~is_narrow)
@@ -95,25 +94,24 @@ def _count_met(memberships: DataFrame, numbered: DataFrame) -> DataFrame:
 
 def _first_fit(memberships: DataFrame, piece_rows: int) -> DataFrame:
     """Give every subject the lowest period that its groups have free."""
-    claims, fixed = memberships.select(*SUBJECT, "gp", "home"), []
-
-    # A group too large for a piece would be worked off one piece per pass. All its subjects conflict, so
-    # numbering them is already a first fit.
-    oversized = memberships.where(F.col("n_subjects") > piece_rows)
-    if not oversized.isEmpty():
-        largest = oversized.groupBy(*SCHOOL).agg(_largest_group().alias("gp"))
-        subjects = lookup_join(claims, largest, GROUP).select(*SUBJECT)
-        fixed = [materialize(number_rows(subjects, SCHOOL, ["subject"], "period_no"))]
+    largest = memberships.groupBy(*SCHOOL).agg(F.max_by("gp", F.struct("n_subjects", "gp")).alias("largest"))
+    in_largest, n_subjects = F.col("gp") == F.col("largest"), F.col("n_subjects")
+    claims = lookup_join(memberships, largest, SCHOOL)
+    claims, fixed = materialize(with_turn(claims, SUBJECT, -F.count_if(in_largest), F.sum(1 - n_subjects))), []
+
+    # The subjects of the largest group all conflict, so numbering them in turn gives what first fit would, without
+    # working them off one piece per pass.
+    too_many = claims.where(in_largest & (n_subjects > piece_rows)).select(*SUBJECT, "turn")
+    if not too_many.isEmpty():
+        fixed = [materialize(number_rows(too_many, SCHOOL, ["turn", "subject"], "period_no").drop("turn"))]
         claims = lookup_join(claims, fixed[0], SUBJECT, "left_anti")
 
     def decide(marked: DataFrame, decided: DataFrame | None) -> DataFrame:
-        waiting = marked.where(~F.col("is_owned")).select(*SUBJECT).distinct()
         # Groups with the same subjects in a piece act as one cohort, so a subject in countless groups is cheap.
         groups = (
-            lookup_join(marked, waiting, SUBJECT, "left_anti")
-            .groupBy(*GROUP, "piece")
-            .agg(F.sort_array(F.collect_list("subject")).alias("subjects"))
-            .withColumn("cohort", F.sha2(F.to_json("subjects"), 256))
+            marked.groupBy(*GROUP, "piece", "is_owned")
+            .agg(F.sort_array(F.collect_list(F.struct("turn", "subject"))).alias("subjects"))
+            .withColumn("cohort", F.sha2(F.to_json("subjects.subject"), 256))
         )
         rows = groups.drop("gp").distinct()
         earlier = fixed if decided is None else [*fixed, decided]
@@ -122,8 +120,7 @@ def _first_fit(memberships: DataFrame, piece_rows: int) -> DataFrame:
             rows = rows.unionByName(taken, allowMissingColumns=True)
         return solve_pieces(rows, SCHOOL, _fit_piece, "subject string, period_no int")
 
-    large_schools = oversized_scopes(claims, SCHOOL, piece_rows)
-    fitted = settle(claims, large_schools, SCHOOL, "subject", "gp", decide, deal_by="home")
+    fitted = settle(claims.select(*SUBJECT, "gp", "turn"), SCHOOL, "subject", "gp", decide, piece_rows)
     return reduce(DataFrame.unionByName, fixed, fitted)
 
 
@@ -136,18 +133,22 @@ def _taken_periods(memberships: DataFrame, periods: DataFrame, cohorts: DataFram
 
 
 def _fit_piece(rows: list[Any]) -> Iterator[tuple[str, int]]:
-    """First fit within a piece. The most entangled subjects go first, which tends to need fewer periods."""
-    taken, cohorts, weight = defaultdict(int), defaultdict(list), defaultdict(int)
+    """First fit within a piece. A subject that must wait for a lower piece holds up the rest of its groups."""
+    taken, cohorts, held_up = defaultdict(int), defaultdict(set), set()
     for row in rows:
         if row.subjects is None:
             taken[row.cohort] |= row.word << (row.word_no * _WORD_BITS)
-        for subject in row.subjects or ():
-            cohorts[subject].append(row.cohort)
-            weight[subject] += len(row.subjects) - 1
-
-    for subject in sorted(cohorts, key=lambda name: (-weight[name], name)):
-        blocked = reduce(int.__or__, (taken[cohort] for cohort in cohorts[subject]))
+        elif not row.is_owned:
+            held_up.add(row.cohort)
+        for entry in row.subjects or ():
+            cohorts[*entry["turn"], entry["subject"]].add(row.cohort)
+
+    for (*_, subject), own in sorted(cohorts.items()):
+        if held_up & own:
+            held_up |= own
+            continue
+        blocked = reduce(int.__or__, (taken[cohort] for cohort in own))
         lowest_free = ~blocked & (blocked + 1)
-        for cohort in cohorts[subject]:
+        for cohort in own:
             taken[cohort] |= lowest_free
         yield subject, lowest_free.bit_length()

@@ -10,7 +10,7 @@ from termloom.operators.bookings import ROW, fill_blanks
 from termloom.operators.calendars import is_closed, with_calendar
 from termloom.operators.cells import CELL, CELL_VALUES, RESOURCE, SLOT
 from termloom.operators.saved_sheets import classified_cells
-from termloom.operators.skew import lookup_join
+from termloom.operators.skew import lookup_join, number_rows
 from termloom.operators.timetable import shown_slot
 from termloom.session import materialize
 from termloom.settings import DEFAULTS, LEAVE_MARK, SESSIONS, UNASSIGNED_STAFF, Settings
@@ -18,9 +18,6 @@ from termloom.settings import DEFAULTS, LEAVE_MARK, SESSIONS, UNASSIGNED_STAFF,
 # All vacancies of one subject in one slot have the same candidates, so candidates are found per need.
 NEED = ["school_id", "slot", "subject"]
 
-# The most vacancies or volunteers of one need that are ranked in one window.
-LANE_ROWS = 100_000
-
 
 def leave_marks(sheets: DataFrame) -> DataFrame:
     """The distinct staff cells that any saved sheet marks as leave."""
@@ -109,7 +106,7 @@ def best_candidates(vacancies: DataFrame, offers: DataFrame, top: int) -> DataFr
     return lookup_join(vacancies, offers.withColumn("candidate_rank", rank).where(F.col("candidate_rank") <= top), NEED)
 
 
-def assign_cover(vacancies: DataFrame, offers: DataFrame, lane_rows: int = LANE_ROWS) -> DataFrame:
+def assign_cover(vacancies: DataFrame, offers: DataFrame) -> DataFrame:
     """Add ``n_candidates`` and ``cover_staff`` to each vacancy; nobody covers two classes in one slot.
 
     In each pass every teacher who is still free volunteers for one need, and each need hands its vacancies
@@ -126,7 +123,7 @@ def assign_cover(vacancies: DataFrame, offers: DataFrame, lane_rows: int = LANE_
         preference = F.xxhash64("candidate", "subject", F.lit(pass_no)) if pass_no else -F.col("days_taught")
         choice = F.min(F.struct(preference.alias("preference"), "subject", "days_taught"))
         volunteers = offers.groupBy(*teacher).agg(choice.alias("choice")).select(*teacher, "choice.*")
-        paired = materialize(_pair_off(unfilled, volunteers, lane_rows, pass_no))
+        paired = materialize(_pair_off(unfilled, volunteers))
         matches.append(paired.dropna(subset="candidate"))
         unfilled = paired.where(F.col("candidate").isNull()).drop("candidate")
         still_needed = lookup_join(offers, unfilled.select(*NEED).distinct(), NEED, "left_semi")
@@ -138,24 +135,19 @@ def assign_cover(vacancies: DataFrame, offers: DataFrame, lane_rows: int = LANE_
     return lookup_join(vacancies, n_candidates, NEED, "left").fillna(0, "n_candidates").join(cover, vacancy, "left")
 
 
-def _pair_off(vacancies: DataFrame, volunteers: DataFrame, lane_rows: int, pass_no: int) -> DataFrame:
-    """Give the n-th vacancy of a need its n-th volunteer, or null. A large need is split into lanes."""
+def _pair_off(vacancies: DataFrame, volunteers: DataFrame) -> DataFrame:
+    """Give the n-th vacancy of a need its n-th volunteer, or null."""
 
     def side(rows: DataFrame, is_vacancy: bool, name: str, days_taught: Column) -> DataFrame:
         flag = F.lit(is_vacancy).alias("is_vacancy")
-        return rows.select(*NEED, flag, F.col(name).alias("name"), days_taught.alias("days_taught"))
+        return rows.select(*NEED, flag, F.col(name).alias("name"), (-days_taught).alias("precedence"))
 
     both = side(vacancies, True, "staff", F.lit(0)).union(side(volunteers, False, "candidate", F.col("days_taught")))
-    lanes = both.groupBy(*NEED).agg(F.ceil(F.count("*") / lane_rows).alias("n_lanes"))
     is_vacancy, name = F.col("is_vacancy"), F.col("name")
-    queue = Window.partitionBy(*NEED, "lane", is_vacancy).orderBy(F.desc("days_taught"), name)
     return (
-        lookup_join(both, lanes, NEED)
-        .withColumn("lane", F.pmod(F.xxhash64(name, F.lit(pass_no)), "n_lanes"))
-        .repartition(*NEED, "lane")
-        .withColumn("place", F.row_number().over(queue))
-        .groupBy(*NEED, "lane", "place")
+        number_rows(both, [*NEED, "is_vacancy"], ["precedence", "name"], "place")
+        .groupBy(*NEED, "place")
         .agg(F.max(F.when(is_vacancy, name)).alias("staff"), F.max(F.when(~is_vacancy, name)).alias("candidate"))
         .dropna(subset="staff")
-        .drop("lane", "place")
+        .drop("place")
     )

@@ -51,34 +51,3 @@ def solve_pieces(
 
     ordered = ordered.repartition(*key).sortWithinPartitions(*key)
     return map_records(ordered, solve_each, ", ".join([*scope_columns, columns]))
-
-
-def settle(
-    claims: DataFrame,
-    oversized: DataFrame,
-    scope: Sequence[str],
-    item: str,
-    resource: str,
-    decide: Callable[[DataFrame, DataFrame | None], DataFrame],
-    deal_by: str | None = None,
-) -> DataFrame:
-    """Decide every item, where items compete for the resources they claim, and return all decisions.
-
-    ``claims`` has one row per item and resource, and its items are dealt into pieces. In each pass a resource
-    belongs to the lowest piece that still claims it, so pieces cannot contradict each other. ``decide`` gets
-    the open claims, marked ``is_owned``, and the earlier decisions if any. It must return a row for at least
-    every item that owns all its resources, which the lowest piece's items do. Items that agree in the column
-    ``deal_by`` share a piece; putting rivals together that way saves passes.
-    """
-    if oversized.isEmpty():
-        return materialize(decide(claims.withColumns({"piece": F.lit(0), "is_owned": F.lit(True)}), None))
-
-    claims, decided = materialize(with_piece(claims, oversized, scope, deal_by or item)), None
-    while decided is None or not claims.isEmpty():
-        owners = claims.groupBy(*scope, resource).agg(F.min("piece").alias("owner"))
-        marked = lookup_join(claims, owners, [*scope, resource], "left")
-        marked = marked.withColumn("is_owned", F.coalesce("owner", "piece") == F.col("piece")).drop("owner")
-        step = materialize(decide(marked, decided))
-        decided = step if decided is None else decided.union(step)
-        claims = materialize(lookup_join(claims, step.select(*scope, item), [*scope, item], "left_anti"))
-    return decided

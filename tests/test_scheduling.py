@@ -7,15 +7,17 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from termloom import Settings
+from termloom.operators import exams
+from termloom.operators import repair as repairing
 from termloom.operators.clusters import independent_clusters
 from termloom.operators.exams import assign_periods
 from termloom.operators.graphs import connected_components
-from termloom.operators.leave import LANE_ROWS, assign_cover
-from termloom.operators.pieces import PIECE_ROWS
+from termloom.operators.leave import assign_cover
 from termloom.operators.repair import repair
 from termloom.plans.inputs import read_bookings_and_holidays, read_bookings_in_force
 from termloom.plans.scheduling.jobs import exam_periods, timetable_repair
@@ -79,7 +81,16 @@ def test_exam_periods_with_huge_groups_and_a_subject_that_everyone_takes(spark):
     bookings = spark.createDataFrame(taught, "school_id bigint, subject string, gp string")
     periods = rows_of(assign_periods(bookings, piece_rows=60, narrow_groups=2))
     assert_first_fit(periods, taught)
-    assert rows_of(assign_periods(bookings.repartition(3), piece_rows=60, narrow_groups=2)) == periods
+    assert rows_of(assign_periods(bookings.repartition(3))) == periods
+
+
+def test_an_oversized_school_of_independent_parts_takes_one_pass(spark):
+    taught = [(1, f"S{part}.{n}", f"G{part}.{n + step}") for part in range(60) for n in range(5) for step in (0, 1)]
+    bookings = spark.createDataFrame(taught, "school_id bigint, subject string, gp string")
+    with patch.object(exams, "solve_pieces", wraps=exams.solve_pieces) as passes:
+        assert_first_fit(rows_of(assign_periods(bookings, piece_rows=20)), taught)
+    assert passes.call_count == 1
+    assert passes.call_args.args[0].select("piece").distinct().count() == 24
 
 
 def assert_nobody_is_wasted(assigned: list[tuple], candidates: dict[tuple, set[str]]) -> None:
@@ -107,21 +118,35 @@ def test_cover_leaves_no_vacancy_open_that_could_be_filled(spark, request, data)
     assert_nobody_is_wasted([(*vacancy(row), row.n_candidates, row.cover_staff) for row in assigned], candidates)
 
 
-@pytest.mark.parametrize("lane_rows", [LANE_ROWS, 8])
-def test_cover_when_vacancies_compete_for_the_same_teachers(spark, lane_rows):
+def cover_of(spark, vacancies: list[tuple], offers: list[tuple]) -> list[tuple]:
+    assigned = assign_cover(
+        spark.createDataFrame(vacancies, "school_id bigint, slot int, subject string, staff string"),
+        spark.createDataFrame(offers, "school_id bigint, slot int, subject string, candidate string, days_taught int"),
+    )
+    return rows_of(assigned, "slot", "staff", "n_candidates", "cover_staff")
+
+
+@pytest.mark.parametrize("coalescing", ["true", "false"])
+def test_the_most_experienced_cover_also_where_a_need_spans_several_tasks(spark, configure, coalescing):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": coalescing})
+    assigned = cover_of(spark, [(1, 0, "A", name) for name in "abcd"], [(1, 0, "A", f"T{n}", n) for n in range(30)])
+    assert assigned == [(0, "a", 30, "T29"), (0, "b", 30, "T28"), (0, "c", 30, "T27"), (0, "d", 30, "T26")]
+
+
+def test_cover_when_vacancies_compete_for_the_same_teachers(spark):
     random = Random(5)
     vacancies = [(1, n % 2, random.choice("AAAABCD"), f"absent {n}") for n in range(70)]
     offers = [
         (1, slot, subject, f"T{n}", n % 5) for n in range(33) for slot in (0, 1) for subject in random.sample("ABCE", 2)
     ]
-    assigned = assign_cover(
-        spark.createDataFrame(vacancies, "school_id bigint, slot int, subject string, staff string"),
-        spark.createDataFrame(offers, "school_id bigint, slot int, subject string, candidate string, days_taught int"),
-        lane_rows,
-    )
+    assigned = cover_of(spark, vacancies, offers)
     candidates = {(row[1], row[3]): {offer[3] for offer in offers if offer[:3] == row[:3]} for row in vacancies}
-    assert assigned.count() == len(vacancies)
-    assert_nobody_is_wasted(rows_of(assigned, "slot", "staff", "n_candidates", "cover_staff"), candidates)
+    assert len(assigned) == len(vacancies)
+    assert_nobody_is_wasted(assigned, candidates)
+
+
+def week_of(day: date) -> int:
+    return (day - date(2023, 9, 1)).days // 7
 
 
 def assert_repaired(rows: list, inputs: str) -> None:
@@ -149,7 +174,7 @@ def assert_repaired(rows: list, inputs: str) -> None:
         if row.action != "unplaced":
             assert not is_closed(row.school_id, row.new_class_date)
             assert row.new_end_min - row.new_start_min == row.end_min - row.start_min
-            assert len({(day - date(2023, 9, 1)).days // 7 for day in (row.class_date, row.new_class_date)}) == 1
+            assert week_of(row.new_class_date) >= week_of(row.class_date)
             for diary in diaries(row, row.new_class_date, row.new_venue):
                 placed[diary].add((row.new_start_min, row.new_end_min, row.action, row.subject, before))
     assert not any(overlap(*pair) for entries in placed.values() for pair in combinations(entries, 2))
@@ -169,10 +194,11 @@ def test_a_repaired_timetable_has_no_clash_and_no_needless_change(spark, request
     rows = timetable_repair(spark, inputs).collect()
     assert_repaired(rows, inputs)
     if data == "sample":
-        assert sum(row.action == "unplaced" for row in rows) < 0.001 * len(rows)
+        assert not any(row.action == "unplaced" for row in rows)
+        assert sum(week_of(row.new_class_date) > week_of(row.class_date) for row in rows) < 0.001 * len(rows)
 
 
-def test_repair_changes_one_long_lesson_and_not_the_two_that_it_overlaps(spark, tables):
+def test_repair_changes_the_one_long_lesson_and_keeps_off_suspended_days(spark, tables):
     listed = export_rows(
         booking(start="09:00", end="12:00", subject="long", staff="T1", gp="A", students="30"),
         booking(start="09:00", end="12:00", subject="long", staff="T2", gp="A", students="30"),
@@ -182,18 +208,42 @@ def test_repair_changes_one_long_lesson_and_not_the_two_that_it_overlaps(spark,
         booking("2023-09-05", subject="big", venue="Hall", students="90", staff="TBA", gp="D"),
         booking("2023-09-06", subject="holiday"),
     )
-    calendar = pages("2023\nSeptember\n6 General holiday (Oak Day)\n")
+    calendar = pages("2023\nSeptember\n6 General holiday (Oak Day)\n7 Sep: Fair (classes suspended)\n")
     inputs = tables(bookings=listed, booking_exports=[export()], schools=[school()], calendar_pages=calendar)
     changed = timetable_repair(spark, inputs).where("action != 'kept'")
     assert rows_of(changed, "subject", "action", "new_class_date", "new_start_min", "new_venue") == [
-        ("holiday", "moved", date(2023, 9, 7), 540, "R1"),
+        ("holiday", "moved", date(2023, 9, 5), 540, "R1"),
         ("long", "reroomed", date(2023, 9, 4), 540, "Hall"),
         ("long", "reroomed", date(2023, 9, 4), 540, "Hall"),
     ]
 
 
-@pytest.mark.parametrize("piece_rows", [PIECE_ROWS, 120])
-def test_repair_of_an_overbooked_week(spark, tables, piece_rows):
+def repaired(spark, inputs: str, settings: Settings = Settings(), **options) -> list:
+    _, holidays = read_bookings_and_holidays(spark, inputs, settings)
+    return sorted(repair(read_bookings_in_force(spark, inputs), holidays, settings, **options).collect())
+
+
+@pytest.mark.parametrize("wing_rooms", [1000, 6])
+def test_no_lesson_moves_while_any_room_of_the_school_is_free(spark, tables, monkeypatch, wing_rooms):
+    monkeypatch.setattr(repairing, "WING_ROOMS", wing_rooms)
+    crowd = [booking(subject=f"S{n}", staff=f"T{n}", gp=f"G{n}", venue="R0") for n in range(12)]
+    elsewhere = [booking("2023-09-05", staff=f"T{n}", gp=f"G{n}", venue=f"R{n}") for n in range(1, 12)]
+    inputs = tables(bookings=export_rows(*crowd, *elsewhere), booking_exports=[export()])
+    rows = repaired(spark, inputs, piece_rows=8)
+    assert_repaired(rows, inputs)
+    assert Counter(row.action for row in rows) == {"kept": 12, "reroomed": 11}
+
+
+def test_lessons_spill_into_later_weeks_and_are_unplaced_only_when_the_calendar_ends(spark, tables, monkeypatch):
+    monkeypatch.setattr(repairing, "SEARCH_CLAIMS", 30)
+    whole_days = [booking(start="08:00", end="22:00", subject=f"S{n}") for n in range(14)]
+    inputs = tables(bookings=export_rows(*whole_days), booking_exports=[export()])
+    rows = repaired(spark, inputs, Settings(calendar_end=date(2023, 9, 15)))
+    assert_repaired(rows, inputs)
+    assert Counter(row.action for row in rows) == {"kept": 1, "moved": 11, "unplaced": 2}
+
+
+def test_an_overbooked_week_is_repaired_alike_in_one_piece_and_in_many(spark, tables):
     random = Random(7)
 
     def lesson(number: int) -> dict:
@@ -202,7 +252,7 @@ def test_repair_of_an_overbooked_week(spark, tables, piece_rows):
         return booking(f"2023-09-0{random.randint(2, 5)}", f"{hour}:00", f"{hour + 3}:10", staff=staff, **names)
 
     inputs = tables(bookings=export_rows(*map(lesson, range(120))), booking_exports=[export()])
-    _, holidays = read_bookings_and_holidays(spark, inputs, Settings())
-    rows = repair(read_bookings_in_force(spark, inputs), holidays, piece_rows=piece_rows).collect()
+    rows = repaired(spark, inputs)
     assert_repaired(rows, inputs)
-    assert {row.action for row in rows} == {"kept", "reroomed", "moved", "unplaced"}
+    assert {row.action for row in rows} == {"kept", "reroomed", "moved"}
+    assert repaired(spark, inputs, piece_rows=25) == rows
