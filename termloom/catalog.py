@@ -11,13 +11,14 @@ from termloom.plans.estimates import jobs as estimates
 from termloom.plans.intake import jobs as intake
 from termloom.plans.scheduling import jobs as scheduling
 from termloom.plans.scheduling import leave
-from termloom.plans.timetables import exports, updates, uploads
+from termloom.plans.timetables import exports, history, updates, uploads
 from termloom.plans.timetables import jobs as timetables
 from termloom.plans.usage import jobs as usage
 from termloom.streaming import jobs as streaming
 
 _MODULES = (
-    timetables, exports, uploads, updates, intake, calendars, audits, usage, scheduling, leave, estimates, streaming
+    timetables, exports, uploads, updates, history,
+    intake, calendars, audits, usage, scheduling, leave, estimates, streaming,
 )
 
 # A job is a public function of (spark, inputs) that one of these modules defines.

@@ -15,7 +15,8 @@ from termloom.sources.tables import SCHEMAS, InputError
 
 _PATH_OPTIONS = {
     "folder": "read the uploaded files in this folder, or this one file, and not their table",
-    "calendar_pdf": "take the holidays of all workbooks from this PDF calendar",
+    "calendar_pdf": "take the holidays from this PDF calendar, or from a folder with school_id=N subfolders of them",
+    "calendar_folder": "read the PDF calendars in the school_id=N subfolders of this folder, and not their tables",
 }
 
 
@@ -74,6 +75,10 @@ def _parser() -> argparse.ArgumentParser:
                 _add_settings(command)
             elif option == "style":
                 _add_style(command)
+            elif option == "added_targets":
+                add(flag, nargs="*", type=_target, default=default, metavar="HEADING=FORMAT", help="(Remarks)")
+            elif option == "export_id":
+                add(flag, type=int, help="the export at which to read the timetable")
             elif option in _PATH_OPTIONS:
                 add(flag, help=_PATH_OPTIONS[option])
             elif isinstance(default, (int, float, date)):
@@ -95,6 +100,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[given.job]
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in (vars(given) | {"output_dir": given.output}).items() if name in accepted}
+    if "added_targets" in accepted:
+        options["added_targets"] = dict(given.added_targets)
     if "style" in accepted:
         options["style"] = WorkbookStyle(**{name: getattr(given, name) for name in dataclasses.asdict(DEFAULT_STYLE)})
     if "settings" in accepted:

@@ -53,6 +53,7 @@ def _findings() -> list[Column]:
     start_score = F.when(~start.eqNullSafe(regular_start), _excess(start, starts, widths=0, slack=120))
     length_score = F.when(regular_start.isNull(), _excess(length, lengths, widths=1, slack=60))
     size_score = _excess(F.col("students"), sizes, widths=6, slack=15)
+    weekday_score = F.when(~F.col("week_day").isin("", F.col("day_name")), IMPOSSIBLE_SCORE)
 
     def stray(field: str, name: str, reason: str) -> Column:
         return _finding(field, F.col(name).usual, F.col(name).score, reason)
@@ -65,7 +66,7 @@ def _findings() -> list[Column]:
             _finding("minutes", lengths[1], length_score, "unusual length for this kind of class"),
         ),
         _finding("students", sizes[1], size_score, "unusual size for this class"),
-        stray("week_day", "stray_weekday", "weekday and date disagree"),
+        _finding("week_day", F.col("day_name"), weekday_score, "weekday and date disagree"),
         F.coalesce(
             stray("venue", "stray_spelling", "room usually spelt differently"),
             stray("venue", "stray_room", "room named only here"),
@@ -111,9 +112,8 @@ def _numeric_habits(bookings: DataFrame) -> list[tuple[list[str], DataFrame]]:
 
 
 def _stray_texts(bookings: DataFrame) -> list[tuple[list[str], DataFrame]]:
-    """Tables of rare weekday names and room names, each with its key."""
-    day, room = [*SCHOOL, "day_name"], [*SCHOOL, "venue"]
-    weekdays = bookings.where(F.col("week_day") != "").groupBy(*day, "week_day").count()
+    """Tables of rare room names, each with its key."""
+    room = [*SCHOOL, "venue"]
     uses = materialize(bookings.dropna(subset="venue").groupBy(*CLASS, "venue").count())
     rooms = uses.groupBy(*room).agg(F.sum("count").alias("count")).withColumn("name_key", name_key(F.col("venue")))
     one_offs = lookup_join(_strays(uses, CLASS, "venue"), rooms.where(F.col("count") == 1), room, "left_semi")
@@ -122,7 +122,6 @@ def _stray_texts(bookings: DataFrame) -> list[tuple[list[str], DataFrame]]:
         return key, strays.select(*key, F.struct("usual", "score").alias(name))
 
     return [
-        by([*day, "week_day"], _strays(weekdays, day, "week_day"), "stray_weekday"),
         by(room, _strays(rooms, [*SCHOOL, "name_key"], "venue"), "stray_spelling"),
         by([*CLASS, "venue"], one_offs, "stray_room"),
     ]

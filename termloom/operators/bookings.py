@@ -3,7 +3,7 @@
 Rows are ordered by (export_id, row_no). No operator depends on the physical order of its input.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from termloom.functions.clock import hours_between, is_clock_time, minutes_of_da
 from termloom.functions.dates import day_name
 from termloom.functions.labels import per_target
 from termloom.functions.text import class_size
-from termloom.operators.skew import lookup_join
+from termloom.operators.skew import flag_among, lookup_join
 from termloom.session import materialize
-from termloom.settings import HEADING_COLUMNS
+from termloom.settings import HEADING_COLUMNS, TARGET_HEADINGS
+from termloom.sources.tables import InputError
 
 ROW = ["export_id", "row_no"]
 SCHOOL = ["school_id"]
@@ -27,10 +28,6 @@ def _has_times() -> Column:
     return is_clock_time(F.col("start_time")) & is_clock_time(F.col("end_time"))
 
 
-def _last_rows(raw: DataFrame, name: str) -> DataFrame:
-    return raw.groupBy("export_id").agg(F.max("row_no").alias(name))
-
-
 def with_measures(bookings: DataFrame) -> DataFrame:
     """Add session and hours to rows with start_min and end_min, and turn students into a number."""
     start, end = F.col("start_min"), F.col("end_min")
@@ -58,20 +55,29 @@ def typed_bookings(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_bookings(raw: DataFrame) -> DataFrame:
-    """The typed bookings without each export's last row, which is meant to be a footer, whatever it holds.
+def split_bookings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid bookings, and the other raw rows with the reason: trailer, no_date or bad_time.
 
-    Real footers have no date and drop out anyway, so only the few dated trailers take part in the join. They
-    are stored first: knowing their true size, Spark can broadcast them and need not shuffle the bookings.
+    An export's last row is meant to be a footer, and is a trailer whatever it holds. Real footers have no date and
+    drop out anyway, so the bookings meet only the few dated trailers. Only rejected rows meet all of them.
     """
     is_dated = F.max_by(F.col("class_date").isNotNull(), "row_no").alias("is_dated")
-    trailers = raw.groupBy("export_id").agg(is_dated, F.max("row_no").alias("row_no")).where("is_dated")
-    return typed_bookings(raw.join(materialize(trailers.select(*ROW)), ROW, "left_anti"))
+    trailers = materialize(raw.groupBy("export_id").agg(F.max("row_no").alias("row_no"), is_dated))
+    flagged = flag_among(raw, trailers.where("is_dated").select(*ROW), "is_last")
+    is_last, has_no_date = F.col("is_last"), F.col("class_date").isNull()
+    reason = F.when(F.col("is_dated").isNotNull(), "trailer").when(has_no_date, "no_date").otherwise("bad_time")
+    rejected = flagged.where(is_last | has_no_date | ~_has_times()).join(trailers, ROW, "left")
+    return typed_bookings(flagged.where(~is_last).drop(is_last)), rejected.select(*raw.columns, reason.alias("reason"))
+
+
+def valid_bookings(raw: DataFrame) -> DataFrame:
+    """The typed bookings without each export's last row; see ``split_bookings``."""
+    return split_bookings(raw)[0]
 
 
 def valid_bookings_of(raw: DataFrame, exports: DataFrame) -> DataFrame:
     """The valid bookings of the given exports, with any further columns of theirs. Bookings are joined once."""
-    extents = materialize(_last_rows(raw, "last_row_no").join(exports, "export_id"))
+    extents = materialize(raw.groupBy("export_id").agg(F.max("row_no").alias("last_row_no")).join(exports, "export_id"))
     rows = lookup_join(raw, extents, ["export_id"])
     return typed_bookings(rows.where(F.col("row_no") < F.col("last_row_no")).drop("last_row_no"))
 
@@ -91,8 +97,10 @@ def minutes() -> Column:
     return F.col("end_min") - F.col("start_min")
 
 
-def with_resource(bookings: DataFrame, targets: Iterable[str]) -> DataFrame:
+def with_resource(bookings: DataFrame, targets: Collection[str]) -> DataFrame:
     """Add ``resource``, the value under the heading in ``target``, and drop the rows where it is null."""
+    if unknown := [target for target in targets if target not in TARGET_HEADINGS]:
+        raise InputError(f"The bookings table has no target {', '.join(unknown)}; only a workbook can bring others")
     resource = per_target({target: F.col(HEADING_COLUMNS[target]) for target in targets})
     return bookings.withColumn("resource", resource).where(F.col("resource").isNotNull())
 
@@ -104,17 +112,6 @@ def by_target(bookings: DataFrame, targets: Iterable[str]) -> DataFrame:
     return with_resource(bookings.withColumn("target", target), targets)
 
 
-def rejected_bookings(raw: DataFrame) -> DataFrame:
-    """The raw rows that ``valid_bookings`` leaves out, with the reason: trailer, no_date or bad_time."""
-    trailers = materialize(_last_rows(raw, "row_no")).withColumn("is_trailer", F.lit(True))
-    reason = (
-        F.when(F.col("is_trailer"), "trailer")
-        .when(F.col("class_date").isNull(), "no_date")
-        .when(~_has_times(), "bad_time")
-    )
-    return raw.join(trailers, ROW, "left").select(*raw.columns, reason.alias("reason")).dropna(subset="reason")
-
-
 def export_quality(raw: DataFrame) -> DataFrame:
     """Count the faults in each export, leaving out its trailer.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from termloom.functions.labels import label_by_target
 from termloom.operators.bookings import ROW, by_target, valid_bookings
 from termloom.operators.skew import lookup_join
+from termloom.session import materialize
 from termloom.settings import DEFAULTS, Settings
 
 SHEET = ["school_id", "target"]
@@ -82,6 +83,7 @@ def overwritten(labelled: DataFrame) -> DataFrame:
     A ``copy`` reads the same as the winner. An ``overlap`` is a double booking. A ``separate`` class does
     not even overlap the winner, and is missing from the timetable only because a cell holds one booking.
     """
+    labelled = materialize(labelled.select(*CELL, *ROW, "detail", "start_min", "end_min", "hours"))
     winners = (
         last_per_cell(labelled, ["detail", "start_min", "end_min"])
         .where(F.col("n_bookings") > 1)
@@ -91,7 +93,7 @@ def overwritten(labelled: DataFrame) -> DataFrame:
     overlaps = (F.col("start_min") < winner.end_min) & (winner.start_min < F.col("end_min"))
     loss_kind = F.when(F.col("detail") == winner.detail, "copy").when(overlaps, "overlap").otherwise("separate")
     return (
-        lookup_join(labelled, winners.hint("shuffle_hash"), CELL)
+        lookup_join(labelled, winners, CELL)
         .where((F.col("export_id") != winner.export_id) | (F.col("row_no") != winner.row_no))
         .withColumns({"winner_export_id": winner.export_id, "winner_row_no": winner.row_no, "loss_kind": loss_kind})
         .drop("winner")

@@ -1,6 +1,6 @@
 """How the cells of a timetable changed from export to export."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.operators.bookings import valid_bookings, valid_bookings_of
@@ -12,6 +12,8 @@ from termloom.settings import DEFAULTS, Settings
 # The most exports of one school that a window over a cell's history takes at once.
 EXPORTS_PER_ERA = 50_000
 
+VERSION = ["version_no", "from_export_id", "to_export_id"]
+
 
 def cell_versions(raw: DataFrame, settings: Settings = DEFAULTS, exports_per_era: int = EXPORTS_PER_ERA) -> DataFrame:
     """The history of every cell: one row for each run of exports that give it the same label.
@@ -35,6 +37,13 @@ def cell_versions(raw: DataFrame, settings: Settings = DEFAULTS, exports_per_era
     return whole.unionByName(_join_eras(lookup_join(versions, long_lived, ["school_id"], "left_semi")))
 
 
+def versions_in_force(history: DataFrame, export_id: Column) -> DataFrame:
+    """The cells as they stood at an export. The history keeps labels only, so they have no hours or students."""
+    has_ended = F.col("to_export_id").isNotNull() & (F.col("to_export_id") <= export_id)
+    in_force = history.where((F.col("from_export_id") <= export_id) & ~has_ended)
+    return in_force.withColumns(dict.fromkeys(["hours", "students"], F.lit(None).cast("int")))
+
+
 def _versions_in_era(bookings: DataFrame, settings: Settings) -> DataFrame:
     history = Window.partitionBy(*CELL, "era").orderBy("export_id")
     whole_era = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -36,7 +36,6 @@ TASK_CONTEXTS = (
 MIN_EXAMPLES = 3
 
 BASELINE_WEEKS = 10
-PATTERN_WEEKS = 5
 
 
 def _with_features(current: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def predict_tasks(current: DataFrame, learn_before: date) -> DataFrame:
     return _predict_by_context(current, "task", F.col("task") != "", TASK_CONTEXTS, commonest, learn_before)
 
 
-def forecast_demand(venue_cells: DataFrame, start: date, n_weeks: int) -> DataFrame:
+def forecast_demand(venue_cells: DataFrame, start: date, n_weeks: int, pattern_weeks: int) -> DataFrame:
     """Forecast the venues that each school uses in every half-day from ``start`` on, from earlier weeks alone.
 
     The forecast is the median of the same half-day over the last few weeks, which follows the weekly pattern
@@ -102,7 +101,7 @@ def forecast_demand(venue_cells: DataFrame, start: date, n_weeks: int) -> DataFr
     position = slot_number(F.col("class_date"), F.col("session"), origin)
     slot, demand = F.col("slot"), F.col("demand")
     latest = n_past - SLOTS_PER_WEEK + slot % SLOTS_PER_WEEK
-    recent = F.array(*[demand[latest - week * SLOTS_PER_WEEK] for week in range(PATTERN_WEEKS)])
+    recent = F.array(*[demand[latest - week * SLOTS_PER_WEEK] for week in range(pattern_weeks)])
     return (
         venue_cells.groupBy("school_id", *SLOT)
         .count()
@@ -121,7 +120,7 @@ def forecast_demand(venue_cells: DataFrame, start: date, n_weeks: int) -> DataFr
             slot_session(slot).alias("session"),
             demand[slot].alias("actual_venues"),
             (F.col("past_total") / n_past).alias("baseline_venues"),
-            F.sort_array(recent)[PATTERN_WEEKS // 2].cast("double").alias("predicted_venues"),
+            F.sort_array(recent)[pattern_weeks // 2].cast("double").alias("predicted_venues"),
         )
     )
 

@@ -5,14 +5,14 @@ array of text instead, and names stay data whatever they contain. A sheet too wi
 further *panels*, which keeps rows and groups bounded however many resources a school has.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import collect_sparse, fill_gaps
 from termloom.functions.dates import slot_date, slot_key, slot_session, split_slot_key
 from termloom.functions.labels import statistic_header
 from termloom.operators.calendars import day_columns, is_closed, with_calendar
-from termloom.operators.cells import RESOURCE, SHEET, SLOT
+from termloom.operators.cells import CELL_VALUES, RESOURCE, SHEET, SLOT
 from termloom.operators.resources import in_column_order, total_aggregates, with_headers
 from termloom.operators.skew import lookup_join
 from termloom.operators.timetable import shown_slot
@@ -46,20 +46,31 @@ def _place_resources(cells: DataFrame, n_columns: int) -> DataFrame:
     placed = in_column_order(cells, *total_aggregates()).withColumns(
         {"panel_no": F.floor(index / per_panel).cast("int") + 1, "position": index % per_panel}
     )
-    return materialize(placed.select(*RESOURCE, "panel_no", "position", "total_hours", "total_students"))
+    n_resources = F.count("*").over(Window.partitionBy(*PANEL)).cast("int").alias("n_resources")
+    return materialize(placed.select(*RESOURCE, "panel_no", "position", n_resources, "total_hours", "total_students"))
 
 
 def _panels(resources: DataFrame, headers: Column) -> DataFrame:
-    return resources.groupBy(*PANEL).agg(
-        F.flatten(collect_sparse(F.col("position"), headers).value).alias("headers"),
-        F.count("*").cast("int").alias("n_resources"),
-    )
+    in_order = collect_sparse(F.col("position"), headers)
+    return resources.groupBy(*PANEL, "n_resources").agg(F.flatten(in_order.value).alias("headers"))
+
 
+def _sheet_rows(frame: DataFrame, cells: DataFrame, resources: DataFrame, row: list[str]) -> DataFrame:
+    """Gather the cells of each row as ``booked``, beside the other columns of that row of the ``frame``.
 
-def _booked_rows(cells: DataFrame, resources: DataFrame, row: list[str]) -> DataFrame:
+    Frame and cells go to their panel's task in one shuffle, which serves the grouping and the reading order alike.
+    """
+    key = [*PANEL, "n_resources", *row]
     texts = _side_by_side(F.col("detail"), F.col("hours"), F.col("students"))
-    placed = lookup_join(cells, resources, RESOURCE)
-    return placed.groupBy(*PANEL, *row).agg(collect_sparse(F.col("position"), texts).alias("booked"))
+    placed = lookup_join(cells, resources, RESOURCE).select(*key, "position", *CELL_VALUES)
+    others = [F.first(name, ignorenulls=True).alias(name) for name in frame.columns if name not in key]
+    return (
+        placed.unionByName(frame, allowMissingColumns=True)
+        .repartition(*PANEL)
+        .groupBy(*key)
+        .agg(collect_sparse(F.col("position"), texts).alias("booked"), *others)
+        .sortWithinPartitions("target", "school_id", "panel_no", *row)
+    )
 
 
 def _booked_texts() -> Column:
@@ -67,10 +78,6 @@ def _booked_texts() -> Column:
     return F.flatten(fill_gaps(F.col("booked"), F.col("n_resources"), blank))
 
 
-def _in_reading_order(rows: DataFrame, *row: str) -> DataFrame:
-    return rows.repartition(*PANEL).sortWithinPartitions("target", "school_id", "panel_no", *row)
-
-
 def wide_sheets(
     cells: DataFrame, holidays: DataFrame, settings: Settings = DEFAULTS, n_columns: int = SHEET_COLUMNS
 ) -> DataFrame:
@@ -91,7 +98,7 @@ def wide_sheets(
         .withColumns({"headers": F.when(slot == -1, F.col("headers")), "closed": is_closed(day)})
         .select(*PANEL, "slot", "n_resources", "headers", "closed")
     )
-    rows = frame.join(_booked_rows(shown, resources, ["slot"]).hint("merge"), [*PANEL, "slot"], "left")
+    rows = _sheet_rows(frame, shown, resources, ["slot"])
 
     about = day_columns(day, first_day)
     calendar = F.array(about["date_label"], slot_session(slot), about["week_no"].cast("string"), about["day_name"])
@@ -99,7 +106,6 @@ def wide_sheets(
     texts = F.when(slot == -1, F.concat(F.lit(list(CALENDAR_HEADERS)), "headers")).otherwise(
         F.concat(calendar, F.when(F.col("closed"), closed_texts).otherwise(_booked_texts()))
     )
-    rows = _in_reading_order(rows.withColumn("booked", F.coalesce("booked", F.array())), "slot")
     return rows.select(*PANEL, (slot + 2).alias("row_no"), texts.alias("cells"))
 
 
@@ -128,16 +134,18 @@ def sheet_view(sheets: DataFrame, school_id: int, target: str, panel_no: int = 1
     return panel.where(F.col("row_no") > 1).orderBy("row_no").select(columns).toDF(*header.cells)
 
 
-def summarise_saved_sheets(cells: DataFrame) -> DataFrame:
+def summarise_saved_sheets(rows: DataFrame) -> DataFrame:
     """The extent of each sheet in ``sinks.workbooks.read_workbooks``, its filled cells and its header totals."""
-    is_header, is_closed_cell = F.col("row_no") == 1, F.col("text").eqNullSafe(CLOSED_MARK)
-    in_grid = ~is_header & (F.col("index") >= len(CALENDAR_HEADERS))
-    return cells.groupBy("file_name", "sheet_name").agg(
+    is_header, n_calendar = F.col("row_no") == 1, len(CALENDAR_HEADERS)
+    n_in_grid = F.size("columns") - F.size(F.filter(F.slice("columns", 1, n_calendar), lambda at: at < n_calendar))
+    n_closed = F.size("texts") - F.size(F.array_remove("texts", CLOSED_MARK))
+    header_sum = F.aggregate("numbers", F.lit(0).cast("bigint"), lambda total, number: total + number.cast("bigint"))
+    return rows.groupBy("file_name", "sheet_name").agg(
         F.max("row_no").alias("n_rows"),
-        (F.max("index") + 1).alias("n_columns"),
-        F.count_if(in_grid & is_closed_cell).alias("n_holiday_cells"),
-        F.count_if(in_grid & ~is_closed_cell).alias("n_booking_cells"),
-        F.zeroifnull(F.sum(F.when(is_header, F.col("number").cast("bigint")))).alias("header_sum"),
+        (F.max(F.array_max("columns")) + 1).alias("n_columns"),
+        F.sum(F.when(is_header, 0).otherwise(n_closed)).alias("n_holiday_cells"),
+        F.sum(F.when(is_header, 0).otherwise(n_in_grid - n_closed)).alias("n_booking_cells"),
+        F.sum(F.when(is_header, header_sum).otherwise(0)).alias("header_sum"),
     )
 
 
@@ -149,8 +157,7 @@ def booked_slot_pivots(cells: DataFrame, settings: Settings = DEFAULTS, n_column
     resources = _place_resources(cells, n_columns - 1)
     name, titles = F.col("resource"), (settings.hours_title, settings.students_title)
     panels = _panels(resources, _side_by_side(name, *[statistic_header(name, title) for title in titles]))
-    body = _booked_rows(cells, resources, SLOT).join(panels.drop("headers"), PANEL)
-    rows = _in_reading_order(body.unionByName(panels, allowMissingColumns=True), *SLOT)
+    rows = _sheet_rows(panels, cells, resources, SLOT)
     header_row = F.array_prepend("headers", SLOT_KEY_HEADER)
     slot_row = F.array_prepend(_booked_texts(), slot_key(F.col("class_date"), F.col("session")))
     return rows.select(*PANEL, F.coalesce(header_row, slot_row).alias("cells"))

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from termloom.session import materialize
 
+# The most keys that ``flag_among`` broadcasts, and the most 64-bit words of the Bloom filter that stands in for more.
+BROADCAST_KEYS = 2_000_000
+FILTER_WORDS = 1 << 22
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
@@ -21,6 +25,27 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.select("*", key_hash).join(lookup.select("*", key_hash), [*keys, "key_hash"], how).drop("key_hash")
 
 
+def flag_among(rows: DataFrame, few: DataFrame, flag: str) -> DataFrame:
+    """Add a boolean column that tells whether a row matches one of a ``few`` distinct, stored keys of fixed width.
+
+    The rows that match none are not shuffled. The keys are broadcast if their count allows it. Otherwise a Bloom
+    filter of bounded size is, and only the rows that it lets through are joined; ``rows`` is then read twice.
+    """
+    keys, n_keys = few.columns, few.count()
+    few = few.withColumn(flag, F.lit(True))
+    if n_keys <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(few), keys, "left").fillna(False, flag)
+
+    word_no = F.pmod(F.xxhash64(*keys), F.lit(min(n_keys, FILTER_WORDS))).alias("word_no")
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(F.lit(seed), *keys)) for seed in (1, 2))
+    bits = one.bitwiseOR(other)
+    bloom = materialize(few.groupBy(word_no).agg(F.bit_or(bits).alias("word")))
+    screened = rows.select("*", word_no).join(F.broadcast(bloom), "word_no", "left")
+    may_match = F.col("word").bitwiseAND(bits).eqNullSafe(bits)
+    suspects, cleared = (screened.where(passes).select(rows.columns) for passes in (may_match, ~may_match))
+    return suspects.join(few, keys, "left").unionByName(cleared, allowMissingColumns=True).fillna(False, flag)
+
+
 def with_range_part(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``part``, which cuts large groups into ranges of ``order`` that are no larger than one task.
 

@@ -30,29 +30,35 @@ def shown_slot(settings: Settings) -> Column:
     return _slot_within(F.lit(settings.first_day), F.lit(settings.n_slots))
 
 
-def _gather(cells: DataFrame, resource: Sequence[str], slot: Column) -> DataFrame:
+def _gather(cells: DataFrame, slot: Column, carry: Sequence[str] = ()) -> DataFrame:
     status = F.col("status") if "status" in cells.columns else F.lit("booking")
-    booked = collect_sparse(slot, F.struct(status.alias("status"), *CELL_VALUES))
-    return cells.groupBy(*resource).agg(booked.alias("booked"), *total_aggregates())
+    booked = collect_sparse(slot, F.struct(status.alias("status"), *CELL_VALUES, *carry))
+    return cells.groupBy(*RESOURCE).agg(booked.alias("booked"), *total_aggregates())
 
 
 def schedules_of(
-    cells: DataFrame, holidays: DataFrame, settings: Settings = DEFAULTS, resource: Sequence[str] = RESOURCE
+    cells: DataFrame, holidays: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[str] = ()
 ) -> DataFrame:
     """One schedule, with totals, for every resource that has a cell on any date.
 
-    Cells are bookings unless they bring a ``status`` of their own.
+    Cells are bookings unless they bring a ``status`` of their own. ``carry`` names further columns to keep.
     """
-    return with_calendar(_gather(cells, resource, shown_slot(settings)), holidays, settings)
+    return with_calendar(_gather(cells, shown_slot(settings), carry), holidays, settings)
 
 
 def schedules_by_school_settings(bookings: DataFrame, schools: DataFrame, pages: DataFrame) -> DataFrame:
     """The schedules of typed bookings under each school's own calendar, pages, targets and label formats."""
     cells = last_per_cell(labelled_by_school(bookings, schools), cell=[*CELL, "first_day", "n_slots"])
-    gathered = _gather(cells, RESOURCE, _slot_within(F.col("first_day"), F.col("n_slots")))
+    gathered = _gather(cells, _slot_within(F.col("first_day"), F.col("n_slots")))
     return lookup_join(gathered, timetable_settings(schools, pages), ["school_id"])
 
 
+def schedules_in_own_calendars(cells: DataFrame, calendars: DataFrame) -> DataFrame:
+    """The schedules of cells, given a stored table with the calendar columns of each school_id."""
+    dated = lookup_join(cells, calendars.select("school_id", "first_day", "n_slots"), ["school_id"])
+    return lookup_join(_gather(dated, _slot_within(F.col("first_day"), F.col("n_slots"))), calendars, ["school_id"])
+
+
 def _shown(cell: Column, closed: Column) -> dict[str, Column]:
     """What a slot shows. A closed day hides whatever is booked on it."""
     return {
@@ -63,10 +69,11 @@ def _shown(cell: Column, closed: Column) -> dict[str, Column]:
     }
 
 
-def unfold(schedules: DataFrame, keep: Sequence[str] = RESOURCE) -> DataFrame:
-    """The timetable in long form: one row per schedule and slot, with the ``keep`` columns of the schedule."""
+def unfold(schedules: DataFrame, keep: Sequence[str] = RESOURCE, carry: Sequence[str] = ()) -> DataFrame:
+    """The timetable in long form: a row per schedule and slot, with its ``keep`` and its cell's ``carry`` columns."""
     slot, first_day, day = F.col("slot"), F.col("first_day"), F.col("class_date")
     columns = day_columns(day, first_day) | _shown(F.col("cell"), F.col("closed"))
+    columns |= {name: F.when(~F.col("closed"), F.col("cell")[name]) for name in carry}
     return (
         schedules.select("*", F.posexplode(fill_gaps(F.col("booked"), F.col("n_slots"))).alias("slot", "cell"))
         .withColumns({"class_date": slot_date(slot, first_day), "session": slot_session(slot)})

@@ -1,10 +1,15 @@
 """From the sheet rows of uploaded workbooks, as ``sources.uploads.first_sheet_rows`` gives them, to bookings."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.clock import clock_text
+from termloom.operators.bookings import with_measures
+from termloom.operators.cells import CELL, CELL_VALUES, last_per_cell, venue_students
+from termloom.operators.skew import lookup_join
 from termloom.settings import DEFAULTS, HEADING_COLUMNS, Settings
 
 _DAY_SECONDS = 24 * 60 * 60
@@ -20,7 +25,7 @@ def _missing_headings(settings: Settings) -> Column:
     return F.array_except(F.lit([*settings.required_headings, *settings.targets]), "headings")
 
 
-def _under(heading: str, values: str = "texts") -> Column:
+def _under(heading: str | Column, values: str = "texts") -> Column:
     """The row's entry under the leftmost such heading."""
     return F.get(values, F.array_position("headings", heading).cast("int") - 1)
 
@@ -33,7 +38,7 @@ def _serial_date(serial: Column) -> Column:
     whole, is_1904 = F.floor(serial), F.col("is_1904")
     epoch = F.when(is_1904, _EPOCH_1904).otherwise(_EPOCH_1900)
     days = (
-        F.when(is_1904 & (whole >= 0), whole)
+        F.when(is_1904 & (whole >= 1), whole)
         .when(whole.between(1, _PHANTOM_SERIAL - 1), whole)
         .when(whole > _PHANTOM_SERIAL, whole - 1)
     )
@@ -41,8 +46,9 @@ def _serial_date(serial: Column) -> Column:
 
 
 def _fraction_minutes(fraction: Column) -> Column:
-    """Go by the nearest second, since 08:20 may be stored as a hair less."""
-    return F.when((fraction >= 0) & (fraction < 1), F.floor(F.round(fraction * _DAY_SECONDS) / 60).try_cast("int"))
+    """Go by the nearest second, since 08:20 may be stored as a hair less, but never past the day's last."""
+    second = F.least(F.round(fraction * _DAY_SECONDS), F.lit(_DAY_SECONDS - 1))
+    return F.when((fraction >= 0) & (fraction < 1), F.floor(second / 60).try_cast("int"))
 
 
 def upload_outcomes(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,10 +66,17 @@ def rejected_uploads(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> Da
     return upload_outcomes(sheet_rows, settings).where(F.col("outcome") != "loaded")
 
 
-def workbook_bookings(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def loaded_headers(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """(workbook_id, school_id, headings) of every workbook that is not rejected."""
+    is_loaded = (F.col("row_no") == 1) & (F.size(_missing_headings(settings)) == 0)
+    return sheet_rows.where(is_loaded).select("workbook_id", "school_id", "headings")
+
+
+def workbook_bookings(sheet_rows: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[str] = ()) -> DataFrame:
     """The rows between the header and the trailer of every workbook that has the required headings.
 
-    Dates and times count only where the cell holds a number; typed text there gives null.
+    Dates and times count only where the cell holds a number; typed text there gives null. ``carry`` names
+    columns of the sheet rows to keep.
     """
     texts = {name: heading for heading, name in HEADING_COLUMNS.items() if heading not in ("Date", "Start", "End")}
     texts["students"] = settings.size_heading
@@ -76,9 +89,64 @@ def workbook_bookings(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> D
         _fraction_minutes(_number_under("Start")).alias("start_min"),
         _fraction_minutes(_number_under("End")).alias("end_min"),
         *[_under(heading).alias(name) for name, heading in texts.items()],
+        *carry,
     )
 
 
 def is_usable() -> Column:
     """Whether a row of ``workbook_bookings`` has a date and both times."""
     return F.col("class_date").isNotNull() & F.col("start_min").isNotNull() & F.col("end_min").isNotNull()
+
+
+def workbook_cells(sheet_rows: DataFrame, wanted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cells of every workbook. To the timetable operators each is a school of its own with a single export.
+
+    ``wanted`` has ``loaded_headers`` with a target, its label_format and count_students. Any heading of a workbook
+    can be a target or a placeholder. A target that it lacks gives no cells, and such a placeholder stays as it is.
+    """
+    rows = workbook_bookings(sheet_rows, settings, ["headings", "texts"]).where(is_usable())
+    wishes = wanted.select("workbook_id", "target", "count_students", _label_parts().alias("parts"))
+    printed = F.transform("parts", lambda part: F.nvl2(part.heading, _value(part.heading), part.text))
+    labelled = with_measures(lookup_join(rows, wishes, ["workbook_id"])).withColumns(
+        {
+            "school_id": F.col("workbook_id"),
+            "export_id": F.col("workbook_id"),
+            "resource": _value(F.col("target")),
+            "detail": F.array_join(printed, ""),
+            "students": venue_students(F.col("count_students")),
+        }
+    )
+    return last_per_cell(labelled.dropna(subset="resource")).select(*CELL, *CELL_VALUES, "first_row")
+
+
+def file_names(uploads: DataFrame) -> DataFrame:
+    """(workbook_id, file_name) with each upload's own name, made safe for a path, and its id if others share it."""
+    plain = F.regexp_replace(F.regexp_replace("file_name", r"(?i)\.xlsx\z", ""), r"[^\p{L}\p{N} ._-]", "_")
+    stem = F.coalesce(F.nullif(F.substring(F.ltrim(plain, F.lit(" ._")), 1, 50), F.lit("")), F.lit("workbook"))
+    named = uploads.select("workbook_id", stem.alias("stem"), F.lower(stem).alias("name_key"))
+    suffix = F.when(F.col("count") > 1, F.format_string(" (%d).xlsx", "workbook_id")).otherwise(".xlsx")
+    counted = lookup_join(named, named.groupBy("name_key").count(), ["name_key"])
+    return counted.select("workbook_id", F.concat("stem", suffix).alias("file_name"))
+
+
+def _value(heading: Column) -> Column:
+    """A usable booking's value under any heading, as timetables print it."""
+    return (
+        F.when(heading == "Start", clock_text(F.col("start_min")))
+        .when(heading == "End", clock_text(F.col("end_min")))
+        .when(heading == "Date", F.col("class_date").cast("string"))
+        .otherwise(_under(heading))
+    )
+
+
+def _label_parts() -> Column:
+    """A ``label_format`` as (heading, text) parts. Only a placeholder for one of the ``headings`` has a heading."""
+    marked = F.transform(F.array_compact("headings"), lambda heading: F.concat(F.lit("["), heading, F.lit("]")))
+    escaped = F.transform(marked, lambda text: F.regexp_replace(text, r"\p{Punct}", r"\\$0"))
+    pattern = F.concat_ws("|", escaped, F.lit(r"\[|[^\[]+"))
+
+    def part(text: Column) -> Column:
+        heading = F.when(F.array_contains(marked, text), F.substring(text, 2, F.length(text) - 2))
+        return F.struct(heading.alias("heading"), text.alias("text"))
+
+    return F.transform(F.regexp_extract_all(F.coalesce("label_format", F.lit("")), pattern, 0), part)

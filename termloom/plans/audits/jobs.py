@@ -6,7 +6,6 @@ from termloom.operators.bookings import by_target, export_quality, valid_booking
 from termloom.operators.calendars import slot_coverage
 from termloom.operators.cells import cells_of, labelled_bookings, overwritten
 from termloom.operators.exports import lesson_changes, missing_headings
-from termloom.operators.history import cell_versions
 from termloom.operators.resources import name_variants
 from termloom.operators.saved_sheets import classified_cells, header_totals
 from termloom.operators.schools import days_without_teaching, settings_problems
@@ -16,7 +15,6 @@ from termloom.plans.inputs import read_bookings_and_holidays, read_bookings_in_f
 from termloom.plans.results import result
 from termloom.session import materialize
 from termloom.settings import DEFAULTS, Settings
-from termloom.sinks.output import Output
 from termloom.sources.tables import Inputs, read_table, read_tables
 
 
@@ -41,13 +39,14 @@ def export_quality_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def school_settings_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Name every problem in the schools' settings; a fatal one leaves its school without a timetable."""
-    problems = settings_problems(read_table(spark, inputs, "schools"))
+    problems = settings_problems(*read_tables(spark, inputs, "schools", "calendar_pages"))
     return result(problems, "school_id bigint, problem string, is_fatal boolean")
 
 
 def suspension_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """List the bookings on days when classes are suspended, which timetables show as taking place."""
-    suspended = days_without_teaching(*read_tables(spark, inputs, "schools", "calendar_pages")).where("is_suspended")
+    """List the bookings on open days when classes are suspended, which timetables show as taking place."""
+    days = days_without_teaching(*read_tables(spark, inputs, "schools", "calendar_pages"))
+    suspended = days.where("is_suspended AND NOT is_weekend AND NOT is_holiday")
     return result(
         lookup_join(read_bookings_in_force(spark, inputs), materialize(suspended), ["school_id", "class_date"]),
         """export_id bigint, row_no bigint, school_id bigint, class_date date, start_min int, end_min int,
@@ -102,22 +101,6 @@ def export_diff(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
-def cell_history(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Keep every version of every cell, so that the timetable can be read as of any export.
-
-    Publishes ``cell_history``. A version holds from ``from_export_id`` up to, not including, ``to_export_id``.
-    """
-    history = result(
-        cell_versions(read_table(spark, inputs, "bookings"), settings),
-        """school_id bigint, target string, resource string, class_date date, session string, version_no int,
-           detail string, from_export_id bigint, to_export_id bigint, n_exports bigint""",
-    )
-    with Output(spark, output_dir).release() as release:
-        return release.write("cell_history", history)
-
-
 def sheet_cell_status(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turn hand-edited wide sheets back into rows, each classified as holiday, leave, booking or free."""
     return result(

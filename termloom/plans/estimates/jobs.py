@@ -13,7 +13,7 @@ from termloom.plans.inputs import read_bookings_in_force
 from termloom.plans.results import result
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output
-from termloom.sources.tables import Inputs, read_table, read_tables
+from termloom.sources.tables import InputError, Inputs, read_table, read_tables
 
 # By default the models learn from the classes before this day, and are measured on those from it on.
 LEARN_BEFORE = date(2023, 11, 20)
@@ -64,11 +64,16 @@ def task_classifier(spark: SparkSession, inputs: Inputs, learn_before: date = LE
 
 
 def venue_demand_forecast(
-    spark: SparkSession, inputs: Inputs, learn_before: date = LEARN_BEFORE, n_weeks: int = 2
+    spark: SparkSession, inputs: Inputs, learn_before: date = LEARN_BEFORE, n_weeks: int = 2, pattern_weeks: int = 5
 ) -> DataFrame:
-    """Forecast how many venues each school needs in every half-day of the coming weeks."""
+    """Forecast how many venues each school needs in every half-day of the coming weeks.
+
+    The forecast follows the last ``pattern_weeks`` before ``learn_before``.
+    """
+    if not 1 <= pattern_weeks <= models.BASELINE_WEEKS:
+        raise InputError(f"The forecast can follow 1 to {models.BASELINE_WEEKS} weeks")
     return result(
-        models.forecast_demand(_read_venue_cells(spark, inputs), learn_before, n_weeks),
+        models.forecast_demand(_read_venue_cells(spark, inputs), learn_before, n_weeks, pattern_weeks),
         """school_id bigint, class_date date, session string, actual_venues bigint, baseline_venues double,
            predicted_venues double""",
     )

@@ -1,21 +1,54 @@
 """What many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.operators.calendars import holiday_lists
 from termloom.operators.exports import bookings_in_force
+from termloom.operators.own_files import latest_readable
 from termloom.session import materialize
 from termloom.settings import Settings
-from termloom.sources.tables import Inputs, read_table, read_tables
-from termloom.sources.uploads import first_sheet_rows, read_workbook_folder, spread_out
-
-
-def read_bookings_and_holidays(spark: SparkSession, inputs: Inputs, settings: Settings) -> tuple[DataFrame, DataFrame]:
+from termloom.sources.tables import InputError, Inputs, read_table, read_tables
+from termloom.sources.uploads import (
+    first_sheet_rows,
+    pdf_pages,
+    pdf_pieces,
+    read_calendar_folder,
+    read_workbook_folder,
+    spread_out,
+)
+
+
+def read_bookings_and_holidays(
+    spark: SparkSession, inputs: Inputs, settings: Settings, calendar_pdf: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The raw bookings and each school's list of holidays, which is what a timetable is made from."""
+    if calendar_pdf:
+        raw = read_table(spark, inputs, "bookings")
+        senders = raw.select("school_id", F.col("school_id").alias("sender")).distinct()
+        return raw, read_pdf_holidays(senders, calendar_pdf, settings)
     raw, schools, pages = read_tables(spark, inputs, "bookings", "schools", "calendar_pages")
     return raw, holiday_lists(schools, pages, settings)
 
 
+def read_pdf_holidays(timetables: DataFrame, path: str, settings: Settings) -> DataFrame:
+    """The holiday list for each (school_id, sender), from a PDF calendar or a folder of them.
+
+    A sender takes the latest file in its ``school_id=N`` folder, or else the latest outside all such folders. An
+    unusable file stops the run, since the timetables would otherwise show holidays as open.
+    """
+    files = read_calendar_folder(timetables.sparkSession, path)
+    pieces = materialize(pdf_pieces(spread_out(files), settings.pages))
+    if failure := pieces.dropna(subset="problem").first():
+        raise InputError(f"Cannot read the calendar {failure.file_name}: {failure.problem}")
+    if pieces.isEmpty():
+        raise InputError(f"Found no text on the chosen pages of {path}")
+    latest = materialize(latest_readable(files, pieces)).withColumnRenamed("school_id", "sender")
+    common = latest.where(F.col("sender").isNull()).agg(F.max("file_id")).scalar()
+    readers = timetables.join(latest, "sender", "left").withColumn("doc_id", F.coalesce("file_id", common))
+    return holiday_lists(materialize(readers), pdf_pages(pieces).withColumnRenamed("file_id", "doc_id"), settings)
+
+
 def read_bookings_in_force(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The valid, distinct bookings of each list's newest export."""
     return bookings_in_force(*read_tables(spark, inputs, "bookings", "booking_exports"))

@@ -9,7 +9,7 @@ from termloom.operators.bookings import (
     collapse_copies,
     fill_blanks,
     last_copies,
-    rejected_bookings,
+    split_bookings,
     valid_bookings,
     valid_bookings_of,
 )
@@ -35,10 +35,10 @@ def booking_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | None =
 
     Publishes ``bookings``, and ``quarantine`` with the trailers and the rows without a date or readable times.
     """
-    raw = read_table(spark, inputs, "bookings")
-    bookings = result(fill_blanks(valid_bookings(raw)), f"{_BOOKING_COLUMNS}, week_day string")
+    valid, rejected = split_bookings(read_table(spark, inputs, "bookings"))
+    bookings = result(fill_blanks(valid), f"{_BOOKING_COLUMNS}, week_day string")
     with Output(spark, output_dir).release() as release:
-        release.write("quarantine", rejected_bookings(raw))
+        release.write("quarantine", rejected)
         return release.write("bookings", bookings)
 
 

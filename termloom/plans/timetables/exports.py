@@ -26,19 +26,23 @@ def _stored_cells(raw: DataFrame, settings: Settings) -> DataFrame:
     return materialize(cells_of(raw, settings).select(*CELL, *CELL_VALUES, "first_row"))
 
 
-def _read_sheets(spark: SparkSession, inputs: Inputs, settings: Settings) -> DataFrame:
-    raw, holidays = read_bookings_and_holidays(spark, inputs, settings)
+def _read_sheets(spark: SparkSession, inputs: Inputs, settings: Settings, calendar_pdf: str | None) -> DataFrame:
+    raw, holidays = read_bookings_and_holidays(spark, inputs, settings, calendar_pdf)
     return wide_sheets(_stored_cells(raw, settings), holidays, settings)
 
 
 def timetable_wide_sheets(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    calendar_pdf: str | None = None,
 ) -> DataFrame:
     """Lay the timetable out as one wide sheet per school and target, with totals in the headers.
 
     Publishes ``sheets`` with a folder per target and an array of cells per sheet row. Returns the filled cells.
     """
-    sheets = _read_sheets(spark, inputs, settings)
+    sheets = _read_sheets(spark, inputs, settings, calendar_pdf)
     with Output(spark, output_dir).release() as release:
         cells = filled_sheet_cells(release.write("sheets", sheets, BY_TARGET))
     return result(cells, "school_id bigint, target string, row_no int, col_no int, cell_text string")
@@ -50,13 +54,14 @@ def timetable_workbook_export(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     style: WorkbookStyle = DEFAULT_STYLE,
+    calendar_pdf: str | None = None,
 ) -> DataFrame:
     """Publish each school's timetable as a styled XLSX workbook with a sheet per target.
 
     Publishes the files as ``workbooks`` and their list as ``sheets``. Returns a summary of each sheet as read
     back from its file.
     """
-    sheets = _read_sheets(spark, inputs, settings)
+    sheets = _read_sheets(spark, inputs, settings, calendar_pdf)
     with Output(spark, output_dir).release() as release:
         folder = release.files("workbooks")
         saved = release.write("sheets", write_workbooks(sheets, folder, style))

@@ -1,26 +1,76 @@
 """The whole job file by file: every uploaded booking workbook becomes a timetable of its own."""
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.bookings import with_measures
+from termloom.operators.bookings import SCHOOL
 from termloom.operators.calendars import holiday_lists
-from termloom.operators.cells import RESOURCE, labelled_bookings, last_per_cell
-from termloom.operators.holidays import closures, document_texts, split_lines
-from termloom.operators.sheets import summarise_saved_sheets, wide_sheets
+from termloom.operators.cells import RESOURCE
+from termloom.operators.own_files import latest_readable, upload_problems, wanted_targets
+from termloom.operators.resources import totals_of
+from termloom.operators.schools import timetable_settings
+from termloom.operators.sheets import booked_slot_pivots, summarise_saved_sheets, wide_sheets
 from termloom.operators.skew import lookup_join
-from termloom.operators.timetable import schedules_of, unfold
-from termloom.operators.workbooks import is_usable, rejected_uploads, upload_outcomes, workbook_bookings
-from termloom.plans.inputs import read_sheet_rows
-from termloom.plans.results import BY_TARGET, SAVED_SHEET_COLUMNS, result
+from termloom.operators.timetable import schedules_in_own_calendars, schedules_of, unfold
+from termloom.operators.workbooks import file_names, loaded_headers, rejected_uploads, upload_outcomes, workbook_cells
+from termloom.plans.inputs import read_pdf_holidays, read_sheet_rows
+from termloom.plans.results import BY_TARGET, SAVED_SHEET_COLUMNS, TOTALS_COLUMNS, result
 from termloom.session import materialize, task_count
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output
+from termloom.sinks.pivot_csv import write_pivots
 from termloom.sinks.workbook_style import DEFAULT_STYLE, WorkbookStyle
 from termloom.sinks.workbooks import read_workbooks, write_workbooks
-from termloom.sources.tables import InputError, Inputs, read_tables
+from termloom.sources.tables import Inputs, read_table, read_tables
 from termloom.sources.uploads import pdf_pages, pdf_pieces, read_calendar_folder, spread_out
 
+ADDED_TARGETS = MappingProxyType({"Remarks": "[Subject]: [Remarks]"})
+
+
+def upload_timetable(
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    calendar_folder: str | None = None,
+    added_targets: Mapping[str, str] = ADDED_TARGETS,
+) -> DataFrame:
+    """Timetable each uploaded workbook under its school's own settings, closed by that school's own PDF calendar.
+
+    A school's latest readable PDF counts; without one only its weekends close. Any heading of a workbook can be a
+    target or a placeholder, and ``added_targets`` follow each school's own. Workbooks and PDF files are read from
+    ``folder`` and ``calendar_folder`` if given, where ``school_id=N`` subfolders name the senders.
+
+    Publishes ``timetable`` with a folder per target; ``totals`` and the CSV files ``pivots``, listed in
+    ``pivot_files``, both before masking and cut-off; ``quarantine`` and ``calendar_quarantine`` with the files that
+    cannot be used; and ``problems`` with unusable settings, missing calendars and targets that a workbook lacks.
+    """
+    schools, files = read_table(spark, inputs, "schools"), _read_sent_calendars(spark, inputs, calendar_folder)
+    sheet_rows, pieces = read_sheet_rows(spark, inputs, folder), materialize(pdf_pieces(spread_out(files), None))
+    chosen, headers = materialize(latest_readable(files, pieces)), loaded_headers(sheet_rows)
+    wanted = materialize(wanted_targets(headers, schools, added_targets))
+    cells = materialize(workbook_cells(sheet_rows, wanted))
+
+    readers = schools.join(chosen, SCHOOL, "left").withColumn("doc_id", F.col("file_id"))
+    by_school = timetable_settings(readers, pdf_pages(pieces).withColumnRenamed("file_id", "doc_id"))
+    calendars = _as_school(lookup_join(headers.drop("headings"), by_school.join(chosen, SCHOOL, "left"), SCHOOL))
+    timetable = result(
+        _unfold_widely(schedules_in_own_calendars(cells, materialize(calendars)), sheet_rows, "file_id"),
+        """workbook_id bigint, target string, resource string, class_date date, session string, file_id bigint,
+           week_no int, status string, detail string, hours double, students int""",
+    )
+    with Output(spark, output_dir).release() as release:
+        release.write("quarantine", rejected_uploads(sheet_rows))
+        release.write("calendar_quarantine", pieces.dropna(subset="problem").select("file_id", "file_name", "problem"))
+        release.write("problems", upload_problems(headers, wanted, schools, chosen))
+        release.write("totals", _as_workbook(result(totals_of(cells), TOTALS_COLUMNS)))
+        pivot_files = write_pivots(booked_slot_pivots(cells), release.files("pivots"), "workbook")
+        release.write("pivot_files", _as_workbook(pivot_files))
+        return release.write("timetable", timetable, BY_TARGET)
+
 
 def workbook_timetable(
     spark: SparkSession,
@@ -34,15 +84,13 @@ def workbook_timetable(
 
     Reads the XLSX files in ``folder`` if one is given. Holidays come from ``calendar_pdf`` if that is given, and
     else from the sender's calendar. Publishes ``timetable`` with a folder per target, and ``quarantine`` with
-    the files that are unreadable or lack headings.
+    the files that are unreadable or lack headings. Any heading of the workbooks can be a target or a placeholder.
     """
     sheet_rows = read_sheet_rows(spark, inputs, folder)
     holidays = _holidays_by_workbook(sheet_rows, inputs, settings, calendar_pdf)
     schedules = schedules_of(_cells_by_workbook(sheet_rows, settings), holidays, settings)
-    # These schedules are nearly empty, so their size in bytes would give the unfolding far too few tasks.
-    schedules = schedules.repartition(task_count(sheet_rows), *RESOURCE)
     timetable = result(
-        unfold(schedules, [*RESOURCE, "total_hours"]).withColumnRenamed("school_id", "workbook_id"),
+        _unfold_widely(schedules, sheet_rows, "total_hours"),
         """workbook_id bigint, target string, resource string, class_date date, session string, status string,
            detail string, hours double, students int, total_hours bigint""",
     )
@@ -60,7 +108,7 @@ def workbook_timetable_export(
     calendar_pdf: str | None = None,
     style: WorkbookStyle = DEFAULT_STYLE,
 ) -> DataFrame:
-    """Send each uploaded booking workbook back as a styled timetable workbook.
+    """Send each uploaded booking workbook back as a styled timetable workbook of the same name.
 
     With ``folder`` and ``calendar_pdf`` this needs no tables at all. Publishes the files as ``workbooks``, their
     list as ``sheets``, and ``uploads`` with the name and the fate of every file that came in. Returns a summary
@@ -70,39 +118,47 @@ def workbook_timetable_export(
     holidays = _holidays_by_workbook(sheet_rows, inputs, settings, calendar_pdf)
     sheets = wide_sheets(materialize(_cells_by_workbook(sheet_rows, settings)), holidays, settings)
     with Output(spark, output_dir).release() as release:
-        release.write("uploads", upload_outcomes(sheet_rows, settings))
+        names = _as_school(file_names(release.write("uploads", upload_outcomes(sheet_rows, settings))))
         files = release.files("workbooks")
-        written = write_workbooks(sheets, files, style, "workbook-{}.xlsx")
-        saved = release.write("sheets", written.withColumnRenamed("school_id", "workbook_id"))
+        saved = release.write("sheets", _as_workbook(write_workbooks(sheets, files, style, names)))
     summary = summarise_saved_sheets(read_workbooks(spread_out(saved), files)).join(saved, ["file_name", "sheet_name"])
     return result(summary, f"workbook_id bigint, {SAVED_SHEET_COLUMNS}")
 
 
+def _as_school(rows: DataFrame) -> DataFrame:
+    """To the timetable operators each workbook is a school of its own."""
+    return rows.drop("school_id").withColumnRenamed("workbook_id", "school_id")
+
+
+def _as_workbook(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("school_id", "workbook_id")
+
+
+def _unfold_widely(schedules: DataFrame, sheet_rows: DataFrame, keep: str) -> DataFrame:
+    """These schedules are nearly empty, so their size in bytes would give the unfolding far too few tasks."""
+    return _as_workbook(unfold(schedules.repartition(task_count(sheet_rows), *RESOURCE), [*RESOURCE, keep]))
+
+
+def _read_sent_calendars(spark: SparkSession, inputs: Inputs, folder: str | None) -> DataFrame:
+    if folder:
+        return read_calendar_folder(spark, folder)
+    sent, files = read_tables(spark, inputs, "calendar_uploads", "calendar_files")
+    return sent.join(files, "file_id", "left")
+
+
 def _cells_by_workbook(sheet_rows: DataFrame, settings: Settings) -> DataFrame:
-    """The cells of every workbook. To the timetable operators each is a school of its own with a single export."""
-    rows = workbook_bookings(sheet_rows, settings).where(is_usable())
-    bookings = with_measures(rows.withColumns({"school_id": rows.workbook_id, "export_id": rows.workbook_id}))
-    return last_per_cell(labelled_bookings(bookings, settings))
+    formats = F.create_map(*[F.lit(text) for entry in settings.targets.items() for text in entry])
+    wanted = loaded_headers(sheet_rows, settings).select(
+        "*", F.lit(settings.count_students).alias("count_students"), F.explode(formats).alias("target", "label_format")
+    )
+    return workbook_cells(sheet_rows, wanted, settings)
 
 
 def _holidays_by_workbook(
     sheet_rows: DataFrame, inputs: Inputs, settings: Settings, calendar_pdf: str | None
 ) -> DataFrame:
-    spark, uploads = sheet_rows.sparkSession, upload_outcomes(sheet_rows, settings)
+    uploads = loaded_headers(sheet_rows, settings).drop("headings")
     if calendar_pdf:
-        dated = uploads.withColumn("holidays", _pdf_holidays(spark, calendar_pdf, settings).scalar())
-    else:
-        by_school = holiday_lists(*read_tables(spark, inputs, "schools", "calendar_pages"), settings)
-        dated = lookup_join(uploads, by_school, ["school_id"])
-    return dated.select(F.col("workbook_id").alias("school_id"), "holidays")
-
-
-def _pdf_holidays(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
-    """One row with the closed dates of a PDF calendar."""
-    pieces, document = materialize(pdf_pieces(read_calendar_folder(spark, path), settings.pages)), ["file_id"]
-    if failure := pieces.dropna(subset="problem").first():
-        raise InputError(f"Cannot read the calendar {failure.file_name}: {failure.problem}")
-    if pieces.isEmpty():
-        raise InputError(f"Found no text on the chosen pages of {path}")
-    lines = split_lines(document_texts(pdf_pages(pieces), settings.pages, document), document)
-    return closures(lines, document, settings.close_on_suspensions).agg(F.collect_set("class_date"))
+        return read_pdf_holidays(_as_school(uploads.withColumnRenamed("school_id", "sender")), calendar_pdf, settings)
+    by_school = holiday_lists(*read_tables(sheet_rows.sparkSession, inputs, "schools", "calendar_pages"), settings)
+    return _as_school(lookup_join(uploads, by_school, SCHOOL))

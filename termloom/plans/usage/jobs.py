@@ -8,6 +8,7 @@ from termloom.operators.calendars import school_holidays
 from termloom.operators.cells import cells_of
 from termloom.operators.clashes import daily_peaks
 from termloom.operators.resources import busiest, totals_of
+from termloom.operators.rooms import seat_usage
 from termloom.plans.inputs import read_bookings_and_holidays, read_bookings_in_force
 from termloom.plans.results import result
 from termloom.settings import DEFAULTS, Settings
@@ -24,6 +25,19 @@ def venue_utilisation(spark: SparkSession, inputs: Inputs, settings: Settings =
     )
 
 
+def seat_occupancy(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Hold class sizes against the room register, to find rooms that are overfull, half empty, unused or unlisted.
+
+    ``occupancy`` is the mean share of seats taken, weighted by the length of the lessons that state a size.
+    """
+    register = read_table(spark, inputs, "venues")
+    return result(
+        seat_usage(read_bookings_in_force(spark, inputs), register),
+        """school_id bigint, venue string, listing string, kind string, seats int, n_lessons bigint, max_students int,
+           n_overfull bigint, occupancy double""",
+    )
+
+
 def busiest_resources(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS, top: int = 5) -> DataFrame:
     """Name each school's most loaded teachers and venues, and compare them with its typical load."""
     return result(

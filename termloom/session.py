@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,11 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return SparkSession.builder.appName("termloom").config(conf=conf).getOrCreate()
 
 
+@cache
+def _temporary_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="termloom-")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared folder that the cluster gives in ``spark.checkpoint.dir``.
 
@@ -47,8 +53,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="termloom-"))
-        shared = context.getCheckpointDir()
+        shared = _temporary_folder()
     return f"{shared.rstrip('/')}/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 

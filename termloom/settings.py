@@ -20,7 +20,7 @@ HEADING_COLUMNS = {
 }
 REQUIRED_HEADINGS = tuple(heading for heading in HEADING_COLUMNS if heading != "Students")
 
-# The headings whose values can get a timetable of their own.
+# The headings whose values can get a timetable of their own from the bookings table. In a workbook, any can.
 TARGET_HEADINGS = ("Staff", "Venue", "Gp", "Module", "Subject", "Task")
 
 # The headings whose values can be in only one class at a time.
@@ -86,9 +86,8 @@ class Settings:
 
     def __post_init__(self) -> None:
         problems = [f"unknown weekend day {day!r}" for day in self.weekends if day not in DAY_NAMES]
-        problems += [f"unknown target {target!r}" for target in self.targets if target not in TARGET_HEADINGS]
-        if not self.targets:
-            problems.append("no target")
+        if not self.targets or not all(self.targets):
+            problems.append("no target, or one without a heading")
         if self.last_calendar_day < self.first_day:
             problems.append("the calendar ends before it starts")
         if problems:

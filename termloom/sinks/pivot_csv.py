@@ -6,7 +6,9 @@ So Spark words the lines, and tasks put them in files and read them back.
 
 import csv
 import io
+import re
 import sys
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, islice
@@ -26,12 +28,18 @@ def _quoted(field: Column) -> Column:
     return F.when(field.isNotNull(), F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"')))
 
 
-def write_pivots(pivots: DataFrame, folder: str) -> DataFrame:
+def _folder_name(target: str) -> str:
+    """A heading comes from an uploaded file, so it must not be able to name another folder or an overlong one."""
+    plain = re.sub(r"[^\w -]", "_", target)[:50]
+    return target if plain == target else f"{plain}.{zlib.crc32(target.encode()):08x}"
+
+
+def write_pivots(pivots: DataFrame, folder: str, owner: str = "school") -> DataFrame:
     """Write the result of ``sheets.booked_slot_pivots`` when the returned list of files is computed."""
 
     def write(lines: Iterator[Any]) -> Iterator[tuple]:
         for (school_id, target, panel_no), own_lines in groupby(lines, lambda row: row[:-1]):
-            file_name = f"{target}/school-{school_id}-{panel_no}.csv"
+            file_name = f"{_folder_name(target)}/{owner}-{school_id}-{panel_no}.csv"
             with create_file(f"{folder}/{file_name}") as file:
                 file.writelines(row.line for row in own_lines)
             yield school_id, target, panel_no, file_name

@@ -1,0 +1,40 @@
+"""Stored tables that are updated and looked up a few schools at a time.
+
+Such a table has a folder for each bucket of schools, and its files are sorted by school. A lookup opens only the
+buckets that it touches, and within them skips the row groups outside its range of ids.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.sinks.output import Output, Release
+
+BUCKET = "school_bucket"
+
+# Part of the stored layout: an output must be read with the number that it was written with.
+N_BUCKETS = 32
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64("school_id"), F.lit(N_BUCKETS)).cast("int"))
+
+
+def upsert_schools(
+    release: Release, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
+) -> DataFrame:
+    """``Release.upsert`` for a bucketed table. Rebalancing keeps the files few, and still splits a hot bucket."""
+    bucketed = _with_bucket(rows).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "school_id")
+    replaced = None if replaced is None else _with_bucket(replaced)
+    return release.upsert(name, bucketed, [BUCKET, *key], replaced, [BUCKET]).drop(BUCKET)
+
+
+def school_reader(store: Output | Release, schools: DataFrame) -> Callable[[str], DataFrame | None]:
+    """A function that reads the rows of some distinct schools from a bucketed table, or None if it does not exist."""
+    school_id, bucket = F.col("school_id"), F.col(BUCKET)
+    spans = _with_bucket(schools).groupBy(bucket).agg(F.min(school_id), F.max(school_id)).collect()
+    in_span = [(bucket == number) & school_id.between(low, high) for number, low, high in spans]
+    is_near = reduce(lambda one, other: one | other, in_span, F.lit(False))
+    return lambda name: store.read(name, among=schools).where(is_near).drop(BUCKET) if name in store else None

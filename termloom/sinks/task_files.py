@@ -21,6 +21,15 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def is_reachable(uri: str) -> bool:
+    """Whether PyArrow has a file system for a location."""
+    try:
+        _locate(uri)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
     filesystem, path = _locate(uri)

@@ -29,11 +29,11 @@ def column_letters(index: int) -> str:
 class WorkbookStyle:
     """Fill colours as ARGB, the font size in points, column widths in characters, and the frozen panes."""
 
-    holiday_colour: str = "CCBD616D"
-    booking_colour: str = "FF6889AA"
-    leave_colour: str = "F081881D"
-    band_colour: str = "FFDDEBF7"
-    header_colour: str = "FF012875"
+    holiday_colour: str = "FFF4B6A8"
+    booking_colour: str = "FFA9D8C8"
+    leave_colour: str = "FFF6DE8D"
+    band_colour: str = "FFF1F0EA"
+    header_colour: str = "FF24504A"
     font_size: int = 10
     column_width: int = 20
     statistic_width: int = 5

@@ -10,7 +10,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, count, groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -32,14 +32,16 @@ _CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.{}+
 # Characters that XML cannot carry are written as _xHHHH_, and so is the start of text that looks like that.
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
 _HARMLESS_BYTES = bytes(byte for byte in [*b"\t\n", *range(0x20, 0x100)] if byte not in b"_\xef")
+_UNFIT_FOR_TABS = re.compile(r"[^\w ().,+-]")
 
 
 def write_workbooks(
-    sheets: DataFrame, folder: str, style: WorkbookStyle = DEFAULT_STYLE, name_format: str = "school-{}.xlsx"
+    sheets: DataFrame, folder: str, style: WorkbookStyle = DEFAULT_STYLE, file_names: DataFrame | None = None
 ) -> DataFrame:
     """Write the result of ``sheets.wide_sheets`` when the returned list of saved sheets is computed.
 
     A target's first panel is the sheet ``Staff``, and the next ones are ``Staff 2``, ``Staff 3`` and so on.
+    A file is called ``school-ID.xlsx``, unless there is a table of ``file_names`` as (school_id, file_name).
     """
     layout = F.size("cells").alias("n_columns"), columns_per_resource().alias("step")
     compressed = map_records(
@@ -48,31 +50,35 @@ def write_workbooks(
         "school_id bigint, target string, panel_no int, crc bigint, size bigint, deflated binary",
         batch_rows=16,
     )
+    if file_names is None:
+        named = compressed.withColumn("file_name", F.format_string("school-%d.xlsx", "school_id"))
+    else:
+        named = compressed.join(file_names, "school_id")
     return map_records(
-        compressed.repartition("school_id").sortWithinPartitions(*PANEL),
-        partial(_save_workbooks, folder, name_format, style),
+        named.repartition("school_id").sortWithinPartitions(*PANEL),
+        partial(_save_workbooks, folder, style),
         "school_id bigint, file_name string, sheet_name string",
     )
 
 
 def read_workbooks(saved_sheets: DataFrame, folder: str) -> DataFrame:
-    """The filled cells of the sheets that ``write_workbooks`` listed, each with a ``text`` or a ``number``."""
+    """The rows of the sheets that ``write_workbooks`` listed: their filled ``columns``, ``texts`` and ``numbers``."""
 
     def read(sheets: Iterator[Any]) -> Iterator[tuple]:
         for sheet in sheets:
             with open_file(f"{folder}/{sheet.file_name}") as file:
                 for row_no, filled in Workbook(file).rows(sheet.sheet_name):
-                    texts = [None if isinstance(value, float) else value for value in filled.values()]
-                    numbers = [value if isinstance(value, float) else None for value in filled.values()]
+                    texts = [value for value in filled.values() if type(value) is str]
+                    numbers = [value for value in filled.values() if type(value) is float]
                     yield sheet.file_name, sheet.sheet_name, row_no, list(filled), texts, numbers
 
-    rows = map_records(
+    return map_records(
         saved_sheets,
         read,
-        "file_name string, sheet_name string, row_no int, index array<int>, text array<string>, number array<double>",
+        """file_name string, sheet_name string, row_no int, columns array<int>, texts array<string>,
+           numbers array<double>""",
         batch_rows=500,
     )
-    return rows.select("file_name", "sheet_name", "row_no", F.inline(F.arrays_zip("index", "text", "number")))
 
 
 def _row_xml() -> Column:
@@ -133,9 +139,16 @@ def _compress_sheets(style: WorkbookStyle, rows: Iterator[Any]) -> Iterator[tupl
         yield *panel, crc, size, bytes(deflated + compressor.flush())
 
 
-def _save_workbooks(folder: str, name_format: str, style: WorkbookStyle, sheets: Iterator[Any]) -> Iterator[tuple]:
-    for school_id, own_sheets in groupby(sheets, lambda sheet: sheet.school_id):
-        file_name, entries, names = name_format.format(school_id), [], []
+def _tab_name(target: str, panel_no: int, taken: list[str]) -> str:
+    """A tab's name must be short, plain and unique in any case, whatever the heading that it is named after."""
+    stem, in_use = _UNFIT_FOR_TABS.sub("_", target)[:24], {name.lower() for name in taken}
+    names = (stem if number == 1 else f"{stem} {number}" for number in count(panel_no))
+    return next(name for name in names if name.lower() not in in_use)
+
+
+def _save_workbooks(folder: str, style: WorkbookStyle, sheets: Iterator[Any]) -> Iterator[tuple]:
+    for (school_id, file_name), own_sheets in groupby(sheets, lambda sheet: (sheet.school_id, sheet.file_name)):
+        entries, names = [], []
         with create_file(f"{folder}/{file_name}") as file:
             # ZipFile cannot take data that is already compressed, so those entries are written first and it
             # is only told about them, for its directory.
@@ -145,7 +158,7 @@ def _save_workbooks(folder: str, name_format: str, style: WorkbookStyle, sheets:
                 entry.CRC, entry.file_size, entry.compress_size = sheet.crc, sheet.size, len(sheet.deflated)
                 file.write(entry.FileHeader() + sheet.deflated)
                 entries.append(entry)
-                names.append(sheet.target if sheet.panel_no == 1 else f"{sheet.target} {sheet.panel_no}")
+                names.append(_tab_name(sheet.target, sheet.panel_no, names))
             with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
                 archive.filelist += entries
                 for part, xml in _package_parts(names, style).items():

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termloom.sources.listing import absent_columns
+
 # Where the tables are: a folder that holds NAME.parquet for each, or the path of each by name.
 Inputs = str | Mapping[str, str]
 
@@ -28,6 +30,8 @@ SCHEMAS = {
     "calendar_pages": "doc_id bigint, page_no int, page_text string",
     "calendar_files": "file_id bigint, file_name string, file_bytes binary",
     "saved_sheets": "sheet_id bigint, row_no bigint, school_id bigint, sheet_name string, cells array<string>",
+    "venues": "venue_id bigint, school_id bigint, venue string, kind string, seats int",
+    "calendar_uploads": "file_id bigint, school_id bigint, received_at timestamp_ntz",
 }
 
 # Columns that a table may lack; they read as null.
@@ -41,18 +45,18 @@ class InputError(ValueError):
 class MissingColumnsError(InputError):
     """Input tables lack required columns. ``missing`` lists every one as ``table.column``."""
 
-    def __init__(self, missing: list[str]):
-        super().__init__("Required columns are missing: " + ", ".join(missing))
-        self.missing = missing
+    def __init__(self, places: Mapping[str, str]):
+        super().__init__("Required columns are missing: " + ", ".join(map(" in ".join, places.items())))
+        self.missing = list(places)
 
 
 def read_tables(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
     """Read tables with their declared schemas. A path that ends in ``.csv`` is CSV with a header.
 
     Spark would fill an absent column with nulls, and the jobs would quietly drop every row. So the stored
-    column names are checked first, and one error names all that are missing in any of the tables.
+    column names are checked first, and one error names all that are missing in any file of the tables.
     """
-    tables, missing = [], []
+    tables, missing = [], {}
     for name in names:
         path = inputs.get(name) if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
         if path is None:
@@ -60,11 +64,10 @@ def read_tables(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFr
         schema = StructType.fromDDL(SCHEMAS[name])
         read = _read_csv if path.rstrip("/").endswith(".csv") else _read_parquet
         try:
-            table, stored = read(spark, path, schema)
+            table, absent = read(spark, path, schema)
         except AnalysisException as error:
             raise InputError(f"Cannot read the table {name}: {error}") from error
-        accepted = {column.lower() for column in stored}.union(OPTIONAL_COLUMNS)
-        missing += [f"{name}.{column}" for column in schema.names if column not in accepted]
+        missing |= {f"{name}.{column}": place for column, place in absent.items() if column not in OPTIONAL_COLUMNS}
         tables.append(table)
     if missing:
         raise MissingColumnsError(missing)
@@ -81,11 +84,12 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
 
 
-def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, list[str]]:
-    return spark.read.schema(schema).parquet(path), spark.read.parquet(path).columns
+def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, dict[str, str]]:
+    table, stored = spark.read.schema(schema).parquet(path), [name.lower() for name in spark.read.parquet(path).columns]
+    return table, {name: path for name in schema.names if name not in stored} | absent_columns(table, schema.names)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, list[str]]:
+def _read_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, dict[str, str]]:
     # A schema given to the CSV reader binds by position; booking lists come with columns in any order.
     text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
     stored = [column.lower() for column in text.columns]
@@ -93,4 +97,4 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataF
         (F.col(field.name) if field.name in stored else F.lit(None)).try_cast(field.dataType).alias(field.name)
         for field in schema
     ]
-    return text.select(columns), stored
+    return text.select(columns), {name: path for name in schema.names if name not in stored}

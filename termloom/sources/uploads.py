@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from termloom.operators.batches import map_records
 from termloom.session import task_count
 from termloom.sources import pdf, xlsx
+from termloom.sources.listing import listed_files
 
 UPLOAD = ["workbook_id", "school_id", "file_name"]
 
@@ -30,6 +31,9 @@ def _files_in(spark: SparkSession, folder: str, suffix: str, id_name: str, strea
         .options(recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}")
         .load(folder)
     )
+    if not streaming:
+        empty = listed_files(files).join(files.select("path"), "path", "left_anti")
+        files = files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
     return files.select(
         F.xxhash64("path").alias(id_name),
         F.regexp_extract("path", "/school_id=([0-9]+)/", 1).try_cast("bigint").alias("school_id"),
@@ -43,14 +47,14 @@ def read_workbook_folder(spark: SparkSession, folder: str, streaming: bool = Fal
     """The XLSX files in and below a folder, in the shape of the workbooks table.
 
     The id is a hash of the path, and the sender is taken from a ``school_id=N`` folder, if there is one.
-    Spark does not list files of zero bytes.
+    Files of zero bytes are included, but not in a stream, whose source never reports them.
     """
     return _files_in(spark, folder, "xlsx", "workbook_id", streaming)
 
 
 def read_calendar_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The PDF files in and below a folder, in the shape of the calendar_files table."""
-    return _files_in(spark, folder, "pdf", "file_id", streaming=False).drop("school_id", "received_at")
+    """The PDF files in and below a folder, with the columns of calendar_files and calendar_uploads."""
+    return _files_in(spark, folder, "pdf", "file_id", streaming=False)
 
 
 def spread_out(files: DataFrame, *by: str) -> DataFrame:
@@ -80,7 +84,7 @@ def _decode_workbooks(uploads: Iterator[Any]) -> Iterator[tuple]:
         # A file that breaks halfway must give no rows at all, so its rows are held back until the end.
         rows = {1: ([], [])}
         try:
-            book = xlsx.Workbook(io.BytesIO(file_bytes))
+            book = xlsx.Workbook(io.BytesIO(_content(file_bytes)))
             for row_no, filled in book.rows(book.sheet_names[0]):
                 values = list(map(filled.get, range(max(filled) + 1)))
                 if any(texts := list(map(text, values))):
@@ -98,7 +102,7 @@ def pdf_pieces(files: DataFrame, pages: Sequence[int] | None) -> DataFrame:
     def decode(uploads: Iterator[Any]) -> Iterator[tuple]:
         for *upload, file_bytes in uploads:
             try:
-                pieces = list(pdf.text_pieces(file_bytes or b"", pages))
+                pieces = list(pdf.text_pieces(_content(file_bytes), pages))
             except pdf.UNREADABLE as error:
                 yield *upload, _describe(error), None, None, None, None, None
                 continue
@@ -125,5 +129,11 @@ def pdf_pages(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _content(file_bytes: bytes | None) -> bytes:
+    if not file_bytes:
+        raise ValueError("the file is empty")
+    return file_bytes
+
+
 def _describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"

@@ -1,8 +1,8 @@
 """Backfills: running a stored table through a streaming query in several deliveries.
 
 A backfill leaves the output and the checkpoint that the live query carries on from, reading the output's
-``arrivals`` folder. The rows are those of the table, all of them and unchanged. An output is backfilled once:
-running the job on it again only finishes the deliveries that a stop left over.
+``arrivals`` folder. The rows are those of the table, all of them and unchanged. Running a job on an output again
+finishes the deliveries that a stop left over, and then delivers the rows whose ids have not arrived yet.
 """
 
 from collections.abc import Callable
@@ -48,26 +48,32 @@ def _backfill(
     output_dir: str | None,
     deliveries: int,
 ) -> Output:
-    """Deal all rows of a table into deliveries, and run the query to a stop after each one arrives."""
-    rows, output = read_table(spark, inputs, table), Output(spark, output_dir)
+    """Deal a table's new rows into deliveries, and run the query to a stop after each one arrives."""
+    rows, output, key = read_table(spark, inputs, table), Output(spark, output_dir), _ROW_KEYS[table]
     folder, staging = output.folder, Output(spark, f"{output.folder.uri}/backfill")
-    if table not in staging:
-        with staging.release() as release:
-            delivery = F.pmod(F.xxhash64(*_ROW_KEYS[table]), deliveries)
-            release.write(table, rows.withColumn("delivery", delivery), ["delivery"])
-    staged = staging.paths(table)[0].removeprefix(f"{folder.uri}/")
-    waiting = [name for name in folder.names_in(staged) if name.startswith("delivery=")]
-
+    arrivals = f"{folder.uri}/{ARRIVALS}"
     folder.make(ARRIVALS)
-    arriving = read_stream(_session_sized_for(rows), f"{folder.uri}/{ARRIVALS}", table)
-    writer = query(arriving, output=output).trigger(availableNow=True)
-    for name in waiting:
-        folder.move(f"{staged}/{name}", f"{ARRIVALS}/{name.replace('=', '-')}")
-        writer.start().awaitTermination()
-    if not waiting:
-        # An empty delivery finishes a batch that a stop cut short, and creates the tables if there are no rows.
-        rows.where(F.lit(False)).write.parquet(f"{folder.uri}/{ARRIVALS}", mode="append")
-        writer.start().awaitTermination()
+    writer = query(read_stream(_session_sized_for(rows), arrivals, table), output=output).trigger(availableNow=True)
+
+    def deliver_staged() -> None:
+        staged = staging.paths(table)[0].removeprefix(f"{folder.uri}/")
+        waiting = [name for name in folder.names_in(staged) if name.startswith("delivery=")]
+        for name in waiting:
+            folder.move(f"{staged}/{name}", f"{ARRIVALS}/backfill-{staging.n_releases}-{name.replace('=', '-')}")
+            writer.start().awaitTermination()
+        if not waiting:
+            # An empty delivery finishes a batch that a stop cut short, and creates the tables if there are no rows.
+            rows.where(F.lit(False)).write.parquet(arrivals, mode="append")
+            writer.start().awaitTermination()
+
+    fresh = rows
+    if table in staging:
+        deliver_staged()
+        arrived = spark.read.schema(rows.schema).parquet(arrivals, recursiveFileLookup=True)
+        fresh = rows.join(arrived, key, "left_anti")
+    with staging.release() as release:
+        release.write(table, fresh.withColumn("delivery", F.pmod(F.xxhash64(*key), deliveries)), ["delivery"])
+    deliver_staged()
     return output
 
 

@@ -21,6 +21,7 @@ from termloom.operators.skew import lookup_join
 from termloom.operators.workbooks import is_usable, rejected_uploads, upload_outcomes, workbook_bookings
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output, Release
+from termloom.sinks.school_store import school_reader, upsert_schools
 from termloom.sources.uploads import first_sheet_rows, spread_out
 
 ALERT = ["school_id", "class_date", "start_min", "subject", "gp"]
@@ -91,12 +92,11 @@ def live_totals(raw: DataFrame, output: Output, settings: Settings = DEFAULTS) -
     numbers = ["hours", "students"]
 
     def apply(release: Release, batch: DataFrame) -> None:
-        schools = batch.select("school_id").distinct()
-        counted, totals = (release.read(name, schools) if name in release else None for name in ("counted", "totals"))
+        stored = school_reader(release, batch.select("school_id").distinct())
         incoming = last_per_cell(labelled_bookings(typed_bookings(batch), settings), numbers)
-        merged = merge_cells(incoming, counted, numbers)
-        changes = release.upsert("counted", merged.where(F.col("outcome") != "stale").drop("outcome"), CELL)
-        release.upsert("totals", adjust_totals(totals, changes), RESOURCE)
+        merged = merge_cells(incoming, stored("counted"), numbers)
+        changes = upsert_schools(release, "counted", merged.where(F.col("outcome") != "stale").drop("outcome"), CELL)
+        upsert_schools(release, "totals", adjust_totals(stored("totals"), changes), RESOURCE)
 
     return _publishing(raw, output, apply)
 
@@ -119,10 +119,9 @@ def closed_day_alerts(
             .dropna(subset="reason")
             .distinct()
         )
-        if "alerts" in release:
-            reported = release.read("alerts", among=batch.select("school_id").distinct())
-            alerts = alerts.join(reported, ALERT, "left_anti")
-        release.append("alerts", alerts)
+        reported = school_reader(release, batch.select("school_id").distinct())("alerts")
+        fresh = alerts if reported is None else alerts.join(reported, ALERT, "left_anti")
+        upsert_schools(release, "alerts", fresh, ALERT)
 
     return _publishing(raw, output, apply)
 

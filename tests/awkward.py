@@ -42,9 +42,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"file_id": 1, "file_name": "a.pdf", "file_bytes": pdf(b"", b"", one_holiday)},
             {"file_id": 2, "file_name": "b.pdf", "file_bytes": None},
         ],
+        "calendar_uploads": [{"file_id": n, "school_id": 1, "received_at": datetime(2023, 8, 1)} for n in (1, 2, 404)],
+        "venues": [_venue(random, venue_id) for venue_id in range(30)],
     }
 
 
+def _venue(random: Random, venue_id: int) -> dict:
+    room = {"venue_id": venue_id, "school_id": random.choice([1, 1, 2, 7]), "venue": random.choice(VENUES[:-1])}
+    return room | {"kind": random.choice(["Lab", None]), "seats": random.choice([0, 25, 30, None])}
+
+
 def _exports(random: Random) -> list[dict]:
     exports = []
     for export_id in range(1, 29):

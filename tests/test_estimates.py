@@ -211,6 +211,13 @@ def test_planted_typing_mistakes_are_found_and_nothing_else(spark, tables):
     assert [row[3:] for row in found[-3:]] == [("Sat", "Wed"), ("room  4", "Room 4"), ("Rooom 0", "Room 0")]
 
 
+def test_a_weekday_is_held_against_the_date_even_where_most_rows_get_it_wrong(spark, tables):
+    mondays = [date(2023, 9, 4) + timedelta(weeks=week) for week in range(13)]
+    listed = [booking(day.isoformat(), week_day="Tue" if week else "monday") for week, day in enumerate(mondays)]
+    found = jobs.unusual_bookings(spark, tables(bookings=export_rows(*listed), booking_exports=[export()]))
+    assert rows_of(found, "row_no", "observed", "usual") == [(row_no, "Tue", "Mon") for row_no in range(3, 15)]
+
+
 def test_few_sample_bookings_are_flagged_but_nearly_all_that_are_a_year_off(spark, sample):
     flagged = set(rows_of(jobs.unusual_bookings(spark, sample), "export_id", "row_no"))
     days = {(row["export_id"], row["row_no"]): row["class_date"] for row in defined_rows(sample, "current_bookings")}

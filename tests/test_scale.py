@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from termloom import Settings
 from termloom.catalog import JOBS
+from termloom.operators import skew
+from termloom.operators.bookings import split_bookings
 from termloom.operators.cells import cells_of
 from termloom.operators.history import cell_versions
-from termloom.operators.skew import lookup_join, number_rows, with_range_part
+from termloom.operators.skew import flag_among, lookup_join, number_rows, with_range_part
 from termloom.operators.timetable import schedules_of, unfold
 from termloom.plans.inputs import read_bookings_and_holidays
 from termloom.session import materialize, scratch_folder
@@ -48,6 +50,22 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
     assert "skew=true" in plan_of(totals)
 
 
+def test_trailers_are_found_without_shuffling_the_bookings(spark, awkward, configure, plan_of):
+    configure(NO_BROADCAST)
+    valid, rejected = split_bookings(read_table(spark, awkward, "bookings"))
+    assert "Exchange hashpartitioning" not in plan_of(valid)
+    assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*Filter .*is_last", plan_of(rejected))
+
+
+def test_too_many_keys_to_broadcast_are_screened_by_a_bloom_filter(spark, configure, plan_of, monkeypatch):
+    configure(NO_BROADCAST)
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 10)
+    monkeypatch.setattr(skew, "FILTER_WORDS", 16)
+    flagged = flag_among(spark.range(5000), materialize(spark.range(0, 9000, 70)), "is_listed")
+    assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*Filter .*word", plan_of(flagged))
+    assert rows_of(flagged) == [(n, n % 70 == 0) for n in range(5000)]
+
+
 def test_a_hot_group_is_numbered_in_several_tasks(spark, configure):
     configure(NO_COALESCING)
     values = Random(2).sample(range(10**6), 3000)
@@ -105,8 +123,7 @@ def test_totals_do_not_read_the_columns_that_only_labels_need(spark, sample, pla
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in file
+    assert spark.conf.get("spark.checkpoint.dir") in file
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -11,11 +11,12 @@ from termloom.operators.calendars import school_holidays
 from termloom.plans.intake.jobs import workbook_ingest
 from termloom.plans.results import CELL_COLUMNS, TOTALS_COLUMNS, result
 from termloom.session import materialize
+from termloom.sinks.school_store import BUCKET
 from termloom.sources.tables import read_stream, read_tables
 from termloom.sources.uploads import read_workbook_folder
 from termloom.streaming import streams
-from termloom.streaming.jobs import stream_export_activity, stream_workbook_intake
-from tests.builders import HEADINGS, sheet_row, upload, xlsx
+from termloom.streaming.jobs import stream_booking_cells, stream_export_activity, stream_workbook_intake
+from tests.builders import HEADINGS, booking, export_rows, sheet_row, upload, xlsx
 from tests.comparing import assert_matches_definition, rows_of
 from tests.stopping import stop_after_publishing, stop_before_publishing
 
@@ -49,7 +50,7 @@ def test_totals_count_no_batch_twice(spark, awkward, tmp_path):
 def test_no_alert_is_repeated(spark, awkward, tmp_path):
     holidays = materialize(school_holidays(*read_tables(spark, awkward, "schools", "calendar_pages")))
     output = run_with_stops(spark, awkward, "bookings", partial(streams.closed_day_alerts, holidays=holidays), tmp_path)
-    assert_matches_definition(output.read("alerts"), awkward, "stream_closed_day_alerts")
+    assert_matches_definition(output.read("alerts").drop(BUCKET), awkward, "stream_closed_day_alerts")
 
 
 def test_export_windows_count_no_batch_twice_in_any_time_zone(spark, awkward, tmp_path, configure):
@@ -96,3 +97,11 @@ def test_a_stopped_backfill_resumes_without_delivering_anything_twice(spark, awk
     with stop_before_publishing(release_no), pytest.raises(StreamingQueryException):
         stream_export_activity(spark, awkward, str(tmp_path))
     assert_matches_definition(stream_export_activity(spark, awkward, str(tmp_path)), awkward, "stream_export_activity")
+
+
+def test_a_second_backfill_delivers_the_rows_that_are_new(spark, tables, tmp_path):
+    first, second = export_rows(booking()), export_rows(booking(staff="T2", venue="R2"), export_id=2)
+    stream_booking_cells(spark, tables(bookings=first), str(tmp_path), deliveries=1)
+    cells = stream_booking_cells(spark, tables(bookings=first + second), str(tmp_path), deliveries=1)
+    assert rows_of(cells, "resource") == [("R1",), ("R2",), ("T1",), ("T2",)]
+    assert spark.read.parquet(str(tmp_path / "arrivals"), recursiveFileLookup=True).count() == len(first + second)

@@ -159,8 +159,8 @@ def test_a_week_cut_short_has_empty_days(spark, inputs):
 
 
 def test_unusable_settings_are_all_named():
-    with pytest.raises(ValueError, match="Sunday.*Room.*ends before"):
-        Settings(weekends=("Sunday",), targets={"Room": ""}, calendar_end=date(2023, 9, 1))
+    with pytest.raises(ValueError, match="Sunday.*without a heading.*ends before"):
+        Settings(weekends=("Sunday",), targets={"": ""}, calendar_end=date(2023, 9, 1))
 
 
 def test_a_school_with_unusable_settings_is_reported_and_the_others_run(spark, inputs, tmp_path):

@@ -1,6 +1,7 @@
 """Publishing, and jobs that update what they published before, also after a stop."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,8 @@ from termloom import Output, Settings
 from termloom.plans.intake.jobs import current_bookings
 from termloom.plans.timetables.updates import cell_store_upsert, timetable_refresh
 from termloom.sinks import output as output_module
+from termloom.sinks.school_store import BUCKET
+from termloom.streaming.jobs import stream_closed_day_alerts, stream_resource_totals
 from tests.builders import booking, export, export_rows
 from tests.comparing import assert_matches_definition, rows_of
 from tests.stopping import Stop, stop_before_publishing
@@ -134,3 +137,36 @@ def test_a_refresh_writes_only_the_affected_schools(spark, tables, tmp_path):
     ]
     newest = spark.read.parquet(Output(spark, str(tmp_path)).paths("timetable")[-1])
     assert set(rows_of(newest, "school_id")) == {(2,)}
+
+
+def test_a_refresh_from_only_the_new_delivery_keeps_the_earlier_bookings(spark, tables, tmp_path):
+    for export_id, listed in enumerate([booking(), booking("2023-09-05", staff="T2")], start=1):
+        delivery = tables(bookings=export_rows(listed, export_id=export_id), booking_exports=[export(export_id)])
+        timetable_refresh(spark, delivery, str(tmp_path))
+    booked = Output(spark, str(tmp_path)).read("timetable").where("status = 'booking'")
+    assert [(name, day.day) for name, day in rows_of(booked, "resource", "class_date")] == [
+        ("R1", 4),
+        ("R1", 5),
+        ("T1", 4),
+        ("T2", 5),
+    ]
+
+
+@pytest.mark.parametrize(
+    "job", [cell_store_upsert, timetable_refresh, stream_resource_totals, stream_closed_day_alerts]
+)
+def test_a_batch_from_one_school_opens_only_that_schools_bucket(spark, tables, tmp_path, job):
+    def deliver(sunday: dict, exports: dict[int, int]) -> set[Path]:
+        rows = [row for n, owner in exports.items() for row in export_rows(sunday, export_id=n, school_id=owner)]
+        inputs = tables(bookings=rows, booking_exports=[export(*entry) for entry in exports.items()])
+        job(spark, inputs, str(tmp_path), **({"deliveries": 1} if job.__name__.startswith("stream") else {}))
+        return set(tmp_path.glob("release-*/*/*=*/*.parquet"))
+
+    stored = deliver(booking("2023-09-03"), {school_id: school_id for school_id in range(1, 9)})
+    table = next(file for file in stored if BUCKET in str(file)).parents[1]
+    own_bucket = spark.read.parquet(str(table)).where("school_id = 1").first()[BUCKET]
+    elsewhere = [file for file in stored if file.parent.name != f"{BUCKET}={own_bucket}"]
+    # These files are spoilt on purpose: the job fails if it opens one.
+    for file in elsewhere:
+        file.write_bytes(b"not Parquet")
+    assert len(elsewhere) >= 5 and deliver(booking("2023-09-10"), {9: 1}) > stored
