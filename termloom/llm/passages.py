@@ -28,6 +28,7 @@ from termloom.llm.arrays import (
     bounds_of,
     flattened,
     lists_of,
+    order_of,
     pieces_up_to,
     ranges,
     run_starts,
@@ -244,11 +245,8 @@ def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             firsts, ends, source_ids = np.array(found, np.int64).reshape(-1, 3).T.copy()
             yield _findings(block, texts, words, firsts, ends, source_ids, pa.nulls(len(found)))
 
-            firsts = _doubtful_windows(matching, words, block["seen"], covered)
-            hashes = np.zeros(len(firsts), np.uint64)
-            for shift in range(matching.min_words):
-                hashes = hashes * GOLDEN + words.hashes[firsts + shift]
-            ends = firsts + matching.min_words
+            doubtful = _doubtful_windows(matching, words, block["seen"], covered)
+            firsts, ends, hashes = _hashed_windows(words, doubtful, matching.min_words)
             yield _findings(block, texts, words, firsts, ends, pa.nulls(len(firsts)), hashes.view(np.int64))
 
 
@@ -295,6 +293,18 @@ def _doubtful_windows(matching: Matching, words: Words, seen: pa.ListArray, cove
     return firsts
 
 
+def _hashed_windows(words: Words, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, end, hash) of some windows. Equal ones that overlap, as in periodic text, become one range."""
+    hashes = np.zeros(len(firsts), np.uint64)
+    for shift in range(width):
+        hashes = hashes * GOLDEN + words.hashes[firsts + shift]
+    order = order_of(hashes)
+    firsts, hashes = firsts[order], hashes[order]
+    is_break = np.ones(len(firsts) + 1, bool)
+    is_break[1:-1] = (hashes[1:] != hashes[:-1]) | (np.diff(firsts) >= width)
+    return firsts[is_break[:-1]], firsts[is_break[1:]] + width, hashes[is_break[1:]]
+
+
 def _findings(
     block: pa.RecordBatch, texts: Texts, words: Words, firsts: np.ndarray, ends: np.ndarray, *details: object
 ) -> pa.RecordBatch:
