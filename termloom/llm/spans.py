@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.corpus import KEY, packed, text_bytes
+from termloom.operators.skew import lookup_join
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", *details))).alias("spans"))
     )
-    rows = packed(docs).join(merged, KEY, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
+    rows = lookup_join(packed(docs), merged, KEY, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
 
     # Binding the bytes to a variable casts the text once, and not once for each piece.
     def remainder(data: Column) -> Column:
