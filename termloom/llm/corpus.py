@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.texts import BLOCK_BYTES, Texts, blocks_of
-from termloom.session import materialize
+from termloom.session import materialize, task_count
 
 # The columns by which results find their way back to a row; see ``row_key``.
 KEY = ["id", "check"]
@@ -56,9 +56,9 @@ def total_bytes(docs: DataFrame) -> int:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores. A larger one is not shuffled."""
+    """Deal out a scan of a few small files over all cores. A larger one is not shuffled."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+    return docs.repartition(cores) if task_count(docs) == cores and len(docs.inputFiles()) < cores else docs
 
 
 def store(rows: DataFrame) -> DataFrame:

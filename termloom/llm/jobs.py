@@ -81,7 +81,7 @@ def _bytes_in(spans: str) -> Column:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Decide how many words of each document the training mix takes, so that each source meets its target."""
-    return plan_mix(_documents(spark, folder), **MIX)
+    return plan_mix(read_corpus_table(spark, folder, "documents"), **MIX)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
