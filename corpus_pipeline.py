@@ -2,6 +2,11 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of input tables, and works on all that the
 stage before it kept. Cheap filters come first, so that the costly stages see less.
+
+Every stage takes any rows. Null and empty texts go in the first stage; given to a later one they count as copies of
+each other, hold no passage or item, and are not taken into the mix. Repeated rows become one in the second stage, and
+ties go to the smallest doc_id. Rows with a null id or source take part like others. Long texts are read whole, all
+other columns pass through whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +42,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that each source meets its target; ``copy_no`` tells the repeats apart."""
-    return mix(spread(docs), **MIX)
+    return mix(docs, **MIX)
 
 
 STAGES = [
