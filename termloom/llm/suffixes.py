@@ -88,7 +88,8 @@ def remove_repeated_bytes(
     def exchange(sent: DataFrame) -> DataFrame:
         return sent.repartitionById(plan.n_ranges, F.col("task"))
 
-    messages = texts.mapInArrow(partial(_sort_locally, plan, strides[0]), _MESSAGE_COLUMNS)
+    # What a task settles by itself depends on the order of its rows, which must be the same if it runs again.
+    messages = texts.sortWithinPartitions(KEY).mapInArrow(partial(_sort_locally, plan, strides[0]), _MESSAGE_COLUMNS)
     for stride in strides[1:]:
         messages = exchange(messages).mapInArrow(partial(_merge_and_forward, plan, stride), _MESSAGE_COLUMNS)
     spans = exchange(messages).mapInArrow(partial(_merge_and_compare, plan), "id long, check int, start int, end int")
