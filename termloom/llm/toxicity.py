@@ -1,8 +1,9 @@
 """Toxicity as the maximal-scoring segments of a text, so that one abusive passage counts however long the rest is.
 
 1. Each word scores its log-odds of coming from a toxic document, under a mixture of two Dirichlet priors: most
-   words are as common there as anywhere, and a few may be far more common. A word takes the score of its stem if
-   that is higher, which covers rare inflections. Every word also pays a small toll.
+   words are as common there as anywhere, and a few may be far more common. A stem pools the counts of all its
+   words, and a word takes its stem's score if that is higher, which covers rare inflections. Every word also pays
+   a small toll.
 2. One linear scan finds all maximal-scoring segments.
 3. In clean text, segments above a score are Poisson events whose rate falls exponentially with it. That extreme-value
    law, fitted on the clean training documents, gives each passage an E-value and all of a document's one p-value.
@@ -23,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import distinct_of, run_starts, scramble, struct_of, sums_between
+from termloom.llm.arrays import GOLDEN, distinct_of, run_starts, scramble, struct_of, sums_between
 from termloom.llm.corpus import map_texts, store, text_bytes
 from termloom.llm.counting import MESSAGES, Tally, add_up_totals, reduce_counts, send_counts, send_totals
 from termloom.llm.hash_arrays import HashArray
-from termloom.llm.texts import BARE, Texts, Words, blocks_of
+from termloom.llm.texts import BARE, Texts, blocks_of
 from termloom.session import scratch_folder
 from termloom.sinks.filesystem import Folder
 
@@ -51,8 +52,8 @@ class Scoring:
     pass off its ordinary words as markers.
     """
 
-    marker_share: float = 0.005
-    marker_prior: tuple[float, float] = (2.0, 1.0)
+    marker_share: float = 0.0005
+    marker_prior: tuple[float, float] = (9.0, 1.0)
     neutral_strength: float = 100.0
     stem_bytes: int = 6
     toll: float = 0.02
@@ -175,22 +176,34 @@ def _without_most_copies(labelled: DataFrame, max_copies: int) -> tuple[DataFram
     return chosen, marked.agg(F.sum("n_bytes")).first()[0] or 0
 
 
-def _features(scoring: Scoring, texts: Texts) -> tuple[Words, np.ndarray]:
-    """The words, and the hashes of all of them followed by the hashes of all their stems."""
-    words = texts.words(BARE)
-    return words, np.concatenate([words.hashes, ~texts.words(BARE, scoring.stem_bytes).hashes])
+class _Entries:
+    """The distinct words of each text in a block. A word counts once for a document, however often a rant repeats it.
+
+    ``places`` leads from each word to its entry. ``features`` has each entry's word hash, then each one's stem hash.
+    """
+
+    def __init__(self, scoring: Scoring, texts: Texts):
+        self.words = words = texts.words(BARE)
+        owners = words.owners()
+        distinct, self.places = distinct_of(words.hashes + owners.astype(np.uint64) * GOLDEN)
+        examples = np.zeros(len(distinct), np.int64)
+        examples[self.places] = np.arange(len(owners))
+        stems = texts.words(BARE, scoring.stem_bytes).hashes
+        self.features = np.concatenate([words.hashes[examples], ~stems[examples]])
+        self.owners = np.tile(owners[examples], 2)
+
+    def own_counts(self) -> np.ndarray:
+        """For each feature, how much its own text adds to its count."""
+        _, places = distinct_of(self.features + self.owners.astype(np.uint64) * GOLDEN)
+        return np.bincount(places)[places]
 
 
 def _count_words(scoring: Scoring, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A word counts once for each document, however often a rant repeats it."""
     for batch in batches:
         labels = batch["toxic"].to_numpy(zero_copy_only=False)
         for rows, texts in blocks_of(batch["text"], _COUNTING_BYTES):
-            words, features = _features(scoring, texts)
-            distinct, places = distinct_of(features)
-            pairs = np.sort(places.astype(np.int64) * len(texts) + np.tile(words.owners(), 2))
-            places, owners = np.divmod(pairs[run_starts(pairs)], len(texts))
-            is_toxic = labels[rows][owners]
+            entries = _Entries(scoring, texts)
+            (distinct, places), is_toxic = distinct_of(entries.features), labels[rows][entries.owners]
             counts = [np.bincount(places[chosen], minlength=len(distinct)) for chosen in (is_toxic, ~is_toxic)]
             yield send_counts(Tally([distinct], counts), n_shards)
 
@@ -220,14 +233,14 @@ def _log_odds(model: ToxicityModel, in_toxic: int, in_clean: int) -> float:
 
 def _scan(model: ToxicityModel, texts: Texts, own_labels: pa.Array | None = None) -> pa.Array:
     """Each text's segments above the floor. Given the texts' ``own_labels``, their own counts are left out."""
-    words, features = _features(model.scoring, texts)
-    in_toxic, in_clean = model.words.find_words(features)
+    entries = _Entries(model.scoring, texts)
+    in_toxic, in_clean = model.words.find_words(entries.features)
     if own_labels is not None:
-        is_toxic = np.tile(np.repeat(own_labels.to_numpy(zero_copy_only=False), words.counts), 2)
-        in_toxic, in_clean = in_toxic - is_toxic, in_clean - ~is_toxic
+        is_toxic, own = own_labels.to_numpy(zero_copy_only=False)[entries.owners], entries.own_counts()
+        in_toxic, in_clean = in_toxic - own * is_toxic, in_clean - own * ~is_toxic
     pairs, places = distinct_of(in_toxic << 32 | in_clean)
     odds = np.array([_log_odds(model, *divmod(pair, 1 << 32)) for pair in pairs.tolist()])
-    scores = odds[places].reshape(2, -1).max(axis=0) - model.scoring.toll
+    words, scores = entries.words, odds[places].reshape(2, -1).max(axis=0)[entries.places] - model.scoring.toll
 
     segments = []
     for base, offset, end in zip(texts.bounds, words.bounds, words.bounds[1:]):
