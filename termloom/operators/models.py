@@ -36,6 +36,7 @@ TASK_CONTEXTS = (
 MIN_EXAMPLES = 3
 
 BASELINE_WEEKS = 10
+PATTERN_WEEKS = 5
 
 
 def _with_features(current: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def predict_tasks(current: DataFrame, learn_before: date) -> DataFrame:
     return _predict_by_context(current, "task", F.col("task") != "", TASK_CONTEXTS, commonest, learn_before)
 
 
-def forecast_demand(venue_cells: DataFrame, start: date, n_weeks: int, pattern_weeks: int) -> DataFrame:
+def forecast_demand(venue_cells: DataFrame, start: date, n_weeks: int, pattern_weeks: int = PATTERN_WEEKS) -> DataFrame:
     """Forecast the venues that each school uses in every half-day from ``start`` on, from earlier weeks alone.
 
     The forecast is the median of the same half-day over the last few weeks, which follows the weekly pattern

@@ -64,7 +64,11 @@ def task_classifier(spark: SparkSession, inputs: Inputs, learn_before: date = LE
 
 
 def venue_demand_forecast(
-    spark: SparkSession, inputs: Inputs, learn_before: date = LEARN_BEFORE, n_weeks: int = 2, pattern_weeks: int = 5
+    spark: SparkSession,
+    inputs: Inputs,
+    learn_before: date = LEARN_BEFORE,
+    n_weeks: int = 2,
+    pattern_weeks: int = models.PATTERN_WEEKS,
 ) -> DataFrame:
     """Forecast how many venues each school needs in every half-day of the coming weeks.
 
