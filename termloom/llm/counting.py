@@ -7,20 +7,26 @@ by a hash of the whole key, so no frequent word or phrase makes one of them larg
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import GOLDEN, narrowed, order_of, run_starts, scramble
 from termloom.llm.corpus import store
+from termloom.llm.relays import FAN_OUT, group_sizes, relay_of
 
 # What counting tasks send: a run for a shard, or totals that pass through all later steps to be added up.
 MESSAGES = "shard int, run array<array<binary>>, label string, totals array<long>"
 
+# Over how many relays of each group a task spreads its keys, so that a large input split fills none of them.
+_RELAYS_PER_SENDER = 4
+
 _MESSAGE = pa.schema(
     [
         ("shard", pa.int32()),
@@ -59,15 +65,18 @@ class Tally(NamedTuple):
         return keys[starts], Tally([column[firsts] for column in self.ids], sums)
 
 
-def send_counts(tally: Tally, n_shards: int) -> pa.RecordBatch:
-    """Sum a tally and cut it into one run for each shard.
+Finish = Callable[[int, np.ndarray, Tally], Iterator[pa.RecordBatch]]
+
+
+def send_counts(tally: Tally, n_shards: int, step: int = 0) -> pa.RecordBatch:
+    """Sum a tally and cut it into runs: one for each shard, or for each relay on the way there.
 
     A run is sorted by its first column, which holds differences. Each byte of each column is coded on its own, since
     small numbers, the ids of frequent words among them, leave the high bytes nearly constant.
     """
     keys, tally = tally.summed()
     by_id = order_of(tally.ids[0])
-    shards = narrowed(keys % n_shards)[by_id]
+    shards = narrowed(_next_tasks(keys, n_shards, step))[by_id]
     by_shard = np.argsort(shards, kind="stable")
     order, shards = by_id[by_shard], shards[by_shard]
     first, *others = [column[order] for column in (*tally.ids, *tally.counts)]
@@ -86,21 +95,34 @@ def send_counts(tally: Tally, n_shards: int) -> pa.RecordBatch:
     return pa.record_batch([shards[starts].tolist(), runs, *[[None] * len(runs)] * 2], schema=_MESSAGE)
 
 
+def _next_tasks(keys: np.ndarray, n_shards: int, step: int) -> np.ndarray:
+    """Where each key goes. That depends on the key and the task alone, so a retry may see its rows in any order."""
+    size, first = group_sizes(n_shards, FAN_OUT)[step], TaskContext.get().partitionId() * _RELAYS_PER_SENDER
+    groups, senders = range(-(-n_shards // size)), range(first, first + _RELAYS_PER_SENDER)
+    relays = np.array([[relay_of(group, size, n_shards, sender) for sender in senders] for group in groups])
+    return relays[keys % n_shards // size, (keys >> 32) % _RELAYS_PER_SENDER]
+
+
 def send_totals(shard: int, label: str, totals: Iterable[int]) -> pa.RecordBatch:
     """Numbers for ``add_up_totals``."""
     return pa.record_batch([[shard], [None], [label], [list(map(int, totals))]], schema=_MESSAGE)
 
 
-def reduce_counts(
-    messages: DataFrame,
-    n_shards: int,
-    shape: tuple[int, int],
-    finish: Callable[[int, np.ndarray, Tally], Iterator[pa.RecordBatch]],
-) -> DataFrame:
+def reduce_counts(messages: DataFrame, n_shards: int, shape: tuple[int, int], finish: Finish) -> DataFrame:
     """Sum each shard's runs, of ``shape`` id and count columns, and send what ``finish(shard, keys, tally)`` yields.
 
     Every shard is finished, also an empty one.
     """
+
+    def forward(step: int, _relay: int, _keys: np.ndarray, tally: Tally) -> Iterator[pa.RecordBatch]:
+        yield send_counts(tally, n_shards, step)
+
+    for step in range(1, len(group_sizes(n_shards, FAN_OUT))):
+        messages = _sum_runs(messages, n_shards, shape, partial(forward, step))
+    return _sum_runs(messages, n_shards, shape, finish)
+
+
+def _sum_runs(messages: DataFrame, n_shards: int, shape: tuple[int, int], finish: Finish) -> DataFrame:
     n_ids, n_counts = shape
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,8 @@
 Training reads the corpus twice. The first pass counts words and numbers them, the frequent ones low. The second
 counts the n-grams of the highest order, and each order's tasks then send the next lower one its continuation counts
 and context statistics. Nothing is pruned. Every order is a sorted hash array, which scoring tasks memory-map, so
-scoring shuffles nothing.
+scoring shuffles nothing. A trigram model is about as large as its training text, and every machine that scores must
+be able to page it in; for a corpus beyond that, train on the part that is to set the standard and score all of it.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end mark for each text.
 
@@ -26,11 +27,12 @@ from termloom.llm.arrays import bounds_of, distinct_of, narrowed, ranges, struct
 from termloom.llm.corpus import map_texts, text_bytes, total_bytes
 from termloom.llm.counting import MESSAGES, Tally, add_up_totals, keys_of, reduce_counts, send_counts, send_totals
 from termloom.llm.hash_arrays import HashArray
-from termloom.llm.texts import CASELESS, Texts, blocks_of
+from termloom.llm.texts import BLOCK_BYTES, CASELESS, Texts, blocks_of
 from termloom.session import scratch_folder
 from termloom.sinks.filesystem import Folder
 
-# How many bytes of text make one shard of n-grams, and one batch of counting.
+# How many bytes of text make one shard of n-grams, and one batch of counting. A task needs about 30 times as much
+# memory. Each block of scoring visits every shard, so a large corpus wants the largest shards that memory allows.
 SHARD_BYTES = 8 << 20
 
 # What the unigram baseline adds to each count.
@@ -41,7 +43,6 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _END_HASH = 0
 _START_ID, _FIRST_WORD_ID = 1, 2
-_SCORING_BYTES = 2 << 20
 _SUMMARY = "model.json"
 
 
@@ -57,6 +58,7 @@ class LanguageModel:
     folder: str
     order: int
     n_shards: int
+    shard_bytes: int
     n_tokens: int = 0
     n_types: int = 0
     spectra: Sequence[Sequence[int]] = ()
@@ -99,7 +101,7 @@ def train_language_model(
     if order < 1 or target.exists(_SUMMARY):
         raise ValueError(f"A model needs an order of 1 or more, and a folder that holds none yet: {target.uri}")
     n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes(docs) / shard_bytes))
-    model, texts = LanguageModel(target.uri, order, n_shards), docs.select(text_bytes().alias("text"))
+    model, texts = LanguageModel(target.uri, order, n_shards, shard_bytes), docs.select(text_bytes().alias("text"))
 
     words = texts.mapInArrow(partial(_count_words, model), MESSAGES)
     words = reduce_counts(words, model.vocabulary().n_shards, (1, 1), partial(_store_words, model))
@@ -129,7 +131,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     tables = [model.grams(n) for n in range(1, model.order + 1)]
     score = partial(_score, model, model.vocabulary(), tables)
     columns = "n_tokens long, n_known long, base_score double, score double"
-    scored = docs.select("doc_id", map_texts(score, columns, text_bytes(), block_bytes=_SCORING_BYTES).alias("scores"))
+    block_bytes = max(BLOCK_BYTES, model.shard_bytes // 4)
+    scored = docs.select("doc_id", map_texts(score, columns, text_bytes(), block_bytes=block_bytes).alias("scores"))
     return scored.select("doc_id", "scores.*").withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -139,14 +142,14 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], _END_HASH), words.counts + 1
 
 
-def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``_tokens`` for about ``SHARD_BYTES`` of text at a time."""
+def _token_batches(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``_tokens`` for about ``n_bytes`` of text at a time."""
     held, held_bytes = [], 0
     for batch in batches:
         for _, texts in blocks_of(batch["text"]):
             held.append(_tokens(texts))
             held_bytes += len(texts.data) + len(texts)
-            if held_bytes >= SHARD_BYTES:
+            if held_bytes >= n_bytes:
                 yield tuple(map(np.concatenate, zip(*held)))
                 held, held_bytes = [], 0
     if held:
@@ -164,7 +167,7 @@ def _padded(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarra
 
 
 def _count_words(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for hashes, _ in _token_batches(batches):
+    for hashes, _ in _token_batches(batches, model.shard_bytes):
         distinct, places = distinct_of(hashes)
         yield send_counts(Tally([distinct], [np.bincount(places)]), model.vocabulary().n_shards)
 
@@ -180,7 +183,7 @@ def _store_words(model: LanguageModel, shard: int, keys: np.ndarray, words: Tall
 
 def _count_grams(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     vocabulary = model.vocabulary()
-    for hashes, lengths in _token_batches(batches):
+    for hashes, lengths in _token_batches(batches, model.shard_bytes):
         ids, real = _padded(vocabulary.find_words(hashes)[1], lengths, model.order)
         grams = [ids[real - back] for back in reversed(range(model.order))]
         yield send_counts(Tally(grams, [np.ones(len(real), np.uint8)]), model.grams(model.order).n_shards)

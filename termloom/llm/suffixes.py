@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 
 from termloom.llm.arrays import is_repeated, run_starts, window_minimizers
 from termloom.llm.corpus import KEY, keyed_blocks, keyed_texts, store, text_bytes, total_bytes
+from termloom.llm.relays import FAN_OUT, group_sizes, relay_of
 from termloom.llm.spans import cut_spans
 from termloom.llm.suffix_runs import PLACE, Run, Suffix, decode_run, encode_run, merge_runs, neighbour_prefixes
 from termloom.llm.texts import Texts
 
-# How many suffixes a task sorts or merges at a time, and to how many tasks it sends runs.
+# How many suffixes a task sorts or merges at a time.
 RANGE_SUFFIXES = 150_000
-FAN_OUT = 256
 
 # Bounds on what the sample gives the tasks. They affect how evenly the work is dealt, never the result.
 MAX_SPLITTERS = 4095
@@ -77,21 +77,19 @@ def remove_repeated_bytes(
     A null text is empty, and one shorter than ``min_bytes`` stays whole. Every row is a document, so repeated rows
     repeat each other, and null or repeated ids pass through. Other columns are ignored. An empty table gives no rows.
     """
-    if min_bytes < 1 or fan_out < 2:
-        raise ValueError("A repeat has at least one byte, and a task sends to at least two others")
+    if min_bytes < 1:
+        raise ValueError("A repeat has at least one byte")
     texts = keyed_texts(docs)
     plan = _sample(texts, min_bytes, range_suffixes)
-    strides = [1]
-    while strides[0] * fan_out < plan.n_ranges:
-        strides.insert(0, strides[0] * fan_out)
+    first, *later = group_sizes(plan.n_ranges, fan_out)
 
     def exchange(sent: DataFrame) -> DataFrame:
         return sent.repartitionById(plan.n_ranges, F.col("task"))
 
     # What a task settles by itself depends on the order of its rows, which must be the same if it runs again.
-    messages = texts.sortWithinPartitions(KEY).mapInArrow(partial(_sort_locally, plan, strides[0]), _MESSAGE_COLUMNS)
-    for stride in strides[1:]:
-        messages = exchange(messages).mapInArrow(partial(_merge_and_forward, plan, stride), _MESSAGE_COLUMNS)
+    messages = texts.sortWithinPartitions(KEY).mapInArrow(partial(_sort_locally, plan, first), _MESSAGE_COLUMNS)
+    for group_size in later:
+        messages = exchange(messages).mapInArrow(partial(_merge_and_forward, plan, group_size), _MESSAGE_COLUMNS)
     spans = exchange(messages).mapInArrow(partial(_merge_and_compare, plan), "id long, check int, start int, end int")
     return cut_spans(docs.select("doc_id", "text"), spans).select(
         "row.doc_id", F.octet_length(text_bytes("row.text")).cast("long").alias("n_bytes"), "spans", "kept"
@@ -154,7 +152,7 @@ def _anchored_suffixes(plan: _Plan, blocks: Iterable[tuple[np.ndarray, np.ndarra
                 yield data[anchor:end], data[start:anchor], place
 
 
-def _sort_locally(plan: _Plan, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_locally(plan: _Plan, group_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of identical suffixes, which are repeats already, only one travels on. That keeps a common passage small."""
     arriving = _anchored_suffixes(plan, keyed_blocks(batches))
     while suffixes := sorted(islice(arriving, plan.range_suffixes)):
@@ -163,19 +161,19 @@ def _sort_locally(plan: _Plan, stride: int, batches: Iterator[pa.RecordBatch]) -
         spans = _spans(settled, [len(before) for _, before, _ in settled], [len(text) for text, _, _ in settled])
         sender = zlib.crc32(suffixes[0][2])
         yield pa.record_batch([[sender % plan.n_ranges], [None], [spans.tobytes()]], schema=_MESSAGE)
-        yield from _send(plan, stride, sender, compress(suffixes, (~is_copy).tolist()))
+        yield from _send(plan, group_size, sender, compress(suffixes, (~is_copy).tolist()))
         del suffixes, settled
 
 
-def _send(plan: _Plan, stride: int, sender: int, suffixes: Iterable[Suffix]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted suffixes into a run for each ``stride`` ranges, and address it to one of those ranges' tasks."""
+def _send(plan: _Plan, group_size: int, sender: int, suffixes: Iterable[Suffix]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted suffixes into a run for each group of ranges, and address it to one of that group's tasks."""
     runs: dict[int, list[Suffix]] = defaultdict(list)
     splitters, lanes, gram_bytes = plan.splitters, plan.lanes, plan.gram_bytes
     for suffix in suffixes:
         gram = suffix[0][:gram_bytes]
-        runs[(bisect_left(splitters, gram) * lanes + zlib.crc32(gram) % lanes) // stride].append(suffix)
+        runs[(bisect_left(splitters, gram) * lanes + zlib.crc32(gram) % lanes) // group_size].append(suffix)
     for number, run in runs.items():
-        task = number * stride + sender % min(stride, plan.n_ranges - number * stride)
+        task = relay_of(number, group_size, plan.n_ranges, sender)
         yield pa.record_batch([[task], [encode_run(run)], [None]], schema=_MESSAGE)
 
 
@@ -186,10 +184,10 @@ def _receive(batches: Iterator[pa.RecordBatch]) -> tuple[Run, pa.Table]:
     return merge_runs(runs), messages.filter(messages["spans"].is_valid())
 
 
-def _merge_and_forward(plan: _Plan, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_and_forward(plan: _Plan, group_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     merged, settled = _receive(batches)
     yield from settled.to_batches()
-    yield from _send(plan, stride, TaskContext.get().partitionId(), (suffix for _, suffix in merged))
+    yield from _send(plan, group_size, TaskContext.get().partitionId(), (suffix for _, suffix in merged))
 
 
 def _merge_and_compare(plan: _Plan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from termloom.llm import hash_arrays
+from termloom.llm import counting, hash_arrays
 from termloom.llm.hash_arrays import HashArray
 from termloom.llm.jobs import perplexity_scores
 from termloom.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel, score_texts, train_language_model
+from termloom.llm.relays import group_sizes
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, words_of
 
@@ -76,6 +77,16 @@ def test_scores_match_the_plain_model(spark, order):
     assert sum(plain.probability((*context, word)) for word in [*plain.followers[()], "unknown"]) == pytest.approx(1)
 
 
+def test_counts_arrive_whole_through_several_steps_of_relays(spark, monkeypatch):
+    monkeypatch.setattr(counting, "FAN_OUT", 3)
+    rng = random.Random(21)
+    texts = [chain_text(rng, 50) for _ in range(100)]
+    model, plain = train_language_model(documents(spark, texts), 2, shard_bytes=1300), PlainKneserNey(texts, 2)
+    assert len(group_sizes(model.n_shards, 3)) >= 3
+    scores = [score for _, score in rows_of(score_texts(documents(spark, texts), model), "doc_id", "score")]
+    assert scores == pytest.approx(list(map(plain.score, texts)), rel=1e-9)
+
+
 def test_a_stored_model_prefers_held_out_text_to_the_same_words_shuffled(spark, tmp_path):
     rng = random.Random(15)
     training = documents(spark, [chain_text(rng, 200) for _ in range(100)])
