@@ -25,6 +25,11 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Inside a lambda, Spark would copy a text for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def row_key() -> list[Column]:
     """A key that is never null, and tells apart different texts even if their ids are equal or missing."""
     text = text_bytes()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.llm.corpus import KEY, packed, text_bytes
+from termloom.llm.corpus import KEY, let, packed, text_bytes
 from termloom.operators.skew import lookup_join
 
 
@@ -27,11 +27,10 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
     rows = lookup_join(packed(docs), merged, KEY, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
 
-    # Binding the bytes to a variable casts the text once, and not once for each piece.
     def remainder(data: Column) -> Column:
         starts = F.array_prepend(F.col("spans.end"), 0)
         ends = F.array_append(F.col("spans.start"), F.length(data))
         pieces = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
         return F.array_join(pieces, "").cast("binary")
 
-    return rows.withColumn("kept", F.transform(F.array(text_bytes("row.text")), remainder)[0])
+    return rows.withColumn("kept", let(text_bytes("row.text"), remainder))

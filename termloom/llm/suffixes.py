@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import is_repeated, run_starts, window_minimizers
-from termloom.llm.corpus import KEY, keyed_blocks, keyed_texts, store, text_bytes, total_bytes
+from termloom.llm.corpus import KEY, keyed_blocks, keyed_texts, let, store, text_bytes, total_bytes
 from termloom.llm.relays import FAN_OUT, group_sizes, relay_of
 from termloom.llm.spans import cut_spans
 from termloom.llm.suffix_runs import PLACE, Run, Suffix, decode_run, encode_run, merge_runs, neighbour_prefixes
@@ -105,7 +105,8 @@ def _sample(texts: DataFrame, min_bytes: int, range_suffixes: int) -> _Plan:
     step = max(1, int(corpus_bytes / max(_MIN_SAMPLE, 2 * _FREQUENT_IN_SAMPLE * bytes_per_anchor * n_ranges)))
 
     first, last = F.pmod(F.xxhash64(*KEY), F.lit(step)) + 1, F.length("text") - gram_bytes + 1
-    grams = F.transform(F.sequence(first, last, F.lit(step)), lambda at: F.substring("text", at, gram_bytes))
+    places = F.sequence(first, last, F.lit(step))
+    grams = let(F.col("text"), lambda text: F.transform(places, lambda at: F.substring(text, at, gram_bytes)))
     counts = store(texts.where(first <= last).select(F.explode(grams).alias("gram")).groupBy("gram").count())
     frequent = counts.where(F.col("count") >= _FREQUENT_IN_SAMPLE).orderBy(F.desc("count")).head(MAX_FREQUENT_GRAMS)
     frequent_hashes = _gram_hashes(b"".join(row.gram for row in frequent), gram_bytes)[::gram_bytes].copy()
