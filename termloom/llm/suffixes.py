@@ -91,7 +91,7 @@ def remove_repeated_bytes(
     for group_size in later:
         messages = exchange(messages).mapInArrow(partial(_merge_and_forward, plan, group_size), _MESSAGE_COLUMNS)
     spans = exchange(messages).mapInArrow(partial(_merge_and_compare, plan), "id long, check int, start int, end int")
-    return cut_spans(docs.select("doc_id", "text"), spans).select(
+    return cut_spans(docs.select("doc_id", "text"), store(spans)).select(
         "row.doc_id", F.octet_length(text_bytes("row.text")).cast("long").alias("n_bytes"), "spans", "kept"
     )
 
