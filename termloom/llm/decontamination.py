@@ -161,8 +161,8 @@ def _search_block(docs: DataFrame, items: DataFrame, search: Containment) -> Dat
     table, id_type = items.toArrow(), items.schema["item_id"].dataType.simpleString()
     hits_type = f"array<struct<item_id: {id_type}, n_shared: long, n_shingles: long>>"
     if len(table):
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(table, search))
-        hits = map_texts(lambda texts: index.value.hits(texts), hits_type, text_bytes())
+        # Spark broadcasts a large function by itself, and ships its class with it, as it does not for a variable.
+        hits = map_texts(ItemIndex(table, search).hits, hits_type, text_bytes())
     else:
         hits = F.lit(None).cast(hits_type)
     return docs.select("doc_id", *row_key(), hits.alias("hits")).select("doc_id", *KEY, F.inline("hits"))
