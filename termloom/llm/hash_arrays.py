@@ -1,6 +1,6 @@
 """Counts on shared storage as sorted arrays of hashes, which tasks write in shards and read by memory mapping.
 
-All workers of a machine share one copy of the pages that they touch, and nothing passes through the driver.
+All workers of a machine share one copy of the pages that they touch, and no process ever loads a whole table.
 """
 
 import hashlib
