@@ -17,6 +17,7 @@ _PATH_OPTIONS = {
     "folder": "read the uploaded files in this folder, or this one file, and not their table",
     "calendar_pdf": "take the holidays from this PDF calendar, or from a folder with school_id=N subfolders of them",
     "calendar_folder": "read the PDF calendars in the school_id=N subfolders of this folder, and not their tables",
+    "history_dir": "the output of cell_history to read; it is published there first if need be",
 }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termloom.session import materialize
 
 # The most keys that ``flag_among`` broadcasts, and the most 64-bit words of the Bloom filter that stands in for more.
-BROADCAST_KEYS = 2_000_000
+BROADCAST_KEYS = 1_000_000
 FILTER_WORDS = 1 << 22
 
 

@@ -36,21 +36,21 @@ def cell_history(
 def timetable_as_of(
     spark: SparkSession,
     inputs: Inputs,
-    output_dir: str | None = None,
+    history_dir: str | None = None,
     settings: Settings = DEFAULTS,
     export_id: int | None = None,
     made_before: date = date(2023, 11, 15),
 ) -> DataFrame:
     """Read every teacher's and venue's timetable as it stood at one export, from the stored cell history.
 
-    The export is ``export_id``, or else the last one made before a day. The bookings are read only to publish the
-    history, if the output has none yet or an export up to that one is newer than it. After older exports have come
-    in late, run ``cell_history`` on the output again.
+    The export is ``export_id``, or else the last one made before a day. ``history_dir`` is an output of
+    ``cell_history``. The bookings are read only to publish the history there, if it has none yet or an export up to
+    the wanted one is newer than it. After older exports have come in late, run ``cell_history`` again.
     """
     exports, schools, pages = read_tables(spark, inputs, "booking_exports", "schools", "calendar_pages")
     if export_id is None:
         export_id = exports.where(F.col("exported_at").cast("date") < made_before).agg(F.max("export_id")).first()[0]
-    as_of, output = F.lit(export_id).cast("bigint"), Output(spark, output_dir)
+    as_of, output = F.lit(export_id).cast("bigint"), Output(spark, history_dir)
     if not _covers(output, exports.where(F.col("headings").isNotNull() & (F.col("export_id") <= as_of))):
         cell_history(spark, inputs, output.folder.uri, settings)
 

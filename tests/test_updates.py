@@ -7,6 +7,7 @@ import pytest
 
 from termloom import Output, Settings
 from termloom.plans.intake.jobs import current_bookings
+from termloom.plans.timetables.history import timetable_as_of
 from termloom.plans.timetables.updates import cell_store_upsert, timetable_refresh
 from termloom.sinks import output as output_module
 from termloom.sinks.school_store import BUCKET
@@ -170,3 +171,17 @@ def test_a_batch_from_one_school_opens_only_that_schools_bucket(spark, tables, t
     for file in elsewhere:
         file.write_bytes(b"not Parquet")
     assert len(elsewhere) >= 5 and deliver(booking("2023-09-10"), {9: 1}) > stored
+
+
+def test_a_past_timetable_needs_the_bookings_only_for_exports_that_the_history_lacks(spark, tables, tmp_path):
+    def subject_as_of(export_id: int, n_listed: int, with_bookings: bool) -> list[tuple]:
+        rows = [row for n in range(n_listed) for row in export_rows(booking(subject=f"S{n}"), export_id=n)]
+        folder = tables(bookings=rows, booking_exports=[export(n) for n in range(n_listed)])
+        names = ["booking_exports", "schools", "calendar_pages"] + ["bookings"] * with_bookings
+        inputs, settings = {name: f"{folder}/{name}.parquet" for name in names}, Settings(targets={"Gp": "[Subject]"})
+        timetable = timetable_as_of(spark, inputs, str(tmp_path), settings, export_id)
+        return rows_of(timetable.where("status = 'booking'"), "detail")
+
+    assert subject_as_of(1, n_listed=2, with_bookings=True) == [("S1",)]
+    assert subject_as_of(0, n_listed=3, with_bookings=False) == [("S0",)]
+    assert subject_as_of(2, n_listed=3, with_bookings=True) == [("S2",)]
