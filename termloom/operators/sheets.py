@@ -16,10 +16,10 @@ from termloom.operators.cells import CELL_VALUES, RESOURCE, SHEET, SLOT
 from termloom.operators.resources import in_column_order, total_aggregates, with_headers
 from termloom.operators.skew import lookup_join
 from termloom.operators.timetable import shown_slot
-from termloom.session import materialize
 from termloom.settings import CALENDAR_HEADERS, CLOSED_MARK, DEFAULTS, Settings
 
 PANEL = [*SHEET, "panel_no"]
+_READING_ORDER = ["target", "school_id", "panel_no"]
 
 # The most columns that a spreadsheet can hold.
 SHEET_COLUMNS = 16_384
@@ -46,30 +46,33 @@ def _place_resources(cells: DataFrame, n_columns: int) -> DataFrame:
     placed = in_column_order(cells, *total_aggregates()).withColumns(
         {"panel_no": F.floor(index / per_panel).cast("int") + 1, "position": index % per_panel}
     )
-    n_resources = F.count("*").over(Window.partitionBy(*PANEL)).cast("int").alias("n_resources")
-    return materialize(placed.select(*RESOURCE, "panel_no", "position", n_resources, "total_hours", "total_students"))
+    return placed.select(*RESOURCE, "panel_no", "position", "total_hours", "total_students")
 
 
 def _panels(resources: DataFrame, headers: Column) -> DataFrame:
-    in_order = collect_sparse(F.col("position"), headers)
-    return resources.groupBy(*PANEL, "n_resources").agg(F.flatten(in_order.value).alias("headers"))
+    return resources.groupBy(*PANEL).agg(
+        F.flatten(collect_sparse(F.col("position"), headers).value).alias("headers"),
+        F.count("*").cast("int").alias("n_resources"),
+    )
 
 
 def _sheet_rows(frame: DataFrame, cells: DataFrame, resources: DataFrame, row: list[str]) -> DataFrame:
     """Gather the cells of each row as ``booked``, beside the other columns of that row of the ``frame``.
 
     Frame and cells go to their panel's task in one shuffle, which serves the grouping and the reading order alike.
+    Spark drops the second sort where the grouping keeps the order of the first.
     """
-    key = [*PANEL, "n_resources", *row]
+    key = [*_READING_ORDER, *row]
     texts = _side_by_side(F.col("detail"), F.col("hours"), F.col("students"))
     placed = lookup_join(cells, resources, RESOURCE).select(*key, "position", *CELL_VALUES)
     others = [F.first(name, ignorenulls=True).alias(name) for name in frame.columns if name not in key]
     return (
         placed.unionByName(frame, allowMissingColumns=True)
         .repartition(*PANEL)
+        .sortWithinPartitions(*key)
         .groupBy(*key)
         .agg(collect_sparse(F.col("position"), texts).alias("booked"), *others)
-        .sortWithinPartitions("target", "school_id", "panel_no", *row)
+        .sortWithinPartitions(*key)
     )
 
 
@@ -136,15 +139,14 @@ def sheet_view(sheets: DataFrame, school_id: int, target: str, panel_no: int = 1
 
 def summarise_saved_sheets(rows: DataFrame) -> DataFrame:
     """The extent of each sheet in ``sinks.workbooks.read_workbooks``, its filled cells and its header totals."""
-    is_header, n_calendar = F.col("row_no") == 1, len(CALENDAR_HEADERS)
-    n_in_grid = F.size("columns") - F.size(F.filter(F.slice("columns", 1, n_calendar), lambda at: at < n_calendar))
-    n_closed = F.size("texts") - F.size(F.array_remove("texts", CLOSED_MARK))
+    is_header, n_closed = F.col("row_no") == 1, F.col("n_closed")
+    n_booked = F.col("n_filled") - len(CALENDAR_HEADERS) - n_closed
     header_sum = F.aggregate("numbers", F.lit(0).cast("bigint"), lambda total, number: total + number.cast("bigint"))
     return rows.groupBy("file_name", "sheet_name").agg(
         F.max("row_no").alias("n_rows"),
-        (F.max(F.array_max("columns")) + 1).alias("n_columns"),
-        F.sum(F.when(is_header, 0).otherwise(n_closed)).alias("n_holiday_cells"),
-        F.sum(F.when(is_header, 0).otherwise(n_in_grid - n_closed)).alias("n_booking_cells"),
+        F.max("n_columns").alias("n_columns"),
+        F.sum(n_closed).alias("n_holiday_cells"),
+        F.sum(F.when(is_header, 0).otherwise(n_booked)).alias("n_booking_cells"),
         F.sum(F.when(is_header, header_sum).otherwise(0)).alias("header_sum"),
     )
 
@@ -157,33 +159,22 @@ def booked_slot_pivots(cells: DataFrame, settings: Settings = DEFAULTS, n_column
     resources = _place_resources(cells, n_columns - 1)
     name, titles = F.col("resource"), (settings.hours_title, settings.students_title)
     panels = _panels(resources, _side_by_side(name, *[statistic_header(name, title) for title in titles]))
-    rows = _sheet_rows(panels, cells, resources, SLOT)
+    # The header has no slot, and so comes first.
+    from_header = Window.partitionBy(*_READING_ORDER).orderBy(*SLOT).rowsBetween(Window.unboundedPreceding, 0)
+    rows = _sheet_rows(panels, cells, resources, SLOT).withColumn("n_resources", F.max("n_resources").over(from_header))
     header_row = F.array_prepend("headers", SLOT_KEY_HEADER)
     slot_row = F.array_prepend(_booked_texts(), slot_key(F.col("class_date"), F.col("session")))
     return rows.select(*PANEL, F.coalesce(header_row, slot_row).alias("cells"))
 
 
-def unpivot_booked_slots(headers: DataFrame, records: DataFrame) -> DataFrame:
-    """The inverse of ``booked_slot_pivots``: one row per booked cell, with its slot key.
-
-    A booked cell is told by its hours, since a label may be empty.
-    """
-    start, width = F.col("start"), columns_per_resource()
-    starts = F.explode(F.sequence(F.lit(1), F.size("cells") - 1, width))
-    names = headers.withColumn("start", starts).select(*PANEL, start, F.get("cells", start).alias("resource"))
-    day, session = split_slot_key(F.get("cells", 0))
-    booked = (
-        records.withColumns({"class_date": day, "session": session, "slot_key": F.get("cells", 0)})
-        .withColumn("start", starts)
-        .where(F.get("cells", start + 1) != "")
-        .select(
-            *PANEL,
-            start,
-            *SLOT,
-            "slot_key",
-            F.get("cells", start).alias("detail"),
-            F.get("cells", start + 1).try_cast("decimal(8,2)").alias("hours"),
-            F.when(width == 3, F.nullif(F.get("cells", start + 2), F.lit("")).try_cast("int")).alias("students"),
-        )
+def typed_pivot_cells(fields: DataFrame) -> DataFrame:
+    """The cells that ``sinks.pivot_csv.read_pivots`` gives as text, with their slot and their numbers."""
+    day, session = split_slot_key(F.col(SLOT_KEY_HEADER))
+    return fields.withColumns(
+        {
+            "class_date": day,
+            "session": session,
+            "hours": F.col("hours").try_cast("decimal(8,2)"),
+            "students": F.nullif("students", F.lit("")).try_cast("int"),
+        }
     )
-    return lookup_join(booked, materialize(names), [*PANEL, "start"], "left").drop("panel_no", "start")

@@ -66,11 +66,13 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
         .select(*group, "part", F.sum("count").over(earlier_parts).alias("offset"))
         .where(F.col("offset").isNotNull())
     )
+    if offsets.isEmpty():
+        return ranged.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order))).drop("part")
     within_part = F.row_number().over(Window.partitionBy(*group, "part").orderBy(*order))
     return (
         ranged.join(F.broadcast(offsets), [*group, "part"], "left")
         .withColumn(name, (within_part + F.zeroifnull("offset")).cast("int"))
-        .drop("part", "offset")
+        .select(*rows.columns, name)
     )
 
 

@@ -7,7 +7,7 @@ from termloom.operators.sheets import (
     booked_slot_pivots,
     filled_sheet_cells,
     summarise_saved_sheets,
-    unpivot_booked_slots,
+    typed_pivot_cells,
     wide_sheets,
 )
 from termloom.plans.inputs import read_bookings_and_holidays
@@ -82,7 +82,7 @@ def pivot_csv_export(
         folder = release.files("pivots")
         files = release.write("files", write_pivots(pivots, folder))
     return result(
-        unpivot_booked_slots(*read_pivots(spread_out(files), folder)),
+        typed_pivot_cells(read_pivots(spread_out(files), folder)),
         """school_id bigint, target string, resource string, class_date date, session string, slot_key string,
            detail string, hours double, students int""",
     )

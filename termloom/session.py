@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Outputs have one folder per target; keeping those few files open saves sorting by target.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Rows that are already in order are then gathered in one pass, without a hash table that overflows into a sort.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Streaming state holds a row per cell, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state"
     ".RocksDBStateStoreProvider",

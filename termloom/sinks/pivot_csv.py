@@ -10,19 +10,16 @@ import re
 import sys
 import zlib
 from collections.abc import Iterator
-from functools import partial
-from itertools import groupby, islice
+from itertools import compress, groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.batches import map_records
-from termloom.operators.sheets import PANEL
+from termloom.operators.sheets import PANEL, columns_per_resource
 from termloom.sinks.task_files import create_file, open_file
 
-_PANEL_COLUMNS = "school_id bigint, target string, panel_no int"
-
 
 def _quoted(field: Column) -> Column:
     return F.when(field.isNotNull(), F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"')))
@@ -46,18 +43,29 @@ def write_pivots(pivots: DataFrame, folder: str, owner: str = "school") -> DataF
 
     line = F.concat(F.array_join(F.transform("cells", _quoted), ",", ""), F.lit("\n"))
     lines = pivots.select(*PANEL, line.cast("binary").alias("line"))
-    return map_records(lines, write, f"{_PANEL_COLUMNS}, file_name string")
+    return map_records(lines, write, "school_id bigint, target string, panel_no int, file_name string")
+
 
+def read_pivots(files: DataFrame, folder: str) -> DataFrame:
+    """The booked cells, as text, of the files that ``write_pivots`` listed.
 
-def read_pivots(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The headers and the records of the files that ``write_pivots`` listed. Unbooked cells read as empty text."""
+    A booked cell is told by its hours, since a label may be empty. The far more numerous blanks never leave the task.
+    """
 
-    def read(first: int, stop: int | None, listed: Iterator[Any]) -> Iterator[tuple]:
+    def read(listed: Iterator[Any]) -> Iterator[tuple]:
         csv.field_size_limit(sys.maxsize)
-        for *panel, file_name in listed:
+        for school_id, target, file_name, width in listed:
             with io.TextIOWrapper(open_file(f"{folder}/{file_name}"), encoding="utf-8", newline="") as file:
-                yield from ((*panel, fields) for fields in islice(csv.reader(file), first, stop))
-
-    columns = f"{_PANEL_COLUMNS}, cells array<string>"
-    headers = map_records(files, partial(read, 0, 1), columns, batch_rows=500)
-    return headers, map_records(files, partial(read, 1, None), columns, batch_rows=500)
+                records = csv.reader(file)
+                header = next(records)
+                for fields in records:
+                    for at in compress(range(1, len(header), width), fields[2::width]):
+                        students = fields[at + 2] if width > 2 else None
+                        yield school_id, target, header[at], fields[0], fields[at], fields[at + 1], students
+
+    return map_records(
+        files.select("school_id", "target", "file_name", columns_per_resource().alias("width")),
+        read,
+        """school_id bigint, target string, resource string, slot_key string, detail string, hours string,
+           students string""",
+    )

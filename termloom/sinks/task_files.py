@@ -21,10 +21,10 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def is_reachable(uri: str) -> bool:
-    """Whether PyArrow has a file system for a location."""
+def can_open(uri: str) -> bool:
+    """Whether PyArrow has the file system and the credentials for a file."""
     try:
-        _locate(uri)
+        open_file(uri).close()
     except (OSError, pa.ArrowException):
         return False
     return True

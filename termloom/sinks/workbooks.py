@@ -29,6 +29,9 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _RELATIONSHIPS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.{}+xml"
 
+# The mark of a closed day is a workbook's only shared string.
+_CLOSED_VALUE = 't="s"><v>0</v>'
+
 # Characters that XML cannot carry are written as _xHHHH_, and so is the start of text that looks like that.
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
 _HARMLESS_BYTES = bytes(byte for byte in [*b"\t\n", *range(0x20, 0x100)] if byte not in b"_\xef")
@@ -62,22 +65,33 @@ def write_workbooks(
 
 
 def read_workbooks(saved_sheets: DataFrame, folder: str) -> DataFrame:
-    """The rows of the sheets that ``write_workbooks`` listed: their filled ``columns``, ``texts`` and ``numbers``."""
+    """The rows of the sheets that ``write_workbooks`` listed, with their width, cell counts and ``numbers``.
 
-    def read(sheets: Iterator[Any]) -> Iterator[tuple]:
-        for sheet in sheets:
-            with open_file(f"{folder}/{sheet.file_name}") as file:
-                for row_no, filled in Workbook(file).rows(sheet.sheet_name):
-                    texts = [value for value in filled.values() if type(value) is str]
-                    numbers = [value for value in filled.values() if type(value) is float]
-                    yield sheet.file_name, sheet.sheet_name, row_no, list(filled), texts, numbers
+    Tasks only unpack the rows. Spark reads the markup that it wrote, where an XML parser would take several times
+    as long; all text is escaped, so it cannot be mistaken for a tag.
+    """
 
-    return map_records(
-        saved_sheets,
-        read,
-        """file_name string, sheet_name string, row_no int, columns array<int>, texts array<string>,
-           numbers array<double>""",
-        batch_rows=500,
+    def unpack(sheets: Iterator[Any]) -> Iterator[tuple]:
+        for sheet in sheets:
+            with open_file(f"{folder}/{sheet.file_name}") as file, Workbook(file).open_sheet(sheet.sheet_name) as xml:
+                unfinished = b""
+                while chunk := xml.read(1 << 20):
+                    *rows, unfinished = (unfinished + chunk).split(b"</row>")
+                    yield from ((sheet.file_name, sheet.sheet_name, row) for row in rows)
+
+    def occurrences(markup: str) -> Column:
+        return ((F.octet_length("xml") - F.octet_length(F.replace("xml", F.lit(markup)))) / len(markup)).cast("int")
+
+    last_letters = F.lpad(F.regexp_extract(F.substring_index("xml", '<c r="', -1), "^[A-Z]+", 0), 3, "@")
+    n_columns = sum((F.ascii(F.right(last_letters, F.lit(place + 1))) - ord("@")) * 26**place for place in range(3))
+    return map_records(saved_sheets, unpack, "file_name string, sheet_name string, xml string", batch_rows=200).select(
+        "file_name",
+        "sheet_name",
+        F.regexp_extract("xml", '<row r="([0-9]+)"', 1).cast("int").alias("row_no"),
+        n_columns.alias("n_columns"),
+        occurrences("</c>").alias("n_filled"),
+        occurrences(_CLOSED_VALUE).alias("n_closed"),
+        F.regexp_extract_all("xml", F.lit(' s="[0-9]+"><v>([^<]+)')).alias("numbers"),
     )
 
 
@@ -107,7 +121,7 @@ def _row_xml() -> Column:
             F.when(is_header & (is_calendar | (role == 0)), string(CellStyle.HEADER))
             .when(is_header, number(CellStyle.HEADER, header_total(text)))
             .when(is_calendar, F.when(is_banded, calendar(CellStyle.BAND)).otherwise(calendar(CellStyle.PLAIN)))
-            .when(text == CLOSED_MARK, f'" s="{CellStyle.HOLIDAY:d}" t="s"><v>0</v></c>')
+            .when(text == CLOSED_MARK, f'" s="{CellStyle.HOLIDAY:d}" {_CLOSED_VALUE}</c>')
             .when(text == LEAVE_MARK, string(CellStyle.LEAVE))
             .when(role == 0, string(CellStyle.BOOKING))
             .when(role == 1, number(CellStyle.BOOKED_HOURS))

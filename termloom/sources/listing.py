@@ -2,8 +2,7 @@
 
 import re
 import warnings
-from collections.abc import Iterator, Sequence
-from typing import Any
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -11,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from termloom.operators.batches import map_records
-from termloom.sinks.task_files import is_reachable, open_file
+from termloom.sinks.task_files import can_open, open_file
 
 
 def _locations(scan: DataFrame) -> list[str]:
@@ -23,20 +22,26 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return scan.sparkSession.createDataFrame(pa.table({"path": pa.array(_locations(scan), pa.string())}))
 
 
-def absent_columns(scan: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """Those columns that some file of a Parquet scan lacks, each with the first such file. Tasks read the footers."""
+def absent_columns(scan: DataFrame, path: str) -> dict[str, str]:
+    """Those columns of a Parquet scan that some file under ``path`` lacks, each with the first such file.
 
-    def check(files: Iterator[Any]) -> Iterator[tuple[str, str]]:
-        for (path,) in files:
-            with open_file(path) as file:
+    Tasks read the footers. On storage that PyArrow cannot open, only the one file that Spark samples is checked.
+    """
+    columns, locations = scan.columns, _locations(scan)
+
+    def check(files: Iterable[tuple[str]]) -> Iterator[tuple[str, str]]:
+        for (location,) in files:
+            with open_file(location) as file:
                 stored = {name.lower() for name in pq.read_schema(file).names}
-            yield from ((name, path) for name in columns if name not in stored and f"/{name}=" not in path.lower())
-
-    locations = _locations(scan)
-    if len(locations) < 2:
-        return {}
-    if not is_reachable(locations[0]):
-        warnings.warn(f"PyArrow cannot open {locations[0]}, so only one file's columns were checked", stacklevel=2)
-        return {}
-    lacking = map_records(listed_files(scan), check, "name string, path string")
-    return dict(lacking.groupBy("name").agg({"path": "min"}).collect())
+            stored.update(re.findall(r"/(\w+)=", location.lower()))
+            yield from ((name, location) for name in columns if name not in stored)
+
+    if not locations or not can_open(locations[0]):
+        sampled = {name.lower() for name in scan.sparkSession.read.parquet(path).columns}
+        if len(locations) > 1:
+            warnings.warn(f"PyArrow cannot open {path}, so only one file's columns were checked", stacklevel=2)
+        return {name: path for name in columns if name not in sampled}
+    if len(locations) == 1:
+        return dict(check([(locations[0],)]))
+    lacking = map_records(listed_files(scan), check, "name string, location string")
+    return dict(lacking.groupBy("name").agg({"location": "min"}).collect())

@@ -85,8 +85,8 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, dict[str, str]]:
-    table, stored = spark.read.schema(schema).parquet(path), [name.lower() for name in spark.read.parquet(path).columns]
-    return table, {name: path for name in schema.names if name not in stored} | absent_columns(table, schema.names)
+    table = spark.read.schema(schema).parquet(path)
+    return table, absent_columns(table, path)
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, dict[str, str]]:

@@ -46,19 +46,23 @@ class Workbook:
     def rows(self, sheet_name: str) -> Iterator[tuple[int, dict[int, Value]]]:
         """The number of each row that holds a value, and its values by zero-based column."""
         row_no = 0
-        for row in self._row_elements(self._sheet_parts[sheet_name]):
+        for row in self._row_elements(sheet_name):
             row_no = int(row.get("r", row_no + 1))
             if not 1 <= row_no <= MAX_ROWS:
                 raise ValueError(f"no such row: {row_no}")
             if values := self._values_of(row):
                 yield row_no, values
 
-    def _row_elements(self, part: str) -> Iterator[ElementTree.Element]:
+    def open_sheet(self, sheet_name: str) -> BinaryIO:
+        """The XML of a sheet, as a stream."""
+        return self._archive.open(self._sheet_parts[sheet_name])
+
+    def _row_elements(self, sheet_name: str) -> Iterator[ElementTree.Element]:
         """Parse a sheet chunk by chunk, taking the finished rows out of the tree as it grows."""
         builder = ElementTree.TreeBuilder()
         holder, parser = builder.start("holder", {}), ElementTree.XMLParser(target=builder)
         sheet_data = f"*/{self._namespace}sheetData"
-        with self._archive.open(part) as sheet:
+        with self.open_sheet(sheet_name) as sheet:
             while chunk := sheet.read(_CHUNK_BYTES):
                 parser.feed(chunk)
                 for rows in holder.findall(sheet_data):

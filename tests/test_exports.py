@@ -11,7 +11,7 @@ import pytest
 from termloom import Output, Settings
 from termloom.cli import main
 from termloom.operators.cells import cells_of
-from termloom.operators.sheets import booked_slot_pivots, unpivot_booked_slots, wide_sheets
+from termloom.operators.sheets import booked_slot_pivots, typed_pivot_cells, wide_sheets
 from termloom.plans.inputs import read_bookings_and_holidays
 from termloom.plans.timetables.exports import pivot_csv_export, timetable_workbook_export
 from termloom.session import materialize
@@ -125,7 +125,7 @@ def test_a_pivot_split_over_several_files_reads_back_whole(spark, awkward, tmp_p
     pivots = booked_slot_pivots(cells_of(read_table(spark, awkward, "bookings")), n_columns=8)
     files = materialize(write_pivots(pivots, tmp_path.as_uri()))
     columns = ("school_id", "target", "resource", "slot_key", "detail", "students")
-    cells = unpivot_booked_slots(*read_pivots(files, tmp_path.as_uri()))
+    cells = typed_pivot_cells(read_pivots(files, tmp_path.as_uri()))
     assert files.where("panel_no > 2").count() > 0
     expected = sorted(tuple(map(row.get, columns)) for row in defined_rows(awkward, "pivot_csv_export"))
     assert rows_of(cells, *columns) == expected
