@@ -3,6 +3,9 @@
 An Aho-Corasick automaton lists every vocabulary piece in a word in one pass. Viterbi's recurrence then carries the
 best score to each position, and with it only the number of pieces on that path, so there is no lattice and no
 backtracking. No piece spans two words, so a task works out each distinct word once.
+
+Each distinct word is then checked against the model's own encoder. For a unigram model the two agree. A model that
+was trained as BPE cuts words by its merges instead, and the check gives the count that training will really see.
 """
 
 import math
@@ -26,8 +29,16 @@ MAX_MODEL_BYTES = 64 << 20
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# The protobuf field normalizer_spec {add_dummy_prefix: false, remove_extra_whitespaces: false}. Appended to a model it
+# overrides those two settings, so that a word cut from a normalised text keeps exactly its spaces.
+_KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
+
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _REMEMBERED_WORDS, _REMEMBERED_LENGTH = 600_000, 32
+_COUNTS = pa.struct([("n_tokens", pa.int64()), ("n_model_tokens", pa.int64())])
+
+# A word's two counts are kept as one number, so that one lookup and one sum serve both. No text has this many tokens.
+_MODEL_TOKEN = 1 << 34
 
 
 class UnigramCounter(dict[str, int]):
@@ -36,6 +47,7 @@ class UnigramCounter(dict[str, int]):
     def __init__(self, model: bytes):
         super().__init__()
         self._model = source = SentencePieceProcessor(model_proto=model)
+        self._word_encoder = SentencePieceProcessor(model_proto=model + _KEEP_SPACES)
         ids = range(source.get_piece_size())
         special = (source.is_unknown, source.is_control, source.is_unused, source.is_byte)
         scores = {source.id_to_piece(i): source.get_score(i) for i in ids if not any(test(i) for test in special)}
@@ -48,13 +60,14 @@ class UnigramCounter(dict[str, int]):
             self._pieces.add_word(piece, (len(piece), score, 1))
         self._pieces.make_automaton()
 
-    def count(self, text: str) -> int:
-        """The number of tokens of a text, after the model's own normalisation."""
+    def count(self, text: str) -> tuple[int, int]:
+        """The tokens of a text, after the model's normalisation: on the best path, and by the model's own encoder."""
         normal = self._model.normalize(text)
-        return sum(map(self.__getitem__, _WORD.findall(normal) if self._splits_at_spaces else [normal]))
+        both = sum(map(self.__getitem__, _WORD.findall(normal) if self._splits_at_spaces else [normal]))
+        return both % _MODEL_TOKEN, both // _MODEL_TOKEN
 
     def __missing__(self, word: str) -> int:
-        count = self._viterbi(word)
+        count = self._viterbi(word) + _MODEL_TOKEN * len(self._word_encoder.encode(word))
         if len(word) <= _REMEMBERED_LENGTH:
             if len(self) >= _REMEMBERED_WORDS:
                 self.clear()
@@ -88,11 +101,11 @@ class UnigramCounter(dict[str, int]):
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """Return doc_id, n_bytes and n_tokens for each document, without a shuffle.
+    """Return doc_id, n_bytes, n_tokens and n_model_tokens for each document, without a shuffle.
 
-    ``model_path`` is a SentencePiece model, which is read once and broadcast. The count is that of the unigram
-    algorithm over its pieces and scores, summed in double precision, with no start or end token. For a model that
-    was trained as BPE this is a unigram segmentation of its vocabulary, and not the count that its merges give.
+    ``model_path`` is a SentencePiece model, which is read once and broadcast. n_tokens is the count of the unigram
+    algorithm over its pieces and scores, summed in double precision. n_model_tokens is that of the model's own encoder,
+    and the one to budget with if the model was trained as BPE. Neither counts a start or end token.
 
     A null or empty text has 0 tokens. Each row is counted alone and whole, so null or repeated ids pass through,
     other columns are ignored and an empty table gives no rows.
@@ -106,10 +119,10 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
         for column in columns:
             counter = UnigramCounter(model.value) if counter is None else counter
             texts = (text for _, block in blocks_of(column) for text in block)
-            yield pa.array([counter.count(text.decode(errors="replace")) for text in texts], pa.int64())
+            yield pa.array([counter.count(text.decode(errors="replace")) for text in texts], _COUNTS)
 
     return docs.select(
         "doc_id",
         F.octet_length(text_bytes()).cast("long").alias("n_bytes"),
-        F.arrow_udf(count, "long")(text_bytes()).alias("n_tokens"),
-    )
+        F.arrow_udf(count, "n_tokens long, n_model_tokens long")(text_bytes()).alias("counts"),
+    ).select("doc_id", "n_bytes", "counts.*")

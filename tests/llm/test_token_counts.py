@@ -34,11 +34,11 @@ def model_path() -> str:
 
 
 @pytest.fixture(scope="module")
-def expected_count(model_path):
+def expected_counts(model_path):
     source = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
     pieces = [(source.id_to_piece(i), source.get_score(i)) for i in range(source.get_piece_size())]
     tokenizer = Unigram(pieces, source.unk_id(), byte_fallback=True)
-    return lambda text: len(tokenizer.tokenize(source.normalize(text or "")))
+    return lambda text: (len(tokenizer.tokenize(source.normalize(text or ""))), len(source.encode(text or "")))
 
 
 @settings(deadline=None, max_examples=300)
@@ -49,24 +49,32 @@ def expected_count(model_path):
 def test_ties_and_unknown_characters_go_as_in_sentencepiece(scores, texts):
     model = unigram_model(scores)
     counter, tokenizer = UnigramCounter(model), SentencePieceProcessor(model_proto=model)
-    assert [counter.count(text) for text in texts] == [len(tokenizer.encode(text)) for text in texts]
+    assert [counter.count(text) for text in texts] == [(len(tokenizer.encode(text)),) * 2 for text in texts]
 
 
 def test_a_tie_goes_to_the_longest_last_piece_and_not_to_the_fewest_pieces():
     scores = {"▁": -1, "a": -1, "bc": -1, "▁ab": -2, "c": -1}
-    assert UnigramCounter(unigram_model(scores)).count("abc") == 3
+    assert UnigramCounter(unigram_model(scores)).count("abc") == (3, 3)
 
 
-def test_odd_rows_are_counted_whole(spark, model_path, expected_count):
+def test_checking_word_by_word_gives_what_the_merges_give_on_the_whole_text(model_path, expected_counts):
+    rng, counter = random.Random(3), UnigramCounter(Path(model_path).read_bytes())
+    parts = ["the", "ing", "A", "12", ".", " ", " ", " " * 19, "\n", "\t", "▁", "\u00a0", "é", "語", "🙂", "<s>", "\x00"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(500)]
+    assert [counter.count(text)[1] for text in texts] == [expected_counts(text)[1] for text in texts]
+
+
+def test_odd_rows_are_counted_whole(spark, model_path, expected_counts):
     texts = [*ODD_TEXTS, "  a   b ", "x" * 30_000, prose(random.Random(7), 30_000)]
     rows = [*enumerate(texts), (None, "a"), (3, "one")]
     counted = count_tokens(documents(spark, rows), model_path)
     assert sorted(map(tuple, counted.collect()), key=str) == sorted(
-        ((doc_id, len((text or "").encode()), expected_count(text)) for doc_id, text in rows), key=str
+        ((doc_id, len((text or "").encode()), *expected_counts(text)) for doc_id, text in rows), key=str
     )
     assert count_tokens(documents(spark, []), model_path).collect() == []
 
 
-def test_the_job_matches_a_unigram_tokenizer_on_the_sample(spark, sample, expected_count):
+def test_the_job_matches_both_tokenizers_on_the_sample(spark, sample, expected_counts):
     docs = rows_of(spark.read.parquet(f"{sample}/documents.parquet"), "doc_id", "text")
-    assert rows_of(token_counts(spark, sample), "doc_id", "n_tokens") == [(n, expected_count(text)) for n, text in docs]
+    counted = rows_of(token_counts(spark, sample), "doc_id", "n_tokens", "n_model_tokens")
+    assert counted == [(doc_id, *expected_counts(text)) for doc_id, text in docs]
