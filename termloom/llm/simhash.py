@@ -9,6 +9,7 @@ Charikar, "Similarity estimation techniques from rounding algorithms", 2002.
 Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, repeat
 
@@ -30,6 +31,9 @@ BLOCK_SIZE = 512
 _BUCKET = ["segment", "value"]
 _COMPARISONS_AT_ONCE = 1 << 20
 
+# A probe is a shuffled row, which is taken to cost as much as this many comparisons inside a task.
+_PROBE_COST = 50
+
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
     """The 64-bit SimHash of a binary text: each bit is set if it is in the XXH64 of over half of the shingles.
@@ -51,12 +55,16 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
 
 
 def near_copy_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, n_segments: int = 3, block_size: int = BLOCK_SIZE
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    n_segments: int | None = None,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Return doc_id, fingerprint (a long) and component_id, the smallest doc_id that links reach, for each row.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. ``n_segments`` and ``block_size`` change only
-    the work, never the result; segments of about log2(documents) bits are best.
+    the work, never the result; by default the segments suit the number of documents.
 
     A null or wordless text has fingerprint 0 and links like any other. Repeated rows each come back. A null id
     names no group, so a group with only null ids has a null component_id. Other columns are ignored, and an empty
@@ -68,7 +76,11 @@ def near_copy_groups(
 
 
 def drop_near_copies(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, n_segments: int = 3, block_size: int = BLOCK_SIZE
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    n_segments: int | None = None,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the ``near_copy_groups``: that of the smallest doc_id."""
     members = _with_groups(docs, shingle_words, max_distance, n_segments, block_size)
@@ -78,8 +90,29 @@ def drop_near_copies(
     return once_each.join(firsts.select("first.id", "first.check"), KEY, "left_semi").select("row.*")
 
 
-def _with_groups(docs: DataFrame, shingle_words: int, max_distance: int, n_segments: int, block_size: int) -> DataFrame:
+def cheapest_segments(n_fingerprints: int, max_distance: int) -> int:
+    """The number of segments that makes the least work for so many random fingerprints.
+
+    Wider segments need more probes for each fingerprint, but fetch fewer chance matches, which grow with the square
+    of the corpus. The narrowest considered are still probed within one bit; in narrower ones near copies would crowd.
+    """
+
+    def work(n_segments: int) -> float:
+        return sum(
+            math.comb(width, n_flips) * (_PROBE_COST + n_fingerprints / 2**width)
+            for width, radius in _segment_shapes(max_distance, n_segments)
+            for n_flips in range(radius + 1)
+        )
+
+    return min(range(2, max(2, max_distance // 2 + 1) + 1), key=work)
+
+
+def _with_groups(
+    docs: DataFrame, shingle_words: int, max_distance: int, n_segments: int | None, block_size: int
+) -> DataFrame:
     members = store(docs.select("doc_id", *row_key(), fingerprint(text_bytes(), shingle_words).alias("fingerprint")))
+    if n_segments is None:
+        n_segments = cheapest_segments(members.count(), max_distance)
     components = fingerprint_components(members, max_distance, n_segments, block_size)
     return lookup_join(members, components, ["fingerprint"], "left").withColumn(
         "group", F.coalesce("component", "fingerprint")
@@ -111,14 +144,19 @@ def fingerprint_components(rows: DataFrame, max_distance: int, n_segments: int,
     return components.select(F.col("node").alias("fingerprint"), "component")
 
 
-def _segments(max_distance: int, n_segments: int) -> list[tuple[int, int, list[int]]]:
-    """(first bit, width, bit flips to probe) of each segment that needs a table.
+def _segment_shapes(max_distance: int, n_segments: int) -> list[tuple[int, int]]:
+    """(width, radius) of each segment that needs a table.
 
     If every segment differed in more bits than its radius, the fingerprints would be ``max_distance + 1`` apart.
     """
+    numbers = range(min(n_segments, max_distance + 1))
+    return [(len(range(number, 64, n_segments)), (max_distance - number) // n_segments) for number in numbers]
+
+
+def _segments(max_distance: int, n_segments: int) -> list[tuple[int, int, list[int]]]:
+    """(first bit, width, bit flips to probe) of each segment that needs a table."""
     segments, first_bit = [], 0
-    for number in range(min(n_segments, max_distance + 1)):
-        width, radius = len(range(number, 64, n_segments)), (max_distance - number) // n_segments
+    for width, radius in _segment_shapes(max_distance, n_segments):
         ball = [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(width), n)]
         segments.append((first_bit, width, ball))
         first_bit += width
