@@ -9,15 +9,21 @@ ties go to the smallest doc_id. Rows with a null id or source take part like oth
 other columns pass through whatever their names, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.llm.corpus import spread, store
+from termloom.llm.corpus import spread
 from termloom.llm.decontamination import drop_leaks
 from termloom.llm.jobs import MIX, NEAR_COPIES, read_corpus_table
 from termloom.llm.mixing import mix
 from termloom.llm.passages import drop_repeated_passages
 from termloom.llm.quality import keep_quality
 from termloom.llm.simhash import drop_near_copies
+from termloom.llm.stages import REPORT, run_stages
+from termloom.session import build_session
+from termloom.sinks.output import Output
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +60,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is stored as Parquet and read again by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again by the next.
+
+    Publishes each stage's documents under its name, and ``stage_report`` with how much each kept. ``resume`` carries
+    on after the last stage that a stopped run finished in ``output_dir``.
+    """
+    return run_stages(Output(spark, output_dir), STAGES, sf_dir, ["benchmark"], resume)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print its report."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder to publish to")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that the last run there finished")
+    given = parser.parse_args(arguments)
+
+    spark = build_session()
+    run(spark, given.input, given.output, given.resume)
+    output, last = Output(spark, given.output), STAGES[-1][0]
+    output.read(REPORT).orderBy("stage_no").drop("stage_no", "input_stamp").show(truncate=False)
+    print(f"{last}:", *output.paths(last))
+
+
+if __name__ == "__main__":
+    main()

@@ -5,10 +5,11 @@ they may have any name; operators that return documents return them unchanged.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.texts import BLOCK_BYTES, Texts, blocks_of
@@ -66,15 +67,21 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(cores) if task_count(docs) == cores and len(docs.inputFiles()) < cores else docs
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, and let Spark release the step's shuffle files, which the stored table makes needless."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark release the shuffle files of what is written meanwhile, which the stored table makes needless."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and release the step's shuffle files."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def map_texts(
