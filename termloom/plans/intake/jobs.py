@@ -15,13 +15,13 @@ from termloom.operators.bookings import (
 )
 from termloom.operators.exports import LIST, newest_exports
 from termloom.operators.schools import labelled_by_school
-from termloom.operators.skew import lookup_join
 from termloom.operators.workbooks import rejected_uploads, workbook_bookings
 from termloom.plans.inputs import read_sheet_rows
 from termloom.plans.results import result
 from termloom.session import materialize
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output, Release
+from termloom.sinks.school_store import school_reader, upsert_schools
 from termloom.sources.tables import Inputs, read_table, read_tables
 
 _BOOKING_COLUMNS = """
@@ -29,6 +29,8 @@ _BOOKING_COLUMNS = """
     end_min int, hours double, subject string, task string, module_code string, gp string, venue string,
     staff string, students int"""
 
+_SENDING = ["school_id", "export_id"]
+
 
 def booking_ingest(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Load raw booking lists into one typed table.
@@ -75,11 +77,14 @@ def current_bookings(spark: SparkSession, inputs: Inputs, output_dir: str | None
 def _apply_exports(release: Release, raw: DataFrame, exports: DataFrame) -> None:
     # A booking in two lists is in force once, but must come back if one of them drops it. So the lists are
     # stored as sent, in listed_bookings, and copies are collapsed anew for the schools that a delivery touches.
+    # senders tells under which schools an export's rows lie, so that retiring it opens no other school's bucket.
     def listed_in(newest: DataFrame) -> DataFrame:
         return fill_blanks(valid_bookings_of(raw, newest.select("export_id"))).select(*ROW, *IDENTITY, "students")
 
     if "lists" not in release:
-        listed = release.write("listed_bookings", listed_in(release.write("lists", newest_exports(exports))))
+        lists = release.write("lists", newest_exports(exports))
+        listed = upsert_schools(release, "listed_bookings", listed_in(lists), _SENDING)
+        release.write("senders", listed.select(*_SENDING).distinct())
         release.write("current_bookings", result(last_copies(listed), _BOOKING_COLUMNS))
         return
 
@@ -88,12 +93,13 @@ def _apply_exports(release: Release, raw: DataFrame, exports: DataFrame) -> None
     newer = materialize(newest_exports(exports).join(stored, LIST, "left").where(is_newer))
     retired = newer.select(F.col("stored_id").alias("export_id")).dropna()
     arrived = materialize(listed_in(newer))
-    departed = release.read("listed_bookings", among=retired)
+    departed = materialize(release.read("senders", among=retired))
     schools = materialize(arrived.select("school_id").union(departed.select("school_id")).distinct())
 
     release.upsert("lists", newer.drop("stored_id"), LIST)
-    release.upsert("listed_bookings", arrived, ["export_id"], replaced=retired)
-    listed = lookup_join(release.read("listed_bookings"), schools, ["school_id"], "left_semi")
+    release.upsert("senders", arrived.select(*_SENDING).distinct(), ["export_id"], replaced=retired)
+    upsert_schools(release, "listed_bookings", arrived, _SENDING, replaced=departed)
+    listed = school_reader(release, schools)("listed_bookings")
     release.upsert("current_bookings", result(last_copies(listed), _BOOKING_COLUMNS), ["school_id"], replaced=schools)
 
 

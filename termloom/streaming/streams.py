@@ -17,7 +17,7 @@ from termloom.functions.dates import day_name
 from termloom.operators.bookings import ROW, fill_blanks, typed_bookings
 from termloom.operators.cells import CELL, CELL_VALUES, RESOURCE, labelled_bookings, last_per_cell, merge_cells
 from termloom.operators.resources import adjust_totals
-from termloom.operators.skew import lookup_join
+from termloom.operators.skew import BROADCAST_KEYS, lookup_join
 from termloom.operators.workbooks import is_usable, rejected_uploads, upload_outcomes, workbook_bookings
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output, Release
@@ -56,7 +56,7 @@ def workbook_intake(uploads: DataFrame, output: Output, settings: Settings = DEF
     def apply(release: Release, batch: DataFrame) -> None:
         fresh = spread_out(batch, "workbook_id").dropDuplicates(["workbook_id"])
         if "ledger" in release:
-            fresh = fresh.join(release.read("ledger"), "workbook_id", "left_anti")
+            fresh = fresh.join(_already_in_ledger(release, batch), "workbook_id", "left_anti")
         with _cached(first_sheet_rows(fresh)) as sheet_rows:
             rows = release.append("workbook_rows", workbook_bookings(sheet_rows, settings))
             counts = rows.groupBy("workbook_id").agg(
@@ -69,6 +69,14 @@ def workbook_intake(uploads: DataFrame, output: Output, settings: Settings = DEF
     return _publishing(uploads, output, apply)
 
 
+def _already_in_ledger(release: Release, batch: DataFrame) -> DataFrame:
+    """The ids of a batch that the ledger has. Row groups outside their range are skipped, and the rest not shuffled."""
+    ids, workbook_id = batch.select("workbook_id"), F.col("workbook_id")
+    n_ids, lowest, highest = ids.agg(F.count("*"), F.min(workbook_id), F.max(workbook_id)).first()
+    ledger = release.read("ledger", among=F.broadcast(ids) if n_ids <= BROADCAST_KEYS else ids)
+    return ledger.where(workbook_id.between(lowest, highest)).select(workbook_id)
+
+
 def live_cells(raw: DataFrame, output: Output, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Upsert the cells that arriving bookings touch into ``cells``. The order of arrival is immaterial.
 

@@ -85,6 +85,17 @@ def test_a_newer_export_replaces_its_list_and_an_older_one_does_not(spark, table
     assert deliver(4, "evening") == [("Art", 2), ("Bio", 2)]
 
 
+def test_a_replaced_export_also_takes_away_its_rows_under_other_schools(spark, tables, tmp_path):
+    def deliver(export_id: int, school_id: int) -> list[tuple]:
+        rows = export_rows(booking(), export_id=export_id, school_id=school_id)
+        inputs = tables(bookings=rows, booking_exports=[export(export_id, 1)])
+        return rows_of(current_bookings(spark, inputs, str(tmp_path)), "export_id", "school_id")
+
+    assert deliver(1, school_id=7) == [(1, 7)]
+    assert deliver(2, school_id=8) == [(2, 8)]
+    assert deliver(3, school_id=7) == [(3, 7)]
+
+
 def test_a_stopped_merge_leaves_the_store_readable_and_can_run_again(spark, awkward, tmp_path):
     store = Output(spark, str(tmp_path))
     with stop_before_publishing(release_no=2), pytest.raises(Stop):
@@ -154,7 +165,7 @@ def test_a_refresh_from_only_the_new_delivery_keeps_the_earlier_bookings(spark,
 
 
 @pytest.mark.parametrize(
-    "job", [cell_store_upsert, timetable_refresh, stream_resource_totals, stream_closed_day_alerts]
+    "job", [cell_store_upsert, current_bookings, timetable_refresh, stream_resource_totals, stream_closed_day_alerts]
 )
 def test_a_batch_from_one_school_opens_only_that_schools_bucket(spark, tables, tmp_path, job):
     def deliver(sunday: dict, exports: dict[int, int]) -> set[Path]:
