@@ -7,6 +7,7 @@ Zhang, Schwartz, Wagner and Miller, "A greedy algorithm for aligning DNA sequenc
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 # Words that are equal in both texts: (first word in the text, first word in the source, how many).
@@ -89,22 +90,37 @@ def align_chain(
     A gap between anchors that does not align ends a passage, so that text of its own between two copied parts stays.
     Each passage then grows at both ends, by up to ``reach`` words, as far as the texts stay that similar.
     """
-
-    def grown() -> Passage:
-        before = words[max(0, first - reach) : first][::-1], source[max(0, source_first - reach) : source_first][::-1]
-        n_before, edits_before = _extension(*before, tolerance)
-        n_after, edits_after = _extension(words[end : end + reach], source[source_end : source_end + reach], tolerance)
-        return Passage(first - n_before, end + n_after, edits_before + edits + edits_after)
-
-    first, source_first, _ = chain[0]
-    end, source_end, edits = first, source_first, 0
-    for at, source_at, length in chain:
-        bridged = edits + _gap_edits(words[end:at], source[source_end:source_at], tolerance)
-        if bridged > tolerance * (at + length - first):
-            yield grown()
-            first, source_first, bridged = at, source_at, 0
-        end, source_end, edits = at + length, source_at + length, bridged
-    yield grown()
+    gaps = [
+        _gap_edits(words[at + length : next_at], source[source_at + length : next_source_at], tolerance)
+        for (at, source_at, length), (next_at, next_source_at, _) in pairwise(chain)
+    ]
+    breaks = [0, *(index for index, edits in enumerate(gaps, 1) if edits == math.inf), len(chain)]
+    for start, stop in pairwise(breaks):
+        part, spent = chain[start:stop], [0, *accumulate(gaps[start : stop - 1])]
+        for head, tail in similar_stretches([(at, at + length) for at, _, length in part], spent, tolerance):
+            (first, source_first, _), (at, source_at, length) = part[head], part[tail]
+            end, source_end = at + length, source_at + length
+            before = words[max(0, first - reach) : first], source[max(0, source_first - reach) : source_first]
+            after = words[end : end + reach], source[source_end : source_end + reach]
+            n_before, edits_before = _extension(before[0][::-1], before[1][::-1], tolerance)
+            n_after, edits_after = _extension(*after, tolerance)
+            yield Passage(first - n_before, end + n_after, edits_before + spent[tail] - spent[head] + edits_after)
+
+
+def similar_stretches(
+    runs: Sequence[tuple[int, int]], spent: Sequence[int], tolerance: float
+) -> Iterator[tuple[int, int]]:
+    """The first and last run of each stretch that has at most ``tolerance`` edits per word and lies in no longer one.
+
+    Runs are (first word, end) of unchanged words, in order, and ``spent`` has the edits before each.
+    """
+    debts = [edits - tolerance * end for (_, end), edits in zip(runs, spent)]
+    lowest_from, reached = list(accumulate(reversed(debts), min))[::-1], -1
+    for head, ((first, _), edits) in enumerate(zip(runs, spent)):
+        tail = bisect_right(lowest_from, edits - tolerance * first) - 1
+        if tail > reached:
+            yield head, tail
+            reached = tail
 
 
 def exact_runs(words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor]) -> Iterator[Passage]:

@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already has, word for word or nearly.
 
-1. Each text gives its minimizers, a content-defined ninth or so of its word k-mers, as *seeds*.
+1. Each text gives all its word k-mers as *seeds*. They are so short that the edits of a passage cannot spoil them all.
 2. Each occurrence of a seed is joined to the first one in the corpus, so a passage in a million documents makes a
    million matches and not their square.
 3. The matches of a document with one source are chained, and the source sends the words around each chain.
@@ -23,17 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termloom.llm.arrays import (
-    GOLDEN,
-    bounds_of,
-    flattened,
-    lists_of,
-    order_of,
-    pieces_up_to,
-    ranges,
-    run_starts,
-    window_minimizers,
-)
+from termloom.llm.arrays import GOLDEN, bounds_of, flattened, lists_of, order_of, pieces_up_to, ranges
 from termloom.llm.chaining import Anchor, align_chain, anchors_of, chains_of, exact_runs
 from termloom.llm.corpus import KEY, keyed_blocks, keyed_texts, store, unpack_with_text
 from termloom.llm.spans import cut_spans
@@ -42,11 +32,13 @@ from termloom.operators.skew import lookup_join
 
 # A seed carries four bits of each of the four words on either side of it.
 _FLANK_WORDS = 4
+# Text counts as periodic where a seed comes again within so many words.
+_ECHO_WORDS = 16
 _MATCHES_AT_ONCE, _EXCERPT_WORDS_AT_ONCE = 1 << 17, 1 << 20
 
 _KEY = [("id", pa.int64()), ("check", pa.int32())]
 _INTS = pa.list_(pa.int32())
-_SEEDS = pa.schema([("seed", pa.int64()), *_KEY, ("at", pa.int32()), ("flanks", pa.int32())])
+_SEEDS = pa.schema([("seed", pa.int64()), *_KEY, ("at", pa.int32()), ("flanks", pa.int32()), ("is_echo", pa.bool_())])
 _REQUEST = pa.struct([*_KEY, ("first", pa.int32()), ("end", pa.int32()), ("chains", _INTS)])
 _REQUESTS = pa.schema([*_KEY, ("requests", pa.list_(_REQUEST))])
 _EXCERPTS = pa.schema([*_KEY, ("source_id", pa.int64()), ("chains", _INTS), ("words", _INTS)])
@@ -59,19 +51,24 @@ _FINDINGS = pa.schema(
 class Matching:
     """A passage has at least ``min_words`` words, and at most ``1 - min_similarity`` word edits for each.
 
-    Words are separated by ASCII white space and ignore the case of A to Z. An exact passage is always found. An edited
-    one is found if it shares a seed, which any unchanged stretch of ``seed_words + window - 1`` words does.
+    It begins and ends with ``seed_words`` unchanged words, so a shorter copy is not padded with the text around it.
+    Words are separated by ASCII white space and ignore the case of A to Z.
     """
 
     min_words: int = 50
     min_similarity: float = 0.8
-    seed_words: int = 5
-    window: int = 16
+    seed_words: int = 4
 
     def __post_init__(self) -> None:
-        shortest = self.seed_words + max(2 * self.window - 1, 2 * _FLANK_WORDS)
-        if self.seed_words < 2 or self.window < 1 or self.min_words < shortest or not 0 < self.min_similarity <= 1:
-            raise ValueError(f"A passage must hold two windows of seeds and have a similarity up to 1: {self}")
+        if self.seed_words < 2 or self.min_words < self.seed_words + 2 * _FLANK_WORDS or self.min_similarity > 1:
+            raise ValueError(f"A passage must hold a seed with its flanks and have a similarity up to 1: {self}")
+        if self.min_seeds < 1:
+            raise ValueError(f"Seeds must be short enough to fit between the edits of a passage: {self}")
+
+    @property
+    def min_seeds(self) -> int:
+        """How many seeds a passage shares with its source at least, since an edit spoils ``seed_words`` at most."""
+        return round(self.min_words * (1 - self.seed_words * self.tolerance)) - self.seed_words + 1
 
     @property
     def reach(self) -> int:
@@ -107,10 +104,11 @@ def drop_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
 
 
 def _repeated_spans(texts: DataFrame, matching: Matching) -> DataFrame:
-    seeds = store(texts.mapInArrow(partial(_seed, matching), from_arrow_schema(_SEEDS)))
+    seeds = texts.mapInArrow(partial(_seed, matching), from_arrow_schema(_SEEDS))
     match = F.struct("first.id", "first.check", "at", F.col("first.at").alias("source_at"), _flanks_agree())
     matches = store(
         _with_first_occurrence(seeds, [*KEY, "at", "flanks"])
+        .where("NOT is_echo")
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))
     )
@@ -142,39 +140,36 @@ def _flanks_agree() -> Column:
     return (sum(flag.cast("int") for flag in equal) >= _FLANK_WORDS).alias("flanks_agree")
 
 
-class _Minimizers:
+class _Seeds:
     """The seeds of a block of texts, as indexes of their first words.
 
-    A k-mer that follows itself, as in "no no no no", would be a seed at every word, so such a run keeps only its ends.
+    In periodic text such as "no no no no" every seed would start a chain. Only those at the ends of such a run do,
+    and the others are its echoes. A seed that is in no such run is lone.
     """
 
     def __init__(self, words: Words, matching: Matching):
-        firsts, hashes = words.shingles(matching.seed_words)
-        chosen = window_minimizers(hashes >> 32, matching.window)
-        within_text = firsts[matching.window - 1 :] - firsts[: len(chosen)] == matching.window - 1
-        self.window_firsts, chosen = firsts[: len(chosen)][within_text], chosen[within_text]
-        self.window_seeds = firsts[chosen]
-
-        picked = chosen[run_starts(chosen)]
-        firsts, hashes = firsts[picked], hashes[picked]
-        owners = np.searchsorted(words.bounds, firsts, "right") - 1
-        echoes = np.zeros(len(picked) + 1, bool)
-        echoes[1:-1] = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
-        kept = ~(echoes[:-1] & echoes[1:])
-        self.firsts, self.hashes, self.owners = firsts[kept], hashes[kept], owners[kept]
-        self.lone_firsts = firsts[~(echoes[:-1] | echoes[1:])]
+        self.firsts, self.hashes = words.shingles(matching.seed_words)
+        self.owners = words.owners()[self.firsts]
+        marks = self.hashes + self.owners.astype(np.uint64) * GOLDEN
+        follows, precedes = np.zeros((2, len(marks)), bool)
+        for period in range(1, _ECHO_WORDS + 1):
+            equal = marks[period:] == marks[:-period]
+            follows[period:] |= equal
+            precedes[:-period] |= equal
+        self.is_echo, self.is_lone = follows & precedes, ~(follows | precedes)
 
 
 def _seed(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, checks, texts in keyed_blocks(batches):
         words = texts.words(CASELESS)
-        seeds = _Minimizers(words, matching)
+        seeds = _Seeds(words, matching)
         text_first, text_last = words.bounds[seeds.owners], words.bounds[seeds.owners + 1] - 1
         flanks = np.zeros(len(seeds.firsts), np.uint64)
         for shift in (*range(-_FLANK_WORDS, 0), *range(matching.seed_words, matching.seed_words + _FLANK_WORDS)):
             flanks = flanks << 4 | words.hashes[np.clip(seeds.firsts + shift, text_first, text_last)] & 15
         place = ids[seeds.owners], checks[seeds.owners], (seeds.firsts - text_first).astype(np.int32)
-        yield pa.record_batch([seeds.hashes.view(np.int64), *place, flanks.astype(np.int32)], schema=_SEEDS)
+        columns = [seeds.hashes.view(np.int64), *place, flanks.astype(np.int32), seeds.is_echo]
+        yield pa.record_batch(columns, schema=_SEEDS)
 
 
 def _chain(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,16 +273,14 @@ def _passages(matching: Matching, text: list[int], source: list[int], anchors: l
 
 def _doubtful_windows(matching: Matching, words: Words, seen: pa.ListArray, covered: np.ndarray) -> np.ndarray:
     """The first word of each window that no passage touches, although every seed in it occurs earlier."""
-    seeds = _Minimizers(words, matching)
+    seeds = _Seeds(words, matching)
     seen_at, bounds = flattened(seen)
-    is_new, picks_new = np.zeros((2, len(words.hashes)), bool)
-    is_new[seeds.lone_firsts] = True
+    is_new = np.zeros(len(words.hashes), bool)
+    is_new[seeds.firsts[seeds.is_lone]] = True
     is_new[seen_at.to_numpy() + np.repeat(words.bounds[:-1], np.diff(bounds))] = False
-    picks_new[seeds.window_firsts] = is_new[seeds.window_seeds]
 
     firsts = ranges(words.bounds[:-1], np.maximum(words.counts - matching.min_words + 1, 0))
-    n_seed_windows = matching.min_words - matching.seed_words - matching.window + 2
-    for flags, width in ((picks_new, n_seed_windows), (covered, matching.min_words)):
+    for flags, width in ((is_new, matching.min_words - matching.seed_words + 1), (covered, matching.min_words)):
         n_before = bounds_of(flags)
         firsts = firsts[n_before[firsts + width] == n_before[firsts]]
     return firsts

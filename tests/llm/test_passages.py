@@ -68,6 +68,29 @@ def test_exact_and_edited_passages_go_and_everything_else_stays(spark):
     assert [[span.source_id for span in row.spans] for row in found] == [[], [0], [], [0], [0, 0], [0, 0], []]
 
 
+def with_every_nth_changed(words: list[str], step: int) -> list[str]:
+    return [word if n % step or n > len(words) - 4 else f"not-{word}" for n, word in enumerate(words, 1)]
+
+
+def with_random_edits(rng: random.Random, words: list[str], n_edits: int) -> list[str]:
+    edited = list(words)
+    for at in sorted(rng.sample(range(4, len(words) - 4), n_edits), reverse=True):
+        edited[at : at + 1] = rng.choice([[], [f"not-{words[at]}"], [f"and-{words[at]}", words[at]]])
+    return edited
+
+
+def test_short_edited_passages_go_whenever_their_edit_distance_allows(spark):
+    rng = random.Random(15)
+    sources = [random_words(rng, rng.randint(50, 100)) for _ in range(400)]
+    copies = [with_every_nth_changed(words, 5 + n % 6) for n, words in enumerate(sources[:200])]
+    copies += [with_random_edits(rng, words, len(words) // rng.randint(5, 8)) for words in sources[200:]]
+    similar = [n for n, copy in enumerate(copies) if len(copy) >= max(50, 5 * edit_distance(copy, sources[n]))]
+    found = sorted(find_repeated_passages(documents(spark, [" ".join(words) for words in sources + copies])).collect())
+    n_cut = sum(found[400 + n].text == "" for n in similar)
+    assert n_cut == len(similar) > 350
+    assert not any(row.spans for row in found[:400])
+
+
 def test_no_window_survives_twice_even_where_scraps_of_it_came_first(spark):
     rng = random.Random(13)
     pool = random_words(rng, 700) + ["no"] * 70 + random_words(rng, 100, vocabulary=2) + ["yes", "sir"] * 200
