@@ -8,13 +8,15 @@
 5. That join can hide a copy, if every seed of it occurs first in a document that has only a scrap of it. Windows
    that are left although none of their seeds is new are therefore joined whole. So no ``min_words`` consecutive
    words of the input survive in two documents.
+6. An edited copy can be hidden in the same way. Stretches that are left although enough of their seeds occur earlier
+   meet the other holders of those seeds, the earliest first and more in each pass, until they are cut or none is left.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -25,16 +27,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from termloom.llm.arrays import GOLDEN, bounds_of, flattened, lists_of, order_of, pieces_up_to, ranges
 from termloom.llm.chaining import Anchor, align_chain, anchors_of, chains_of, exact_runs
-from termloom.llm.corpus import KEY, keyed_blocks, keyed_texts, store, unpack_with_text
+from termloom.llm.corpus import KEY, keyed_blocks, keyed_texts, let, store, unpack_with_text
 from termloom.llm.spans import cut_spans
+from termloom.llm.stretches import possible_stretches, probes_of, shared_seeds
 from termloom.llm.texts import CASELESS, Texts, Words, blocks_of
-from termloom.operators.skew import lookup_join
+from termloom.operators.skew import lookup_join, number_rows
+from termloom.session import task_count
 
 # A seed carries four bits of each of the four words on either side of it.
 _FLANK_WORDS = 4
 # Text counts as periodic where a seed comes again within so many words.
 _ECHO_WORDS = 16
 _MATCHES_AT_ONCE, _EXCERPT_WORDS_AT_ONCE = 1 << 17, 1 << 20
+# Each pass over the stretches that are left tries so many times as many holders of a seed as the pass before.
+_WIDENING = 16
 
 _KEY = [("id", pa.int64()), ("check", pa.int32())]
 _INTS = pa.list_(pa.int32())
@@ -42,9 +48,11 @@ _SEEDS = pa.schema([("seed", pa.int64()), *_KEY, ("at", pa.int32()), ("flanks",
 _REQUEST = pa.struct([*_KEY, ("first", pa.int32()), ("end", pa.int32()), ("chains", _INTS)])
 _REQUESTS = pa.schema([*_KEY, ("requests", pa.list_(_REQUEST))])
 _EXCERPTS = pa.schema([*_KEY, ("source_id", pa.int64()), ("chains", _INTS), ("words", _INTS)])
-_FINDINGS = pa.schema(
-    [*_KEY, ("start", pa.int32()), ("end", pa.int32()), ("source_id", pa.int64()), ("seed", pa.int64())]
-)
+_RANGES = [(name, pa.int32()) for name in ("start", "end", "first_word", "end_word")]
+_FINDINGS = pa.schema([*_KEY, *_RANGES, ("source_id", pa.int64()), ("seed", pa.int64())])
+_REPEAT = pa.struct([("at", pa.int32()), ("seed", pa.int64()), ("n", pa.int64()), ("is_echo", pa.bool_())])
+_PAIRED = ["at", "seed", "is_echo"]
+_STRETCHES = pa.schema([*_KEY, ("at", pa.int32()), ("seeds", pa.list_(_REPEAT)), ("probes", pa.list_(pa.int64()))])
 
 
 @dataclass(frozen=True)
@@ -70,6 +78,11 @@ class Matching:
         """How many seeds a passage shares with its source at least, since an edit spoils ``seed_words`` at most."""
         return round(self.min_words * (1 - self.seed_words * self.tolerance)) - self.seed_words + 1
 
+    @property
+    def min_source_words(self) -> int:
+        """How short the source of a passage can be."""
+        return self.min_words - int(self.tolerance * self.min_words)
+
     @property
     def reach(self) -> int:
         """How many words a passage may extend past its outermost seeds."""
@@ -80,6 +93,10 @@ class Matching:
         """The edits allowed per word, rounded up so that a passage exactly at the limit counts."""
         return 1 - self.min_similarity + 1e-9
 
+    def stretches(self, ats: np.ndarray) -> list[slice]:
+        """The ranges of some seeds, given by their words in order, that a passage could be made of."""
+        return possible_stretches(ats, self.seed_words, self.min_words, self.tolerance)
+
 
 def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Return doc_id, spans and text for each row: the passages that a smaller doc_id has too, and the text without.
@@ -106,31 +123,98 @@ def drop_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
 def _repeated_spans(texts: DataFrame, matching: Matching) -> DataFrame:
     seeds = texts.mapInArrow(partial(_seed, matching), from_arrow_schema(_SEEDS))
     match = F.struct("first.id", "first.check", "at", F.col("first.at").alias("source_at"), _flanks_agree())
+    repeats = _with_first_occurrence(seeds, [*KEY, "at", "flanks"])
+    repeats = store(repeats.select(*KEY, *_REPEAT.names, F.when(F.col("is_later"), match).alias("match")))
     matches = store(
-        _with_first_occurrence(seeds, [*KEY, "at", "flanks"])
-        .where("NOT is_echo")
+        repeats.where("match IS NOT NULL AND NOT is_echo")
         .groupBy(KEY)
-        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
     )
-    requests = matches.mapInArrow(partial(_chain, matching), from_arrow_schema(_REQUESTS))
-    excerpts = store(
+    excerpts = _excerpts(texts, matches.mapInArrow(partial(_chain, matching), from_arrow_schema(_REQUESTS)))
+    evidence = matches.select(*KEY, F.col("matches.at").alias("seen")).join(excerpts, KEY, "left")
+    findings = _aligned(texts, evidence, matching)
+
+    ranges = [*KEY, *dict(_RANGES)]
+    hidden = _with_first_occurrence(findings.where("seed IS NOT NULL"), KEY).where("is_later")
+    found = store(findings.where("seed IS NULL").drop("seed").union(hidden.select(*ranges, "first.id")))
+    return _with_hidden_edited(texts, repeats, found, matching).drop("first_word", "end_word")
+
+
+def _excerpts(texts: DataFrame, requests: DataFrame) -> DataFrame:
+    return store(
         lookup_join(requests, texts, KEY)
         .mapInArrow(_fetch, from_arrow_schema(_EXCERPTS))
         .groupBy(KEY)
         .agg(F.collect_set(F.struct("source_id", "chains", "words")).alias("excerpts"))
     )
-    evidence = matches.select(*KEY, F.col("matches.at").alias("seen")).join(excerpts, KEY, "left")
-    suspects = lookup_join(texts, evidence, KEY)
-    findings = store(suspects.mapInArrow(partial(_align, matching), from_arrow_schema(_FINDINGS)))
 
-    hidden = _with_first_occurrence(findings.where("seed IS NOT NULL"), KEY)
-    return findings.where("seed IS NULL").drop("seed").union(hidden.select(*KEY, "start", "end", "first.id"))
+
+def _aligned(texts: DataFrame, evidence: DataFrame, matching: Matching) -> DataFrame:
+    return store(lookup_join(texts, evidence, KEY).mapInArrow(partial(_align, matching), from_arrow_schema(_FINDINGS)))
 
 
 def _with_first_occurrence(seeds: DataFrame, place: list[str]) -> DataFrame:
-    """The occurrences of each seed but its first, with the ``place`` columns of that one as ``first``."""
+    """The ``n`` occurrences of each repeated seed, with the ``place`` of its ``first`` and whether one ``is_later``."""
     firsts = seeds.groupBy("seed").agg(F.min(F.struct(place)).alias("first"), F.count("*").alias("n"))
-    return lookup_join(seeds, firsts.where("n > 1").drop("n"), ["seed"]).where(F.struct(place) != F.col("first"))
+    return lookup_join(seeds, firsts.where("n > 1"), ["seed"]).withColumn("is_later", F.struct(place) != F.col("first"))
+
+
+def _with_hidden_edited(texts: DataFrame, repeats: DataFrame, found: DataFrame, matching: Matching) -> DataFrame:
+    """Add to the passages ``found`` those whose source is not the first document that has their seeds."""
+    in_order = F.sort_array(F.collect_set(F.struct(_REPEAT.names))).alias("seeds")
+    stretch, is_earlier, n_tasks = [*KEY, "at"], F.col("source") < F.struct(KEY), task_count(repeats)
+
+    def still_open(rows: DataFrame) -> DataFrame:
+        cuts = found.groupBy(KEY).agg(F.collect_set(F.struct("first_word", "end_word")).alias("cuts"))
+        rows = lookup_join(rows, cuts, KEY, "left").repartition(n_tasks)
+        return store(rows.mapInArrow(partial(_open_stretches, matching), from_arrow_schema(_STRETCHES)))
+
+    def holding(rows: DataFrame, n_words: int) -> DataFrame:
+        reach = F.array_max("seeds.at") + matching.seed_words - F.array_min("seeds.at")
+        return rows.groupBy(KEY).agg(in_order).where((F.size("seeds") >= matching.min_seeds) & (reach >= n_words))
+
+    def as_arrays(side: str) -> list[Column]:
+        return [F.col(f"seeds.{name}").alias(f"{side}_{name}") for name in _PAIRED]
+
+    def meeting(chosen: Column) -> DataFrame:
+        probes = stretches.select(*stretch, F.explode("probes").alias("seed"))
+        return lookup_join(probes, ranked.where(chosen), ["seed"]).where(is_earlier)
+
+    seen = repeats.where(F.struct("match.id", "match.check") != F.struct(KEY))
+    stretches = still_open(holding(seen, matching.min_words))
+    if stretches.isEmpty():
+        return found
+    wanted, probed = (stretches.select(F.explode(name).alias("seed")).distinct() for name in ("seeds.seed", "probes"))
+    holders = holding(lookup_join(repeats, wanted, ["seed"]), matching.min_source_words)
+    holders = store(holders.select(F.struct(KEY).alias("source"), *as_arrays("held")))
+    held = holders.select("source", F.explode(F.array_distinct("held_seed")).alias("seed"))
+    ranked = store(number_rows(store(lookup_join(held, probed, ["seed"])), ["seed"], ["source"], "rank"))
+
+    is_long_enough = _shared_span() + matching.seed_words >= matching.min_words
+    n_tried = 1
+    while not stretches.isEmpty():
+        n_tried *= _WIDENING
+        pairs = meeting(F.col("rank") <= n_tried).select(*stretch, "source").distinct()
+        pairs = lookup_join(pairs.repartition(n_tasks), stretches.select(*stretch, *as_arrays("own")), stretch)
+        pairs = lookup_join(pairs, holders, ["source"]).where(is_long_enough)
+        requests = store(pairs.mapInArrow(partial(_chain_pairs, matching), from_arrow_schema(_REQUESTS)))
+        if not requests.isEmpty():
+            found = found.union(_aligned(texts, _excerpts(texts, requests), matching).drop("seed"))
+        unfinished = meeting(F.col("rank") == n_tried + 1).select(stretch).distinct()
+        stretches = still_open(lookup_join(stretches, unfinished, stretch))
+    return found
+
+
+def _shared_span() -> Column:
+    """How many words lie from the first to the last seed of a stretch that its possible source holds too."""
+
+    def span(shared: Column) -> Column:
+        def first_at(seeds: Column, ats: Column) -> Column:
+            return F.get(ats, F.array_position(seeds, F.get(F.array_intersect(seeds, shared), 0)).cast("int") - 1)
+
+        return first_at(F.reverse("own_seed"), F.reverse("own_at")) - first_at(F.col("own_seed"), F.col("own_at"))
+
+    return let(F.array_intersect("held_seed", "own_seed"), span)
 
 
 def _flanks_agree() -> Column:
@@ -184,23 +268,80 @@ def _chain(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             records = zip(*[field[bounds[rows.start] : bounds[rows.stop]].tolist() for field in fields])
             for (owner, *source), shared in groupby(records, itemgetter(0, 1, 2)):
                 if tuple(source) != keys[owner]:
-                    for request in _requests(matching, [match[3:] for match in shared]):
+                    for request in _requests(matching, _likely_chains(matching, [match[3:] for match in shared])):
                         requests[tuple(source)].append((*keys[owner], *request))
             if requests:
                 yield pa.record_batch([*map(list, zip(*requests)), list(requests.values())], schema=_REQUESTS)
 
 
-def _requests(matching: Matching, shared: list[tuple[int, int, bool]]) -> Iterator[tuple[int, int, list[int]]]:
-    """(first word, end, chains) for each stretch of a source that a document's chains need.
-
-    The chains are flat: (chain number, word in the text, word in the stretch, length) for each anchor. A single seed
-    among different words is a set phrase, and no chain.
-    """
+def _likely_chains(matching: Matching, shared: list[tuple[int, int, bool]]) -> list[list[Anchor]]:
+    """The chains of the seeds that a source has first. A single seed among different words is a set phrase."""
     promising = {at for at, _, flanks_agree in shared if flanks_agree}
     if len(shared) == 1 and not promising:
-        return
+        return []
     chains = chains_of(anchors_of((seed[:2] for seed in shared), matching.seed_words))
-    chains = [c for c in chains if len(c) > 1 or c[0][2] > matching.seed_words or c[0][0] in promising]
+    return [c for c in chains if len(c) > 1 or c[0][2] > matching.seed_words or c[0][0] in promising]
+
+
+def _by_row(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    """Each list in a column, as an array."""
+    values, bounds = flattened(lists)
+    values = values.to_numpy(zero_copy_only=False)
+    return (values[first:end] for first, end in pairwise(bounds.tolist()))
+
+
+def _fields_by_row(lists: pa.ListArray) -> Iterator[list[np.ndarray]]:
+    """Each list of structs in a column, as one array for each field."""
+    structs, bounds = flattened(lists)
+    fields = [field.to_numpy(zero_copy_only=False) for field in structs.flatten()]
+    return ([field[first:end] for field in fields] for first, end in pairwise(bounds.tolist()))
+
+
+def _open_stretches(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of seeds that could be a passage and are not all cut yet, with the seeds to look for a source by."""
+    for batch in batches:
+        (flat, bounds), found = flattened(batch["seeds"]), []
+        rows = zip(_fields_by_row(batch["seeds"]), _fields_by_row(batch["cuts"]))
+        for row, ((ats, seeds, counts, _), cuts) in enumerate(rows):
+            is_left = np.ones(ats[-1] + matching.seed_words, bool)
+            for first, end in zip(*cuts):
+                is_left[first:end] = False
+            n_left = bounds_of(is_left)
+            is_open = n_left[ats + matching.seed_words] > n_left[ats]
+            for part in matching.stretches(ats) if is_open.any() else ():
+                probes = probes_of(ats[part], counts[part], is_open[part], matching.stretches)
+                if probes.any():
+                    found.append((row, bounds[row] + part.start, len(probes), np.unique(seeds[part][probes])))
+        if found:
+            *numbers, probes = zip(*found)
+            owners, firsts, lengths = map(np.array, numbers)
+            stretches = flat.field("at").take(firsts), lists_of(flat.take(ranges(firsts, lengths)), bounds_of(lengths))
+            yield pa.record_batch([*batch.select(KEY).take(owners).columns, *stretches, probes], schema=_STRETCHES)
+
+
+def _chain_pairs(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chain all the seeds that a stretch shares with a source, if they are enough for a passage."""
+    for batch in batches:
+        requests = defaultdict(list)
+        keys = zip(*[column.to_pylist() for column in (batch["id"], batch["check"], *batch["source"].flatten())])
+        owns, helds = (zip(*[_by_row(batch[f"{side}_{name}"]) for name in _PAIRED]) for side in ("own", "held"))
+        for key, own, held in zip(keys, owns, helds):
+            if not matching.stretches(own[0][np.isin(own[1], held[1])]):
+                continue
+            sides = [list(zip(ats[~echo].tolist(), seeds[~echo].tolist())) for ats, seeds, echo in (own, held)]
+            by_diagonal = sorted(shared_seeds(*sides), key=lambda seed: seed[1] - seed[0])
+            chains = list(chains_of(sorted(anchors_of(by_diagonal, matching.seed_words))))
+            for request in _requests(matching, chains):
+                requests[key[2:]].append((*key[:2], *request))
+        if requests:
+            yield pa.record_batch([*map(list, zip(*requests)), list(requests.values())], schema=_REQUESTS)
+
+
+def _requests(matching: Matching, chains: list[list[Anchor]]) -> Iterator[tuple[int, int, list[int]]]:
+    """(first word, end, chains) for each stretch of a source that a document's chains need.
+
+    The chains are flat: (chain number, word in the text, word in the stretch, length) for each anchor.
+    """
     first, end, flat = 0, 0, []
     for number, chain in enumerate(sorted(chains, key=lambda chain: chain[0][1])):
         needed_from = max(0, chain[0][1] - matching.reach)
@@ -231,7 +372,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give the aligned passages, with their source, and the windows that may be hidden copies, with their hash."""
+    """The aligned passages with their source and, given the seeds ``seen`` before, the hashes of doubtful windows."""
     for batch in batches:
         for rows, texts in blocks_of(batch["text"]):
             block, words = batch[rows], texts.words(CASELESS)
@@ -240,9 +381,10 @@ def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             firsts, ends, source_ids = np.array(found, np.int64).reshape(-1, 3).T.copy()
             yield _findings(block, texts, words, firsts, ends, source_ids, pa.nulls(len(found)))
 
-            doubtful = _doubtful_windows(matching, words, block["seen"], covered)
-            firsts, ends, hashes = _hashed_windows(words, doubtful, matching.min_words)
-            yield _findings(block, texts, words, firsts, ends, pa.nulls(len(firsts)), hashes.view(np.int64))
+            if "seen" in block.schema.names:
+                doubtful = _doubtful_windows(matching, words, block["seen"], covered)
+                firsts, ends, hashes = _hashed_windows(words, doubtful, matching.min_words)
+                yield _findings(block, texts, words, firsts, ends, pa.nulls(len(firsts)), hashes.view(np.int64))
 
 
 def _block_passages(
@@ -301,10 +443,11 @@ def _hashed_windows(words: Words, firsts: np.ndarray, width: int) -> tuple[np.nd
 def _findings(
     block: pa.RecordBatch, texts: Texts, words: Words, firsts: np.ndarray, ends: np.ndarray, *details: object
 ) -> pa.RecordBatch:
-    """Ranges of words as ranges of bytes, up to the next word. At either end of a text they reach its edge."""
+    """Ranges of words with their ranges of bytes, up to the next word or, at either end of a text, to its edge."""
     owners = np.searchsorted(words.bounds, firsts, "right") - 1
     base = texts.bounds[owners]
     starts = np.where(firsts == words.bounds[owners], base, words.starts[firsts])
     stops = np.where(ends == words.bounds[owners + 1], texts.bounds[owners + 1], words.starts.take(ends, mode="clip"))
     offsets = [(at - base).astype(np.int32) for at in (starts, stops)]
+    offsets += [(at - words.bounds[owners]).astype(np.int32) for at in (firsts, ends)]
     return pa.record_batch([*block.select(KEY).take(owners).columns, *offsets, *details], schema=_FINDINGS)

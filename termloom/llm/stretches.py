@@ -1,0 +1,45 @@
+"""Stretches of text that may still hide a passage, and the earlier documents that could be their source.
+
+A passage begins and ends with seeds that occur earlier, and each of its edits makes only a few seeds new. So the
+seeds that occur earlier tell where a passage can lie, without a look at any source.
+"""
+
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+
+from termloom.llm.arrays import bounds_of
+
+
+def possible_stretches(ats: np.ndarray, seed_words: int, min_words: int, tolerance: float) -> list[slice]:
+    """The ranges of some seeds, given by their words in order, that lie close enough together to be a passage."""
+    debts = bounds_of((np.diff(ats) + seed_words - 2) // seed_words) - tolerance * ats
+    lowest_from = np.minimum.accumulate(debts[::-1])[::-1]
+    tails = np.searchsorted(lowest_from, debts + tolerance * seed_words, "right") - 1
+    heads = np.flatnonzero(ats[tails] + seed_words - ats >= min_words)
+    is_break = np.ones(len(heads) + 1, bool)
+    is_break[1:-1] = heads[1:] > tails[heads[:-1]]
+    return list(map(slice, heads[is_break[:-1]], tails[heads[is_break[1:]]] + 1))
+
+
+def probes_of(
+    ats: np.ndarray, counts: np.ndarray, is_open: np.ndarray, stretches: Callable[[np.ndarray], list[slice]]
+) -> np.ndarray:
+    """Seeds of a stretch, with low ``counts`` in the corpus, of which any passage with an open seed holds one.
+
+    The open seeds will do. So will all but the most frequent, as long as those form no ``stretches`` by themselves.
+    That spares a frequent line or phrase from meeting all its other occurrences.
+    """
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    n_spared = bisect_left(range(len(ats)), True, key=lambda rank: bool(stretches(ats[ranks <= rank])))
+    return min(is_open, ranks >= n_spared, key=lambda chosen: counts[chosen].sum())
+
+
+def shared_seeds(own: Sequence[tuple[int, int]], source: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """(word in the text, word in the source) wherever two lists of (word, seed) have the same seed."""
+    places = defaultdict(list)
+    for at, seed in source:
+        places[seed].append(at)
+    return ((at, source_at) for at, seed in own for source_at in places.get(seed, ()))

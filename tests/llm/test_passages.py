@@ -105,6 +105,19 @@ def test_no_window_survives_twice_even_where_scraps_of_it_came_first(spark):
     assert max(survivors.values()) == 1
 
 
+def test_an_edited_copy_goes_even_where_scraps_of_its_source_came_first(spark):
+    rng = random.Random(16)
+    passage, own = random_words(rng, 200), random_words(rng, 60)
+    scraps = [passage[start : start + 30] for start in range(0, 171, 5)]
+    # These hold most seeds of the passage, but never enough of them in order.
+    jumbles = [sum(scraps[::-7], []) + random_words(rng, 60) + sum(scraps[-4::-7], []) for _ in range(40)]
+    copies = [with_every_nth_changed(passage, 40), own + with_every_nth_changed(passage[52:112], 5)]
+    texts = [" ".join(words) for words in [*scraps, *jumbles, passage, *copies]]
+    *_, source, whole, part = sorted(find_repeated_passages(documents(spark, texts)).collect())
+    assert [row.text.split() for row in (source, whole, part)] == [passage, [], own]
+    assert [span.source_id for span in whole.spans + part.spans] == [source.doc_id] * 2
+
+
 def test_whole_copies_go_and_odd_rows_stay_as_they_are(spark):
     rng = random.Random(14)
     long, twice = prose(rng, 200_000), prose(rng, 60)
