@@ -223,9 +223,9 @@ def repaired(spark, inputs: str, settings: Settings = Settings(), **options) ->
     return sorted(repair(read_bookings_in_force(spark, inputs), holidays, settings, **options).collect())
 
 
-@pytest.mark.parametrize("wing_rooms", [1000, 6])
-def test_no_lesson_moves_while_any_room_of_the_school_is_free(spark, tables, monkeypatch, wing_rooms):
-    monkeypatch.setattr(repairing, "WING_ROOMS", wing_rooms)
+@pytest.mark.parametrize("search_claims", [1000, 6])
+def test_no_lesson_moves_while_any_room_of_the_school_is_free(spark, tables, monkeypatch, search_claims):
+    monkeypatch.setattr(repairing, "SEARCH_CLAIMS", search_claims)
     crowd = [booking(subject=f"S{n}", staff=f"T{n}", gp=f"G{n}", venue="R0") for n in range(12)]
     elsewhere = [booking("2023-09-05", staff=f"T{n}", gp=f"G{n}", venue=f"R{n}") for n in range(1, 12)]
     inputs = tables(bookings=export_rows(*crowd, *elsewhere), booking_exports=[export()])
@@ -234,6 +234,21 @@ def test_no_lesson_moves_while_any_room_of_the_school_is_free(spark, tables, mon
     assert Counter(row.action for row in rows) == {"kept": 12, "reroomed": 11}
 
 
+def test_a_lesson_takes_the_nearest_time_at_which_any_room_of_a_large_school_is_free(spark, tables):
+    def day_long(day: str, subject: str, venue: str, students: str) -> dict:
+        return booking(day, "08:00", "22:00", subject=subject, venue=venue, students=students, staff="TBA", gp=subject)
+
+    dens = [day_long("2023-09-04", f"D{n}", f"Den{n}", "5") for n in range(2100)]
+    halls = [day_long("2023-09-04", f"H{n}", f"Hall{n}", "90") for n in range(8)]
+    lessons = [day_long(f"2023-09-0{day}", f"S{day}-{n}", f"R{n}", "90") for day in (6, 7) for n in range(8)]
+    calendar = pages("2023\nSeptember\n6 General holiday (Oak Day)\n")
+    listed = export_rows(*dens, *halls, *lessons)
+    inputs = tables(bookings=listed, booking_exports=[export()], schools=[school()], calendar_pages=calendar)
+    moved = [row for row in repaired(spark, inputs) if row.action != "kept"]
+    assert Counter(row.new_class_date for row in moved) == {date(2023, 9, 7): 8}
+    assert {row.new_venue for row in moved} == {f"Hall{n}" for n in range(8)}
+
+
 def test_lessons_spill_into_later_weeks_and_are_unplaced_only_when_the_calendar_ends(spark, tables, monkeypatch):
     monkeypatch.setattr(repairing, "SEARCH_CLAIMS", 30)
     whole_days = [booking(start="08:00", end="22:00", subject=f"S{n}") for n in range(14)]
@@ -243,7 +258,7 @@ def test_lessons_spill_into_later_weeks_and_are_unplaced_only_when_the_calendar_
     assert Counter(row.action for row in rows) == {"kept": 1, "moved": 11, "unplaced": 2}
 
 
-def test_an_overbooked_week_is_repaired_alike_in_one_piece_and_in_many(spark, tables):
+def test_an_overbooked_week_is_repaired_alike_in_one_piece_and_in_many(spark, tables, monkeypatch):
     random = Random(7)
 
     def lesson(number: int) -> dict:
@@ -256,3 +271,5 @@ def test_an_overbooked_week_is_repaired_alike_in_one_piece_and_in_many(spark, ta
     assert_repaired(rows, inputs)
     assert {row.action for row in rows} == {"kept", "reroomed", "moved"}
     assert repaired(spark, inputs, piece_rows=25) == rows
+    monkeypatch.setattr(repairing, "SEARCH_CLAIMS", 80)
+    assert repaired(spark, inputs) == rows
