@@ -6,8 +6,8 @@
 3. The matches of a document with one source are chained, and the source sends the words around each chain.
 4. The chains are aligned into passages.
 5. That join can hide a copy, if every seed of it occurs first in a document that has only a scrap of it. Windows
-   that are left although none of their seeds is new are therefore joined whole. So no ``min_words`` consecutive
-   words of the input survive in two documents.
+   without a new seed are therefore joined whole, unless they are known copies. So ``min_words`` consecutive words
+   are cut from every document but the first that has them.
 6. An edited copy can be hidden in the same way. Stretches that are left although enough of their seeds occur earlier
    meet the other holders of those seeds, the earliest first and more in each pass, until they are cut or none is left.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from termloom.llm.arrays import GOLDEN, bounds_of, flattened, lists_of, order_of, pieces_up_to, ranges
-from termloom.llm.chaining import Anchor, align_chain, anchors_of, chains_of, exact_runs
+from termloom.llm.chaining import Anchor, Passage, align_chain, anchors_of, chains_of, exact_runs
 from termloom.llm.corpus import KEY, keyed_blocks, keyed_texts, let, store, unpack_with_text
 from termloom.llm.spans import cut_spans
 from termloom.llm.stretches import possible_stretches, probes_of, shared_seeds
@@ -376,21 +376,21 @@ def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         for rows, texts in blocks_of(batch["text"]):
             block, words = batch[rows], texts.words(CASELESS)
-            covered = np.zeros(len(words.hashes), bool)
-            found = list(_block_passages(matching, words, block["excerpts"], covered))
+            is_copy = np.zeros(len(words.hashes), bool)
+            found = list(_block_passages(matching, words, block["excerpts"], is_copy))
             firsts, ends, source_ids = np.array(found, np.int64).reshape(-1, 3).T.copy()
             yield _findings(block, texts, words, firsts, ends, source_ids, pa.nulls(len(found)))
 
             if "seen" in block.schema.names:
-                doubtful = _doubtful_windows(matching, words, block["seen"], covered)
+                doubtful = _doubtful_windows(matching, words, block["seen"], is_copy)
                 firsts, ends, hashes = _hashed_windows(words, doubtful, matching.min_words)
                 yield _findings(block, texts, words, firsts, ends, pa.nulls(len(firsts)), hashes.view(np.int64))
 
 
 def _block_passages(
-    matching: Matching, words: Words, excerpts: pa.ListArray, covered: np.ndarray
+    matching: Matching, words: Words, excerpts: pa.ListArray, is_copy: np.ndarray
 ) -> Iterator[tuple[int, int, int]]:
-    """(first word, end, source id) of each passage in a block. Their words are marked in ``covered``."""
+    """(first word, end, source id) of each passage in a block. ``is_copy`` marks where exact windows start."""
     flat, bounds = flattened(excerpts)
     source_ids, chains, sources = flat.flatten()
     for owner in np.flatnonzero(np.diff(bounds)):
@@ -398,23 +398,26 @@ def _block_passages(
         text = words.hashes[own].astype(np.int32).tolist()
         for index in range(bounds[owner], bounds[owner + 1]):
             anchors = chains[index].values.to_numpy().reshape(-1, 4).tolist()
-            for first, end in _passages(matching, text, sources[index].values.to_numpy().tolist(), anchors):
-                covered[own][first:end] = True
+            for first, end, edits in _passages(matching, text, sources[index].values.to_numpy().tolist(), anchors):
+                is_copy[own][first : end - matching.min_words + 1] |= edits == 0
                 yield own.start + first, own.start + end, source_ids[index].as_py()
 
 
-def _passages(matching: Matching, text: list[int], source: list[int], anchors: list) -> Iterator[tuple[int, int]]:
+def _passages(matching: Matching, text: list[int], source: list[int], anchors: list) -> Iterator[Passage]:
     """The long enough passages along each chain, and exact runs that leave it where it changes its diagonal."""
     for _, numbered in groupby(anchors, itemgetter(0)):
         chain: list[Anchor] = [tuple(anchor[1:]) for anchor in numbered]
         aligned = align_chain(text, source, chain, matching.tolerance, matching.reach)
-        for first, end, _ in {*aligned, *exact_runs(text, source, chain)}:
-            if end - first >= matching.min_words:
-                yield first, end
+        for passage in {*aligned, *exact_runs(text, source, chain)}:
+            if passage.end - passage.first >= matching.min_words:
+                yield passage
 
 
-def _doubtful_windows(matching: Matching, words: Words, seen: pa.ListArray, covered: np.ndarray) -> np.ndarray:
-    """The first word of each window that no passage touches, although every seed in it occurs earlier."""
+def _doubtful_windows(matching: Matching, words: Words, seen: pa.ListArray, is_copy: np.ndarray) -> np.ndarray:
+    """The first word of each window that is no known exact copy, although every seed in it occurs earlier.
+
+    One that a passage covers in part, or with edits, is among them, since a later document may copy it.
+    """
     seeds = _Seeds(words, matching)
     seen_at, bounds = flattened(seen)
     is_new = np.zeros(len(words.hashes), bool)
@@ -422,10 +425,8 @@ def _doubtful_windows(matching: Matching, words: Words, seen: pa.ListArray, cove
     is_new[seen_at.to_numpy() + np.repeat(words.bounds[:-1], np.diff(bounds))] = False
 
     firsts = ranges(words.bounds[:-1], np.maximum(words.counts - matching.min_words + 1, 0))
-    for flags, width in ((is_new, matching.min_words - matching.seed_words + 1), (covered, matching.min_words)):
-        n_before = bounds_of(flags)
-        firsts = firsts[n_before[firsts + width] == n_before[firsts]]
-    return firsts
+    n_new = bounds_of(is_new)
+    return firsts[(n_new[firsts + matching.min_words - matching.seed_words + 1] == n_new[firsts]) & ~is_copy[firsts]]
 
 
 def _hashed_windows(words: Words, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -118,6 +118,16 @@ def test_an_edited_copy_goes_even_where_scraps_of_its_source_came_first(spark):
     assert [span.source_id for span in whole.spans + part.spans] == [source.doc_id] * 2
 
 
+@pytest.mark.parametrize("periodic", [False, True])
+def test_a_window_that_is_partly_cut_is_still_the_source_of_a_later_copy(spark, periodic):
+    passage = random_words(random.Random(17), 70)
+    passage[20:50] = ["yes", "sir"] * 15 if periodic else passage[20:50]
+    texts = [" ".join(words) for words in (passage[:60], passage[45:], passage, passage[15:])]
+    *_, source, copy = sorted(find_repeated_passages(documents(spark, texts)).collect())
+    assert source.text.split() == passage[60:]
+    assert (copy.text, [span.source_id for span in copy.spans]) == ("", [source.doc_id])
+
+
 def test_whole_copies_go_and_odd_rows_stay_as_they_are(spark):
     rng = random.Random(14)
     long, twice = prose(rng, 200_000), prose(rng, 60)
