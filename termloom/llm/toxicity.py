@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import GOLDEN, distinct_of, run_starts, scramble, struct_of, sums_between
+from termloom.llm.arrays import GOLDEN, bounds_of, distinct_of, run_starts, scramble, struct_of, sums_between
 from termloom.llm.corpus import map_texts, store, text_bytes
 from termloom.llm.counting import MESSAGES, Tally, add_up_totals, reduce_counts, send_counts, send_totals
 from termloom.llm.hash_arrays import HashArray
 from termloom.llm.texts import BARE, Texts, blocks_of
+from termloom.operators.skew import lookup_join
 from termloom.session import scratch_folder
 from termloom.sinks.filesystem import Folder
 
@@ -36,7 +37,7 @@ from termloom.sinks.filesystem import Folder
 BROADCAST_LABELS = 2_000_000
 
 _SHARD_BYTES, _COUNTING_BYTES = 32 << 20, 2 << 20
-_N_MARKS = 3
+_N_MARKS, _BAND_HASHES = 3, 4
 _SEGMENT = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
 _SCAN = "n_words long, segments array<struct<start: int, end: int, score: double>>"
 
@@ -49,7 +50,7 @@ class Scoring:
     clean documents. The others stay near the corpus's rate, held by ``neutral_strength`` pseudo-counts. Each word pays
     ``toll``. Segments that score under ``floor`` are noise, and those with an E-value up to ``max_e_value`` are
     significant. Of a text and its near copies about ``max_copies`` are learned from, so that no group of copies can
-    pass off its ordinary words as markers.
+    pass off its ordinary words as markers. Near copies share ``copy_similarity`` of all their five-word shingles.
     """
 
     marker_share: float = 0.0005
@@ -60,6 +61,7 @@ class Scoring:
     floor: float = 0.5
     max_e_value: float = 0.05
     max_copies: int = 1
+    copy_similarity: float = 0.8
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, scoring: Scoring = Scorin
     spark = docs.sparkSession
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     labelled = _labelled_texts(docs, known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")))
-    chosen, n_bytes = _without_most_copies(labelled, scoring.max_copies)
+    chosen, n_bytes = _without_most_copies(labelled, scoring)
     examples = _labelled_texts(docs, chosen)
 
     words = HashArray(Folder(spark, scratch_folder(spark, "toxicity")).uri, n_bytes // _SHARD_BYTES + 1, 2)
@@ -151,31 +153,58 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_bytes().alias("text")).join(labels, "doc_id")
 
 
-def _without_most_copies(labelled: DataFrame, max_copies: int) -> tuple[DataFrame, int]:
-    """The labels of the documents that come first, in their lane, under each of a few MinHashes; and all bytes."""
-
-    def marks(texts: Texts) -> pa.Array:
-        words = texts.words(BARE)
-        firsts, shingles = words.shingles(5)
-        owners = words.owners()[firsts]
-        starts = run_starts(owners)
-        lowest = np.tile(sums_between(words.hashes.view(np.int64), words.bounds), (_N_MARKS, 1))
-        for number in range(_N_MARKS):
-            lowest[number, owners[starts]] = np.minimum.reduceat(scramble(shingles + number).view(np.int64), starts)
-        return pa.array(lowest.T.tolist(), pa.list_(pa.int64()))
-
-    own_marks = map_texts(marks, "array<long>", F.col("text")).alias("marks")
-    marked = store(labelled.select("doc_id", "toxic", F.length("text").alias("n_bytes"), own_marks))
-    lane = F.pmod(F.xxhash64("doc_id"), F.lit(max_copies)).alias("lane")
-    firsts = (
-        marked.select("doc_id", "toxic", lane, F.posexplode("marks"))
-        .groupBy("toxic", "lane", "pos", "col")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
-    chosen = firsts.groupBy("doc_id", "toxic").count().where(F.col("count") >= _N_MARKS).drop("count")
+def _without_most_copies(labelled: DataFrame, scoring: Scoring) -> tuple[DataFrame, int]:
+    """The labels of all documents but the near copies of one that is kept; and all bytes.
+
+    A text is compared with those that come first, in its label and lane, under each of its marks. The order is that
+    of a hash, so that the first is likely to be one of the copies wherever these are many.
+    """
+    key = F.struct(F.xxhash64("text").alias("check"), "doc_id").alias("key")
+    marks = map_texts(_marks, "array<long>", F.col("text")).alias("marks")
+    marked = store(labelled.select(key, "toxic", F.length("text").alias("n_bytes"), marks))
+    lane, group = F.pmod(F.xxhash64("key.doc_id"), F.lit(scoring.max_copies)), ["toxic", "lane", "pos", "col"]
+    entries = marked.select("key", "toxic", lane.alias("lane"), F.posexplode("marks"))
+    pairs = lookup_join(entries, entries.groupBy(group).agg(F.min("key").alias("first")), group)
+    pairs = store(pairs.where(F.col("key") != F.col("first")).select("key", "first").distinct())
+
+    involved = pairs.select(F.explode(F.array("key.doc_id", "first.doc_id")).alias("doc_id")).distinct()
+    texts = store(_labelled_texts(labelled, involved).select(key, "text").distinct())
+    pairs = lookup_join(lookup_join(pairs, texts, ["key"]), texts.toDF("first", "first_text"), ["first"])
+    similarity = map_texts(_similarities, "double", F.col("text"), F.col("first_text")).alias("similarity")
+    copies = store(pairs.select("key", "first", similarity).where(F.col("similarity") >= scoring.copy_similarity))
+    of_kept = lookup_join(copies, copies.select(F.col("key").alias("first")), ["first"], "left_anti")
+    chosen = marked.join(of_kept, "key", "left_anti").select("key.doc_id", "toxic").distinct()
     return chosen, marked.agg(F.sum("n_bytes")).first()[0] or 0
 
 
+def _shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all five-word shingles, and each text's bounds among them. A shorter text is one shingle."""
+    words = texts.words(BARE)
+    counts = np.maximum(words.counts - 4, 0)
+    wholes = sums_between(words.hashes.view(np.int64), words.bounds).view(np.uint64)
+    hashes = np.insert(words.shingles(5)[1], bounds_of(counts)[:-1][counts == 0], wholes[counts == 0])
+    return hashes, bounds_of(np.maximum(counts, 1))
+
+
+def _marks(texts: Texts) -> pa.Array:
+    """Single MinHashes, and bands of them, under which copies still meet if a text with a part of them comes first."""
+    shingles, bounds = _shingles(texts)
+    lowest = [np.minimum.reduceat(scramble(shingles + n), bounds[:-1]) for n in range(_N_MARKS * _BAND_HASHES)]
+    bands = np.reshape(lowest, (_BAND_HASHES, _N_MARKS, -1)).view(np.int64)
+    return pa.array(np.vstack([bands[0], bands.sum(axis=0), bands.sum(axis=(0, 1))]).T.tolist(), pa.list_(pa.int64()))
+
+
+def _similarities(texts: Texts, others: pa.Array) -> pa.Array:
+    """The Jaccard similarity of each text's shingles with those of another."""
+
+    def sets_of(block: Texts) -> Iterator[set[int]]:
+        shingles, bounds = _shingles(block)
+        return (set(own.tolist()) for own in np.split(shingles, bounds[1:-1]))
+
+    rivals = (shingles for _, block in blocks_of(others) for shingles in sets_of(block))
+    return pa.array([len(one & other) / len(one | other) for one, other in zip(sets_of(texts), rivals)], pa.float64())
+
+
 class _Entries:
     """The distinct words of each text in a block. A word counts once for a document, however often a rant repeats it.
 

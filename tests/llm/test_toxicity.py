@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termloom.llm.jobs import toxicity_scores
-from termloom.llm.toxicity import maximal_segments, score_toxicity, train_toxicity
+from termloom.llm.toxicity import Scoring, _without_most_copies, maximal_segments, score_toxicity, train_toxicity
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, random_words
 
@@ -64,6 +64,16 @@ def test_clean_and_odd_rows_score_low(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_training_leaves_out_near_copies_but_not_texts_that_only_share_a_passage(spark):
+    rng = random.Random(20)
+    shared = clean(rng, 100)
+    texts = [f"{shared} {clean(rng, 60)}" for _ in range(40)] + [f"{shared} copy{n}" for n in range(20)]
+    labelled = documents(spark, texts).selectExpr("doc_id", "binary(text) AS text", "true AS toxic")
+    chosen, _ = _without_most_copies(labelled, Scoring())
+    *others, copy = sorted(row.doc_id for row in chosen.collect())
+    assert others == list(range(40)) and copy >= 40
+
+
 def test_without_labels_every_text_is_a_toss_up(spark):
     docs = documents(spark, ["grobnik", None])
     model = train_toxicity(docs, documents(spark, [], LABELS))
