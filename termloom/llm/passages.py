@@ -298,7 +298,7 @@ def _fields_by_row(lists: pa.ListArray) -> Iterator[list[np.ndarray]]:
 
 
 def _open_stretches(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of seeds that could be a passage and are not all cut yet, with the seeds to look for a source by."""
+    """The stretches that could be a passage and are not all cut yet, with the seeds to look for a source by."""
     for batch in batches:
         (flat, bounds), found = flattened(batch["seeds"]), []
         rows = zip(_fields_by_row(batch["seeds"]), _fields_by_row(batch["cuts"]))
