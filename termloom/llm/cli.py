@@ -18,6 +18,9 @@ JOBS = (
     jobs.benchmark_leaks,
     jobs.token_counts,
     jobs.source_mix,
+    jobs.top_collocations,
+    jobs.similar_vectors,
+    jobs.vector_codes,
 )
 
 

@@ -6,17 +6,21 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.llm.corpus import spread
+from termloom.llm.codebooks import encode_vectors, train_codebooks
+from termloom.llm.corpus import spread, store
 from termloom.llm.decontamination import find_leaks
 from termloom.llm.language_model import score_texts, train_language_model
 from termloom.llm.mixing import plan_mix
+from termloom.llm.neighbours import build_index, nearest_neighbours
 from termloom.llm.passages import find_repeated_passages
+from termloom.llm.phrases import collocations, frequent_phrases
 from termloom.llm.quality import assess_quality
 from termloom.llm.simhash import near_copy_groups
 from termloom.llm.suffixes import remove_repeated_bytes
 from termloom.llm.token_counts import count_tokens
 from termloom.llm.toxicity import score_toxicity, train_toxicity
 from termloom.llm.urls import ALLOW, BLOCK, UNWANTED, UrlRule, judge_urls
+from termloom.operators.skew import lookup_join
 
 # The sources weigh 3, 1 and 2 in turn and share 150 percent of all words; none is read more than twice.
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_epochs": 2}
@@ -60,6 +64,9 @@ TOXIC_FROM = 0.7
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
+# The rows whose id is a multiple of this are looked up among all embeddings.
+QUERY_STEP = 100
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``NAME.parquet`` from a folder."""
@@ -161,3 +168,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
         F.size("passages").cast("long").alias("n_passages"),
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest others of every hundredth."""
+    embeddings = spread(read_corpus_table(spark, folder, "embeddings"))
+    return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress each embedding to eight bytes, and tell how much that loses of it and of all with its label."""
+    embeddings = read_corpus_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(embeddings)
+    # Inside an array, a null label is a key like any other.
+    label = F.array("row.label").alias("label")
+    coded = store(encode_vectors(embeddings, codebooks).select("row.vec_id", label, "code", "error"))
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup_join(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """List each language's 2000 phrases whose words belong together most firmly."""
+    return collocations(frequent_phrases(_documents(spark, folder)))

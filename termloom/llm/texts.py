@@ -13,15 +13,16 @@ from termloom.llm.arrays import GOLDEN, bounds_of, pieces_up_to, ranges, scrambl
 BLOCK_BYTES = 1 << 20
 
 
-def _alphabet(separators: str, fold_case: bool) -> bytes:
+def alphabet_of(separators: str, fold_case: bool) -> bytes:
+    """A byte translation that turns whatever separates words into a space."""
     table = bytes.maketrans(separators.encode(), b" " * len(separators))
     return table.lower() if fold_case else table
 
 
-# Three ways to read words. Each is a byte translation that turns whatever separates words into a space.
-VERBATIM = _alphabet(string.whitespace, fold_case=False)
-CASELESS = _alphabet(string.whitespace, fold_case=True)
-BARE = _alphabet(string.whitespace + string.punctuation, fold_case=True)
+# Three ways to read words.
+VERBATIM = alphabet_of(string.whitespace, fold_case=False)
+CASELESS = alphabet_of(string.whitespace, fold_case=True)
+BARE = alphabet_of(string.whitespace + string.punctuation, fold_case=True)
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 

@@ -13,11 +13,20 @@ from pyspark.sql.types import StructType
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "id check row spans kept size copies target fingerprint group repeat_no key_hash report scan scores score hits "
-    "seed toxic item_id host path rule verdict outcome source_name is_unnamed n_tokens"
+    "seed toxic item_id host path rule verdict outcome source_name is_unnamed n_tokens "
+    "vector permutation segment block rank query_id code coded error phrase count words language_key place"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "Two WORDS", "Ünï çö\u00a0dé 日本語 İ 🙂", "nul\x00 \x00 nul\x00\x00"]
 
+EMBEDDINGS = "vec_id long, embedding array<float>, label int"
+
+
+def unusable_vectors(length: int) -> list[list | None]:
+    """One vector for each way in which it can be absent or broken."""
+    flawed = [[flaw] + [1.0] * (length - 1) for flaw in (None, float("nan"), float("inf"), float("-inf"))]
+    return [None, [], [1.0] * (length + 1), [1.0] * (2 * length), *flawed]
+
 
 def words_of(text: str | None) -> list[str]:
     """The runs of anything but ASCII white space."""
