@@ -31,3 +31,8 @@ def plain_decimal(text: Column) -> Column:
 def name_key(name: Column) -> Column:
     """What the spellings of a name share if they differ only in case and white space."""
     return F.lower(F.trim(F.regexp_replace(name, r"[ \t\r\n\u00a0]+", " ")))
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

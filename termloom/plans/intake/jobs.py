@@ -21,7 +21,6 @@ from termloom.plans.results import result
 from termloom.session import materialize
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output, Release
-from termloom.sinks.school_store import school_reader, upsert_schools
 from termloom.sources.tables import Inputs, read_table, read_tables
 
 _BOOKING_COLUMNS = """
@@ -82,13 +81,13 @@ def _apply_exports(release: Release, raw: DataFrame, exports: DataFrame) -> None
         return fill_blanks(valid_bookings_of(raw, newest.select("export_id"))).select(*ROW, *IDENTITY, "students")
 
     if "lists" not in release:
-        lists = release.write("lists", newest_exports(exports))
-        listed = upsert_schools(release, "listed_bookings", listed_in(lists), _SENDING)
-        release.write("senders", listed.select(*_SENDING).distinct())
-        release.write("current_bookings", result(last_copies(listed), _BOOKING_COLUMNS))
+        lists = release.upsert("lists", newest_exports(exports), LIST)
+        listed = release.upsert("listed_bookings", listed_in(lists), _SENDING)
+        release.upsert("senders", listed.select(*_SENDING).distinct(), ["export_id"])
+        release.upsert("current_bookings", result(last_copies(listed), _BOOKING_COLUMNS), ["school_id"])
         return
 
-    stored = release.read("lists").withColumnRenamed("export_id", "stored_id")
+    stored = release.read("lists", exports.select("school_id").distinct()).withColumnRenamed("export_id", "stored_id")
     is_newer = F.col("stored_id").isNull() | (F.col("export_id") > F.col("stored_id"))
     newer = materialize(newest_exports(exports).join(stored, LIST, "left").where(is_newer))
     retired = newer.select(F.col("stored_id").alias("export_id")).dropna()
@@ -98,8 +97,8 @@ def _apply_exports(release: Release, raw: DataFrame, exports: DataFrame) -> None
 
     release.upsert("lists", newer.drop("stored_id"), LIST)
     release.upsert("senders", arrived.select(*_SENDING).distinct(), ["export_id"], replaced=retired)
-    upsert_schools(release, "listed_bookings", arrived, _SENDING, replaced=departed)
-    listed = school_reader(release, schools)("listed_bookings")
+    release.upsert("listed_bookings", arrived, _SENDING, replaced=departed)
+    listed = release.read("listed_bookings", among=schools)
     release.upsert("current_bookings", result(last_copies(listed), _BOOKING_COLUMNS), ["school_id"], replaced=schools)
 
 

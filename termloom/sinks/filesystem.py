@@ -1,8 +1,25 @@
 """The few file operations that Spark's readers and writers do not cover."""
 
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder, and when it was last changed."""
+
+    uri: str
+    is_folder: bool
+    n_bytes: int
+    modified_ms: int
+
+
+def _entries(statuses: Iterable) -> Iterator[Entry]:
+    for status in statuses:
+        yield Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
+
+
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
@@ -24,6 +41,25 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def matching(self, name: str, prefixes: Sequence[str]) -> list[str]:
+        """What lies as many levels below a subfolder as there are prefixes, under names that start with them."""
+        found = [name]
+        for prefix in prefixes:
+            found = [f"{above}/{entry}" for above in found for entry in self.names_in(above) if entry.startswith(prefix)]
+        return found
+
+    def size_of(self, name: str) -> int:
+        """The bytes in and below a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
+    def roots(self) -> list[Entry]:
+        """What the path itself stands for: a folder or a file, or several if it has wildcards."""
+        return list(_entries(self._fs.globStatus(self._path_type(self.uri)) or ()))
+
+    def entries_at(self, uri: str) -> Iterator[Entry]:
+        """What a folder on the same file system holds."""
+        return _entries(self._fs.listStatus(self._path_type(uri)))
+
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""
         self._fs.mkdirs(self._at(name))

@@ -3,33 +3,37 @@
 Overwriting a folder deletes the old output before the new one exists, so a stop in between leaves readers
 with nothing. Here a run writes plain Parquet into a new ``release-N`` folder, and then publishes one small
 manifest that says which folders make up each table. Readers follow the newest manifest, and so see either
-the complete old output or the complete new one.
+the complete old output or the complete new one. A table is exactly the rows in its folders, for any Parquet reader.
 
 Nothing is deleted: a reader may still be scanning a replaced folder. ``Output.superseded`` lists the
 folders that a retention job can expire. An output takes one writer at a time.
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from itertools import count
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termloom.functions.text import named
 from termloom.operators.skew import lookup_join
 from termloom.session import scratch_folder
 from termloom.sinks.filesystem import Folder
 
 _MANIFESTS = "_manifests"
 
-# An append or upsert adds only its own rows, as a new part. This many parts of like age are merged into one,
-# so that a table keeps few parts and each row is rewritten only a few times in its life.
-PARTS_TO_MERGE = 8
+# About how large a bucket is, which is what an update of one key has to write.
+BUCKET_BYTES = 32 << 20
+
+# Each append adds a folder. Where more than this many are smaller than a bucket, they are written again as one.
+MOST_SMALL_PARTS = 8
 
 
 def _manifest(number: int) -> str:
@@ -65,6 +69,10 @@ class Output:
         """The folders that hold a published table or set of files, oldest first."""
         return self._next_release().paths(name)
 
+    def notes(self, name: str) -> dict:
+        """The values that were published along with a table; none if there is no such table."""
+        return self._next_release().notes(name)
+
     @contextmanager
     def release(self) -> Iterator["Release"]:
         """Collect writes, and publish them together if the block ends without an error."""
@@ -78,12 +86,17 @@ class Output:
     def superseded(self) -> list[str]:
         """The folders that no published table uses any more: replaced output, and what stopped runs left."""
         upcoming = self._next_release()
-        parts = [part for table in upcoming.tables.values() for part in table["parts"]]
-        used = {part.get(kind) for part in parts for kind in ("rows", "replaces")}
+        used = {PurePosixPath(part["folder"]) for table in upcoming.tables.values() for part in table["parts"]}
+        partly_used = {parent for folder in used for parent in folder.parents}
+
+        def unused_in(folder: PurePosixPath) -> Iterator[PurePosixPath]:
+            for entry in map(folder.joinpath, self.folder.names_in(str(folder))):
+                if entry not in used:
+                    yield from unused_in(entry) if entry in partly_used else [entry]
+
         releases = [name for name in self.folder.names_in(".") if name.startswith("release-")]
         finished = [name for name in releases if int(name.split("-")[1]) < upcoming.number]
-        written = [f"{release}/{name}" for release in finished for name in self.folder.names_in(release)]
-        return [f"{self.folder.uri}/{path}" for path in written if path not in used]
+        return [f"{self.folder.uri}/{path}" for release in finished for path in unused_in(PurePosixPath(release))]
 
     def _next_release(self) -> "Release":
         latest = self.n_releases
@@ -93,8 +106,8 @@ class Output:
 class Release:
     """The tables of an output as they will be once this release is published.
 
-    In the manifest a table has a ``schema`` and ``parts``, and a ``key`` if it takes upserts. A part names the
-    folder of its ``rows``, the folder of the keys that it ``replaces`` in older parts, and its merge ``level``.
+    In the manifest a table has a ``schema`` and ``parts``, each a ``folder`` with its size in ``bytes``. One that takes
+    upserts also has ``bucket_by`` and ``n_buckets``, and its parts name their ``bucket``.
     """
 
     def __init__(self, output: Output, number: int, tables: dict[str, dict]):
@@ -109,30 +122,57 @@ class Release:
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table or set of files, oldest first."""
-        return [f"{self._folder.uri}/{part['rows']}" for part in self._parts(name)]
+        return self._paths(self._parts(name))
+
+    def notes(self, name: str) -> dict:
+        """A few values that are published along with a table. Replacing the table clears them."""
+        return self.tables[name].setdefault("notes", {}) if name in self else {}
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
-        """The rows of a table, without those that a later upsert replaced.
+        """The rows of a table, or those that match the values of some of its columns in a row of ``among``.
 
-        ``among`` holds values of some key columns, and keeps only the rows that match one. It applies to each
-        part as it is scanned, so an update that looks up a few schools never shuffles the rest of the table.
+        If the table is bucketed by one of those columns, only the buckets of its values are opened.
         """
-        return self._rows_of(name, self._parts(name), among)
+        parts, table = self._parts(name), self.tables[name]
+        if among is None:
+            return self._scan(name, parts)
+        if table.get("bucket_by") in among.columns and table["n_buckets"] > 1:
+            buckets = self._buckets_of(name, among)
+            parts = [part for part in parts if part["bucket"] in buckets]
+        rows = self._scan(name, parts)
+        return lookup_join(rows, among, among.columns, "left_semi").select(rows.columns)
+
+    def lookup(self, name: str, among: DataFrame) -> DataFrame | None:
+        """Like ``read``, but None if there is no such table yet."""
+        return self.read(name, among) if name in self else None
 
     def files(self, name: str) -> str:
         """A new folder that the caller fills with files. It replaces the earlier one of this name."""
         self._folder.make(f"{self.name}/{name}")
-        self.tables[name] = {"parts": [{"rows": f"{self.name}/{name}"}]}
+        self.tables[name] = {"parts": [{"folder": f"{self.name}/{name}"}]}
         return self.paths(name)[0]
 
+    def withdraw(self, *names: str) -> None:
+        """Stop publishing some tables. Their files stay until they are expired."""
+        for name in names:
+            self.tables.pop(name, None)
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, and return a scan of what was written."""
-        self.tables[name] = {"schema": rows.schema.json(), "parts": []}
-        return self._add(name, {"rows": self._save(name, rows, partition_by)}, partition_by)
+        self.tables[name] = {"schema": rows.schema.json(), "parts": [self._part(self._save(name, rows, partition_by))]}
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to an unpartitioned table that only grows, and return a scan of them."""
-        return self._add(name, {"rows": self._save(name, rows)}) if name in self else self.write(name, rows)
+        if name not in self:
+            return self.write(name, rows)
+        parts = [*self._parts(name), self._part(self._save(name, rows))]
+        added, small = parts[-1:], [part for part in parts if part["bytes"] < BUCKET_BYTES]
+        if len(small) > MOST_SMALL_PARTS:
+            united = self._save(f"{name}.united", self._scan(name, small).hint("rebalance"))
+            parts = [*(part for part in parts if part["bytes"] >= BUCKET_BYTES), self._part(united)]
+        self.tables[name]["parts"] = parts
+        return self._scan(name, added)
 
     def upsert(
         self,
@@ -140,57 +180,75 @@ class Release:
         rows: DataFrame,
         key: Sequence[str],
         replaced: DataFrame | None = None,
-        partition_by: Sequence[str] = (),
+        folder_by: Sequence[str] = (),
     ) -> DataFrame:
         """Put ``rows`` in place of the stored rows with the same key, and return a scan of them.
 
-        Where a key stands for a group of rows, ``replaced`` lists the distinct keys to replace, so that a
-        group can also become empty. Keys are never null, and a table always uses the same key columns.
+        The table is bucketed by the first key column. Buckets that gain or lose a row are written anew, and the others
+        are neither read nor written. Only when the table has doubled is it dealt into more buckets.
+
+        Where a key stands for a group of rows, ``replaced`` lists the distinct keys to replace, so that a group can
+        also become empty. Keys are never null. ``folder_by`` divides each bucket into folders like ``of_target=Staff``.
         """
         if name not in self:
-            return self.write(name, rows, partition_by)
-        self.tables[name]["key"] = list(key)
-        saved = self._save(name, rows, partition_by)
-        keys = saved if replaced is None else self._save(f"{name}.keys", replaced.select(*key))
-        return self._add(name, {"rows": saved, "replaces": keys}, partition_by)
+            self.tables[name] = {"schema": rows.schema.json(), "bucket_by": key[0], "n_buckets": 1}
+            self._set_buckets(name, self._save_buckets(name, name, rows, folder_by, as_they_are=True), folder_by)
+            return self.read(name)
+
+        incoming = self._scan(name, [{"folder": self._save(f"{name}.incoming", rows)}])
+        keys = (incoming if replaced is None else replaced).select(*key)
+        if buckets := self._buckets_of(name, incoming.select(key[0]).union(keys.select(key[0]))):
+            stored = self._scan(name, [part for part in self._parts(name) if part["bucket"] in buckets])
+            merged = incoming.unionByName(lookup_join(stored, keys, key, "left_anti"))
+            untouched = [part for part in self._parts(name) if part["bucket"] not in buckets]
+            self._set_buckets(name, untouched + self._save_buckets(name, name, merged, folder_by), folder_by)
+        return incoming
+
+    def _set_buckets(self, name: str, parts: list[dict], folder_by: Sequence[str]) -> None:
+        table = self.tables[name]
+        while (n_needed := math.ceil(sum(part["bytes"] for part in parts) / BUCKET_BYTES)) > 2 * table["n_buckets"]:
+            table["n_buckets"] = n_needed
+            parts = self._save_buckets(name, f"{name}.in-{n_needed}", self._scan(name, parts), folder_by)
+        # Without a file, a plain reader could not tell the columns of an empty table.
+        table["parts"] = parts or [self._part(self._save(f"{name}.empty", self._scan(name, []))) | {"bucket": 0}]
+
+    def _bucket(self, name: str) -> Column:
+        table = self.tables[name]
+        value = F.col(table["bucket_by"]).cast(self._schema(name)[table["bucket_by"]].dataType)
+        return F.pmod(F.xxhash64(value), F.lit(table["n_buckets"]))
+
+    def _buckets_of(self, name: str, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket(name)).distinct().collect()}
+
+    def _save_buckets(
+        self, name: str, saved_as: str, rows: DataFrame, folder_by: Sequence[str], as_they_are: bool = False
+    ) -> list[dict]:
+        """Write rows by bucket. The files keep all columns. Rebalancing keeps them few, and still splits a hot bucket."""
+        levels = {"of_bucket": self._bucket(name)} | {f"of_{column}": F.col(column) for column in folder_by}
+        rows = rows.withColumns(levels)
+        if not as_they_are:
+            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, self.tables[name]["bucket_by"])
+        folders = self._folder.matching(self._save(saved_as, rows, list(levels)), [f"{level}=" for level in levels])
+        return [self._part(folder) | {"bucket": int(folder.split("/")[2].partition("=")[2])} for folder in folders]
+
+    def _save(self, saved_as: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        rows.write.parquet(f"{self._folder.uri}/{self.name}/{saved_as}", partitionBy=list(partition_by) or None)
+        return f"{self.name}/{saved_as}"
+
+    def _part(self, folder: str) -> dict:
+        return {"folder": folder, "bytes": self._folder.size_of(folder)}
 
     def _parts(self, name: str) -> list[dict]:
         if name not in self:
             raise LookupError(f"Nothing is published as {name} in {self._folder.uri}")
         return self.tables[name]["parts"]
 
-    def _add(self, name: str, part: dict, partition_by: Sequence[str] = ()) -> DataFrame:
-        parts, key = self._parts(name), self.tables[name].get("key")
-        parts.append(part | {"level": 0})
-        while len(alike := [old for old in parts if old["level"] == parts[-1]["level"]]) >= PARTS_TO_MERGE:
-            level = parts[-1]["level"] + 1
-            merged = {"rows": self._save(f"{name}.{level}", self._rows_of(name, alike), partition_by), "level": level}
-            if key and len(alike) < len(parts):
-                keys = reduce(DataFrame.union, [self._scan(name, old["replaces"]).select(key) for old in alike])
-                merged["replaces"] = self._save(f"{name}.{level}.keys", keys.distinct())
-            parts[-len(alike) :] = [merged]
-        return self._scan(name, part["rows"])
-
-    def _rows_of(self, name: str, parts: list[dict], among: DataFrame | None = None) -> DataFrame:
-        def scan(*folders: str) -> DataFrame:
-            rows = self._scan(name, *folders)
-            return rows if among is None else lookup_join(rows, among, among.columns, "left_semi").select(rows.columns)
-
-        def stacked(kind: str, numbers: range) -> DataFrame:
-            return reduce(DataFrame.union, [scan(parts[n][kind]).withColumn("part_no", F.lit(n)) for n in numbers])
-
-        key = self.tables[name].get("key")
-        if key is None or len(parts) == 1:
-            return scan(*[part["rows"] for part in parts])
-        older, newer = stacked("rows", range(len(parts) - 1)), stacked("replaces", range(1, len(parts)))
-        is_replaced = [*(older[column] == newer[column] for column in key), older.part_no < newer.part_no]
-        return older.join(newer, is_replaced, "left_anti").drop("part_no").union(scan(parts[-1]["rows"]))
-
-    def _scan(self, name: str, *folders: str) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self.tables[name]["schema"]))
-        paths = [f"{self._folder.uri}/{folder}" for folder in folders]
-        return self._spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
-
-    def _save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        rows.write.parquet(f"{self._folder.uri}/{self.name}/{name}", partitionBy=list(partition_by) or None)
-        return f"{self.name}/{name}"
+    def _paths(self, parts: list[dict]) -> list[str]:
+        return [f"{self._folder.uri}/{part['folder']}" for part in parts]
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(json.loads(self.tables[name]["schema"]))
+
+    def _scan(self, name: str, parts: list[dict]) -> DataFrame:
+        schema = self._schema(name)
+        return self._spark.read.schema(schema).parquet(*self._paths(parts)).select(*map(named, schema.names))

@@ -6,7 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+
+from termloom.sinks.filesystem import Entry
 
 
 def local_path(uri: str) -> str | None:
@@ -22,12 +24,19 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 
 
 def can_open(uri: str) -> bool:
-    """Whether PyArrow has the file system and the credentials for a file."""
+    """Whether PyArrow has the file system and the credentials for a file or folder."""
     try:
-        open_file(uri).close()
+        filesystem, path = _locate(uri)
+        return filesystem.get_file_info(path).type != FileType.NotFound
     except (OSError, pa.ArrowException):
         return False
-    return True
+
+
+def entries_at(uri: str) -> Iterator[Entry]:
+    """What a folder holds."""
+    filesystem, path = _locate(uri)
+    for info in filesystem.get_file_info(FileSelector(path, allow_not_found=True)):
+        yield Entry(f"{uri}/{info.base_name}", not info.is_file, info.size or 0, (info.mtime_ns or 0) // 10**6)
 
 
 def open_file(uri: str) -> pa.NativeFile:

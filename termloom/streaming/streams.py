@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from termloom.functions.dates import day_name
-from termloom.operators.bookings import ROW, fill_blanks, typed_bookings
+from termloom.operators.bookings import ROW, SCHOOL, fill_blanks, typed_bookings
 from termloom.operators.cells import CELL, CELL_VALUES, RESOURCE, labelled_bookings, last_per_cell, merge_cells
 from termloom.operators.resources import adjust_totals
 from termloom.operators.skew import BROADCAST_KEYS, lookup_join
 from termloom.operators.workbooks import is_usable, rejected_uploads, upload_outcomes, workbook_bookings
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output, Release
-from termloom.sinks.school_store import school_reader, upsert_schools
 from termloom.sources.uploads import first_sheet_rows, spread_out
 
 ALERT = ["school_id", "class_date", "start_min", "subject", "gp"]
@@ -80,7 +79,7 @@ def _already_in_ledger(release: Release, batch: DataFrame) -> DataFrame:
 def live_cells(raw: DataFrame, output: Output, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Upsert the cells that arriving bookings touch into ``cells``. The order of arrival is immaterial.
 
-    Each cell's winner so far is streaming state, so a batch costs what it holds and never scans the table.
+    Each cell's winner so far is streaming state, and a batch opens only the buckets of its schools.
     A stream cannot know which row is an export's last, so no trailer is dropped.
     """
     cells = last_per_cell(labelled_bookings(typed_bookings(raw), settings)).select(*CELL, *ROW, *CELL_VALUES)
@@ -100,11 +99,11 @@ def live_totals(raw: DataFrame, output: Output, settings: Settings = DEFAULTS) -
     numbers = ["hours", "students"]
 
     def apply(release: Release, batch: DataFrame) -> None:
-        stored = school_reader(release, batch.select("school_id").distinct())
         incoming = last_per_cell(labelled_bookings(typed_bookings(batch), settings), numbers)
-        merged = merge_cells(incoming, stored("counted"), numbers)
-        changes = upsert_schools(release, "counted", merged.where(F.col("outcome") != "stale").drop("outcome"), CELL)
-        upsert_schools(release, "totals", adjust_totals(stored("totals"), changes), RESOURCE)
+        merged = merge_cells(incoming, release.lookup("counted", batch.select(SCHOOL).distinct()), numbers)
+        changes = release.upsert("counted", merged.where(F.col("outcome") != "stale").drop("outcome"), CELL)
+        totals = release.lookup("totals", changes.select(SCHOOL).distinct())
+        release.upsert("totals", adjust_totals(totals, changes), RESOURCE)
 
     return _publishing(raw, output, apply)
 
@@ -127,9 +126,9 @@ def closed_day_alerts(
             .dropna(subset="reason")
             .distinct()
         )
-        reported = school_reader(release, batch.select("school_id").distinct())("alerts")
+        reported = release.lookup("alerts", batch.select(SCHOOL).distinct())
         fresh = alerts if reported is None else alerts.join(reported, ALERT, "left_anti")
-        upsert_schools(release, "alerts", fresh, ALERT)
+        release.upsert("alerts", fresh, ALERT)
 
     return _publishing(raw, output, apply)
 

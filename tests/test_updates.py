@@ -3,6 +3,8 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from termloom import Output, Settings
@@ -10,7 +12,6 @@ from termloom.plans.intake.jobs import current_bookings
 from termloom.plans.timetables.history import timetable_as_of
 from termloom.plans.timetables.updates import cell_store_upsert, timetable_refresh
 from termloom.sinks import output as output_module
-from termloom.sinks.school_store import BUCKET
 from termloom.streaming.jobs import stream_closed_day_alerts, stream_resource_totals
 from tests.builders import booking, export, export_rows
 from tests.comparing import assert_matches_definition, rows_of
@@ -18,7 +19,8 @@ from tests.stopping import Stop, stop_before_publishing
 
 
 def pairs(spark, *rows):
-    return spark.createDataFrame(list(rows), "key int, value string")
+    fields = pa.struct({"key": pa.int32(), "value": pa.string()})
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, fields)))
 
 
 def test_readers_see_the_old_output_until_the_new_one_is_complete(spark, tmp_path):
@@ -51,24 +53,58 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     assert rows_of(output.read("a")) == [(1, "fast")]
 
 
-def test_upserts_replace_whole_groups_and_are_merged_from_time_to_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(output_module, "PARTS_TO_MERGE", 2)
+def plainly_read(output: Output, name: str):
+    return output.spark.read.parquet(*output.paths(name))
+
+
+def files_of(output: Output, name: str) -> set[Path]:
+    return {file for path in output.paths(name) for file in Path(path.removeprefix("file:")).glob("*.parquet")}
+
+
+@pytest.fixture
+def tiny_buckets(monkeypatch):
+    """So many buckets that a few keys each get their own."""
+    monkeypatch.setattr(output_module, "BUCKET_BYTES", 1)
+
+
+@pytest.mark.parametrize("bucket_bytes", [500, 1 << 20])
+def test_any_parquet_reader_sees_the_table_after_every_upsert_and_append(spark, tmp_path, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(output_module, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(output_module, "MOST_SMALL_PARTS", 2)
     output, expected, everything = Output(spark, str(tmp_path)), {}, []
-    upserts = [{1: "ab", 2: "c"}, {1: "d", 3: "e"}, {1: "", 3: "fg"}, {1: "h"}, {2: "", 4: "i"}, {4: "j"}, {3: "k"}]
-    for number, groups in enumerate(upserts, start=1):
+    upserts = [{1: "ab", 2: "c"}, {1: "", 2: ""}, {1: "d", 3: "e/"}, {1: "", 3: "fg"}, {2: "", 4: "ijk"}, {}, {3: "l"}]
+    for groups in upserts:
         rows = [(key, value) for key, values in groups.items() for value in values]
         with output.release() as release:
-            release.upsert("a", pairs(spark, *rows), ["key"], pairs(spark, *groups.items()), partition_by=["value"])
+            release.upsert("a", pairs(spark, *rows), ["key"], pairs(spark, *groups.items()), folder_by=["value"])
             release.append("log", pairs(spark, *rows))
         expected |= groups
         everything += rows
-        assert rows_of(output.read("a")) == [(key, value) for key in sorted(expected) for value in expected[key]]
-        assert len(output.paths("a")) == len(output.paths("log")) == number.bit_count()
-    assert rows_of(output.read("log")) == sorted(everything)
-    assert rows_of(output.read("a", among=pairs(spark, (3, "")).select("key"))) == [(3, "k")]
+        table = [(key, value) for key in sorted(expected) for value in sorted(expected[key])]
+        assert rows_of(output.read("a")) == rows_of(plainly_read(output, "a")) == table
+    assert rows_of(output.read("a", among=pairs(spark, (3, "")).select("key"))) == [(3, "l")]
+    assert len(output.paths("log")) <= 2 or bucket_bytes == 500
+
+    # What an expiry job would remove is spoilt on purpose: a read fails if it opens one of these files.
+    expired = [file for path in output.superseded() for file in Path(path.removeprefix("file:")).rglob("*.parquet")]
+    for file in expired:
+        file.write_bytes(b"not Parquet")
+    assert {*expired, *files_of(output, "a"), *files_of(output, "log")} == set(tmp_path.rglob("*.parquet"))
+    assert rows_of(plainly_read(output, "a")) == table and rows_of(plainly_read(output, "log")) == sorted(everything)
+
+
+def test_buckets_multiply_with_the_table_and_an_update_writes_only_those_of_its_keys(spark, tmp_path, monkeypatch):
+    def upsert(keys: range) -> set[str]:
+        with output.release() as release:
+            rows = spark.range(keys.start, keys.stop, keys.step).selectExpr("id", f"xxhash64(id, {release.number}) AS x")
+            release.upsert("a", rows, ["id"])
+        return set(output.paths("a"))
 
-    expired = [path.removeprefix("file:") + "/" for path in output.superseded()]
-    assert expired and not any(path in file for file in output.read("a").inputFiles() for path in expired)
+    monkeypatch.setattr(output_module, "BUCKET_BYTES", 20_000)
+    output = Output(spark, str(tmp_path))
+    small, large, updated = upsert(range(1000)), upsert(range(60_000)), upsert(range(0, 60_000, 20_000))
+    assert len(small) == 1 and 25 < len(large) == len(updated) < 60
+    assert 1 <= len(updated - large) <= 3 and plainly_read(output, "a").count() == 60_000
 
 
 def test_a_newer_export_replaces_its_list_and_an_older_one_does_not(spark, tables, tmp_path):
@@ -124,14 +160,14 @@ def test_a_stopped_refresh_resumes_and_ends_as_a_full_build(spark, awkward, tmp_
     n_covered = output.read("covered_exports").count()
 
     assert_matches_definition(timetable_refresh(spark, awkward, str(tmp_path)), awkward, "timetable_refresh")
-    assert_matches_definition(output.read("timetable"), awkward, "timetable_build")
+    assert_matches_definition(plainly_read(output, "timetable"), awkward, "timetable_build")
     assert output.read("covered_exports").count() > n_covered
 
     again = timetable_refresh(spark, awkward, str(tmp_path))
     assert set(rows_of(again, "rebuilt", "n_changed")) == {(False, 0)}
 
 
-def test_a_refresh_writes_only_the_affected_schools(spark, tables, tmp_path):
+def test_a_refresh_writes_only_the_affected_schools(spark, tables, tmp_path, tiny_buckets):
     inputs = tables(
         bookings=[
             *export_rows(booking(), export_id=1),
@@ -147,8 +183,8 @@ def test_a_refresh_writes_only_the_affected_schools(spark, tables, tmp_path):
         (2, "Staff", True, 10),
         (2, "Venue", True, 1),
     ]
-    newest = spark.read.parquet(Output(spark, str(tmp_path)).paths("timetable")[-1])
-    assert set(rows_of(newest, "school_id")) == {(2,)}
+    newest = [path for path in Output(spark, str(tmp_path)).paths("timetable") if "/release-000000002-" in path]
+    assert set(rows_of(spark.read.parquet(*newest), "school_id", "target")) == {(2, "Staff"), (2, "Venue")}
 
 
 def test_a_refresh_from_only_the_new_delivery_keeps_the_earlier_bookings(spark, tables, tmp_path):
@@ -167,21 +203,21 @@ def test_a_refresh_from_only_the_new_delivery_keeps_the_earlier_bookings(spark,
 @pytest.mark.parametrize(
     "job", [cell_store_upsert, current_bookings, timetable_refresh, stream_resource_totals, stream_closed_day_alerts]
 )
-def test_a_batch_from_one_school_opens_only_that_schools_bucket(spark, tables, tmp_path, job):
+def test_a_batch_leaves_the_buckets_of_other_schools_unread_and_unwritten(spark, tables, tmp_path, tiny_buckets, job):
     def deliver(sunday: dict, exports: dict[int, int]) -> set[Path]:
         rows = [row for n, owner in exports.items() for row in export_rows(sunday, export_id=n, school_id=owner)]
         inputs = tables(bookings=rows, booking_exports=[export(*entry) for entry in exports.items()])
         job(spark, inputs, str(tmp_path), **({"deliveries": 1} if job.__name__.startswith("stream") else {}))
-        return set(tmp_path.glob("release-*/*/*=*/*.parquet"))
+        return {file for name in output for file in files_of(output, name) if "of_bucket=" in str(file)}
 
+    output = Output(spark, str(tmp_path))
     stored = deliver(booking("2023-09-03"), {school_id: school_id for school_id in range(1, 9)})
-    table = next(file for file in stored if BUCKET in str(file)).parents[1]
-    own_bucket = spark.read.parquet(str(table)).where("school_id = 1").first()[BUCKET]
-    elsewhere = [file for file in stored if file.parent.name != f"{BUCKET}={own_bucket}"]
+    elsewhere = {file for file in stored if not {1, 8} & set(pq.ParquetFile(file).read()["school_id"].to_pylist())}
     # These files are spoilt on purpose: the job fails if it opens one.
     for file in elsewhere:
         file.write_bytes(b"not Parquet")
-    assert len(elsewhere) >= 5 and deliver(booking("2023-09-10"), {9: 1}) > stored
+    updated = deliver(booking("2023-09-10"), {9: 1, 10: 8})
+    assert len(elsewhere) >= 6 and updated > elsewhere and updated - stored
 
 
 def test_a_past_timetable_needs_the_bookings_only_for_exports_that_the_history_lacks(spark, tables, tmp_path):
