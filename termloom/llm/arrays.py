@@ -103,6 +103,12 @@ def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def blobs_of(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Like ``lists_of``, with the values' bytes. Spark moves those far faster than the elements of a list."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.tobytes())])
+
+
 def flattened(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The values of an Arrow list column, and the bounds of each list among them. A null list is empty."""
     return lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())

@@ -1,23 +1,29 @@
 """From the seeds that two texts share to the passages that they share: collinear chaining, then alignment.
 
 Abouelhoda and Ohlebusch, "Chaining algorithms for multiple genome comparison", 2005.
-Zhang, Schwartz, Wagner and Miller, "A greedy algorithm for aligning DNA sequences", 2000.
+Myers, "A fast bit-vector algorithm for approximate string matching based on dynamic programming", 1999.
 """
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
+from termloom.llm.arrays import ranges
+from termloom.llm.matching import Matching, grams
+
 # Words that are equal in both texts: (first word in the text, first word in the source, how many).
 Anchor = tuple[int, int, int]
 
 # What each word between two anchors, in either text, costs a chain. Each word of an anchor earns 1.
 GAP_COST = 1 / 32
 
-# How many edits an alignment may fall behind its best before it gives up, past the anchors and between them.
-END_PATIENCE, GAP_PATIENCE = 4, 12
+# With how many of its occurrences in one source a seed is chained; see ``anchors_of``.
+_OCCURRENCES = 8
 
 
 class Passage(NamedTuple):
@@ -28,33 +34,58 @@ class Passage(NamedTuple):
     edits: int
 
 
-def anchors_of(seeds: Iterable[tuple[int, int]], seed_words: int) -> list[Anchor]:
-    """Join the seeds (word in the text, word in the source), in text order, that continue each other."""
-    anchors: list[Anchor] = []
-    for at, source_at in seeds:
-        if anchors and at - anchors[-1][0] == source_at - anchors[-1][1] <= anchors[-1][2]:
-            first, source_first, _ = anchors.pop()
-            anchors.append((first, source_first, at - first + seed_words))
-        else:
-            anchors.append((at, source_at, seed_words))
-    return anchors
+def shared_passages(words: np.ndarray, source: np.ndarray, shift: int, matching: Matching) -> set[Passage]:
+    """The passages of a text that a source has, in which they are expected about ``shift`` words further on."""
+    anchors, is_repetitive = anchors_of(words, source, shift, matching.seed_words)
+    found = set(_exact_passages(words, source, matching.min_words)) if is_repetitive else set()
+    # The best chain of all may hop between two copies of a passage, so each band of diagonals is also chained alone.
+    bands = np.split(anchors, np.flatnonzero(np.diff(anchors[:, 1] - anchors[:, 0]) >= matching.min_source_words) + 1)
+    for group in [anchors, *bands] if len(bands) > 1 else bands:
+        if group[:, 2].sum() - len(group) * (matching.seed_words - 1) < matching.min_seeds:
+            continue
+        for chain in chains_of(sorted(map(tuple, group.tolist())), matching.seed_words - 1):
+            if chain[-1][0] + chain[-1][2] - chain[0][0] >= matching.min_words:
+                found.update(align_chain(words, source, chain, matching.tolerance, matching.min_words))
+    return {passage for passage in found if passage.end - passage.first >= matching.min_words}
+
 
+def anchors_of(words: np.ndarray, source: np.ndarray, shift: int, seed_words: int) -> tuple[np.ndarray, bool]:
+    """The runs of seeds that two texts share, by diagonal, and whether the source repeats one of them many times.
 
-def chain_scores(anchors: Sequence[Anchor]) -> list[tuple[float, int]]:
+    In text such as "no no no no" every seed would pair with every other. Such a seed takes the occurrences that are
+    nearest to where it is expected. What matches word for word elsewhere needs no chain, and is found by its windows.
+    """
+    seeds, source_seeds = grams(words, seed_words), grams(source, seed_words)
+    by_seed, marks = np.sort(source_seeds << 32 | np.arange(len(source_seeds), dtype=np.uint64)), seeds << 32
+    lows, highs = np.searchsorted(by_seed, marks), np.searchsorted(by_seed, marks + np.uint64(len(source)))
+    common = np.flatnonzero(highs - lows > _OCCURRENCES)
+    if len(common):
+        middles = np.searchsorted(by_seed, marks[common] + np.clip(common + shift, 0, len(source)).astype(np.uint64))
+        lows[common] = np.clip(middles - _OCCURRENCES // 2, lows[common], highs[common] - _OCCURRENCES)
+    counts = np.minimum(highs - lows, _OCCURRENCES)
+    ats, source_ats = np.repeat(np.arange(len(seeds)), counts), by_seed[ranges(lows, counts)].astype(np.uint32)
+
+    matches = np.sort(((source_ats - ats) * len(words) + ats)[seeds[ats] == source_seeds[source_ats]])
+    heads = np.flatnonzero(np.diff(matches, prepend=matches[:1]) != 1)
+    diagonals, ats = np.divmod(matches[heads], len(words))
+    return np.stack([ats, ats + diagonals, np.diff(heads, append=len(matches)) + seed_words - 1], 1), len(common) > 0
+
+
+def chain_scores(anchors: Sequence[Anchor], overlap: int = 0) -> list[tuple[float, int]]:
     """For each anchor, in text order, the score of the best chain that ends with it and the anchor before, or -1.
 
     A gap's cost is linear, so it splits into one term for each of its two anchors. A sweep along the text enters
     each anchor that has ended into a Fenwick tree, at its end in the source and with its term added. The best
-    predecessor is then one prefix maximum.
+    predecessor is then one prefix maximum. The last ``overlap`` words of an anchor may also belong to the next.
     """
-    source_ends = sorted({source_at + length for _, source_at, length in anchors})
-    endings = sorted(((at + length, index) for index, (at, _, length) in enumerate(anchors)), reverse=True)
+    source_ends = sorted({source_at + length - overlap for _, source_at, length in anchors})
+    endings = sorted(((at + length - overlap, index) for index, (at, _, length) in enumerate(anchors)), reverse=True)
     none = (-math.inf, -1)
     tree, scores = [none] * (len(source_ends) + 1), []
     for at, source_at, length in anchors:
         while endings[-1][0] <= at:
             end, index = endings.pop()
-            source_end = anchors[index][1] + anchors[index][2]
+            source_end = anchors[index][1] + anchors[index][2] - overlap
             entry = scores[index][0] + GAP_COST * (end + source_end), index
             node = bisect_left(source_ends, source_end) + 1
             while node < len(tree) and entry > tree[node]:
@@ -69,9 +100,9 @@ def chain_scores(anchors: Sequence[Anchor]) -> list[tuple[float, int]]:
     return scores
 
 
-def chains_of(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
+def chains_of(anchors: Sequence[Anchor], overlap: int) -> Iterator[list[Anchor]]:
     """Split anchors into chains, the best first. Each anchor is in exactly one."""
-    scores, unused = chain_scores(anchors), set(range(len(anchors)))
+    scores, unused = chain_scores(anchors, overlap), set(range(len(anchors)))
     for index in sorted(unused, key=scores.__getitem__, reverse=True):
         chain = []
         while index in unused:
@@ -83,28 +114,23 @@ def chains_of(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
 
 
 def align_chain(
-    words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor], tolerance: float, reach: int
+    words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor], tolerance: float, own_words: int
 ) -> Iterator[Passage]:
-    """The passages along a chain, each with at most ``tolerance`` edits per word.
+    """The longest passages along a chain that have at most ``tolerance`` edits per word.
 
-    A gap between anchors that does not align ends a passage, so that text of its own between two copied parts stays.
-    Each passage then grows at both ends, by up to ``reach`` words, as far as the texts stay that similar.
+    A gap between anchors costs its edit distance, and may use up all that the rest of its passage has saved. A gap
+    of ``own_words`` words in either text ends a passage.
     """
-    gaps = [
-        _gap_edits(words[at + length : next_at], source[source_at + length : next_source_at], tolerance)
-        for (at, source_at, length), (next_at, next_source_at, _) in pairwise(chain)
-    ]
+    gaps = []
+    for (at, source_at, length), (next_at, next_source_at, _) in pairwise(chain):
+        length = min(length, next_at - at, next_source_at - source_at)
+        one, other = words[at + length : next_at], source[source_at + length : next_source_at]
+        gaps.append(edit_distance(one, other) if max(len(one), len(other)) < own_words else math.inf)
     breaks = [0, *(index for index, edits in enumerate(gaps, 1) if edits == math.inf), len(chain)]
     for start, stop in pairwise(breaks):
-        part, spent = chain[start:stop], [0, *accumulate(gaps[start : stop - 1])]
-        for head, tail in similar_stretches([(at, at + length) for at, _, length in part], spent, tolerance):
-            (first, source_first, _), (at, source_at, length) = part[head], part[tail]
-            end, source_end = at + length, source_at + length
-            before = words[max(0, first - reach) : first], source[max(0, source_first - reach) : source_first]
-            after = words[end : end + reach], source[source_end : source_end + reach]
-            n_before, edits_before = _extension(before[0][::-1], before[1][::-1], tolerance)
-            n_after, edits_after = _extension(*after, tolerance)
-            yield Passage(first - n_before, end + n_after, edits_before + spent[tail] - spent[head] + edits_after)
+        runs, spent = [(at, at + length) for at, _, length in chain[start:stop]], [0, *accumulate(gaps[start : stop - 1])]
+        for head, tail in similar_stretches(runs, spent, tolerance):
+            yield Passage(runs[head][0], runs[tail][1], spent[tail] - spent[head])
 
 
 def similar_stretches(
@@ -123,52 +149,22 @@ def similar_stretches(
             reached = tail
 
 
-def exact_runs(words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor]) -> Iterator[Passage]:
-    """The longest stretches of equal words around the anchors of a chain."""
-    end, diagonal = -1, 0
-    for at, source_at, _ in chain:
-        if at < end and source_at - at == diagonal:
-            continue
-        first, end, diagonal = at, at, source_at - at
-        while first > max(0, -diagonal) and words[first - 1] == source[first - 1 + diagonal]:
-            first -= 1
-        limit = min(len(words), len(source) - diagonal)
-        while end < limit and words[end] == source[end + diagonal]:
-            end += 1
-        yield Passage(first, end, 0)
-
-
-def _gap_edits(one: Sequence[int], other: Sequence[int], tolerance: float) -> float:
-    """The edit distance of two gaps, or infinity if they drift apart."""
-    if one == other:
-        return 0
-    for edits, front in enumerate(_wavefronts(one, other, tolerance, GAP_PATIENCE)):
-        if front.get(len(other) - len(one)) == len(one):
-            return edits
-    return math.inf
-
-
-def _extension(one: Sequence[int], other: Sequence[int], tolerance: float) -> tuple[int, int]:
-    """The length and edits of the prefix of ``one`` that aligns best with a prefix of ``other``."""
-    fronts = _wavefronts(one, other, tolerance, END_PATIENCE)
-    reached = ((max(front.values()), edits) for edits, front in enumerate(fronts))
-    return max(reached, key=lambda option: tolerance * option[0] - option[1])
-
-
-def _wavefronts(one: Sequence[int], other: Sequence[int], tolerance: float, patience: int) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2 and more edits: how far into ``one`` an alignment from the start gets on each diagonal."""
-    front, best, edits = {0: -1}, 0.0, 0
-    while True:
-        previous, front = front, {}
-        for diagonal in range(-min(edits, len(one)), min(edits, len(other)) + 1):
-            limit = min(len(one), len(other) - diagonal)
-            stepped = max(previous.get(diagonal, -1), previous.get(diagonal + 1, -1)) + 1
-            at = min(limit, max(stepped, previous.get(diagonal - 1, 0)))
-            while at < limit and one[at] == other[at + diagonal]:
-                at += 1
-            front[diagonal] = at
-        yield front
-        score = tolerance * max(front.values()) - edits
-        if score <= best - patience:
-            return
-        best, edits = max(best, score), edits + 1
+def edit_distance(one: Sequence[int], other: Sequence[int]) -> int:
+    """The fewest insertions, deletions and replacements between two sequences, a column of the table at a time."""
+    places = defaultdict(int)
+    for at, word in enumerate(one):
+        places[word] |= 1 << at
+    every = (1 << len(one)) - 1
+    rises, falls = every, 0
+    for word in other:
+        equal = places[word] | falls
+        level = (equal & rises) + rises ^ rises | equal
+        gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (losses | ~(level | gains)) & every, gains & level & every
+    return len(other) + rises.bit_count() - falls.bit_count()
+
+
+def _exact_passages(words: np.ndarray, source: np.ndarray, width: int) -> Iterator[Passage]:
+    """The runs of windows that the source has word for word."""
+    edges = np.flatnonzero(np.diff(np.pad(np.isin(grams(words, width), grams(source, width)), 1))).tolist()
+    return (Passage(first, stop + width - 1, 0) for first, stop in zip(edges[::2], edges[1::2]))

@@ -1,101 +1,27 @@
 """Removing passages that an earlier document already has, word for word or nearly.
 
-1. Each text gives all its word k-mers as *seeds*. They are so short that the edits of a passage cannot spoil them all.
-2. Each occurrence of a seed is joined to the first one in the corpus, so a passage in a million documents makes a
-   million matches and not their square.
-3. The matches of a document with one source are chained, and the source sends the words around each chain.
-4. The chains are aligned into passages.
-5. That join can hide a copy, if every seed of it occurs first in a document that has only a scrap of it. Windows
-   without a new seed are therefore joined whole, unless they are known copies. So ``min_words`` consecutive words
-   are cut from every document but the first that has them.
-6. An edited copy can be hidden in the same way. Stretches that are left although enough of their seeds occur earlier
-   meet the other holders of those seeds, the earliest first and more in each pass, until they are cut or none is left.
+1. All word k-mers of all texts are *seeds*. Each is joined to its first occurrence in the corpus, so a passage in a
+   million documents makes a million matches and not their square. Only the stretches of text that are dense in
+   repeated seeds are looked at again (``seeds``).
+2. A stretch meets each stretch to which those matches lead. Their shared seeds are chained, and the chains are aligned
+   into passages (``meetings``, ``chaining``).
+3. That can miss a copy whose seeds all occur first in documents that have only scraps of it. What is still uncut
+   therefore looks for sources by longer keys (``hidden_passages``).
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from termloom.llm.arrays import GOLDEN, bounds_of, flattened, lists_of, order_of, pieces_up_to, ranges
-from termloom.llm.chaining import Anchor, Passage, align_chain, anchors_of, chains_of, exact_runs
-from termloom.llm.corpus import KEY, keyed_blocks, keyed_texts, let, store, unpack_with_text
-from termloom.llm.spans import cut_spans
-from termloom.llm.stretches import possible_stretches, probes_of, shared_seeds
-from termloom.llm.texts import CASELESS, Texts, Words, blocks_of
-from termloom.operators.skew import lookup_join, number_rows
-from termloom.session import task_count
-
-# A seed carries four bits of each of the four words on either side of it.
-_FLANK_WORDS = 4
-# Text counts as periodic where a seed comes again within so many words.
-_ECHO_WORDS = 16
-_MATCHES_AT_ONCE, _EXCERPT_WORDS_AT_ONCE = 1 << 17, 1 << 20
-# Each pass over the stretches that are left tries so many times as many holders of a seed as the pass before.
-_WIDENING = 16
-
-_KEY = [("id", pa.int64()), ("check", pa.int32())]
-_INTS = pa.list_(pa.int32())
-_SEEDS = pa.schema([("seed", pa.int64()), *_KEY, ("at", pa.int32()), ("flanks", pa.int32()), ("is_echo", pa.bool_())])
-_REQUEST = pa.struct([*_KEY, ("first", pa.int32()), ("end", pa.int32()), ("chains", _INTS)])
-_REQUESTS = pa.schema([*_KEY, ("requests", pa.list_(_REQUEST))])
-_EXCERPTS = pa.schema([*_KEY, ("source_id", pa.int64()), ("chains", _INTS), ("words", _INTS)])
-_RANGES = [(name, pa.int32()) for name in ("start", "end", "first_word", "end_word")]
-_FINDINGS = pa.schema([*_KEY, *_RANGES, ("source_id", pa.int64()), ("seed", pa.int64())])
-_REPEAT = pa.struct([("at", pa.int32()), ("seed", pa.int64()), ("n", pa.int64()), ("is_echo", pa.bool_())])
-_PAIRED = ["at", "seed", "is_echo"]
-_STRETCHES = pa.schema([*_KEY, ("at", pa.int32()), ("seeds", pa.list_(_REPEAT)), ("probes", pa.list_(pa.int64()))])
-
-
-@dataclass(frozen=True)
-class Matching:
-    """A passage has at least ``min_words`` words, and at most ``1 - min_similarity`` word edits for each.
-
-    It begins and ends with ``seed_words`` unchanged words, so a shorter copy is not padded with the text around it.
-    Words are separated by ASCII white space and ignore the case of A to Z.
-    """
-
-    min_words: int = 50
-    min_similarity: float = 0.8
-    seed_words: int = 4
-
-    def __post_init__(self) -> None:
-        if self.seed_words < 2 or self.min_words < self.seed_words + 2 * _FLANK_WORDS or self.min_similarity > 1:
-            raise ValueError(f"A passage must hold a seed with its flanks and have a similarity up to 1: {self}")
-        if self.min_seeds < 1:
-            raise ValueError(f"Seeds must be short enough to fit between the edits of a passage: {self}")
 
-    @property
-    def min_seeds(self) -> int:
-        """How many seeds a passage shares with its source at least, since an edit spoils ``seed_words`` at most."""
-        return round(self.min_words * (1 - self.seed_words * self.tolerance)) - self.seed_words + 1
-
-    @property
-    def min_source_words(self) -> int:
-        """How short the source of a passage can be."""
-        return self.min_words - int(self.tolerance * self.min_words)
-
-    @property
-    def reach(self) -> int:
-        """How many words a passage may extend past its outermost seeds."""
-        return 2 * self.min_words
-
-    @property
-    def tolerance(self) -> float:
-        """The edits allowed per word, rounded up so that a passage exactly at the limit counts."""
-        return 1 - self.min_similarity + 1e-9
-
-    def stretches(self, ats: np.ndarray) -> list[slice]:
-        """The ranges of some seeds, given by their words in order, that a passage could be made of."""
-        return possible_stretches(ats, self.seed_words, self.min_words, self.tolerance)
+from termloom.llm.arrays import flattened, lists_of, struct_of
+from termloom.llm.corpus import KEY, keyed_texts, map_texts, text_bytes, unpack_with_text
+from termloom.llm.hidden_passages import with_hidden_passages
+from termloom.llm.matching import Matching
+from termloom.llm.meetings import align_meetings, follow_links
+from termloom.llm.seeds import repeated_stretches
+from termloom.llm.spans import with_remainder, with_spans
+from termloom.llm.texts import CASELESS, Texts
 
 
 def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -108,347 +34,37 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     id are ordered by a hash, and a hash of the text stands in for a null id. Other columns are ignored, and an empty
     table gives no rows.
     """
-    rows = cut_spans(docs.select("doc_id", "text"), _repeated_spans(keyed_texts(docs), matching))
+    rows = _cut(docs.select("doc_id", "text"), matching)
     text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
     return rows.select("row.doc_id", "spans", text.alias("text"))
 
 
 def drop_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows with their own columns and the texts of ``find_repeated_passages``. Those cut down to no word go."""
-    rows = cut_spans(docs, _repeated_spans(keyed_texts(docs), matching))
+    rows = _cut(docs, matching)
     whole = F.exists("spans", lambda span: span.end - span.start == F.octet_length("row.text"))
     return unpack_with_text(rows.where(~whole), F.col("kept"))
 
 
-def _repeated_spans(texts: DataFrame, matching: Matching) -> DataFrame:
-    seeds = texts.mapInArrow(partial(_seed, matching), from_arrow_schema(_SEEDS))
-    match = F.struct("first.id", "first.check", "at", F.col("first.at").alias("source_at"), _flanks_agree())
-    repeats = _with_first_occurrence(seeds, [*KEY, "at", "flanks"])
-    repeats = store(repeats.select(*KEY, *_REPEAT.names, F.when(F.col("is_later"), match).alias("match")))
-    matches = store(
-        repeats.where("match IS NOT NULL AND NOT is_echo")
-        .groupBy(KEY)
-        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
-    )
-    excerpts = _excerpts(texts, matches.mapInArrow(partial(_chain, matching), from_arrow_schema(_REQUESTS)))
-    evidence = matches.select(*KEY, F.col("matches.at").alias("seen")).join(excerpts, KEY, "left")
-    findings = _aligned(texts, evidence, matching)
-
-    ranges = [*KEY, *dict(_RANGES)]
-    hidden = _with_first_occurrence(findings.where("seed IS NOT NULL"), KEY).where("is_later")
-    found = store(findings.where("seed IS NULL").drop("seed").union(hidden.select(*ranges, "first.id")))
-    return _with_hidden_edited(texts, repeats, found, matching).drop("first_word", "end_word")
-
-
-def _excerpts(texts: DataFrame, requests: DataFrame) -> DataFrame:
-    return store(
-        lookup_join(requests, texts, KEY)
-        .mapInArrow(_fetch, from_arrow_schema(_EXCERPTS))
-        .groupBy(KEY)
-        .agg(F.collect_set(F.struct("source_id", "chains", "words")).alias("excerpts"))
-    )
-
-
-def _aligned(texts: DataFrame, evidence: DataFrame, matching: Matching) -> DataFrame:
-    return store(lookup_join(texts, evidence, KEY).mapInArrow(partial(_align, matching), from_arrow_schema(_FINDINGS)))
-
-
-def _with_first_occurrence(seeds: DataFrame, place: list[str]) -> DataFrame:
-    """The ``n`` occurrences of each repeated seed, with the ``place`` of its ``first`` and whether one ``is_later``."""
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct(place)).alias("first"), F.count("*").alias("n"))
-    return lookup_join(seeds, firsts.where("n > 1"), ["seed"]).withColumn("is_later", F.struct(place) != F.col("first"))
-
-
-def _with_hidden_edited(texts: DataFrame, repeats: DataFrame, found: DataFrame, matching: Matching) -> DataFrame:
-    """Add to the passages ``found`` those whose source is not the first document that has their seeds."""
-    in_order = F.sort_array(F.collect_set(F.struct(_REPEAT.names))).alias("seeds")
-    stretch, is_earlier, n_tasks = [*KEY, "at"], F.col("source") < F.struct(KEY), task_count(repeats)
-
-    def still_open(rows: DataFrame) -> DataFrame:
-        cuts = found.groupBy(KEY).agg(F.collect_set(F.struct("first_word", "end_word")).alias("cuts"))
-        rows = lookup_join(rows, cuts, KEY, "left").repartition(n_tasks)
-        return store(rows.mapInArrow(partial(_open_stretches, matching), from_arrow_schema(_STRETCHES)))
-
-    def holding(rows: DataFrame, n_words: int) -> DataFrame:
-        reach = F.array_max("seeds.at") + matching.seed_words - F.array_min("seeds.at")
-        return rows.groupBy(KEY).agg(in_order).where((F.size("seeds") >= matching.min_seeds) & (reach >= n_words))
-
-    def as_arrays(side: str) -> list[Column]:
-        return [F.col(f"seeds.{name}").alias(f"{side}_{name}") for name in _PAIRED]
-
-    def meeting(chosen: Column) -> DataFrame:
-        probes = stretches.select(*stretch, F.explode("probes").alias("seed"))
-        return lookup_join(probes, ranked.where(chosen), ["seed"]).where(is_earlier)
-
-    seen = repeats.where(F.struct("match.id", "match.check") != F.struct(KEY))
-    stretches = still_open(holding(seen, matching.min_words))
-    if stretches.isEmpty():
-        return found
-    wanted, probed = (stretches.select(F.explode(name).alias("seed")).distinct() for name in ("seeds.seed", "probes"))
-    holders = holding(lookup_join(repeats, wanted, ["seed"]), matching.min_source_words)
-    holders = store(holders.select(F.struct(KEY).alias("source"), *as_arrays("held")))
-    held = holders.select("source", F.explode(F.array_distinct("held_seed")).alias("seed"))
-    ranked = store(number_rows(store(lookup_join(held, probed, ["seed"])), ["seed"], ["source"], "rank"))
-
-    is_long_enough = _shared_span() + matching.seed_words >= matching.min_words
-    n_tried = 1
-    while not stretches.isEmpty():
-        n_tried *= _WIDENING
-        pairs = meeting(F.col("rank") <= n_tried).select(*stretch, "source").distinct()
-        pairs = lookup_join(pairs.repartition(n_tasks), stretches.select(*stretch, *as_arrays("own")), stretch)
-        pairs = lookup_join(pairs, holders, ["source"]).where(is_long_enough)
-        requests = store(pairs.mapInArrow(partial(_chain_pairs, matching), from_arrow_schema(_REQUESTS)))
-        if not requests.isEmpty():
-            found = found.union(_aligned(texts, _excerpts(texts, requests), matching).drop("seed"))
-        unfinished = meeting(F.col("rank") == n_tried + 1).select(stretch).distinct()
-        stretches = still_open(lookup_join(stretches, unfinished, stretch))
-    return found
-
-
-def _shared_span() -> Column:
-    """How many words lie from the first to the last seed of a stretch that its possible source holds too."""
-
-    def span(shared: Column) -> Column:
-        def first_at(seeds: Column, ats: Column) -> Column:
-            return F.get(ats, F.array_position(seeds, F.get(F.array_intersect(seeds, shared), 0)).cast("int") - 1)
-
-        return first_at(F.reverse("own_seed"), F.reverse("own_at")) - first_at(F.col("own_seed"), F.col("own_at"))
-
-    return let(F.array_intersect("held_seed", "own_seed"), span)
-
-
-def _flanks_agree() -> Column:
-    """Whether at least half of the words around two occurrences of a seed look the same, as by chance they do not."""
-    differences = F.col("flanks").bitwiseXOR(F.col("first.flanks"))
-    equal = [F.shiftright(differences, 4 * word).bitwiseAND(15) == 0 for word in range(2 * _FLANK_WORDS)]
-    return (sum(flag.cast("int") for flag in equal) >= _FLANK_WORDS).alias("flanks_agree")
-
-
-class _Seeds:
-    """The seeds of a block of texts, as indexes of their first words.
-
-    In periodic text such as "no no no no" every seed would start a chain. Only those at the ends of such a run do,
-    and the others are its echoes. A seed that is in no such run is lone.
-    """
-
-    def __init__(self, words: Words, matching: Matching):
-        self.firsts, self.hashes = words.shingles(matching.seed_words)
-        self.owners = words.owners()[self.firsts]
-        marks = self.hashes + self.owners.astype(np.uint64) * GOLDEN
-        follows, precedes = np.zeros((2, len(marks)), bool)
-        for period in range(1, _ECHO_WORDS + 1):
-            equal = marks[period:] == marks[:-period]
-            follows[period:] |= equal
-            precedes[:-period] |= equal
-        self.is_echo, self.is_lone = follows & precedes, ~(follows | precedes)
-
-
-def _seed(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, checks, texts in keyed_blocks(batches):
-        words = texts.words(CASELESS)
-        seeds = _Seeds(words, matching)
-        text_first, text_last = words.bounds[seeds.owners], words.bounds[seeds.owners + 1] - 1
-        flanks = np.zeros(len(seeds.firsts), np.uint64)
-        for shift in (*range(-_FLANK_WORDS, 0), *range(matching.seed_words, matching.seed_words + _FLANK_WORDS)):
-            flanks = flanks << 4 | words.hashes[np.clip(seeds.firsts + shift, text_first, text_last)] & 15
-        place = ids[seeds.owners], checks[seeds.owners], (seeds.firsts - text_first).astype(np.int32)
-        columns = [seeds.hashes.view(np.int64), *place, flanks.astype(np.int32), seeds.is_echo]
-        yield pa.record_batch(columns, schema=_SEEDS)
-
-
-def _chain(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain each document's matches. A batch asks each source once, however many of its documents copy from it."""
-    for batch in batches:
-        matches, bounds = flattened(batch["matches"])
-        keys = list(zip(batch["id"].to_pylist(), batch["check"].to_pylist()))
-        owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
-        fields = [owners, *(field.to_numpy(zero_copy_only=False) for field in matches.flatten())]
-        for rows in pieces_up_to(np.diff(bounds), _MATCHES_AT_ONCE):
-            requests = defaultdict(list)
-            records = zip(*[field[bounds[rows.start] : bounds[rows.stop]].tolist() for field in fields])
-            for (owner, *source), shared in groupby(records, itemgetter(0, 1, 2)):
-                if tuple(source) != keys[owner]:
-                    for request in _requests(matching, _likely_chains(matching, [match[3:] for match in shared])):
-                        requests[tuple(source)].append((*keys[owner], *request))
-            if requests:
-                yield pa.record_batch([*map(list, zip(*requests)), list(requests.values())], schema=_REQUESTS)
-
-
-def _likely_chains(matching: Matching, shared: list[tuple[int, int, bool]]) -> list[list[Anchor]]:
-    """The chains of the seeds that a source has first. A single seed among different words is a set phrase."""
-    promising = {at for at, _, flanks_agree in shared if flanks_agree}
-    if len(shared) == 1 and not promising:
-        return []
-    chains = chains_of(anchors_of((seed[:2] for seed in shared), matching.seed_words))
-    return [c for c in chains if len(c) > 1 or c[0][2] > matching.seed_words or c[0][0] in promising]
-
-
-def _by_row(lists: pa.ListArray) -> Iterator[np.ndarray]:
-    """Each list in a column, as an array."""
-    values, bounds = flattened(lists)
-    values = values.to_numpy(zero_copy_only=False)
-    return (values[first:end] for first, end in pairwise(bounds.tolist()))
-
-
-def _fields_by_row(lists: pa.ListArray) -> Iterator[list[np.ndarray]]:
-    """Each list of structs in a column, as one array for each field."""
-    structs, bounds = flattened(lists)
-    fields = [field.to_numpy(zero_copy_only=False) for field in structs.flatten()]
-    return ([field[first:end] for field in fields] for first, end in pairwise(bounds.tolist()))
-
-
-def _open_stretches(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches that could be a passage and are not all cut yet, with the seeds to look for a source by."""
-    for batch in batches:
-        (flat, bounds), found = flattened(batch["seeds"]), []
-        rows = zip(_fields_by_row(batch["seeds"]), _fields_by_row(batch["cuts"]))
-        for row, ((ats, seeds, counts, _), cuts) in enumerate(rows):
-            is_left = np.ones(ats[-1] + matching.seed_words, bool)
-            for first, end in zip(*cuts):
-                is_left[first:end] = False
-            n_left = bounds_of(is_left)
-            is_open = n_left[ats + matching.seed_words] > n_left[ats]
-            for part in matching.stretches(ats) if is_open.any() else ():
-                probes = probes_of(ats[part], counts[part], is_open[part], matching.stretches)
-                if probes.any():
-                    found.append((row, bounds[row] + part.start, len(probes), np.unique(seeds[part][probes])))
-        if found:
-            *numbers, probes = zip(*found)
-            owners, firsts, lengths = map(np.array, numbers)
-            stretches = flat.field("at").take(firsts), lists_of(flat.take(ranges(firsts, lengths)), bounds_of(lengths))
-            yield pa.record_batch([*batch.select(KEY).take(owners).columns, *stretches, probes], schema=_STRETCHES)
-
-
-def _chain_pairs(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain all the seeds that a stretch shares with a source, if they are enough for a passage."""
-    for batch in batches:
-        requests = defaultdict(list)
-        keys = zip(*[column.to_pylist() for column in (batch["id"], batch["check"], *batch["source"].flatten())])
-        owns, helds = (zip(*[_by_row(batch[f"{side}_{name}"]) for name in _PAIRED]) for side in ("own", "held"))
-        for key, own, held in zip(keys, owns, helds):
-            if not matching.stretches(own[0][np.isin(own[1], held[1])]):
-                continue
-            sides = [list(zip(ats[~echo].tolist(), seeds[~echo].tolist())) for ats, seeds, echo in (own, held)]
-            by_diagonal = sorted(shared_seeds(*sides), key=lambda seed: seed[1] - seed[0])
-            chains = list(chains_of(sorted(anchors_of(by_diagonal, matching.seed_words))))
-            for request in _requests(matching, chains):
-                requests[key[2:]].append((*key[:2], *request))
-        if requests:
-            yield pa.record_batch([*map(list, zip(*requests)), list(requests.values())], schema=_REQUESTS)
-
-
-def _requests(matching: Matching, chains: list[list[Anchor]]) -> Iterator[tuple[int, int, list[int]]]:
-    """(first word, end, chains) for each stretch of a source that a document's chains need.
-
-    The chains are flat: (chain number, word in the text, word in the stretch, length) for each anchor.
-    """
-    first, end, flat = 0, 0, []
-    for number, chain in enumerate(sorted(chains, key=lambda chain: chain[0][1])):
-        needed_from = max(0, chain[0][1] - matching.reach)
-        if flat and needed_from > end:
-            yield first, end, flat
-            flat = []
-        first = first if flat else needed_from
-        end = max(end, chain[-1][1] + chain[-1][2] + matching.reach)
-        flat += [value for at, source_at, length in chain for value in (number, at, source_at - first, length)]
-    if flat:
-        yield first, end, flat
-
-
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer each request to a source with 32-bit hashes of the words that it asks for."""
-    for batch in batches:
-        for rows, texts in blocks_of(batch["text"]):
-            words = texts.words(CASELESS)
-            requests, bounds = flattened(batch["requests"][rows])
-            ids, checks, firsts, ends, chains = requests.flatten()
-            sources = np.repeat(np.arange(len(texts)), np.diff(bounds))
-            starts = words.bounds[sources] + firsts.to_numpy()
-            lengths = np.minimum(ends.to_numpy(), words.counts[sources]) - firsts.to_numpy()
-            for part in pieces_up_to(lengths, _EXCERPT_WORDS_AT_ONCE):
-                hashes = words.hashes[ranges(starts[part], lengths[part])].astype(np.int32)
-                source_ids, excerpts = batch["id"][rows].take(sources[part]), lists_of(hashes, bounds_of(lengths[part]))
-                yield pa.record_batch([ids[part], checks[part], source_ids, chains[part], excerpts], schema=_EXCERPTS)
-
-
-def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The aligned passages with their source and, given the seeds ``seen`` before, the hashes of doubtful windows."""
-    for batch in batches:
-        for rows, texts in blocks_of(batch["text"]):
-            block, words = batch[rows], texts.words(CASELESS)
-            is_copy = np.zeros(len(words.hashes), bool)
-            found = list(_block_passages(matching, words, block["excerpts"], is_copy))
-            firsts, ends, source_ids = np.array(found, np.int64).reshape(-1, 3).T.copy()
-            yield _findings(block, texts, words, firsts, ends, source_ids, pa.nulls(len(found)))
-
-            if "seen" in block.schema.names:
-                doubtful = _doubtful_windows(matching, words, block["seen"], is_copy)
-                firsts, ends, hashes = _hashed_windows(words, doubtful, matching.min_words)
-                yield _findings(block, texts, words, firsts, ends, pa.nulls(len(firsts)), hashes.view(np.int64))
-
-
-def _block_passages(
-    matching: Matching, words: Words, excerpts: pa.ListArray, is_copy: np.ndarray
-) -> Iterator[tuple[int, int, int]]:
-    """(first word, end, source id) of each passage in a block. ``is_copy`` marks where exact windows start."""
-    flat, bounds = flattened(excerpts)
-    source_ids, chains, sources = flat.flatten()
-    for owner in np.flatnonzero(np.diff(bounds)):
-        own = slice(words.bounds[owner], words.bounds[owner + 1])
-        text = words.hashes[own].astype(np.int32).tolist()
-        for index in range(bounds[owner], bounds[owner + 1]):
-            anchors = chains[index].values.to_numpy().reshape(-1, 4).tolist()
-            for first, end, edits in _passages(matching, text, sources[index].values.to_numpy().tolist(), anchors):
-                is_copy[own][first : end - matching.min_words + 1] |= edits == 0
-                yield own.start + first, own.start + end, source_ids[index].as_py()
-
-
-def _passages(matching: Matching, text: list[int], source: list[int], anchors: list) -> Iterator[Passage]:
-    """The long enough passages along each chain, and exact runs that leave it where it changes its diagonal."""
-    for _, numbered in groupby(anchors, itemgetter(0)):
-        chain: list[Anchor] = [tuple(anchor[1:]) for anchor in numbered]
-        aligned = align_chain(text, source, chain, matching.tolerance, matching.reach)
-        for passage in {*aligned, *exact_runs(text, source, chain)}:
-            if passage.end - passage.first >= matching.min_words:
-                yield passage
-
-
-def _doubtful_windows(matching: Matching, words: Words, seen: pa.ListArray, is_copy: np.ndarray) -> np.ndarray:
-    """The first word of each window that is no known exact copy, although every seed in it occurs earlier.
-
-    One that a passage covers in part, or with edits, is among them, since a later document may copy it.
-    """
-    seeds = _Seeds(words, matching)
-    seen_at, bounds = flattened(seen)
-    is_new = np.zeros(len(words.hashes), bool)
-    is_new[seeds.firsts[seeds.is_lone]] = True
-    is_new[seen_at.to_numpy() + np.repeat(words.bounds[:-1], np.diff(bounds))] = False
-
-    firsts = ranges(words.bounds[:-1], np.maximum(words.counts - matching.min_words + 1, 0))
-    n_new = bounds_of(is_new)
-    return firsts[(n_new[firsts + matching.min_words - matching.seed_words + 1] == n_new[firsts]) & ~is_copy[firsts]]
+def _cut(docs: DataFrame, matching: Matching) -> DataFrame:
+    stretches = repeated_stretches(keyed_texts(docs), matching)
+    found = with_hidden_passages(stretches, align_meetings(stretches, follow_links(stretches), matching), matching)
+    offset = F.col("start") - F.col("text_start")
+    in_words = found.select(*KEY, (offset + F.col("first")).alias("start"), (offset + F.col("end")).alias("end"), "source_id")
+    text = F.when(F.size("spans") > 0, text_bytes("row.text")).otherwise(F.lit(b""))
+    in_bytes = map_texts(_spans_in_bytes, "array<struct<start: int, end: int, source_id: long>>", text, F.col("spans"))
+    return with_remainder(with_spans(docs, in_words).withColumn("spans", in_bytes))
 
 
-def _hashed_windows(words: Words, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first word, end, hash) of some windows. Equal ones that overlap, as in periodic text, become one range."""
-    hashes = np.zeros(len(firsts), np.uint64)
-    for shift in range(width):
-        hashes = hashes * GOLDEN + words.hashes[firsts + shift]
-    order = order_of(hashes)
-    firsts, hashes = firsts[order], hashes[order]
-    is_break = np.ones(len(firsts) + 1, bool)
-    is_break[1:-1] = (hashes[1:] != hashes[:-1]) | (np.diff(firsts) >= width)
-    return firsts[is_break[:-1]], firsts[is_break[1:]] + width, hashes[is_break[1:]]
+def _spans_in_bytes(texts: Texts, spans: pa.ListArray) -> pa.Array:
+    """Ranges of words as ranges of bytes, up to the next word or, at either end of a text, to its edge."""
+    words, (flat, bounds) = texts.words(CASELESS), flattened(spans)
+    owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
 
+    def offsets(word_nos: np.ndarray) -> np.ndarray:
+        within = words.starts.take(words.bounds[owners] + word_nos, mode="clip")
+        edges = np.select([word_nos == 0, word_nos == words.counts[owners]], texts.bounds[[owners, owners + 1]], within)
+        return (edges - texts.bounds[owners]).astype(np.int32)
 
-def _findings(
-    block: pa.RecordBatch, texts: Texts, words: Words, firsts: np.ndarray, ends: np.ndarray, *details: object
-) -> pa.RecordBatch:
-    """Ranges of words with their ranges of bytes, up to the next word or, at either end of a text, to its edge."""
-    owners = np.searchsorted(words.bounds, firsts, "right") - 1
-    base = texts.bounds[owners]
-    starts = np.where(firsts == words.bounds[owners], base, words.starts[firsts])
-    stops = np.where(ends == words.bounds[owners + 1], texts.bounds[owners + 1], words.starts.take(ends, mode="clip"))
-    offsets = [(at - base).astype(np.int32) for at in (starts, stops)]
-    offsets += [(at - words.bounds[owners]).astype(np.int32) for at in (firsts, ends)]
-    return pa.record_batch([*block.select(KEY).take(owners).columns, *offsets, *details], schema=_FINDINGS)
+    firsts, ends, source_ids = flat.flatten()
+    return lists_of(struct_of(start=offsets(firsts.to_numpy()), end=offsets(ends.to_numpy()), source_id=source_ids), bounds)

@@ -8,10 +8,14 @@ from termloom.operators.skew import lookup_join
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Remove spans (id, check, start, end) from documents, and return (row, spans, kept) for each.
+    """Remove spans (id, check, start, end) of bytes from documents, and return (row, spans, kept) for each."""
+    return with_remainder(with_spans(docs, spans))
 
-    Offsets count UTF-8 bytes from 0, and ends are exclusive. Spans that touch or overlap become one, which has the
-    least value of each further column. ``kept`` is the bytes that remain.
+
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each document as (row, spans), given spans (id, check, start, end) that count from 0 and exclude their ends.
+
+    Spans that touch or overlap become one, which has the least value of each further column.
     """
     details = [name for name in spans.columns if name not in (*KEY, "start", "end")]
     in_order = Window.partitionBy(KEY).orderBy("start", "end")
@@ -25,7 +29,11 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", *details))).alias("spans"))
     )
-    rows = lookup_join(packed(docs), merged, KEY, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
+    return lookup_join(packed(docs), merged, KEY, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def with_remainder(rows: DataFrame) -> DataFrame:
+    """Add to (row, spans) the UTF-8 bytes of the text that lie in no span, as ``kept``."""
 
     def remainder(data: Column) -> Column:
         starts = F.array_prepend(F.col("spans.end"), 0)

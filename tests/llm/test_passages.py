@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from termloom.llm import hidden_passages, meetings, passages, seeds
 from termloom.llm.chaining import GAP_COST, Passage, align_chain, chain_scores
 from termloom.llm.jobs import repeated_passages
 from termloom.llm.passages import drop_repeated_passages, find_repeated_passages
@@ -91,6 +93,65 @@ def test_short_edited_passages_go_whenever_their_edit_distance_allows(spark):
     assert not any(row.spans for row in found[:400])
 
 
+def edits_to_nearest_part(words: list[str], texts: list[list[str]]) -> int:
+    """The fewest edits that turn the words into any part of any of the texts, from the whole alignment table."""
+    corpus = np.array([hash(word) for text in texts for word in (*text, *[None] * (len(words) // 2))])
+    columns, row = np.arange(len(corpus) + 1), np.zeros(len(corpus) + 1, int)
+    for n, word in enumerate(words, 1):
+        row = np.append(n, np.minimum(row[1:] + 1, row[:-1] + (corpus != hash(word))))
+        row = np.minimum.accumulate(row - columns) + columns
+    return row.min()
+
+
+def test_copies_with_a_block_deleted_inserted_or_replaced_go_wherever_aligning_all_pairs_finds_them(spark, monkeypatch):
+    monkeypatch.setattr(seeds, "BLOCK_BYTES", 20_000)
+    rng, texts, copies = random.Random(18), [], {"deleted": [], "inserted": [], "replaced": []}
+    for kind in [*copies] * 50:
+        source, size = random_words(rng, rng.randint(60, 200), vocabulary=300), rng.randint(8, 36)
+        at, block = rng.randint(4, len(source) - size - 4), random_words(rng, size, vocabulary=300)
+        texts += [source, source[:at] + block * (kind != "deleted") + source[at + size * (kind != "inserted") :]]
+        copies[kind].append(len(texts) - 1)
+    found = sorted(find_repeated_passages(documents(spark, [" ".join(words) for words in texts])).collect())
+    for numbers in copies.values():
+        similar = [n for n in numbers if len(texts[n]) >= max(50, 5 * edits_to_nearest_part(texts[n], texts[:n]))]
+        assert sum(bool(found[n].spans) for n in similar) >= 0.95 * len(similar)
+        # That alignment may pass off a short end as replaced words. Those that are similar from end to end go whole.
+        whole = [n for n in similar if len(texts[n]) >= 5 * edit_distance(texts[n], texts[n - 1])]
+        assert sum(found[n].text == "" for n in whole) == len(whole) > 20
+    for doc_id, spans, _ in found:
+        for span in spans:
+            cut = " ".join(texts[doc_id])[span.start : span.end].split()
+            assert doc_id % 2 and len(cut) >= 50
+            assert doc_id in copies["deleted"] or len(cut) >= 5 * edits_to_nearest_part(cut, [texts[span.source_id]])
+
+
+def stock_texts(rng: random.Random, n_texts: int, n_sentences: int) -> list[list[str]]:
+    pool = [random_words(rng, 10) for _ in range(n_sentences)]
+    return [sum(rng.sample(pool, 10), []) for _ in range(n_texts)]
+
+
+def test_twice_as_many_texts_of_stock_sentences_make_about_twice_as_many_pairs(spark, monkeypatch):
+    n_pairs = []
+
+    def counting(stretches, met, matching):
+        n_pairs[-1] += met.select("start", "source_start").distinct().count()
+        return meetings.align_meetings(stretches, met, matching)
+
+    for module in (passages, hidden_passages):
+        monkeypatch.setattr(module, "align_meetings", counting)
+    for n_texts in (200, 400):
+        n_pairs.append(0)
+        find_repeated_passages(documents(spark, list(map(" ".join, stock_texts(random.Random(19), n_texts, 200)))))
+    assert n_pairs[1] < 2.5 * n_pairs[0] < 2.5 * 200 * 12
+
+
+def test_edited_copies_are_found_where_every_pair_of_their_sentences_came_earlier(spark):
+    texts = stock_texts(random.Random(20), 150, n_sentences=25)
+    texts += [with_every_nth_changed(words[20:80], 12) for words in texts[-10:]]
+    found = sorted(find_repeated_passages(documents(spark, list(map(" ".join, texts)))).collect())
+    assert all(len(row.text.split()) <= 10 for row in found[-10:])
+
+
 def test_no_window_survives_twice_even_where_scraps_of_it_came_first(spark):
     rng = random.Random(13)
     pool = random_words(rng, 700) + ["no"] * 70 + random_words(rng, 100, vocabulary=2) + ["yes", "sir"] * 200
