@@ -1,15 +1,13 @@
 """The wording of a timetable: cell labels, statistic headers and cell marks."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from termloom.functions.clock import clock_text
-from termloom.settings import CLOSED_MARK, HEADING_COLUMNS, HOURS_STATISTIC, LEAVE_MARK, STUDENTS_STATISTIC
+from termloom.settings import CLOSED_MARK, HEADING_COLUMNS, HOURS_STATISTIC, LEAVE_MARK, PLACEHOLDER, STUDENTS_STATISTIC
 
-_PLACEHOLDER = re.compile(rf"\[({'|'.join(HEADING_COLUMNS)})\]")
 _TOTAL_ENDING = rf"\(({HOURS_STATISTIC}|{STUDENTS_STATISTIC}):-?[0-9]{{1,18}}\)\z"
 
 
@@ -18,27 +16,36 @@ def per_target(choices: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(F.col("target") == target, value) for target, value in choices.items()])
 
 
-def _printed(heading: str) -> Column:
-    """A typed booking's value under a heading, as a label prints it."""
+def value_under(heading: str, further: Column | None = None) -> Column:
+    """A typed booking's value under a heading, as text. ``further`` maps the headings beyond the usual ones."""
     if heading in ("Start", "End"):
         return clock_text(F.col(f"{heading.lower()}_min"))
-    column = "students_text" if heading == "Students" else HEADING_COLUMNS[heading]
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    if heading in HEADING_COLUMNS:
+        return F.col("students_text" if heading == "Students" else HEADING_COLUMNS[heading]).cast("string")
+    return further[heading]
 
 
-def label(label_format: str) -> Column:
+def _printed(heading: str, further: Column | None = None) -> Column:
+    if heading in HEADING_COLUMNS:
+        return F.coalesce(value_under(heading), F.lit(""))
+    if further is None:
+        return F.lit(f"[{heading}]")
+    return F.when(F.map_contains_key(further, heading), F.coalesce(further[heading], F.lit(""))).otherwise(f"[{heading}]")
+
+
+def label(label_format: str, further: Column | None = None) -> Column:
     """A typed booking's label in a format like ``[Start]-[End] [Venue]``.
 
-    Placeholders are filled once, so a value that looks like one stays as it is. So do unknown ones.
+    Placeholders are filled once, so a value that looks like one stays as it is. So do those that its list lacks.
     """
     # Splitting on a capturing pattern puts the headings at the odd positions.
-    parts = _PLACEHOLDER.split(label_format)
-    return F.concat(*[_printed(part) if position % 2 else F.lit(part) for position, part in enumerate(parts)])
+    parts = PLACEHOLDER.split(label_format)
+    return F.concat(*[_printed(part, further) if position % 2 else F.lit(part) for position, part in enumerate(parts)])
 
 
-def label_by_target(label_formats: Mapping[str, str]) -> Column:
+def label_by_target(label_formats: Mapping[str, str], further: Column | None = None) -> Column:
     """A typed booking's label in the format of the row's ``target``."""
-    return per_target({target: label(label_format) for target, label_format in label_formats.items()})
+    return per_target({target: label(label_format, further) for target, label_format in label_formats.items()})
 
 
 def printf_pattern(label_format: Column) -> Column:

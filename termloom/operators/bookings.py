@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from termloom.functions.clock import hours_between, is_clock_time, minutes_of_day, session_of
 from termloom.functions.dates import day_name
-from termloom.functions.labels import per_target
+from termloom.functions.labels import per_target, value_under
 from termloom.functions.text import class_size
 from termloom.operators.skew import flag_among, lookup_join
 from termloom.session import materialize
-from termloom.settings import HEADING_COLUMNS, TARGET_HEADINGS
+from termloom.settings import FURTHER, HEADING_COLUMNS
 from termloom.sources.tables import InputError
 
 ROW = ["export_id", "row_no"]
@@ -97,11 +97,17 @@ def minutes() -> Column:
     return F.col("end_min") - F.col("start_min")
 
 
+def further_of(bookings: DataFrame) -> Column | None:
+    """The map of the bookings' further columns, if they were read with any."""
+    return F.col(FURTHER) if FURTHER in bookings.columns else None
+
+
 def with_resource(bookings: DataFrame, targets: Collection[str]) -> DataFrame:
     """Add ``resource``, the value under the heading in ``target``, and drop the rows where it is null."""
-    if unknown := [target for target in targets if target not in TARGET_HEADINGS]:
-        raise InputError(f"The bookings table has no target {', '.join(unknown)}; only a workbook can bring others")
-    resource = per_target({target: F.col(HEADING_COLUMNS[target]) for target in targets})
+    further = further_of(bookings)
+    if further is None and (unread := [target for target in targets if target not in HEADING_COLUMNS]):
+        raise InputError(f"The bookings have no target {', '.join(unread)}; read them with the same settings")
+    resource = per_target({target: value_under(target, further) for target in targets})
     return bookings.withColumn("resource", resource).where(F.col("resource").isNotNull())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.labels import label_by_target
-from termloom.operators.bookings import ROW, by_target, valid_bookings
+from termloom.operators.bookings import ROW, by_target, further_of, valid_bookings
 from termloom.operators.skew import lookup_join
 from termloom.session import materialize
 from termloom.settings import DEFAULTS, Settings
@@ -30,7 +30,7 @@ def labelled_bookings(bookings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     """Fan typed bookings out to the targets, each row with the values that its cell would show."""
     return by_target(bookings, settings.targets).withColumns(
         {
-            "detail": label_by_target(settings.targets),
+            "detail": label_by_target(settings.targets, further_of(bookings)),
             "students": venue_students(F.lit(settings.count_students)),
         }
     )

@@ -80,7 +80,7 @@ def workbook_bookings(sheet_rows: DataFrame, settings: Settings = DEFAULTS, carr
     """
     texts = {name: heading for heading, name in HEADING_COLUMNS.items() if heading not in ("Date", "Start", "End")}
     texts["students"] = settings.size_heading
-    is_listed = (F.col("row_no") > 1) & (F.col("row_no") < F.col("last_row_no"))
+    is_listed = (F.col("row_no") > 1) & ~F.col("is_last")
     return sheet_rows.where(is_listed & (F.size(_missing_headings(settings)) == 0)).select(
         "workbook_id",
         "row_no",

@@ -66,7 +66,7 @@ def resource_name_variants(spark: SparkSession, inputs: Inputs, settings: Settin
 def overwritten_bookings(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """List the bookings that a later row pushes out of the timetable, telling copies from lost classes."""
     return result(
-        overwritten(labelled_bookings(valid_bookings(read_table(spark, inputs, "bookings")), settings)),
+        overwritten(labelled_bookings(valid_bookings(read_table(spark, inputs, "bookings", settings)), settings)),
         """export_id bigint, row_no bigint, target string, school_id bigint, resource string, class_date date,
            session string, hours double, winner_export_id bigint, winner_row_no bigint, loss_kind string""",
     )
@@ -85,7 +85,7 @@ def hours_reconciliation(spark: SparkSession, inputs: Inputs, settings: Settings
 def calendar_coverage(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Match the whole calendar with the booked slots, showing empty slots and bookings outside it."""
     return result(
-        slot_coverage(cells_of(read_table(spark, inputs, "bookings"), settings, ["hours"]), settings),
+        slot_coverage(cells_of(read_table(spark, inputs, "bookings", settings), settings, ["hours"]), settings),
         """school_id bigint, target string, class_date date, session string, coverage string, n_resources bigint,
            hours double, week_no int, date_label string""",
     )

@@ -20,14 +20,15 @@ from termloom.sources.uploads import (
 
 
 def read_bookings_and_holidays(
-    spark: SparkSession, inputs: Inputs, settings: Settings, calendar_pdf: str | None = None
+    spark: SparkSession, inputs: Inputs, settings: Settings, calendar_pdf: str | None = None, lists: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The raw bookings and each school's list of holidays, which is what a timetable is made from."""
     if calendar_pdf:
-        raw = read_table(spark, inputs, "bookings")
+        (raw,) = read_tables(spark, inputs, "bookings", settings=settings, lists=lists)
         senders = raw.select("school_id", F.col("school_id").alias("sender")).distinct()
         return raw, read_pdf_holidays(senders, calendar_pdf, settings)
-    raw, schools, pages = read_tables(spark, inputs, "bookings", "schools", "calendar_pages")
+    names = "bookings", "schools", "calendar_pages"
+    raw, schools, pages = read_tables(spark, inputs, *names, settings=settings, lists=lists)
     return raw, holiday_lists(schools, pages, settings)
 
 
@@ -57,4 +58,4 @@ def read_bookings_in_force(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def read_sheet_rows(spark: SparkSession, inputs: Inputs, folder: str | None) -> DataFrame:
     """Decode the workbooks in a folder, or else those in the workbooks table, once for all later steps."""
     workbooks = read_workbook_folder(spark, folder) if folder else read_table(spark, inputs, "workbooks")
-    return materialize(first_sheet_rows(spread_out(workbooks)))
+    return first_sheet_rows(spread_out(workbooks), keep=materialize)

@@ -22,7 +22,7 @@ def cell_history(
     Publishes ``cell_history``, and the last export that it covers as ``history_end``. A version holds from
     ``from_export_id`` up to, not including, ``to_export_id``.
     """
-    raw = read_table(spark, inputs, "bookings")
+    raw = read_table(spark, inputs, "bookings", settings)
     history = result(
         cell_versions(raw, settings),
         """school_id bigint, target string, resource string, class_date date, session string, version_no int,

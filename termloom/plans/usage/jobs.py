@@ -40,8 +40,9 @@ def seat_occupancy(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def busiest_resources(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS, top: int = 5) -> DataFrame:
     """Name each school's most loaded teachers and venues, and compare them with its typical load."""
+    raw = read_table(spark, inputs, "bookings", settings)
     return result(
-        busiest(totals_of(cells_of(read_table(spark, inputs, "bookings"), settings, ["hours", "students"])), top),
+        busiest(totals_of(cells_of(raw, settings, ["hours", "students"])), top),
         """school_id bigint, target string, resource string, load_rank int, exact_hours double, median_hours double,
            hours_share double""",
     )

@@ -1,5 +1,6 @@
 """The vocabulary of booking lists and the settings of a timetable run."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
@@ -20,7 +21,13 @@ HEADING_COLUMNS = {
 }
 REQUIRED_HEADINGS = tuple(heading for heading in HEADING_COLUMNS if heading != "Students")
 
-# The headings whose values can get a timetable of their own from the bookings table. In a workbook, any can.
+# The column of raw bookings that maps any further headings of their list to their values, as text.
+FURTHER = "further"
+
+# In a label format, a heading in square brackets stands for the booking's value under it.
+PLACEHOLDER = re.compile(r"\[([^][]+)\]")
+
+# The headings that a school's own settings can ask a timetable for. In the settings of a run, any column can.
 TARGET_HEADINGS = ("Staff", "Venue", "Gp", "Module", "Subject", "Task")
 
 # The headings whose values can be in only one class at a time.
@@ -111,6 +118,12 @@ class Settings:
         """The number of teaching weeks that the timetable shows, the last perhaps in part."""
         return -(-self.n_slots // SLOTS_PER_WEEK)
 
+    @property
+    def further_headings(self) -> list[str]:
+        """The headings other than the usual ones that are a target or a placeholder."""
+        mentioned = [*self.targets, *(name for text in self.targets.values() for name in PLACEHOLDER.findall(text or ""))]
+        return [heading for heading in dict.fromkeys(mentioned) if heading not in HEADING_COLUMNS]
+
     def working_slots(self) -> list[int]:
         """The numbers of the shown slots that do not fall on a weekend."""
         weekdays = ((self.first_day.weekday() + slot // len(SESSIONS)) % 7 for slot in range(self.n_slots))

@@ -1,47 +1,64 @@
-"""The files behind a scan, for the checks that Spark's readers leave out."""
+"""The files under a path, for the checks that Spark's readers leave out."""
 
-import re
-import warnings
-from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.operators.batches import map_records
-from termloom.sinks.task_files import can_open, open_file
+from termloom.sinks import task_files
+from termloom.sinks.filesystem import Entry, Folder
 
+# The column of any file scan that tells a row's file, as a URL.
+FILE = "_metadata.file_path"
 
-def _locations(scan: DataFrame) -> list[str]:
-    return [re.sub(r"\A(\w+):///", r"\1:/", unquote(uri)) for uri in scan.inputFiles()]
+_ENTRY = pa.struct({"uri": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64(), "modified_ms": pa.int64()})
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``path`` of each file in the listing that Spark made for a scan, with the empty ones that the scan skips."""
-    return scan.sparkSession.createDataFrame(pa.table({"path": pa.array(_locations(scan), pa.string())}))
+def with_suffix(suffix: str) -> dict[str, object]:
+    """Reader options for the files in and below a folder whose names end in a suffix, in any case, or a pattern."""
+    any_case = "".join(f"[{letter}{letter.upper()}]" if letter.isalpha() else letter for letter in suffix)
+    return {"recursiveFileLookup": True, "pathGlobFilter": f"*.{any_case}"}
 
 
-def absent_columns(scan: DataFrame, path: str) -> dict[str, str]:
-    """Those columns of a Parquet scan that some file under ``path`` lacks, each with the first such file.
+def files_at(spark: SparkSession, paths: str | Sequence[str], **options: object) -> DataFrame:
+    """The files that hold anything in and below some paths: file, length, modificationTime. None is opened."""
+    files = spark.read.load(paths, format="binaryFile", **{"recursiveFileLookup": True, **options})
+    return files.select(F.col(FILE).alias("file"), "length", "modificationTime")
 
-    Tasks read the footers. On storage that PyArrow cannot open, only the one file that Spark samples is checked.
+
+def stamp_of_files(spark: SparkSession, paths: str | Sequence[str]) -> int:
+    """A hash of the names, sizes and times of all files under some paths, which changes whenever one of them does."""
+    return files_at(spark, paths).agg(F.bit_xor(F.xxhash64("file", "length", "modificationTime"))).first()[0] or 0
+
+
+def empty_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """The (path, modificationTime) of the files of zero bytes in and below a path, which no scan or stream reports.
+
+    Tasks list the folder and share out its subfolders. Storage that PyArrow cannot open is walked from here, one
+    folder at a time.
     """
-    columns, locations = scan.columns, _locations(scan)
-
-    def check(files: Iterable[tuple[str]]) -> Iterator[tuple[str, str]]:
-        for (location,) in files:
-            with open_file(location) as file:
-                stored = {name.lower() for name in pq.read_schema(file).names}
-            stored.update(re.findall(r"/(\w+)=", location.lower()))
-            yield from ((name, location) for name in columns if name not in stored)
-
-    if not locations or not can_open(locations[0]):
-        sampled = {name.lower() for name in scan.sparkSession.read.parquet(path).columns}
-        if len(locations) > 1:
-            warnings.warn(f"PyArrow cannot open {path}, so only one file's columns were checked", stacklevel=2)
-        return {name: path for name in columns if name not in sampled}
-    if len(locations) == 1:
-        return dict(check([(locations[0],)]))
-    lacking = map_records(listed_files(scan), check, "name string, location string")
-    return dict(lacking.groupBy("name").agg({"location": "min"}).collect())
+
+    def walk(list_folder: Callable, n_levels: float, entries: Iterable[Entry]) -> Iterator[Entry]:
+        for entry in entries:
+            if entry.is_folder and n_levels:
+                inside = (one for one in list_folder(entry.uri) if not one.uri.rpartition("/")[2].startswith(("_", ".")))
+                yield from walk(list_folder, n_levels - 1, inside)
+            elif entry.is_folder or (not entry.n_bytes and entry.uri.lower().endswith(f".{suffix}")):
+                yield entry
+
+    def as_rows(entries: Iterable[Entry]) -> DataFrame:
+        return spark.createDataFrame(pa.Table.from_struct_array(pa.array(map(tuple, entries), _ENTRY)))
+
+    folder, unlimited = Folder(spark, path), float("inf")
+    roots = folder.roots()
+    if roots and task_files.can_open(roots[0].uri):
+        top = as_rows(roots)
+        top = map_records(top, partial(walk, task_files.entries_at, 1), top.schema.toDDL())
+        dealt = top.repartition(spark.sparkContext.defaultParallelism, "uri")
+        found = map_records(dealt, partial(walk, task_files.entries_at, unlimited), top.schema.toDDL())
+    else:
+        found = as_rows(walk(folder.entries_at, unlimited, roots))
+    return found.select(F.col("uri").alias("path"), F.timestamp_millis("modified_ms").alias("modificationTime"))

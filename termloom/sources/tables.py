@@ -1,13 +1,14 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termloom.sources.listing import absent_columns
+from termloom.settings import DEFAULTS, Settings
+from termloom.sources.columns import Stored, read_csv, read_parquet
+from termloom.sources.listing import files_at, with_suffix
 
 # Where the tables are: a folder that holds NAME.parquet for each, or the path of each by name.
 Inputs = str | Mapping[str, str]
@@ -50,33 +51,48 @@ class MissingColumnsError(InputError):
         self.missing = list(places)
 
 
-def read_tables(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
+def path_of(inputs: Inputs, name: str) -> str | None:
+    """Where a table is, if that is known."""
+    return inputs.get(name) if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
+
+
+def read_tables(
+    spark: SparkSession, inputs: Inputs, *names: str, settings: Settings = DEFAULTS, lists: str | None = None
+) -> list[DataFrame]:
     """Read tables with their declared schemas. A path that ends in ``.csv`` is CSV with a header.
 
-    Spark would fill an absent column with nulls, and the jobs would quietly drop every row. So the stored
-    column names are checked first, and one error names all that are missing in any file of the tables.
+    The bookings also bring the further columns that the targets and labels of the ``settings`` name. With ``lists``
+    they are read from the CSV and Parquet files in and below that folder.
+
+    Spark would fill an absent column with nulls, and the jobs would quietly drop every row. So the stored column
+    names are checked first, and one error names all required and target columns that any file of the tables lacks.
     """
     tables, missing = [], {}
     for name in names:
-        path = inputs.get(name) if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
-        if path is None:
+        path, further = path_of(inputs, name), settings.further_headings if name == "bookings" else []
+        if name == "bookings" and lists:
+            path, read = lists, _read_lists
+        elif path is None:
             raise InputError(f"No path is given for the table {name}")
+        else:
+            read = read_csv if path.rstrip("/").endswith(".csv") else read_parquet
         schema = StructType.fromDDL(SCHEMAS[name])
-        read = _read_csv if path.rstrip("/").endswith(".csv") else _read_parquet
         try:
-            table, absent = read(spark, path, schema)
+            table, absent = read(spark, path, schema, further)
         except AnalysisException as error:
             raise InputError(f"Cannot read the table {name}: {error}") from error
-        missing |= {f"{name}.{column}": place for column, place in absent.items() if column not in OPTIONAL_COLUMNS}
+        required = [column for column in schema.names if column not in OPTIONAL_COLUMNS]
+        required += [heading for heading in further if heading in settings.targets]
+        missing |= {f"{name}.{column}": absent[column] for column in required if column in absent}
         tables.append(table)
     if missing:
         raise MissingColumnsError(missing)
     return tables
 
 
-def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+def read_table(spark: SparkSession, inputs: Inputs, name: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read one table; see ``read_tables``."""
-    return read_tables(spark, inputs, name)[0]
+    return read_tables(spark, inputs, name, settings=settings)[0]
 
 
 def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,17 +100,16 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
 
 
-def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, dict[str, str]]:
-    table = spark.read.schema(schema).parquet(path)
-    return table, absent_columns(table, path)
-
-
-def _read_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, dict[str, str]]:
-    # A schema given to the CSV reader binds by position; booking lists come with columns in any order.
-    text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    stored = [column.lower() for column in text.columns]
-    columns = [
-        (F.col(field.name) if field.name in stored else F.lit(None)).try_cast(field.dataType).alias(field.name)
-        for field in schema
+def _read_lists(spark: SparkSession, folder: str, schema: StructType, further: Sequence[str]) -> Stored:
+    formats = {read_csv: with_suffix("csv{,.gz}"), read_parquet: with_suffix("parquet")}
+    found = [
+        read(spark, folder, schema, further, **options)
+        for read, options in formats.items()
+        if not files_at(spark, folder, **options).isEmpty()
     ]
-    return text.select(columns), {name: path for name in schema.names if name not in stored}
+    if not found:
+        raise InputError(f"Found no CSV or Parquet list in {folder}")
+    rows, absent = found[0]
+    for more in found[1:]:
+        rows, absent = rows.unionByName(more.rows, allowMissingColumns=True), more.absent | absent
+    return Stored(rows, absent)

@@ -5,56 +5,61 @@ its content, and never fails the job.
 """
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from termloom.operators.batches import map_records
+from termloom.operators.skew import flag_among
 from termloom.session import task_count
 from termloom.sources import pdf, xlsx
-from termloom.sources.listing import listed_files
+from termloom.sources.listing import empty_files, with_suffix
 
 UPLOAD = ["workbook_id", "school_id", "file_name"]
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _files_in(spark: SparkSession, folder: str, suffix: str, id_name: str, streaming: bool) -> DataFrame:
-    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in suffix)
-    files = (
-        (spark.readStream if streaming else spark.read)
-        .format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}")
-        .load(folder)
-    )
-    if not streaming:
-        empty = listed_files(files).join(files.select("path"), "path", "left_anti")
-        files = files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+def _as_uploads(files: DataFrame, id_name: str) -> DataFrame:
     return files.select(
         F.xxhash64("path").alias(id_name),
         F.regexp_extract("path", "/school_id=([0-9]+)/", 1).try_cast("bigint").alias("school_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("file_bytes"),
+        (F.col("content") if "content" in files.columns else F.lit(b"")).alias("file_bytes"),
     )
 
 
-def read_workbook_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The XLSX files in and below a folder, in the shape of the workbooks table.
+def _filled_files(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
+    return reader.format("binaryFile").schema(_FILE_SCHEMA).options(**with_suffix(suffix)).load(folder)
+
+
+def _files_in(spark: SparkSession, folder: str, suffix: str, id_name: str) -> DataFrame:
+    filled = _as_uploads(_filled_files(spark.read, folder, suffix), id_name)
+    return filled.union(_as_uploads(empty_files(spark, folder, suffix), id_name))
+
+
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The XLSX files in and below a folder, those of zero bytes too, in the shape of the workbooks table.
 
     The id is a hash of the path, and the sender is taken from a ``school_id=N`` folder, if there is one.
-    Files of zero bytes are included, but not in a stream, whose source never reports them.
     """
-    return _files_in(spark, folder, "xlsx", "workbook_id", streaming)
+    return _files_in(spark, folder, "xlsx", "workbook_id")
+
+
+def stream_workbook_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """The same as a stream. A file of zero bytes starts a batch but gives no row, so a function lists those."""
+    filled = _as_uploads(_filled_files(spark.readStream, folder, "xlsx"), "workbook_id")
+    return filled, lambda: _as_uploads(empty_files(spark, folder, "xlsx"), "workbook_id")
 
 
 def read_calendar_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The PDF files in and below a folder, with the columns of calendar_files and calendar_uploads."""
-    return _files_in(spark, folder, "pdf", "file_id", streaming=False)
+    return _files_in(spark, folder, "pdf", "file_id")
 
 
 def spread_out(files: DataFrame, *by: str) -> DataFrame:
@@ -62,38 +67,53 @@ def spread_out(files: DataFrame, *by: str) -> DataFrame:
     return files.repartition(task_count(files), *by)
 
 
-def first_sheet_rows(workbooks: DataFrame) -> DataFrame:
-    """The rows of each workbook's first tab, with row 1 always among them.
+def first_sheet_rows(workbooks: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of each workbook's first tab, with row 1 always among them. An unreadable one has only that row.
 
     ``texts`` holds every value as text, numbers in their shortest form, and ``is_number`` tells which were
-    numbers. Each row repeats the sheet's ``headings`` and ``last_row_no``, so nothing downstream needs a join.
-    """
-    return map_records(
-        workbooks.select(*UPLOAD, "file_bytes"),
-        _decode_workbooks,
-        """workbook_id bigint, school_id bigint, file_name string, problem string, headings array<string>,
-           last_row_no bigint, is_1904 boolean, row_no bigint, texts array<string>, is_number array<boolean>""",
-    )
-
-
-def _decode_workbooks(uploads: Iterator[Any]) -> Iterator[tuple]:
-    def text(value: xlsx.Value | None) -> str | None:
-        return np.format_float_positional(value, trim="-") if isinstance(value, float) else value or None
+    numbers. Each row repeats the sheet's ``headings`` and tells if it ``is_last``, so nothing downstream needs a join.
 
+    Tasks pass on rows as they decode them, and row 1 closes a sheet with its ``problem``, if any. ``keep`` stores or
+    caches all that, so that the rows of a file that broke halfway can be taken out again.
+    """
+    columns = """workbook_id bigint, school_id bigint, file_name string, problem string, headings array<string>,
+        is_1904 boolean, is_last boolean, row_no bigint, texts array<string>, is_number array<boolean>"""
+    decoded = keep(map_records(workbooks.select(*UPLOAD, "file_bytes"), decode_workbooks, columns))
+    broken_off = decoded.where("problem IS NOT NULL AND NOT is_last").select("workbook_id")
+    if broken_off.isEmpty():
+        return decoded
+    flagged = flag_among(decoded, broken_off.distinct(), "broke_off")
+    return flagged.where("row_no = 1 OR NOT broke_off").drop("broke_off")
+
+
+def decode_workbooks(uploads: Iterable[tuple]) -> Iterator[tuple]:
+    """Inside a task, the rows for ``first_sheet_rows``. Only the one with the highest number is held back."""
     for *upload, file_bytes in uploads:
-        # A file that breaks halfway must give no rows at all, so its rows are held back until the end.
-        rows = {1: ([], [])}
+        last = None
         try:
             book = xlsx.Workbook(io.BytesIO(_content(file_bytes)))
-            for row_no, filled in book.rows(book.sheet_names[0]):
-                values = list(map(filled.get, range(max(filled) + 1)))
-                if any(texts := list(map(text, values))):
-                    rows[row_no] = texts, [isinstance(value, float) for value in values]
+            header = next((row for row in _filled_rows(book) if row[0] == 1), (1, [], []))
+            sheet = *upload, None, header[1], book.is_1904
+            for row in (row for row in _filled_rows(book) if row[0] > 1):
+                if last:
+                    yield *sheet, False, *min(row, last)
+                last = max(row, last or row)
         except xlsx.UNREADABLE as error:
-            yield *upload, _describe(error), None, None, None, 1, None, None
+            yield *upload, _describe(error), None, None, last is None, 1, None, None
             continue
-        sheet = rows[1][0], max(rows), book.is_1904
-        yield from ((*upload, None, *sheet, row_no, *row) for row_no, row in rows.items())
+        if last:
+            yield *sheet, True, *last
+        yield *sheet, last is None, *header
+
+
+def _filled_rows(book: xlsx.Workbook) -> Iterator[tuple[int, list[str | None], list[bool]]]:
+    def text(value: xlsx.Value | None) -> str | None:
+        return np.format_float_positional(value, trim="-") if isinstance(value, float) else value or None
+
+    for row_no, filled in book.rows(book.sheet_names[0]):
+        values = list(map(filled.get, range(max(filled) + 1)))
+        if any(texts := list(map(text, values))):
+            yield row_no, texts, [isinstance(value, float) for value in values]
 
 
 def pdf_pieces(files: DataFrame, pages: Sequence[int] | None) -> DataFrame:

@@ -32,7 +32,7 @@ class Workbook:
         strings_part = dict(links.values()).get("sharedStrings")
 
         self._namespace = book.tag.removesuffix("workbook")
-        self._strings = [self._text_of(item) for item in self._parse(strings_part)] if strings_part else []
+        self._strings = list(map(self._text_of, self._children(strings_part, "*"))) if strings_part else []
         self._column_indexes: dict[str, int] = {}
         self._sheet_parts = {
             sheet.attrib["name"]: links[link][1]
@@ -45,11 +45,12 @@ class Workbook:
 
     def rows(self, sheet_name: str) -> Iterator[tuple[int, dict[int, Value]]]:
         """The number of each row that holds a value, and its values by zero-based column."""
-        row_no = 0
-        for row in self._row_elements(sheet_name):
+        row_no, is_taken = 0, bytearray(MAX_ROWS + 1)
+        for row in self._children(self._sheet_parts[sheet_name], f"*/{self._namespace}sheetData"):
             row_no = int(row.get("r", row_no + 1))
-            if not 1 <= row_no <= MAX_ROWS:
-                raise ValueError(f"no such row: {row_no}")
+            if not 1 <= row_no <= MAX_ROWS or is_taken[row_no]:
+                raise ValueError(f"no such row, or one that is there twice: {row_no}")
+            is_taken[row_no] = True
             if values := self._values_of(row):
                 yield row_no, values
 
@@ -57,19 +58,18 @@ class Workbook:
         """The XML of a sheet, as a stream."""
         return self._archive.open(self._sheet_parts[sheet_name])
 
-    def _row_elements(self, sheet_name: str) -> Iterator[ElementTree.Element]:
-        """Parse a sheet chunk by chunk, taking the finished rows out of the tree as it grows."""
+    def _children(self, part: str, parent: str) -> Iterator[ElementTree.Element]:
+        """Parse a part chunk by chunk, taking the finished children of one element out of the tree as it grows."""
         builder = ElementTree.TreeBuilder()
         holder, parser = builder.start("holder", {}), ElementTree.XMLParser(target=builder)
-        sheet_data = f"*/{self._namespace}sheetData"
-        with self.open_sheet(sheet_name) as sheet:
-            while chunk := sheet.read(_CHUNK_BYTES):
+        with self._archive.open(part) as source:
+            while chunk := source.read(_CHUNK_BYTES):
                 parser.feed(chunk)
-                for rows in holder.findall(sheet_data):
-                    yield from rows[:-1]
-                    del rows[:-1]
+                for children in holder.findall(parent):
+                    yield from children[:-1]
+                    del children[:-1]
         parser.close()
-        yield from holder.findall(f"{sheet_data}/*")
+        yield from holder.findall(f"{parent}/*")
 
     def _values_of(self, row: ElementTree.Element) -> dict[int, Value]:
         values: dict[int, Value] = {}

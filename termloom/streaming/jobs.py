@@ -83,12 +83,20 @@ def stream_workbook_intake(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     deliveries: int = DELIVERIES,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Load workbooks as they arrive, each exactly once, and return the ledger of what became of them."""
-    query = partial(streams.workbook_intake, settings=settings)
+    """Load workbooks as they arrive, each exactly once, and return the ledger of what became of them.
+
+    With a ``folder``, the stream reads the XLSX files that have arrived there since its last run, and not the table.
+    """
+    if folder:
+        output = Output(spark, output_dir)
+        streams.folder_intake(spark, folder, output, settings).trigger(availableNow=True).start().awaitTermination()
+    else:
+        query = partial(streams.workbook_intake, settings=settings)
+        output = _backfill(spark, inputs, "workbooks", query, output_dir, deliveries)
     return result(
-        _backfill(spark, inputs, "workbooks", query, output_dir, deliveries).read("ledger"),
-        "workbook_id bigint, school_id bigint, outcome string, n_rows bigint, n_usable bigint",
+        output.read("ledger"), "workbook_id bigint, school_id bigint, outcome string, n_rows bigint, n_usable bigint"
     )
 
 

@@ -7,9 +7,10 @@ No query has a watermark. Exports arrive weeks late and must still count, so no
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,7 +22,7 @@ from termloom.operators.skew import BROADCAST_KEYS, lookup_join
 from termloom.operators.workbooks import is_usable, rejected_uploads, upload_outcomes, workbook_bookings
 from termloom.settings import DEFAULTS, Settings
 from termloom.sinks.output import Output, Release
-from termloom.sources.uploads import first_sheet_rows, spread_out
+from termloom.sources.uploads import first_sheet_rows, spread_out, stream_workbook_folder
 
 ALERT = ["school_id", "class_date", "start_min", "subject", "gp"]
 
@@ -51,23 +52,36 @@ def workbook_intake(uploads: DataFrame, output: Output, settings: Settings = DEF
 
     Rejected files also go to ``quarantine``. A workbook that is in the ledger is never loaded again.
     """
+    return _publishing(uploads, output, partial(_load_workbooks, settings=settings))
+
+
+def folder_intake(spark: SparkSession, folder: str, output: Output, settings: Settings = DEFAULTS) -> DataStreamWriter:
+    """``workbook_intake`` for the XLSX files that arrive in and below a folder. One of zero bytes is quarantined.
+
+    A file is read once, when it first appears, so it should get its name only when it is complete.
+    """
+    uploads, list_empty = stream_workbook_folder(spark, folder)
 
     def apply(release: Release, batch: DataFrame) -> None:
-        fresh = spread_out(batch, "workbook_id").dropDuplicates(["workbook_id"])
-        if "ledger" in release:
-            fresh = fresh.join(_already_in_ledger(release, batch), "workbook_id", "left_anti")
-        with _cached(first_sheet_rows(fresh)) as sheet_rows:
-            rows = release.append("workbook_rows", workbook_bookings(sheet_rows, settings))
-            counts = rows.groupBy("workbook_id").agg(
-                F.count("*").alias("n_rows"), F.count_if(is_usable()).alias("n_usable")
-            )
-            ledger = upload_outcomes(sheet_rows, settings).join(counts, "workbook_id", "left")
-            release.append("ledger", ledger.fillna(0, ["n_rows", "n_usable"]))
-            release.append("quarantine", rejected_uploads(sheet_rows, settings))
+        with _cached(list_empty()) as empty:
+            _load_workbooks(release, batch.union(empty), settings)
 
     return _publishing(uploads, output, apply)
 
 
+def _load_workbooks(release: Release, batch: DataFrame, settings: Settings) -> None:
+    fresh = spread_out(batch, "workbook_id").dropDuplicates(["workbook_id"])
+    if "ledger" in release:
+        fresh = fresh.join(_already_in_ledger(release, batch), "workbook_id", "left_anti")
+    with ExitStack() as caches:
+        sheet_rows = first_sheet_rows(fresh, keep=lambda decoded: caches.enter_context(_cached(decoded)))
+        rows = release.append("workbook_rows", workbook_bookings(sheet_rows, settings))
+        counts = rows.groupBy("workbook_id").agg(F.count("*").alias("n_rows"), F.count_if(is_usable()).alias("n_usable"))
+        ledger = upload_outcomes(sheet_rows, settings).join(counts, "workbook_id", "left")
+        release.append("ledger", ledger.fillna(0, ["n_rows", "n_usable"]))
+        release.append("quarantine", rejected_uploads(sheet_rows, settings))
+
+
 def _already_in_ledger(release: Release, batch: DataFrame) -> DataFrame:
     """The ids of a batch that the ledger has. Row groups outside their range are skipped, and the rest not shuffled."""
     ids, workbook_id = batch.select("workbook_id"), F.col("workbook_id")

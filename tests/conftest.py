@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from termloom import build_session
+from termloom.sinks import task_files
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -49,6 +50,13 @@ def awkward(tables: Callable[..., str]) -> str:
     return tables(**awkward_tables(seed=1))
 
 
+@pytest.fixture(params=["any reader", "only Spark"])
+def either_storage(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test twice, the second time as if its files were on storage that PyArrow cannot open."""
+    if request.param == "only Spark":
+        monkeypatch.setattr(task_files, "can_open", lambda _: False)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

@@ -91,7 +91,7 @@ def test_the_bookings_table_takes_each_schools_own_pdf_or_else_the_common_one(sp
 
 
 def test_only_a_workbook_can_bring_a_heading_of_its_own(spark, tables):
-    with pytest.raises(InputError, match="no target Campus"):
+    with pytest.raises(InputError, match="missing: bookings.Campus"):
         timetable_build(spark, tables(), settings=Settings(targets={"Campus": ""}))
 
 

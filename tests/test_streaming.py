@@ -12,7 +12,6 @@ from termloom.plans.intake.jobs import workbook_ingest
 from termloom.plans.results import CELL_COLUMNS, TOTALS_COLUMNS, result
 from termloom.session import materialize
 from termloom.sources.tables import read_stream, read_tables
-from termloom.sources.uploads import read_workbook_folder
 from termloom.streaming import streams
 from termloom.streaming.jobs import stream_booking_cells, stream_export_activity, stream_workbook_intake
 from tests.builders import HEADINGS, booking, export_rows, sheet_row, upload, xlsx
@@ -83,12 +82,19 @@ def test_a_backfill_stores_the_same_rows_as_the_batch_job(spark, sample, tmp_pat
     assert sum(n_rows for (n_rows,) in rows_of(ledger, "n_rows")) == len(stored)
 
 
-def test_workbook_files_can_be_streamed_straight_from_a_folder(spark, tmp_path):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "list.xlsx").write_bytes(xlsx([HEADINGS, sheet_row(), ["End"]]))
-    uploads, output = read_workbook_folder(spark, str(tmp_path / "in"), streaming=True), Output(spark)
-    streams.workbook_intake(uploads, output).trigger(availableNow=True).start().awaitTermination()
-    assert rows_of(output.read("ledger"), "file_name", "outcome", "n_rows") == [("list.xlsx", "loaded", 1)]
+def test_workbook_files_can_be_streamed_straight_from_a_folder_and_empty_ones_are_quarantined(spark, tmp_path):
+    def ledger_after(name: str, content: bytes) -> list[tuple]:
+        (tmp_path / "in" / name).write_bytes(content)
+        stream_workbook_intake(spark, {}, output.folder.uri, folder=str(tmp_path / "in"))
+        return rows_of(output.read("ledger"), "file_name", "outcome", "n_rows")
+
+    (tmp_path / "in" / "school_id=7").mkdir(parents=True)
+    output, good = Output(spark), xlsx([HEADINGS, sheet_row(), ["End"]])
+    expected = [("a.xlsx", "loaded", 1), ("b.xlsx", "unreadable", 0), ("c.xlsx", "loaded", 1)]
+    assert ledger_after("a.xlsx", good) == expected[:1]
+    assert ledger_after("school_id=7/b.xlsx", b"") == expected[:2]
+    assert ledger_after("c.xlsx", good) == expected
+    assert rows_of(output.read("quarantine"), "school_id", "reason") == [(7, "ValueError: the file is empty")]
 
 
 @pytest.mark.parametrize("release_no", [2, 3])
