@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from termloom.llm.texts import BLOCK_BYTES, Texts, blocks_of
 from termloom.session import materialize, task_count
@@ -32,9 +33,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def row_key() -> list[Column]:
-    """A key that is never null, and tells apart different texts even if their ids are equal or missing."""
-    text = text_bytes()
-    return [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("id"), F.hash(text).alias("check")]
+    """A key that is never null, and tells apart different texts even if their ids are equal or missing.
+
+    A hash of id and text stands in for an id that is null or no whole number.
+    """
+    doc_id, text = F.col("doc_id"), text_bytes()
+    return [F.coalesce(doc_id.try_cast("long"), F.xxhash64(doc_id, text)).alias("id"), F.hash(text).alias("check")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -48,11 +52,11 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def unpack_with_text(rows: DataFrame, text: Column) -> DataFrame:
-    """Unpack ``row`` with another text. A null text stays null, and ``n_chars``, if there is one, follows."""
+    """Unpack ``row`` with another text. A null text stays null, and a numeric column ``n_chars`` follows."""
     text = F.when(F.col("row.text").isNotNull(), text.cast("string"))
     row, fields = F.col("row").withField("text", text), rows.schema["row"].dataType
-    if "n_chars" in fields.names:
-        row = row.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
+    if "n_chars" in fields.names and isinstance(fields["n_chars"].dataType, NumericType):
+        row = row.withField("n_chars", F.length(text).try_cast(fields["n_chars"].dataType))
     return rows.select(row.alias("row")).select("row.*")
 
 

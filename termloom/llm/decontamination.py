@@ -10,32 +10,37 @@ Zhu, Nargesian, Pu and Miller, "LSH Ensemble: Internet-scale domain search", 201
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import bounds_of, flattened, lists_of, ranges, run_starts, scramble, struct_of, sums_between
 from termloom.llm.corpus import KEY, map_texts, packed, row_key, store, text_bytes
-from termloom.llm.texts import BARE, Texts
-from termloom.operators.skew import lookup_join
+from termloom.llm.texts import BARE, Texts, Words
+from termloom.operators.skew import flag_among, lookup_join
 
-# About how many bytes of shingles and signatures one broadcast index holds.
+# The most bytes of shingles and signatures that are broadcast. A larger benchmark is joined.
 INDEX_BYTES = 32 << 20
 
 _SHINGLES_AT_ONCE = 1 << 15
 _LARGEST_PARTITION = 12
 
+# Chinese and Japanese characters and their punctuation, which are written without spaces.
+_UNSPACED = r"[\u3000-\u9fff\uff00-\uffef]"
+
 
 @dataclass(frozen=True)
 class Containment:
     """An item is in a document that has at least ``threshold`` of its distinct shingles of ``shingle_words`` words.
 
-    Words ignore the case of A to Z and ASCII punctuation. The search misses such a pair with a chance below
-    ``miss_rate``, and never reports another.
+    A shorter item is one shingle of its own length. Words ignore the case of A to Z and ASCII punctuation, and each
+    Chinese or Japanese character is a word. The search misses such a pair with a chance below ``miss_rate``, and never
+    reports another.
     """
 
     shingle_words: int = 5
@@ -54,15 +59,16 @@ class Containment:
 
 
 class ItemIndex:
-    """Some benchmark items: their shingles, and for each size partition a table from minima to items."""
+    """Some benchmark items: their shingles, and for each shingle width and size partition a table of minima."""
 
     def __init__(self, items: pa.Table, search: Containment):
         self.search, self.ids = search, items["item_id"].combine_chunks()
+        widths = items["width"].to_numpy()
         shingles, self.bounds = flattened(items["shingles"].combine_chunks())
         self.shingles, self.sizes = shingles.to_numpy().view(np.uint64), np.diff(self.bounds)
         signatures = items["signature"].combine_chunks().flatten().to_numpy().view(np.uint32).reshape(len(items), -1)
         partition_of = np.minimum(np.log2(self.sizes).astype(np.uint64), _LARGEST_PARTITION)
-        self.partitions = set(partition_of.tolist())
+        self.partitions = {width: set(partition_of[widths == width].tolist()) for width in set(widths.tolist())}
         keys = _table_keys(partition_of[:, None], np.arange(signatures.shape[1]), signatures).ravel()
         order = np.argsort(keys)
         self.keys, self.items = keys[order], (order // signatures.shape[1]).astype(np.int32)
@@ -73,39 +79,42 @@ class ItemIndex:
     def hits(self, texts: Texts) -> pa.Array:
         """For each text, the items that it contains."""
         words = texts.words(BARE)
-        firsts, shingles = words.shingles(self.search.shingle_words)
-        owners, bounds = words.owners()[firsts], np.searchsorted(firsts, words.bounds)
         matched: list[set[tuple[int, int]]] = [set() for _ in range(len(texts))]
-        for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            part = slice(first, first + _SHINGLES_AT_ONCE)
-            for owner, first_entry, n_entries in self._probe(shingles[part], owners[part]):
-                matched[owner].add((first_entry, n_entries))
-        hits = [self._verify(entries, shingles[start:end]) for entries, start, end in zip(matched, bounds, bounds[1:])]
+        by_width = []
+        for width, partitions in self.partitions.items():
+            firsts, shingles = words.shingles(width)
+            owners = words.owners()[firsts]
+            by_width.append(_by_text(words, firsts, shingles))
+            for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
+                part = slice(first, first + _SHINGLES_AT_ONCE)
+                for owner, first_entry, n_entries in self._probe(shingles[part], owners[part], partitions):
+                    matched[owner].add((first_entry, n_entries))
+        hits = [self._verify(entries, shingles) for entries, *shingles in zip(matched, *by_width)]
         items, n_shared = np.concatenate(hits, axis=1)
         found = struct_of(item_id=self.ids.take(items), n_shared=n_shared, n_shingles=self.sizes[items])
         return lists_of(found, bounds_of([own.shape[1] for own in hits]))
 
-    def _probe(self, shingles: np.ndarray, owners: np.ndarray) -> list[tuple[int, int, int]]:
+    def _probe(self, shingles: np.ndarray, owners: np.ndarray, partitions: set[int]) -> list[tuple[int, int, int]]:
         """(text, first entry, number of entries) for each minimum of a stretch that its partition's table has."""
         minima, found = self.search.hashes(shingles), []
-        for partition in range(max(self.partitions) + 1):
+        for partition in range(max(partitions) + 1):
             if partition:
                 minima, owners = _join_neighbours(minima, owners)
-            if partition in self.partitions:
+            if partition in partitions:
                 stretches, functions = np.nonzero(self.filter.take(minima & (len(self.filter) - 1)))
                 keys = _table_keys(np.uint64(partition), functions, minima[stretches, functions])
                 first, end = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
                 found += np.stack([owners[stretches], first, end - first], axis=1)[end > first].tolist()
         return found
 
-    def _verify(self, entries: set[tuple[int, int]], shingles: np.ndarray) -> np.ndarray:
+    def _verify(self, entries: set[tuple[int, int]], shingles: Sequence[np.ndarray]) -> np.ndarray:
         """Two rows: those items of the table entries that a text contains, and how many shingles it has of each."""
         if not entries:
             return np.empty((2, 0), np.int64)
         candidates = np.unique(self.items[ranges(*np.array(list(entries)).T)])
         sizes = self.sizes[candidates]
         wanted = self.shingles[ranges(self.bounds[candidates], sizes)]
-        shared = sums_between(np.isin(wanted, shingles), bounds_of(sizes))
+        shared = sums_between(np.isin(wanted, np.concatenate(shingles)), bounds_of(sizes))
         return np.stack([candidates, shared])[:, shared / sizes >= self.search.threshold]
 
 
@@ -128,11 +137,11 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each (item_id, text) in it: doc_id, item_id, n_shared, n_shingles, containment.
 
-    The corpus is not shuffled. The items are indexed in blocks of about ``index_bytes``, which are broadcast, and
-    the corpus is read once for each block.
+    An index of up to ``index_bytes`` is broadcast, and the corpus is then read once and not shuffled. A larger benchmark
+    is joined with the corpus, to the same result.
 
-    A null text, or one with fewer words than a shingle, neither contains an item nor is found as one. Null and
-    repeated ids and rows pass through on both sides, other columns are ignored, and an empty table gives no rows.
+    A null text, or one without words, neither contains an item nor is found as one. Null and repeated ids and rows
+    pass through on both sides, other columns are ignored, and an empty table gives no rows.
     """
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
     return _search(docs, benchmark, search, index_bytes).drop(*KEY).select("*", containment)
@@ -147,34 +156,65 @@ def drop_leaks(
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, search: Containment, index_bytes: int) -> DataFrame:
-    sketch = map_texts(lambda texts: _sketch(texts, search), "shingles array<long>, signature array<int>", text_bytes())
+    sketch = map_texts(partial(_sketch, search), "width long, shingles array<long>, signature array<int>", _spaced())
     sketched = benchmark.select("item_id", sketch.alias("sketch")).select("item_id", "sketch.*")
-    items = store(sketched.where(F.size("shingles") > 0).withColumn("row_no", F.monotonically_increasing_id()))
+    items = store(sketched.where("width > 0").withColumn("row_no", F.monotonically_increasing_id()))
     item_bytes = items.agg(F.sum(8 * F.size("shingles") + 12 * F.size("signature"))).first()[0] or 0
-    n_blocks = max(1, math.ceil(item_bytes / index_bytes))
-    block_no = F.pmod(F.xxhash64("row_no"), F.lit(n_blocks))
-    blocks = (items.where(block_no == number) for number in range(n_blocks))
-    return reduce(lambda found, more: found.union(more), (_search_block(docs, block, search) for block in blocks))
+    docs = docs.select("doc_id", *row_key(), _spaced().alias("text"))
+    return (_search_in_place if 0 < item_bytes <= index_bytes else _search_by_join)(docs, items, search)
+
+
+def _spaced() -> Column:
+    return F.regexp_replace(text_bytes().cast("string"), _UNSPACED, " $0 ").cast("binary")
 
 
-def _search_block(docs: DataFrame, items: DataFrame, search: Containment) -> DataFrame:
-    table, id_type = items.toArrow(), items.schema["item_id"].dataType.simpleString()
+def _search_in_place(docs: DataFrame, items: DataFrame, search: Containment) -> DataFrame:
+    id_type = items.schema["item_id"].dataType.simpleString()
     hits_type = f"array<struct<item_id: {id_type}, n_shared: long, n_shingles: long>>"
-    if len(table):
-        # Spark broadcasts a large function by itself, and ships its class with it, as it does not for a variable.
-        hits = map_texts(ItemIndex(table, search).hits, hits_type, text_bytes())
-    else:
-        hits = F.lit(None).cast(hits_type)
-    return docs.select("doc_id", *row_key(), hits.alias("hits")).select("doc_id", *KEY, F.inline("hits"))
+    # Spark broadcasts a large function by itself, and ships its class with it, as it does not for a variable.
+    hits = map_texts(ItemIndex(items.toArrow(), search).hits, hits_type, F.col("text"))
+    return docs.withColumn("hits", hits).select("doc_id", *KEY, F.inline("hits"))
+
+
+def _search_by_join(docs: DataFrame, items: DataFrame, search: Containment) -> DataFrame:
+    """A stretch can share a minimum with an item only if it has the shingle behind it, so those shingles are joined."""
+
+    def behind_minima(column: pa.Array) -> pa.Array:
+        sets = (own.values.to_numpy() for own in column)
+        return pa.array([np.unique(own[search.hashes(own).argmin(axis=0)]) for own in sets], pa.list_(pa.int64()))
+
+    def distinct_shingles(texts: Texts) -> pa.Array:
+        words = texts.words(BARE)
+        by_width = [_by_text(words, *words.shingles(width)) for width in widths]
+        return pa.array([np.unique(np.concatenate(own)).view(np.int64) for own in zip(*by_width)], pa.list_(pa.int64()))
+
+    widths = items.agg(F.collect_set("width")).first()[0] or [search.shingle_words]
+    minima = items.select("row_no", F.arrow_udf(behind_minima, "array<long>")("shingles").alias("chosen"))
+    minima = store(minima.select("row_no", F.explode("chosen").alias("shingle")))
+    own = map_texts(distinct_shingles, "array<long>", F.col("text"))
+    probes = docs.withColumn("own", own).select(*KEY, F.explode("own").alias("shingle"))
+    probes = flag_among(probes, store(minima.select("shingle").distinct()), "is_minimum").where("is_minimum")
+    candidates = store(lookup_join(probes, minima, ["shingle"]).select(*KEY, "row_no").distinct())
+
+    pairs = lookup_join(docs, lookup_join(candidates, items, ["row_no"]), KEY).withColumn("own", own)
+    sizes = {"n_shared": F.size(F.array_intersect("own", "shingles")), "n_shingles": F.size("shingles")}
+    counted = pairs.select("doc_id", *KEY, "item_id", *[size.cast("long").alias(name) for name, size in sizes.items()])
+    return counted.where(F.col("n_shared") / F.col("n_shingles") >= search.threshold)
+
+
+def _by_text(words: Words, firsts: np.ndarray, shingles: np.ndarray) -> list[np.ndarray]:
+    return np.split(shingles, np.searchsorted(firsts, words.bounds[1:-1]))
 
 
-def _sketch(texts: Texts, search: Containment) -> pa.Array:
-    """Each item's distinct shingles and its MinHash signature."""
+def _sketch(search: Containment, texts: Texts) -> pa.Array:
+    """Each item's distinct shingles, their width in words, and its MinHash signature."""
     words = texts.words(BARE)
-    firsts, shingles = words.shingles(search.shingle_words)
-    sets = [np.unique(own) for own in np.split(shingles, np.searchsorted(firsts, words.bounds[1:-1]))]
+    widths = np.minimum(words.counts, search.shingle_words)
+    by_width = {width: _by_text(words, *words.shingles(max(width, 1))) for width in set(widths.tolist())}
+    sets = [np.unique(by_width[width][number]) for number, width in enumerate(widths.tolist())]
     signatures = [search.hashes(own).min(axis=0, initial=np.iinfo(np.uint32).max) for own in sets]
     return struct_of(
+        width=widths,
         shingles=pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64())),
         signature=pa.array([own.view(np.int32) for own in signatures], pa.list_(pa.int32())),
     )

@@ -10,6 +10,7 @@ Deville and Tille, "Unequal probability sampling without replacement through a s
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +54,16 @@ def plan_mix(
 def mix(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: int = 2, seed: int = 0, fan_in: int = 128
 ) -> DataFrame:
-    """The mix itself: each row as often as ``plan_mix`` says. ``copy_no``, from 1, replaces any such column."""
+    """The mix itself: each row, with all its columns, as often as ``plan_mix`` says.
+
+    A last column numbers the copies from 1. It is ``copy_no``, or if that name is taken ``copy_no_2`` and so on.
+    """
+    names, taken = chain(["copy_no"], (f"copy_no_{n}" for n in count(2))), set(map(str.lower, docs.columns))
+    copy_no = next(name for name in names if name not in taken)
     copies = _decide(docs, weights, budget, max_epochs, seed, fan_in).select(*_UNIT, "copies")
-    rows = packed(docs.drop("copy_no")).select("*", *_source_key(F.col("row.source")))
+    rows = packed(docs).select("*", *_source_key(F.col("row.source")))
     return lookup_join(rows, copies.where("copies > 0").distinct(), _UNIT).select(
-        "row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no")
+        "row.*", F.explode(F.sequence(F.lit(1), "copies")).alias(copy_no)
     )
 
 

@@ -84,10 +84,15 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the ``near_copy_groups``: that of the smallest doc_id."""
     members = _with_groups(docs, shingle_words, max_distance, n_segments, block_size)
-    firsts = members.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), *KEY)).alias("first"))
-    repeat_no = F.row_number().over(Window.partitionBy(KEY).orderBy("id"))
-    once_each = packed(docs).withColumn("repeat_no", repeat_no).where("repeat_no = 1")
-    return once_each.join(firsts.select("first.id", "first.check"), KEY, "left_semi").select("row.*")
+    keys = members.groupBy("group", F.isnull("doc_id").alias("is_unnamed"), *KEY).count()
+    firsts = store(keys.groupBy("group").agg(F.min(F.struct("is_unnamed", *KEY, "count")).alias("min")).select("min.*"))
+    single, repeated = (firsts.where(condition).select(KEY) for condition in ("count = 1", "count > 1"))
+    kept = lookup_join(packed(docs), single, KEY, "left_semi").select("row")
+    if not repeated.isEmpty():
+        repeat_no = F.row_number().over(Window.partitionBy(KEY).orderBy("id"))
+        repeats = lookup_join(packed(docs), repeated, KEY, "left_semi").withColumn("repeat_no", repeat_no)
+        kept = kept.union(repeats.where("repeat_no = 1").select("row"))
+    return kept.select("row.*")
 
 
 def cheapest_segments(n_fingerprints: int, max_distance: int) -> int:

@@ -74,6 +74,17 @@ def with_calendar(rows: DataFrame, holidays: DataFrame, settings: Settings = DEF
     )
 
 
+def calendar_fingerprint() -> Column:
+    """A hash of all that the calendar columns do to a timetable. A holiday that it does not show makes no difference."""
+    first_day, n_slots, weekends = F.col("first_day"), F.col("n_slots"), F.array_sort(F.array_distinct("weekends"))
+
+    def matters(day: Column) -> Column:
+        is_shown = (len(SESSIONS) * F.datediff(day, first_day)).between(0, n_slots - 1)
+        return is_shown & ~F.array_contains(weekends, day_name(day))
+
+    return F.xxhash64(first_day, n_slots, weekends, F.sort_array(F.filter("holidays", matters)))
+
+
 def is_closed(day: Column, calendar: Column | None = None) -> Column:
     """Whether a day is a weekend or a holiday, by the row's calendar columns or by a struct that holds them."""
     weekends, holidays = (F.col(name) if calendar is None else calendar[name] for name in ("weekends", "holidays"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.operators.bookings import valid_bookings, valid_bookings_of
+from termloom.operators.bookings import valid_bookings
 from termloom.operators.cells import CELL, labelled_bookings
 from termloom.operators.skew import lookup_join, number_rows
 from termloom.session import materialize
@@ -16,23 +16,30 @@ VERSION = ["version_no", "from_export_id", "to_export_id"]
 
 
 def cell_versions(raw: DataFrame, settings: Settings = DEFAULTS, exports_per_era: int = EXPORTS_PER_ERA) -> DataFrame:
-    """The history of every cell: one row for each run of exports that give it the same label.
+    """The history of every cell of some raw bookings; see ``versions_of``."""
+    exports = materialize(raw.select("school_id", "export_id").distinct())
+    return versions_of(export_labels(valid_bookings(raw), settings), exports, exports_per_era)
+
+
+def export_labels(bookings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The label that each export gives each cell in which it has typed bookings."""
+    by_export = labelled_bookings(bookings, settings).groupBy(*CELL, "export_id")
+    return by_export.agg(F.max_by("detail", "row_no").alias("detail"))
+
+
+def versions_of(labels: DataFrame, exports: DataFrame, exports_per_era: int = EXPORTS_PER_ERA) -> DataFrame:
+    """One row for each run of exports that give a cell the same label. ``exports`` has their (school_id, export_id).
 
     A cell has one value per export of its school at most. A school with very many exports has them cut into
     eras, so that no window grows with the history; versions that span eras are joined up afterwards.
     """
-    exports = materialize(raw.select("school_id", "export_id").distinct())
     long_lived = exports.groupBy("school_id").count().where(F.col("count") > exports_per_era).select("school_id")
     if long_lived.isEmpty():
-        return _versions_in_era(valid_bookings(raw).withColumn("era", F.lit(0)), settings).drop("era")
+        return _versions_in_era(labels.withColumn("era", F.lit(0))).drop("era")
 
-    eras = number_rows(exports, ["school_id"], ["export_id"], "export_no").select(
-        "export_id",
-        F.col("school_id").alias("sender"),
-        F.floor((F.col("export_no") - 1) / exports_per_era).alias("era"),
-    )
-    bookings = valid_bookings_of(raw, eras).where(F.col("school_id") == F.col("sender"))
-    versions = materialize(_versions_in_era(bookings, settings))
+    numbered = number_rows(exports, ["school_id"], ["export_id"], "export_no")
+    eras = numbered.select(*exports.columns, F.floor((F.col("export_no") - 1) / exports_per_era).alias("era"))
+    versions = materialize(_versions_in_era(lookup_join(labels, eras, exports.columns)))
     whole = lookup_join(versions, long_lived, ["school_id"], "left_anti").drop("era")
     return whole.unionByName(_join_eras(lookup_join(versions, long_lived, ["school_id"], "left_semi")))
 
@@ -44,14 +51,11 @@ def versions_in_force(history: DataFrame, export_id: Column) -> DataFrame:
     return in_force.withColumns(dict.fromkeys(["hours", "students"], F.lit(None).cast("int")))
 
 
-def _versions_in_era(bookings: DataFrame, settings: Settings) -> DataFrame:
+def _versions_in_era(labels: DataFrame) -> DataFrame:
     history = Window.partitionBy(*CELL, "era").orderBy("export_id")
     whole_era = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        labelled_bookings(bookings, settings)
-        .groupBy(*CELL, "era", "export_id")
-        .agg(F.max_by("detail", "row_no").alias("detail"))
-        .withColumns(
+        labels.withColumns(
             {
                 "starts_version": ~F.col("detail").eqNullSafe(F.lag("detail").over(history)),
                 "exports_left": F.count("*").over(whole_era) - F.row_number().over(history) + 1,

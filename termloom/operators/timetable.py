@@ -113,16 +113,17 @@ def by_week(schedules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def count_changes(schedules: DataFrame, earlier: DataFrame) -> DataFrame:
     """Per sheet, how many timetable rows are new or show something other than in the earlier schedules.
 
-    Both must start on the same day. Only schedules that differ are unfolded, and no dense rows are joined.
+    Only schedules that differ are unfolded, and no dense rows are joined.
     """
-    state, old, slot = F.struct("booked", "n_slots", "weekends", "holidays"), F.col("before"), F.col("slot")
-    day = slot_date(slot, F.col("first_day"))
+    state = F.struct("booked", "first_day", "n_slots", "weekends", "holidays")
+    old, slot, first_day = F.col("before"), F.col("slot"), F.col("first_day")
+    day, old_slot = slot_date(slot, first_day), slot + len(SESSIONS) * F.datediff(first_day, old.first_day)
 
     def shown(cell: Column, closed: Column) -> Column:
         return F.struct(*[value.alias(name) for name, value in _shown(cell, closed).items()])
 
     now = shown(F.col("cell"), is_closed(day))
-    then = F.when(slot < old.n_slots, shown(F.get("old_cells", slot), is_closed(day, old)))
+    then = F.when(old_slot.between(0, old.n_slots - 1), shown(F.get("old_cells", old_slot), is_closed(day, old)))
     n_changed = F.when(old.isNull(), F.col("n_slots")).otherwise((slot.isNotNull() & ~now.eqNullSafe(then)).cast("int"))
     cells = F.when(state != old, fill_gaps(F.col("booked"), F.col("n_slots")))
     return (

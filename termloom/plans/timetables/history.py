@@ -5,13 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.operators.bookings import SCHOOL
 from termloom.operators.calendars import holiday_lists
-from termloom.operators.history import VERSION, cell_versions, versions_in_force
+from termloom.operators.cells import CELL
+from termloom.operators.history import VERSION, export_labels, versions_in_force, versions_of
 from termloom.operators.timetable import schedules_of, unfold
 from termloom.plans.results import result
+from termloom.plans.timetables.coverage import COVERED, bookings_in, cover, has_same_rules, pending_exports
 from termloom.settings import DEFAULTS, Settings
+from termloom.sinks.filesystem import Folder
 from termloom.sinks.output import Output
-from termloom.sources.tables import Inputs, read_table, read_tables
+from termloom.sources.listing import stamp_of_files
+from termloom.sources.tables import Inputs, path_of, read_table, read_tables
 
 
 def cell_history(
@@ -19,18 +24,27 @@ def cell_history(
 ) -> DataFrame:
     """Keep every version of every cell, so that the timetable can be read as of any export.
 
-    Publishes ``cell_history``, and the last export that it covers as ``history_end``. A version holds from
-    ``from_export_id`` up to, not including, ``to_export_id``.
+    Publishes ``cell_history``, in which a version holds from ``from_export_id`` up to, not including, ``to_export_id``.
+    What each export gave each cell is kept in ``export_labels``. So the bookings may be the whole history or just the
+    latest delivery, a late export takes its place among the versions, and only its school's are worked out again.
     """
-    raw = read_table(spark, inputs, "bookings", settings)
-    history = result(
-        cell_versions(raw, settings),
-        """school_id bigint, target string, resource string, class_date date, session string, version_no int,
-           detail string, from_export_id bigint, to_export_id bigint, n_exports bigint""",
-    )
-    with Output(spark, output_dir).release() as release:
-        release.write("history_end", raw.agg(F.max("export_id").alias("export_id")))
-        return release.write("cell_history", history)
+    # Taken before the bookings are listed, so that a file that arrives in between is noticed next time.
+    stamp = _stamp(spark, path_of(inputs, "bookings"))
+    raw, output = read_table(spark, inputs, "bookings", settings), Output(spark, output_dir)
+    with output.release() as release:
+        exports = pending_exports(output, raw, settings, "cell_history")
+        exports = cover(release, exports, settings, ["export_labels", "cell_history"])
+        release.notes(COVERED)["bookings_stamp"] = stamp
+        release.upsert("export_labels", export_labels(bookings_in(raw, exports), settings), [*CELL, "export_id"])
+
+        schools = exports.select(*SCHOOL).distinct() if "cell_history" in release else None
+        history = result(
+            versions_of(release.read("export_labels", among=schools), release.read(COVERED, among=schools)),
+            """school_id bigint, target string, resource string, class_date date, session string, version_no int,
+               detail string, from_export_id bigint, to_export_id bigint, n_exports bigint""",
+        )
+        release.upsert("cell_history", history, SCHOOL, schools)
+        return release.read("cell_history")
 
 
 def timetable_as_of(
@@ -44,14 +58,15 @@ def timetable_as_of(
     """Read every teacher's and venue's timetable as it stood at one export, from the stored cell history.
 
     The export is ``export_id``, or else the last one made before a day. ``history_dir`` is an output of
-    ``cell_history``. The bookings are read only to publish the history there, if it has none yet or an export up to
-    the wanted one is newer than it. After older exports have come in late, run ``cell_history`` again.
+    ``cell_history``. The bookings are read only if their files have changed since, to take in the exports that have
+    arrived, however old they are. Without any bookings, the history must cover every listed export up to the wanted one.
     """
     exports, schools, pages = read_tables(spark, inputs, "booking_exports", "schools", "calendar_pages")
     if export_id is None:
         export_id = exports.where(F.col("exported_at").cast("date") < made_before).agg(F.max("export_id")).first()[0]
     as_of, output = F.lit(export_id).cast("bigint"), Output(spark, history_dir)
-    if not _covers(output, exports.where(F.col("headings").isNotNull() & (F.col("export_id") <= as_of))):
+    needed = exports.where(F.col("headings").isNotNull() & (F.col("export_id") <= as_of))
+    if not _is_current(output, path_of(inputs, "bookings"), needed, settings):
         cell_history(spark, inputs, output.folder.uri, settings)
 
     cells = versions_in_force(output.read("cell_history"), as_of)
@@ -63,8 +78,13 @@ def timetable_as_of(
     )
 
 
-def _covers(output: Output, exports: DataFrame) -> bool:
-    if "history_end" not in output:
+def _stamp(spark: SparkSession, bookings: str | None) -> int | None:
+    return stamp_of_files(spark, bookings) if bookings and Folder(spark, bookings).roots() else None
+
+
+def _is_current(output: Output, bookings: str | None, needed: DataFrame, settings: Settings) -> bool:
+    if not has_same_rules(output, settings):
         return False
-    last = F.lit(output.read("history_end").first().export_id)
-    return exports.where(last.isNull() | (F.col("export_id") > last)).isEmpty()
+    if (stamp := _stamp(output.spark, bookings)) is not None:
+        return stamp == output.notes(COVERED).get("bookings_stamp")
+    return needed.join(output.read(COVERED), "export_id", "left_anti").isEmpty()

@@ -26,14 +26,19 @@ def defined_rows(folder: str, name: str) -> list[dict]:
 
 def assert_matches_definition(result: DataFrame, folder: str, name: str) -> int:
     """Check columns, types and the exact multiset of rows against ``NAME.sql``; return the number of rows."""
+    return assert_matches_sql(result, folder, definition_of(name))
+
+
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """The same against any statement."""
     database = connect(folder)
     database.register("actual", result.toArrow())
-    database.execute(f"CREATE TABLE expected AS {definition_of(name)}")
+    database.execute(f"CREATE TABLE expected AS {sql}")
     actual, expected = database.sql("FROM actual"), database.sql("FROM expected")
     assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
     surplus = database.sql("FROM actual EXCEPT ALL FROM expected ORDER BY ALL LIMIT 3").fetchall()
     missing = database.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL LIMIT 3").fetchall()
-    assert not surplus and not missing, f"{name}: surplus {surplus}, missing {missing}"
+    assert not surplus and not missing, f"surplus {surplus}, missing {missing}"
     return len(expected)
 
 

@@ -1,7 +1,9 @@
 """The containment search against a comparison of all pairs."""
 
 import random
+import re
 import string
+from functools import cache
 
 import pytest
 
@@ -15,12 +17,18 @@ PAIR = ["doc_id", "item_id", "n_shared", "n_shingles"]
 
 
 def all_pairs(docs: list[tuple], items: list[tuple]) -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        words = words_of(lower_ascii(text).translate(dict.fromkeys(map(ord, string.punctuation), " ")))
-        return set(zip(*[words[shift:] for shift in range(5)]))
+    @cache
+    def bare_words(text: str | None) -> list[str]:
+        spaced = re.sub("[\u3000-\u9fff\uff00-\uffef]", r" \g<0> ", lower_ascii(text))
+        return words_of(spaced.translate(dict.fromkeys(map(ord, string.punctuation), " ")))
 
-    docs, items = ([(key, shingles(text)) for key, text in rows] for rows in (docs, items))
-    pairs = ((n, item_id, len(own & wanted), len(wanted)) for n, own in docs for item_id, wanted in items if wanted)
+    @cache
+    def shingles(text: str | None, width: int) -> set:
+        return set(zip(*[bare_words(text)[shift:] for shift in range(width)]))
+
+    widths = [(item_id, text, min(5, len(bare_words(text)))) for item_id, text in items]
+    wanted = [(item_id, shingles(text, width), width) for item_id, text, width in widths if width]
+    pairs = ((n, item, len(shingles(text, width) & own), len(own)) for n, text in docs for item, own, width in wanted)
     return sorted(pair for pair in pairs if 5 * pair[2] >= 4 * pair[3])
 
 
@@ -42,6 +50,17 @@ def test_items_of_all_sizes_are_found_whole_edited_or_scattered(spark, index_byt
     assert 90 < len(expected) < 160 and expected[-1][:2] == (len(texts) - 1, 4)
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, 0])
+def test_items_shorter_than_a_shingle_or_without_spaces_are_found(spark, index_bytes):
+    items = ["Who wrote Moby Dick?", "Define entropy, please", "Name it", "Photosynthesis", "日本の首都はどこですか？"]
+    texts = ["Quiz: who wrote 'Moby Dick'? Name it.", "Who wrote Moby? Rename it.", "photosynthesis", "問題：日本の首都はどこですか？東京。"]
+    texts.append("Now define\nentropy please and go on")
+    found = find_leaks(documents(spark, texts), documents(spark, items, ITEMS), index_bytes=index_bytes)
+    expected = all_pairs(list(enumerate(texts)), list(enumerate(items)))
+    assert rows_of(found, *PAIR) == expected
+    assert [pair[:2] for pair in expected] == [(0, 0), (0, 2), (2, 3), (3, 4), (4, 1)]
+
+
 def test_the_threshold_itself_counts_and_only_leaking_rows_go(spark):
     item = random_words(random.Random(9), 14)
     at_limit, below = " ".join(item[:12]), " ".join(item[:11])

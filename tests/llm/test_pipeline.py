@@ -60,6 +60,16 @@ def test_each_stage_removes_its_own_case_and_leaves_the_rest(spark, folder):
     assert copies == dict.fromkeys([None, 10, 13, 14, 17], 2)
 
 
+def test_every_stage_takes_ids_that_are_text_and_keeps_columns_named_like_its_own(spark, folder):
+    rows = [(name, text, "en", "web") for name, text in zip(["page-a", "page-b", "7"], OWN)]
+    docs = documents(spark, rows, SCHEMA.replace("doc_id long", "doc_id string"))
+    docs = first = docs.withColumns({"n_chars": F.array(F.lit(1)), "copy_no": F.lit("mine")})
+    for name, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+        assert rows_of(docs.select(first.columns).distinct()) == rows_of(first), name
+    assert docs.columns[-1] == "copy_no_2"
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
 

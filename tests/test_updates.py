@@ -1,5 +1,6 @@
 """Publishing, and jobs that update what they published before, also after a stop."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -9,11 +10,13 @@ import pytest
 
 from termloom import Output, Settings
 from termloom.plans.intake.jobs import current_bookings
-from termloom.plans.timetables.history import timetable_as_of
+from termloom.plans.timetables.history import cell_history, timetable_as_of
+from termloom.plans.timetables.jobs import timetable_build
 from termloom.plans.timetables.updates import cell_store_upsert, timetable_refresh
 from termloom.sinks import output as output_module
+from termloom.sources.tables import InputError
 from termloom.streaming.jobs import stream_closed_day_alerts, stream_resource_totals
-from tests.builders import booking, export, export_rows
+from tests.builders import booking, export, export_rows, pages, school
 from tests.comparing import assert_matches_definition, rows_of
 from tests.stopping import Stop, stop_before_publishing
 
@@ -232,3 +235,56 @@ def test_a_past_timetable_needs_the_bookings_only_for_exports_that_the_history_l
     assert subject_as_of(1, n_listed=2, with_bookings=True) == [("S1",)]
     assert subject_as_of(0, n_listed=3, with_bookings=False) == [("S0",)]
     assert subject_as_of(2, n_listed=3, with_bookings=True) == [("S2",)]
+
+
+def test_a_stored_history_takes_in_an_older_export_that_arrives_late(spark, awkward, tables, tmp_path):
+    rows = pq.read_table(f"{awkward}/bookings.parquet").to_pylist()
+    late = sorted({row["export_id"] for row in rows})[:-1:2]
+    cell_history(spark, tables(bookings=[row for row in rows if row["export_id"] not in late]), str(tmp_path))
+    no_bookings = {name: f"{awkward}/{name}.parquet" for name in ("booking_exports", "schools", "calendar_pages")}
+    with pytest.raises(InputError, match="bookings"):
+        timetable_as_of(spark, no_bookings, str(tmp_path))
+    assert_matches_definition(timetable_as_of(spark, awkward, str(tmp_path)), awkward, "timetable_as_of")
+    assert_matches_definition(plainly_read(Output(spark, str(tmp_path)), "cell_history"), awkward, "cell_history")
+
+
+def test_a_late_export_alone_splits_the_version_that_it_falls_into(spark, tables, tmp_path):
+    def deliver(subjects: dict[int, str]) -> list[tuple]:
+        rows = [row for n, subject in subjects.items() for row in export_rows(booking(subject=subject), export_id=n)]
+        history = cell_history(spark, tables(bookings=rows), str(tmp_path), Settings(targets={"Gp": "[Subject]"}))
+        return rows_of(history, "version_no", "detail", "from_export_id", "to_export_id", "n_exports")
+
+    assert deliver({1: "Art", 3: "Art", 4: "Art"}) == [(1, "Art", 1, None, 3)]
+    assert deliver({2: "Bio"}) == [(1, "Art", 1, 2, 1), (2, "Bio", 2, 3, 1), (3, "Art", 3, None, 2)]
+
+
+def test_another_calendar_rebuilds_its_schools_from_the_stored_cells_and_other_labels_need_the_bookings(
+    spark, tables, tmp_path
+):
+    def inputs(bookings: list[dict], *days: int) -> str:
+        texts = [f"Year 2023\nSeptember\n{day} General holiday (Oak Day)" for day in days]
+        calendars = [page for doc_id, text in enumerate(texts, 1) for page in pages(text, doc_id=doc_id)]
+        return tables(bookings=bookings, schools=[school(1), school(2, doc_id=2)], calendar_pages=calendars)
+
+    def changes(given: str, settings: Settings) -> list[tuple]:
+        summary = timetable_refresh(spark, given, str(tmp_path), settings)
+        return rows_of(summary.where("rebuilt"), "school_id", "target", "n_changed")
+
+    def assert_is_full_build(settings: Settings) -> None:
+        built = timetable_build(spark, inputs(rows, 4, 21), settings=settings)
+        assert rows_of(plainly_read(Output(spark, str(tmp_path)), "timetable")) == rows_of(built)
+
+    rows = [*export_rows(booking()), *export_rows(booking(), export_id=2, school_id=2)]
+    week = Settings(cutoff=date(2023, 9, 7), targets={"Staff": "[Subject]"})
+    changes(inputs(rows, 20, 20), week)
+    # The second school's holiday moves too, but stays beyond the cut-off.
+    assert changes(inputs([], 4, 21), week) == [(1, "Staff", 2)]
+    longer = replace(week, first_day=date(2023, 8, 31), weekends=("Sat", "Sun"))
+    assert changes(inputs([], 4, 21), longer) == [(1, "Staff", 4), (2, "Staff", 4)]
+    assert_is_full_build(longer)
+
+    by_group = replace(longer, targets={"Gp": "[Venue]"})
+    with pytest.raises(InputError, match="need all bookings again"):
+        changes(inputs(rows[:2], 4, 21), by_group)
+    assert changes(inputs(rows, 4, 21), by_group) == [(1, "Gp", 16), (2, "Gp", 16)]
+    assert_is_full_build(by_group)
