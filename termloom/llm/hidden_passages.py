@@ -3,200 +3,208 @@
 Uncut text that is dense in earlier seeds asks for sources by keys that are too long for a scrap to have:
 
 - Whole windows. The first holder of one is a source, so words that repeat exactly are always found.
-- Pairs of seeds that lie at least half a passage apart. Seeds that have the same holders are one *class*, so a stock
-  sentence counts once, and texts of stock sentences meet only where they share two in the same order.
+- The two seeds at the ends of a possible core; see ``Matching.core_distances``. A seed stands for all with the same
+  home. Texts of stock sentences thus meet only where they share two at about the same, long distance.
 
 Each key meets its first holder. Text that is still uncut, although earlier seeds cover enough of it to be a passage,
-then meets the other holders of its rarer keys, more of them in each pass, until it is cut or none is left.
+then meets the other holders of its keys, more of them in each pass, until it is cut or none is left. Holders with the
+same words between the two seeds count as one.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import GOLDEN, bounds_of, pieces_up_to, ranges, run_starts
+from termloom.llm.arrays import GOLDEN, bounds_of, flattened, pieces_up_to, ranges, scramble
+from termloom.llm.bloom import BloomFilter
 from termloom.llm.corpus import store
 from termloom.llm.matching import Matching, grams
 from termloom.llm.meetings import PAIR, align_meetings
 from termloom.llm.seeds import SEEN, UNIQUE
-from termloom.operators.batches import map_records
-from termloom.operators.skew import flag_among, lookup_join, number_rows
-from termloom.session import task_count
+from termloom.operators.skew import lookup_join
 
 # Each pass reaches so many times as far among the holders of a key as the pass before.
-_WIDENING = 16
+WIDENING = 64
+
+_WORDS_AT_ONCE = _PAIRS_AT_ONCE = 1 << 16
 
 _STRETCH = ["start", "size", "text_start"]
-_KEYS = "start long, size long, text_start long, key long, at long"
+_CONTENT = [*_STRETCH, "words", "states", "homes"]
+
+# A probe and a posting of the same key fit if their ranges of distances, as they must be in the source, overlap.
+_KEYED = "start long, size long, text_start long, key long, at long, nearest long, farthest long"
+_PROBES = f"{_KEYED}, n_words long, first_home long, last_home long, goes_on boolean"
+_POSTINGS = f"{_KEYED}, context long"
 
 
 def with_hidden_passages(stretches: DataFrame, found: DataFrame, matching: Matching) -> DataFrame:
     """The passages ``found`` in some ``repeated_stretches``, and those that they leave."""
-    n_tasks, is_window = task_count(stretches), F.col("is_window")
-    suspects = _with_cuts(stretches.where("may_copy").select(*_STRETCH, "words", "states"), found)
-    wanted = store(map_records(suspects, partial(_wanted_keys, matching), f"{_KEYS}, is_window boolean"))
-    if wanted.isEmpty():
+    suspects = _with_cuts(stretches.where("may_copy").select(_CONTENT), found, F.lit(0), F.col("size"), matching)
+    probes = store(suspects.mapInArrow(partial(_probes, matching), _PROBES))
+    if not (n_probes := probes.count()):
         return found
-    offered = stretches.select(*_STRETCH, "words", "states")
-    offered = offered.mapInArrow(partial(_offered_keys, matching), f"{_KEYS}, is_window boolean")
-    held = store(flag_among(offered, store(wanted.select("key").distinct()), "is_wanted").where("is_wanted"))
-
-    holders = [F.bit_xor(F.xxhash64("start")).alias("class_id"), F.count("*").alias("n_holders")]
-    classes = store(held.where(~is_window).select("key", "start").distinct().groupBy("key").agg(*holders))
-    wanted_seeds = store(_seeds_by_stretch(wanted.where(~is_window), classes, matching, n_tasks))
-    held_seeds = _seeds_by_stretch(held.where(~is_window), classes, matching, n_tasks)
-    probes = map_records(wanted_seeds, partial(_probes, matching), f"{_KEYS}, goes_on boolean")
-    probes = store(probes.union(wanted.where(is_window).withColumn("is_window", F.lit(False))))
-    postings = map_records(held_seeds, partial(_postings, matching), _KEYS)
-    postings = store(postings.union(held.where(is_window).select(postings.columns)).select("key", _as_source()))
-
-    firsts = postings.groupBy("key").agg(F.min("source").alias("source"))
+    firsts = _earliest(_holders(stretches, probes, n_probes, matching), "key")
     found = found.union(align_meetings(stretches, _meet(probes, firsts), matching))
 
     def still_open(some: DataFrame) -> DataFrame:
-        seeds = lookup_join(wanted_seeds.select(*_STRETCH, "ats"), some.select("start").distinct(), ["start"])
-        uncut = map_records(_with_cuts(seeds, found), partial(_still_covered, matching), "start long")
-        return store(lookup_join(some, uncut, ["start"]).select(probes.columns))
+        return store(_with_cuts(some, found, F.col("at"), F.col("at") + F.col("n_words"), matching).select(probes.columns))
 
     probes = still_open(probes.where("goes_on"))
-    if probes.isEmpty():
+    if not (n_probes := probes.count()):
         return found
-    ranked = store(number_rows(lookup_join(postings, probes.select("key").distinct(), ["key"]), ["key"], ["source"], "rank"))
-    involved = probes.select("start").union(ranked.select("source.start")).distinct()
-    stretches, rank, n_tried = store(stretches.join(store(involved), "start")), F.col("rank"), 1
-    while not (probes := still_open(_meet(probes, ranked.where(rank == n_tried + 1)))).isEmpty():
-        next_holders = ranked.where(rank.between(n_tried + 1, n_tried * _WIDENING))
-        found, n_tried = found.union(align_meetings(stretches, _meet(probes, next_holders), matching)), n_tried * _WIDENING
+    holders = store(_earliest(_holders(stretches, probes, n_probes, matching), "key", "context"))
+    counts = holders.groupBy("key").count().where("count > 1")
+    holders = store(lookup_join(holders, counts, ["key"]).select("key", "source", F.pmod("context", "count").alias("turn")))
+    involved = probes.select("start").union(holders.select("source.start")).distinct()
+    stretches, turn, reach = store(stretches.drop("states", "homes", "links").join(involved, "start")), F.col("turn"), 1
+    while not holders.isEmpty():
+        if reach > 1 and (probes := still_open(_with_earlier(probes, _earliest(holders, "key")))).isEmpty():
+            break
+        reach *= WIDENING
+        found = found.union(align_meetings(stretches, _meet(probes, holders.where(turn < reach)), matching))
+        holders = holders.where(turn >= reach)
     return found
 
 
-def _as_source() -> Column:
-    return F.struct("start", "size", "at").alias("source")
+def _holders(stretches: DataFrame, probes: DataFrame, n_probes: int, matching: Matching) -> DataFrame:
+    """(key, context, source) wherever a stretch has the key of a probe, and for a few other keys."""
+    keys = probes.select(F.explode(F.array("key", "first_home", "last_home")).alias("key"))
+    wanted = BloomFilter.empty(n_probes).adding(keys)
+    postings = stretches.select(_CONTENT).mapInArrow(partial(_postings, matching, wanted), _POSTINGS)
+    return postings.select("key", "context", F.struct("start", "size", "at", "nearest", "farthest").alias("source"))
+
+
+def _earliest(holders: DataFrame, *by: str) -> DataFrame:
+    return holders.groupBy(*by).agg(F.min("source").alias("source"))
+
+
+def _with_earlier(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    return lookup_join(probes, holders, ["key"]).where("source.start < text_start")
 
 
 def _meet(probes: DataFrame, holders: DataFrame) -> DataFrame:
-    """The probes as meetings with the given holders of their keys, where those are in an earlier document."""
+    """The probes as meetings with those of some holders that fit them and are in an earlier document."""
+    met = _with_earlier(probes, holders).where("source.nearest <= farthest AND nearest <= source.farthest")
     source = F.col("source")
-    met = lookup_join(probes, holders, ["key"]).where(source.start < F.col("text_start"))
     return met.withColumns(dict(zip([*PAIR[2:], "shift"], [source.start, source["size"], source["at"] - F.col("at")])))
 
 
-def _with_cuts(stretches: DataFrame, found: DataFrame) -> DataFrame:
-    """The stretches that no single passage covers, with the (first word, end) of their passages as ``cuts``."""
-    cuts = found.groupBy("start").agg(F.collect_set(F.array("first", "end")).alias("cuts"))
-    rows = lookup_join(stretches, cuts, ["start"], "left").withColumn("cuts", F.coalesce("cuts", F.array()))
-    return rows.where(~F.array_contains("cuts", F.array(F.lit(0), "size")))
-
-
-def _seeds_by_stretch(seeds: DataFrame, classes: DataFrame, matching: Matching, n_tasks: int) -> DataFrame:
-    """For each stretch that has enough of some seeds: their ``ats`` in order, their ``class_ids`` and ``n_holders``."""
-    in_order = F.sort_array(F.collect_list(F.struct("at", "class_id", "n_holders"))).alias("seeds")
-    rows = lookup_join(seeds, classes, ["key"]).repartition(n_tasks, "start").groupBy(_STRETCH).agg(in_order)
-    rows = rows.where(F.size("seeds") >= matching.min_seeds)
-    return rows.selectExpr(*_STRETCH, "seeds.at AS ats", "seeds.class_id AS class_ids", "seeds.n_holders")
-
-
-def _n_uncut(stretch: Any, ats: np.ndarray, width: int) -> np.ndarray:
-    """How many of the ``width`` words from each of some are in no passage yet."""
-    is_uncut = np.ones(stretch.size, bool)
-    for first, end in stretch.cuts:
-        is_uncut[first:end] = False
-    n_before = bounds_of(is_uncut)
-    return n_before[ats + width] - n_before[ats]
-
-
-def _window_starts(ats: np.ndarray, matching: Matching) -> np.ndarray:
-    """The first words of the windows whose seeds are all among some."""
-    n_more = matching.min_words - matching.seed_words
-    return ats[:-n_more][ats[n_more:] - ats[:-n_more] == n_more]
-
-
-def _rows(stretch: Any, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    values = zip(keys.view(np.int64).tolist(), *[np.broadcast_to(column, len(keys)).tolist() for column in columns])
-    return ((stretch.start, stretch.size, stretch.text_start, *row) for row in values)
-
-
-def _wanted_keys(matching: Matching, stretches: Iterator[Any]) -> Iterator[tuple]:
-    """The windows of earlier seeds that are not wholly cut, and the uncut earlier seeds that could be a passage."""
-    for stretch in stretches:
-        words, seen = np.frombuffer(stretch.words, np.uint32), np.flatnonzero(np.frombuffer(stretch.states, "u1") == SEEN)
-        windows = _window_starts(seen, matching)
-        if len(windows := windows[_n_uncut(stretch, windows, matching.min_words) > 0]):
-            yield from _rows(stretch, grams(words, matching.min_words)[windows], windows, True)
-        uncut = seen[_n_uncut(stretch, seen, matching.seed_words) == matching.seed_words]
-        if parts := matching.possible_passages(uncut):
-            ats = np.concatenate([uncut[part] for part in parts])
-            yield from _rows(stretch, grams(words, matching.seed_words)[ats], ats, False)
-
-
-def _offered_keys(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every repeated seed, and every window of such seeds. The last words of a stretch begin no seed of its own."""
-    for batch in batches:
-        for rows in map(batch.__getitem__, pieces_up_to(batch["size"].to_numpy(), 1 << 17)):
-            words = np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint32)
-            states, sizes = np.frombuffer(b"".join(rows["states"].to_pylist()), np.uint8), rows["size"].to_numpy()
-            bounds, owners = bounds_of(sizes), np.repeat(np.arange(len(sizes)), sizes)
-            seeds = ranges(bounds[:-1], sizes - matching.seed_words + 1)
-            seeds = seeds[states[seeds] != UNIQUE]
-            for ats, width in ((seeds, matching.seed_words), (_window_starts(seeds, matching), matching.min_words)):
-                keys = grams(words, width)[ats].view(np.int64)
-                columns = [keys, ats - bounds[owners[ats]], np.full(len(ats), width == matching.min_words)]
-                names = [*_STRETCH, "key", "at", "is_window"]
-                yield pa.record_batch([*rows.select(_STRETCH).take(owners[ats]).columns, *columns], names)
-
-
-def _class_pairs(ats: np.ndarray, class_ids: np.ndarray, nearest: int, farthest: int) -> tuple[np.ndarray, ...]:
-    """A key, and a seed of either, for each two runs of one class that have seeds so many words apart."""
-    heads = run_starts(class_ids)
-    firsts, lasts = ats[heads], ats[np.append(heads[1:], len(ats)) - 1]
-    lows = np.maximum(np.searchsorted(lasts, firsts + nearest), np.arange(len(heads)))
-    counts = np.maximum(np.searchsorted(firsts, lasts + farthest, "right") - lows, 0)
-    ones, others = np.repeat(heads, counts), heads[ranges(lows, counts)]
-    return class_ids[ones].view(np.uint64) * GOLDEN + class_ids[others].view(np.uint64), ones, others
-
-
-def _distances(matching: Matching) -> tuple[int, int]:
-    """Every seed of a passage has another within this range of distances, on the side of the passage's farther end."""
-    nearest = (matching.min_words - matching.seed_words) // 2
-    return nearest, nearest + matching.max_step
-
-
-def _postings(matching: Matching, stretches: Iterator[Any]) -> Iterator[tuple]:
-    """The pairs that a source can answer to. Edits may have brought two seeds closer or taken them apart."""
-    for stretch in stretches:
-        ats, class_ids = np.array(stretch.ats), np.array(stretch.class_ids)
-        for part in matching.possible_sources(ats):
-            keys, ones, _ = _class_pairs(ats[part], class_ids[part], 0, _distances(matching)[1] + matching.min_words)
-            keys, examples = np.unique(keys, return_index=True)
-            yield from _rows(stretch, keys, ats[part][ones[examples]])
-
-
-def _probes(matching: Matching, stretches: Iterator[Any]) -> Iterator[tuple]:
-    """The pairs that a stretch asks by, and whether each ``goes_on`` after its first holder."""
-    for stretch in stretches:
-        ats, class_ids, n_holders = map(np.array, (stretch.ats, stretch.class_ids, stretch.n_holders))
-        is_needed = np.zeros(len(ats), bool)
-        for part in matching.covered_passages(ats):
-            is_needed[part] = _cannot_be_spared(ats[part], n_holders[part], matching)
-        is_needed = np.isin(class_ids, class_ids[is_needed])
-        keys, ones, others = _class_pairs(ats, class_ids, *_distances(matching))
-        yield from _rows(stretch, keys, ats[ones], is_needed[ones] | is_needed[others])
-
-
-def _cannot_be_spared(ats: np.ndarray, n_holders: np.ndarray, matching: Matching) -> np.ndarray:
-    """All seeds but the most frequent ones that are no passage by themselves, such as those of a common line."""
-    ranks = np.argsort(np.argsort(-n_holders, kind="stable"))
-    return ranks >= bisect_left(range(len(ats)), True, key=lambda n: bool(matching.covered_passages(ats[ranks <= n])))
-
-
-def _still_covered(matching: Matching, stretches: Iterator[Any]) -> Iterator[tuple]:
-    for stretch in stretches:
-        ats = np.array(stretch.ats)
-        if matching.covered_passages(ats[_n_uncut(stretch, ats, matching.seed_words) == matching.seed_words]):
-            yield (stretch.start,)
+def _with_cuts(rows: DataFrame, found: DataFrame, first: Column, end: Column, matching: Matching) -> DataFrame:
+    """Add the (first word, end) of their stretch's passages as ``cuts``, to the rows whose words have room for another."""
+
+    def passing(before: Column, cut: Column) -> Column:
+        reached, room = before[0], before[1]
+        return F.array(F.greatest(reached, cut[1]), F.greatest(room, F.least(cut[0], end) - reached))
+
+    cuts = found.groupBy("start").agg(F.sort_array(F.collect_set(F.array("first", "end"))).alias("cuts"))
+    rows = lookup_join(rows, cuts, ["start"], "left").withColumn("cuts", F.coalesce("cuts", F.array()))
+    nothing_passed = F.array(first, F.lit(0)).cast("array<long>")
+    room = F.aggregate("cuts", nothing_passed, passing, lambda before: passing(before, F.array(end, end))[1])
+    return rows.where(room >= matching.min_words)
+
+
+class _Stretches:
+    """Some stretches laid end to end. The last words of each begin no seed of its own."""
+
+    def __init__(self, rows: pa.RecordBatch, matching: Matching):
+        self.rows, self.matching, sizes = rows, matching, rows["size"].to_numpy()
+        self.words, self.states, self.homes = (
+            np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in zip(_CONTENT[-3:], ("u4", "u1", "u4"))
+        )
+        self.bounds, self.owners = bounds_of(sizes), np.repeat(np.arange(len(sizes)), sizes)
+        self.seeds = ranges(self.bounds[:-1], sizes - matching.seed_words + 1)
+
+    @classmethod
+    def of(cls, batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator["_Stretches"]:
+        for batch in batches:
+            yield from (cls(batch[rows], matching) for rows in pieces_up_to(batch["size"].to_numpy(), _WORDS_AT_ONCE))
+
+    def spaced(self, ats: np.ndarray) -> np.ndarray:
+        """With this much room between the stretches, no core runs from one into the next."""
+        return ats + self.owners[ats] * self.matching.source_distances.stop
+
+    def home_keys(self, ats: np.ndarray) -> np.ndarray:
+        """The homes of some seeds as 64-bit hashes."""
+        return scramble(self.homes[ats].astype(np.uint64))
+
+    def windows(self, ats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and first words of the windows whose seeds are all among some."""
+        n_more = self.matching.min_words - self.matching.seed_words
+        firsts = ats[:-n_more][ats[n_more:] - ats[:-n_more] == n_more]
+        return grams(self.words, self.matching.min_words)[firsts], firsts
+
+    def pairs(self, ats: np.ndarray, distances: range) -> Iterator[np.ndarray]:
+        """Cut some seeds into runs of one home, and pair the runs that have seeds at one of the distances.
+
+        Yields five rows: keys, the index of the first and of the last seed, and their nearest and farthest distance.
+        """
+        spaced, homes, is_edge = self.spaced(ats), self.homes[ats].astype(np.uint64), np.ones(len(ats) + 1, bool)
+        is_edge[1:-1] = (homes[1:] != homes[:-1]) | (np.diff(spaced) > 1)
+        heads, tails = np.flatnonzero(is_edge[:-1]), np.flatnonzero(is_edge[1:])
+        lows = np.searchsorted(spaced[tails], spaced[heads] + distances.start)
+        counts = np.maximum(np.searchsorted(spaced[heads], spaced[tails] + distances.stop) - lows, 0)
+        for runs in pieces_up_to(counts, _PAIRS_AT_ONCE):
+            ones, others = np.repeat(np.arange(runs.start, runs.stop), counts[runs]), ranges(lows[runs], counts[runs])
+            firsts, lasts = heads[ones], tails[others]
+            nearest = np.maximum(spaced[heads[others]] - spaced[tails[ones]], distances[0])
+            farthest = np.minimum(spaced[lasts] - spaced[firsts], distances[-1])
+            yield np.stack([scramble(homes[firsts] << 32 | homes[lasts]).view("i8"), firsts, lasts, nearest, farthest])
+
+    def keyed(self, keys: np.ndarray, ats: np.ndarray, kinds: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+        """The first row of each key and kind in each stretch."""
+        owners = self.owners[ats]
+        _, kept = np.unique((keys.view("u8") * GOLDEN + kinds.view("u8")) * GOLDEN + owners.view("u8"), True)
+        columns = {"key": keys.view("i8"), "at": ats - self.bounds[owners], "nearest": 0, "farthest": 0, **more}
+        values = [np.broadcast_to(column, len(keys))[kept] for column in columns.values()]
+        return pa.record_batch([*self.rows.select(_STRETCH).take(owners[kept]).columns, *values], [*_STRETCH, *columns])
+
+
+def _probes(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of earlier seeds that are not wholly cut, and the pairs of uncut ones that could end a core.
+
+    A meeting takes in the words around its key, so a window that repeats at once is asked for only now and then.
+    """
+
+    def extents(some: _Stretches, firsts: np.ndarray, lasts: np.ndarray) -> dict[str, np.ndarray]:
+        first_homes, last_homes = (some.home_keys(ats).view("i8") for ats in (firsts, lasts))
+        return {"n_words": lasts + matching.seed_words - firsts, "first_home": first_homes, "last_home": last_homes}
+
+    for some in _Stretches.of(batches, matching):
+        cuts, cut_bounds = flattened(some.rows["cuts"])
+        edges = cuts.flatten().to_numpy().reshape(-1, 2).T + np.repeat(some.bounds[:-1], np.diff(cut_bounds))
+        opened, closed = (np.bincount(side, minlength=len(some.words) + 1) for side in edges)
+        n_uncut, seen = bounds_of(np.cumsum(opened - closed) == 0), some.seeds[some.states[some.seeds] == SEEN]
+
+        keys, ats = some.windows(seen)
+        is_open = n_uncut[ats + matching.min_words] > n_uncut[ats]
+        keys, ats = keys[is_open], ats[is_open]
+        places = (ats - some.bounds[some.owners[ats]]) // (matching.min_source_words // 4 + 1)
+        yield some.keyed(keys, ats, places, **extents(some, ats, ats + matching.core_distances[0]), goes_on=False)
+
+        ats = seen[n_uncut[seen + matching.seed_words] - n_uncut[seen] == matching.seed_words]
+        least, most = matching.debts(some.spaced(ats))
+        for pairs in some.pairs(ats, matching.core_distances):
+            keys, firsts, lasts, *distances = pairs[:, least[pairs[2]] - least[pairs[1]] <= matching.credit]
+            nearest, farthest = matching.in_source(*distances)
+            more = {**extents(some, ats[firsts], ats[lasts]), "goes_on": most[lasts] - most[firsts] <= matching.credit}
+            yield some.keyed(keys, ats[firsts], np.arange(len(keys)), nearest=nearest, farthest=farthest, **more)
+
+
+def _postings(matching: Matching, wanted: BloomFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted windows and pairs of repeated seeds. A pair's ``context`` sums all seeds from one to the other."""
+    for some in _Stretches.of(batches, matching):
+        ats = some.seeds[some.states[some.seeds] != UNIQUE]
+        keys, firsts = some.windows(ats)
+        is_wanted = wanted.hold(keys)
+        yield some.keyed(keys[is_wanted], firsts[is_wanted], np.zeros(1, np.int64), context=0)
+
+        ats = ats[wanted.hold(some.home_keys(ats))]
+        sums = np.cumsum(np.insert(grams(some.words, matching.seed_words), 0, 0)).view("i8")
+        for pairs in some.pairs(ats, matching.source_distances):
+            keys, firsts, lasts, nearest, farthest = pairs[:, wanted.hold(pairs[0].view("u8"))]
+            contexts = sums[ats[lasts] + 1] - sums[ats[firsts]]
+            yield some.keyed(keys, ats[firsts], contexts, nearest=nearest, farthest=farthest, context=contexts)

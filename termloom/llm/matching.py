@@ -66,32 +66,66 @@ class Matching:
         """The edits allowed per word, rounded up so that a passage exactly at the limit counts."""
         return 1 - self.min_similarity + 1e-9
 
+    @property
+    def core_distances(self) -> range:
+        """How far apart the first and the last seed of a *core* begin: of a short passage, such as each one holds.
+
+        A passage falls into pieces that end at the first seed that makes them long enough, and the last piece takes in
+        what is left over. If all had too many edits, so would the passage.
+        """
+        nearest = self.min_words - self.seed_words
+        return range(nearest, 2 * nearest + self.max_step)
+
+    @property
+    def source_distances(self) -> range:
+        """How far apart those two seeds can begin in the source."""
+        nearest, farthest = self.in_source(self.core_distances[0], self.core_distances[-1])
+        return range(nearest, farthest + 1)
+
+    @property
+    def credit(self) -> int:
+        """By how much the ``debts`` may rise from the first seed of a passage to its last."""
+        return self._allowance * self.seed_words
+
+    @property
+    def _allowance(self) -> int:
+        return math.ceil(round(_EDIT * (1 - self.min_similarity), 6))
+
+    def in_source[T](self, nearest: T, farthest: T) -> tuple[T, T]:
+        """The least and greatest distance in the source of two seeds that end a passage, given those in the copy."""
+        fewer, more = ((distance + self.seed_words) * self._allowance // _EDIT for distance in (nearest, farthest))
+        return nearest - fewer, farthest + more
+
+    def debts(self, ats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edits up to each of some seeds, less what the words allow: at least, and if all words outside are edits."""
+        steps = np.diff(ats)
+        edits = self._fewest_edits(steps), np.maximum(steps > 1, steps - self.seed_words)
+        return self._debts(steps, edits[0], steps), self._debts(steps, edits[1], steps)
+
     def possible_passages(self, ats: np.ndarray) -> list[slice]:
         """The ranges of some seeds, given by their first words in order, that passages could be made of."""
         steps = np.diff(ats)
-        return self._within_budget(ats, self._fewest_edits(steps), steps, self.min_words)
+        return self._within_budget(ats, self._debts(steps, self._fewest_edits(steps), steps), self.min_words)
 
     def possible_sources(self, ats: np.ndarray) -> list[slice]:
         """The same for sources. Between two seeds the copy may have more words, as many as its edits allow."""
-        edits = self._fewest_edits(np.diff(ats))
-        return self._within_budget(ats, edits, self.seed_words * edits + 1, self.min_source_words)
-
-    def covered_passages(self, ats: np.ndarray) -> list[slice]:
-        """The possible passages that are similar enough even if every word outside these seeds is an edit."""
         steps = np.diff(ats)
-        return self._within_budget(ats, np.maximum(steps > 1, steps - self.seed_words), steps, self.min_words)
+        edits = self._fewest_edits(steps)
+        return self._within_budget(ats, self._debts(steps, edits, self.seed_words * edits + 1), self.min_source_words)
 
     def _fewest_edits(self, steps: np.ndarray) -> np.ndarray:
         return (steps + self.seed_words - 2) // self.seed_words
 
-    def _within_budget(self, ats: np.ndarray, edits: np.ndarray, n_words: np.ndarray, min_words: int) -> list[slice]:
-        """Unite the long enough ranges in which the ``n_words`` from each seed to the next pay for the ``edits``."""
+    def _debts(self, steps: np.ndarray, edits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """Sum up what the ``n_words`` from each seed to the next leave unpaid of the ``edits``."""
+        return bounds_of(np.where(steps > self.max_step, _EDIT * (len(steps) + 1), _EDIT * edits - self._allowance * n_words))
+
+    def _within_budget(self, ats: np.ndarray, debts: np.ndarray, min_words: int) -> list[slice]:
+        """Unite the long enough ranges that pay for their edits."""
         if len(ats) < self.min_seeds:
             return []
-        allowance = math.ceil(round(_EDIT * (1 - self.min_similarity), 6))
-        debts = bounds_of(np.where(np.diff(ats) > self.max_step, _EDIT * len(ats), _EDIT * edits - allowance * n_words))
         lowest_from = np.minimum.accumulate(debts[::-1])[::-1]
-        tails = np.searchsorted(lowest_from, debts + allowance * self.seed_words, "right") - 1
+        tails = np.searchsorted(lowest_from, debts + self.credit, "right") - 1
         is_long = (ats[tails] + self.seed_words - ats >= min_words) & (tails - np.arange(len(ats)) >= self.min_seeds - 1)
         heads = np.flatnonzero(is_long)
         is_break = np.ones(len(heads) + 1, bool)

@@ -4,17 +4,21 @@ A *meeting* names a stretch by its ``start`` and ``size``, another by ``source_s
 ``shift`` from a word of the first to the same word in the second.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched, groupby
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.chaining import shared_passages
+from termloom.llm.arrays import bounds_of, pieces_up_to
+from termloom.llm.chaining import Passage, shared_passages
 from termloom.llm.corpus import KEY, store
-from termloom.llm.matching import Matching
+from termloom.llm.matching import Matching, grams
 from termloom.operators.batches import map_records
 from termloom.operators.skew import lookup_join
 from termloom.session import task_count
@@ -24,6 +28,8 @@ PAIR = ["start", "size", "source_start", "source_size"]
 # A place finds its stretch among those that touch the same cell of 256 places.
 _CELL_BITS = 8
 
+_PAIRS_AT_ONCE, _BYTES_AT_ONCE = 256, 1 << 18
+
 
 def follow_links(stretches: DataFrame) -> DataFrame:
     """The meetings of each stretch with those that its links point into."""
@@ -54,18 +60,52 @@ def align_meetings(stretches: DataFrame, meetings: DataFrame, matching: Matching
 
     owns = stretches.select("start", "text_start", *KEY, "words")
     sources = stretches.select(F.col("start").alias("source_start"), F.col("id").alias("source_id"), "words")
-    pairs = lookup_join(pairs, owns, ["start"]).withColumns(excerpt("own", -F.col("rough_shift"), "source_size"))
-    pairs = lookup_join(pairs.drop("words"), sources, ["source_start"])
-    pairs = pairs.withColumns(excerpt("source", F.col("rough_shift"), "size")).drop("words")
+    pairs = lookup_join(pairs, sources, ["source_start"]).withColumns(excerpt("source", F.col("rough_shift"), "size"))
+    pairs = lookup_join(pairs.drop("words"), owns, ["start"])
+    pairs = pairs.withColumns(excerpt("own", -F.col("rough_shift"), "source_size")).drop("words")
     columns = "start long, text_start long, id long, check int, first long, end long, source_id long"
     return store(map_records(pairs, partial(_align, matching), columns))
 
 
 def _align(matching: Matching, pairs: Iterator[Any]) -> Iterator[tuple]:
-    for pair in pairs:
-        words, source = np.frombuffer(pair.own_words, np.uint32), np.frombuffer(pair.source_words, np.uint32)
-        shift = pair.shift + pair.own_first - pair.source_first
-        is_whole_copy = len(words) >= matching.min_words and np.array_equal(words, source[shift : shift + len(words)])
-        for first, end, _ in [(0, len(words), 0)] if is_whole_copy else shared_passages(words, source, shift, matching):
-            extent = pair.own_first + first, pair.own_first + end
-            yield pair.start, pair.text_start, pair.id, pair.check, *extent, pair.source_id
+    """A source is passed over where earlier ones have cut all that it could, which leaves every span as it is."""
+    for chunk in batched(pairs, _PAIRS_AT_ONCE):
+        promising = _with_possible_passages(sorted(chunk, key=lambda pair: (pair.start, pair.source_start)), matching)
+        start = None
+        for pair, extents in promising:
+            if pair.start != start:
+                start, is_cut = pair.start, np.zeros(pair.size, bool)
+            if not all(is_cut[pair.own_first :][first:end].all() for first, end in extents):
+                for first, end, _ in _passages_of(pair, matching):
+                    is_cut[pair.own_first :][first:end] = True
+                    extent = pair.own_first + first, pair.own_first + end
+                    yield pair.start, pair.text_start, pair.id, pair.check, *extent, pair.source_id
+
+
+def _with_possible_passages(pairs: Sequence[Any], matching: Matching) -> Iterator[tuple[Any, list[tuple[int, int]]]]:
+    """The pairs that share enough seeds for a passage, with the (first word, end) of where those lie in their excerpts."""
+    for piece in pieces_up_to([len(pair.own_words) + len(pair.source_words) for pair in pairs], _BYTES_AT_ONCE):
+        some = pairs[piece]
+        seeds, owners, bounds = _seeds_of([pair.own_words for pair in some], matching)
+        offered, *_ = _seeds_of([pair.source_words for pair in some], matching)
+        ats = np.flatnonzero(pc.is_in(seeds, pa.array(offered)).to_numpy(zero_copy_only=False))
+        owners = owners[ats]
+        parts, ats = matching.possible_passages(ats + owners * matching.max_step), ats - bounds[owners]
+        for owner, own in groupby(parts, lambda part: owners[part.start]):
+            yield some[owner], [(ats[part.start], ats[part.stop - 1] + matching.seed_words) for part in own]
+
+
+def _seeds_of(excerpts: Sequence[bytes], matching: Matching) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lay excerpts end to end. Returns their seeds, which differ from one to the next, each one's excerpt, and the bounds."""
+    sizes = [len(excerpt) // 4 for excerpt in excerpts]
+    seeds = grams(np.frombuffer(b"".join(excerpts), np.uint32), matching.seed_words)
+    owners = np.repeat(np.arange(len(sizes)), sizes)[: len(seeds)]
+    return seeds + owners.view(np.uint64), owners, bounds_of(sizes)
+
+
+def _passages_of(pair: Any, matching: Matching) -> set[Passage]:
+    words, source = np.frombuffer(pair.own_words, np.uint32), np.frombuffer(pair.source_words, np.uint32)
+    shift = pair.shift + pair.own_first - pair.source_first
+    if len(words) >= matching.min_words and np.array_equal(words, source[shift : shift + len(words)]):
+        return {Passage(0, len(words), 0)}
+    return shared_passages(words, source, shift, matching)

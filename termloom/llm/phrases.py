@@ -22,14 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import GOLDEN, scramble, struct_of
+from termloom.llm.arrays import GOLDEN, scramble
+from termloom.llm.bloom import BloomFilter
 from termloom.llm.corpus import map_texts, store, text_bytes, total_bytes
 from termloom.llm.texts import Texts, Words, alphabet_of, blocks_of
 from termloom.operators.skew import lookup_join, number_rows
 
-# The most bytes of the filter of proposals, which every task gets.
-FILTER_BYTES = 8 << 20
-
 # The characters that end a piece of text. No phrase crosses one.
 PIECE_ENDS = ".,;:!?\n\v\f\r"
 UNKNOWN_LANGUAGE = "und"
@@ -58,43 +56,13 @@ class Mining:
             raise ValueError(f"Not a usable search for phrases: {self}")
 
 
-@dataclass(frozen=True)
-class Proposals:
-    """A Bloom filter over the 64-bit keys of phrases. A key sets two bits of one cell."""
-
-    cells: np.ndarray
-
-    def hold(self, keys: np.ndarray) -> np.ndarray:
-        """Which keys are proposed."""
-        cell_nos, bits = _marks(keys, len(self.cells))
-        return self.cells[cell_nos] & bits == bits
-
-    def adding(self, phrases: DataFrame) -> "Proposals":
-        """These proposals and some more (lang, phrase). No more reaches Spark's driver than one row for each cell."""
-        n_cells = len(self.cells)
-
-        def mark(texts: Texts, language_keys: pa.Array) -> pa.Array:
-            words, keys = texts.words(_ALPHABET), language_keys.to_numpy().astype(np.uint64)
-            for shift in range(words.counts.max()):
-                longer = np.flatnonzero(words.counts > shift)
-                keys[longer] = _extended(keys[longer], words.hashes[words.bounds[longer] + shift])
-            cell_nos, bits = _marks(keys, n_cells)
-            return struct_of(cell_no=cell_nos.astype(np.int32), bits=bits.view(np.int64))
-
-        marks = phrases.select(map_texts(mark, "cell_no int, bits long", text_bytes("phrase"), _language_key()).alias("m"))
-        cell_nos, bits = marks.groupBy("m.cell_no").agg(F.bit_or("m.bits")).toArrow().columns
-        cells = self.cells.copy()
-        cells[cell_nos.to_numpy()] |= bits.to_numpy().view(np.uint64)
-        return Proposals(cells)
-
-
 def mining_passes(docs: DataFrame, mining: Mining = Mining()) -> Iterator[DataFrame]:
     """What each full pass finds to be frequent; see ``frequent_phrases``. There are ``max_words`` passes at most."""
     language = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     lot = F.pmod(F.xxhash64("doc_id", text_bytes()), F.lit(1 << 20)) / (1 << 20)
     n_bytes, n_cores = total_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
 
-    def counted(share: float, max_words: int, min_count: int, *filters: Proposals | None) -> DataFrame:
+    def counted(share: float, max_words: int, min_count: int, *filters: BloomFilter | None) -> DataFrame:
         texts = (docs.where(lot < share) if share < 1 else docs).select(language, text_bytes().alias("text"))
         tallies = texts.withColumn("language_key", _language_key()).mapInArrow(
             partial(_tally, max_words, *filters), "lang string, phrase binary, count long"
@@ -105,13 +73,13 @@ def mining_passes(docs: DataFrame, mining: Mining = Mining()) -> Iterator[DataFr
         return store(sums.where(F.col("count") >= min_count).withColumn("phrase", F.col("phrase").cast("string")))
 
     def parts_among(phrases: DataFrame) -> DataFrame:
-        return phrases.where((F.col("phrase") != "") & (F.size(_words()) < mining.max_words))
+        parts = phrases.where((F.col("phrase") != "") & (F.size(_words()) < mining.max_words))
+        return parts.select(map_texts(_phrase_keys, "long", text_bytes("phrase"), _language_key()).alias("key"))
 
     # The longest phrases are part of no others. Proposed or on the border, they are counted alike.
     lowered = max(1, math.floor(mining.min_count * mining.sample_share * mining.lowering))
     sampled = counted(mining.sample_share, mining.max_words - 1, lowered, None, None)
-    nothing = Proposals(np.zeros(min(n_bytes // 512 + 64, FILTER_BYTES // 8), np.uint64))
-    proposals, before = nothing.adding(parts_among(sampled)), None
+    proposals, before = BloomFilter.empty(n_bytes // 512).adding(parts_among(sampled)), None
     while before is None or not np.array_equal(proposals.cells, before.cells):
         frequent = counted(1, mining.max_words, mining.min_count, proposals, before)
         yield frequent
@@ -192,13 +160,16 @@ def _extended(keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
     return keys * GOLDEN + word_hashes
 
 
-def _marks(keys: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    mixed, one = scramble(keys), np.uint64(1)
-    return ((mixed >> 32) * np.uint64(n_cells) >> 32).view(np.int64), one << (mixed & 63) | one << (mixed >> 6 & 63)
+def _phrase_keys(phrases: Texts, language_keys: pa.Array) -> pa.Array:
+    words, keys = phrases.words(_ALPHABET), language_keys.to_numpy().astype(np.uint64)
+    for shift in range(words.counts.max()):
+        longer = np.flatnonzero(words.counts > shift)
+        keys[longer] = _extended(keys[longer], words.hashes[words.bounds[longer] + shift])
+    return pa.array(scramble(keys).view(np.int64))
 
 
 def _tally(
-    max_words: int, proposals: Proposals | None, before: Proposals | None, batches: Iterator[pa.RecordBatch]
+    max_words: int, proposals: BloomFilter | None, before: BloomFilter | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Count, block by block, the phrases whose parts are proposed now and were not ``before``; all, without proposals."""
     for batch in batches:
@@ -215,7 +186,7 @@ def _tally(
 
 
 def _occurrences(
-    texts: Texts, words: Words, keys: np.ndarray, max_words: int, proposals: Proposals | None, before: Proposals | None
+    texts: Texts, words: Words, keys: np.ndarray, max_words: int, proposals: BloomFilter | None, before: BloomFilter | None
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For each length, the first word of every occurrence that is to be counted."""
     opens_piece = np.zeros(len(keys) + 1, bool)
@@ -229,7 +200,7 @@ def _occurrences(
         wanted = fits = fits[:-1] & ~opens_piece[n_words - 1 : -1]
         for known, answer in ((proposals, True), (before, False)):
             if known is not None:
-                is_proposed = known.hold(keys)
+                is_proposed = known.hold(scramble(keys))
                 wanted = wanted & ((is_proposed[:-1] & is_proposed[1:]) == answer)
         yield n_words, np.flatnonzero(wanted)
 

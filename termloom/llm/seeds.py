@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termloom.llm.arrays import blobs_of, bounds_of, flattened, lists_of, order_of, ranges, run_starts, struct_of
+from termloom.llm.arrays import blobs_of, bounds_of, flattened, lists_of, order_of, ranges, run_starts, scramble, struct_of
 from termloom.llm.corpus import KEY, store, total_bytes
 from termloom.llm.matching import Matching, grams
 from termloom.llm.texts import CASELESS, blocks_of
@@ -41,6 +41,7 @@ _STRETCHES = pa.schema(
         "check": pa.int32(),
         "words": pa.binary(),
         "states": pa.binary(),
+        "homes": pa.binary(),
         "may_copy": pa.bool_(),
         "links": pa.list_(pa.struct({"at": pa.int64(), "place": pa.int64()})),
     }
@@ -51,8 +52,10 @@ def repeated_stretches(texts: DataFrame, matching: Matching) -> DataFrame:
     """A stored row for each stretch of ``keyed_texts`` that may hold a passage or the source of one.
 
     A stretch has its place ``start`` and its ``size``, the place and key of its text, 32-bit hashes of its ``words``
-    and a byte for each, the ``states`` of their seeds. If it ``may_copy``, then ``links`` has its words ``at`` which
-    it follows an earlier text for more than a set phrase, with the ``place`` in that text.
+    and of the ``homes`` of their seeds, and a byte for each, their ``states``. If it ``may_copy``, then ``links`` has
+    its words ``at`` which it follows an earlier text for more than a set phrase, with the ``place`` in that text.
+
+    The corpus is cut into cells as long as a seed, and a seed's *home* is the cell in which it first begins.
     """
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_cores, math.ceil(total_bytes(texts) / BLOCK_BYTES / _BLOCKS_PER_TASK))
@@ -133,7 +136,8 @@ def _stretches(matching: Matching, stored: pa.Table, answers: pa.Table) -> pa.Ta
     ats = np.flatnonzero(is_repeated)
     texts = np.searchsorted(block.bounds, ats, "right") - 1
     is_seen, states = firsts[ats] < block.bounds[texts], np.full(len(block.words), UNIQUE, np.uint8)
-    states[ats] = np.where(is_seen, SEEN, REPEATED)
+    states[ats], homes = np.where(is_seen, SEEN, REPEATED), np.zeros(len(block.words), np.uint32)
+    homes[ats] = scramble(((place + firsts[ats]) // matching.seed_words).view(np.uint64))
 
     # With this much room between the texts, no stretch runs from one into the next.
     spaced = ats + texts * matching.max_step
@@ -149,7 +153,7 @@ def _stretches(matching: Matching, stored: pa.Table, answers: pa.Table) -> pa.Ta
     columns = [
         *(place + starts, sizes, place + block.bounds[texts[heads]]),
         *block.table.select(KEY).take(texts[heads]).columns,
-        *(blobs_of(block.words[inside], bounds), blobs_of(states[inside], bounds)),
+        *(blobs_of(values[inside], bounds) for values in (block.words, states, homes)),
         np.diff(np.searchsorted(copied, starts), append=len(copied)) > 0,
         lists_of(links, link_bounds),
     ]

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from termloom.llm import phrases
+from termloom.llm import bloom
 from termloom.llm.jobs import top_collocations
 from termloom.llm.phrases import Mining, collocations, cut_score, frequent_phrases, mining_passes
 from tests.comparing import rows_of
@@ -56,7 +56,7 @@ def babble() -> list[tuple]:
 def test_failures_on_the_border_are_expanded_until_every_frequent_phrase_is_counted_once(
     spark, babble, monkeypatch, mining, filter_bytes, n_passes
 ):
-    monkeypatch.setattr(phrases, "FILTER_BYTES", filter_bytes)
+    monkeypatch.setattr(bloom, "FILTER_BYTES", filter_bytes)
     passes = [rows_of(found) for found in mining_passes(documents(spark, babble, TEXTS), mining)]
     counts = all_counts(babble, mining.max_words)
     expected = [(lang, " ".join(words), a) for lang, f in counts.items() for words, a in f.items() if a >= 10]
