@@ -1,12 +1,16 @@
 """Counts on shared storage as sorted arrays of hashes, which tasks write in shards and read by memory mapping.
 
-All workers of a machine share one copy of the pages that they touch, and no process ever loads a whole table.
+All workers of a machine share one copy of the pages that they touch, and no process ever loads a whole table. For
+tables that are too large to map whole, see ``lookups``.
 """
 
 import hashlib
 import os
 import shutil
-from collections.abc import Sequence
+import tempfile
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,9 +21,25 @@ from termloom.llm.arrays import distinct_of, narrowed, run_starts
 from termloom.llm.counting import keys_of
 from termloom.sinks.task_files import create_file, local_path, open_file
 
+# How many shards of a table a worker keeps mapped.
+MAX_OPEN_MAPS = 256
+
+
+class Counts(ABC):
+    """A table from 64-bit keys to rows of counts."""
+
+    @abstractmethod
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The counts of each key, one row of the result for each column; zeros for an absent key."""
+
+    def find_words(self, ids: np.ndarray) -> np.ndarray:
+        """``find`` for one column of ids in which most values repeat."""
+        distinct, places = distinct_of(ids)
+        return self.find(keys_of([distinct])).take(places, axis=1)
+
 
 @dataclass
-class HashArray:
+class HashArray(Counts):
     """A table in ``folder`` from 64-bit keys to rows of ``n_columns`` counts. A key lies in shard key mod n_shards.
 
     The top bits of a key lead through a directory to about a dozen entries, so entries store only the ``check_bits``
@@ -36,6 +56,15 @@ class HashArray:
     def __getstate__(self) -> dict:
         return {**vars(self), "_mapped": {}}
 
+    @property
+    def n_ranges(self) -> int:
+        """Into how many ranges the shards fall, each of which a worker can keep mapped."""
+        return -(-self.n_shards // MAX_OPEN_MAPS)
+
+    def range_of(self, keys: np.ndarray) -> np.ndarray:
+        """The range of shards in which each key lies."""
+        return (keys % self.n_shards // MAX_OPEN_MAPS).view(np.int64)
+
     def write_shard(self, shard: int, keys: np.ndarray, columns: Sequence[np.ndarray]) -> None:
         """Store distinct keys, in order, with their counts. A task that runs twice writes the same file."""
         bits = max(1, len(keys).bit_length() - 4)
@@ -56,7 +85,6 @@ class HashArray:
             writer.write(content)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The counts of each key, one row of the result for each column; zeros for an absent key."""
         shards = narrowed(keys % self.n_shards)
         order = np.argsort(shards, kind="stable")
         keys, shards = keys[order], shards[order]
@@ -70,11 +98,6 @@ class HashArray:
         places[order] = np.arange(len(order))
         return found.take(places, axis=1)
 
-    def find_words(self, ids: np.ndarray) -> np.ndarray:
-        """``find`` for one column of ids in which most values repeat."""
-        distinct, places = distinct_of(ids)
-        return self.find(keys_of([distinct])).take(places, axis=1)
-
     def _search(self, directory: np.ndarray, checks: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Binary search within each key's part of the array, for all keys in step."""
         bits = (len(directory) - 1).bit_length() - 1
@@ -94,18 +117,30 @@ class HashArray:
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
-            with pa.memory_map(_on_this_machine(self._location(shard))) as file:
+            if len(self._mapped) >= MAX_OPEN_MAPS:
+                del self._mapped[next(iter(self._mapped))]
+            with _on_this_machine(self._location(shard), keep=self.n_ranges == 1) as path, pa.memory_map(path) as file:
                 content = pa.ipc.open_file(file).get_batch(0)
             self._mapped[shard] = [column.values.to_numpy() for column in content.columns]
         return self._mapped[shard]
 
 
-def _on_this_machine(uri: str) -> str:
-    """A file's own path if its storage is mounted, or else that of a copy among the executor's Spark files."""
+@contextmanager
+def _on_this_machine(uri: str, keep: bool) -> Iterator[str]:
+    """A file's own path if its storage is mounted, or else that of a copy among the executor's Spark files.
+
+    A copy to ``keep`` serves all workers of the executor. Any other takes up space only as long as it is mapped.
+    """
     if path := local_path(uri):
-        return path
-    copy = os.path.abspath(os.path.join(SparkFiles.getRootDirectory(), hashlib.sha256(uri.encode()).hexdigest()))
-    if not os.path.exists(copy):
-        with open_file(uri) as source, create_file(f"file:{copy}") as target:
+        yield path
+    elif keep:
+        copy = os.path.abspath(os.path.join(SparkFiles.getRootDirectory(), hashlib.sha256(uri.encode()).hexdigest()))
+        if not os.path.exists(copy):
+            with open_file(uri) as source, create_file(f"file:{copy}") as target:
+                shutil.copyfileobj(source, target)
+        yield copy
+    else:
+        with open_file(uri) as source, tempfile.NamedTemporaryFile(dir=SparkFiles.getRootDirectory()) as target:
             shutil.copyfileobj(source, target)
-    return copy
+            target.flush()
+            yield target.name

@@ -2,9 +2,10 @@
 
 Training reads the corpus twice. The first pass counts words and numbers them, the frequent ones low. The second
 counts the n-grams of the highest order, and each order's tasks then send the next lower one its continuation counts
-and context statistics. Nothing is pruned. Every order is a sorted hash array, which scoring tasks memory-map, so
-scoring shuffles nothing. A trigram model is about as large as its training text, and every machine that scores must
-be able to page it in; for a corpus beyond that, train on the part that is to set the standard and score all of it.
+and context statistics. Nothing is pruned. Every order is a sorted hash array, which scoring tasks memory-map.
+
+A trigram model is about as large as its training text. While one machine can map all of it, scoring shuffles nothing.
+Beyond that, blocks of texts send their keys to tasks that map one range of shards each. The scores are the same.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end mark for each text.
 
@@ -20,19 +21,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import bounds_of, distinct_of, narrowed, ranges, struct_of, sums_between
-from termloom.llm.corpus import map_texts, text_bytes, total_bytes
+from termloom.llm.arrays import bounds_of, distinct_of, lists_of, narrowed, ranges, struct_of, sums_between
+from termloom.llm.corpus import map_texts, store, text_bytes, total_bytes
 from termloom.llm.counting import MESSAGES, Tally, add_up_totals, keys_of, reduce_counts, send_counts, send_totals
-from termloom.llm.hash_arrays import HashArray
+from termloom.llm.hash_arrays import Counts, HashArray
+from termloom.llm.lookups import QUESTIONS, Answers, answer, ask
 from termloom.llm.texts import BLOCK_BYTES, CASELESS, Texts, blocks_of
 from termloom.session import scratch_folder
 from termloom.sinks.filesystem import Folder
 
-# How many bytes of text make one shard of n-grams, and one batch of counting. A task needs about 30 times as much
-# memory. Each block of scoring visits every shard, so a large corpus wants the largest shards that memory allows.
+# How many bytes of text make one shard of n-grams, and one batch of counting. A task needs 30 times that memory.
 SHARD_BYTES = 8 << 20
 
 # What the unigram baseline adds to each count.
@@ -44,6 +46,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _END_HASH = 0
 _START_ID, _FIRST_WORD_ID = 1, 2
 _SUMMARY = "model.json"
+_SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,7 @@ class LanguageModel:
     order: int
     n_shards: int
     shard_bytes: int
+    check_bits: int = 32
     n_tokens: int = 0
     n_types: int = 0
     spectra: Sequence[Sequence[int]] = ()
@@ -76,7 +80,11 @@ class LanguageModel:
     def grams(self, n: int) -> HashArray:
         """From the hash of ``n`` ids to the counts of that n-gram."""
         n_shards = self.n_shards if n > 1 else math.ceil(self.n_shards / 4)
-        return HashArray(f"{self.folder}/order-{n}", n_shards, 1 if n == self.order else 5, check_bits=32)
+        return HashArray(f"{self.folder}/order-{n}", n_shards, 1 if n == self.order else 5, self.check_bits)
+
+    def tables(self) -> list[HashArray]:
+        """The vocabulary, and then the n-grams from order 1 up."""
+        return [self.vocabulary(), *map(self.grams, range(1, self.order + 1))]
 
     def discounts(self, n: int) -> Sequence[float]:
         """What an n-gram that counts 1, 2, or more gives up to the lower orders."""
@@ -89,19 +97,25 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 3, folder: str | None = None, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, order: int = 3, folder: str | None = None, shard_bytes: int = SHARD_BYTES, check_bits: int = 32
 ) -> LanguageModel:
     """Count all n-grams of the column ``text`` into a new ``folder``, by default one under ``spark.checkpoint.dir``.
 
     A null or empty text is just an end mark, and repeated rows count each time. No rows give a model in which
     every token is the one unknown token.
+
+    With 32 ``check_bits`` about one lookup in 300 million gets another n-gram's counts. With 64, which take four more
+    bytes for each n-gram, only equal 64-bit hashes are confused.
     """
+    if check_bits not in (32, 64):
+        raise ValueError(f"An n-gram keeps 32 or 64 bits of its key, not {check_bits}")
     spark = docs.sparkSession
     target = Folder(spark, folder or scratch_folder(spark, "language-model"))
     if order < 1 or target.exists(_SUMMARY):
         raise ValueError(f"A model needs an order of 1 or more, and a folder that holds none yet: {target.uri}")
     n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes(docs) / shard_bytes))
-    model, texts = LanguageModel(target.uri, order, n_shards, shard_bytes), docs.select(text_bytes().alias("text"))
+    model = LanguageModel(target.uri, order, n_shards, shard_bytes, check_bits)
+    texts = docs.select(text_bytes().alias("text"))
 
     words = texts.mapInArrow(partial(_count_words, model), MESSAGES)
     words = reduce_counts(words, model.vocabulary().n_shards, (1, 1), partial(_store_words, model))
@@ -128,12 +142,46 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just an end mark. Each row is scored alone, so null or repeated ids pass through, other
     columns are ignored and an empty table gives no rows.
     """
-    tables = [model.grams(n) for n in range(1, model.order + 1)]
-    score = partial(_score, model, model.vocabulary(), tables)
-    columns = "n_tokens long, n_known long, base_score double, score double"
-    block_bytes = max(BLOCK_BYTES, model.shard_bytes // 4)
-    scored = docs.select("doc_id", map_texts(score, columns, text_bytes(), block_bytes=block_bytes).alias("scores"))
-    return scored.select("doc_id", "scores.*").withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    tables = model.tables()
+    if all(table.n_ranges == 1 for table in tables):
+        block_bytes = max(BLOCK_BYTES, model.shard_bytes // 4)
+        scores = map_texts(partial(_score, model, tables), _SCORES, text_bytes(), block_bytes=block_bytes)
+        scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+    else:
+        scored = _score_by_lookups(docs.select("doc_id", text_bytes().alias("text")), model)
+    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+
+def _score_by_lookups(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each stored block of texts asks for the ids of its words, then for the counts of its n-grams, and is scored."""
+    tables, id_type = model.tables(), docs.dtypes[0][1]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch[rows] for batch in batches for rows, _ in blocks_of(batch["text"], model.shard_bytes // 2))
+        for block, piece in enumerate(pieces, TaskContext.get().partitionId() << 32):
+            doc_ids, texts = (lists_of(column, [0, len(piece)]) for column in piece.columns)
+            yield pa.record_batch({"block": [block], "doc_ids": doc_ids, "texts": texts})
+
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["texts"])):
+            yield from ask(block, 0, tables[0], keys_of([_tokens(Texts.of(texts.values))[0]])).to_batches()
+
+    def ask_grams(block: pa.Table, answers: pa.Table) -> pa.Table:
+        hashes, lengths = _tokens(Texts.of(block["texts"][0].values))
+        ids, _ = _padded(Answers(answers, 0, tables[0]).find_words(hashes)[1], lengths, model.order)
+        orders = range(1, model.order + 1)
+        return pa.concat_tables(ask(block["block"][0].as_py(), n, tables[n], _gram_keys(ids, n)) for n in orders)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        known = [Answers(answers, table_no, table) for table_no, table in enumerate(tables)]
+        scores = pa.Table.from_struct_array(_score(model, known, Texts.of(block["texts"][0].values)))
+        return scores.add_column(0, "doc_id", block["doc_ids"][0].values)
+
+    blocks = store(docs.mapInArrow(pack, f"block long, doc_ids array<{id_type}>, texts array<binary>"))
+    n_tasks, by_block = max(1, blocks.count() // 4), blocks.groupBy("block")
+    words = store(answer(blocks.select("block", "texts").mapInArrow(ask_words, QUESTIONS), tables, n_tasks))
+    grams = store(answer(by_block.cogroup(words.groupBy("block")).applyInArrow(ask_grams, QUESTIONS), tables, n_tasks))
+    return by_block.cogroup(words.union(grams).groupBy("block")).applyInArrow(score, f"doc_id {id_type}, {_SCORES}")
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -208,8 +256,12 @@ def _store_grams(model: LanguageModel, shard: int, keys: np.ndarray, grams: Tall
         yield send_counts(lower, model.grams(n - 1).n_shards)
 
 
-def _score(model: LanguageModel, vocabulary: HashArray, tables: list[HashArray], texts: Texts) -> pa.Array:
-    hashes, lengths = _tokens(texts)
+def _gram_keys(ids: np.ndarray, n: int) -> np.ndarray:
+    return keys_of([ids[shift : len(ids) - n + 1 + shift] for shift in range(n)])
+
+
+def _score(model: LanguageModel, tables: Sequence[Counts], texts: Texts) -> pa.Array:
+    (vocabulary, *tables), (hashes, lengths) = tables, _tokens(texts)
     counts, ids = vocabulary.find_words(hashes)
     base = (counts + BASE_SMOOTHING) / (model.n_tokens + BASE_SMOOTHING * (model.n_types + 1))
     bounds = bounds_of(lengths)
@@ -221,14 +273,13 @@ def _score(model: LanguageModel, vocabulary: HashArray, tables: list[HashArray],
     )
 
 
-def _probabilities(model: LanguageModel, tables: list[HashArray], ids: np.ndarray, real: np.ndarray) -> np.ndarray:
+def _probabilities(model: LanguageModel, tables: Sequence[Counts], ids: np.ndarray, real: np.ndarray) -> np.ndarray:
     """Interpolate upwards from the uniform distribution. The n-gram that ends one token earlier is the next context."""
     total, once, twice, *more = model.spectra[0]
     often = sum(more)
     probabilities = np.full(len(real), 1 / (model.n_types + 1))
     for n, table in enumerate(tables, 1):
-        grams = [ids[shift : len(ids) - n + 1 + shift] for shift in range(n)]
-        rows = table.find(keys_of(grams)) if n > 1 else table.find_words(ids)
+        rows = table.find(_gram_keys(ids, n)) if n > 1 else table.find_words(ids)
         count, discounts = rows[0].take(real - n + 1), np.array([0, *model.discounts(n)])
         spared = discounts[1] * once + discounts[2] * twice + discounts[3] * often + (total == 0)
         probabilities = (count - discounts.take(count, mode="clip") + spared * probabilities) / np.maximum(total, 1)

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -124,3 +125,31 @@ def test_shards_on_storage_that_is_not_mounted_are_mapped_from_a_local_copy(tmp_
     monkeypatch.setattr(hash_arrays.SparkFiles, "getRootDirectory", lambda: str(tmp_path / "executor"))
     assert table.find(keys).tolist() == [[count for n in range(1, 2501) for count in (n, 0)]]
     assert len(list((tmp_path / "executor").iterdir())) == 1
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_thousands_of_shards_are_read_with_a_bounded_number_of_maps(tmp_path, monkeypatch, is_mounted):
+    keys = np.unique(np.random.default_rng(22).integers(0, 2**64, 20_000, np.uint64))
+    table, counts = HashArray(f"file:{tmp_path}/table", 2000, 1), np.arange(1, len(keys) + 1, dtype=np.uint16)
+    for shard in range(table.n_shards):
+        table.write_shard(shard, keys[keys % 2000 == shard], [counts[keys % 2000 == shard]])
+    if not is_mounted:
+        monkeypatch.setattr(hash_arrays, "local_path", lambda uri: None)
+        monkeypatch.setattr(hash_arrays.SparkFiles, "getRootDirectory", lambda: str(tmp_path))
+    assert table.find(keys).tolist() == [counts.tolist()]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+    if (maps := Path("/proc/self/maps")).exists():
+        assert maps.read_text().count(f"{tmp_path}/") == hash_arrays.MAX_OPEN_MAPS
+
+
+def test_a_model_too_large_to_map_gives_the_same_scores_by_lookups(spark, monkeypatch):
+    rng = random.Random(23)
+    training = [*ODD_TEXTS, *(chain_text(rng, rng.randrange(80)) for _ in range(100))]
+    model = train_language_model(documents(spark, training), shard_bytes=2000, check_bits=64)
+    rows = [*training[:40], "never seen before", chain_text(rng, 50_000), (None, "w1 w2"), (None, "w1 w2")]
+    mapped = rows_of(score_texts(documents(spark, rows), model))
+
+    monkeypatch.setattr(hash_arrays, "MAX_OPEN_MAPS", 2)
+    assert model.grams(3).n_ranges >= 3
+    assert rows_of(score_texts(documents(spark, rows), model)) == mapped
+    assert score_texts(documents(spark, []), model).collect() == []
