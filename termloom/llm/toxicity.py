@@ -34,7 +34,7 @@ from termloom.session import scratch_folder
 from termloom.sinks.filesystem import Folder
 
 # Up to this many labels are broadcast to the documents; more are joined by a shuffle.
-BROADCAST_LABELS = 2_000_000
+BROADCAST_LABELS = 500_000
 
 _SHARD_BYTES, _COUNTING_BYTES = 32 << 20, 2 << 20
 _N_MARKS, _BAND_HASHES = 3, 4
@@ -116,6 +116,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has byte offsets start and end, a score and an e_value. Words ignore the case of A to Z and ASCII
     punctuation. A null or empty text has no passages and the score of any text without evidence. Each row is scored
     alone and whole, so null or repeated ids pass through, other columns are ignored and an empty table gives no rows.
+    Of overlapping segments with the same score, the shortest is the passage.
     """
     scan = map_texts(partial(_scan, model), _SCAN, text_bytes())
     scans = _with_evidence(docs.select("doc_id", scan.alias("scan")).select("doc_id", "scan.*"), model)

@@ -1,14 +1,15 @@
 """Line-first cleaning. The junk lines are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from termloom.llm.jobs import quality_report
-from termloom.llm.quality import assess_quality, keep_quality
+from termloom.llm.quality import BOILERPLATE_PHRASES, NAVIGATION_PHRASES, assess_quality, keep_quality
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, prose, random_words, words_of
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -31,6 +32,37 @@ def test_the_base_measures_match_a_plain_reading(spark):
     assert rows_of(report, "doc_id", *BASE) == [(n, *measured(text)) for n, text in enumerate(texts)]
 
 
+def is_prose(line: str, earlier: list[str]) -> bool:
+    n_words, bare = len(words_of(line)), line.strip()
+    entries = re.split(r"\|| > | · ", bare)
+    is_menu = (len(entries) > 1 and n_words / len(entries) < 5) or bare.lower().strip(".") in NAVIGATION_PHRASES
+    is_notice = n_words <= 40 and any(phrase in bare.lower() for phrase in BOILERPLATE_PHRASES)
+    is_cluttered = 2 * len(re.findall(r"[#*$%&|<>]|!!", line)) > n_words
+    ends_well = bare.rstrip('")').endswith((".", "!", "?", ":"))
+    is_paragraph = n_words >= 15 and any(word.rstrip('")').endswith((".", "!", "?")) for word in bare.split()[:-1])
+    return not (is_menu or is_notice or is_cluttered or line in earlier) and (ends_well or is_paragraph)
+
+
+def cleaned(text: str) -> tuple[bool, str]:
+    lines = text.split("\n")
+    rest = "\n".join(line for n, line in enumerate(lines) if not words_of(line) or is_prose(line, lines[:n]))
+    return not measured(text)[-1] and 2 * len(words_of(rest)) >= len(words_of(text)), rest
+
+
+def test_verdicts_and_cleaned_texts_match_a_plain_reading(spark):
+    rng = random.Random(5)
+    extras = ["|", ">", "·", "$$$", "wow!!", "so.", 'said."', "Privacy Policy", "Read more", "(why?)", "thus:", "\t"]
+
+    def line() -> str:
+        words = random_words(rng, rng.choice([0, 1, 4, 13, 14, 15, 38, 40])) + rng.choices(extras, k=rng.randrange(4))
+        return " ".join(rng.sample(words, len(words))) + rng.choice(["", ".", ".", ".\r"])
+
+    texts = ["\n".join(rng.choices([line() for _ in range(12)], k=rng.randint(1, 9))) for _ in range(500)]
+    expected = [(n, *cleaned(text)) for n, text in enumerate(texts)]
+    assert 100 < sum(kept for _, kept, _ in expected) < 400
+    assert rows_of(assess_quality(documents(spark, texts)), "doc_id", "kept", "clean_text") == expected
+
+
 def test_failing_lines_go_and_the_article_between_them_stays(spark):
     rng = random.Random(3)
     first, second, cut_off = prose(rng, 40), prose(rng, 12), prose(rng, 20) + " and then it just"

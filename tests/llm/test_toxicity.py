@@ -1,6 +1,8 @@
 """Toxic passages. The insults are nonsense words made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,6 +76,72 @@ def test_training_leaves_out_near_copies_but_not_texts_that_only_share_a_passage
     assert others == list(range(40)) and copy >= 40
 
 
+def features_of(text: str) -> Counter:
+    words = set(text.split())
+    return Counter([*words, *((word[:6],) for word in words)])
+
+
+def plain_word_score(in_toxic: int, in_clean: int, share: float) -> float:
+    """Bayes' rule between a marker and a neutral word, with each likelihood as draws from a Polya urn."""
+
+    def likelihood(toxic: float, clean: float) -> float:
+        draws = [toxic + n for n in range(in_toxic)] + [clean + n for n in range(in_clean)]
+        return math.prod(draw / (toxic + clean + n) for n, draw in enumerate(draws))
+
+    if in_toxic <= share * (in_toxic + in_clean):
+        return 0
+    as_marker, as_neutral = 0.0005 * likelihood(9, 1), 0.9995 * likelihood(100 * share, 100 * (1 - share))
+    return as_marker / (as_marker + as_neutral) * math.log((in_toxic + 9) / (in_clean + 1) / (share / (1 - share)))
+
+
+def plain_evidence(segments: list[float], n_words: int, rate: float, decay: float) -> float:
+    e_values = [rate * n_words * math.exp(-decay * (score - 0.5)) for score in segments]
+    chances = [1, *(-math.expm1(-e_value) for e_value in e_values)]
+    if significant := [e_value for e_value in e_values if e_value <= 0.05]:
+        r, t = len(significant), -sum(map(math.log, significant))
+        chances.append(math.exp(-t) * t ** (r - 1) / math.factorial(r) / math.factorial(r - 1))
+    return math.log1p(-math.log(min(chances)))
+
+
+def test_the_scores_match_a_model_written_out_with_dictionaries(spark):
+    rng = random.Random(24)
+
+    def text(n_insults: int) -> str:
+        words = random_words(rng, 25, vocabulary=200)
+        words += [insult + rng.choice(["", "s", "ish"]) for insult in rng.sample(INSULTS, n_insults)]
+        return " ".join(rng.sample(words, len(words)))
+
+    examples = [(text(n % 50 == 0), 0) for n in range(200)] + [(text(n % 4), 1) for n in range(60)]
+    counts = [sum((features_of(text) for text, toxic in examples if toxic == label), Counter()) for label in (0, 1)]
+    share = (counts[1].total() + 1) / (counts[0].total() + counts[1].total() + 2)
+
+    def segments_of(text: str, label: int | None = None) -> list[float]:
+        in_clean, in_toxic = (counts[n] - features_of(text) if n == label else counts[n] for n in (0, 1))
+        keys = [(word, (word[:6],)) for word in text.split()]
+        scores = [max(plain_word_score(in_toxic[key], in_clean[key], share) for key in own) - 0.02 for own in keys]
+        return [score for *_, score in plain_segments(scores, 0, len(scores)) if score >= 0.5]
+
+    scans = [(segments_of(text, label), len(text.split()), label) for text, label in examples]
+    noise = [score - 0.5 for segments, _, label in scans for score in segments if not label]
+    law = (len(noise) + 1) / (sum(n for _, n, label in scans if not label) + 1), (len(noise) + 1) / (sum(noise) + 1)
+    labels = documents(spark, [(n, label) for n, (_, label) in enumerate(examples)], LABELS)
+    model = train_toxicity(documents(spark, [text for text, _ in examples]), labels)
+    assert noise and (model.toxic_share, model.rate, model.decay) == pytest.approx((share, *law))
+
+    def chance(evidence: float) -> float:
+        return 1 / (1 + math.exp(-model.intercept - model.slope * evidence))
+
+    # The curve is the best one if the gradient of its likelihood just balances that of the ridge.
+    points = [(plain_evidence(segments, n_words, *law), label) for segments, n_words, label in scans]
+    gradient = [sum((label - chance(evidence)) * evidence**power for evidence, label in points) for power in (0, 1)]
+    assert gradient == pytest.approx([0.05 * model.intercept, 0.05 * model.slope], abs=0.2)
+
+    texts = [text(n % 5) for n in range(30)]
+    expected = [chance(plain_evidence(segments_of(text), len(text.split()), *law)) for text in texts]
+    scored = rows_of(score_toxicity(documents(spark, texts), model), "doc_id", "score")
+    assert [score for _, score in scored] == pytest.approx(expected)
+
+
 def test_without_labels_every_text_is_a_toss_up(spark):
     docs = documents(spark, ["grobnik", None])
     model = train_toxicity(docs, documents(spark, [], LABELS))
