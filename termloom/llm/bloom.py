@@ -32,8 +32,8 @@ class BloomFilter:
 
     def adding(self, keys: DataFrame) -> "BloomFilter":
         """This filter with the column ``key`` added. No more reaches Spark's driver than one row for each cell."""
-        one = F.lit(1).cast("long")
-        bits = (F.call_function("shiftleft", one, F.shiftright("key", n).bitwiseAND(63).cast("int")) for n in _BIT_SHIFTS)
+        bit_nos = (F.shiftright("key", shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), bit_no) for bit_no in bit_nos)
         cell_no = (F.shiftrightunsigned("key", _CELL_SHIFT) % len(self.cells)).cast("int")
         cell_nos, marks = keys.groupBy(cell_no).agg(F.bit_or(reduce(Column.bitwiseOR, bits))).toArrow().columns
         cells = self.cells.copy()

@@ -128,7 +128,8 @@ def align_chain(
         gaps.append(edit_distance(one, other) if max(len(one), len(other)) < own_words else math.inf)
     breaks = [0, *(index for index, edits in enumerate(gaps, 1) if edits == math.inf), len(chain)]
     for start, stop in pairwise(breaks):
-        runs, spent = [(at, at + length) for at, _, length in chain[start:stop]], [0, *accumulate(gaps[start : stop - 1])]
+        runs = [(at, at + length) for at, _, length in chain[start:stop]]
+        spent = [0, *accumulate(gaps[start : stop - 1])]
         for head, tail in similar_stretches(runs, spent, tolerance):
             yield Passage(runs[head][0], runs[tail][1], spent[tail] - spent[head])
 

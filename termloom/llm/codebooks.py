@@ -136,7 +136,7 @@ def decode_vectors(code: Column, codebooks: Codebooks) -> Column:
 
 
 def move_in(rows: DataFrame, codebooks: Codebooks, n_salts: int, n_rows: int) -> RDD:
-    """Send the parts of all (vec_id, vector) to their first owners. A task reads one salt, and so has few addressees."""
+    """Send the parts of all (vec_id, vector) to their first owners. A task reads one salt, so it has few addressees."""
 
     def deal(salt: int, own: Iterable[Row]) -> Iterator[Holding]:
         for batch in batched(own, _ROWS_AT_ONCE):

@@ -137,8 +137,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each (item_id, text) in it: doc_id, item_id, n_shared, n_shingles, containment.
 
-    An index of up to ``index_bytes`` is broadcast, and the corpus is then read once and not shuffled. A larger benchmark
-    is joined with the corpus, to the same result.
+    An index of up to ``index_bytes`` is broadcast, and the corpus is then read once and not shuffled. A larger
+    benchmark is joined with the corpus, to the same result.
 
     A null text, or one without words, neither contains an item nor is found as one. Null and repeated ids and rows
     pass through on both sides, other columns are ignored, and an empty table gives no rows.

@@ -51,16 +51,17 @@ def with_hidden_passages(stretches: DataFrame, found: DataFrame, matching: Match
     found = found.union(align_meetings(stretches, _meet(probes, firsts), matching))
 
     def still_open(some: DataFrame) -> DataFrame:
-        return store(_with_cuts(some, found, F.col("at"), F.col("at") + F.col("n_words"), matching).select(probes.columns))
+        uncut = _with_cuts(some, found, F.col("at"), F.col("at") + F.col("n_words"), matching)
+        return store(uncut.select(probes.columns))
 
     probes = still_open(probes.where("goes_on"))
     if not (n_probes := probes.count()):
         return found
     holders = store(_earliest(_holders(stretches, probes, n_probes, matching), "key", "context"))
-    counts = holders.groupBy("key").count().where("count > 1")
-    holders = store(lookup_join(holders, counts, ["key"]).select("key", "source", F.pmod("context", "count").alias("turn")))
+    counts, turn = holders.groupBy("key").count().where("count > 1"), F.pmod("context", "count")
+    holders = store(lookup_join(holders, counts, ["key"]))
     involved = probes.select("start").union(holders.select("source.start")).distinct()
-    stretches, turn, reach = store(stretches.drop("states", "homes", "links").join(involved, "start")), F.col("turn"), 1
+    stretches, reach = store(stretches.drop("states", "homes", "links").join(involved, "start")), 1
     while not holders.isEmpty():
         if reach > 1 and (probes := still_open(_with_earlier(probes, _earliest(holders, "key")))).isEmpty():
             break
@@ -94,7 +95,7 @@ def _meet(probes: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def _with_cuts(rows: DataFrame, found: DataFrame, first: Column, end: Column, matching: Matching) -> DataFrame:
-    """Add the (first word, end) of their stretch's passages as ``cuts``, to the rows whose words have room for another."""
+    """The rows whose words have room for a passage, with the (first word, end) of their stretch's as ``cuts``."""
 
     def passing(before: Column, cut: Column) -> Column:
         reached, room = before[0], before[1]
@@ -112,9 +113,8 @@ class _Stretches:
 
     def __init__(self, rows: pa.RecordBatch, matching: Matching):
         self.rows, self.matching, sizes = rows, matching, rows["size"].to_numpy()
-        self.words, self.states, self.homes = (
-            np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in zip(_CONTENT[-3:], ("u4", "u1", "u4"))
-        )
+        words, states, homes = (b"".join(rows[name].to_pylist()) for name in ("words", "states", "homes"))
+        self.words, self.states, self.homes = map(np.frombuffer, (words, states, homes), ("u4", "u1", "u4"))
         self.bounds, self.owners = bounds_of(sizes), np.repeat(np.arange(len(sizes)), sizes)
         self.seeds = ranges(self.bounds[:-1], sizes - matching.seed_words + 1)
 

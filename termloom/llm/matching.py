@@ -97,7 +97,7 @@ class Matching:
         return nearest - fewer, farthest + more
 
     def debts(self, ats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The edits up to each of some seeds, less what the words allow: at least, and if all words outside are edits."""
+        """The edits up to each of some seeds, less those allowed: at least, and if all other words are edits."""
         steps = np.diff(ats)
         edits = self._fewest_edits(steps), np.maximum(steps > 1, steps - self.seed_words)
         return self._debts(steps, edits[0], steps), self._debts(steps, edits[1], steps)
@@ -118,7 +118,8 @@ class Matching:
 
     def _debts(self, steps: np.ndarray, edits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Sum up what the ``n_words`` from each seed to the next leave unpaid of the ``edits``."""
-        return bounds_of(np.where(steps > self.max_step, _EDIT * (len(steps) + 1), _EDIT * edits - self._allowance * n_words))
+        unpayable = _EDIT * (len(steps) + 1)
+        return bounds_of(np.where(steps > self.max_step, unpayable, _EDIT * edits - self._allowance * n_words))
 
     def _within_budget(self, ats: np.ndarray, debts: np.ndarray, min_words: int) -> list[slice]:
         """Unite the long enough ranges that pay for their edits."""
@@ -126,8 +127,8 @@ class Matching:
             return []
         lowest_from = np.minimum.accumulate(debts[::-1])[::-1]
         tails = np.searchsorted(lowest_from, debts + self.credit, "right") - 1
-        is_long = (ats[tails] + self.seed_words - ats >= min_words) & (tails - np.arange(len(ats)) >= self.min_seeds - 1)
-        heads = np.flatnonzero(is_long)
+        n_words, n_seeds = ats[tails] + self.seed_words - ats, tails + 1 - np.arange(len(ats))
+        heads = np.flatnonzero((n_words >= min_words) & (n_seeds >= self.min_seeds))
         is_break = np.ones(len(heads) + 1, bool)
         is_break[1:-1] = heads[1:] > tails[heads[:-1]]
         return list(map(slice, heads[is_break[:-1]].tolist(), (tails[heads[is_break[1:]]] + 1).tolist()))

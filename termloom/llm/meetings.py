@@ -43,7 +43,7 @@ def follow_links(stretches: DataFrame) -> DataFrame:
 
 
 def align_meetings(stretches: DataFrame, meetings: DataFrame, matching: Matching) -> DataFrame:
-    """The stored passages: the stretch's start, text_start and key, their ``first`` word and ``end`` in it, and source_id.
+    """The stored passages: their stretch's start, text_start and key, ``first`` word and ``end`` in it, and source_id.
 
     Of a much longer stretch only the part is taken that the shorter can reach, so a book that is quoted a million
     times is not read a million times.
@@ -83,7 +83,7 @@ def _align(matching: Matching, pairs: Iterator[Any]) -> Iterator[tuple]:
 
 
 def _with_possible_passages(pairs: Sequence[Any], matching: Matching) -> Iterator[tuple[Any, list[tuple[int, int]]]]:
-    """The pairs that share enough seeds for a passage, with the (first word, end) of where those lie in their excerpts."""
+    """The pairs that share enough seeds for a passage, with the (first word, end) of those in their excerpts."""
     for piece in pieces_up_to([len(pair.own_words) + len(pair.source_words) for pair in pairs], _BYTES_AT_ONCE):
         some = pairs[piece]
         seeds, owners, bounds = _seeds_of([pair.own_words for pair in some], matching)
@@ -96,7 +96,7 @@ def _with_possible_passages(pairs: Sequence[Any], matching: Matching) -> Iterato
 
 
 def _seeds_of(excerpts: Sequence[bytes], matching: Matching) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lay excerpts end to end. Returns their seeds, which differ from one to the next, each one's excerpt, and the bounds."""
+    """Lay excerpts end to end: their seeds, salted by excerpt, then each seed's excerpt, and the excerpts' bounds."""
     sizes = [len(excerpt) // 4 for excerpt in excerpts]
     seeds = grams(np.frombuffer(b"".join(excerpts), np.uint32), matching.seed_words)
     owners = np.repeat(np.arange(len(sizes)), sizes)[: len(seeds)]

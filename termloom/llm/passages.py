@@ -50,7 +50,8 @@ def _cut(docs: DataFrame, matching: Matching) -> DataFrame:
     stretches = repeated_stretches(keyed_texts(docs), matching)
     found = with_hidden_passages(stretches, align_meetings(stretches, follow_links(stretches), matching), matching)
     offset = F.col("start") - F.col("text_start")
-    in_words = found.select(*KEY, (offset + F.col("first")).alias("start"), (offset + F.col("end")).alias("end"), "source_id")
+    start, end = offset + F.col("first"), offset + F.col("end")
+    in_words = found.select(*KEY, start.alias("start"), end.alias("end"), "source_id")
     text = F.when(F.size("spans") > 0, text_bytes("row.text")).otherwise(F.lit(b""))
     in_bytes = map_texts(_spans_in_bytes, "array<struct<start: int, end: int, source_id: long>>", text, F.col("spans"))
     return with_remainder(with_spans(docs, in_words).withColumn("spans", in_bytes))
@@ -67,4 +68,5 @@ def _spans_in_bytes(texts: Texts, spans: pa.ListArray) -> pa.Array:
         return (edges - texts.bounds[owners]).astype(np.int32)
 
     firsts, ends, source_ids = flat.flatten()
-    return lists_of(struct_of(start=offsets(firsts.to_numpy()), end=offsets(ends.to_numpy()), source_id=source_ids), bounds)
+    in_bytes = struct_of(start=offsets(firsts.to_numpy()), end=offsets(ends.to_numpy()), source_id=source_ids)
+    return lists_of(in_bytes, bounds)

@@ -99,7 +99,7 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
 
 def collocations(frequent: DataFrame, n_best: int = 2000, absorbing_percent: int = 50) -> DataFrame:
-    """Each language's best phrases of two or more words, from ``frequent_phrases``: lang, rank, phrase, a, l, r, n, score.
+    """Each language's best ``frequent_phrases`` of two or more words: lang, rank, phrase, a, l, r, n, score.
 
     A phrase occurs ``a`` times among ``n`` words. Cut in two, its parts occur ``l`` and ``r`` times, and the cut scores
     a * a / (l * r) in whole millionths. The weakest cut counts, and of equal ones the first. A phrase is left out if
@@ -171,7 +171,7 @@ def _phrase_keys(phrases: Texts, language_keys: pa.Array) -> pa.Array:
 def _tally(
     max_words: int, proposals: BloomFilter | None, before: BloomFilter | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count, block by block, the phrases whose parts are proposed now and were not ``before``; all, without proposals."""
+    """Count in blocks the phrases whose parts are proposed now and were not ``before``; all, without proposals."""
     for batch in batches:
         for rows, texts in blocks_of(batch["text"], _BYTES_AT_ONCE):
             words, languages = texts.words(_ALPHABET), batch["lang"][rows].dictionary_encode()
@@ -186,7 +186,12 @@ def _tally(
 
 
 def _occurrences(
-    texts: Texts, words: Words, keys: np.ndarray, max_words: int, proposals: BloomFilter | None, before: BloomFilter | None
+    texts: Texts,
+    words: Words,
+    keys: np.ndarray,
+    max_words: int,
+    proposals: BloomFilter | None,
+    before: BloomFilter | None,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For each length, the first word of every occurrence that is to be counted."""
     opens_piece = np.zeros(len(keys) + 1, bool)

@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termloom.llm.arrays import blobs_of, bounds_of, flattened, lists_of, order_of, ranges, run_starts, scramble, struct_of
+from termloom.llm.arrays import (
+    blobs_of,
+    bounds_of,
+    flattened,
+    lists_of,
+    order_of,
+    ranges,
+    run_starts,
+    scramble,
+    struct_of,
+)
 from termloom.llm.corpus import KEY, store, total_bytes
 from termloom.llm.matching import Matching, grams
 from termloom.llm.texts import CASELESS, blocks_of
@@ -77,10 +87,10 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch, last_key = batch.filter([before != key for before, key in pairwise(keys)]), keys[-1]
         for rows, texts in blocks_of(batch["text"], BLOCK_BYTES):
             words, content = texts.words(CASELESS), pa.BufferOutputStream()
-            table = pa.table(batch[rows].select(KEY))
-            pq.write_table(table.append_column("words", lists_of(words.hashes.astype(np.uint32), words.bounds)), content)
-            yield pa.record_batch({"block": [place], "n_words": [len(words.hashes)], "content": [bytes(content.getvalue())]})
-            place += len(words.hashes) + 1
+            hashes, n_words = lists_of(words.hashes.astype(np.uint32), words.bounds), len(words.hashes)
+            pq.write_table(pa.table(batch[rows].select(KEY)).append_column("words", hashes), content)
+            yield pa.record_batch({"block": [place], "n_words": [n_words], "content": [bytes(content.getvalue())]})
+            place += n_words + 1
 
 
 class _Block:
@@ -161,7 +171,7 @@ def _stretches(matching: Matching, stored: pa.Table, answers: pa.Table) -> pa.Ta
 
 
 def _first_occurrences(block: _Block, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For the seed at each word, its first place in the corpus, counted from the block's, and whether it is repeated."""
+    """For the seed at each word, its first place in the corpus, less the block's, and whether it is repeated."""
     ats, lags = (np.frombuffer(b"".join(answers[n].to_pylist()), kind) for n, kind in (("ats", "u4"), ("lags", "i8")))
     firsts, is_repeated = np.arange(len(block.words)), np.zeros(len(block.words), bool)
     firsts[ats], is_repeated[ats] = ats - lags, True

@@ -51,7 +51,8 @@ def assert_job_equals_plain_lloyd(spark, folder, rows: list[tuple]) -> None:
     (coded, digest), by_label = plain_lloyd(rows), Counter()
     for (_, _, label), (_, _, error) in zip(rows, coded):
         by_label[label] += error
-    assert rows_of(vector_codes(spark, str(folder))) == [(*own, by_label[row[2]], digest) for row, own in zip(rows, coded)]
+    expected = [(*own, by_label[row[2]], digest) for row, own in zip(rows, coded)]
+    assert rows_of(vector_codes(spark, str(folder))) == expected
 
 
 def test_the_job_codes_the_sample(spark, sample):
@@ -87,7 +88,8 @@ def test_owners_keep_their_partitions_and_only_parts_that_change_entry_travel(sp
     owners = move_in(finite_vectors(table), first, n_salts=3, n_rows=400)
 
     def homes(partitions: list[list]) -> set[tuple]:
-        return {(n, owner, *part) for n, own in enumerate(partitions) for owner, parts in own for part in parts.tolist()}
+        holdings = ((n, owner, parts) for n, own in enumerate(partitions) for owner, parts in own)
+        return {(n, owner, *part) for n, owner, parts in holdings for part in parts.tolist()}
 
     before, after = owners.glom().collect(), migrate(owners, second).glom().collect()
     n_travelling = sum(len(parts) for _, parts in emigrants(second, sum(before, [])))

@@ -53,7 +53,8 @@ def test_items_of_all_sizes_are_found_whole_edited_or_scattered(spark, index_byt
 @pytest.mark.parametrize("index_bytes", [1 << 20, 0])
 def test_items_shorter_than_a_shingle_or_without_spaces_are_found(spark, index_bytes):
     items = ["Who wrote Moby Dick?", "Define entropy, please", "Name it", "Photosynthesis", "日本の首都はどこですか？"]
-    texts = ["Quiz: who wrote 'Moby Dick'? Name it.", "Who wrote Moby? Rename it.", "photosynthesis", "問題：日本の首都はどこですか？東京。"]
+    texts = ["Quiz: who wrote 'Moby Dick'? Name it.", "Who wrote Moby? Rename it.", "photosynthesis"]
+    texts += ["問題：日本の首都はどこですか？東京。"]
     texts.append("Now define\nentropy please and go on")
     found = find_leaks(documents(spark, texts), documents(spark, items, ITEMS), index_bytes=index_bytes)
     expected = all_pairs(list(enumerate(texts)), list(enumerate(items)))

@@ -65,7 +65,8 @@ def test_copies_tie_by_id_and_crowd_out_no_neighbour_in_any_block(spark, monkeyp
 
 def test_odd_rows_take_no_part_and_few_rows_are_all_returned(spark):
     usable = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 3.0], None), (3, [5.0, 3.0], 0)]
-    odd = [(None, [1.0, 1.0], 0), *((10 + n, vector, 0) for n, vector in enumerate([[0.0, -0.0], *unusable_vectors(2)]))]
+    unusable = [[0.0, -0.0], *unusable_vectors(2)]
+    odd = [(None, [1.0, 1.0], 0), *((10 + n, vector, 0) for n, vector in enumerate(unusable))]
     table = documents(spark, usable + odd, EMBEDDINGS)
     assert rows_of(nearest_neighbours(build_index(table), table)) == [
         *[(1, 1, 2, 3.0), (1, 2, 3, 5.0)],

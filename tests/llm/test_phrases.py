@@ -44,7 +44,8 @@ def babble() -> list[tuple]:
     rng = random.Random(4)
     words = [*"The the of A é É 日本 🙂 ｚ New York x\x00".split(" "), *(f"w{n}" for n in range(40))]
     weights, gaps = [1 / rank for rank in range(1, len(words) + 1)], [" "] * 30 + ["\t", "  ", *".,;:!?\n\v\f\r"]
-    texts = ["".join(word + rng.choice(gaps) for word in rng.choices(words, weights, k=300)).rstrip() for _ in range(90)]
+    drawn = (rng.choices(words, weights, k=300) for _ in range(90))
+    texts = ["".join(word + rng.choice(gaps) for word in own).rstrip() for own in drawn]
     texts += [*ODD_TEXTS, *["only here at last"] * 10, *["just too rare"] * 9, "no " * 400_000]
     return [(n % 95 or None, text, ["en", None, "und", ""][n % 4] if n < 90 else "en") for n, text in enumerate(texts)]
 
