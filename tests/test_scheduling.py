@@ -12,7 +12,7 @@ from unittest.mock import patch
 import pytest
 
 from termloom import Settings
-from termloom.operators import exams
+from termloom.operators import bidding, exams
 from termloom.operators import repair as repairing
 from termloom.operators.clusters import independent_clusters
 from termloom.operators.exams import assign_periods
@@ -273,3 +273,24 @@ def test_an_overbooked_week_is_repaired_alike_in_one_piece_and_in_many(spark, ta
     assert repaired(spark, inputs, piece_rows=25) == rows
     monkeypatch.setattr(repairing, "SEARCH_CLAIMS", 80)
     assert repaired(spark, inputs) == rows
+
+
+def test_a_crowd_of_a_large_school_settles_in_few_rounds_in_which_no_task_has_all_rooms(spark, tables, monkeypatch):
+    def lesson(day: str, number: int, venue: str) -> dict:
+        names = {"subject": f"S{number}", "staff": f"T{number}", "gp": f"G{number}"}
+        return booking(day, venue=venue, students=str(10 + number % 7 * (venue != "R0")), **names)
+
+    crowd = [lesson("2023-09-04", n, "R0") for n in range(200)]
+    elsewhere = [lesson("2023-09-05", n, f"R{n}") for n in range(1, 400)]
+    inputs = tables(bookings=export_rows(*crowd, *elsewhere), booking_exports=[export()])
+    monkeypatch.setattr(bidding, "LANE_ROOMS", 40)
+    rows = repaired(spark, inputs)
+    assert_repaired(rows, inputs)
+    assert Counter(row.action for row in rows) == {"kept": 400, "reroomed": 199}
+
+    monkeypatch.setattr(repairing, "SEARCH_CLAIMS", 12)
+    with patch.object(bidding, "solve_pieces", wraps=bidding.solve_pieces) as solving:
+        assert repaired(spark, inputs) == rows
+    assert solving.call_count <= 10
+    first_round = solving.call_args_list[1].args[0]
+    assert max(count for _, count in first_round.dropna(subset="seats").groupBy("piece").count().collect()) < 120
