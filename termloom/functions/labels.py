@@ -30,7 +30,8 @@ def _printed(heading: str, further: Column | None = None) -> Column:
         return F.coalesce(value_under(heading), F.lit(""))
     if further is None:
         return F.lit(f"[{heading}]")
-    return F.when(F.map_contains_key(further, heading), F.coalesce(further[heading], F.lit(""))).otherwise(f"[{heading}]")
+    value = F.coalesce(further[heading], F.lit(""))
+    return F.when(F.map_contains_key(further, heading), value).otherwise(f"[{heading}]")
 
 
 def label(label_format: str, further: Column | None = None) -> Column:

@@ -75,7 +75,7 @@ def with_calendar(rows: DataFrame, holidays: DataFrame, settings: Settings = DEF
 
 
 def calendar_fingerprint() -> Column:
-    """A hash of all that the calendar columns do to a timetable. A holiday that it does not show makes no difference."""
+    """A hash of all that the calendar columns do to a timetable. Holidays that it does not show do not count."""
     first_day, n_slots, weekends = F.col("first_day"), F.col("n_slots"), F.array_sort(F.array_distinct("weekends"))
 
     def matters(day: Column) -> Column:

@@ -59,7 +59,7 @@ def timetable_as_of(
 
     The export is ``export_id``, or else the last one made before a day. ``history_dir`` is an output of
     ``cell_history``. The bookings are read only if their files have changed since, to take in the exports that have
-    arrived, however old they are. Without any bookings, the history must cover every listed export up to the wanted one.
+    arrived, however old they are. Without bookings, the history must cover every listed export up to the wanted one.
     """
     exports, schools, pages = read_tables(spark, inputs, "booking_exports", "schools", "calendar_pages")
     if export_id is None:

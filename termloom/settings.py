@@ -121,7 +121,8 @@ class Settings:
     @property
     def further_headings(self) -> list[str]:
         """The headings other than the usual ones that are a target or a placeholder."""
-        mentioned = [*self.targets, *(name for text in self.targets.values() for name in PLACEHOLDER.findall(text or ""))]
+        placeholders = (name for text in self.targets.values() for name in PLACEHOLDER.findall(text or ""))
+        mentioned = [*self.targets, *placeholders]
         return [heading for heading in dict.fromkeys(mentioned) if heading not in HEADING_COLUMNS]
 
     def working_slots(self) -> list[int]:

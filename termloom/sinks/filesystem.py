@@ -45,7 +45,7 @@ class Folder:
         """What lies as many levels below a subfolder as there are prefixes, under names that start with them."""
         found = [name]
         for prefix in prefixes:
-            found = [f"{above}/{entry}" for above in found for entry in self.names_in(above) if entry.startswith(prefix)]
+            found = [f"{above}/{name}" for above in found for name in self.names_in(above) if name.startswith(prefix)]
         return found
 
     def size_of(self, name: str) -> int:

@@ -223,7 +223,7 @@ class Release:
     def _save_buckets(
         self, name: str, saved_as: str, rows: DataFrame, folder_by: Sequence[str], as_they_are: bool = False
     ) -> list[dict]:
-        """Write rows by bucket. The files keep all columns. Rebalancing keeps them few, and still splits a hot bucket."""
+        """Write rows by bucket. The files keep all columns. Rebalancing keeps them few, and splits a hot bucket."""
         levels = {"of_bucket": self._bucket(name)} | {f"of_{column}": F.col(column) for column in folder_by}
         rows = rows.withColumns(levels)
         if not as_they_are:

@@ -44,7 +44,8 @@ def empty_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     def walk(list_folder: Callable, n_levels: float, entries: Iterable[Entry]) -> Iterator[Entry]:
         for entry in entries:
             if entry.is_folder and n_levels:
-                inside = (one for one in list_folder(entry.uri) if not one.uri.rpartition("/")[2].startswith(("_", ".")))
+                listed = list_folder(entry.uri)
+                inside = (one for one in listed if not one.uri.rpartition("/")[2].startswith(("_", ".")))
                 yield from walk(list_folder, n_levels - 1, inside)
             elif entry.is_folder or (not entry.n_bytes and entry.uri.lower().endswith(f".{suffix}")):
                 yield entry

@@ -76,7 +76,8 @@ def _load_workbooks(release: Release, batch: DataFrame, settings: Settings) -> N
     with ExitStack() as caches:
         sheet_rows = first_sheet_rows(fresh, keep=lambda decoded: caches.enter_context(_cached(decoded)))
         rows = release.append("workbook_rows", workbook_bookings(sheet_rows, settings))
-        counts = rows.groupBy("workbook_id").agg(F.count("*").alias("n_rows"), F.count_if(is_usable()).alias("n_usable"))
+        n_rows, n_usable = F.count("*").alias("n_rows"), F.count_if(is_usable()).alias("n_usable")
+        counts = rows.groupBy("workbook_id").agg(n_rows, n_usable)
         ledger = upload_outcomes(sheet_rows, settings).join(counts, "workbook_id", "left")
         release.append("ledger", ledger.fillna(0, ["n_rows", "n_usable"]))
         release.append("quarantine", rejected_uploads(sheet_rows, settings))

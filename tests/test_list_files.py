@@ -71,7 +71,8 @@ def test_lists_are_timetabled_by_their_own_columns(spark, tables, tmp_path):
         ("Campus", "South", 1),
         ("Weekday", "Mon", 1),
     ]
-    assert rows_of(output.read("quarantine").where("export_id = 2"), "row_no", "reason") == [(3, "bad_time"), (5, "trailer")]
+    set_aside = output.read("quarantine").where("export_id = 2")
+    assert rows_of(set_aside, "row_no", "reason") == [(3, "bad_time"), (5, "trailer")]
 
 
 def test_all_that_any_list_lacks_is_named_before_anything_is_written(spark, tables, tmp_path):

@@ -99,7 +99,8 @@ def test_any_parquet_reader_sees_the_table_after_every_upsert_and_append(spark,
 def test_buckets_multiply_with_the_table_and_an_update_writes_only_those_of_its_keys(spark, tmp_path, monkeypatch):
     def upsert(keys: range) -> set[str]:
         with output.release() as release:
-            rows = spark.range(keys.start, keys.stop, keys.step).selectExpr("id", f"xxhash64(id, {release.number}) AS x")
+            ids = spark.range(keys.start, keys.stop, keys.step)
+            rows = ids.selectExpr("id", f"xxhash64(id, {release.number}) AS x")
             release.upsert("a", rows, ["id"])
         return set(output.paths("a"))
 
