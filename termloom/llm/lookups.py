@@ -18,15 +18,26 @@ from termloom.llm.hash_arrays import Counts, HashArray
 
 QUESTIONS = "block long, table_no long, range_no long, keys binary"
 
+# Spark buffers thousands of rows at a time, so each has to be small.
+KEYS_PER_ROW = 256
+
+_ROWS_AT_ONCE = 1024
+
+
+def _short_runs(values: np.ndarray, longest: int) -> np.ndarray:
+    """The bounds of the runs of equal values, with long runs cut into several."""
+    return np.append(np.union1d(run_starts(values), np.arange(0, len(values), longest)), len(values))
+
 
 def ask(block: int, table_no: int, table: HashArray, keys: np.ndarray) -> pa.Table:
-    """A block's ``QUESTIONS`` to a table: one row for each range of shards that it needs."""
+    """A block's ``QUESTIONS`` to a table: its distinct keys, those of a row all in one range of shards."""
     keys, _ = distinct_of(keys)
     keys = keys[np.argsort(table.range_of(keys), kind="stable")]
     range_nos = table.range_of(keys)
-    starts = run_starts(range_nos)
+    bounds = _short_runs(range_nos, KEYS_PER_ROW)
+    starts = bounds[:-1]
     names = {"block": np.full(len(starts), block), "table_no": np.full(len(starts), table_no)}
-    return pa.table({**names, "range_no": range_nos[starts], "keys": blobs_of(keys, np.append(starts, len(keys)))})
+    return pa.table({**names, "range_no": range_nos[starts], "keys": blobs_of(keys, bounds)})
 
 
 def answer(questions: DataFrame, tables: Sequence[HashArray], n_tasks: int) -> DataFrame:
@@ -37,7 +48,7 @@ def answer(questions: DataFrame, tables: Sequence[HashArray], n_tasks: int) -> D
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end in pairwise([*run_starts(batch["table_no"].to_numpy()), len(batch)]):
+            for first, end in pairwise(_short_runs(batch["table_no"].to_numpy(), _ROWS_AT_ONCE)):
                 asked = batch[first:end]
                 keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), np.uint64)
                 counts = tables[asked["table_no"][0].as_py()].find(keys)

@@ -13,6 +13,7 @@ from termloom.llm import counting, hash_arrays
 from termloom.llm.hash_arrays import HashArray
 from termloom.llm.jobs import perplexity_scores
 from termloom.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel, score_texts, train_language_model
+from termloom.llm.lookups import KEYS_PER_ROW, ask
 from termloom.llm.relays import group_sizes
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, words_of
@@ -142,6 +143,14 @@ def test_thousands_of_shards_are_read_with_a_bounded_number_of_maps(tmp_path, mo
         assert maps.read_text().count(f"{tmp_path}/") == hash_arrays.MAX_OPEN_MAPS
 
 
+def test_a_large_block_asks_for_each_key_once_in_small_rows():
+    keys, table = np.arange(50_000, dtype=np.uint64), HashArray("unread", 600, 1)
+    questions = ask(7, 0, table, np.tile(keys, 2)).to_pylist()
+    rows = [(row["range_no"], np.frombuffer(row["keys"], np.uint64)) for row in questions]
+    assert all(len(own) <= KEYS_PER_ROW and set(table.range_of(own)) == {range_no} for range_no, own in rows)
+    assert sorted(key for _, own in rows for key in own) == keys.tolist()
+
+
 def test_a_model_too_large_to_map_gives_the_same_scores_by_lookups(spark, monkeypatch):
     rng = random.Random(23)
     training = [*ODD_TEXTS, *(chain_text(rng, rng.randrange(80)) for _ in range(100))]
