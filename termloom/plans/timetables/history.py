@@ -11,12 +11,18 @@ from termloom.operators.cells import CELL
 from termloom.operators.history import VERSION, export_labels, versions_in_force, versions_of
 from termloom.operators.timetable import schedules_of, unfold
 from termloom.plans.results import result
-from termloom.plans.timetables.coverage import COVERED, bookings_in, cover, has_same_rules, pending_exports
+from termloom.plans.timetables.coverage import (
+    COVERED,
+    bookings_in,
+    cover,
+    has_same_rules,
+    list_booking_files,
+    pending_exports,
+    read_arrivals,
+)
 from termloom.settings import DEFAULTS, Settings
-from termloom.sinks.filesystem import Folder
 from termloom.sinks.output import Output
-from termloom.sources.listing import stamp_of_files
-from termloom.sources.tables import Inputs, path_of, read_table, read_tables
+from termloom.sources.tables import Inputs, read_tables
 
 
 def cell_history(
@@ -28,13 +34,11 @@ def cell_history(
     What each export gave each cell is kept in ``export_labels``. So the bookings may be the whole history or just the
     latest delivery, a late export takes its place among the versions, and only its school's are worked out again.
     """
-    # Taken before the bookings are listed, so that a file that arrives in between is noticed next time.
-    stamp = _stamp(spark, path_of(inputs, "bookings"))
-    raw, output = read_table(spark, inputs, "bookings", settings), Output(spark, output_dir)
+    output = Output(spark, output_dir)
+    raw, files = read_arrivals(output, inputs, settings)
     with output.release() as release:
         exports = pending_exports(output, raw, settings, "cell_history")
-        exports = cover(release, exports, settings, ["export_labels", "cell_history"])
-        release.notes(COVERED)["bookings_stamp"] = stamp
+        exports = cover(release, exports, files, settings, ["export_labels", "cell_history"])
         release.upsert("export_labels", export_labels(bookings_in(raw, exports), settings), [*CELL, "export_id"])
 
         schools = exports.select(*SCHOOL).distinct() if "cell_history" in release else None
@@ -66,7 +70,7 @@ def timetable_as_of(
         export_id = exports.where(F.col("exported_at").cast("date") < made_before).agg(F.max("export_id")).first()[0]
     as_of, output = F.lit(export_id).cast("bigint"), Output(spark, history_dir)
     needed = exports.where(F.col("headings").isNotNull() & (F.col("export_id") <= as_of))
-    if not _is_current(output, path_of(inputs, "bookings"), needed, settings):
+    if not _is_current(output, inputs, needed, settings):
         cell_history(spark, inputs, output.folder.uri, settings)
 
     cells = versions_in_force(output.read("cell_history"), as_of)
@@ -78,13 +82,9 @@ def timetable_as_of(
     )
 
 
-def _stamp(spark: SparkSession, bookings: str | None) -> int | None:
-    return stamp_of_files(spark, bookings) if bookings and Folder(spark, bookings).roots() else None
-
-
-def _is_current(output: Output, bookings: str | None, needed: DataFrame, settings: Settings) -> bool:
-    if not has_same_rules(output, settings):
+def _is_current(output: Output, inputs: Inputs, needed: DataFrame, settings: Settings) -> bool:
+    if "cell_history" not in output or not has_same_rules(output, settings):
         return False
-    if (stamp := _stamp(output.spark, bookings)) is not None:
-        return stamp == output.notes(COVERED).get("bookings_stamp")
+    if (files := list_booking_files(output, inputs, settings)) is not None:
+        return files.where("is_new").isEmpty()
     return needed.join(output.read(COVERED), "export_id", "left_anti").isEmpty()

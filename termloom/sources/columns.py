@@ -76,7 +76,7 @@ def read_parquet(
             absent |= {name: path for name in wanted.names if name.lower() not in sampled}
     if lacking is not None:
         absent |= _first_files(lacking)
-    if not further and not options:
+    if not further and "recursiveFileLookup" not in options:
         return Stored(rows, absent)
 
     rows, values = rows.select(F.struct("*").alias("row"), F.col(FILE).alias("file")), F.col("row")

@@ -1,6 +1,7 @@
 """The files under a path, for the checks that Spark's readers leave out."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
@@ -23,17 +24,19 @@ def with_suffix(suffix: str) -> dict[str, object]:
     return {"recursiveFileLookup": True, "pathGlobFilter": f"*.{any_case}"}
 
 
+def changed_since(second: int | None) -> dict[str, object]:
+    """Reader options that leave unopened the files last changed before a second of Unix time, if one is given."""
+    if second is None or second < 1:
+        return {}
+    return {"modifiedAfter": f"{datetime.fromtimestamp(second - 1, UTC):%Y-%m-%dT%H:%M:%S}.999", "timeZone": "UTC"}
+
+
 def files_at(spark: SparkSession, paths: str | Sequence[str], **options: object) -> DataFrame:
     """The files that hold anything in and below some paths: file, length, modificationTime. None is opened."""
     files = spark.read.load(paths, format="binaryFile", **{"recursiveFileLookup": True, **options})
     return files.select(F.col(FILE).alias("file"), "length", "modificationTime")
 
 
-def stamp_of_files(spark: SparkSession, paths: str | Sequence[str]) -> int:
-    """A hash of the names, sizes and times of all files under some paths, which changes whenever one of them does."""
-    return files_at(spark, paths).agg(F.bit_xor(F.xxhash64("file", "length", "modificationTime"))).first()[0] or 0
-
-
 def empty_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     """The (path, modificationTime) of the files of zero bytes in and below a path, which no scan or stream reports.
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from termloom.settings import DEFAULTS, Settings
 from termloom.sources.columns import Stored, read_csv, read_parquet
-from termloom.sources.listing import files_at, with_suffix
+from termloom.sources.listing import changed_since, files_at, with_suffix
 
 # Where the tables are: a folder that holds NAME.parquet for each, or the path of each by name.
 Inputs = str | Mapping[str, str]
@@ -57,12 +57,18 @@ def path_of(inputs: Inputs, name: str) -> str | None:
 
 
 def read_tables(
-    spark: SparkSession, inputs: Inputs, *names: str, settings: Settings = DEFAULTS, lists: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *names: str,
+    settings: Settings = DEFAULTS,
+    lists: str | None = None,
+    since_second: int | None = None,
 ) -> list[DataFrame]:
     """Read tables with their declared schemas. A path that ends in ``.csv`` is CSV with a header.
 
     The bookings also bring the further columns that the targets and labels of the ``settings`` name. With ``lists``
-    they are read from the CSV and Parquet files in and below that folder.
+    they are read from the CSV and Parquet files in and below that folder. Files that were last changed before
+    ``since_second``, in Unix time, are neither checked nor read.
 
     Spark would fill an absent column with nulls, and the jobs would quietly drop every row. So the stored column
     names are checked first, and one error names all required and target columns that any file of the tables lacks.
@@ -78,7 +84,7 @@ def read_tables(
             read = read_csv if path.rstrip("/").endswith(".csv") else read_parquet
         schema = StructType.fromDDL(SCHEMAS[name])
         try:
-            table, absent = read(spark, path, schema, further)
+            table, absent = read(spark, path, schema, further, **changed_since(since_second))
         except AnalysisException as error:
             raise InputError(f"Cannot read the table {name}: {error}") from error
         required = [column for column in schema.names if column not in OPTIONAL_COLUMNS]
@@ -100,8 +106,8 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
 
 
-def _read_lists(spark: SparkSession, folder: str, schema: StructType, further: Sequence[str]) -> Stored:
-    formats = {read_csv: with_suffix("csv{,.gz}"), read_parquet: with_suffix("parquet")}
+def _read_lists(spark: SparkSession, folder: str, schema: StructType, further: Sequence[str], **ages: object) -> Stored:
+    formats = {read_csv: with_suffix("csv{,.gz}") | ages, read_parquet: with_suffix("parquet") | ages}
     found = [
         read(spark, folder, schema, further, **options)
         for read, options in formats.items()
