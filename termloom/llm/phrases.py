@@ -12,7 +12,7 @@ Toivonen, "Sampling large databases for association rules", 1996.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import GOLDEN, scramble
+from termloom.llm.arrays import GOLDEN, lists_of, order_of, run_starts, scramble
 from termloom.llm.bloom import BloomFilter
 from termloom.llm.corpus import map_texts, store, text_bytes, total_bytes
 from termloom.llm.texts import Texts, Words, alphabet_of, blocks_of
@@ -37,6 +37,10 @@ _ENDS_PIECE = bytes(chr(byte) in PIECE_ENDS for byte in range(256))
 _BYTES_AT_ONCE, _BYTES_PER_TASK = 3 << 20, 12 << 20
 _PHRASE = ["lang", "phrase"]
 
+# Most phrases on the border occur once, and are shorter than the overhead of a row. So those with the same count in a
+# block of text share a row, one on each line, on their way to the task that adds them up.
+_TALLIES, _PHRASES_PER_ROW = "task_no int, lang string, count long, lines binary", 4096
+
 
 @dataclass(frozen=True)
 class Mining:
@@ -59,18 +63,22 @@ class Mining:
 def mining_passes(docs: DataFrame, mining: Mining = Mining()) -> Iterator[DataFrame]:
     """What each full pass finds to be frequent; see ``frequent_phrases``. There are ``max_words`` passes at most."""
     language = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
+    text = F.make_valid_utf8(text_bytes().cast("string")).cast("binary").alias("text")
     lot = F.pmod(F.xxhash64("doc_id", text_bytes()), F.lit(1 << 20)) / (1 << 20)
     n_bytes, n_cores = total_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
 
     def counted(share: float, max_words: int, min_count: int, *filters: BloomFilter | None) -> DataFrame:
-        texts = (docs.where(lot < share) if share < 1 else docs).select(language, text_bytes().alias("text"))
-        tallies = texts.withColumn("language_key", _language_key()).mapInArrow(
-            partial(_tally, max_words, *filters), "lang string, phrase binary, count long"
-        )
-        # The tasks have summed what they had, so Spark need not try again before the shuffle.
+        texts = (docs.where(lot < share) if share < 1 else docs).select(language, text)
         n_tasks = max(n_cores, math.ceil(share * n_bytes / _BYTES_PER_TASK))
-        sums = tallies.repartition(n_tasks, *_PHRASE).groupBy(_PHRASE).agg(F.sum("count").alias("count"))
-        return store(sums.where(F.col("count") >= min_count).withColumn("phrase", F.col("phrase").cast("string")))
+        sums = (
+            texts.withColumn("language_key", _language_key())
+            .mapInArrow(partial(_tally, n_tasks, max_words, *filters), _TALLIES)
+            .repartitionById(n_tasks, "task_no")
+            .withColumn("phrase", F.explode(F.split(F.col("lines").cast("string"), "\n")))
+            .groupBy("task_no", *_PHRASE)
+            .agg(F.sum("count").alias("count"))
+        )
+        return store(sums.where(F.col("count") >= min_count).drop("task_no"))
 
     def parts_among(phrases: DataFrame) -> DataFrame:
         parts = phrases.where((F.col("phrase") != "") & (F.size(_words()) < mining.max_words))
@@ -93,7 +101,8 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     phrase is consecutive words of a piece, joined by spaces, and occurrences that overlap all count.
 
     A null text is empty and a null lang is ``UNKNOWN_LANGUAGE``. Long texts are read whole, repeated rows each count,
-    ids may be null, other columns are ignored, and an empty table gives no rows.
+    ids may be null, other columns are ignored, and an empty table gives no rows. Bytes that are not UTF-8 count as the
+    replacement character.
     """
     return reduce(DataFrame.union, mining_passes(docs, mining))
 
@@ -169,20 +178,58 @@ def _phrase_keys(phrases: Texts, language_keys: pa.Array) -> pa.Array:
 
 
 def _tally(
-    max_words: int, proposals: BloomFilter | None, before: BloomFilter | None, batches: Iterator[pa.RecordBatch]
+    n_tasks: int,
+    max_words: int,
+    proposals: BloomFilter | None,
+    before: BloomFilter | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Count in blocks the phrases whose parts are proposed now and were not ``before``; all, without proposals."""
     for batch in batches:
         for rows, texts in blocks_of(batch["text"], _BYTES_AT_ONCE):
             words, languages = texts.words(_ALPHABET), batch["lang"][rows].dictionary_encode()
-            spelling, language_nos = _spelling(texts, words), np.repeat(languages.indices.to_numpy(), words.counts)
+            language_nos = np.repeat(languages.indices.to_numpy(), words.counts)
             keys = np.repeat(batch["language_key"][rows].to_numpy().astype(np.uint64), words.counts)
-            for n_words, firsts in _occurrences(texts, words, keys, max_words, proposals, before):
-                parts = [spelling.take(firsts + shift) for shift in range(n_words)] or [pa.repeat(b"", len(firsts))]
-                phrases = pa.table([language_nos[firsts], pc.binary_join_element_wise(*parts, b" ")], _PHRASE)
-                sums = phrases.group_by(_PHRASE, use_threads=False).aggregate([([], "count_all")])
-                columns = [languages.dictionary.take(sums["lang"]), sums["phrase"], sums["count_all"]]
-                yield from pa.table(columns, [*_PHRASE, "count"]).to_batches()
+            found = {n: at for n, at in _occurrences(texts, words, keys, max_words, proposals, before) if len(at)}
+            vocabulary, word_nos = _numbered_words(texts, words, found)
+            for n_words, firsts in found.items():
+                shifts = range(n_words)
+                firsts, counts = _distinct(firsts, [language_nos, *(word_nos[shift:] for shift in shifts)])
+                own_keys = reduce(_extended, (words.hashes[firsts + shift] for shift in shifts), keys[firsts])
+                task_nos = (scramble(own_keys) % n_tasks).view(np.int64)
+                order, bounds = _in_rows(task_nos * (counts.max() + 1) + counts, language_nos[firsts])
+
+                parts = [vocabulary.take(word_nos[firsts[order] + shift]) for shift in shifts]
+                phrases = pc.binary_join_element_wise(*parts, b" ") if parts else pa.repeat(b"", len(firsts))
+                heads = order[bounds[:-1]]
+                yield pa.record_batch(
+                    {
+                        "task_no": task_nos[heads].astype(np.int32),
+                        "lang": languages.dictionary.take(language_nos[firsts[heads]]),
+                        "count": counts[heads],
+                        "lines": pc.binary_join(lists_of(phrases, bounds), b"\n"),
+                    }
+                )
+
+
+def _distinct(places: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One of the ``places`` for each distinct row that some columns of numbers have there, in order, and its count."""
+    numbers = np.zeros(len(places), np.int64)
+    for column in columns:
+        radix = int(column.max()) + 1
+        if (int(numbers.max()) + 1) * radix >= 2**63:
+            numbers = np.unique_inverse(numbers).inverse_indices
+        numbers = numbers * radix + column[places]
+    order = order_of(numbers)
+    starts = run_starts(numbers[order])
+    return places[order[starts]], np.diff(starts, append=len(places))
+
+
+def _in_rows(kinds: np.ndarray, language_nos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of phrases that come by language, and in it the bounds of rows of one kind and language each."""
+    order = order_of(kinds)
+    cuts = [run_starts(kinds[order]), run_starts(language_nos[order]), np.arange(0, len(order), _PHRASES_PER_ROW)]
+    return order, np.append(reduce(np.union1d, cuts), len(order))
 
 
 def _occurrences(
@@ -203,15 +250,26 @@ def _occurrences(
     for n_words in range(2, min(max_words, len(keys)) + 1):
         keys = _extended(keys[: len(fits)], words.hashes[n_words - 2 :])
         wanted = fits = fits[:-1] & ~opens_piece[n_words - 1 : -1]
+        part_keys = scramble(keys)
         for known, answer in ((proposals, True), (before, False)):
             if known is not None:
-                is_proposed = known.hold(scramble(keys))
+                is_proposed = known.hold(part_keys)
                 wanted = wanted & ((is_proposed[:-1] & is_proposed[1:]) == answer)
         yield n_words, np.flatnonzero(wanted)
 
 
-def _spelling(texts: Texts, words: Words) -> pa.Array:
-    """The words as an Arrow column. They are every second one of the slices that their edges cut the texts into."""
-    edges = np.append(np.stack([words.starts, words.ends], axis=1), len(texts.data)).astype(np.int32)
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(texts.data.translate(_ALPHABET))]
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers).take(np.arange(0, len(edges) - 1, 2))
+def _numbered_words(texts: Texts, words: Words, occurrences: dict[int, np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words inside some ``_occurrences``, and for each word there its number among them.
+
+    The words are every second one of the slices that their edges cut the texts into.
+    """
+    is_inside, word_nos = np.zeros(len(words.starts), bool), np.zeros(len(words.starts), np.int32)
+    for n_words, firsts in occurrences.items():
+        for shift in range(n_words):
+            is_inside[shift:][firsts] = True
+    edges = np.append(np.stack([words.starts[is_inside], words.ends[is_inside]], axis=1), len(texts.data))
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(texts.data.translate(_ALPHABET))]
+    slices = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+    spelling = slices.take(np.arange(0, len(slices), 2)).dictionary_encode()
+    word_nos[is_inside] = spelling.indices.to_numpy()
+    return spelling.dictionary, word_nos

@@ -71,6 +71,23 @@ def test_scores_absorbed_phrases_and_ties(spark, babble):
     assert [row[2] for row in expected if "here" in row[2] or "rare" in row[2]] == ["only here at last"]
 
 
+def test_long_phrases_of_a_large_vocabulary_are_told_apart(spark):
+    rng = random.Random(5)
+    stem = " ".join(f"s{n}" for n in range(6))
+    rows = [(n, " ".join(f"w{rng.randrange(50_000)}" for _ in range(2000)), "en") for n in range(10)]
+    rows += [(n, f"{'ab'[n % 2]} {stem}", "en") for n in range(10, 31)]
+    expected = [("en", " ".join(words), a) for words, a in all_counts(rows, 7)["en"].items() if a >= 10]
+    found = frequent_phrases(documents(spark, rows, TEXTS).coalesce(1), Mining(max_words=7, sample_share=1))
+    assert rows_of(found) == sorted(expected) and ("en", f"a {stem}", 11) in expected
+
+
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    # The broken bytes are made up for this test.
+    rows = [(n, b"caf%c au lait" % (0xF8 + n % 2), "fr") for n in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary, lang string")
+    assert rows_of(collocations(frequent_phrases(docs)), "phrase", "a") == [("caf\ufffd au lait", 10)]
+
+
 def test_a_score_is_exact_beyond_64_bits(spark):
     counts = [(10**14, 10**14, 10**14 + 1), (10**14 + 1,) * 3, (3 * 10**12, 7 * 10**13, 9 * 10**14)]
     scored = spark.createDataFrame(counts, "a long, l long, r long").withColumn("score", cut_score("a", "l", "r"))
