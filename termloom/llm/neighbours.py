@@ -5,7 +5,8 @@ nearest first, and is posted with that position in the inverted file of each. A
 pivots, which gives the footrule distance between its order and every row's. Only a shortlist of the best is measured.
 
 The index is cut into segments by a hash of the id, each with its own inverted files. No pivot, cluster or group of
-copies can therefore make one large. Queries meet the segments in blocks, and a task holds one of each.
+copies can therefore make one large. Queries meet the segments in blocks, and a task holds one of each. Vectors are
+stored and shuffled in the precision that they came in, and all arithmetic is in double precision.
 
 Amato, Gennaro and Savino, "MI-File: using inverted files for scalable approximate similarity search", 2014.
 """
@@ -100,7 +101,7 @@ def build_index(
     rows = usable.where(F.size("vector") == length)
     n_pivots = min(n_pivots or max(2048, 16 * math.isqrt(n_rows)), PIVOT_BYTES // (8 * length or 1))
     sample = _sample(rows, n_rows, n_pivots, "pivots").toArrow()
-    pivots = np.unique(matrix_of(sample["vector"]), axis=0) if len(sample) else np.zeros((1, length))
+    pivots = np.unique(_doubles(sample["vector"]), axis=0) if len(sample) else np.zeros((1, length))
 
     n_segments = max(1, math.isqrt(n_rows) // 16, _pieces_for(n_rows, length, index_pivots))
     entries = _with_permutation(rows, pivots, index_pivots).withColumn("segment", _hash_below(n_segments, "segment"))
@@ -127,16 +128,22 @@ def shortlist_for(index: PermutationIndex, k: int = 10, recall: float = 0.98, n_
     """
     n_rows = index.entries.count()
     trials = _sample(index.entries.select("vec_id", "vector"), n_rows, n_trials, "trials")
-    places = _search(index, trials, k, shortlist=n_rows + 1).select("place").toArrow()["place"].to_numpy()
+    places = store(_search(index, trials, k, shortlist=n_rows + 1).select("place")).toArrow()["place"].to_numpy()
     return int(np.quantile(places, recall, method="higher")) + 1 if len(places) else k
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    return finite_vectors(embeddings).where(F.col("vec_id").isNotNull() & F.exists("vector", lambda x: x != 0))
+    is_single = ("embedding", "array<float>") in embeddings.dtypes
+    vectors = finite_vectors(embeddings, "float" if is_single else "double")
+    return vectors.where(F.col("vec_id").isNotNull() & F.exists("vector", lambda x: x != 0))
+
+
+def _doubles(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return matrix_of(vectors).astype(np.float64, copy=False)
 
 
 def _hash_below(limit: int, purpose: str) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector", F.lit(purpose)), F.lit(max(limit, 1)))
+    return F.pmod(F.xxhash64("vec_id", F.col("vector").cast("array<double>"), F.lit(purpose)), F.lit(max(limit, 1)))
 
 
 def _sample(rows: DataFrame, n_rows: int, size: int, purpose: str) -> DataFrame:
@@ -151,19 +158,20 @@ def _pieces_for(n_rows: int, length: int, n_pivots: int) -> int:
 
 def _with_permutation(rows: DataFrame, pivots: np.ndarray, n_nearest: int) -> DataFrame:
     n_nearest = min(n_nearest, len(pivots))
+    number, kind = (np.int16, "array<smallint>") if len(pivots) <= 1 << 15 else (np.int32, "array<int>")
 
     def nearest_first(vectors: np.ndarray) -> np.ndarray:
         remoteness = np.square(pivots).sum(axis=1) / 2 - vectors @ pivots.T
         nearest = np.argpartition(remoteness, n_nearest - 1, axis=1)[:, :n_nearest]
         order = np.lexsort((nearest, np.take_along_axis(remoteness, nearest, axis=1)))
-        return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+        return np.take_along_axis(nearest, order, axis=1).astype(number)
 
     def permutations(column: pa.Array) -> pa.Array:
-        chunks = np.array_split(matrix_of(column), math.ceil(len(column) * len(pivots) / _DISTANCES_AT_ONCE))
+        chunks = np.array_split(_doubles(column), math.ceil(len(column) * len(pivots) / _DISTANCES_AT_ONCE))
         flat = np.concatenate([nearest_first(chunk) for chunk in chunks]).ravel()
         return lists_of(flat, np.arange(len(column) + 1) * n_nearest)
 
-    return rows.withColumn("permutation", F.arrow_udf(permutations, "array<int>")("vector"))
+    return rows.withColumn("permutation", F.arrow_udf(permutations, kind)("vector"))
 
 
 def _search(index: PermutationIndex, queries: DataFrame, k: int, shortlist: int) -> DataFrame:
@@ -185,7 +193,7 @@ def _search(index: PermutationIndex, queries: DataFrame, k: int, shortlist: int)
 
 def _answering(n_pivots: int, k: int, shortlist: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def arrays_of(rows: pa.Table) -> tuple[np.ndarray, ...]:
-        return rows["vec_id"].to_numpy(), matrix_of(rows["vector"]), matrix_of(rows["permutation"])
+        return rows["vec_id"].to_numpy(), _doubles(rows["vector"]), matrix_of(rows["permutation"]).astype(np.int32)
 
     def answer(segment: pa.Table, queries: pa.Table) -> pa.Table:
         if not len(segment) or not len(queries):

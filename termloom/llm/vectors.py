@@ -16,9 +16,9 @@ def is_finite(vector: str) -> Column:
     return F.forall(vector, lambda component: F.abs(component) < math.inf).eqNullSafe(True)
 
 
-def finite_vectors(embeddings: DataFrame) -> DataFrame:
-    """The rows that pass ``is_finite``, as (vec_id, vector) in double precision."""
-    columns = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
+def finite_vectors(embeddings: DataFrame, component: str = "double") -> DataFrame:
+    """The rows that pass ``is_finite``, as (vec_id, vector) with components of one type."""
+    columns = F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{component}>").alias("vector")
     return embeddings.where(is_finite("embedding")).select(*columns)
 
 

@@ -78,6 +78,14 @@ def test_odd_rows_take_no_part_and_few_rows_are_all_returned(spark):
         assert nearest_neighbours(build_index(few), few).collect() == []
 
 
+@pytest.mark.parametrize("component, xs", [("float", [2.0**127, -(2.0**127)]), ("double", [1.0, 1 + 2.0**-40])])
+def test_vectors_keep_their_precision_and_are_measured_as_doubles(spark, component, xs):
+    table = documents(spark, [(n, [x, 1.0]) for n, x in enumerate(xs)], f"vec_id long, embedding array<{component}>")
+    index, apart = build_index(table), abs(xs[0] - xs[1])
+    assert ("vector", f"array<{component}>") in index.entries.dtypes
+    assert rows_of(nearest_neighbours(index, table, shortlist=2)) == [(0, 1, 1, apart), (1, 1, 0, apart)]
+
+
 def test_the_job_finds_the_neighbours_in_the_sample_with_their_exact_distances(spark, sample):
     rows = rows_of(spark.read.parquet(f"{sample}/embeddings.parquet"), "vec_id", "embedding")
     result, vectors = similar_vectors(spark, sample), dict(rows)
