@@ -34,7 +34,7 @@ UNKNOWN_LANGUAGE = "und"
 
 _ALPHABET = alphabet_of(PIECE_ENDS + " \t", fold_case=True)
 _ENDS_PIECE = bytes(chr(byte) in PIECE_ENDS for byte in range(256))
-_BYTES_AT_ONCE, _BYTES_PER_TASK = 3 << 20, 12 << 20
+_BYTES_AT_ONCE, _BYTES_PER_TASK = 1536 << 10, 12 << 20
 _PHRASE = ["lang", "phrase"]
 
 # Most phrases on the border occur once, and are shorter than the overhead of a row. So those with the same count in a
