@@ -14,12 +14,13 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import GOLDEN, narrowed, order_of, run_starts, scramble
 from termloom.llm.corpus import store
 from termloom.llm.relays import FAN_OUT, group_sizes, relay_of
+from termloom.llm.waves import in_waves, store_waves, wave_count
 
 # What counting tasks send: a run for a shard, or totals that pass through all later steps to be added up.
 MESSAGES = "shard int, run array<array<binary>>, label string, totals array<long>"
@@ -68,6 +69,14 @@ class Tally(NamedTuple):
 Finish = Callable[[int, np.ndarray, Tally], Iterator[pa.RecordBatch]]
 
 
+class Reduction(NamedTuple):
+    """One exchange of counts; see ``reduce_counts``."""
+
+    n_shards: int
+    shape: tuple[int, int]
+    finish: Finish
+
+
 def send_counts(tally: Tally, n_shards: int, step: int = 0) -> pa.RecordBatch:
     """Sum a tally and cut it into runs: one for each shard, or for each relay on the way there.
 
@@ -113,17 +122,47 @@ def reduce_counts(messages: DataFrame, n_shards: int, shape: tuple[int, int], fi
 
     Every shard is finished, also an empty one.
     """
+    for step in _with_relays(Reduction(n_shards, shape, finish)):
+        messages = _sum_runs(messages, step, range(n_shards))
+    return messages
+
+
+def reduce_in_turn(messages: DataFrame, reductions: Sequence[Reduction]) -> DataFrame:
+    """Apply several ``reduce_counts``, each to what the one before it sends.
+
+    One query would keep all of their shuffles on disk until it ends. Large ones therefore run in ``waves``, in which
+    a step's output takes the place of its input, however many steps and relays there are.
+    """
+    spark = messages.sparkSession
+    if all(wave_count(spark, reduction.n_shards) == 1 for reduction in reductions):
+        for reduction in reductions:
+            messages = reduce_counts(messages, *reduction)
+        return messages
+    parts = [messages]
+    for reduction in reductions:
+        for step in _with_relays(reduction):
+            parts = _sum_waves(spark, parts, step)
+    return store_waves(spark, parts)
+
+
+def _with_relays(reduction: Reduction) -> list[Reduction]:
+    n_shards = reduction.n_shards
 
     def forward(step: int, _relay: int, _keys: np.ndarray, tally: Tally) -> Iterator[pa.RecordBatch]:
         yield send_counts(tally, n_shards, step)
 
-    for step in range(1, len(group_sizes(n_shards, FAN_OUT))):
-        messages = _sum_runs(messages, n_shards, shape, partial(forward, step))
-    return _sum_runs(messages, n_shards, shape, finish)
+    steps = range(1, len(group_sizes(n_shards, FAN_OUT)))
+    return [*(reduction._replace(finish=partial(forward, step)) for step in steps), reduction]
+
+
+def _sum_waves(spark: SparkSession, parts: Iterable[DataFrame], reduction: Reduction) -> Iterator[DataFrame]:
+    n_shards, n_waves = reduction.n_shards, wave_count(spark, reduction.n_shards)
+    for wave, messages in enumerate(in_waves(spark, parts, F.col("shard") % n_shards, n_waves)):
+        yield _sum_runs(messages, reduction, range(wave, n_shards, n_waves))
 
 
-def _sum_runs(messages: DataFrame, n_shards: int, shape: tuple[int, int], finish: Finish) -> DataFrame:
-    n_ids, n_counts = shape
+def _sum_runs(messages: DataFrame, reduction: Reduction, shards: range) -> DataFrame:
+    n_shards, (n_ids, n_counts), finish = reduction
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
@@ -141,8 +180,9 @@ def _sum_runs(messages: DataFrame, n_shards: int, shape: tuple[int, int], finish
         del pieces
         yield from finish(shard, keys, tally)
 
-    roll_call = messages.sparkSession.range(n_shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
-    dealt = messages.unionByName(roll_call, allowMissingColumns=True).repartitionById(n_shards, F.col("shard"))
+    roll_call = messages.sparkSession.range(shards.start, shards.stop, shards.step, numPartitions=1)
+    called = messages.unionByName(roll_call.select(F.col("id").cast("int").alias("shard")), allowMissingColumns=True)
+    dealt = called.repartitionById(len(shards), (F.col("shard") % n_shards / shards.step).cast("int"))
     return dealt.mapInArrow(reduce, MESSAGES)
 
 

@@ -6,6 +6,7 @@ and context statistics. Nothing is pruned. Every order is a sorted hash array, w
 
 A trigram model is about as large as its training text. While one machine can map all of it, scoring shuffles nothing.
 Beyond that, blocks of texts send their keys to tasks that map one range of shards each. The scores are the same.
+Counting and those lookups run in ``waves``, so the disk holds the model and little more than one copy of the corpus.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end mark for each text.
 
@@ -26,11 +27,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import bounds_of, distinct_of, lists_of, narrowed, ranges, struct_of, sums_between
-from termloom.llm.corpus import map_texts, store, text_bytes, total_bytes
-from termloom.llm.counting import MESSAGES, Tally, add_up_totals, keys_of, reduce_counts, send_counts, send_totals
+from termloom.llm.corpus import map_texts, text_bytes, total_bytes
+from termloom.llm.counting import (
+    MESSAGES,
+    Reduction,
+    Tally,
+    add_up_totals,
+    keys_of,
+    reduce_counts,
+    reduce_in_turn,
+    send_counts,
+    send_totals,
+)
 from termloom.llm.hash_arrays import Counts, HashArray
 from termloom.llm.lookups import QUESTIONS, Answers, answer, ask
 from termloom.llm.texts import BLOCK_BYTES, CASELESS, Texts, blocks_of
+from termloom.llm.waves import in_waves, store_waves, temporary_table, wave_count
 from termloom.session import scratch_folder
 from termloom.sinks.filesystem import Folder
 
@@ -122,10 +134,9 @@ def train_language_model(
     n_tokens, n_types = add_up_totals(words)["words"]
 
     grams = texts.mapInArrow(partial(_count_grams, model), MESSAGES)
-    for n in range(order, 0, -1):
-        table = model.grams(n)
-        grams = reduce_counts(grams, table.n_shards, (n, table.n_columns), partial(_store_grams, model))
-    totals = add_up_totals(grams)
+    finish, tables = partial(_store_grams, model), {n: model.grams(n) for n in range(order, 0, -1)}
+    reductions = [Reduction(table.n_shards, (n, table.n_columns), finish) for n, table in tables.items()]
+    totals = add_up_totals(reduce_in_turn(grams, reductions))
 
     spectra = [totals[f"order {n}"] for n in range(1, order + 1)]
     model = replace(model, n_tokens=n_tokens, n_types=n_types, spectra=spectra)
@@ -154,7 +165,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _score_by_lookups(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each stored block of texts asks for the ids of its words, then for the counts of its n-grams, and is scored."""
-    tables, id_type = model.tables(), docs.dtypes[0][1]
+    spark, tables, id_type = docs.sparkSession, model.tables(), docs.dtypes[0][1]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (batch[rows] for batch in batches for rows, _ in blocks_of(batch["text"], model.shard_bytes // 2))
@@ -177,11 +188,20 @@ def _score_by_lookups(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scores = pa.Table.from_struct_array(_score(model, known, Texts.of(block["texts"][0].values)))
         return scores.add_column(0, "doc_id", block["doc_ids"][0].values)
 
-    blocks = store(docs.mapInArrow(pack, f"block long, doc_ids array<{id_type}>, texts array<binary>"))
-    n_tasks, by_block = max(1, blocks.count() // 4), blocks.groupBy("block")
-    words = store(answer(blocks.select("block", "texts").mapInArrow(ask_words, QUESTIONS), tables, n_tasks))
-    grams = store(answer(by_block.cogroup(words.groupBy("block")).applyInArrow(ask_grams, QUESTIONS), tables, n_tasks))
-    return by_block.cogroup(words.union(grams).groupBy("block")).applyInArrow(score, f"doc_id {id_type}, {_SCORES}")
+    def score_waves(waves: Iterator[DataFrame], n_tasks: int) -> Iterator[DataFrame]:
+        for wave in waves:
+            by_block, asked = wave.groupBy("block"), wave.select("block", "texts").mapInArrow(ask_words, QUESTIONS)
+            with temporary_table(spark, [answer(asked, tables, n_tasks)]) as words:
+                asked = by_block.cogroup(words.groupBy("block")).applyInArrow(ask_grams, QUESTIONS)
+                with temporary_table(spark, [answer(asked, tables, n_tasks)]) as grams:
+                    answered = by_block.cogroup(words.union(grams).groupBy("block"))
+                    yield answered.applyInArrow(score, f"doc_id {id_type}, {_SCORES}")
+
+    blocks = docs.mapInArrow(pack, f"block long, doc_ids array<{id_type}>, texts array<binary>")
+    n_blocks = math.ceil(2 * total_bytes(docs) / model.shard_bytes)
+    n_waves = wave_count(spark, n_blocks)
+    waves = in_waves(spark, [blocks], F.xxhash64("block"), n_waves)
+    return store_waves(spark, score_waves(waves, max(1, n_blocks // n_waves // 2)))
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 A *block* of work asks for its distinct keys. The questions are shuffled to tasks that each map one range of shards, and
 the answers go back to the block. No worker maps more than a range, and a frequent key costs one entry for each block.
+An answer does not repeat its keys: the block puts them in the same order again.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import blobs_of, bounds_of, distinct_of, run_starts
+from termloom.llm.arrays import blobs_of, bounds_of, distinct_of, narrowed, run_starts
 from termloom.llm.hash_arrays import Counts, HashArray
 
-QUESTIONS = "block long, table_no long, range_no long, keys binary"
+QUESTIONS = "block long, table_no long, range_no long, first long, keys binary"
 
 # Spark buffers thousands of rows at a time, so each has to be small.
 KEYS_PER_ROW = 256
@@ -29,19 +30,23 @@ def _short_runs(values: np.ndarray, longest: int) -> np.ndarray:
     return np.append(np.union1d(run_starts(values), np.arange(0, len(values), longest)), len(values))
 
 
+def _asking_order(table: HashArray, keys: np.ndarray) -> np.ndarray:
+    return np.argsort(narrowed(table.range_of(keys)), kind="stable")
+
+
 def ask(block: int, table_no: int, table: HashArray, keys: np.ndarray) -> pa.Table:
     """A block's ``QUESTIONS`` to a table: its distinct keys, those of a row all in one range of shards."""
     keys, _ = distinct_of(keys)
-    keys = keys[np.argsort(table.range_of(keys), kind="stable")]
+    keys = keys[_asking_order(table, keys)]
     range_nos = table.range_of(keys)
     bounds = _short_runs(range_nos, KEYS_PER_ROW)
     starts = bounds[:-1]
     names = {"block": np.full(len(starts), block), "table_no": np.full(len(starts), table_no)}
-    return pa.table({**names, "range_no": range_nos[starts], "keys": blobs_of(keys, bounds)})
+    return pa.table({**names, "range_no": range_nos[starts], "first": starts, "keys": blobs_of(keys, bounds)})
 
 
 def answer(questions: DataFrame, tables: Sequence[HashArray], n_tasks: int) -> DataFrame:
-    """Return (block, table_no, rows) with the keys that are there, each followed by its counts.
+    """Return (block, table_no, first, counts) for each row of questions, its counts in the narrowest type.
 
     The questions to one range are shared among several tasks, so that about ``n_tasks`` are busy.
     """
@@ -52,26 +57,30 @@ def answer(questions: DataFrame, tables: Sequence[HashArray], n_tasks: int) -> D
                 asked = batch[first:end]
                 keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), np.uint64)
                 counts = tables[asked["table_no"][0].as_py()].find(keys)
-                present = np.flatnonzero(counts.any(axis=0))
-                bounds = np.searchsorted(present, bounds_of(pc.binary_length(asked["keys"]).to_numpy() // 8))
-                rows = np.column_stack([keys[present].view(np.int64), *counts[:, present]])
-                blobs = blobs_of(rows.ravel(), bounds * rows.shape[1])
-                yield asked.select(["block", "table_no"]).append_column("rows", blobs)
+                bounds = bounds_of(pc.binary_length(asked["keys"]).to_numpy() // 8).tolist()
+                blobs = pa.array([narrowed(counts[:, start:stop]).tobytes() for start, stop in pairwise(bounds)])
+                yield asked.select(["block", "table_no", "first"]).append_column("counts", blobs)
 
-    share = F.pmod(F.xxhash64("block"), F.lit(max(1, n_tasks // sum(table.n_ranges for table in tables))))
-    dealt = questions.repartition(n_tasks, "table_no", "range_no", share).sortWithinPartitions("table_no", "range_no")
-    return dealt.mapInArrow(look_up, "block long, table_no long, rows binary")
+    # Every table's ranges are dealt over all tasks, since one table may get nearly all questions.
+    n_ranges = F.get(F.lit([table.n_ranges for table in tables]), F.col("table_no").cast("int"))
+    share = F.pmod(F.xxhash64("block", "first"), F.lit(n_tasks))
+    task = ((F.col("range_no") * n_tasks + share) / n_ranges).cast("int")
+    dealt = questions.repartitionById(n_tasks, task).sortWithinPartitions("table_no", "range_no")
+    return dealt.mapInArrow(look_up, "block long, table_no long, first long, counts binary")
 
 
 class Answers(Counts):
-    """What a table has answered a block. For the keys that were asked, it stands in for the table."""
+    """What a table has answered a block. It stands in for the table, given the same keys as ``ask`` in their order."""
 
     def __init__(self, answers: pa.Table, table_no: int, table: HashArray):
-        blobs = answers["rows"].filter(pc.equal(answers["table_no"], table_no)).to_pylist()
-        rows = np.frombuffer(b"".join(blobs), np.int64).reshape(-1, 1 + table.n_columns)
-        # One more row, of zeros, is where the search for a key beyond all others ends.
-        self._columns = np.pad(rows[np.argsort(rows[:, 0])], ((0, 1), (0, 0))).T.copy()
+        self._rows, self._table = answers.filter(pc.equal(answers["table_no"], table_no)).sort_by("first"), table
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        found = self._columns.take(np.searchsorted(self._columns[0, :-1], keys.view(np.int64)), axis=1)
-        return found[1:] * (found[0] == keys.view(np.int64))
+        (keys, places), n_columns = distinct_of(keys), self._table.n_columns
+        found, bounds = np.empty((n_columns, len(keys)), np.int64), [*self._rows["first"].to_pylist(), len(keys)]
+        for (first, end), counts in zip(pairwise(bounds), self._rows["counts"].to_pylist()):
+            width = len(counts) // (n_columns * (end - first))
+            found[:, first:end] = np.frombuffer(counts, f"u{width}").reshape(n_columns, end - first)
+        asked_as = np.empty(len(keys), np.intp)
+        asked_as[_asking_order(self._table, keys)] = np.arange(len(keys))
+        return found.take(asked_as.take(places), axis=1)

@@ -3,10 +3,14 @@
 import random
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from termloom.llm import seeds
+from termloom.llm import hash_arrays, seeds
 from termloom.llm.corpus import keyed_texts
+from termloom.llm.hash_arrays import HashArray
+from termloom.llm.language_model import score_texts, train_language_model
+from termloom.llm.lookups import Answers, answer, ask
 from termloom.llm.matching import Matching
 from termloom.llm.waves import in_waves
 from tests.comparing import rows_of
@@ -43,3 +47,28 @@ def test_seeds_sent_in_waves_give_the_same_stretches_and_nothing_else_stays(spar
     stretches = seeds.repeated_stretches(docs, Matching())
     assert rows_of(stretches, *columns) == at_once and len(at_once) == 10
     assert {file.as_uri() for file in set(shared.rglob("*.parquet")) - before} == set(stretches.inputFiles())
+
+
+def test_answers_from_several_ranges_take_a_byte_for_each_small_count(spark, tmp_path):
+    keys = np.unique(np.random.default_rng(32).integers(0, 2**64, 5000, np.uint64))
+    table, counts = HashArray(f"file:{tmp_path}", 300, 1), (keys % 199).astype(np.uint8)
+    for shard in range(table.n_shards):
+        is_stored = (keys % 300 == shard) & (counts > 0)
+        table.write_shard(shard, keys[is_stored], [counts[is_stored]])
+    answers = answer(spark.createDataFrame(ask(7, 0, table, np.tile(keys, 2))), [table], 3).toArrow()
+    assert Answers(answers, 0, table).find(np.tile(keys, 2)).tolist() == [counts.tolist() * 2]
+    assert sum(map(len, answers.columns[-1].to_pylist())) == len(keys)
+
+
+def test_a_model_counted_and_asked_in_waves_gives_the_same_scores_and_keeps_no_lookups(spark, monkeypatch):
+    docs = documents(spark, made_up_texts(50, 40))
+    at_once = rows_of(score_texts(docs, train_language_model(docs, 2, check_bits=64)))
+    shard_bytes = 9000 // (4 * spark.sparkContext.defaultParallelism)
+    model = train_language_model(docs, 2, shard_bytes=shard_bytes, check_bits=64)
+
+    monkeypatch.setattr(hash_arrays, "MAX_OPEN_MAPS", 2)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    scores = score_texts(docs, model)
+    assert rows_of(scores) == at_once
+    assert {file.as_uri() for file in set(shared.rglob("*.parquet")) - before} == set(scores.inputFiles())
