@@ -6,12 +6,13 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import functions as F
 
-from termloom.llm import hash_arrays, seeds
+from termloom.llm import bloom, hash_arrays, hidden_passages, seeds
 from termloom.llm.corpus import keyed_texts
 from termloom.llm.hash_arrays import HashArray
 from termloom.llm.language_model import score_texts, train_language_model
 from termloom.llm.lookups import Answers, answer, ask
 from termloom.llm.matching import Matching
+from termloom.llm.passages import find_repeated_passages
 from termloom.llm.waves import in_waves
 from tests.comparing import rows_of
 from tests.llm.corpora import documents
@@ -72,3 +73,22 @@ def test_a_model_counted_and_asked_in_waves_gives_the_same_scores_and_keeps_no_l
     scores = score_texts(docs, model)
     assert rows_of(scores) == at_once
     assert {file.as_uri() for file in set(shared.rglob("*.parquet")) - before} == set(scores.inputFiles())
+
+
+def test_more_probes_than_one_filter_holds_find_a_hidden_copy_without_filling_any(spark, monkeypatch):
+    (text,) = made_up_texts(1, 100)
+    words = text.split()
+    scraps = [" ".join(words[first : first + 8]) for first in range(0, 100, 4)]
+    adding, shares_set = bloom.BloomFilter.adding, []
+
+    def watched(self, keys):
+        filled = adding(self, keys)
+        shares_set.append(np.bitwise_count(filled.cells).mean() / 64)
+        return filled
+
+    monkeypatch.setattr(bloom.BloomFilter, "adding", watched)
+    monkeypatch.setattr(bloom, "FILTER_BYTES", 64)
+    monkeypatch.setattr(hidden_passages, "PROBES_PER_FILTER", 300)
+    kept = rows_of(find_repeated_passages(documents(spark, [*scraps, text, text])), "doc_id", "text")
+    assert [own for _, own in kept] == [*scraps, text, ""]
+    assert len(shares_set) > 2 and max(shares_set) < 0.15
