@@ -55,3 +55,9 @@ def test_a_refresh_neither_shuffles_nor_sorts_dense_rows(spark, two_exports, wri
     assert all(plan.index("Generate posexplode") < plan.index("Exchange") for plan in (first, second))
     assert not any(sorts for *_, sorts in written)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_repair_joins_only_the_displaced_bookings_to_its_decisions(spark, two_exports):
+    repaired = JOBS["timetable_repair"](spark, two_exports)
+    assert sorted(row.action for row in repaired.collect()) == ["kept", "kept", "moved"]
+    assert "NOT is_displaced" in plan_of(repaired)
