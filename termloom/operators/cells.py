@@ -52,7 +52,7 @@ def last_per_cell(labelled: DataFrame, values: Sequence[str] = CELL_VALUES, cell
             F.min(F.struct(*ROW)).alias("first_row"),
         )
 
-    cells = reduce(labelled) if labelled.isStreaming else reduce_together(labelled, RESOURCE, reduce)
+    cells = reduce_together(labelled, RESOURCE, reduce)
     return cells.select(*cell, "winner.*", "n_bookings", "listed_hours", "first_row")
 
 

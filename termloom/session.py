@@ -23,7 +23,7 @@ SESSION_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Rows that are already in order are then gathered in one pass, without a hash table that overflows into a sort.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
-    # Streaming state holds a row per cell, which belongs on disk and not on the heap.
+    # Streaming state grows with the schools, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state"
     ".RocksDBStateStoreProvider",
     # Jobs share most of their stages, and compiled code that is kept stays warm.

@@ -184,6 +184,7 @@ class Release:
         key: Sequence[str],
         replaced: DataFrame | None = None,
         folder_by: Sequence[str] = (),
+        version: Sequence[str] = (),
     ) -> DataFrame:
         """Put ``rows`` in place of the stored rows with the same key, and return a scan of them.
 
@@ -192,6 +193,7 @@ class Release:
 
         Where a key stands for a group of rows, ``replaced`` lists the distinct keys to replace, so that a group can
         also become empty. Keys are never null. ``folder_by`` divides each bucket into folders like ``of_target=Staff``.
+        Without ``replaced``, a stored row stays if it is higher in the ``version`` columns than the row that arrives.
         """
         if name not in self:
             self.tables[name] = {"schema": rows.schema.json(), "bucket_by": key[0], "n_buckets": 1}
@@ -203,7 +205,7 @@ class Release:
         if buckets := self._buckets_of(name, incoming.select(key[0]).union(keys.select(key[0]))):
             stored, untouched = self._open_buckets(name, buckets)
             if replaced is None:
-                merged = self._merged(name, incoming, stored, key)
+                merged = self._merged(name, incoming, stored, key, version)
             else:
                 kept = lookup_join(stored, broadcast_if_small(keys), key, "left_anti")
                 merged = self._dealt(name, incoming.unionByName(kept), key)
@@ -254,10 +256,12 @@ class Release:
         order = list(dict.fromkeys([*key, *sortable[:_ORDERING_COLUMNS]]))
         return self._in_ranges(name, rows, order, growth).sortWithinPartitions(*map(named, order)).drop("of_bucket")
 
-    def _merged(self, name: str, incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    def _merged(
+        self, name: str, incoming: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
+    ) -> DataFrame:
         """The one shuffle that fills the buckets also brings each stored row to the row that replaces it."""
         both = incoming.withColumn("of_store", F.lit(False)).unionByName(stored.withColumn("of_store", F.lit(True)))
-        place = F.rank().over(Window.partitionBy(*key, "of_bucket").orderBy("of_store"))
+        place = F.rank().over(Window.partitionBy(*key, "of_bucket").orderBy(*map(F.desc, version), "of_store"))
         ranked = self._in_ranges(name, both, key).withColumn("of_place", place)
         return ranked.where("of_place = 1").drop("of_bucket", "of_store", "of_place")
 

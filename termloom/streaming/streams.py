@@ -94,15 +94,16 @@ def _already_in_ledger(release: Release, batch: DataFrame) -> DataFrame:
 def live_cells(raw: DataFrame, output: Output, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Upsert the cells that arriving bookings touch into ``cells``. The order of arrival is immaterial.
 
-    Each cell's winner so far is streaming state, and a batch opens only the buckets of its schools.
-    A stream cannot know which row is an export's last, so no trailer is dropped.
+    The table itself holds each cell's winner so far, so executors keep no state. A batch opens only the buckets of its
+    schools. A stream cannot know which row is an export's last, so no trailer is dropped.
     """
-    cells = last_per_cell(labelled_bookings(typed_bookings(raw), settings)).select(*CELL, *ROW, *CELL_VALUES)
+    winner = [*ROW, *CELL_VALUES]
 
-    def apply(release: Release, touched: DataFrame) -> None:
-        release.upsert("cells", touched, CELL)
+    def apply(release: Release, batch: DataFrame) -> None:
+        touched = last_per_cell(labelled_bookings(typed_bookings(batch), settings))
+        release.upsert("cells", touched.select(*CELL, *winner), CELL, version=winner)
 
-    return _publishing(cells, output, apply).outputMode("update")
+    return _publishing(raw, output, apply)
 
 
 def live_totals(raw: DataFrame, output: Output, settings: Settings = DEFAULTS) -> DataStreamWriter:

@@ -61,3 +61,9 @@ def test_a_repair_joins_only_the_displaced_bookings_to_its_decisions(spark, two_
     repaired = JOBS["timetable_repair"](spark, two_exports)
     assert sorted(row.action for row in repaired.collect()) == ["kept", "kept", "moved"]
     assert "NOT is_displaced" in plan_of(repaired)
+
+
+def test_live_cells_keep_no_state_on_the_executors(spark, two_exports, tmp_path):
+    cells = JOBS["stream_booking_cells"](spark, two_exports, str(tmp_path))
+    assert_matches_definition(cells, two_exports, "stream_booking_cells")
+    assert (tmp_path / "_checkpoint").exists() and not (tmp_path / "_checkpoint" / "state").exists()
