@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.operators.bookings import valid_bookings
-from termloom.operators.cells import CELL, labelled_bookings
-from termloom.operators.skew import lookup_join, number_rows
+from termloom.operators.cells import CELL, RESOURCE, labelled_bookings
+from termloom.operators.skew import lookup_join, number_rows, reduce_together
 from termloom.session import materialize
 from termloom.settings import DEFAULTS, Settings
 
@@ -23,8 +23,8 @@ def cell_versions(raw: DataFrame, settings: Settings = DEFAULTS, exports_per_era
 
 def export_labels(bookings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The label that each export gives each cell in which it has typed bookings."""
-    by_export = labelled_bookings(bookings, settings).groupBy(*CELL, "export_id")
-    return by_export.agg(F.max_by("detail", "row_no").alias("detail"))
+    labelled, last = labelled_bookings(bookings, settings), F.max_by("detail", "row_no").alias("detail")
+    return reduce_together(labelled, RESOURCE, lambda rows: rows.groupBy(*CELL, "export_id").agg(last))
 
 
 def versions_of(labels: DataFrame, exports: DataFrame, exports_per_era: int = EXPORTS_PER_ERA) -> DataFrame:
@@ -35,7 +35,7 @@ def versions_of(labels: DataFrame, exports: DataFrame, exports_per_era: int = EX
     """
     long_lived = exports.groupBy("school_id").count().where(F.col("count") > exports_per_era).select("school_id")
     if long_lived.isEmpty():
-        return _versions_in_era(labels.withColumn("era", F.lit(0))).drop("era")
+        return reduce_together(labels.withColumn("era", F.lit(0)), RESOURCE, _versions_in_era).drop("era")
 
     numbered = number_rows(exports, ["school_id"], ["export_id"], "export_no")
     eras = numbered.select(*exports.columns, F.floor((F.col("export_no") - 1) / exports_per_era).alias("era"))

@@ -67,3 +67,9 @@ def test_live_cells_keep_no_state_on_the_executors(spark, two_exports, tmp_path)
     cells = JOBS["stream_booking_cells"](spark, two_exports, str(tmp_path))
     assert_matches_definition(cells, two_exports, "stream_booking_cells")
     assert (tmp_path / "_checkpoint").exists() and not (tmp_path / "_checkpoint" / "state").exists()
+
+
+def test_a_past_timetable_keeps_a_resource_together_and_sorts_no_folders(spark, two_exports, written):
+    assert assert_matches_definition(JOBS["timetable_as_of"](spark, two_exports), two_exports, "timetable_as_of")
+    assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
+    assert not any(sorts for *_, sorts in written)
