@@ -14,7 +14,7 @@ from termloom.functions.labels import statistic_header
 from termloom.operators.calendars import day_columns, is_closed, with_calendar
 from termloom.operators.cells import CELL_VALUES, RESOURCE, SHEET, SLOT
 from termloom.operators.resources import in_column_order, total_aggregates, with_headers
-from termloom.operators.skew import lookup_join
+from termloom.operators.skew import tasks_for
 from termloom.operators.timetable import shown_slot
 from termloom.settings import CALENDAR_HEADERS, CLOSED_MARK, DEFAULTS, Settings
 
@@ -64,11 +64,14 @@ def _sheet_rows(frame: DataFrame, cells: DataFrame, resources: DataFrame, row: l
     """
     key = [*_READING_ORDER, *row]
     texts = _side_by_side(F.col("detail"), F.col("hours"), F.col("students"))
-    placed = lookup_join(cells, resources, RESOURCE).select(*key, "position", *CELL_VALUES)
+    # A resource has one cell for each slot at most, so none is hot.
+    n_tasks = tasks_for(cells.sparkSession, cells.count())
+    places = resources.repartition(n_tasks, *RESOURCE).hint("shuffle_hash")
+    placed = cells.repartition(n_tasks, *RESOURCE).join(places, RESOURCE).select(*key, "position", *CELL_VALUES)
     others = [F.first(name, ignorenulls=True).alias(name) for name in frame.columns if name not in key]
     return (
         placed.unionByName(frame, allowMissingColumns=True)
-        .repartition(*PANEL)
+        .repartition(n_tasks, *PANEL)
         .sortWithinPartitions(*key)
         .groupBy(*key)
         .agg(collect_sparse(F.col("position"), texts).alias("booked"), *others)
@@ -87,7 +90,7 @@ def wide_sheets(
     """The timetable sheets as (school_id, target, panel_no, row_no, cells), each panel's rows in order.
 
     Row 1 is the header, which carries the totals. Every panel starts with the calendar columns and has at
-    most ``n_columns`` columns. ``cells`` is read twice, so pass a stored table.
+    most ``n_columns`` columns. ``cells`` is read several times, so pass a stored table.
     """
     resources = with_headers(_place_resources(cells, n_columns - len(CALENDAR_HEADERS)), settings)
     headers = _side_by_side(F.col("resource"), F.col("hours_header"), F.col("students_header"))
@@ -154,7 +157,7 @@ def summarise_saved_sheets(rows: DataFrame) -> DataFrame:
 def booked_slot_pivots(cells: DataFrame, settings: Settings = DEFAULTS, n_columns: int = SHEET_COLUMNS) -> DataFrame:
     """The cells pivoted with no calendar or masking, as (school_id, target, panel_no, cells) in order.
 
-    A panel is its header and then one row per booked slot, led by the slot key. ``cells`` is read twice.
+    A panel is its header and then one row per booked slot, led by the slot key. Pass stored ``cells``.
     """
     resources = _place_resources(cells, n_columns - 1)
     name, titles = F.col("resource"), (settings.hours_title, settings.students_title)

@@ -73,3 +73,9 @@ def test_a_past_timetable_keeps_a_resource_together_and_sorts_no_folders(spark,
     assert assert_matches_definition(JOBS["timetable_as_of"](spark, two_exports), two_exports, "timetable_as_of")
     assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
     assert not any(sorts for *_, sorts in written)
+
+
+def test_pivots_get_more_tasks_as_their_cells_grow(spark, awkward, written, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 30)
+    n_cells = assert_matches_definition(JOBS["pivot_csv_export"](spark, awkward), awkward, "pivot_csv_export")
+    assert re.search(rf"panel_no#\d+, {skew.tasks_for(spark, n_cells)}\), REPARTITION_BY_NUM", written[-1][1])
