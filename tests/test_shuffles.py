@@ -79,3 +79,10 @@ def test_pivots_get_more_tasks_as_their_cells_grow(spark, awkward, written, monk
     monkeypatch.setattr(skew, "TASK_ROWS", 30)
     n_cells = assert_matches_definition(JOBS["pivot_csv_export"](spark, awkward), awkward, "pivot_csv_export")
     assert re.search(rf"panel_no#\d+, {skew.tasks_for(spark, n_cells)}\), REPARTITION_BY_NUM", written[-1][1])
+
+
+def test_the_cell_history_keeps_a_resource_together(spark, two_exports, written):
+    rows = JOBS["cell_history"](spark, two_exports)
+    assert_matches_definition(rows, two_exports, "cell_history")
+    assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
+    assert not any(sorts for *_, sorts in written)
