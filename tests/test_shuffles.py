@@ -86,3 +86,10 @@ def test_the_cell_history_keeps_a_resource_together(spark, two_exports, written)
     assert_matches_definition(rows, two_exports, "cell_history")
     assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
     assert not any(sorts for *_, sorts in written)
+
+
+def test_new_bookings_meet_the_stored_cells_in_one_shuffle_by_resource(spark, two_exports, written):
+    assert_matches_definition(JOBS["cell_store_upsert"](spark, two_exports), two_exports, "cell_store_upsert")
+    (merging,) = [plan for folder, plan, _ in written if folder.endswith("/cells.incoming")]
+    assert [keys for keys in shuffle_keys(merging) if "resource" in keys] == [["school_id", "target", "resource"]]
+    assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
