@@ -93,3 +93,10 @@ def test_new_bookings_meet_the_stored_cells_in_one_shuffle_by_resource(spark, tw
     (merging,) = [plan for folder, plan, _ in written if folder.endswith("/cells.incoming")]
     assert [keys for keys in shuffle_keys(merging) if "resource" in keys] == [["school_id", "target", "resource"]]
     assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
+
+
+def test_exported_workbooks_keep_a_resource_together(spark, two_exports, written):
+    rows = JOBS["timetable_workbook_export"](spark, two_exports)
+    assert_matches_definition(rows, two_exports, "timetable_workbook_export")
+    assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
+    assert not any(sorts for *_, sorts in written)
