@@ -100,3 +100,10 @@ def test_exported_workbooks_keep_a_resource_together(spark, two_exports, written
     assert_matches_definition(rows, two_exports, "timetable_workbook_export")
     assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
     assert not any(sorts for *_, sorts in written)
+
+
+def test_wide_sheets_keep_a_resource_together_and_sort_no_folders(spark, two_exports, written):
+    rows = JOBS["timetable_wide_sheets"](spark, two_exports)
+    assert_matches_definition(rows, two_exports, "timetable_wide_sheets")
+    assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
+    assert not any(sorts for *_, sorts in written)
