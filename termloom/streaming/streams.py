@@ -115,7 +115,7 @@ def live_totals(raw: DataFrame, output: Output, settings: Settings = DEFAULTS) -
     numbers = ["hours", "students"]
 
     def apply(release: Release, batch: DataFrame) -> None:
-        incoming = last_per_cell(labelled_bookings(typed_bookings(batch), settings), numbers)
+        incoming = labelled_bookings(typed_bookings(batch), settings)
         merged = merge_cells(incoming, release.lookup("counted", batch.select(SCHOOL).distinct()), numbers)
         changes = release.upsert("counted", merged.where(F.col("outcome") != "stale").drop("outcome"), CELL)
         totals = release.lookup("totals", changes.select(SCHOOL).distinct())

@@ -107,3 +107,9 @@ def test_wide_sheets_keep_a_resource_together_and_sort_no_folders(spark, two_exp
     assert_matches_definition(rows, two_exports, "timetable_wide_sheets")
     assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
     assert not any(sorts for *_, sorts in written)
+
+
+def test_live_totals_keep_a_resource_together(spark, two_exports, written):
+    totals = JOBS["stream_resource_totals"](spark, two_exports, deliveries=2)
+    assert_matches_definition(totals, two_exports, "stream_resource_totals")
+    assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
