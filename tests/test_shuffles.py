@@ -113,3 +113,10 @@ def test_live_totals_keep_a_resource_together(spark, two_exports, written):
     totals = JOBS["stream_resource_totals"](spark, two_exports, deliveries=2)
     assert_matches_definition(totals, two_exports, "stream_resource_totals")
     assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
+
+
+def test_a_build_keeps_a_resource_together_and_sorts_no_dense_rows(spark, two_exports, written):
+    rows = JOBS["timetable_build"](spark, two_exports)
+    assert_matches_definition(rows, two_exports, "timetable_build")
+    assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
+    assert not any(sorts for *_, sorts in written)
