@@ -120,3 +120,10 @@ def test_a_build_keeps_a_resource_together_and_sorts_no_dense_rows(spark, two_ex
     assert_matches_definition(rows, two_exports, "timetable_build")
     assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
     assert not any(sorts for *_, sorts in written)
+
+
+def test_clashes_are_screened_by_resource_and_hot_ones_give_the_same_rows(spark, awkward, written, monkeypatch):
+    assert_no_shuffle_by_date(plan_of(JOBS["booking_clashes"](spark, awkward)), *[plan for _, plan, _ in written])
+    monkeypatch.setattr(skew, "TASK_ROWS", 8)
+    assert_matches_definition(JOBS["booking_clashes"](spark, awkward), awkward, "booking_clashes")
+    assert "Union" in written[-1][1]
