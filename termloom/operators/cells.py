@@ -5,13 +5,12 @@ When several bookings fall in a cell, the one listed last takes it, even if thei
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.labels import label_by_target
 from termloom.operators.bookings import ROW, by_target, further_of, valid_bookings
 from termloom.operators.skew import lookup_join, reduce_together
-from termloom.session import materialize
 from termloom.settings import DEFAULTS, Settings
 
 SHEET = ["school_id", "target"]
@@ -97,17 +96,19 @@ def overwritten(labelled: DataFrame) -> DataFrame:
     A ``copy`` reads the same as the winner. An ``overlap`` is a double booking. A ``separate`` class does
     not even overlap the winner, and is missing from the timetable only because a cell holds one booking.
     """
-    labelled = materialize(labelled.select(*CELL, *ROW, "detail", "start_min", "end_min", "hours"))
-    winners = (
-        last_per_cell(labelled, ["detail", "start_min", "end_min"])
-        .where(F.col("n_bookings") > 1)
-        .select(*CELL, F.struct(*ROW, "detail", "start_min", "end_min").alias("winner"))
-    )
-    winner = F.col("winner")
+    labelled = labelled.select(*CELL, *ROW, "detail", "start_min", "end_min", "hours").dropna(subset=CELL)
+    last, winner = F.max(F.struct(*ROW, "detail", "start_min", "end_min")), F.col("winner")
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("winner", last.over(Window.partitionBy(CELL)))
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, rows.groupBy(CELL).agg(last.alias("winner")), CELL)
+
     overlaps = (F.col("start_min") < winner.end_min) & (winner.start_min < F.col("end_min"))
     loss_kind = F.when(F.col("detail") == winner.detail, "copy").when(overlaps, "overlap").otherwise("separate")
     return (
-        lookup_join(labelled, winners, CELL)
+        reduce_together(labelled, RESOURCE, in_place, by_join)
         .where((F.col("export_id") != winner.export_id) | (F.col("row_no") != winner.row_no))
         .withColumns({"winner_export_id": winner.export_id, "winner_row_no": winner.row_no, "loss_kind": loss_kind})
         .drop("winner")

@@ -127,3 +127,11 @@ def test_clashes_are_screened_by_resource_and_hot_ones_give_the_same_rows(spark,
     monkeypatch.setattr(skew, "TASK_ROWS", 8)
     assert_matches_definition(JOBS["booking_clashes"](spark, awkward), awkward, "booking_clashes")
     assert "Union" in written[-1][1]
+
+
+def test_overwritten_bookings_take_one_shuffle_and_hot_resources_give_the_same_rows(spark, awkward, monkeypatch):
+    assert_no_shuffle_by_date(plan_of(JOBS["overwritten_bookings"](spark, awkward)))
+    monkeypatch.setattr(skew, "TASK_ROWS", 20)
+    lost = JOBS["overwritten_bookings"](spark, awkward)
+    assert "Union" in plan_of(lost)
+    assert_matches_definition(lost, awkward, "overwritten_bookings")
