@@ -11,7 +11,7 @@ from termloom.functions.clock import clock_text
 from termloom.functions.dates import day_name
 from termloom.functions.text import name_key
 from termloom.operators.bookings import ROW, SCHOOL, minutes
-from termloom.operators.skew import lookup_join
+from termloom.operators.skew import broadcast_if_small, lookup_join
 from termloom.session import materialize
 
 CLASS = [*SCHOOL, "subject", "task", "gp"]
@@ -39,7 +39,7 @@ def unusual_values(current: DataFrame) -> DataFrame:
     }
     bookings = materialize(current.withColumns(derived).drop("end_min", "session", "hours", "module_code", "staff"))
     for key, habit in [*_numeric_habits(bookings), *_stray_texts(bookings)]:
-        bookings = lookup_join(bookings, habit, key, "left")
+        bookings = lookup_join(bookings, broadcast_if_small(materialize(habit)), key, "left")
     return bookings.select(*ROW, *SCHOOL, F.inline(F.array(*_findings()))).dropna(subset="field")
 
 

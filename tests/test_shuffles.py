@@ -135,3 +135,7 @@ def test_overwritten_bookings_take_one_shuffle_and_hot_resources_give_the_same_r
     lost = JOBS["overwritten_bookings"](spark, awkward)
     assert "Union" in plan_of(lost)
     assert_matches_definition(lost, awkward, "overwritten_bookings")
+
+
+def test_small_tables_of_habits_come_to_the_bookings(spark, two_exports, written):
+    assert not shuffle_keys(plan_of(JOBS["unusual_bookings"](spark, two_exports)))
