@@ -139,3 +139,10 @@ def test_overwritten_bookings_take_one_shuffle_and_hot_resources_give_the_same_r
 
 def test_small_tables_of_habits_come_to_the_bookings(spark, two_exports, written):
     assert not shuffle_keys(plan_of(JOBS["unusual_bookings"](spark, two_exports)))
+
+
+def test_list_files_keep_a_resource_together_and_sort_no_dense_rows(spark, two_exports, written):
+    rows = JOBS["list_file_timetable"](spark, two_exports)
+    assert rows.count() == 2 * 308
+    assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
+    assert not any(sorts for *_, sorts in written)
