@@ -146,3 +146,9 @@ def test_list_files_keep_a_resource_together_and_sort_no_dense_rows(spark, two_e
     assert rows.count() == 2 * 308
     assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
     assert not any(sorts for *_, sorts in written)
+
+
+def test_timetables_under_school_settings_take_one_shuffle(spark, two_exports, written):
+    assert_matches_definition(JOBS["configured_timetable"](spark, two_exports), two_exports, "configured_timetable")
+    _, plan, sorts = written[-1]
+    assert shuffle_keys(plan) == [["school_id", "target", "resource"]] and not sorts
