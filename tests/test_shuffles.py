@@ -152,3 +152,10 @@ def test_timetables_under_school_settings_take_one_shuffle(spark, two_exports, w
     assert_matches_definition(JOBS["configured_timetable"](spark, two_exports), two_exports, "configured_timetable")
     _, plan, sorts = written[-1]
     assert shuffle_keys(plan) == [["school_id", "target", "resource"]] and not sorts
+
+
+def test_the_bookings_in_force_keep_a_subject_together(spark, two_exports, written):
+    rows = JOBS["current_bookings"](spark, two_exports)
+    assert_matches_definition(rows, two_exports, "current_bookings")
+    assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
+    assert not any(sorts for *_, sorts in written)
