@@ -159,3 +159,11 @@ def test_the_bookings_in_force_keep_a_subject_together(spark, two_exports, writt
     assert_matches_definition(rows, two_exports, "current_bookings")
     assert_no_shuffle_by_date(*[plan for _, plan, _ in written])
     assert not any(sorts for *_, sorts in written)
+
+
+def test_the_weekly_grid_takes_one_shuffle_and_hot_resources_give_the_same_rows(spark, awkward, written, monkeypatch):
+    assert shuffle_keys(plan_of(JOBS["weekly_grid"](spark, awkward))) == [["school_id", "target", "resource"]]
+    monkeypatch.setattr(skew, "TASK_ROWS", 20)
+    rows = JOBS["weekly_grid"](spark, awkward)
+    assert "Union" in plan_of(rows)
+    assert_matches_definition(rows, awkward, "weekly_grid")
