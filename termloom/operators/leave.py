@@ -10,7 +10,7 @@ from termloom.operators.bookings import ROW, fill_blanks
 from termloom.operators.calendars import is_closed, with_calendar
 from termloom.operators.cells import CELL, CELL_VALUES, RESOURCE, SLOT
 from termloom.operators.saved_sheets import classified_cells
-from termloom.operators.skew import lookup_join, number_rows
+from termloom.operators.skew import lookup_join, number_rows, reduce_together
 from termloom.operators.timetable import shown_slot
 from termloom.session import materialize
 from termloom.settings import DEFAULTS, LEAVE_MARK, SESSIONS, UNASSIGNED_STAFF, Settings
@@ -32,6 +32,9 @@ def match_marks(marks: DataFrame, cells: DataFrame, holidays: DataFrame, setting
     ``problem`` is null for a mark that applies, and otherwise says why it does not. ``cells`` is read twice.
     """
     known = cells.select(*RESOURCE).distinct().withColumn("is_known", F.lit(True))
+    # Joined by teacher, the cells stay together. Only those on marked days go on to the join by date.
+    days = marks.groupBy(RESOURCE).agg(F.collect_set("class_date").alias("days"))
+    marked = lookup_join(cells, days, RESOURCE).where(F.array_contains("days", F.col("class_date"))).drop("days")
     problem = (
         F.when(F.col("class_date").isNull(), "unreadable_date")
         .when(F.col("session").isNull() | ~F.col("session").isin(*SESSIONS), "unreadable_session")
@@ -43,16 +46,18 @@ def match_marks(marks: DataFrame, cells: DataFrame, holidays: DataFrame, setting
         with_calendar(lookup_join(marks, known, RESOURCE, "left"), holidays, settings)
         .withColumn("slot", shown_slot(settings))
         .select(*CELL, "slot", problem.alias("problem"))
-        .join(cells.withColumn("was_booked", F.lit(True)).hint("merge"), CELL, "left")
+        .join(marked.withColumn("was_booked", F.lit(True)).hint("merge"), CELL, "left")
         .fillna(False, "was_booked")
     )
 
 
 def cells_with_leave(cells: DataFrame, applied: DataFrame) -> DataFrame:
     """The cells, with a ``status`` column, after applied marks have taken the place of what they land on."""
-    kept = cells.join(applied, CELL, "left_anti").select(*CELL, *CELL_VALUES, F.lit("booking").alias("status"))
+    booked = cells.select(*CELL, *CELL_VALUES, F.lit("booking").alias("status"))
     leave = applied.select(*CELL, F.lit(LEAVE_MARK).alias("detail"), F.lit("leave").alias("status"))
-    return kept.unionByName(leave, allowMissingColumns=True)
+    both = booked.unionByName(leave, allowMissingColumns=True)
+    shown = F.max_by(F.struct(*CELL_VALUES, "status"), F.col("status") == "leave").alias("shown")
+    return reduce_together(both, RESOURCE, lambda rows: rows.groupBy(CELL).agg(shown)).select(*CELL, "shown.*")
 
 
 def vacancies_and_offers(

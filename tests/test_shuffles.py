@@ -167,3 +167,8 @@ def test_the_weekly_grid_takes_one_shuffle_and_hot_resources_give_the_same_rows(
     rows = JOBS["weekly_grid"](spark, awkward)
     assert "Union" in plan_of(rows)
     assert_matches_definition(rows, awkward, "weekly_grid")
+
+
+def test_leave_is_laid_over_the_cells_in_one_shuffle_by_resource(spark, two_exports, written):
+    JOBS["leave_overlay"](spark, two_exports)
+    assert shuffle_keys(written[-1][1]) == [["school_id", "target", "resource"]]
