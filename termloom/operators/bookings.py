@@ -149,19 +149,23 @@ def export_quality(raw: DataFrame) -> DataFrame:
 
 def collapse_copies(bookings: DataFrame) -> DataFrame:
     """One row per distinct booking, with its first row and how often and in how many exports it is listed."""
-    return (
-        bookings.groupBy(*IDENTITY, "export_id")
-        .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("n_rows"))
-        .withColumnRenamed("export_id", "listed_in")
-        .groupBy(*IDENTITY)
-        .agg(
-            F.min("listed_in").alias("export_id"),
-            F.min_by("first_row_no", "listed_in").alias("row_no"),
-            F.sum("n_rows").alias("n_copies"),
-            F.count("*").alias("n_exports"),
-            F.max("listed_in").alias("last_export_id"),
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*_BY_SERIES, "export_id")
+            .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("n_rows"))
+            .withColumnRenamed("export_id", "listed_in")
+            .groupBy(*IDENTITY)
+            .agg(
+                F.min("listed_in").alias("export_id"),
+                F.min_by("first_row_no", "listed_in").alias("row_no"),
+                F.sum("n_rows").alias("n_copies"),
+                F.count("*").alias("n_exports"),
+                F.max("listed_in").alias("last_export_id"),
+            )
         )
-    )
+
+    return reduce_together(bookings, _SUBJECT, reduce)
 
 
 def last_copies(bookings: DataFrame, carry: Iterable[str] = ()) -> DataFrame:

@@ -172,3 +172,11 @@ def test_the_weekly_grid_takes_one_shuffle_and_hot_resources_give_the_same_rows(
 def test_leave_is_laid_over_the_cells_in_one_shuffle_by_resource(spark, two_exports, written):
     JOBS["leave_overlay"](spark, two_exports)
     assert shuffle_keys(written[-1][1]) == [["school_id", "target", "resource"]]
+
+
+def test_copies_collapse_by_subject_and_hot_subjects_give_the_same_rows(spark, awkward, monkeypatch):
+    assert_no_shuffle_by_date(plan_of(JOBS["distinct_bookings"](spark, awkward)))
+    monkeypatch.setattr(skew, "TASK_ROWS", 20)
+    distinct = JOBS["distinct_bookings"](spark, awkward)
+    assert "Union" in plan_of(distinct)
+    assert_matches_definition(distinct, awkward, "distinct_bookings")
