@@ -180,3 +180,10 @@ def test_copies_collapse_by_subject_and_hot_subjects_give_the_same_rows(spark, a
     distinct = JOBS["distinct_bookings"](spark, awkward)
     assert "Union" in plan_of(distinct)
     assert_matches_definition(distinct, awkward, "distinct_bookings")
+
+
+def test_peaks_are_found_school_by_school_and_hot_schools_give_the_same_rows(spark, awkward, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 60)
+    peaks = JOBS["peak_concurrency"](spark, awkward)
+    assert ["school_id"] in shuffle_keys(plan_of(peaks))
+    assert_matches_definition(peaks, awkward, "peak_concurrency")
