@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termloom.functions.clock import clock_text
 from termloom.operators.bookings import with_measures
 from termloom.operators.cells import CELL, CELL_VALUES, last_per_cell, venue_students
-from termloom.operators.skew import lookup_join
+from termloom.operators.skew import broadcast_if_small, lookup_join
 from termloom.settings import DEFAULTS, HEADING_COLUMNS, Settings
 
 _DAY_SECONDS = 24 * 60 * 60
@@ -107,7 +107,7 @@ def workbook_cells(sheet_rows: DataFrame, wanted: DataFrame, settings: Settings
     rows = workbook_bookings(sheet_rows, settings, ["headings", "texts"]).where(is_usable())
     wishes = wanted.select("workbook_id", "target", "count_students", _label_parts().alias("parts"))
     printed = F.transform("parts", lambda part: F.nvl2(part.heading, _value(part.heading), part.text))
-    labelled = with_measures(lookup_join(rows, wishes, ["workbook_id"])).withColumns(
+    labelled = with_measures(lookup_join(rows, broadcast_if_small(wishes), ["workbook_id"])).withColumns(
         {
             "school_id": F.col("workbook_id"),
             "export_id": F.col("workbook_id"),

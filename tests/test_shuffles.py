@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from termloom.catalog import JOBS
 from termloom.operators import skew
-from tests.builders import booking, export, export_rows, school
+from tests.builders import HEADINGS, booking, export, export_rows, school, sheet_row, upload, xlsx
 from tests.comparing import assert_matches_definition
 
 
@@ -46,6 +46,7 @@ def two_exports(tables) -> str:
         bookings=first + export_rows(booking(subject="Bio"), booking(), booking("2023-09-12"), export_id=2),
         booking_exports=[export(1, exported_at=first[0]["class_date"]), export(2, received="2023-12-24")],
         schools=[school()],
+        workbooks=[upload(1, xlsx([HEADINGS, sheet_row(), ["End"]]))],
     )
 
 
@@ -187,3 +188,9 @@ def test_peaks_are_found_school_by_school_and_hot_schools_give_the_same_rows(spa
     peaks = JOBS["peak_concurrency"](spark, awkward)
     assert ["school_id"] in shuffle_keys(plan_of(peaks))
     assert_matches_definition(peaks, awkward, "peak_concurrency")
+
+
+def test_the_rows_of_a_workbook_become_cells_in_one_shuffle(spark, two_exports, written):
+    assert JOBS["workbook_timetable_export"](spark, two_exports).count() == 2
+    (cells,) = [plan for _, plan, _ in written if "winner" in plan]
+    assert shuffle_keys(cells) == [["school_id", "target", "resource"]]
