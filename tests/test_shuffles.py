@@ -194,3 +194,11 @@ def test_the_rows_of_a_workbook_become_cells_in_one_shuffle(spark, two_exports,
     assert JOBS["workbook_timetable_export"](spark, two_exports).count() == 2
     (cells,) = [plan for _, plan, _ in written if "winner" in plan]
     assert shuffle_keys(cells) == [["school_id", "target", "resource"]]
+
+
+def test_cells_take_one_shuffle_and_hot_resources_give_the_same_rows(spark, awkward, written, monkeypatch):
+    assert shuffle_keys(plan_of(JOBS["booking_cells"](spark, awkward))) == [["school_id", "target", "resource"]]
+    monkeypatch.setattr(skew, "TASK_ROWS", 20)
+    rows = JOBS["booking_cells"](spark, awkward)
+    assert "Union" in plan_of(rows)
+    assert_matches_definition(rows, awkward, "booking_cells")
