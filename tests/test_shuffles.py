@@ -202,3 +202,8 @@ def test_cells_take_one_shuffle_and_hot_resources_give_the_same_rows(spark, awkw
     rows = JOBS["booking_cells"](spark, awkward)
     assert "Union" in plan_of(rows)
     assert_matches_definition(rows, awkward, "booking_cells")
+
+
+def test_uploads_sort_no_dense_rows(spark, two_exports, written):
+    JOBS["upload_timetable"](spark, two_exports)
+    assert written[-1][0].endswith("/timetable") and not any(sorts for *_, sorts in written)
