@@ -1,12 +1,14 @@
 """What the jobs shuffle and sort, and that hot groups, which take another way, give the same rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from termloom.catalog import JOBS
 from termloom.operators import skew
+from termloom.session import WRITE_SETTINGS, materialize
 from tests.builders import HEADINGS, booking, export, export_rows, school, sheet_row, upload, xlsx
 from tests.comparing import assert_matches_definition
 
@@ -207,3 +209,10 @@ def test_cells_take_one_shuffle_and_hot_resources_give_the_same_rows(spark, awkw
 def test_uploads_sort_no_dense_rows(spark, two_exports, written):
     JOBS["upload_timetable"](spark, two_exports)
     assert written[-1][0].endswith("/timetable") and not any(sorts for *_, sorts in written)
+
+
+def test_writes_side_by_side_leave_the_session_as_it_was(spark):
+    before = list(map(spark.conf.get, WRITE_SETTINGS))
+    with ThreadPoolExecutor(4) as pool:
+        assert [table.count() for table in pool.map(materialize, map(spark.range, range(8)))] == list(range(8))
+    assert list(map(spark.conf.get, WRITE_SETTINGS)) == before
