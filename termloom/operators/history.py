@@ -1,5 +1,8 @@
 """How the cells of a timetable changed from export to export."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,27 +24,34 @@ def cell_versions(raw: DataFrame, settings: Settings = DEFAULTS, exports_per_era
     return versions_of(export_labels(valid_bookings(raw), settings), exports, exports_per_era)
 
 
-def export_labels(bookings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The label that each export gives each cell in which it has typed bookings."""
+def export_labels(bookings: DataFrame, settings: Settings = DEFAULTS, along: Sequence[str] = ()) -> DataFrame:
+    """The label that each export gives each cell in which it has typed bookings, shuffled ``along`` some columns."""
     labelled, last = labelled_bookings(bookings, settings), F.max_by("detail", "row_no").alias("detail")
-    return reduce_together(labelled, RESOURCE, lambda rows: rows.groupBy(*CELL, "export_id").agg(last))
+    key = [*CELL, "export_id", *along]
+    return reduce_together(labelled, RESOURCE, lambda rows: rows.groupBy(key).agg(last), along=along)
 
 
-def versions_of(labels: DataFrame, exports: DataFrame, exports_per_era: int = EXPORTS_PER_ERA) -> DataFrame:
+def versions_of(
+    labels: DataFrame, exports: DataFrame, exports_per_era: int = EXPORTS_PER_ERA, along: Sequence[str] = ()
+) -> DataFrame:
     """One row for each run of exports that give a cell the same label. ``exports`` has their (school_id, export_id).
 
     A cell has one value per export of its school at most. A school with very many exports has them cut into
     eras, so that no window grows with the history; versions that span eras are joined up afterwards.
+    For ``along``, see ``skew.reduce_together``.
     """
+    cell = [*CELL, *along]
+    in_era = partial(_versions_in_era, cell=cell)
     long_lived = exports.groupBy("school_id").count().where(F.col("count") > exports_per_era).select("school_id")
     if long_lived.isEmpty():
-        return reduce_together(labels.withColumn("era", F.lit(0)), RESOURCE, _versions_in_era).drop("era")
+        return reduce_together(labels.withColumn("era", F.lit(0)), RESOURCE, in_era, along=along).drop("era")
 
     numbered = number_rows(exports, ["school_id"], ["export_id"], "export_no")
     eras = numbered.select(*exports.columns, F.floor((F.col("export_no") - 1) / exports_per_era).alias("era"))
-    versions = materialize(_versions_in_era(lookup_join(labels, eras, exports.columns)))
+    versions = materialize(in_era(lookup_join(labels, eras, exports.columns)))
     whole = lookup_join(versions, long_lived, ["school_id"], "left_anti").drop("era")
-    return whole.unionByName(_join_eras(lookup_join(versions, long_lived, ["school_id"], "left_semi")))
+    joined = whole.unionByName(_join_eras(lookup_join(versions, long_lived, ["school_id"], "left_semi"), cell))
+    return joined.repartitionByRange(*along, *CELL, "version_no") if along else joined
 
 
 def versions_in_force(history: DataFrame, export_id: Column) -> DataFrame:
@@ -51,8 +61,8 @@ def versions_in_force(history: DataFrame, export_id: Column) -> DataFrame:
     return in_force.withColumns(dict.fromkeys(["hours", "students"], F.lit(None).cast("int")))
 
 
-def _versions_in_era(labels: DataFrame) -> DataFrame:
-    history = Window.partitionBy(*CELL, "era").orderBy("export_id")
+def _versions_in_era(labels: DataFrame, cell: Sequence[str]) -> DataFrame:
+    history = Window.partitionBy(*cell, "era").orderBy("export_id")
     whole_era = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         labels.withColumns(
@@ -63,7 +73,7 @@ def _versions_in_era(labels: DataFrame) -> DataFrame:
         )
         .where("starts_version")
         .select(
-            *CELL,
+            *cell,
             "era",
             F.row_number().over(history).alias("version_no"),
             "detail",
@@ -74,10 +84,10 @@ def _versions_in_era(labels: DataFrame) -> DataFrame:
     )
 
 
-def _join_eras(versions: DataFrame) -> DataFrame:
-    eras = Window.partitionBy(*CELL).orderBy("era")
+def _join_eras(versions: DataFrame, cell: Sequence[str]) -> DataFrame:
+    eras = Window.partitionBy(*cell).orderBy("era")
     seams = (
-        versions.groupBy(*CELL, "era")
+        versions.groupBy(*cell, "era")
         .agg(
             F.count("*").alias("n_versions"),
             F.min("from_export_id").alias("first_export_id"),
@@ -86,15 +96,15 @@ def _join_eras(versions: DataFrame) -> DataFrame:
         )
         .withColumn("continues", F.col("first_detail").eqNullSafe(F.lag("last_detail").over(eras)).cast("int"))
         .select(
-            *CELL,
+            *cell,
             "era",
             (F.sum(F.col("n_versions") - F.col("continues")).over(eras) - F.col("n_versions")).alias("offset"),
             F.lead("first_export_id").over(eras).alias("next_export_id"),
         )
     )
     return (
-        versions.join(seams, [*CELL, "era"])
-        .groupBy(*CELL, (F.col("version_no") + F.col("offset")).cast("int").alias("version_no"), "detail")
+        versions.join(seams, [*cell, "era"])
+        .groupBy(*cell, (F.col("version_no") + F.col("offset")).cast("int").alias("version_no"), "detail")
         .agg(
             F.min("from_export_id").alias("from_export_id"),
             F.max_by(F.coalesce("to_export_id", "next_export_id"), "era").alias("to_export_id"),

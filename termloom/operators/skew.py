@@ -27,7 +27,9 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(1, n_busy, math.ceil(n_rows / TASK_ROWS))
 
 
-def reduce_together(rows: DataFrame, by: Sequence[str], reduce: Reduce, reduce_hot: Reduce | None = None) -> DataFrame:
+def reduce_together(
+    rows: DataFrame, by: Sequence[str], reduce: Reduce, reduce_hot: Reduce | None = None, along: Sequence[str] = ()
+) -> DataFrame:
     """Apply ``reduce``, whose groups all lie within those of ``by``, after one shuffle by those columns alone.
 
     A class repeats week after week. Shuffled by date as well, its rows would part and hardly compress; together they
@@ -35,14 +37,21 @@ def reduce_together(rows: DataFrame, by: Sequence[str], reduce: Reduce, reduce_h
 
     A group that is too large for a task stays out of that shuffle. It goes to ``reduce_hot``, by default ``reduce``,
     which has to shrink or split it by itself, as an aggregate does.
+
+    ``along`` names columns that follow from ``by``, and that ``reduce`` groups by too. Each task then gets a range of
+    their values, and so writes to only a few of the folders that are named after them.
     """
     group, n_rows = F.xxhash64(*by), F.col("count")
     sizes = rows.groupBy(group.alias("group")).count()
     total, hot = sizes.agg(F.sum(n_rows), F.collect_list(F.when(n_rows > TASK_ROWS, F.col("group")))).first()
     n_tasks = tasks_for(rows.sparkSession, total or 0)
+
+    def together(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(n_tasks, *along, *by) if along else rows.repartition(n_tasks, *by)
+
     if not hot:
-        return reduce(rows.repartition(n_tasks, *by))
-    usual = reduce(rows.where(~group.isin(hot)).repartition(n_tasks, *by))
+        return reduce(together(rows))
+    usual = reduce(together(rows.where(~group.isin(hot))))
     return usual.unionByName((reduce_hot or reduce)(rows.where(group.isin(hot))))
 
 

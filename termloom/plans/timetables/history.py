@@ -1,5 +1,6 @@
 """The history of every cell, and the timetable as it stood at any export."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,15 @@ from termloom.plans.timetables.coverage import (
     read_arrivals,
 )
 from termloom.settings import DEFAULTS, Settings
-from termloom.sinks.output import Output
+from termloom.sinks.output import Output, Release
 from termloom.sources.tables import Inputs, read_tables
 
+_HISTORY_COLUMNS = """
+    school_id bigint, target string, resource string, class_date date, session string, version_no int,
+    detail string, from_export_id bigint, to_export_id bigint, n_exports bigint"""
+
+_LABEL = [*CELL, "export_id"]
+
 
 def cell_history(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -39,18 +46,27 @@ def cell_history(
     with output.release() as release:
         exports = pending_exports(output, raw, settings, "cell_history")
         exports = cover(release, exports, files, settings, ["export_labels", "cell_history"])
-        release.upsert("export_labels", export_labels(bookings_in(raw, exports), settings), [*CELL, "export_id"])
-
-        schools = exports.select(*SCHOOL).distinct() if "cell_history" in release else None
-        history = result(
-            versions_of(release.read("export_labels", among=schools), release.read(COVERED, among=schools)),
-            """school_id bigint, target string, resource string, class_date date, session string, version_no int,
-               detail string, from_export_id bigint, to_export_id bigint, n_exports bigint""",
-        )
-        release.upsert("cell_history", history, SCHOOL, schools)
+        if "cell_history" in release:
+            _extend_history(release, bookings_in(raw, exports), exports.select(*SCHOOL).distinct(), settings)
+        else:
+            _start_history(release, bookings_in(raw, exports), settings)
         return release.read("cell_history")
 
 
+def _start_history(release: Release, bookings: DataFrame, settings: Settings) -> None:
+    def history_of(labels: DataFrame, along: Sequence[str]) -> DataFrame:
+        return result(versions_of(labels, release.read(COVERED), along=along), _HISTORY_COLUMNS)
+
+    labels = release.create("export_labels", bookings, _LABEL, lambda rows, along: export_labels(rows, settings, along))
+    release.create("cell_history", labels, SCHOOL, history_of)
+
+
+def _extend_history(release: Release, bookings: DataFrame, schools: DataFrame, settings: Settings) -> None:
+    release.upsert("export_labels", export_labels(bookings, settings), _LABEL)
+    versions = versions_of(release.read("export_labels", among=schools), release.read(COVERED, among=schools))
+    release.upsert("cell_history", result(versions, _HISTORY_COLUMNS), SCHOOL, schools)
+
+
 def timetable_as_of(
     spark: SparkSession,
     inputs: Inputs,

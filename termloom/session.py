@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate tables."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -9,6 +10,7 @@ from functools import cache
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +44,10 @@ WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# Bookings and cells take a few bytes a row in a file, and some two hundred in a task. Spark's usual split holds more of
+# them than a task can shuffle in memory, so each would be spilled before it is shuffled.
+SPLIT_BYTES = 4 << 20
+
 # For each session that is writing: how many writes are under way, and its settings before the first.
 _writes: dict[SparkSession, tuple[int, dict[str, str]]] = {}
 _writes_lock = threading.Lock()
@@ -55,6 +61,31 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return SparkSession.builder.appName("termloom").config(conf=conf).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, int]) -> SparkSession:
+    """A copy of a session that differs in some settings."""
+    copy = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if copy.conf.get(name, None) != value:
+            copy.conf.set(name, value)
+    return copy
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit)
+
+
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A copy of a session whose scans are cut into splits of ``SPLIT_BYTES`` at most; see ``run_by``."""
+    most = {"spark.sql.files.maxPartitionBytes": SPLIT_BYTES, "spark.sql.files.openCostInBytes": SPLIT_BYTES // 32}
+    return session_with(spark, {name: min(size, _in_bytes(spark.conf.get(name))) for name, size in most.items()})
+
+
+def run_by(spark: SparkSession, scan: DataFrame) -> DataFrame:
+    """Hand a scan of another session over to this one. It keeps its splits; all later steps follow this session."""
+    return spark.range(0).drop("id").limit(0).unionByName(scan, allowMissingColumns=True)
+
+
 @cache
 def _temporary_folder() -> str:
     return "file:" + tempfile.mkdtemp(prefix="termloom-")
@@ -93,21 +124,31 @@ def _writing(spark: SparkSession) -> Iterator[None]:
                     spark.conf.set(name, value)
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet into a new folder, under the ``WRITE_SETTINGS``."""
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compact: bool = False) -> None:
+    """Write Parquet into a new folder, under the ``WRITE_SETTINGS``.
+
+    A ``compact`` table is compressed harder, in row groups that allow small splits.
+    """
+    options = {"compression": "zstd", "parquet.block.size": SPLIT_BYTES} if compact else {}
     with _writing(rows.sparkSession):
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
+
+
+def read_compact(spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
+    """Scan a compact table in small splits."""
+    return run_by(spark, with_small_splits(spark).read.schema(schema).parquet(*folders))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and return a scan of that table.
 
     The table outlives lost executors. Unlike a checkpoint it also lets later steps prune columns, and
     gives the planner true sizes, where estimates would multiply with every pass of a loop.
+    ``compact`` suits many rows that repeat themselves, as bookings and cells do.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    write_table(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "step")
+    write_table(rows, folder, compact=compact)
+    return read_compact(spark, rows.schema, folder) if compact else spark.read.schema(rows.schema).parquet(folder)
 
 
 def task_count(scan: DataFrame) -> int:

@@ -24,7 +24,7 @@ from pyspark.sql.types import AtomicType, StructType, VariantType
 
 from termloom.functions.text import named
 from termloom.operators.skew import broadcast_if_small, lookup_join, tasks_for
-from termloom.session import scratch_folder, write_table
+from termloom.session import SPLIT_BYTES, read_compact, scratch_folder, write_table
 from termloom.sinks.filesystem import Folder
 
 _MANIFESTS = "_manifests"
@@ -32,6 +32,9 @@ _MANIFESTS = "_manifests"
 # About how large a bucket is, which is what an update of one key has to write.
 BUCKET_BYTES = 32 << 20
 
+# How many rows make a bucket of a table whose size in bytes is not known yet.
+BUCKET_ROWS = 4_000_000
+
 # Each append adds a folder. Where more than this many are smaller than a bucket, they are written again as one.
 MOST_SMALL_PARTS = 8
 
@@ -43,6 +46,10 @@ def _manifest(number: int) -> str:
     return f"{_MANIFESTS}/{number:09d}.json"
 
 
+def _bucket_of(value: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(n_buckets))
+
+
 class Output:
     """The folder that a job publishes to. Without a path, it is a new folder in the shared scratch space."""
 
@@ -177,6 +184,20 @@ class Release:
         self.tables[name]["parts"] = parts
         return self._scan(name, added)
 
+    def create(
+        self, name: str, source: DataFrame, key: Sequence[str], derive: Callable[[DataFrame, Sequence[str]], DataFrame]
+    ) -> DataFrame:
+        """Start a large table for ``upsert`` from the rows that ``derive`` makes of a ``source``, and return a scan.
+
+        The source is counted to choose the buckets, so the table need not be written a second time to fill them.
+        ``derive`` is also given the columns to shuffle ``along``; see ``skew.reduce_together``.
+        """
+        n_buckets = max(1, math.ceil(source.count() / BUCKET_ROWS))
+        if n_buckets == 1:
+            return self._start(name, derive(source, []), key)
+        rows = derive(source.withColumn("of_bucket", _bucket_of(F.col(key[0]), n_buckets)), ["of_bucket"])
+        return self._start(name, rows.drop("of_bucket"), key, n_buckets=n_buckets)
+
     def upsert(
         self,
         name: str,
@@ -196,11 +217,9 @@ class Release:
         Without ``replaced``, a stored row stays if it is higher in the ``version`` columns than the row that arrives.
         """
         if name not in self:
-            self.tables[name] = {"schema": rows.schema.json(), "bucket_by": key[0], "n_buckets": 1}
-            self._set_buckets(name, self._save_buckets(name, name, rows, folder_by), key, folder_by)
-            return self.read(name)
+            return self._start(name, rows, key, folder_by)
 
-        incoming = self._scan(name, [{"folder": self._save(f"{name}.incoming", rows)}])
+        incoming = self._scan(name, [self._part(self._save(f"{name}.incoming", rows))])
         keys = (incoming if replaced is None else replaced).select(*key)
         if buckets := self._buckets_of(name, incoming.select(key[0]).union(keys.select(key[0]))):
             stored, untouched = self._open_buckets(name, buckets)
@@ -238,6 +257,13 @@ class Release:
         self._set_buckets(name, parts, key, folder_by)
         return self.read(name, among=replaced)
 
+    def _start(
+        self, name: str, rows: DataFrame, key: Sequence[str], folder_by: Sequence[str] = (), n_buckets: int = 1
+    ) -> DataFrame:
+        self.tables[name] = {"schema": rows.schema.json(), "bucket_by": key[0], "n_buckets": n_buckets}
+        self._set_buckets(name, self._save_buckets(name, name, rows, folder_by), key, folder_by)
+        return self.read(name)
+
     def _open_buckets(self, name: str, buckets: set[int]) -> tuple[DataFrame, list[dict]]:
         """The rows in some buckets, and the parts of all others."""
         parts = self._parts(name)
@@ -281,7 +307,7 @@ class Release:
     def _bucket(self, name: str) -> Column:
         table = self.tables[name]
         value = F.col(table["bucket_by"]).cast(self._schema(name)[table["bucket_by"]].dataType)
-        return F.pmod(F.xxhash64(value), F.lit(table["n_buckets"]))
+        return _bucket_of(value, table["n_buckets"])
 
     def _buckets_of(self, name: str, rows: DataFrame) -> set[int]:
         return {bucket for (bucket,) in rows.select(self._bucket(name)).distinct().collect()}
@@ -294,7 +320,7 @@ class Release:
         return [self._part(folder) | {"bucket": int(folder.split("/")[2].partition("=")[2])} for folder in folders]
 
     def _save(self, saved_as: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        write_table(rows, f"{self._folder.uri}/{self.name}/{saved_as}", partition_by)
+        write_table(rows, f"{self._folder.uri}/{self.name}/{saved_as}", partition_by, compact=True)
         return f"{self.name}/{saved_as}"
 
     def _part(self, folder: str) -> dict:
@@ -312,5 +338,7 @@ class Release:
         return StructType.fromJson(json.loads(self.tables[name]["schema"]))
 
     def _scan(self, name: str, parts: list[dict]) -> DataFrame:
-        schema = self._schema(name)
-        return self._spark.read.schema(schema).parquet(*self._paths(parts)).select(*map(named, schema.names))
+        spark, schema, paths = self._spark, self._schema(name), self._paths(parts)
+        is_small = sum(part.get("bytes", 0) for part in parts) <= SPLIT_BYTES
+        rows = spark.read.schema(schema).parquet(*paths) if is_small else read_compact(spark, schema, *paths)
+        return rows.select(*map(named, schema.names))

@@ -2,13 +2,17 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from termloom.catalog import JOBS
 from termloom.operators import skew
+from termloom.operators.history import versions_of
+from termloom.plans.timetables import history
 from termloom.session import WRITE_SETTINGS, materialize
+from termloom.sinks import output
 from tests.builders import HEADINGS, booking, export, export_rows, school, sheet_row, upload, xlsx
 from tests.comparing import assert_matches_definition
 
@@ -25,6 +29,14 @@ def assert_no_shuffle_by_date(*plans: str) -> None:
     assert not [keys for plan in plans for keys in shuffle_keys(plan) if {"school_id", "class_date"} <= set(keys)]
 
 
+def assert_filled_by_one_write(store: output.Output, name: str, writes: list[tuple[str, str, bool]]) -> None:
+    """A table has several buckets after one shuffle and one write, and each school is found in its own."""
+    (plan,) = [plan for folder, plan, _ in writes if folder.rpartition("/")[2].startswith(name)]
+    assert len(store.paths(name)) > 1 and plan.count("Exchange rangepartitioning(of_bucket") == 1
+    for school_id, n_rows in store.read(name).groupBy("school_id").count().collect():
+        assert store.read(name, among=store.spark.range(school_id, school_id + 1).toDF("school_id")).count() == n_rows
+
+
 @pytest.fixture
 def written(configure, monkeypatch) -> list[tuple[str, str, bool]]:
     """The folder and plan of each write, and whether it sorts by folder, as for large tables on a plain session."""
@@ -216,3 +228,12 @@ def test_writes_side_by_side_leave_the_session_as_it_was(spark):
     with ThreadPoolExecutor(4) as pool:
         assert [table.count() for table in pool.map(materialize, map(spark.range, range(8)))] == list(range(8))
     assert list(map(spark.conf.get, WRITE_SETTINGS)) == before
+
+
+@pytest.mark.parametrize("exports_per_era", [1000, 2])
+def test_a_new_history_goes_straight_into_its_buckets(spark, awkward, written, monkeypatch, tmp_path, exports_per_era):
+    monkeypatch.setattr(output, "BUCKET_ROWS", 50, raising=False)
+    monkeypatch.setattr(history, "versions_of", partial(versions_of, exports_per_era=exports_per_era))
+    assert_matches_definition(JOBS["cell_history"](spark, awkward, str(tmp_path)), awkward, "cell_history")
+    for name in ("export_labels", "cell_history"):
+        assert_filled_by_one_write(output.Output(spark, str(tmp_path)), name, written)
