@@ -14,12 +14,16 @@ from termloom.functions.labels import statistic_header
 from termloom.operators.calendars import day_columns, is_closed, with_calendar
 from termloom.operators.cells import CELL_VALUES, RESOURCE, SHEET, SLOT
 from termloom.operators.resources import in_column_order, total_aggregates, with_headers
-from termloom.operators.skew import tasks_for
+from termloom.operators.skew import broadcast_if_small, lookup_join, tasks_for
 from termloom.operators.timetable import shown_slot
+from termloom.session import materialize
 from termloom.settings import CALENDAR_HEADERS, CLOSED_MARK, DEFAULTS, Settings
 
 PANEL = [*SHEET, "panel_no"]
-_READING_ORDER = ["target", "school_id", "panel_no"]
+
+# A school's sheets share a task, but for those with several panels: there ``wide_target`` sets each panel apart.
+_TASK = ["school_id", "wide_target", "panel_no"]
+_READING_ORDER = [*PANEL, "wide_target"]
 
 # The most columns that a spreadsheet can hold.
 SHEET_COLUMNS = 16_384
@@ -46,7 +50,7 @@ def _place_resources(cells: DataFrame, n_columns: int) -> DataFrame:
     placed = in_column_order(cells, *total_aggregates()).withColumns(
         {"panel_no": F.floor(index / per_panel).cast("int") + 1, "position": index % per_panel}
     )
-    return placed.select(*RESOURCE, "panel_no", "position", "total_hours", "total_students")
+    return materialize(placed.select(*RESOURCE, "panel_no", "position", "total_hours", "total_students"))
 
 
 def _panels(resources: DataFrame, headers: Column) -> DataFrame:
@@ -56,6 +60,12 @@ def _panels(resources: DataFrame, headers: Column) -> DataFrame:
     )
 
 
+def _continued_sheets(resources: DataFrame) -> DataFrame:
+    """The few sheets that have a second panel, with their target once more as ``wide_target``."""
+    continued = resources.where((F.col("panel_no") == 2) & (F.col("position") == 0))
+    return broadcast_if_small(continued.select(*SHEET, F.col("target").alias("wide_target")))
+
+
 def _sheet_rows(frame: DataFrame, cells: DataFrame, resources: DataFrame, row: list[str]) -> DataFrame:
     """Gather the cells of each row as ``booked``, beside the other columns of that row of the ``frame``.
 
@@ -71,7 +81,8 @@ def _sheet_rows(frame: DataFrame, cells: DataFrame, resources: DataFrame, row: l
     others = [F.first(name, ignorenulls=True).alias(name) for name in frame.columns if name not in key]
     return (
         placed.unionByName(frame, allowMissingColumns=True)
-        .repartition(n_tasks, *PANEL)
+        .join(_continued_sheets(resources), SHEET, "left")
+        .repartition(n_tasks, *_TASK)
         .sortWithinPartitions(*key)
         .groupBy(*key)
         .agg(collect_sparse(F.col("position"), texts).alias("booked"), *others)
@@ -87,22 +98,24 @@ def _booked_texts() -> Column:
 def wide_sheets(
     cells: DataFrame, holidays: DataFrame, settings: Settings = DEFAULTS, n_columns: int = SHEET_COLUMNS
 ) -> DataFrame:
-    """The timetable sheets as (school_id, target, panel_no, row_no, cells), each panel's rows in order.
+    """The timetable sheets as (school_id, target, panel_no, row_no, cells, n_panels), each panel's rows in order.
 
     Row 1 is the header, which carries the totals. Every panel starts with the calendar columns and has at
-    most ``n_columns`` columns. ``cells`` is read several times, so pass a stored table.
+    most ``n_columns`` columns. ``n_panels`` counts those of all the school's sheets. ``cells`` is read several times,
+    so pass a stored table.
     """
     resources = with_headers(_place_resources(cells, n_columns - len(CALENDAR_HEADERS)), settings)
     headers = _side_by_side(F.col("resource"), F.col("hours_header"), F.col("students_header"))
     shown = cells.withColumn("slot", shown_slot(settings)).dropna(subset="slot")
+    extents = resources.where(F.col("position") == 0).groupBy("school_id").agg(F.count("*").alias("n_panels"))
 
     slot, first_day = F.col("slot"), F.lit(settings.first_day)
     day = slot_date(slot, first_day)
     frame = (
-        with_calendar(_panels(resources, headers), holidays, settings)
+        with_calendar(lookup_join(_panels(resources, headers), extents, ["school_id"], "left"), holidays, settings)
         .withColumn("slot", F.explode(F.sequence(F.lit(-1), F.col("n_slots") - 1)))
         .withColumns({"headers": F.when(slot == -1, F.col("headers")), "closed": is_closed(day)})
-        .select(*PANEL, "slot", "n_resources", "headers", "closed")
+        .select(*PANEL, "slot", "n_panels", "n_resources", "headers", "closed")
     )
     rows = _sheet_rows(frame, shown, resources, ["slot"])
 
@@ -112,7 +125,7 @@ def wide_sheets(
     texts = F.when(slot == -1, F.concat(F.lit(list(CALENDAR_HEADERS)), "headers")).otherwise(
         F.concat(calendar, F.when(F.col("closed"), closed_texts).otherwise(_booked_texts()))
     )
-    return rows.select(*PANEL, (slot + 2).alias("row_no"), texts.alias("cells"))
+    return rows.select(*PANEL, (slot + 2).alias("row_no"), texts.alias("cells"), "n_panels")
 
 
 def filled_sheet_cells(sheets: DataFrame, n_columns: int = SHEET_COLUMNS) -> DataFrame:

@@ -42,7 +42,7 @@ def timetable_wide_sheets(
 
     Publishes ``sheets`` with a folder per target and an array of cells per sheet row. Returns the filled cells.
     """
-    sheets = _read_sheets(spark, inputs, settings, calendar_pdf)
+    sheets = _read_sheets(spark, inputs, settings, calendar_pdf).drop("n_panels")
     with Output(spark, output_dir).release() as release:
         cells = filled_sheet_cells(release.write("sheets", sheets, BY_TARGET))
     return result(cells, "school_id bigint, target string, row_no int, col_no int, cell_text string")

@@ -2,7 +2,7 @@
 
 The work is split so that a very large school stays parallel. Spark words the XML of each row. Each sheet,
 whose size is bounded, is compressed on its own. What is left for a school's one task is to copy its
-compressed sheets into the file, one after the other.
+compressed sheets into the file, one after the other. They are shuffled for that only if several tasks made them.
 """
 
 import re
@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, count, groupby
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,20 @@ _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4
 _HARMLESS_BYTES = bytes(byte for byte in [*b"\t\n", *range(0x20, 0x100)] if byte not in b"_\xef")
 _UNFIT_FOR_TABS = re.compile(r"[^\w ().,+-]")
 
+_FILE_NAME = "school-%d.xlsx"
+
+
+class _Sheet(NamedTuple):
+    """A compressed sheet. Once it is saved, it has its name in place of its content."""
+
+    school_id: int
+    target: str
+    panel_no: int
+    crc: int
+    size: int
+    deflated: bytes | None
+    sheet_name: str | None = None
+
 
 def write_workbooks(
     sheets: DataFrame, folder: str, style: WorkbookStyle = DEFAULT_STYLE, file_names: DataFrame | None = None
@@ -46,20 +60,21 @@ def write_workbooks(
     A target's first panel is the sheet ``Staff``, and the next ones are ``Staff 2``, ``Staff 3`` and so on.
     A file is called ``school-ID.xlsx``, unless there is a table of ``file_names`` as (school_id, file_name).
     """
-    layout = F.size("cells").alias("n_columns"), columns_per_resource().alias("step")
+    n_panels = F.col("n_panels") if "n_panels" in sheets.columns and file_names is None else F.lit(0)
+    layout = n_panels.alias("n_panels"), F.size("cells").alias("n_columns"), columns_per_resource().alias("step")
     compressed = map_records(
         sheets.select(*PANEL, *layout, _row_xml().cast("binary").alias("xml")),
-        partial(_compress_sheets, style),
-        "school_id bigint, target string, panel_no int, crc bigint, size bigint, deflated binary",
+        partial(_save_whole_workbooks, folder, style),
+        "school_id bigint, target string, panel_no int, crc bigint, size bigint, deflated binary, sheet_name string",
         batch_rows=16,
     )
     if file_names is None:
-        named = compressed.withColumn("file_name", F.format_string("school-%d.xlsx", "school_id"))
+        named = compressed.withColumn("file_name", F.format_string(_FILE_NAME, "school_id"))
     else:
         named = compressed.join(file_names, "school_id")
     return map_records(
         named.repartition("school_id").sortWithinPartitions(*PANEL),
-        partial(_save_workbooks, folder, style),
+        partial(_save_other_workbooks, folder, style),
         "school_id bigint, file_name string, sheet_name string",
     )
 
@@ -143,14 +158,14 @@ def _escaped(xml: bytes) -> bytes:
     return _NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", xml.decode()).encode()
 
 
-def _compress_sheets(style: WorkbookStyle, rows: Iterator[Any]) -> Iterator[tuple]:
-    for (*panel, n_columns, step), own_rows in groupby(rows, lambda row: row[:-1]):
+def _compress_sheets(style: WorkbookStyle, rows: Iterator[Any]) -> Iterator[_Sheet]:
+    for (*panel, _, n_columns, step), own_rows in groupby(rows, lambda row: row[:-1]):
         opening = f'<worksheet xmlns="{SPREADSHEET_NAMESPACE}">{style.sheet_layout(n_columns, step)}<sheetData>'
         compressor, crc, size, deflated = zlib.compressobj(level=2, wbits=-zlib.MAX_WBITS), 0, 0, bytearray()
         for chunk in chain([opening.encode()], (_escaped(row.xml) for row in own_rows), [b"</sheetData></worksheet>"]):
             crc, size = zlib.crc32(chunk, crc), size + len(chunk)
             deflated += compressor.compress(chunk)
-        yield *panel, crc, size, bytes(deflated + compressor.flush())
+        yield _Sheet(*panel, crc, size, bytes(deflated + compressor.flush()))
 
 
 def _tab_name(target: str, panel_no: int, taken: list[str]) -> str:
@@ -160,26 +175,46 @@ def _tab_name(target: str, panel_no: int, taken: list[str]) -> str:
     return next(name for name in names if name.lower() not in in_use)
 
 
-def _save_workbooks(folder: str, style: WorkbookStyle, sheets: Iterator[Any]) -> Iterator[tuple]:
-    for (school_id, file_name), own_sheets in groupby(sheets, lambda sheet: (sheet.school_id, sheet.file_name)):
-        entries, names = [], []
-        with create_file(f"{folder}/{file_name}") as file:
-            # ZipFile cannot take data that is already compressed, so those entries are written first and it
-            # is only told about them, for its directory.
-            for number, sheet in enumerate(own_sheets, start=1):
-                entry = zipfile.ZipInfo(f"xl/worksheets/sheet{number}.xml")
-                entry.compress_type, entry.header_offset = zipfile.ZIP_DEFLATED, file.tell()
-                entry.CRC, entry.file_size, entry.compress_size = sheet.crc, sheet.size, len(sheet.deflated)
-                file.write(entry.FileHeader() + sheet.deflated)
-                entries.append(entry)
-                names.append(_tab_name(sheet.target, sheet.panel_no, names))
-            with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
-                archive.filelist += entries
-                for part, xml in _package_parts(names, style).items():
-                    archive.writestr(part, xml)
+def _save_whole_workbooks(folder: str, style: WorkbookStyle, rows: Iterator[Any]) -> Iterator[_Sheet]:
+    """Compress a task's sheets, and save those of every school that has all its panels here."""
+    for (school_id, n_panels), own_rows in groupby(rows, lambda row: (row.school_id, row.n_panels)):
+        sheets = sorted(_compress_sheets(style, own_rows))
+        if len(sheets) == n_panels:
+            names = _save_workbook(f"{folder}/{_FILE_NAME % school_id}", style, sheets)
+            sheets = [sheet._replace(deflated=None, sheet_name=name) for sheet, name in zip(sheets, names)]
+        yield from sheets
+
+
+def _save_other_workbooks(folder: str, style: WorkbookStyle, sheets: Iterator[Any]) -> Iterator[tuple]:
+    """Save the sheets that still have their content, and list them all."""
+    files = groupby(sheets, lambda sheet: (sheet.school_id, sheet.file_name, sheet.deflated is None))
+    for (school_id, file_name, is_saved), own_sheets in files:
+        if is_saved:
+            names = [sheet.sheet_name for sheet in own_sheets]
+        else:
+            names = _save_workbook(f"{folder}/{file_name}", style, own_sheets)
         yield from ((school_id, file_name, name) for name in names)
 
 
+def _save_workbook(location: str, style: WorkbookStyle, sheets: Iterable[Any]) -> list[str]:
+    entries, names = [], []
+    with create_file(location) as file:
+        # ZipFile cannot take data that is already compressed, so those entries are written first and it
+        # is only told about them, for its directory.
+        for number, sheet in enumerate(sheets, start=1):
+            entry = zipfile.ZipInfo(f"xl/worksheets/sheet{number}.xml")
+            entry.compress_type, entry.header_offset = zipfile.ZIP_DEFLATED, file.tell()
+            entry.CRC, entry.file_size, entry.compress_size = sheet.crc, sheet.size, len(sheet.deflated)
+            file.write(entry.FileHeader() + sheet.deflated)
+            entries.append(entry)
+            names.append(_tab_name(sheet.target, sheet.panel_no, names))
+        with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.filelist += entries
+            for part, xml in _package_parts(names, style).items():
+                archive.writestr(part, xml)
+    return names
+
+
 def _package_parts(sheet_names: list[str], style: WorkbookStyle) -> dict[str, str]:
     """Everything in a workbook but its sheets."""
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from termloom.catalog import JOBS
 from termloom.operators import skew
+from termloom.operators.batches import map_records
 from termloom.operators.history import versions_of
 from termloom.plans.timetables import history
 from termloom.session import WRITE_SETTINGS, materialize
-from termloom.sinks import output
+from termloom.sinks import output, workbooks
 from tests.builders import HEADINGS, booking, export, export_rows, school, sheet_row, upload, xlsx
 from tests.comparing import assert_matches_definition
 
@@ -237,3 +238,16 @@ def test_a_new_history_goes_straight_into_its_buckets(spark, awkward, written, m
     assert_matches_definition(JOBS["cell_history"](spark, awkward, str(tmp_path)), awkward, "cell_history")
     for name in ("export_labels", "cell_history"):
         assert_filled_by_one_write(output.Output(spark, str(tmp_path)), name, written)
+
+
+def test_a_workbook_is_saved_by_the_task_that_made_its_sheets(spark, awkward, written, monkeypatch):
+    steps = []
+
+    def watched(*arguments, **options) -> DataFrame:
+        steps.append(map_records(*arguments, **options))
+        return steps[-1]
+
+    monkeypatch.setattr(workbooks, "map_records", watched)
+    rows = JOBS["timetable_workbook_export"](spark, awkward)
+    n_sheets = assert_matches_definition(rows, awkward, "timetable_workbook_export")
+    assert [sheet.deflated for sheet in steps[0].collect()] == [None] * n_sheets
