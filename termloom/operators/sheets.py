@@ -5,6 +5,8 @@ array of text instead, and names stay data whatever they contain. A sheet too wi
 further *panels*, which keeps rows and groups bounded however many resources a school has.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,19 +72,31 @@ def _sheet_rows(frame: DataFrame, cells: DataFrame, resources: DataFrame, row: l
     """Gather the cells of each row as ``booked``, beside the other columns of that row of the ``frame``.
 
     Frame and cells go to their panel's task in one shuffle, which serves the grouping and the reading order alike.
-    Spark drops the second sort where the grouping keeps the order of the first.
+    The cells learn their positions there; only those of a sheet with several panels have to look up their panel first.
+    Spark drops the last sort where the grouping keeps the order of the one before.
     """
-    key = [*_READING_ORDER, *row]
+    key, continued = [*_READING_ORDER, *row], _continued_sheets(resources)
     texts = _side_by_side(F.col("detail"), F.col("hours"), F.col("students"))
+    cells = cells.select(*RESOURCE, *row, *CELL_VALUES).dropna(subset=RESOURCE)
     # A resource has one cell for each slot at most, so none is hot.
     n_tasks = tasks_for(cells.sparkSession, cells.count())
-    places = resources.repartition(n_tasks, *RESOURCE).hint("shuffle_hash")
-    placed = cells.repartition(n_tasks, *RESOURCE).join(places, RESOURCE).select(*key, "position", *CELL_VALUES)
+    wide_cells, wide_resources = (
+        rows.join(continued, SHEET, "left_semi").repartition(n_tasks, *RESOURCE)
+        for rows in (cells, resources.select(*RESOURCE, "panel_no"))
+    )
+    parts = [
+        cells.join(continued, SHEET, "left_anti").withColumn("panel_no", F.lit(1)),
+        wide_cells.join(wide_resources.hint("shuffle_hash"), RESOURCE),
+        resources.select(*RESOURCE, "panel_no", F.col("position").alias("place")),
+        frame,
+    ]
     others = [F.first(name, ignorenulls=True).alias(name) for name in frame.columns if name not in key]
     return (
-        placed.unionByName(frame, allowMissingColumns=True)
-        .join(_continued_sheets(resources), SHEET, "left")
+        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+        .join(continued, SHEET, "left")
         .repartition(n_tasks, *_TASK)
+        .withColumn("position", F.max("place").over(Window.partitionBy(*_READING_ORDER, "resource")))
+        .where(F.col("place").isNull())
         .sortWithinPartitions(*key)
         .groupBy(*key)
         .agg(collect_sparse(F.col("position"), texts).alias("booked"), *others)

@@ -23,7 +23,7 @@ from termloom.sources.uploads import spread_out
 
 
 def _stored_cells(raw: DataFrame, settings: Settings) -> DataFrame:
-    return materialize(cells_of(raw, settings).select(*CELL, *CELL_VALUES, "first_row"))
+    return materialize(cells_of(raw, settings).select(*CELL, *CELL_VALUES, "first_row"), compact=True)
 
 
 def _read_sheets(spark: SparkSession, inputs: Inputs, settings: Settings, calendar_pdf: str | None) -> DataFrame:

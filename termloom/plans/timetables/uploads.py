@@ -116,7 +116,7 @@ def workbook_timetable_export(
     """
     sheet_rows = read_sheet_rows(spark, inputs, folder)
     holidays = _holidays_by_workbook(sheet_rows, inputs, settings, calendar_pdf)
-    sheets = wide_sheets(materialize(_cells_by_workbook(sheet_rows, settings)), holidays, settings)
+    sheets = wide_sheets(materialize(_cells_by_workbook(sheet_rows, settings), compact=True), holidays, settings)
     with Output(spark, output_dir).release() as release:
         names = _as_school(file_names(release.write("uploads", upload_outcomes(sheet_rows, settings))))
         files = release.files("workbooks")

@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from termloom.catalog import JOBS
 from termloom.operators import skew
 from termloom.operators.batches import map_records
+from termloom.operators.cells import cells_of
 from termloom.operators.history import versions_of
+from termloom.operators.sheets import filled_sheet_cells, wide_sheets
+from termloom.plans.inputs import read_bookings_and_holidays
 from termloom.plans.timetables import history
 from termloom.session import WRITE_SETTINGS, materialize
+from termloom.settings import DEFAULTS
 from termloom.sinks import output, workbooks
 from tests.builders import HEADINGS, booking, export, export_rows, school, sheet_row, upload, xlsx
 from tests.comparing import assert_matches_definition
@@ -251,3 +255,14 @@ def test_a_workbook_is_saved_by_the_task_that_made_its_sheets(spark, awkward, wr
     rows = JOBS["timetable_workbook_export"](spark, awkward)
     n_sheets = assert_matches_definition(rows, awkward, "timetable_workbook_export")
     assert [sheet.deflated for sheet in steps[0].collect()] == [None] * n_sheets
+
+
+def test_only_the_cells_of_continued_sheets_are_shuffled_to_find_their_panel(spark, awkward, written):
+    raw, holidays = read_bookings_and_holidays(spark, awkward, DEFAULTS)
+    cells = materialize(cells_of(raw))
+    for n_columns, is_continued in ((16_384, False), (16, True)):
+        sheets = wide_sheets(cells, holidays, n_columns=n_columns)
+        sheets.collect()
+        final_plan = plan_of(sheets).partition("\n+- == Initial Plan ==")[0]
+        assert ("ShuffledHashJoin" in final_plan) == is_continued
+        assert_matches_definition(filled_sheet_cells(sheets, n_columns), awkward, "timetable_wide_sheets")
