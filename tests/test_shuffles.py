@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -266,3 +267,11 @@ def test_only_the_cells_of_continued_sheets_are_shuffled_to_find_their_panel(spa
         final_plan = plan_of(sheets).partition("\n+- == Initial Plan ==")[0]
         assert ("ShuffledHashJoin" in final_plan) == is_continued
         assert_matches_definition(filled_sheet_cells(sheets, n_columns), awkward, "timetable_wide_sheets")
+
+
+def test_a_build_stores_its_schedules_and_dense_rows_compactly(spark, two_exports, written):
+    assert_matches_definition(JOBS["timetable_build"](spark, two_exports), two_exports, "timetable_build")
+    (schedules,) = [folder for folder, plan, _ in written if "winner" in plan]
+    files = [file for folder in (schedules, written[-1][0]) for file in spark.read.parquet(folder).inputFiles()]
+    footers = [pq.read_metadata(file.removeprefix("file://")) for file in files]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
