@@ -1,5 +1,6 @@
 """What the jobs shuffle and sort, and that hot groups, which take another way, give the same rows."""
 
+import gzip
 import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -19,8 +20,9 @@ from termloom.plans.timetables import history
 from termloom.session import WRITE_SETTINGS, materialize
 from termloom.settings import DEFAULTS
 from termloom.sinks import output, workbooks
+from termloom.sources.tables import read_tables
 from tests.builders import HEADINGS, booking, export, export_rows, school, sheet_row, upload, xlsx
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -275,3 +277,15 @@ def test_a_build_stores_its_schedules_and_dense_rows_compactly(spark, two_export
     files = [file for folder in (schedules, written[-1][0]) for file in spark.read.parquet(folder).inputFiles()]
     footers = [pq.read_metadata(file.removeprefix("file://")) for file in files]
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_gzipped_lists_are_opened_only_for_their_headers_and_not_shuffled(spark, written, tmp_path):
+    names = "export_id row_no school_id subject start_time end_time task class_date week_day module_code gp venue staff"
+    for export_id, headings in enumerate([names.split(), names.split()[::-1]]):
+        values = {"export_id": str(export_id), "staff": f"Zoë {export_id}"}
+        lines = ",".join(headings), ",".join(values.get(heading, "") for heading in headings)
+        (tmp_path / f"{export_id}.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    (raw,) = read_tables(spark, {}, "bookings", lists=str(tmp_path))
+    assert rows_of(raw, "export_id", "staff") == [(0, "Zoë 0"), (1, "Zoë 1")]
+    assert not any("FileScan text" in plan for _, plan, _ in written)
+    assert not shuffle_keys(plan_of(raw))
