@@ -3,7 +3,7 @@
 Rows are ordered by (export_id, row_no). No operator depends on the physical order of its input.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -168,10 +168,13 @@ def collapse_copies(bookings: DataFrame) -> DataFrame:
     return reduce_together(bookings, _SUBJECT, reduce)
 
 
-def last_copies(bookings: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
-    """Keep the last listed copy of every booking. ``carry`` names further columns of that copy to keep."""
+def last_copies(bookings: DataFrame, carry: Iterable[str] = (), along: Sequence[str] = ()) -> DataFrame:
+    """Keep the last listed copy of every booking. ``carry`` names further columns of that copy to keep.
+
+    For ``along``, see ``skew.reduce_together``.
+    """
     start, end = F.col("start_min"), F.col("end_min")
     last = F.max(F.struct(*ROW, "students", *carry)).alias("last")
-    copies = reduce_together(bookings, _SUBJECT, lambda rows: rows.groupBy(_BY_SERIES).agg(last))
+    copies = reduce_together(bookings, _SUBJECT, lambda rows: rows.groupBy(*_BY_SERIES, *along).agg(last), along=along)
     measures = session_of(start).alias("session"), hours_between(start, end).alias("hours")
     return copies.select(*IDENTITY, "last.*", *measures)

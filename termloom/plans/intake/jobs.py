@@ -1,5 +1,7 @@
 """Loading booking lists and workbooks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from termloom.operators.bookings import (
 )
 from termloom.operators.exports import LIST, newest_exports
 from termloom.operators.schools import labelled_by_school
+from termloom.operators.skew import tasks_for
 from termloom.operators.workbooks import rejected_uploads, workbook_bookings
 from termloom.plans.inputs import read_sheet_rows
 from termloom.plans.results import result
@@ -73,6 +76,16 @@ def current_bookings(spark: SparkSession, inputs: Inputs, output_dir: str | None
         return release.read("current_bookings")
 
 
+def _as_sent(listed: DataFrame, along: Sequence[str]) -> DataFrame:
+    if not along:
+        return listed
+    return listed.repartitionByRange(tasks_for(listed.sparkSession, listed.count()), *along, *ROW)
+
+
+def _in_force(listed: DataFrame, along: Sequence[str] = ()) -> DataFrame:
+    return result(last_copies(listed, along=along), _BOOKING_COLUMNS)
+
+
 def _apply_exports(release: Release, raw: DataFrame, exports: DataFrame) -> None:
     # A booking in two lists is in force once, but must come back if one of them drops it. So the lists are
     # stored as sent, in listed_bookings, and copies are collapsed anew for the schools that a delivery touches.
@@ -82,9 +95,9 @@ def _apply_exports(release: Release, raw: DataFrame, exports: DataFrame) -> None
 
     if "lists" not in release:
         lists = release.upsert("lists", newest_exports(exports), LIST)
-        listed = release.upsert("listed_bookings", listed_in(lists), _SENDING)
+        listed = release.create("listed_bookings", listed_in(lists), _SENDING, _as_sent)
         release.upsert("senders", listed.select(*_SENDING).distinct(), ["export_id"])
-        release.upsert("current_bookings", result(last_copies(listed), _BOOKING_COLUMNS), ["school_id"])
+        release.create("current_bookings", listed, ["school_id"], _in_force)
         return
 
     stored = release.read("lists", exports.select("school_id").distinct()).withColumnRenamed("export_id", "stored_id")
@@ -99,7 +112,7 @@ def _apply_exports(release: Release, raw: DataFrame, exports: DataFrame) -> None
     release.upsert("senders", arrived.select(*_SENDING).distinct(), ["export_id"], replaced=retired)
     release.upsert("listed_bookings", arrived, _SENDING, replaced=departed)
     listed = release.read("listed_bookings", among=schools)
-    release.upsert("current_bookings", result(last_copies(listed), _BOOKING_COLUMNS), ["school_id"], replaced=schools)
+    release.upsert("current_bookings", _in_force(listed), ["school_id"], replaced=schools)
 
 
 def distinct_bookings(spark: SparkSession, inputs: Inputs) -> DataFrame:

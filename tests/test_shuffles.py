@@ -289,3 +289,10 @@ def test_gzipped_lists_are_opened_only_for_their_headers_and_not_shuffled(spark,
     assert rows_of(raw, "export_id", "staff") == [(0, "Zoë 0"), (1, "Zoë 1")]
     assert not any("FileScan text" in plan for _, plan, _ in written)
     assert not shuffle_keys(plan_of(raw))
+
+
+def test_the_first_bookings_in_force_go_straight_into_their_buckets(spark, awkward, written, monkeypatch, tmp_path):
+    monkeypatch.setattr(output, "BUCKET_ROWS", 20, raising=False)
+    assert_matches_definition(JOBS["current_bookings"](spark, awkward, str(tmp_path)), awkward, "current_bookings")
+    for name in ("listed_bookings", "current_bookings"):
+        assert_filled_by_one_write(output.Output(spark, str(tmp_path)), name, written)
