@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from termloom.catalog import JOBS
+from termloom.operators import cells as cell_operators
 from termloom.operators import skew
 from termloom.operators.batches import map_records
 from termloom.operators.cells import cells_of
@@ -61,6 +62,25 @@ def written(configure, monkeypatch) -> list[tuple[str, str, bool]]:
     return writes
 
 
+@pytest.fixture
+def shuffled(monkeypatch) -> list[DataFrame]:
+    """The labelled bookings that go into each shuffle that makes cells."""
+    inputs = []
+
+    def watched(rows: DataFrame, *arguments) -> DataFrame:
+        inputs.append(rows)
+        return skew.reduce_together(rows, *arguments)
+
+    monkeypatch.setattr(cell_operators, "reduce_together", watched)
+    return inputs
+
+
+@pytest.fixture(scope="module")
+def around_the_calendar(tables) -> str:
+    edges = map(booking, ["2023-08-31", "2023-09-01", "2024-02-01", "2024-02-02"])
+    return tables(bookings=export_rows(*edges, booking("2024-03-04", staff="Late")), schools=[school()])
+
+
 @pytest.fixture(scope="module")
 def two_exports(tables) -> str:
     first = export_rows(booking(), booking("2023-09-11"), booking(subject="Law"))
@@ -296,3 +316,10 @@ def test_the_first_bookings_in_force_go_straight_into_their_buckets(spark, awkwa
     assert_matches_definition(JOBS["current_bookings"](spark, awkward, str(tmp_path)), awkward, "current_bookings")
     for name in ("listed_bookings", "current_bookings"):
         assert_filled_by_one_write(output.Output(spark, str(tmp_path)), name, written)
+
+
+def test_the_weekly_grid_shuffles_only_the_names_of_bookings_on_other_dates(spark, around_the_calendar, shuffled):
+    rows = JOBS["weekly_grid"](spark, around_the_calendar)
+    assert assert_matches_definition(rows, around_the_calendar, "weekly_grid") == 3 * 44
+    late = shuffled[0].where("resource = 'Late'")
+    assert rows_of(late, "export_id", "row_no", "class_date", "detail", "hours") == [(None,) * 5]
