@@ -83,6 +83,8 @@ def with_small_splits(spark: SparkSession) -> SparkSession:
 
 def run_by(spark: SparkSession, scan: DataFrame) -> DataFrame:
     """Hand a scan of another session over to this one. It keeps its splits; all later steps follow this session."""
+    if scan.sparkSession is spark:
+        return scan
     return spark.range(0).drop("id").limit(0).unionByName(scan, allowMissingColumns=True)
 
 

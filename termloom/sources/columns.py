@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType, DataType, StringType, StructField, Str
 from termloom.functions.text import named
 from termloom.operators.batches import map_records
 from termloom.operators.skew import broadcast_if_small, lookup_join
-from termloom.session import materialize
+from termloom.session import materialize, run_by, with_small_splits
 from termloom.settings import FURTHER
 from termloom.sinks import task_files
 from termloom.sinks.filesystem import Folder
@@ -55,13 +55,21 @@ class Stored(NamedTuple):
 
 
 def read_parquet(
-    spark: SparkSession, path: str, schema: StructType, further: Sequence[str] = (), **options: object
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    further: Sequence[str] = (),
+    compact: bool = False,
+    **options: object,
 ) -> Stored:
-    """Read the declared columns, whatever the case of their names, and ``further`` ones by their exact names."""
+    """Read the declared columns, whatever the case of their names, and ``further`` ones by their exact names.
+
+    A ``compact`` table, which has only a few bytes a row, is scanned in small splits.
+    """
     merged = spark.read.options(**options, mergeSchema=True).parquet(path).schema if further else []
     present = [field for field in merged if field.name in further]
     wanted = StructType([*schema, *(field for field in present if field.name.lower() not in schema.names)])
-    rows = spark.read.options(**options).schema(wanted).parquet(path)
+    rows = (with_small_splits(spark) if compact else spark).read.options(**options).schema(wanted).parquet(path)
     absent = {name: path for name in further if name not in (field.name for field in present)}
 
     roots, lacking = Folder(spark, path).roots(), None
@@ -78,9 +86,9 @@ def read_parquet(
     if lacking is not None:
         absent |= _first_files(lacking)
     if not further and "recursiveFileLookup" not in options:
-        return Stored(rows, absent)
+        return Stored(run_by(spark, rows), absent)
 
-    rows, values = rows.select(F.struct("*").alias("row"), F.col(FILE).alias("file")), F.col("row")
+    rows, values = run_by(spark, rows.select(F.struct("*").alias("row"), F.col(FILE).alias("file"))), F.col("row")
     is_held = {field.name: F.lit(True) for field in present}
     if lacking is not None and absent.keys() & is_held.keys():
         by_file = materialize(lacking.groupBy("file").agg(F.collect_set("name").alias("lacks")))

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +82,7 @@ def read_tables(
         elif path is None:
             raise InputError(f"No path is given for the table {name}")
         else:
-            read = read_csv if path.rstrip("/").endswith(".csv") else read_parquet
+            read = read_csv if path.rstrip("/").endswith(".csv") else partial(read_parquet, compact=name == "bookings")
         schema = StructType.fromDDL(SCHEMAS[name])
         try:
             table, absent = read(spark, path, schema, further, **changed_since(since_second))
@@ -107,7 +108,8 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _read_lists(spark: SparkSession, folder: str, schema: StructType, further: Sequence[str], **ages: object) -> Stored:
-    formats = {read_csv: with_suffix("csv{,.gz}") | ages, read_parquet: with_suffix("parquet") | ages}
+    read_bookings = partial(read_parquet, compact=True)
+    formats = {read_csv: with_suffix("csv{,.gz}") | ages, read_bookings: with_suffix("parquet") | ages}
     found = [
         read(spark, folder, schema, further, **options)
         for read, options in formats.items()

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from termloom import session
 from termloom.catalog import JOBS
 from termloom.operators import cells as cell_operators
 from termloom.operators import skew
@@ -323,3 +324,14 @@ def test_the_weekly_grid_shuffles_only_the_names_of_bookings_on_other_dates(spar
     assert assert_matches_definition(rows, around_the_calendar, "weekly_grid") == 3 * 44
     late = shuffled[0].where("resource = 'Late'")
     assert rows_of(late, "export_id", "row_no", "class_date", "detail", "hours") == [(None,) * 5]
+
+
+def test_bookings_are_shuffled_from_small_splits_on_any_session(spark, awkward, shuffled, configure, monkeypatch):
+    inputs = session.scratch_folder(spark, "tables")
+    spark.read.parquet(f"{awkward}/bookings.parquet").repartition(12).write.parquet(f"{inputs}/bookings.parquet")
+    configure({"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"})
+    monkeypatch.setattr(session, "SPLIT_BYTES", 4096, raising=False)
+    cells = JOBS["booking_cells"](spark, inputs)
+    assert_matches_definition(cells, awkward, "booking_cells")
+    assert shuffled[0].rdd.getNumPartitions() >= 12
+    assert cells.sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
