@@ -16,7 +16,7 @@ from termloom.operators.calendars import day_columns, is_closed, with_calendar
 from termloom.operators.cells import CELL, CELL_VALUES, RESOURCE, SHEET, last_per_cell
 from termloom.operators.resources import total_aggregates
 from termloom.operators.schools import labelled_by_school, timetable_settings
-from termloom.operators.skew import broadcast_if_small, lookup_join
+from termloom.operators.skew import broadcast_if_small, lookup_join, tasks_for
 from termloom.session import materialize
 from termloom.settings import CLOSED_MARK, DAY_NAMES, DEFAULTS, SESSIONS, SLOTS_PER_WEEK, Settings
 
@@ -60,9 +60,15 @@ def schedules_by_school_settings(bookings: DataFrame, schools: DataFrame, pages:
 
 
 def schedules_in_own_calendars(cells: DataFrame, calendars: DataFrame) -> DataFrame:
-    """The schedules of cells, given a stored table with the calendar columns of each school_id."""
-    dated = lookup_join(cells, calendars.select("school_id", "first_day", "n_slots"), ["school_id"])
-    return lookup_join(_gather(dated, _slot_within(F.col("first_day"), F.col("n_slots"))), calendars, ["school_id"])
+    """The schedules of stored cells, given a stored table with the calendar columns of each school_id.
+
+    The cells are counted, so that no task gathers more of them than it sorts in memory.
+    """
+    extents = broadcast_if_small(calendars.select("school_id", "first_day", "n_slots"))
+    n_tasks = tasks_for(cells.sparkSession, cells.count())
+    dated = lookup_join(cells, extents, ["school_id"]).repartition(n_tasks, *RESOURCE)
+    gathered = _gather(dated, _slot_within(F.col("first_day"), F.col("n_slots")))
+    return lookup_join(gathered, broadcast_if_small(calendars), ["school_id"])
 
 
 def _shown(cell: Column, closed: Column) -> dict[str, Column]:

@@ -13,7 +13,7 @@ from termloom.operators.own_files import latest_readable, upload_problems, wante
 from termloom.operators.resources import totals_of
 from termloom.operators.schools import timetable_settings
 from termloom.operators.sheets import booked_slot_pivots, summarise_saved_sheets, wide_sheets
-from termloom.operators.skew import lookup_join
+from termloom.operators.skew import lookup_join, tasks_for
 from termloom.operators.timetable import schedules_in_own_calendars, schedules_of, unfold
 from termloom.operators.workbooks import file_names, loaded_headers, rejected_uploads, upload_outcomes, workbook_cells
 from termloom.plans.inputs import read_pdf_holidays, read_sheet_rows
@@ -52,10 +52,11 @@ def upload_timetable(
     sheet_rows, pieces = read_sheet_rows(spark, inputs, folder), materialize(pdf_pieces(spread_out(files), None))
     chosen, headers = materialize(latest_readable(files, pieces)), loaded_headers(sheet_rows)
     wanted = materialize(wanted_targets(headers, schools, added_targets))
-    cells = materialize(workbook_cells(sheet_rows, wanted))
+    cells = materialize(workbook_cells(sheet_rows, wanted), compact=True)
 
     readers = schools.join(chosen, SCHOOL, "left").withColumn("doc_id", F.col("file_id"))
-    by_school = timetable_settings(readers, pdf_pages(pieces).withColumnRenamed("file_id", "doc_id"))
+    pages = pdf_pages(pieces, tasks_for(spark, pieces.count())).withColumnRenamed("file_id", "doc_id")
+    by_school = timetable_settings(readers, pages)
     calendars = _as_school(lookup_join(headers.drop("headings"), by_school.join(chosen, SCHOOL, "left"), SCHOOL))
     timetable = result(
         _unfold_widely(schedules_in_own_calendars(cells, materialize(calendars)), sheet_rows, "file_id"),

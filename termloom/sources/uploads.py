@@ -136,11 +136,15 @@ def pdf_pieces(files: DataFrame, pages: Sequence[int] | None) -> DataFrame:
     )
 
 
-def pdf_pages(pieces: DataFrame) -> DataFrame:
-    """Put pieces together as (file_id, page_no, page_text): baselines from the top, each from the left."""
+def pdf_pages(pieces: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """Put pieces together as (file_id, page_no, page_text): baselines from the top, each from the left.
+
+    Without ``n_tasks``, Spark chooses their number by compressed bytes.
+    """
+    tasks = [n_tasks] if n_tasks else []
     return (
         pieces.where(F.col("problem").isNull())
-        .repartition("file_id", "page_no")
+        .repartition(*tasks, "file_id", "page_no")
         .groupBy("file_id", "page_no", F.round(-F.col("y"), 1).alias("depth"))
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("x", "piece_no", "text"))).text, "").alias("line"))
         .withColumn("line", F.concat("line", F.lit("\n")))

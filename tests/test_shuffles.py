@@ -335,3 +335,12 @@ def test_bookings_are_shuffled_from_small_splits_on_any_session(spark, awkward,
     assert_matches_definition(cells, awkward, "booking_cells")
     assert shuffled[0].rdd.getNumPartitions() >= 12
     assert cells.sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_uploaded_cells_are_gathered_in_more_tasks_as_they_grow(spark, tables, written, monkeypatch):
+    sent = [upload(number, xlsx([HEADINGS, sheet_row(), ["End"]])) for number in range(20)]
+    monkeypatch.setattr(skew, "TASK_ROWS", 1)
+    n_cells = JOBS["upload_timetable"](spark, tables(schools=[school()], workbooks=sent)).where("hours > 0").count()
+    plan = written[-1][1]
+    assert n_cells >= 20 and re.search(rf"resource#\d+, {n_cells}\), REPARTITION_BY_NUM", plan)
+    assert "SortMergeJoin" not in plan
